@@ -55,10 +55,13 @@ def remove_phrases(text: Column | str, phrases: Iterable[str] = BOILERPLATE) ->
 
     Longer phrases go first, so that a short one cannot break up a longer one that contains it.
     """
-    result = F.col(text) if isinstance(text, str) else text
-    for phrase in sorted(phrases, key=lambda phrase: (-len(phrase), phrase)):
-        result = F.replace(result, F.lit(phrase))
-    return result
+    in_order = F.lit(sorted(phrases, key=lambda phrase: (-len(phrase), phrase))).cast("array<string>")
+
+    def delete(rest: Column, phrase: Column) -> Column:
+        # Most phrases are absent, which contains finds out several times faster than replace.
+        return F.when(rest.contains(phrase), F.replace(rest, phrase)).otherwise(rest)
+
+    return F.aggregate(in_order, text, delete)
 
 
 def remove_symbols(text: Column | str) -> Column:

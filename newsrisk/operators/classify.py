@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.functions.labels import AREAS, CATEGORIES, OTHERS, UNCLEAR_AREA, UNSPECIFIED_REASON, best_label
-from newsrisk.functions.text import remove_symbols, sentences, single_spaced, term_key, token_text
+from newsrisk.functions.labels import AREAS, CATEGORIES, OTHERS, UNCLEAR_AREA, UNSPECIFIED_REASON, best_label, label_array
+from newsrisk.functions.text import WORD, remove_symbols, sentences, single_spaced
 from newsrisk.operators.groups import mark_first_share
 from newsrisk.operators.terms import Dictionary, carried
 from newsrisk.schemas import POSITION
@@ -17,22 +17,34 @@ CATEGORY_KIND, AREA_KIND, CHAIN_KIND = "category", "area", "chain"
 
 
 def weighted_terms(lexicon: DataFrame, *kinds: str) -> Dictionary:
-    """The lexicon's terms of the given kinds. A repeated row counts once, but two spellings of a term both count."""
-    rows = lexicon.where(F.col("kind").isin(*kinds)).select("term", "kind", "label", "weight").distinct()
-    return Dictionary(rows.withColumn("term", term_key("term")).fillna(0, ["weight"]))
+    """The lexicon's terms of the given kinds."""
+    return Dictionary(lexicon.where(F.col("kind").isin(*kinds)).select("term", "kind", "label", "weight"))
 
 
-def _totals(label: Column, weight: Column, labels: Sequence[str]) -> Column:
-    """Aggregate weights into an array with one total per label."""
-    return F.array(*(F.sum(F.when(label == name, weight).otherwise(0)) for name in labels))
+def _with_hits(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column | str, *kinds: str) -> DataFrame:
+    """Add a column ``_<kind>_hits`` per kind: the entries whose term is in the text, as often as it occurs."""
+    of_kind = (F.collect_list(F.when(F.col("entry.kind") == kind, F.col("entry"))) for kind in kinds)
+    found = (hits.alias(f"_{kind}_hits") for hits, kind in zip(of_kind, kinds))
+    return weighted_terms(lexicon, *kinds).hits(rows, keys, text).groupBy(*keys).agg(*carried(rows, keys), *found)
 
 
-def _term_scores(kind: str, labels: Sequence[str]) -> Column:
-    return _totals(F.when(F.col("entry.kind") == kind, F.col("entry.label")), F.col("entry.weight"), labels)
+def _totals(entries: Column | str, labels: Sequence[str]) -> Column:
+    """From an array of entries with a label and a weight, an array with the total of each label."""
 
+    def total(label: Column) -> Column:
+        weights = F.filter(entries, lambda entry: entry["label"] == label)["weight"]
+        return F.aggregate(F.array_compact(weights), F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
 
-def _winner(scores: str, labels: Sequence[str], default: str) -> Column:
-    return F.when(F.array_max(scores) > 0, best_label(scores, labels)).otherwise(default)
+    return F.transform(label_array(labels), total)
+
+
+def _winner(totals: str, labels: Sequence[str], default: str) -> Column:
+    return F.when(F.array_max(totals) > 0, best_label(totals, labels)).otherwise(default)
+
+
+def _with_category(found: DataFrame) -> DataFrame:
+    scored = found.withColumn("_category_totals", _totals("_category_hits", CATEGORIES))
+    return scored.withColumn("category", _winner("_category_totals", CATEGORIES, OTHERS))
 
 
 def classify(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column | str = "summary") -> DataFrame:
@@ -40,26 +52,30 @@ def classify(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column
 
     Negative totals count as 0, and a text in which no category scores is Others. ``keys`` must identify the rows.
     """
-    hits = weighted_terms(lexicon, CATEGORY_KIND).hits(rows, keys, text)
-    scored = hits.groupBy(*keys).agg(*carried(rows, keys), _term_scores(CATEGORY_KIND, CATEGORIES).alias("_scores"))
-    best, second = (F.greatest(F.sort_array("_scores", asc=False)[place], F.lit(0)) for place in (0, 1))
-    category = _winner("_scores", CATEGORIES, OTHERS)
-    return scored.select(*rows.columns, category.alias("category"), best.alias("score"), (best - second).alias("margin"))
+    best, second = (F.greatest(F.sort_array("_category_totals", asc=False)[place], F.lit(0)) for place in (0, 1))
+    classified = _with_category(_with_hits(rows, keys, lexicon, text, CATEGORY_KIND))
+    return classified.select(*rows.columns, "category", best.alias("score"), (best - second).alias("margin"))
 
 
 def _head_starts(priors: DataFrame) -> DataFrame:
-    """At most one row per category, with the head start of each area."""
-    known = priors.select("category", "area", "weight").distinct().where(F.col("category").isin(*CATEGORIES)).dropna()
-    return known.groupBy("category").agg(_totals(F.col("area"), F.col("weight"), AREAS).alias("_head_starts"))
+    """Per category, an entry for each area with a head start. The taxonomies bound this at 6 rows of 8 entries."""
+    known = priors.where(F.col("category").isin(*CATEGORIES) & F.col("area").isin(*AREAS))
+    weights = known.groupBy("category", F.col("area").alias("label")).agg(F.sum_distinct("weight").alias("weight"))
+    return weights.groupBy("category").agg(_totals(F.collect_list(F.struct("label", "weight")), AREAS).alias("_given"))
 
 
 def _first_sentence_with(summary: str, terms: Column) -> Column:
     """The first sentence that by itself holds one of the terms; null if none does."""
-    padded = F.transform(sentences(summary), lambda sentence: F.concat(F.lit(" "), token_text(sentence), F.lit(" ")))
-    holds_term = F.transform(
-        padded, lambda text: F.exists(terms, lambda term: text.contains(F.concat(F.lit(" "), term, F.lit(" "))))
-    )
-    return F.get(sentences(summary), (F.array_position(holds_term, True) - 1).cast("int"))
+    # Each sentence's tokens go on a line of their own, so the line feeds before a term number its sentence.
+    lines = F.concat(F.lit(" "), F.array_join(sentences(summary), " \n "), F.lit(" \n"))
+    token_lines = F.lower(F.regexp_replace(lines, f"[^{WORD}\n]+", " "))
+
+    def first_line(text: Column) -> Column:
+        before = F.transform(terms, lambda term: F.split_part(text, F.format_string(" %s ", term), F.lit(1)))
+        return F.regexp_count(F.array_min(before), F.lit("\n"))
+
+    # Passed through an array, the lines are built once instead of once per term.
+    return F.get(sentences(summary), F.transform(F.array(token_lines), first_line)[0])
 
 
 def assess_impact(
@@ -70,21 +86,14 @@ def assess_impact(
     The area is the one with the highest positive sum of term weights and the head start that ``priors`` gives it in
     the category. The reason is the summary's first sentence with a term of that area.
     """
-    hits = weighted_terms(lexicon, CATEGORY_KIND, AREA_KIND).hits(rows, keys, summary)
-    scored = hits.groupBy(*keys).agg(
-        *carried(rows, keys),
-        _term_scores(CATEGORY_KIND, CATEGORIES).alias("_category_scores"),
-        _term_scores(AREA_KIND, AREAS).alias("_area_scores"),
-        F.collect_set(F.when(F.col("entry.kind") == AREA_KIND, F.col("entry"))).alias("_area_entries"),
-    )
-    totals = F.coalesce(F.zip_with("_area_scores", "_head_starts", lambda own, given: own + given), "_area_scores")
-    terms = F.filter("_area_entries", lambda entry: entry["label"] == F.col("supply_chain_impact"))["term"]
-    reason = F.coalesce(_first_sentence_with(summary, terms), F.lit(UNSPECIFIED_REASON))
+    given = F.coalesce("_given", F.array_repeat(F.lit(0), len(AREAS)))
+    terms = F.filter("_area_hits", lambda entry: entry["label"] == F.col("supply_chain_impact"))["term"]
+    reason = F.coalesce(_first_sentence_with(summary, F.array_distinct(terms)), F.lit(UNSPECIFIED_REASON))
     return (
-        scored.withColumn("category", _winner("_category_scores", CATEGORIES, OTHERS))
+        _with_category(_with_hits(rows, keys, lexicon, summary, CATEGORY_KIND, AREA_KIND))
         .join(F.broadcast(_head_starts(priors)), "category", "left")
-        .withColumn("_totals", totals)
-        .withColumn("supply_chain_impact", _winner("_totals", AREAS, UNCLEAR_AREA))
+        .withColumn("_area_totals", F.zip_with(_totals("_area_hits", AREAS), given, lambda own, start: own + start))
+        .withColumn("supply_chain_impact", _winner("_area_totals", AREAS, UNCLEAR_AREA))
         .select(*rows.columns, "category", "supply_chain_impact", reason.alias("reason_for_impact"))
     )
 

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.prompts import TEMPLATES, fill, input_key
 from newsrisk.functions.replies import is_truncated, is_usable_call, reply_text
-from newsrisk.operators.fetch import MAX_TRIES
-from newsrisk.operators.groups import earliest, task_count
-from newsrisk.operators.outside import Handler, Pacer, call_outside, fresh_ids, random_pause
+from newsrisk.operators import outside
+from newsrisk.operators.groups import earliest, prefilter, task_count
+from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
 from newsrisk.schemas import MODEL_CALLS
 from newsrisk.sources.clients import Completion, ModelClient, Request, Sampling
 from newsrisk.sources.folders import materialize
@@ -67,8 +68,12 @@ def add_replies(store: Table, outcomes: DataFrame) -> None:
 class Model(Protocol):
     """A source of replies."""
 
-    def answer(self, prompts: DataFrame) -> DataFrame:
-        """Add the columns of ``call_outcomes`` to rows of ``render_prompts``. Without an answer, ``reply`` is null."""
+    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
+        """Add the columns of ``call_outcomes`` to rows of ``render_prompts``. Without an answer, ``reply`` is null.
+
+        If the source's requests cost anything, it keeps their responses in the folder ``journal`` and never repeats
+        those.
+        """
 
 
 @dataclass(frozen=True)
@@ -77,9 +82,10 @@ class RecordedModel:
 
     calls: DataFrame
 
-    def answer(self, prompts: DataFrame) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
         """See ``Model.answer``."""
-        outcomes = earliest(call_outcomes(self.calls), PROMPT_KEY, [F.col("reply").isNull(), *CALL_ORDER])
+        calls = prefilter(self.calls, prompts.select(*PROMPT_KEY))
+        outcomes = earliest(call_outcomes(calls), PROMPT_KEY, [F.col("reply").isNull(), *CALL_ORDER])
         return prompts.join(outcomes, PROMPT_KEY, "left")
 
 
@@ -95,15 +101,21 @@ class HostedModel:
     tasks: int | None = None
     threads_per_task: int = 4
     requests_per_second: float | None = None
-    pause: Callable[[], None] = random_pause
+    prompts_per_task: int = outside.REQUESTS_PER_TASK
+    pause: Callable[[], None] = outside.random_pause
     log_path: str | None = None
 
-    def answer(self, prompts: DataFrame) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
         """See ``Model.answer``. The requests are made now, and appended to the call log at ``log_path``, if given."""
         tasks = self.tasks or task_count(prompts)
         interval_s = tasks / self.requests_per_second if self.requests_per_second else 0.0
-        requests = prompts.select(*PROMPT_KEY, "input", "prompt").repartition(tasks, *PROMPT_KEY)
-        calls = call_outside(requests, lambda: self._open_handler(interval_s), MODEL_CALLS, self.threads_per_task)
+
+        def send(part: DataFrame) -> DataFrame:
+            requests = part.select(*PROMPT_KEY, "input", "prompt").repartition(tasks, *PROMPT_KEY)
+            open_handler = partial(self._open_handler, interval_s)
+            return outside.handle_rows(requests, open_handler, MODEL_CALLS, self.threads_per_task)
+
+        calls = outside.call_once(prompts, PROMPT_KEY, send, tasks * self.prompts_per_task, journal)
         if self.log_path:
             calls.write.mode("append").parquet(self.log_path)
         return RecordedModel(calls).answer(prompts)
@@ -115,7 +127,7 @@ class HostedModel:
         def ask(row: tuple) -> list[tuple]:
             task, key, text, prompt = row
             calls = []
-            for attempt, call_id in enumerate(fresh_ids(MAX_TRIES), start=1):
+            for attempt, call_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
                 with gate:
                     called_at, started = datetime.now(UTC), time.perf_counter()
                 try:
@@ -141,17 +153,17 @@ class StoredModel:
     model: Model
     store: Table
 
-    def answer(self, prompts: DataFrame) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
         """See ``Model.answer``. The extra column ``source`` is "stored" or "called"."""
         prompts = materialize(prompts, "prompts")
         if not self.store.exists():
-            return self._ask(prompts)
+            return self._ask(prompts, journal)
         stored = self.store.read()
-        called = self._ask(prompts.join(stored, PROMPT_KEY, "left_anti"))
+        called = self._ask(prompts.join(stored, PROMPT_KEY, "left_anti"), journal)
         known = prompts.join(stored, PROMPT_KEY).withColumn("source", F.lit("stored"))
         return called.unionByName(known, allowMissingColumns=True)
 
-    def _ask(self, prompts: DataFrame) -> DataFrame:
-        answers = self.model.answer(prompts)
+    def _ask(self, prompts: DataFrame, journal: str | None) -> DataFrame:
+        answers = self.model.answer(prompts, journal)
         add_replies(self.store, answers)
         return answers.withColumn("source", F.lit("called"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from newsrisk.functions.dates import time_slot
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.operators.extract import FIELDS, clean_articles, complete_articles, is_ok
-from newsrisk.operators.fetch import MAX_TRIES
 from newsrisk.operators.groups import TIME_BLOCK, first_rows, latest, lookup, over_earlier_rows, with_spell_start
+from newsrisk.operators.outside import MAX_TRIES
 from newsrisk.schemas import RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
 

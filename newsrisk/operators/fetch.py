@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.functions.text import has_text
 from newsrisk.operators.extract import extract_articles, is_ok
-from newsrisk.operators.groups import first_rows, is_broadcastable, lookup
+from newsrisk.operators.groups import first_rows, lookup, prefilter
+from newsrisk.operators.outside import MAX_TRIES
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
 
-MAX_TRIES = 3
-
 # Why a link gives no event, in the order in which the reasons are tested.
 FETCH_ERROR, BAD_STATUS, NO_TITLE, NO_BODY = "fetch_error", "bad_status", "no_title", "no_body"
 MODEL_ERROR = "model_error"
@@ -25,10 +24,11 @@ MODEL_ERROR = "model_error"
 class Crawl(Protocol):
     """A source of responses."""
 
-    def tries(self, urls: DataFrame, profile: Profile | None) -> DataFrame:
+    def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
         """Up to ``MAX_TRIES`` fetch-log rows for each of the distinct ``urls``, numbered from 1 in ``attempt``.
 
-        The source may stop at the first status 200 or, given a ``profile``, at the first complete article.
+        The source may stop at the first status 200 or, given a ``profile``, at the first complete article. If its
+        requests cost anything, it keeps their responses in the folder ``journal`` and never repeats those.
         """
 
 
@@ -39,15 +39,16 @@ class RecordedCrawl:
     log: DataFrame
     skip: int = 0
 
-    def tries(self, urls: DataFrame, profile: Profile | None) -> DataFrame:
+    def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
         """See ``Crawl.tries``. Responses are ranked without their HTML, which is joined in afterwards."""
-        few_urls = is_broadcastable(urls)
-        # Few URLs can filter the log as it is scanned. Many are joined once a URL is down to its first responses.
-        log = self.log.join(urls, "url", "left_semi") if few_urls else self.log
+        log = prefilter(self.log, urls)
         responses = log.select("url", *RESPONSE_ORDER).distinct()
-        ranked = first_rows(responses, ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "rank")
-        wanted = ranked if few_urls else ranked.join(urls, "url", "left_semi")
-        attempts = wanted.select("fetch_id", (F.col("rank") - self.skip).alias("attempt")).where("attempt > 0")
+        attempts = (
+            first_rows(responses, ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "rank")
+            .join(urls, "url", "left_semi")
+            .select("fetch_id", (F.col("rank") - self.skip).alias("attempt"))
+            .where("attempt > 0")
+        )
         return log.dropDuplicates(["fetch_id"]).join(attempts, "fetch_id")
 
 
@@ -71,13 +72,13 @@ def _last_used_try(tries: DataFrame, success: Column) -> DataFrame:
 
 def fetch_pages(links: DataFrame, crawl: Crawl) -> DataFrame:
     """Add each link's last response, with its number of ``attempts``, the ``waits`` between them and their seconds."""
-    pages = _last_used_try(crawl.tries(distinct_urls(links), None), is_ok()).select(
+    pages = _last_used_try(crawl.tries(distinct_urls(links)), is_ok()).select(
         "url", "attempts", "waits", "fetch_id", "status", "error", "html", "elapsed_s"
     )
     return lookup(links, pages, ["url"], POSITION).fillna(0, ["attempts", "waits", "elapsed_s"])
 
 
-def fetch_articles(urls: DataFrame, crawl: Crawl, profile: Profile = EXTENDED) -> DataFrame:
+def fetch_articles(urls: DataFrame, crawl: Crawl, profile: Profile = EXTENDED, journal: str | None = None) -> DataFrame:
     """One row per URL that was tried: its raw texts, or the ``reject_reason`` of its last try.
 
     Unlike in ``fetch_pages``, a page without a title or body counts as a failure and is tried again.
@@ -88,7 +89,7 @@ def fetch_articles(urls: DataFrame, crawl: Crawl, profile: Profile = EXTENDED) -
         .when(~has_text("raw_title"), NO_TITLE)
         .when(~has_text("raw_body"), NO_BODY)
     )
-    tries = crawl.tries(urls, profile).withColumn("html", F.when(is_ok(), F.col("html")))
+    tries = crawl.tries(urls, profile, journal).withColumn("html", F.when(is_ok(), F.col("html")))
     judged = extract_articles(tries, profile).withColumn("reject_reason", reason)
     return _last_used_try(judged, F.col("reject_reason").isNull()).select(
         "url", "attempts", "fetch_id", "elapsed_s", "reject_reason", "raw_title", "raw_body"

@@ -34,6 +34,16 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows without one of the ``keys`` while they are scanned, if the keys are few and the rows many.
+
+    This spares a small run the shuffle of a whole log. It is only a shortcut: otherwise all rows stay.
+    """
+    if is_broadcastable(keys) and not is_broadcastable(rows):
+        return rows.join(keys, keys.columns, "left_semi")
+    return rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Columns, how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``table`` with one or a few rows per key.
 

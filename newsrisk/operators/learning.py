@@ -50,7 +50,7 @@ def term_weights(examples: DataFrame, labels: Sequence, min_examples: int = 3) -
     """The features that are commoner in a label than outside it: label, term, articles and ``weight``.
 
     The weight is the log of the ratio of the two smoothed shares. ``odds`` orders a label's terms as the weight
-    does, but gives equal fractions exactly equal values.
+    does, but gives equal fractions exactly equal values. ``certainty`` is the weight in standard errors.
     """
     counted = _feature_counts(examples, labels).withColumn("sizes", examples.agg(_per_label(labels)).scalar())
     rows = counted.select("*", F.posexplode("counts").alias("index", "articles")).where(F.col("articles") >= min_examples)
@@ -63,6 +63,7 @@ def term_weights(examples: DataFrame, labels: Sequence, min_examples: int = 3) -
         "articles",
         F.log(odds / even_odds).alias("weight"),
         odds.alias("odds"),
+        (F.log(odds / even_odds) / F.sqrt(1 / inside + 1 / outside)).alias("certainty"),
     )
 
 

@@ -13,10 +13,10 @@ from newsrisk.functions.markup import Page
 from newsrisk.functions.selectors import Profile
 from newsrisk.functions.text import strip
 from newsrisk.functions.urls import url_host
+from newsrisk.operators import outside
 from newsrisk.operators.extract import HTTP_OK
-from newsrisk.operators.fetch import MAX_TRIES
 from newsrisk.operators.groups import task_count
-from newsrisk.operators.outside import Handler, Pacer, call_outside, fresh_ids, random_pause
+from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
 from newsrisk.schemas import FETCH_LOG, INT
 from newsrisk.sources.clients import HttpTransport, Response, Transport
 
@@ -42,19 +42,22 @@ class LiveCrawl:
     lanes_per_host: int = 8
     lane_interval_s: float = 0.0
     threads_per_task: int = 16
-    pause: Callable[[], None] = random_pause
+    urls_per_task: int = outside.REQUESTS_PER_TASK
+    pause: Callable[[], None] = outside.random_pause
     log_path: str | None = None
 
-    def tries(self, urls: DataFrame, profile: Profile | None) -> DataFrame:
+    def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
         """See ``Crawl.tries``. The requests are made now, and appended to the fetch log at ``log_path``, if given."""
-        host = F.coalesce(url_host(strip("url")), F.lit(""))
-        lanes = (
-            urls.select("url", host.alias("host"), F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host)).alias("lane"))
-            .repartition(task_count(urls), "host", "lane")
+        tasks = task_count(urls)
+        host = F.coalesce(url_host(strip("url")), F.lit("")).alias("host")
+        lane = F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host)).alias("lane")
+
+        def fetch(part: DataFrame) -> DataFrame:
             # Mixing the sites keeps a task's threads from all queueing for one lane.
-            .sortWithinPartitions(F.hash("url"))
-        )
-        tries = call_outside(lanes, lambda: self._open_handler(profile), _TRIES, self.threads_per_task)
+            lanes = part.select("url", host, lane).repartition(tasks, "host", "lane").sortWithinPartitions(F.hash("url"))
+            return outside.handle_rows(lanes, lambda: self._open_handler(profile), _TRIES, self.threads_per_task)
+
+        tries = outside.call_once(urls, ["url"], fetch, tasks * self.urls_per_task, journal)
         if self.log_path:
             tries.drop("attempt").write.mode("append").parquet(self.log_path)
         return tries
@@ -67,7 +70,7 @@ class LiveCrawl:
             url, host, lane = link
             gate = gates.setdefault((host, lane), Pacer(self.lane_interval_s))
             tries = []
-            for attempt, fetch_id in enumerate(fresh_ids(MAX_TRIES), start=1):
+            for attempt, fetch_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
                 with gate:
                     fetched_at, started = datetime.now(UTC), time.perf_counter()
                     try:

@@ -1,18 +1,25 @@
 """What the two stages that call outside services, sites and the model, have in common."""
 
+import math
 import random
 import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsrisk.sources.folders import materialize
+from newsrisk.sources.folders import scratch_folder
+from newsrisk.sources.tables import Table, keep_all
 
+MAX_TRIES = 3
 PAUSE_RANGE_S = (1.0, 3.0)
+# About this many calls are repeated when a task is lost.
+REQUESTS_PER_TASK = 25_000
 
 # Responses leave a task in small batches, since a page may be far larger than its URL.
 _REQUESTS_PER_BATCH = 256
@@ -53,20 +60,46 @@ class Pacer:
         self._lock.release()
 
 
-def call_outside(requests: DataFrame, open_handler: Callable[[], Handler], schema: StructType, threads: int) -> DataFrame:
-    """Pass each row to a handler, opened once per task, and return the log rows that it gives back.
-
-    The log is written at once. Left lazy, every later use of it would repeat calls that cost money or goodwill and
-    may be answered differently. A task that is lost before it finishes does repeat its calls.
-    """
+def handle_rows(requests: DataFrame, open_handler: Callable[[], Handler], schema: StructType, threads: int) -> DataFrame:
+    """Pass each row to a handler, which a task opens once and calls from several threads, and give its log rows."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         handle = open_handler()
         with ThreadPoolExecutor(threads) as pool:
+            apply = pool.map if threads > 1 else map
             for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                    chunk = batch.iloc[start : start + _REQUESTS_PER_BATCH].itertuples(index=False)
-                    logged = [row for rows in pool.map(handle, chunk) for row in rows]
-                    yield pd.DataFrame(logged, columns=schema.names)
+                for chunk in batched(batch.itertuples(index=False, name=None), _REQUESTS_PER_BATCH):
+                    yield pd.DataFrame(chain.from_iterable(apply(handle, chunk)), columns=schema.names)
+
+    return requests.mapInPandas(work, schema)
+
 
-    return materialize(requests.mapInPandas(work, schema), "calls")
+def _slices(requests: DataFrame, key: list[str], size: int) -> list[DataFrame]:
+    """All requests, dealt into slices of about ``size``."""
+    count = math.ceil(requests.count() / size)
+    if count <= 1:
+        return [requests]
+    spark = requests.sparkSession
+    path = scratch_folder(spark, "requests")
+    dealt = requests.withColumn("slice", F.pmod(F.xxhash64(F.lit("slice"), *key), F.lit(count)))
+    dealt.write.partitionBy("slice").parquet(path)
+    stored = spark.read.schema(dealt.schema).parquet(path)
+    return [stored.where(F.col("slice") == number).drop("slice") for number in range(count)]
+
+
+def call_once(
+    requests: DataFrame, key: list[str], call: Callable[[DataFrame], DataFrame], slice_size: int, journal: str | None
+) -> DataFrame:
+    """Turn requests into log rows with ``call``, now, and return the log as written to the table at ``journal``.
+
+    Left lazy, every use of the log would repeat calls that cost money or goodwill and may be answered differently.
+    It is written slice by slice, and requests whose ``key`` it already holds are skipped, so a stage that runs for
+    days loses at most one slice when it is stopped.
+    """
+    spark = requests.sparkSession
+    log = Table(spark, journal or scratch_folder(spark, "journal"), keep_all)
+    if log.exists():
+        requests = requests.join(log.read(), key, "left_anti")
+    for part in _slices(requests, key, slice_size):
+        log.upsert(call(part))
+    return log.read()

@@ -16,17 +16,13 @@ def _written(state: Column, country: Column) -> Column:
     return F.coalesce(F.concat(state, F.lit(", "), country), country)
 
 
-def _place_names(gazetteer: DataFrame) -> DataFrame:
-    return gazetteer.select(term_key("place_name").alias("term"), "state", "country")
-
-
 def locate(rows: DataFrame, keys: list[str], gazetteer: DataFrame, text: Column | str = "body") -> DataFrame:
     """Add the ``location`` that a text is about and its number of ``mentions``; null and 0 if it names no place.
 
     A city counts for its state. A state beats a whole country; after that more mentions win, then the earlier first
     mention, then the name. ``keys`` must identify the rows.
     """
-    hits = Dictionary(_place_names(gazetteer).distinct()).hits(rows, keys, text)
+    hits = Dictionary(gazetteer.select(F.col("place_name").alias("term"), "state", "country")).hits(rows, keys, text)
     mentioned = hits.groupBy(*keys, F.col("entry.state").alias("_state"), F.col("entry.country").alias("_country")).agg(
         *carried(rows, keys), F.size(F.collect_set("position")).alias("mentions"), F.min("position").alias("_first")
     )
@@ -43,7 +39,7 @@ def normalize_locations(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     if none of them lies in it. ``outcome`` says whether one place remained, several or none; the other three
     columns are filled only for one.
     """
-    names = _place_names(gazetteer).where(F.col("term") != "")
+    names = gazetteer.select(term_key("place_name").alias("term"), "state", "country").where(F.col("term") != "")
 
     def with_places(rows: DataFrame, piece: Column, among: DataFrame, name: str) -> DataFrame:
         places = among.groupBy(F.col("term").alias("_term")).agg(F.collect_set(F.struct("state", "country")).alias(name))

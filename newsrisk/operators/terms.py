@@ -3,25 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsrisk.functions.text import tokens
+from newsrisk.functions.text import term_key, tokens
 from newsrisk.operators.groups import lookup
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class Dictionary:
-    """A table whose ``term`` column holds tokens joined by single spaces, with any further columns.
+    """A table of entries that have a ``term`` of one or more words, and any further columns.
 
-    Its size is measured once. Up to ``max_broadcast_bytes`` it is broadcast, and tokens then never leave the task
-    that made them; a larger one is reached by salted joins.
+    A repeated row counts once, but two spellings of one term both count. The table's size is measured once. Up to
+    ``max_broadcast_bytes`` it is broadcast, and tokens then never leave the task that made them; a larger one is
+    reached by salted joins.
     """
 
     def __init__(self, entries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._fields = entries.columns
-        self._entries = entries.where(F.col("term") != "").withColumn("_length", F.size(F.split("term", " ")))
-        longest, size = self._entries.agg(F.max("_length"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        key = term_key("term")
+        length = F.size(F.split(key, " "))
+        longest, size = entries.agg(F.max(length), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
         self._longest = longest or 1
         self._is_small = (size or 0) <= max_broadcast_bytes
+        self._fields = entries.columns
+        self._entries = entries.distinct().withColumns({"term": key, "_length": length})
 
     def hits(self, rows: DataFrame, keys: list[str], text: Column | str) -> DataFrame:
         """One row for every entry and place where its tokens occur in a row's ``text``, overlaps included.

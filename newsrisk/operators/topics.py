@@ -1,5 +1,6 @@
 """Themes among the articles that no category claims."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,12 @@ from newsrisk.sources.folders import materialize
 
 # The theme of articles that have none of the words that set Others apart.
 NO_THEME = 0
+WORDS_PER_THEME = 10
+
+# A word sets Others apart if it is at least twice as common there, by a margin that chance doesn't explain.
+MIN_WEIGHT = math.log(2)
+MIN_CERTAINTY = 2.5
+_WORD = r"\p{L}{3}"
 
 
 class Themes(NamedTuple):
@@ -23,15 +30,21 @@ class Themes(NamedTuple):
     summary: DataFrame
 
 
-def _by_evidence() -> list:
-    """Order ``term_weights`` so that a word must be both typical and common to come first."""
-    return [(F.col("weight") * F.col("articles")).desc(), "term"]
+def _vocabulary(articles: DataFrame, size: int) -> list[str]:
+    """The words, at most ``size``, that most surely set Others apart from the rest."""
+    telling = term_weights(articles, [True, False]).where(
+        F.col("label") & (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY) & F.col("term").rlike(_WORD)
+    )
+    return [row.term for row in telling.orderBy(F.desc("certainty"), "term").limit(size).collect()]
 
 
-def _cluster(others: DataFrame, vocabulary: list[str], themes: int, seed: int) -> DataFrame:
-    if not vocabulary:
-        return others.withColumn("label", F.lit(NO_THEME))
-    has_word = F.exists("features", lambda word: word.isin(vocabulary))
+def _cluster(others: DataFrame, vocabulary: list[str], max_themes: int, seed: int) -> DataFrame:
+    """Add each article's theme as ``label``."""
+    has_word = F.size("features") > 0
+    # The usual rule of thumb, which keeps a few articles from being split into as many themes.
+    themes = min(max_themes, math.ceil(math.sqrt(others.where(has_word).count() / 2)))
+    if themes < 2:
+        return others.withColumn("label", F.when(has_word, 1).otherwise(NO_THEME))
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="features", outputCol="vector")
     vectors = vectorizer.transform(others.where(has_word))
     model = KMeans(featuresCol="vector", k=themes, distanceMeasure="cosine", seed=seed).fit(vectors)
@@ -39,30 +52,36 @@ def _cluster(others: DataFrame, vocabulary: list[str], themes: int, seed: int) -
     return clustered.unionByName(others.where(~has_word).withColumn("label", F.lit(NO_THEME)))
 
 
-def discover_themes(
-    classified: DataFrame, key: str, themes: int = 8, words_per_theme: int = 10, vocabulary_size: int = 500, seed: int = 1
-) -> Themes:
-    """Cluster the articles whose ``category`` is Others by the words of their ``body``.
-
-    Most words of a news article are newsroom routine that says nothing about its subject. So the other categories
-    serve as background, and articles are compared, by spherical k-means, only on the ``vocabulary_size`` words that
-    most set Others apart from them.
-    """
-    is_other = (F.col("category") == OTHERS).alias("label")
-    articles = materialize(classified.select(key, is_other, word_features("body").alias("features")), "article-words")
-    distinctive = term_weights(articles, [True, False]).where("label").orderBy(*_by_evidence()).limit(vocabulary_size)
-    vocabulary = [row.term for row in distinctive.collect()]
-    members = materialize(_cluster(articles.where("label").drop("label"), vocabulary, themes, seed), "themes")
-
-    top = first_rows(term_weights(members, range(themes + 1), 2), ["label"], _by_evidence(), words_per_theme, "rank")
+def _summary(members: DataFrame, key: str, max_themes: int) -> DataFrame:
+    typical_and_common = [(F.col("weight") * F.col("articles")).desc(), "term"]
+    weights = term_weights(members, range(max_themes + 1), min_examples=1)
+    top = first_rows(weights, ["label"], typical_and_common, WORDS_PER_THEME, "rank")
     ranked_words = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     words = top.groupBy("label").agg(F.array_join(ranked_words, ", ").alias("terms"))
     sizes = members.groupBy("label").agg(F.count("*").alias("articles"), F.min(key).alias(f"first_{key}"))
-    summary = sizes.join(words, "label", "left").select(
+    return sizes.join(words, "label", "left").select(
         F.col("label").alias("theme"),
         "articles",
         (F.col("articles") / members.agg(F.count("*")).scalar()).alias("share"),
         F.coalesce("terms", F.lit("")).alias("terms"),
         f"first_{key}",
     )
-    return Themes(members.select(key, F.col("label").alias("theme")), summary)
+
+
+def discover_themes(
+    classified: DataFrame, key: str, max_themes: int = 8, vocabulary_size: int = 2_000, seed: int = 1
+) -> Themes:
+    """Cluster the articles whose ``category`` is Others by the words of their ``body``.
+
+    Most words of a news article are newsroom routine that says nothing about its subject. So the other categories
+    serve as background, and articles are compared, by spherical k-means, only on the words that set Others apart
+    from them.
+    """
+    is_other = (F.col("category") == OTHERS).alias("label")
+    words = F.coalesce(word_features("body"), F.array()).alias("features")
+    articles = materialize(classified.select(key, is_other, words), "article-words")
+    vocabulary = _vocabulary(articles, vocabulary_size)
+    telling_words = F.filter("features", lambda word: word.isin(vocabulary)).alias("features")
+    others = articles.where("label").select(key, telling_words)
+    members = materialize(_cluster(others, vocabulary, max_themes, seed), "themes")
+    return Themes(members.select(key, F.col("label").alias("theme")), _summary(members, key, max_themes))

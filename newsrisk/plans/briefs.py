@@ -53,12 +53,8 @@ def write_briefs(
     spark = events.sparkSession
     work = work or WorkFolder(spark)
     pairs = chain_prompts(events, lexicon)
-    replies = work.keep(
-        "briefs",
-        lambda: model.answer(render_prompts(pairs, F.col("input"), "brief")).select(
-            "input_sha256", F.col("reply").alias("brief"), "error"
-        ),
-    )
+    answers = model.answer(render_prompts(pairs, F.col("input"), "brief"), work.journal("brief"))
+    replies = answers.select("input_sha256", F.col("reply").alias("brief"), "error")
     columns = [*POSITION, "chain", "url", "title", "location", "category"]
     keyed = pairs.select(*columns, input_key("input").alias("input_sha256"))
     briefs = (

@@ -45,13 +45,9 @@ class OfflineEnricher:
 
     def enrich(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
         """See ``Enricher.enrich``."""
-
-        def build() -> DataFrame:
-            summarized = articles.withColumn("content", lead_summary("body"))
-            located = locate(summarized, ["url"], self.gazetteer).drop("body", "mentions")
-            return assess_impact(located, ["url"], self.lexicon, self.priors, summary="content")
-
-        return work.keep("enriched", build)
+        summarized = articles.withColumn("content", lead_summary("body"))
+        located = locate(summarized, ["url"], self.gazetteer).drop("body", "mentions")
+        return assess_impact(located, ["url"], self.lexicon, self.priors, summary="content")
 
 
 @dataclass(frozen=True)
@@ -67,9 +63,9 @@ class ModelEnricher:
 
     def enrich(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
         """See ``Enricher.enrich``."""
-        bodies = work.keep("summaries", lambda: self._summaries(articles))
-        categories = work.keep("categories", lambda: self._categories(bodies))
-        summaries = work.keep("impacts", lambda: self._impacts(categories))
+        bodies = work.keep("summaries", lambda: self._summaries(articles, work))
+        categories = work.keep("categories", lambda: self._categories(bodies, work))
+        summaries = work.keep("impacts", lambda: self._impacts(categories, work))
 
         keyed_bodies = bodies.withColumn("summary_key", input_key("content"))
         answered = lookup(keyed_bodies, summaries, ["summary_key"], spread_by=["body_key"], how="inner")
@@ -81,34 +77,35 @@ class ModelEnricher:
             .drop("body_key", "summary_key", "body_s", "summary_s")
         )
 
-    def _ask(self, rows: DataFrame, text: Column, *tasks: str) -> DataFrame:
-        answers = self.model.answer(render_prompts(rows, text, *tasks, templates=self.templates))
+    def _ask(self, rows: DataFrame, text: Column, work: WorkFolder, *tasks: str) -> DataFrame:
+        prompts = render_prompts(rows, text, *tasks, templates=self.templates)
+        answers = self.model.answer(prompts, work.journal("-".join(tasks)))
         seconds = F.coalesce("elapsed_s", F.lit(0.0)).alias("seconds")
         return answers.where(F.col("reply").isNotNull()).select(*PROMPT_KEY, "input", "reply", seconds)
 
-    def _summaries(self, articles: DataFrame) -> DataFrame:
+    def _summaries(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
         """One row per body that got both a summary and a location."""
 
         def reply_to(task: str) -> Column:
             return F.max(F.when(F.col("task") == task, F.col("reply")))
 
-        answers = self._ask(articles, F.col("body"), "summary", "location")
+        answers = self._ask(articles, F.col("body"), work, "summary", "location")
         replies = [reply_to("summary").alias("content"), reply_to("location").alias("location")]
         bodies = answers.groupBy(F.col("input_sha256").alias("body_key"))
         return bodies.agg(*replies, F.sum("seconds").alias("body_s")).dropna()
 
-    def _categories(self, bodies: DataFrame) -> DataFrame:
+    def _categories(self, bodies: DataFrame, work: WorkFolder) -> DataFrame:
         """One row per summary that got a category, with the input of the question that follows."""
-        return self._ask(bodies, F.col("content"), "category").select(
+        return self._ask(bodies, F.col("content"), work, "category").select(
             F.col("input_sha256").alias("summary_key"),
             F.col("reply").alias("category"),
             F.col("seconds").alias("category_s"),
             impact_input("reply", "input").alias("impact_input"),
         )
 
-    def _impacts(self, categories: DataFrame) -> DataFrame:
+    def _impacts(self, categories: DataFrame, work: WorkFolder) -> DataFrame:
         """One row per summary that got a category and an impact."""
-        answers = self._ask(categories, F.col("impact_input"), "impact")
+        answers = self._ask(categories, F.col("impact_input"), work, "impact")
         return (
             categories.withColumn("input_sha256", input_key("impact_input"))
             .join(answers, "input_sha256")

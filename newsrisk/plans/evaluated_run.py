@@ -8,30 +8,34 @@ from newsrisk.operators.evaluate import batch_accuracy, overall_accuracy, score_
 from newsrisk.operators.fetch import run_metrics
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import WorkFolder
-from newsrisk.schemas import CATEGORY_ROWS, require_schema
+from newsrisk.schemas import CATEGORY_ROWS, POSITION, require_schema
 from newsrisk.sources.result_workbooks import write_result_workbooks
 from newsrisk.sources.workbooks import LINKS, TRUTH, read_sheets, sheet_column, unusable_files, workbook_files
 
 
 class Evaluation(NamedTuple):
-    """The events with their truth, score and seconds taken, and the three reports on them as written."""
+    """A run's events and the reports on them, each of which is also a table of this name in the output folder."""
 
-    scored: DataFrame
+    events: DataFrame
+    scores: DataFrame
     accuracy: DataFrame
     batch_accuracy: DataFrame
     metrics: DataFrame
 
 
 def evaluate(output: RunOutput, truth: DataFrame) -> Evaluation:
-    """Score the events in a run's output, and write ``accuracy``, ``batch_accuracy`` and ``metrics`` beside them."""
+    """Report on a run: score and seconds per event, accuracy overall and per batch, and effort per outcome."""
     events, rejects = output.events.read(), output.rejects.read()
     scored = score_events(events, require_schema(truth, CATEGORY_ROWS, "truth"))
+    scores = output.table("scores").replace(
+        scored.select(*POSITION, "category", "true_category", "score", "alias_score", "elapsed_s")
+    )
     reports = {
-        "accuracy": overall_accuracy(scored),
-        "batch_accuracy": batch_accuracy(scored, rejects),
+        "accuracy": overall_accuracy(scores),
+        "batch_accuracy": batch_accuracy(scores, rejects),
         "metrics": run_metrics(events.unionByName(rejects, allowMissingColumns=True)),
     }
-    return Evaluation(scored, **{name: output.table(name).replace(rows) for name, rows in reports.items()})
+    return Evaluation(events, scores, **{name: output.table(name).replace(rows) for name, rows in reports.items()})
 
 
 def run_workbooks(

@@ -51,10 +51,12 @@ class LinkJob:
 
     def pages(self, links: DataFrame, work: WorkFolder) -> DataFrame:
         """One row per URL that was tried, with its cleaned ``title`` and ``body`` or its ``reject_reason``."""
-        return work.keep(
-            "pages",
-            lambda: clean_articles(fetch_articles(distinct_urls(links), self.crawl, self.profile), self.boilerplate),
-        )
+
+        def fetch() -> DataFrame:
+            articles = fetch_articles(distinct_urls(links), self.crawl, self.profile, work.journal("fetch"))
+            return clean_articles(articles, self.boilerplate)
+
+        return work.keep("pages", fetch)
 
     def outcomes(self, links: DataFrame, work: WorkFolder) -> DataFrame:
         """One row per link, with its event columns or its ``reject_reason``.
@@ -65,7 +67,7 @@ class LinkJob:
         links = work.keep("links", lambda: checked)
         pages = self.pages(links, work)
         is_kept = F.col("reject_reason").isNull()
-        enriched = self.enricher.enrich(pages.where(is_kept), work)
+        enriched = work.keep("enriched", lambda: self.enricher.enrich(pages.where(is_kept), work))
         failed = pages.where(~is_kept).drop("title", "body")
         return copy_to_links(links, enriched.unionByName(failed, allowMissingColumns=True))
 

@@ -35,6 +35,11 @@ class PageStore:
         self.pages.upsert(log.select("url", F.struct("fetched_at", "fetch_id", "status").alias("last"), page.alias("page")))
         self.responses.upsert(log.select("url", "fetch_id"))
 
+    def compact(self) -> None:
+        """Fold the pending loads in, as is worth doing after a backfill."""
+        self.pages.compact()
+        self.responses.compact()
+
     def read(self) -> DataFrame:
         """Per URL: its number of ``fetches``, the time and status of the last, and the page with its fetch id."""
         counts = self.responses.read().groupBy("url").agg(F.count("*").alias("fetches"))

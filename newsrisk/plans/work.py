@@ -33,6 +33,10 @@ class WorkFolder:
             raise RunStopped(f"Stopped after {stage}; start again with the work folder {self.path} to continue.")
         return rows
 
+    def journal(self, name: str) -> str:
+        """Where a stage keeps the responses that it has got so far from an outside service."""
+        return f"{self.path}/journals/{name}"
+
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Do a step that writes outside the folder, unless an earlier start has finished it."""
         folder = Folder(self.spark, self.path)

@@ -42,6 +42,7 @@ def merge_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = PageStore(spark, scratch_folder(spark, "page-store"))
     for load in arrival_loads(read_table(spark, data_dir, "fetch_log"), "fetch_id"):
         store.add(load)
+    store.compact()
     return store.read()
 
 

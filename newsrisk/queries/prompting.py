@@ -43,6 +43,7 @@ def merge_reply_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = completion.reply_store(spark, scratch_folder(spark, "reply-store"))
     for load in arrival_loads(read_table(spark, data_dir, "model_calls"), "call_id"):
         completion.add_replies(store, completion.call_outcomes(load))
+    store.compact()
     return store.read().drop("called_at")
 
 

@@ -47,7 +47,8 @@ def _run_all_workbooks(spark: SparkSession, data_dir: str, profile: Profile) ->
     unpack_uploads(read_table(spark, data_dir, "workbook_files"), folder)
     job = recorded_job(spark, data_dir, profile)
     evaluation = run_workbooks(spark, job, f"{folder}/{LINKS}", f"{folder}/{TRUTH}", f"{folder}/output")
-    return evaluation.scored.select(*POSITION, *RESULT_COLUMNS, "true_category", "score")
+    scores = evaluation.scores.select(*POSITION, "true_category", "score")
+    return evaluation.events.select(*POSITION, *RESULT_COLUMNS).join(scores, POSITION)
 
 
 def evaluated_run_base(spark: SparkSession, data_dir: str) -> DataFrame:

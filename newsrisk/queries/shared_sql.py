@@ -52,8 +52,9 @@ def words(text: str) -> str:
 
 
 def tokens(text: str) -> str:
-    """The list of the text's tokens."""
-    return rf"[lower(run) FOR run IN regexp_extract_all({text}, '[\p{{L}}\p{{N}}_]+')]"
+    """The list of the text's tokens. DuckDB's lower lacks the rule for a Greek sigma at the end of a word."""
+    runs = rf"regexp_extract_all({text}, '[\p{{L}}\p{{N}}_]+')"
+    return rf"[lower(regexp_replace(run, '(\p{{L}})Σ$', '\1ς')) FOR run IN {runs}]"
 
 
 def _standard(text: str, spellings: dict[str, str]) -> str:

@@ -19,7 +19,7 @@ _RESULT_ROWS = struct_of(batch_id=LONG, position=LONG, **dict.fromkeys(RESULT_CO
 _LETTERS = dict(zip(RESULT_COLUMNS, string.ascii_uppercase))
 
 _ROWS_PER_BLOCK = 10_000
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 # A bare carriage return would be read back as a line feed.
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 

@@ -18,9 +18,19 @@ _VERSION_NAME = re.compile(rf"(\d{{8}})-(?:{FULL}|{LOAD})")
 _FINISHED = "_SUCCESS"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet file or folder, after checking it against a declared schema."""
+    return require_schema(spark.read.parquet(path), schema, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, after checking it against its declared schema."""
-    return require_schema(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name], name)
+    """Read one of the standard tables, ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge rule of a table that only grows."""
+    return rows
 
 
 class Versions:

@@ -15,9 +15,8 @@ from newsrisk.operators.crawl_reports import MIN_OUTAGE_FAILURES, OUTAGE_PAUSE,
 from newsrisk.operators.extract import is_ok
 from newsrisk.operators.groups import TIME_BLOCK, earliest, over_earlier_rows
 from newsrisk.schemas import POSITION
-from newsrisk.sources.folders import materialize
-from newsrisk.sources.tables import Table
-from newsrisk.streaming.runner import CATCH_UP, Trigger, start
+from newsrisk.sources.tables import Table, keep_all
+from newsrisk.streaming.runner import CATCH_UP, Trigger, cached, start
 
 FETCH_DEADLINE = timedelta(hours=1)
 
@@ -32,7 +31,19 @@ def _instant(microseconds: int) -> Column:
 
 
 def _history(spark: SparkSession, output_path: str) -> Table:
-    return Table(spark, f"{output_path}/history", lambda rows: rows.distinct())
+    """All rows delivered so far. A replayed delivery is in it twice."""
+    return Table(spark, f"{output_path}/history", keep_all)
+
+
+def _around(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
+    """The part of the history that holds every row within ``reach`` of a delivered row of the same URL."""
+    first, last = _time_span(delivered, "at")
+    if first is None:
+        return delivered
+    slot = time_slot("at", reach)
+    touched = delivered.select("url", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+    stretch = history.where(F.col("at").between(_instant(first - micros(reach)), _instant(last + micros(reach))))
+    return stretch.withColumn("slot", slot).join(touched, ["url", "slot"], "left_semi").drop("slot")
 
 
 def _delays(timeline: DataFrame, deadline: timedelta) -> DataFrame:
@@ -75,13 +86,10 @@ def start_fetch_delays(
     )
 
     def handle(delivered: DataFrame, _: int) -> None:
-        history.upsert(delivered)
-        first, last = _time_span(delivered, "at")
-        nearby = delivered
-        if first is not None:
-            reach = micros(deadline)
-            nearby = history.read().where(F.col("at").between(_instant(first - reach), _instant(last + reach)))
-        table.upsert(_delays(nearby, deadline))
+        with cached(delivered):
+            nearby = delivered.unionByName(_around(delivered, history.read(), deadline)) if history.exists() else delivered
+            table.upsert(_delays(nearby, deadline))
+            history.upsert(delivered)
 
     return start(timeline, handle, output_path, trigger)
 
@@ -95,6 +103,15 @@ def read_outages(spark: SparkSession, output_path: str, min_failures: int = MIN_
     return _spell_table(spark, output_path).read().where(F.col("failures") >= min_failures)
 
 
+def _updated_spells(stored: DataFrame, failures: DataFrame, first_new: int, pause: timedelta) -> DataFrame:
+    """Redo the spells that a failure at ``first_new`` or later can reach, and keep the others."""
+    is_open = F.col("ended_at") > _instant(first_new - micros(pause))
+    reopened, _ = _time_span(stored.where(is_open), "started_at")
+    since = first_new if reopened is None else min(first_new, reopened)
+    redone = failure_spells(failures.where(F.col("fetched_at") >= _instant(since)), pause)
+    return stored.where(~is_open).unionByName(redone.where(is_open))
+
+
 def start_host_outages(
     responses: DataFrame, output_path: str, pause: timedelta = OUTAGE_PAUSE, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
@@ -102,18 +119,13 @@ def start_host_outages(
     spark = responses.sparkSession
     history, table = _history(spark, output_path), _spell_table(spark, output_path)
 
-    def handle(failures: DataFrame, _: int) -> None:
-        history.upsert(failures)
+    def handle(delivered: DataFrame, _: int) -> None:
+        history.upsert(delivered)
+        failures = history.read().distinct()
         if not table.exists():
-            table.replace(failure_spells(history.read(), pause))
-            return
-        first, _ = _time_span(failures, "fetched_at")
-        if first is None:
-            return
-        stored, is_open = table.read(), F.col("ended_at") > _instant(first - micros(pause))
-        reopened, _ = _time_span(stored.where(is_open), "started_at")
-        since = first if reopened is None else min(first, reopened)
-        recent = materialize(history.read().where(F.col("fetched_at") >= _instant(since)), "recent-failures")
-        table.replace(stored.where(~is_open).unionByName(failure_spells(recent, pause).where(is_open)))
-
-    return start(responses.where(is_failure()).select("host", "url", "fetched_at", "fetch_id"), handle, output_path, trigger)
+            table.replace(failure_spells(failures, pause))
+        elif (first_new := _time_span(delivered, "fetched_at")[0]) is not None:
+            table.replace(_updated_spells(table.read(), failures, first_new, pause))
+
+    failed = responses.where(is_failure()).select("host", "url", "fetched_at", "fetch_id")
+    return start(failed, handle, output_path, trigger)

@@ -9,10 +9,9 @@ from newsrisk.operators.groups import latest
 from newsrisk.plans.link_run import LinkJob, RunOutput, events_among, rejects_among
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import RESPONSE_ORDER
-from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import Table
 from newsrisk.sources.workbooks import SHEET_KEY, UPLOAD_ORDER, read_sheets, unusable_files, workbook_files
-from newsrisk.streaming.runner import CATCH_UP, Trigger, start
+from newsrisk.streaming.runner import CATCH_UP, Trigger, cached, start
 
 
 def sheet_table(spark: SparkSession, output_path: str) -> Table:
@@ -39,9 +38,9 @@ def start_workbook_inbox(spark: SparkSession, inbox: str, output_path: str, trig
     table, quarantine = sheet_table(spark, output_path), quarantine_table(spark, output_path)
 
     def handle(uploads: DataFrame, _: int) -> None:
-        sheets = materialize(read_sheets(uploads), "sheets")
-        table.upsert(sheets)
-        quarantine.upsert(unusable_files(sheets))
+        with cached(read_sheets(uploads)) as sheets:
+            table.upsert(sheets)
+            quarantine.upsert(unusable_files(sheets))
 
     return start(workbook_files(spark.readStream, inbox), handle, output_path, trigger)
 

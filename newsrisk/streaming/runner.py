@@ -51,6 +51,15 @@ def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_pa
         return writer.trigger(**trigger).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold a delivery's rows while they are used more than once. Lost parts are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def running_totals(stored: Table, increments: DataFrame, keys: list[str], delivery: int) -> DataFrame:
     """The ``stored`` counts per key plus a delivery's ``increments``.
 

@@ -7,6 +7,8 @@ import pytest
 
 from newsrisk.session import build_session
 from tests.helpers import settings
+from tests.odd_tables import odd_rows, write_tables
+from tests.stand_ins import Notes
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +30,24 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SCALE", "sf0.01"))
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, spark):
-    """Runs a test twice: as small tables are joined, and as tables too large to broadcast are."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if request.param == "shuffled" else {}):
-        yield request.param
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """The tables of ``odd_tables``; ``TEST_SEED`` draws them differently."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(int(os.environ.get("TEST_SEED", "1"))))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def notes(tmp_path) -> Notes:
+    return Notes(tmp_path / "notes.jsonl")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins small tables the way that tables too large to broadcast are joined."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
