@@ -108,7 +108,7 @@ def _add_model_options(command: argparse.ArgumentParser, offline: bool) -> None:
 def _add_page_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--fetch-log", help="replay this fetch log instead of fetching from the sites")
     command.add_argument("--used-tries", type=int, default=0, help="responses per URL to skip in the fetch log")
-    command.add_argument("--lanes-per-host", type=int, default=LiveCrawl.lanes_per_host, help="requests at once to a site")
+    command.add_argument("--lanes-per-host", type=int, default=LiveCrawl.lanes_per_host, help="parallel requests")
     command.add_argument("--profile", choices=PROFILES, default="extended", help="selector rules")
     command.add_argument("--close-paragraphs", action="store_true", help="end an unclosed paragraph at the next one")
 
@@ -123,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands["run"].add_argument("--links", required=True, help="workbook with a Links column, or a folder of them")
     commands["run"].add_argument("--truth", required=True, help="workbook with a Category column, or a folder of them")
-    commands["run"].add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="halt after this stage")
+    commands["run"].add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="stage to halt at")
     for name in ("run", "retry"):
         _add_model_options(commands[name], offline=True)
         _add_page_options(commands[name])

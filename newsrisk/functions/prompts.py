@@ -32,7 +32,7 @@ def _menu(labels: tuple[str, ...], guide: tuple[str, ...]) -> str:
 
 
 TEMPLATES = {
-    "summary": "Retell the news report below as one paragraph of more than 100 words.\n\nReport:\n{input}\n\nParagraph:",
+    "summary": "Retell the news report below as one paragraph of more than 100 words.\n\nReport:\n{input}\n\nSummary:",
     "location": (
         "Where does the news report below take place? Give the one most specific place that matters to it, "
         "written as 'State, Country', or as 'Country' if no state can be told. Never answer with a city; give its "
@@ -57,7 +57,9 @@ TEMPLATES = {
     ),
 }
 
-_BRIEF_INPUT = "Supply chain: {chain}\nCategory: {category}\nHeadline: {title}\nLocation: {location}\nSummary: {content}"
+_BRIEF_INPUT = (
+    "Supply chain: {chain}\nCategory: {category}\nHeadline: {title}\nLocation: {location}\nSummary: {content}"
+)
 
 
 def fill(template: str, **values: Column) -> Column:

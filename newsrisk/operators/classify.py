@@ -6,8 +6,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.functions.labels import AREAS, CATEGORIES, OTHERS, UNCLEAR_AREA, UNSPECIFIED_REASON, best_label, label_array
-from newsrisk.functions.text import WORD, remove_symbols, sentences, single_spaced
+from newsrisk.functions.labels import (
+    AREAS,
+    CATEGORIES,
+    OTHERS,
+    UNCLEAR_AREA,
+    UNSPECIFIED_REASON,
+    best_label,
+    label_array,
+)
+from newsrisk.functions.text import WORD, remove_symbols, sentences, single_spaced, term_key
 from newsrisk.operators.groups import mark_first_share
 from newsrisk.operators.terms import Dictionary, carried
 from newsrisk.schemas import POSITION
@@ -106,7 +114,8 @@ def reclassify(events: DataFrame, lexicon: DataFrame, priors: DataFrame) -> Data
     redone = ["category", "supply_chain_impact", "reason_for_impact"]
     events = events.drop("old_category", "changed")
     stored = events.withColumnsRenamed({name: f"old_{name}" for name in redone})
-    assessed = assess_impact(stored.withColumn("summary", single_spaced(remove_symbols("content"))), POSITION, lexicon, priors)
+    summarized = stored.withColumn("summary", single_spaced(remove_symbols("content")))
+    assessed = assess_impact(summarized, POSITION, lexicon, priors)
     updated = assessed.withColumns({name: F.nvl2("content", name, f"old_{name}") for name in redone})
     changed = ~F.col("category").eqNullSafe(F.col("old_category"))
     return updated.select(*events.columns, "old_category", changed.alias("changed"))
@@ -121,6 +130,26 @@ def tag_supply_chains(events: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scores.where("score > 0").withColumn("chain_rank", F.row_number().over(by_score))
 
 
+def term_quality(labelled: DataFrame, keys: list[str], lexicon: DataFrame, text: Column | str = "summary") -> DataFrame:
+    """Per category term: the labelled ``articles`` that have it, and those ``agreeing`` with it in their ``label``.
+
+    Spellings of one term are taken together, with their weights added. A term that never hits has no ``precision``.
+    """
+    term = ["category", "term"]
+    entries = lexicon.where(F.col("kind") == CATEGORY_KIND).select(F.col("label").alias("category"), "term", "weight")
+    spelled_alike = entries.distinct().withColumn("term", term_key("term")).groupBy(*term)
+    weights = spelled_alike.agg(F.sum("weight").alias("weight"))
+    hits = weighted_terms(lexicon, CATEGORY_KIND).hits(labelled.dropna(subset="label"), [*keys, "label"], text)
+    counts = (
+        hits.select(*keys, "label", F.col("entry.label").alias("category"), "entry.term")
+        .distinct()
+        .groupBy(*term)
+        .agg(F.count("*").alias("articles"), F.count_if(F.col("label") == F.col("category")).alias("agreeing"))
+    )
+    counted = weights.join(counts, term, "left").fillna(0)
+    return counted.withColumn("precision", F.try_divide("agreeing", "articles"))
+
+
 def route_uncertain(classified: DataFrame, keys: list[str], share: Fraction = Fraction(1, 5)) -> DataFrame:
     """Add ``route``: "model" for the given share of rows with the smallest ``margin``, "offline" for the rest."""
     # A sort reads its input twice, first to sample it.

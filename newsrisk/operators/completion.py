@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsrisk.functions.prompts import TEMPLATES, fill, input_key
 from newsrisk.functions.replies import is_truncated, is_usable_call, reply_text
 from newsrisk.operators import outside
-from newsrisk.operators.groups import earliest, prefilter, task_count
+from newsrisk.operators.groups import earliest, prefilter
 from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
 from newsrisk.schemas import MODEL_CALLS
 from newsrisk.sources.clients import Completion, ModelClient, Request, Sampling
@@ -107,7 +107,7 @@ class HostedModel:
 
     def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
         """See ``Model.answer``. The requests are made now, and appended to the call log at ``log_path``, if given."""
-        tasks = self.tasks or task_count(prompts)
+        tasks = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
         interval_s = tasks / self.requests_per_second if self.requests_per_second else 0.0
 
         def send(part: DataFrame) -> DataFrame:

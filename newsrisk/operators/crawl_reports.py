@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from newsrisk.functions.dates import time_slot
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.operators.extract import FIELDS, clean_articles, complete_articles, is_ok
+from newsrisk.operators.fetch import RecordedCrawl, link_outcomes
 from newsrisk.operators.groups import TIME_BLOCK, first_rows, latest, lookup, over_earlier_rows, with_spell_start
 from newsrisk.operators.outside import MAX_TRIES
-from newsrisk.schemas import RESPONSE_ORDER
+from newsrisk.schemas import POSITION, RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -73,7 +74,8 @@ def changed_articles(log: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
 def _store_chains(chains: DataFrame) -> tuple[DataFrame, bool]:
     """Write chains out, and tell whether another pass can end more of them."""
     seen = Observation()
-    stored = materialize(chains.observe(seen, F.count("*").alias("chains"), F.count("outcome").alias("ended")), "chains")
+    counted = chains.observe(seen, F.count("*").alias("chains"), F.count("outcome").alias("ended"))
+    stored = materialize(counted, "chains")
     return stored, 0 < seen.get["ended"] < seen.get["chains"]
 
 
@@ -99,7 +101,8 @@ def resolve_redirects(log: DataFrame) -> DataFrame:
     has_ended = F.col("outcome").isNotNull()
     ended: list[DataFrame] = []
     while go_on:
-        progress = reduce(DataFrame.union, ended, chains).select(F.col("url").alias("target"), F.struct("*").alias("next"))
+        everything = reduce(DataFrame.union, ended, chains)
+        progress = everything.select(F.col("url").alias("target"), F.struct("*").alias("next"))
         ended.append(chains.where(has_ended))
         hops = (F.col("hops") + F.col("next.hops")).alias("hops")
         advanced = lookup(chains.where(~has_ended), progress, ["target"], spread_by=["url"])
@@ -114,6 +117,16 @@ def resolve_redirects(log: DataFrame) -> DataFrame:
     )
 
 
+def follow_moved_links(links: DataFrame, log: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
+    """For each link whose URL redirects: the ``final_url``, and the ``reject_reason`` if that were listed instead."""
+    moves = resolve_redirects(log).select("url", "final_url", "hops")
+    moved = lookup(links.select(*POSITION, "url"), moves, ["url"], POSITION, how="inner")
+    targets = moved.select(*POSITION, F.col("url").alias("listed_url"), F.col("final_url").alias("url"), "hops")
+    return link_outcomes(materialize(targets, "moved-links"), RecordedCrawl(log), profile).select(
+        *POSITION, F.col("listed_url").alias("url"), F.col("url").alias("final_url"), "hops", "reject_reason"
+    )
+
+
 def is_failure() -> Column:
     """The site did not answer, turned the crawler away or had a fault of its own."""
     status = F.col("status")
@@ -125,5 +138,9 @@ def failure_spells(failures: DataFrame, pause: timedelta = OUTAGE_PAUSE) -> Data
     return (
         with_spell_start(failures, ["host"], "fetched_at", pause, spread_by=["fetch_id"])
         .groupBy("host", "started_at")
-        .agg(F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures"), F.count_distinct("url").alias("urls"))
+        .agg(
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.count_distinct("url").alias("urls"),
+        )
     )

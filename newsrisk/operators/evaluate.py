@@ -33,7 +33,7 @@ def with_standard_labels(events: DataFrame) -> DataFrame:
 
 def with_all_categories(counts: DataFrame) -> DataFrame:
     """Fill up a table of counts per ``category`` to exactly the six categories, with zeros."""
-    categories = counts.sparkSession.range(1, numPartitions=1).select(F.explode(label_array(CATEGORIES)).alias("category"))
+    categories = counts.sparkSession.tvf.explode(label_array(CATEGORIES)).toDF("category")
     return categories.join(counts, "category", "left").fillna(0)
 
 

@@ -13,7 +13,7 @@ from newsrisk.functions.dates import utc_week
 from newsrisk.functions.markup import Article, Page, per_page
 from newsrisk.functions.selectors import BASE, EXTENDED, Condition, Profile, Rule
 from newsrisk.functions.text import BOILERPLATE, clean, has_text
-from newsrisk.operators.groups import lookup
+from newsrisk.operators.groups import EARLIER_ROWS, lookup
 from newsrisk.schemas import INT, STRING, struct_of
 
 HTTP_OK = 200
@@ -165,7 +165,7 @@ def layout_drift(log: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
     )
     weekly = pages.distinct().groupBy("host", "week")
     counts = weekly.agg(F.count("*").alias("pages"), F.count_if("is_complete").alias("complete"))
-    earlier = Window.partitionBy("host").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("host").orderBy("week").rowsBetween(*EARLIER_ROWS)
     return counts.withColumns(
         {
             "complete_share": F.col("complete") / F.col("pages"),

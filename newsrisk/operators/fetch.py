@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.functions.text import has_text
 from newsrisk.operators.extract import extract_articles, is_ok
-from newsrisk.operators.groups import first_rows, lookup, prefilter
+from newsrisk.operators.groups import ALL_ROWS, first_rows, lookup, prefilter
 from newsrisk.operators.outside import MAX_TRIES
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
 
@@ -61,7 +61,7 @@ def _last_used_try(tries: DataFrame, success: Column) -> DataFrame:
     """Each URL's first successful try, or else its last, with the totals of the tries up to it."""
     attempt = F.col("attempt")
     so_far = Window.partitionBy("url").orderBy(attempt)
-    every = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    every = so_far.rowsBetween(*ALL_ROWS)
     totals = {
         "attempts": F.coalesce(F.min(F.when(success, attempt)).over(every), F.max(attempt).over(every)),
         "waits": F.count_if(F.col("status").isNull() & (attempt < MAX_TRIES)).over(so_far).cast("int"),

@@ -18,14 +18,18 @@ from newsrisk.sources.folders import materialize
 # Ordered scans over time are cut into blocks of this length.
 TIME_BLOCK = timedelta(minutes=10)
 
+# Window frames, for ``rowsBetween``.
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 Columns = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks the session is set up to spread a stage over."""
+def _salt_count(rows: DataFrame) -> int:
+    """Enough salts to spread one key evenly over all tasks of a shuffle."""
     spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
@@ -54,7 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Columns,
     columns = [*rows.columns, *(name for name in table.columns if name not in on)]
     if is_broadcastable(table):
         return rows.join(table, on, how).select(*columns)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * task_count(rows))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(rows))))
     copies = salted.select(*on, "_salt").distinct().join(table, on)
     return salted.join(copies, [*on, "_salt"], how).select(*columns)
 
@@ -107,17 +111,16 @@ def over_earlier_rows(
     sorted block by block in separate tasks, and each block starts from one extra row that sums up the blocks before
     it. ``block`` must not decrease along ``order``. ``rows`` is read twice.
     """
-    earlier = (Window.unboundedPreceding, -1)
     valued = rows.withColumns({"_block": block, **{name: value for name, (_, value) in totals.items()}})
     aggregates = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*EARLIER_ROWS)
     openings = (
         valued.groupBy(*keys, "_block")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .withColumns({name: aggregate.over(earlier_blocks) for name, aggregate in aggregates.items()})
     )
-    earlier_in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order).rowsBetween(*earlier)
+    earlier_in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order).rowsBetween(*EARLIER_ROWS)
     return (
         valued.withColumn("_is_row", F.lit(True))
         .unionByName(openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)

@@ -53,11 +53,11 @@ def term_weights(examples: DataFrame, labels: Sequence, min_examples: int = 3) -
     does, but gives equal fractions exactly equal values. ``certainty`` is the weight in standard errors.
     """
     counted = _feature_counts(examples, labels).withColumn("sizes", examples.agg(_per_label(labels)).scalar())
-    rows = counted.select("*", F.posexplode("counts").alias("index", "articles")).where(F.col("articles") >= min_examples)
+    rows = counted.select("*", F.posexplode("counts").alias("index", "articles"))
     size = F.get("sizes", "index")
     inside, outside = F.col("articles") + 1, _array_sum("counts") - F.col("articles") + 1
     odds, even_odds = inside / outside, (size + 2) / (_array_sum("sizes") - size + 2)
-    return rows.where(odds > even_odds).select(
+    return rows.where((F.col("articles") >= min_examples) & (odds > even_odds)).select(
         F.get(label_array(labels), "index").alias("label"),
         "term",
         "articles",
@@ -140,9 +140,9 @@ class Classifier:
 
 def split_accuracy(predictions: DataFrame) -> DataFrame:
     """How many labelled rows of each ``split`` got their label."""
-    correct = F.count_if(F.col("prediction") == F.col("label"))
     return (
         predictions.where(F.col("label").isNotNull())
         .groupBy("split")
-        .agg(F.count("*").alias("examples"), correct.alias("correct"), percent(correct, F.count("*")).alias("accuracy_pct"))
+        .agg(F.count("*").alias("examples"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+        .withColumn("accuracy_pct", percent(F.col("correct"), F.col("examples")))
     )

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from newsrisk.functions.text import strip
 from newsrisk.functions.urls import url_host
 from newsrisk.operators import outside
 from newsrisk.operators.extract import HTTP_OK
-from newsrisk.operators.groups import task_count
 from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
 from newsrisk.schemas import FETCH_LOG, INT
 from newsrisk.sources.clients import HttpTransport, Response, Transport
@@ -41,6 +41,7 @@ class LiveCrawl:
     open_transport: Callable[[], Transport] = HttpTransport
     lanes_per_host: int = 8
     lane_interval_s: float = 0.0
+    tasks: int | None = None
     threads_per_task: int = 16
     urls_per_task: int = outside.REQUESTS_PER_TASK
     pause: Callable[[], None] = outside.random_pause
@@ -48,14 +49,15 @@ class LiveCrawl:
 
     def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
         """See ``Crawl.tries``. The requests are made now, and appended to the fetch log at ``log_path``, if given."""
-        tasks = task_count(urls)
+        tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
         host = F.coalesce(url_host(strip("url")), F.lit("")).alias("host")
         lane = F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host)).alias("lane")
 
         def fetch(part: DataFrame) -> DataFrame:
+            lanes = part.select("url", host, lane).repartition(tasks, "host", "lane")
             # Mixing the sites keeps a task's threads from all queueing for one lane.
-            lanes = part.select("url", host, lane).repartition(tasks, "host", "lane").sortWithinPartitions(F.hash("url"))
-            return outside.handle_rows(lanes, lambda: self._open_handler(profile), _TRIES, self.threads_per_task)
+            mixed = lanes.sortWithinPartitions(F.hash("url"))
+            return outside.handle_rows(mixed, partial(self._open_handler, profile), _TRIES, self.threads_per_task)
 
         tries = outside.call_once(urls, ["url"], fetch, tasks * self.urls_per_task, journal)
         if self.log_path:

@@ -60,6 +60,26 @@ def model_usage(calls: DataFrame) -> DataFrame:
     )
 
 
+def request_budget(prompts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per task: the ``rows`` that need a reply, their distinct ``prompts``, and what is left ``to_send``.
+
+    ``characters`` is the length of the prompts left, from which their price follows.
+    """
+    answered = calls.where(is_usable_call()).select(*PROMPT_KEY).distinct().withColumn("answered", F.lit(True))
+    is_open = F.col("answered").isNull()
+    return (
+        prompts.select(*PROMPT_KEY, "uses", F.length("prompt").alias("length"))
+        .join(answered, PROMPT_KEY, "left")
+        .groupBy("task")
+        .agg(
+            F.sum("uses").alias("rows"),
+            F.count("*").alias("prompts"),
+            F.count_if(is_open).alias("to_send"),
+            F.sum(F.when(is_open, F.col("length")).otherwise(0)).alias("characters"),
+        )
+    )
+
+
 def reply_agreement(calls: DataFrame, tasks: Sequence[str] = ("location", "category")) -> DataFrame:
     """For inputs that were asked about more than once: how many answers they got, and the commonest."""
     answers = calls.where(F.col("task").isin(*tasks) & is_usable_call()).select(

@@ -60,7 +60,9 @@ class Pacer:
         self._lock.release()
 
 
-def handle_rows(requests: DataFrame, open_handler: Callable[[], Handler], schema: StructType, threads: int) -> DataFrame:
+def handle_rows(
+    requests: DataFrame, open_handler: Callable[[], Handler], schema: StructType, threads: int
+) -> DataFrame:
     """Pass each row to a handler, which a task opens once and calls from several threads, and give its log rows."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsrisk.functions.text import term_key
+from newsrisk.functions.text import has_text, term_key
 from newsrisk.operators.groups import lookup
 from newsrisk.operators.terms import Dictionary, carried
 from newsrisk.schemas import POSITION
@@ -27,7 +27,8 @@ def locate(rows: DataFrame, keys: list[str], gazetteer: DataFrame, text: Column
         *carried(rows, keys), F.size(F.collect_set("position")).alias("mentions"), F.min("position").alias("_first")
     )
     state, country = F.col("_state"), F.col("_country")
-    rank = F.struct(state.isNull(), -F.col("mentions"), "_first", _written(state, country).alias("location"), "mentions")
+    location = _written(state, country).alias("location")
+    rank = F.struct(state.isNull(), -F.col("mentions"), "_first", location, "mentions")
     best = mentioned.groupBy(*keys).agg(*carried(rows, keys), F.min(F.when(country.isNotNull(), rank)).alias("_best"))
     return best.select(*rows.columns, "_best.location", F.coalesce("_best.mentions", F.lit(0)).alias("mentions"))
 
@@ -42,7 +43,8 @@ def normalize_locations(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     names = gazetteer.select(term_key("place_name").alias("term"), "state", "country").where(F.col("term") != "")
 
     def with_places(rows: DataFrame, piece: Column, among: DataFrame, name: str) -> DataFrame:
-        places = among.groupBy(F.col("term").alias("_term")).agg(F.collect_set(F.struct("state", "country")).alias(name))
+        namesakes = F.collect_set(F.struct("state", "country")).alias(name)
+        places = among.groupBy(F.col("term").alias("_term")).agg(namesakes)
         return lookup(rows.withColumn("_term", term_key(piece)), places, ["_term"], POSITION).drop("_term")
 
     first_piece = F.substring_index("location", ",", 1)
@@ -61,3 +63,10 @@ def normalize_locations(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
         only["country"].alias("country"),
         _written(only["state"], only["country"]).alias("place"),
     )
+
+
+def unresolved_locations(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The location texts that give no single place, with their ``outcome`` and how many events and URLs have them."""
+    unresolved = normalize_locations(events, gazetteer).where((F.col("outcome") != RESOLVED) & has_text("location"))
+    texts = unresolved.groupBy("location", "outcome")
+    return texts.agg(F.count("*").alias("events"), F.count_distinct("url").alias("urls"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsrisk.functions.text import SUMMARY_MIN_WORDS, clean, sentences, single_spaced, token_text, word_count
-from newsrisk.operators.groups import lookup
+from newsrisk.operators.groups import EARLIER_ROWS, lookup
 from newsrisk.schemas import DOUBLE
 
 DAMPING = 0.85
@@ -76,7 +76,7 @@ def rank_sentences(articles: DataFrame, keys: list[str], min_words: int = SUMMAR
     split = articles.select(*keys, F.coalesce(sentences(single_spaced("body")), F.array()).alias("sentence"))
     scored = split.withColumn("score", _centrality(F.transform("sentence", token_text)))
     rows = scored.select(*keys, F.posexplode(F.arrays_zip("sentence", "score")).alias("sentence_idx", "ranked"))
-    better = Window.partitionBy(*keys).orderBy(F.desc("score"), "sentence_idx").rowsBetween(Window.unboundedPreceding, -1)
+    better = Window.partitionBy(*keys).orderBy(F.desc("score"), "sentence_idx").rowsBetween(*EARLIER_ROWS)
     words_before = F.coalesce(F.sum(word_count("sentence")).over(better), F.lit(0))
     return rows.select(*keys, "sentence_idx", "ranked.*").withColumn("selected", words_before <= min_words)
 

@@ -11,9 +11,11 @@ from newsrisk.operators.extract import is_ok
 QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
 
 # Ranks are right to within one part in this number.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 # 2**14 registers give a standard error of 0.8% from at most 16 KB.
 HLL_LOG_REGISTERS = 14
+# The sketches of all scan tasks are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 256
 
 
 def latency_quantiles(fetch_log: DataFrame, model_calls: DataFrame) -> DataFrame:
@@ -52,13 +54,19 @@ def distinct_url_counts(sketches: DataFrame) -> DataFrame:
 def frequent_inputs(calls: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """Every input with ``min_share`` of all calls, and none with less than ``min_share - tolerance``.
 
-    A frequent-items sketch is off by at most 3.5 calls per slot it has; this one is sized for half the tolerance.
+    A frequent-items sketch with ``m`` slots is off by at most 3.5 / m of all calls, here half the tolerance.
     """
-    slots = math.ceil(2 * 3.5 / tolerance)
     most_reported = math.ceil(1 / (min_share - tolerance))
-    top = F.call_function("approx_top_k", F.col("input_sha256"), F.lit(most_reported), F.lit(max(slots, most_reported)))
-    return (
-        calls.agg(top.alias("top"), F.count("*").alias("total_calls"))
-        .select(F.inline("top").alias("input_sha256", "calls"), "total_calls")
-        .where(F.col("calls") >= (min_share - tolerance / 2) * F.col("total_calls"))
+    slots = F.lit(max(math.ceil(2 * 3.5 / tolerance), most_reported))
+    groups = calls.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
+        F.call_function("approx_top_k_accumulate", F.col("input_sha256"), slots).alias("sketch"),
+        F.count("*").alias("calls"),
+    )
+    # Grouping by a constant gives no row for an empty log, whereas combining no sketches at all is an error.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
+        F.sum("calls").alias("total_calls"),
     )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    estimates = merged.select(F.inline(top).alias("input_sha256", "calls"), "total_calls")
+    return estimates.where(F.col("calls") >= (min_share - tolerance / 2) * F.col("total_calls"))

@@ -49,7 +49,8 @@ class Dictionary:
             .where(F.col("_length").isNotNull() | is_first)
             .withColumn("_phrase", F.array_join(F.slice("_ahead", 1, F.col("_length")), " "))
         )
-        entries = self._entries.select(F.col("term").alias("_phrase"), "_length", F.struct(*self._fields).alias("entry"))
+        entry = F.struct(*self._fields).alias("entry")
+        entries = self._entries.select(F.col("term").alias("_phrase"), "_length", entry)
         return (
             self._join(phrases, entries, ["_phrase", "_length"], keys)
             .where(F.col("entry").isNotNull() | is_first)

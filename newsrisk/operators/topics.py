@@ -32,9 +32,8 @@ class Themes(NamedTuple):
 
 def _vocabulary(articles: DataFrame, size: int) -> list[str]:
     """The words, at most ``size``, that most surely set Others apart from the rest."""
-    telling = term_weights(articles, [True, False]).where(
-        F.col("label") & (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY) & F.col("term").rlike(_WORD)
-    )
+    is_sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY)
+    telling = term_weights(articles, [True, False]).where(F.col("label") & is_sure & F.col("term").rlike(_WORD))
     return [row.term for row in telling.orderBy(F.desc("certainty"), "term").limit(size).collect()]
 
 

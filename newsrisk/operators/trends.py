@@ -122,10 +122,11 @@ def knock_on_events(
         next_effect_at=(F.min, F.when(F.col("effects") > 0, F.col("at"))),
     )
     after = F.coalesce("effects_after", F.lit(0))
+    followers = F.sum(F.when(is_end, -after).otherwise(after))
     followed = (
         walked.where("has_cause")
         .groupBy("place", "written_at")
-        .agg(F.sum(F.when(is_end, -after).otherwise(after)).alias("followers"), F.min("next_effect_at").alias("next_at"))
+        .agg(followers.alias("followers"), F.min("next_effect_at").alias("next_at"))
     )
     first_follower_at = F.when(F.col("followers") > 0, F.col("next_at"))
     return lookup(reports.where(is_cause), followed, ["place", "written_at"], POSITION).select(

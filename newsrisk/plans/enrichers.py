@@ -16,7 +16,7 @@ from newsrisk.operators.fetch import MODEL_ERROR
 from newsrisk.operators.groups import lookup
 from newsrisk.operators.places import locate
 from newsrisk.plans.work import WorkFolder
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.tables import read_tables
 
 
 class Enricher(Protocol):
@@ -41,7 +41,7 @@ class OfflineEnricher:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Self:
         """Use the tables ``gazetteer``, ``lexicon`` and ``impact_priors`` of a folder."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("gazetteer", "lexicon", "impact_priors")))
+        return cls(*read_tables(spark, data_dir, "gazetteer", "lexicon", "impact_priors"))
 
     def enrich(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
         """See ``Enricher.enrich``."""

@@ -39,7 +39,12 @@ def evaluate(output: RunOutput, truth: DataFrame) -> Evaluation:
 
 
 def run_workbooks(
-    spark: SparkSession, job: LinkJob, links_path: str, truth_path: str, output_path: str, work: WorkFolder | None = None
+    spark: SparkSession,
+    job: LinkJob,
+    links_path: str,
+    truth_path: str,
+    output_path: str,
+    work: WorkFolder | None = None,
 ) -> Evaluation:
     """The whole run, from link and truth workbooks (a file or a folder of each) to scored result workbooks.
 

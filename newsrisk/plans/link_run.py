@@ -58,12 +58,13 @@ class LinkJob:
 
         return work.keep("pages", fetch)
 
-    def outcomes(self, links: DataFrame, work: WorkFolder) -> DataFrame:
+    def outcomes(self, links: DataFrame, work: WorkFolder | None = None) -> DataFrame:
         """One row per link, with its event columns or its ``reject_reason``.
 
         All work is done once per distinct URL, and only complete pages reach the enricher.
         """
         checked = require_schema(links, LINKS, "links")
+        work = work or WorkFolder(links.sparkSession)
         links = work.keep("links", lambda: checked)
         pages = self.pages(links, work)
         is_kept = F.col("reject_reason").isNull()

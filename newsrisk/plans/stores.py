@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.text import has_text
-from newsrisk.operators.extract import is_ok
+from newsrisk.operators.extract import HTTP_OK, is_ok
+from newsrisk.operators.fetch import Crawl, RecordedCrawl
 from newsrisk.schemas import EVENT_FIELDS, POSITION
 from newsrisk.sources.tables import Table
 
@@ -32,7 +33,8 @@ class PageStore:
     def add(self, log: DataFrame) -> None:
         """Merge rows of the fetch log into the store. A failure never displaces a page."""
         page = F.when(is_ok() & has_text("html"), F.struct("fetched_at", "fetch_id", "html"))
-        self.pages.upsert(log.select("url", F.struct("fetched_at", "fetch_id", "status").alias("last"), page.alias("page")))
+        last = F.struct("fetched_at", "fetch_id", "status")
+        self.pages.upsert(log.select("url", last.alias("last"), page.alias("page")))
         self.responses.upsert(log.select("url", "fetch_id"))
 
     def compact(self) -> None:
@@ -56,6 +58,12 @@ class PageStore:
             )
         )
 
+    def crawl(self) -> Crawl:
+        """The stored pages as a source of responses, for runs that need no fetch, such as with new rules."""
+        pages = self.pages.read().where(F.col("page").isNotNull()).select("url", "page.*")
+        served = {"status": F.lit(HTTP_OK), "error": F.lit(None).cast("string"), "elapsed_s": F.lit(0.0)}
+        return RecordedCrawl(pages.withColumns(served))
+
     @staticmethod
     def _merge_pages(rows: DataFrame) -> DataFrame:
         return rows.groupBy("url").agg(F.max("last").alias("last"), F.max("page").alias("page"))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsrisk.operators import evaluate
 from newsrisk.schemas import POSITION
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.tables import read_tables
 
 
-def _events_and_truth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "past_events"), read_table(spark, data_dir, "category_rows")
+def _events_and_truth(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "past_events", "category_rows")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def category_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truth_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that people labelled differently in different rows."""
-    return evaluate.truth_conflicts(read_table(spark, data_dir, "link_rows"), read_table(spark, data_dir, "category_rows"))
+    return evaluate.truth_conflicts(*read_tables(spark, data_dir, "link_rows", "category_rows"))
 
 
 def truth_shift_check(spark: SparkSession, data_dir: str) -> DataFrame:

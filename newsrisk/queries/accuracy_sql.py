@@ -4,7 +4,8 @@ from newsrisk.queries.shared_sql import CATEGORY_LIST, percent, standard_categor
 
 
 def _aliased(text: str) -> str:
-    return f"CASE lower({text}) WHEN 'transportation' THEN 'transport' WHEN 'labor' THEN 'labour' ELSE lower({text}) END"
+    lowered = f"lower({text})"
+    return f"CASE {lowered} WHEN 'transportation' THEN 'transport' WHEN 'labor' THEN 'labour' ELSE {lowered} END"
 
 
 SCORE_EVENTS = f"""
@@ -21,7 +22,8 @@ OVERALL_ACCURACY = f"""
     FROM ({SCORE_EVENTS})"""
 
 CATEGORY_CONFUSION = f"""
-    SELECT true_label, predicted_label, count(*) AS events, events / sum(count(*)) OVER (PARTITION BY true_label) AS share
+    SELECT true_label, predicted_label, count(*) AS events,
+        events / sum(count(*)) OVER (PARTITION BY true_label) AS share
     FROM (
         SELECT {standard_category("true_category")} AS true_label,
             coalesce({standard_category("category")}, 'Invalid') AS predicted_label

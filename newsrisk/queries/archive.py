@@ -6,11 +6,11 @@ from newsrisk.operators import classify, places, trends
 from newsrisk.operators.evaluate import with_standard_labels
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import Table, read_table
+from newsrisk.sources.tables import Table, read_table, read_tables
 
 
 def _standard_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.standard_events(read_table(spark, data_dir, "past_events"), read_table(spark, data_dir, "gazetteer"))
+    return trends.standard_events(*read_tables(spark, data_dir, "past_events", "gazetteer"))
 
 
 def validate_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,19 @@ def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.normalize_locations(events, read_table(spark, data_dir, "gazetteer")).drop("location")
 
 
+def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that the gazetteer cannot resolve and the events lost to each, to show what it should gain."""
+    return places.unresolved_locations(*read_tables(spark, data_dir, "past_events", "gazetteer"))
+
+
 def tag_supply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply chains that each event touches, by the goods named in its summary."""
-    return classify.tag_supply_chains(read_table(spark, data_dir, "past_events"), read_table(spark, data_dir, "lexicon"))
+    return classify.tag_supply_chains(*read_tables(spark, data_dir, "past_events", "lexicon"))
 
 
 def reclassify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored copy of the archive in line with the current lexicon, without fetching anything again."""
-    lexicon, priors = read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "impact_priors")
+    lexicon, priors = read_tables(spark, data_dir, "lexicon", "impact_priors")
     table = Table(spark, scratch_folder(spark, "archive"))
     stored = table.replace(read_table(spark, data_dir, "past_events"))
     updated = table.replace(classify.reclassify(stored, lexicon, priors))

@@ -20,10 +20,12 @@ _RESOLVED = f"""
     names AS (SELECT DISTINCT {tokens(without_symbols("place_name"))} AS name, state, country FROM gazetteer),
     pieces AS (SELECT batch_id, row_idx, string_split(location, ',') AS pieces FROM past_events),
     named AS (
-        SELECT batch_id, row_idx, state, country FROM pieces JOIN names ON name = {tokens(without_symbols("pieces[1]"))}
+        SELECT batch_id, row_idx, state, country
+        FROM pieces JOIN names ON name = {tokens(without_symbols("pieces[1]"))}
         WHERE len(name) > 0),
     countries AS (
-        SELECT batch_id, row_idx, state, country FROM pieces JOIN names ON name = {tokens(without_symbols("pieces[-1]"))}
+        SELECT batch_id, row_idx, state, country
+        FROM pieces JOIN names ON name = {tokens(without_symbols("pieces[-1]"))}
         WHERE len(name) > 0 AND len(pieces) > 1 AND state IS NULL),
     narrowed AS (FROM named SEMI JOIN countries USING (batch_id, row_idx, country)),
     candidates AS (
@@ -53,6 +55,11 @@ VALIDATE_EVENT_LABELS = f"""
 
 NORMALIZE_LOCATIONS = f"WITH {_RESOLVED} SELECT batch_id, row_idx, outcome, state, country, place FROM resolved"
 
+UNRESOLVED_LOCATIONS = f"""
+    WITH {_RESOLVED}
+    SELECT location, outcome, count(*) AS events, count(DISTINCT url) AS urls
+    FROM resolved WHERE place IS NULL AND location <> '' GROUP BY location, outcome"""
+
 TAG_SUPPLY_CHAINS = f"""
     WITH {_EVENT_SUMMARIES}
     SELECT id.batch_id, id.row_idx, label AS chain, sum(weight)::BIGINT AS score,
@@ -72,7 +79,8 @@ RECLASSIFY_ARCHIVE = f"""
 DISRUPTION_ROLLUP = f"""
     WITH {_RESOLVED},
     filled AS (
-        SELECT url, coalesce(country, 'Unknown') AS c, coalesce(category, 'Unknown') AS k, coalesce(area, 'Unknown') AS a
+        SELECT url, coalesce(country, 'Unknown') AS c, coalesce(category, 'Unknown') AS k,
+            coalesce(area, 'Unknown') AS a
         FROM resolved)
     SELECT (3 - grouping(c) - grouping(k) - grouping(a))::INT AS level, coalesce(c, 'All') AS country,
         coalesce(k, 'All') AS category, coalesce(a, 'All') AS area, count(*) AS events, count(DISTINCT url) AS urls
@@ -80,8 +88,8 @@ DISRUPTION_ROLLUP = f"""
 
 TOP_LOCATIONS = f"""
     WITH {_RESOLVED}
-    SELECT week, category, (row_number() OVER (PARTITION BY week, category ORDER BY urls DESC, place))::INT AS place_rank,
-        place, urls
+    SELECT week, category,
+        (row_number() OVER (PARTITION BY week, category ORDER BY urls DESC, place))::INT AS place_rank, place, urls
     FROM (
         SELECT {utc_week("written_at")} AS week, category, place, count(DISTINCT url) AS urls
         FROM disruptions GROUP BY ALL)
@@ -102,8 +110,8 @@ DISRUPTION_SPIKES = f"""
 DISRUPTION_EPISODES = f"""
     WITH {_RESOLVED},
     gaps AS (
-        SELECT *, epoch_us(written_at) - lag(epoch_us(written_at)) OVER (PARTITION BY place, category ORDER BY written_at)
-            AS gap
+        SELECT *, epoch_us(written_at) - lag(epoch_us(written_at)) OVER (
+            PARTITION BY place, category ORDER BY written_at) AS gap
         FROM disruptions),
     started AS (
         SELECT *, max(written_at) FILTER (gap IS NULL OR gap > 48 * {_HOUR}) OVER (

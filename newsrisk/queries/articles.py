@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from newsrisk.functions.text import clean, lead_summary, remove_phrases, word_count
 from newsrisk.operators import classify, places, sentences
 from newsrisk.operators.evaluate import with_all_categories
-from newsrisk.operators.extract import clean_articles, complete_articles, is_complete
+from newsrisk.operators.extract import FIELDS, clean_articles, complete_articles, is_complete
 from newsrisk.operators.groups import latest
 from newsrisk.schemas import RESPONSE_ORDER
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.tables import read_table, read_tables
 
 ARTICLE_KEY = ["article_id"]
 
@@ -30,7 +30,7 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles and bodies with the boilerplate phrases deleted and nothing else changed."""
     articles = read_table(spark, data_dir, "raw_articles").dropDuplicates(ARTICLE_KEY)
-    return articles.select("article_id", remove_phrases("raw_title").alias("title"), remove_phrases("raw_body").alias("body"))
+    return articles.select("article_id", *(remove_phrases(f"raw_{name}").alias(name) for name in FIELDS))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def assess_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply-chain area that each article affects most, with a sentence of its summary as the reason."""
     summaries = _articles(spark, data_dir).select("article_id", "summary")
-    lexicon, priors = read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "impact_priors")
+    lexicon, priors = read_tables(spark, data_dir, "lexicon", "impact_priors")
     return classify.assess_impact(summaries, ARTICLE_KEY, lexicon, priors).drop("summary")
 
 
@@ -81,8 +81,9 @@ def route_uncertain_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many crawled URLs, on how many sites, fall in each category, going by each URL's newest article."""
-    pages = complete_articles(read_table(spark, data_dir, "fetch_log")).select("url", "host", *RESPONSE_ORDER, "raw_body")
-    newest = latest(pages, ["url"], RESPONSE_ORDER).select("url", "host", lead_summary(clean("raw_body")).alias("summary"))
-    classified = classify.classify(newest, ["url"], read_table(spark, data_dir, "lexicon"))
+    articles = complete_articles(read_table(spark, data_dir, "fetch_log"))
+    newest = latest(articles.select("url", "host", *RESPONSE_ORDER, "raw_body"), ["url"], RESPONSE_ORDER)
+    summaries = newest.select("url", "host", lead_summary(clean("raw_body")).alias("summary"))
+    classified = classify.classify(summaries, ["url"], read_table(spark, data_dir, "lexicon"))
     counts = classified.groupBy("category").agg(F.count("*").alias("articles"), F.count_distinct("host").alias("hosts"))
     return with_all_categories(counts)

@@ -35,7 +35,8 @@ LOCATE_ARTICLES = f"""
         FROM ({hits("bodies", "(SELECT place_name AS term, state, country FROM gazetteer)")})
         GROUP BY id, state, country
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY state IS NULL, mentions DESC, min(place), location) = 1)
-    SELECT id AS article_id, location, coalesce(mentions, 0)::INT AS mentions FROM bodies LEFT JOIN winners USING (id)"""
+    SELECT id AS article_id, location, coalesce(mentions, 0)::INT AS mentions
+    FROM bodies LEFT JOIN winners USING (id)"""
 
 CLASSIFY_CATEGORY = f"WITH {LEAD_SUMMARIES}, {CLASSIFIED} SELECT id AS article_id, category, score FROM classified"
 

@@ -7,7 +7,7 @@ from newsrisk.plans.publish import write_apart
 from newsrisk.plans.stores import PageStore, arrival_loads
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import materialize, scratch_folder
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.tables import read_table, read_tables
 
 
 def _links_and_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fetch.Crawl]:
@@ -17,7 +17,7 @@ def _links_and_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fet
 
 def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of an incremental run: listed URLs that have no event in the archive."""
-    return fetch.pending_links(read_table(spark, data_dir, "link_rows"), read_table(spark, data_dir, "past_events"))
+    return fetch.pending_links(*read_tables(spark, data_dir, "link_rows", "past_events"))
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,24 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.run_metrics(fetch.link_outcomes(*_links_and_crawl(spark, data_dir)))
 
 
-def merge_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a stored crawl with one row per URL from the fetch log, load by load."""
+def _filled_page_store(spark: SparkSession, data_dir: str) -> PageStore:
     store = PageStore(spark, scratch_folder(spark, "page-store"))
     for load in arrival_loads(read_table(spark, data_dir, "fetch_log"), "fetch_id"):
         store.add(load)
     store.compact()
-    return store.read()
+    return store
+
+
+def merge_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a stored crawl with one row per URL from the fetch log, load by load."""
+    return _filled_page_store(spark, data_dir).read()
+
+
+def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's newest good page from the stored crawl, without any request; null where the store has none."""
+    links = read_table(spark, data_dir, "link_rows")
+    pages = fetch.fetch_pages(links, _filled_page_store(spark, data_dir).crawl())
+    return pages.select(*POSITION, "url", "fetch_id", "html")
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +62,11 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_reports.resolve_redirects(read_table(spark, data_dir, "fetch_log"))
 
 
+def follow_moved_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that have moved, with their new URL and whether a complete article is there."""
+    return crawl_reports.follow_moved_links(*read_tables(spark, data_dir, "link_rows", "fetch_log"))
+
+
 def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how fetches fail and how many URLs a further try rescues."""
     return crawl_reports.host_health(read_table(spark, data_dir, "fetch_log"))

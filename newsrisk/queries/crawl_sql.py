@@ -27,10 +27,15 @@ MERGE_PAGE_STORE = """
         last(html ORDER BY fetched_at, fetch_id) FILTER (status = 200 AND html <> '') AS html
     FROM fetch_log GROUP BY url"""
 
+FETCH_PAGES = f"""
+    SELECT batch_id, row_idx, url, page_fetch_id AS fetch_id, html
+    FROM link_rows LEFT JOIN ({MERGE_PAGE_STORE}) USING (url)"""
+
 RESOLVE_REDIRECTS = """
     WITH RECURSIVE newest AS (
         FROM fetch_log QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1),
-    moves AS (SELECT url, redirect_to FROM newest WHERE status IN (301, 302, 303, 307, 308) AND redirect_to IS NOT NULL),
+    moves AS (
+        SELECT url, redirect_to FROM newest WHERE status IN (301, 302, 303, 307, 308) AND redirect_to IS NOT NULL),
     walks AS (
         SELECT url, [url] AS visited, redirect_to AS target FROM moves
         UNION ALL

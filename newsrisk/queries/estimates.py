@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsrisk.operators import sketches
 from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import Table, read_table
+from newsrisk.sources.tables import Table, read_table, read_tables
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail latency per site and per model task."""
-    return sketches.latency_quantiles(read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "model_calls"))
+    return sketches.latency_quantiles(*read_tables(spark, data_dir, "fetch_log", "model_calls"))
 
 
 def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:

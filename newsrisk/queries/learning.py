@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.labels import AREAS, CATEGORIES, OTHERS, UNCLEAR_AREA, standard_area, standard_category
-from newsrisk.operators import learning
-from newsrisk.operators.classify import classify
+from newsrisk.operators.classify import classify, term_quality
+from newsrisk.operators.learning import Classifier, impact_priors, telling_terms, time_split, word_features
 from newsrisk.operators.topics import discover_themes
 from newsrisk.plans.training import train_and_predict
 from newsrisk.queries.articles import ARTICLE_KEY, prepared_articles
@@ -25,15 +25,18 @@ def _complete_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _category_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    label, features = standard_category("true_category"), learning.word_features("body")
-    return _complete_articles(spark, data_dir).select("article_id", "fetched_at", label.alias("label"), features.alias("features"))
+    label, features = standard_category("true_category").alias("label"), word_features("body").alias("features")
+    return _complete_articles(spark, data_dir).select("article_id", "fetched_at", label, features)
 
 
-def learn_category_classifier(spark: SparkSession, data_dir: str, test_from: datetime = ARTICLES_TEST_FROM) -> DataFrame:
+def learn_category_classifier(
+    spark: SparkSession, data_dir: str, test_from: datetime = ARTICLES_TEST_FROM
+) -> DataFrame:
     """Train on hand-labelled bodies and predict every article's category, as a cheap stand-in for the model."""
-    rows = _category_examples(spark, data_dir).withColumn("split", learning.time_split("fetched_at", test_from))
-    classifier = learning.Classifier(CATEGORIES, default=OTHERS)
-    predicted = train_and_predict(rows.drop("fetched_at"), ARTICLE_KEY, classifier, scratch_folder(spark, "category-model"))
+    examples = _category_examples(spark, data_dir)
+    rows = examples.withColumn("split", time_split("fetched_at", test_from)).drop("fetched_at")
+    classifier = Classifier(CATEGORIES, default=OTHERS)
+    predicted = train_and_predict(rows, ARTICLE_KEY, classifier, scratch_folder(spark, "category-model"))
     return predicted.select("article_id", "split", F.col("prediction").alias("category"), "confidence")
 
 
@@ -47,26 +50,34 @@ def learn_impact_classifier(spark: SparkSession, data_dir: str, test_from: datet
         .select(
             *POSITION,
             "label",
-            F.array_append(learning.word_features("content"), category).alias("features"),
-            learning.time_split("written_at", test_from).alias("split"),
+            F.array_append(word_features("content"), category).alias("features"),
+            time_split("written_at", test_from).alias("split"),
         )
     )
-    classifier = learning.Classifier(AREAS, default=UNCLEAR_AREA)
+    classifier = Classifier(AREAS, default=UNCLEAR_AREA)
     predicted = train_and_predict(rows, POSITION, classifier, scratch_folder(spark, "impact-model"))
     return predicted.select(*POSITION, "split", F.col("prediction").alias("area"))
 
 
 def learn_category_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most telling words of each category, as weighted candidates for the lexicon."""
-    return learning.telling_terms(_category_examples(spark, data_dir), CATEGORIES).withColumnRenamed("label", "category")
+    return telling_terms(_category_examples(spark, data_dir), CATEGORIES).withColumnRenamed("label", "category")
+
+
+def lexicon_term_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each category term of the lexicon points to the hand-made label, to find dead and misleading ones."""
+    label = standard_category("true_category").alias("label")
+    labelled = _complete_articles(spark, data_dir).select("article_id", label, "summary")
+    return term_quality(labelled, ARTICLE_KEY, read_table(spark, data_dir, "lexicon"))
 
 
 def learn_impact_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each supply-chain area has been in each category, to check the hand-set priors against."""
-    return learning.impact_priors(read_table(spark, data_dir, "past_events"))
+    return impact_priors(read_table(spark, data_dir, "past_events"))
 
 
 def discover_other_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes among the articles classed as Others, with their telling words: kinds of events that no category covers."""
+    """Themes among the articles classed as Others, with telling words: kinds of events that no category covers."""
     articles = _complete_articles(spark, data_dir).select("article_id", "body", "summary")
-    return discover_themes(classify(articles, ARTICLE_KEY, read_table(spark, data_dir, "lexicon")), "article_id").summary
+    classified = classify(articles, ARTICLE_KEY, read_table(spark, data_dir, "lexicon"))
+    return discover_themes(classified, "article_id").summary

@@ -1,7 +1,17 @@
 """What the queries in ``learning`` return, in DuckDB SQL."""
 
 from newsrisk.queries.archive_sql import VALIDATE_EVENT_LABELS
-from newsrisk.queries.shared_sql import AREA_LIST, CATEGORY_LIST, CLEAN_ARTICLES, standard_category, tokens
+from newsrisk.queries.shared_sql import (
+    AREA_LIST,
+    CATEGORY_LIST,
+    CLEAN_ARTICLES,
+    LEAD_SUMMARIES,
+    hits,
+    lexicon_rows,
+    standard_category,
+    tokens,
+    without_symbols,
+)
 
 LEARN_CATEGORY_TERMS = f"""
     WITH {CLEAN_ARTICLES},
@@ -19,6 +29,18 @@ LEARN_CATEGORY_TERMS = f"""
         articles, ln(ratio) AS weight
     FROM ratios QUALIFY term_rank <= 25"""
 
+LEXICON_TERM_QUALITY = f"""
+    WITH {LEAD_SUMMARIES},
+    terms AS (
+        SELECT label, {tokens(without_symbols("term"))} AS parts, coalesce(sum(weight), 0)::BIGINT AS weight
+        FROM {lexicon_rows("category")} GROUP BY 1, 2),
+    seen AS (
+        SELECT DISTINCT label, parts, id, {standard_category("true_category")} AS true_label
+        FROM ({hits("summaries", lexicon_rows("category"))}) JOIN articles ON id = article_id WHERE complete)
+    SELECT label AS category, coalesce(array_to_string(parts, ' '), '') AS term, weight, count(true_label) AS articles,
+        count(*) FILTER (true_label = label) AS agreeing, agreeing / nullif(count(true_label), 0) AS "precision"
+    FROM terms LEFT JOIN seen USING (label, parts) GROUP BY label, parts, weight"""
+
 LEARN_IMPACT_PRIORS = f"""
     SELECT category, area, count(valid) AS events,
         (events + 1) / (sum(count(valid)) OVER (PARTITION BY category) + 8) AS probability

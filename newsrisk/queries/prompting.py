@@ -12,7 +12,7 @@ from newsrisk.plans.stores import arrival_loads
 from newsrisk.queries.articles import prepared_articles
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.tables import read_table, read_tables
 
 
 def needed_prompts(raw_articles: DataFrame, events: DataFrame) -> DataFrame:
@@ -28,14 +28,21 @@ def needed_prompts(raw_articles: DataFrame, events: DataFrame) -> DataFrame:
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct prompts that the articles and archived events need, with how many rows use each."""
-    raw_articles, events = read_table(spark, data_dir, "raw_articles"), read_table(spark, data_dir, "past_events")
+    raw_articles, events = read_tables(spark, data_dir, "raw_articles", "past_events")
     return needed_prompts(raw_articles, events).drop("input")
 
 
+def model_request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: how many requests per task the model would still get, after repeats and recorded replies."""
+    raw_articles, events, calls = read_tables(spark, data_dir, "raw_articles", "past_events", "model_calls")
+    return model_reports.request_budget(needed_prompts(raw_articles, events), calls)
+
+
 def render_chain_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write request files that ask, per event and supply chain, how the chain and which businesses are affected."""
-    prompts = chain_prompts(read_table(spark, data_dir, "past_events"), read_table(spark, data_dir, "lexicon"))
-    return write_request_files(prompts.select(*POSITION, "chain", "category", "prompt"), scratch_folder(spark, "requests"))
+    prompts = chain_prompts(*read_tables(spark, data_dir, "past_events", "lexicon"))
+    requests = prompts.select(*POSITION, "chain", "category", "prompt")
+    return write_request_files(requests, scratch_folder(spark, "requests"))
 
 
 def merge_reply_store(spark: SparkSession, data_dir: str) -> DataFrame:

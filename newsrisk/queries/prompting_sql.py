@@ -33,6 +33,12 @@ RENDER_PROMPTS = f"""
         CASE task {" ".join(f"WHEN '{task}' THEN {_prompt(task, 'input')}" for task in TEMPLATES)} END AS prompt
     FROM inputs"""
 
+MODEL_REQUEST_BUDGET = f"""
+    WITH {JUDGED_CALLS}
+    SELECT task, sum(uses)::BIGINT AS "rows", count(*) AS prompts, count(*) - count(call_id) AS to_send,
+        sum(if(call_id IS NULL, length(prompt), 0))::BIGINT AS characters
+    FROM ({RENDER_PROMPTS}) LEFT JOIN kept USING (task, input_sha256) GROUP BY task"""
+
 RENDER_CHAIN_PROMPTS = f"""
     SELECT batch_id, row_idx, chain, category, {_prompt("brief", "input")} AS prompt
     FROM (

@@ -77,6 +77,12 @@ def links_to_events_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _results(_run_all_links(spark, data_dir, offline_job(spark, data_dir)))
 
 
+def link_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds that each event took, over all its fetch tries and its four model replies."""
+    events = events_among(recorded_job(spark, data_dir).outcomes(read_table(spark, data_dir, "link_rows")))
+    return events.select(*POSITION, "url", "attempts", "elapsed_s")
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of a run done in three sittings: the fetch, the summaries, and the rest."""
     job, links = recorded_job(spark, data_dir), read_table(spark, data_dir, "link_rows")
@@ -98,7 +104,7 @@ def retry_rejected_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new run into the archive so that each URL holds its newest event."""
     links = read_table(spark, data_dir, "link_rows")
-    events = events_among(recorded_job(spark, data_dir).outcomes(links, WorkFolder(spark)))
+    events = events_among(recorded_job(spark, data_dir).outcomes(links))
     store = EventStore(spark, scratch_folder(spark, "event-store"))
     store.add(read_table(spark, data_dir, "past_events"), "written_at", run=0)
     store.add(events.join(links.select(*POSITION, "listed_at"), POSITION), "listed_at", run=1)

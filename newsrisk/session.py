@@ -7,6 +7,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one gives Parquet files time statistics that filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream looks up each new workbook by name, by default in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Noting the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

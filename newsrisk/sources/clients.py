@@ -58,7 +58,7 @@ def _http_session() -> Any:
     try:
         import requests
     except ImportError as missing:
-        raise ImportError("Live sites and hosted models need the requests package: install newsrisk[live].") from missing
+        raise ImportError("Live sites and hosted models need requests: install newsrisk[live].") from missing
     session = requests.Session()
     session.headers["User-Agent"] = f"newsrisk/{__version__}"
     return session

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsrisk.operators.groups import over_earlier_rows
+from newsrisk.operators.groups import ALL_ROWS, over_earlier_rows
 from newsrisk.schemas import LONG, POSITION, RESULT_COLUMNS, STRING, struct_of
 from newsrisk.sources import xlsx
 from newsrisk.sources.folders import Folder, new_file
@@ -48,9 +48,9 @@ def _sheet_xml(events: DataFrame, events_per_sheet: int) -> DataFrame:
         position=(F.sum, F.lit(1)),
     ).fillna(0, ["position"])
     in_sheet = F.col("position") % events_per_sheet
-    number = in_sheet + 2
+    first, number = F.col("position") - in_sheet, in_sheet + 2
     xml = F.format_string(_ROW, number, F.concat_ws("", *(_cell_xml(name, number) for name in RESULT_COLUMNS)))
-    return counted.select("batch_id", (F.col("position") - in_sheet).alias("first"), number.alias("number"), xml.alias("xml"))
+    return counted.select("batch_id", first.alias("first"), number.alias("number"), xml.alias("xml"))
 
 
 def _write_files(rows: DataFrame, path: str) -> None:
@@ -66,7 +66,7 @@ def _write_files(rows: DataFrame, path: str) -> None:
         yield from ()
 
     sheet = ["batch_id", "first"]
-    whole_sheet = Window.partitionBy(*sheet).orderBy("number").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_sheet = Window.partitionBy(*sheet).orderBy("number").rowsBetween(*ALL_ROWS)
     sized = rows.repartition(*sheet).withColumn("size", F.sum(F.octet_length("xml")).over(whole_sheet))
     ordered = sized.sortWithinPartitions(*sheet, "number").select(*sheet, "size", "xml")
     ordered.mapInPandas(write, "name string").write.format("noop").mode("append").save()

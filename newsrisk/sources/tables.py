@@ -12,7 +12,7 @@ from newsrisk.sources.folders import Folder
 Merge = Callable[[DataFrame], DataFrame]
 
 FULL, LOAD = "full", "load"
-MIN_LOADS_TO_COMPACT = 8
+MIN_LOADS_TO_COMPACT, MAX_PENDING_LOADS = 8, 200
 
 _VERSION_NAME = re.compile(rf"(\d{{8}})-(?:{FULL}|{LOAD})")
 _FINISHED = "_SUCCESS"
@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several of the standard tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge rule of a table that only grows."""
     return rows
@@ -113,11 +118,9 @@ class Table:
         return self.read()
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table. Pending loads are folded in once they outweigh what they add to."""
+        """Merge ``rows`` into the table."""
         self._write(LOAD, self._merged(rows))
-        base, *loads = self.versions.current()
-        size_of = self.versions.size_of
-        if len(loads) >= MIN_LOADS_TO_COMPACT and sum(map(size_of, loads)) >= size_of(base):
+        if self._is_worth_compacting():
             self.compact()
 
     def compact(self) -> None:
@@ -125,6 +128,13 @@ class Table:
         if len(self.versions.current()) > 1:
             self._write(FULL, self.read())
 
+    def _is_worth_compacting(self) -> bool:
+        """Waiting until the loads outweigh what they add to keeps rewriting in proportion to what is loaded."""
+        base, *loads = self.versions.current()
+        if not MIN_LOADS_TO_COMPACT <= len(loads) < MAX_PENDING_LOADS:
+            return len(loads) >= MAX_PENDING_LOADS
+        return sum(map(self.versions.size_of, loads)) >= self.versions.size_of(base)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self._merge is None:
             raise ValueError(f"{self.versions.path} must be opened with its merge rule to hold several loads.")

@@ -76,7 +76,8 @@ def unpack_uploads(uploads: DataFrame, path: str) -> None:
                     stream.write(content or b"\0")
         yield from ()
 
-    name = F.format_string("%s/batch=%s.at=%s.file=%s.xlsx", "kind", "batch_id", F.unix_micros("uploaded_at"), "file_id")
+    uploaded_at = F.unix_micros("uploaded_at")
+    name = F.format_string("%s/batch=%s.at=%s.file=%s.xlsx", "kind", "batch_id", uploaded_at, "file_id")
     files = uploads.where(F.col("kind").isin(*HEADERS)).select(name.alias("name"), "content")
     files.mapInPandas(write, "name string").write.format("noop").mode("append").save()
 
@@ -101,7 +102,7 @@ def _read_columns(contents: pd.Series, kinds: pd.Series) -> pd.DataFrame:
 
 
 def read_sheets(uploads: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each batch's newest upload per kind by its ``state`` and rows of ``row_idx``, ``value``.
+    """Read each batch's newest upload per kind: its ``state``, and a row with ``row_idx`` and ``value`` per cell.
 
     ``row_idx`` is fixed here, before any filter, and blank rows keep theirs. A file without rows gives one row with
     a null ``row_idx``, so that its state is not lost.

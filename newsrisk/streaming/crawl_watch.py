@@ -35,15 +35,16 @@ def _history(spark: SparkSession, output_path: str) -> Table:
     return Table(spark, f"{output_path}/history", keep_all)
 
 
-def _around(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
-    """The part of the history that holds every row within ``reach`` of a delivered row of the same URL."""
+def _with_neighbours(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
+    """Add to a delivery the rows of the history that have the URL of one of its rows and lie within ``reach``."""
     first, last = _time_span(delivered, "at")
     if first is None:
         return delivered
     slot = time_slot("at", reach)
     touched = delivered.select("url", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
     stretch = history.where(F.col("at").between(_instant(first - micros(reach)), _instant(last + micros(reach))))
-    return stretch.withColumn("slot", slot).join(touched, ["url", "slot"], "left_semi").drop("slot")
+    neighbours = stretch.withColumn("slot", slot).join(touched, ["url", "slot"], "left_semi")
+    return delivered.unionByName(neighbours.drop("slot"))
 
 
 def _delays(timeline: DataFrame, deadline: timedelta) -> DataFrame:
@@ -68,7 +69,8 @@ def _delays(timeline: DataFrame, deadline: timedelta) -> DataFrame:
 
 def delay_table(spark: SparkSession, output_path: str) -> Table:
     """What ``start_fetch_delays`` keeps: per link, its response and ``delay_s``, or that it is ``overdue`` so far."""
-    return Table(spark, f"{output_path}/delays", lambda rows: earliest(rows, POSITION, ["overdue", "delay_s", "fetch_id"]))
+    best_match_first = ["overdue", "delay_s", "fetch_id"]
+    return Table(spark, f"{output_path}/delays", lambda rows: earliest(rows, POSITION, best_match_first))
 
 
 def start_fetch_delays(
@@ -87,7 +89,7 @@ def start_fetch_delays(
 
     def handle(delivered: DataFrame, _: int) -> None:
         with cached(delivered):
-            nearby = delivered.unionByName(_around(delivered, history.read(), deadline)) if history.exists() else delivered
+            nearby = _with_neighbours(delivered, history.read(), deadline) if history.exists() else delivered
             table.upsert(_delays(nearby, deadline))
             history.upsert(delivered)
 

@@ -29,7 +29,9 @@ def quarantine_table(spark: SparkSession, output_path: str) -> Table:
     return Table(spark, f"{output_path}/quarantine", lambda files: files.distinct())
 
 
-def start_workbook_inbox(spark: SparkSession, inbox: str, output_path: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_workbook_inbox(
+    spark: SparkSession, inbox: str, output_path: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Watch the folders ``links`` and ``truth`` of an inbox.
 
     A newer upload replaces all rows of its batch and kind, even if it is shorter or unusable; an older one that
@@ -72,5 +74,6 @@ def start_article_stream(
 ) -> StreamingQuery:
     """Extract and clean pages as they are fetched. A late or failed response never displaces a newer article."""
     table = article_table(responses.sparkSession, output_path)
-    articles = clean_articles(complete_articles(responses, profile)).select("url", "fetch_id", "fetched_at", "title", "body")
+    pages = responses.select("url", "fetch_id", "fetched_at", "status", "html")
+    articles = clean_articles(complete_articles(pages, profile)).drop("status")
     return start(articles, lambda delivered, _: table.upsert(delivered), output_path, trigger)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from newsrisk.sources.tables import Table
 
+Handle = Callable[[DataFrame, int], None]
 # Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "5 minutes"}``.
 Trigger = Mapping[str, Any]
 # Work off what has arrived and stop, which suits a job that is started on a schedule.
@@ -22,14 +23,17 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 # State without a watermark only grows, so it is kept on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_delivery: int = 1_000) -> DataFrame:
     """The rows of the Parquet files that appear below ``path``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 @contextmanager
@@ -44,7 +48,7 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
-def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_path: str, trigger: Trigger) -> StreamingQuery:
+def start(stream: DataFrame, handle: Handle, output_path: str, trigger: Trigger) -> StreamingQuery:
     """Pass each delivery and its number to ``handle``, continuing from the checkpoint below ``output_path``."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_path}/checkpoint")
     with _default_settings(stream.sparkSession, _STATE_SETTINGS):

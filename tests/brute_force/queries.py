@@ -8,10 +8,13 @@ from itertools import pairwise
 
 from newsrisk.functions.labels import CATEGORIES
 from newsrisk.functions.selectors import BASE, EXTENDED
+from newsrisk.queries.crawl_sql import RESOLVE_REDIRECTS
 from newsrisk.schemas import EVENT_FIELDS
 from tests.brute_force import sheets, text
 from tests.brute_force.markup import Document
-from tests.helpers import sha256, table
+from tests.helpers import run_sql, sha256, table
+
+LINK = ("batch_id", "row_idx", "url")
 
 
 def grouped(rows, key) -> dict:
@@ -39,6 +42,10 @@ def standard(label: str | None, labels=CATEGORIES) -> str | None:
     return found if found in labels else None
 
 
+def site_rule(row: dict) -> tuple:
+    return row["tag"], [test.values() if test else [None] * 3 for test in row["conditions"] or []]
+
+
 def score(category: str, truth: str | None) -> int | None:
     return 100 * (category.lower() == truth.lower()) if truth else None
 
@@ -68,20 +75,21 @@ class Expected:
     @cached_property
     def articles(self) -> list[dict]:
         texts = [(row, *row["document"].article(EXTENDED)) for row in self.pages]
-        return [row | {"title": text.clean(title), "body": text.clean(body)} for row, title, body in texts if title and body]
+        complete = [(row, title, body) for row, title, body in texts if title and body]
+        return [row | {"title": text.clean(title), "body": text.clean(body)} for row, title, body in complete]
 
     @cached_property
     def by_url(self) -> dict:
         return grouped(self.responses, lambda row: row["url"])
 
     @cached_property
-    def replies(self) -> dict:
-        newest_first = sorted(self.rows("model_calls"), key=lambda call: (call["called_at"], call["call_id"]), reverse=True)
-        return {
-            (call["task"], call["input_sha256"]): call["choices"][0]["text"].strip()
-            for call in newest_first
-            if call["error"] is None and call["choices"] and call["choices"][0] and call["choices"][0]["text"] is not None
-        }
+    def first_calls(self) -> dict:
+        found = {}
+        for call in sorted(self.rows("model_calls"), key=lambda call: (call["called_at"], call["call_id"])):
+            choice = call["choices"][0] if call["choices"] else None
+            if call["error"] is None and choice and choice["text"] is not None:
+                found.setdefault((call["task"], call["input_sha256"]), call | {"reply": choice["text"].strip()})
+        return found
 
     @cached_property
     def dictionaries(self) -> text.Dictionaries:
@@ -96,15 +104,21 @@ class Expected:
         uploads = sorted(self.rows("workbook_files"), key=lambda row: (row["uploaded_at"], row["file_id"]))
         newest = {(row["batch_id"], row["kind"]): row for row in uploads}
         headers = {"links": "Links", "truth": "Category"}
-        return {key: (row["file_id"], *sheets.column(row["content"], headers.get(key[1]))) for key, row in newest.items()}
+        read = {key: sheets.column(row["content"], headers.get(row["kind"])) for key, row in newest.items()}
+        return {key: (row["file_id"], *read[key]) for key, row in newest.items()}
+
+    def calls_for(self, body: str) -> list[dict]:
+        summary, location = (self.first_calls[task, sha256(body)] for task in ("summary", "location"))
+        category = self.first_calls["category", sha256(summary["reply"])]
+        impact = self.first_calls["impact", sha256(category["reply"] + "\n" + summary["reply"])]
+        return [summary, location, category, impact]
 
     def by_model(self, body: str) -> tuple | None:
         try:
-            summary, location = self.replies["summary", sha256(body)], self.replies["location", sha256(body)]
-            category = self.replies["category", sha256(summary)]
-            return summary, location, category, *text.parse_impact(self.replies["impact", sha256(f"{category}\n{summary}")])
+            *replies, impact = (call["reply"] for call in self.calls_for(body))
         except KeyError:
             return None
+        return *replies, *text.parse_impact(impact)
 
     def offline(self, body: str) -> tuple:
         summary = text.lead_summary(body)
@@ -117,13 +131,15 @@ class Expected:
         for response in self.by_url.get(link["url"], [])[skip : skip + 3]:
             title, body = response["document"].article(profile)
             status = response["status"]
-            faults = {"fetch_error": status is None, "bad_status": status != 200, "no_title": not title, "no_body": not body}
+            faults = {"fetch_error": status is None, "bad_status": status != 200}
+            faults |= {"no_title": not title, "no_body": not body}
             result["reject_reason"] = next((reason for reason, applies in faults.items() if applies), None)
             result["fetch_id"] = response["fetch_id"]
             result["attempts"] += 1
             result["seconds"] += response["elapsed_s"] or 0
             if result["reject_reason"] is None:
-                if enrich and (fields := enrich(text.clean(body))):
+                result["body"] = text.clean(body)
+                if enrich and (fields := enrich(result["body"])):
                     result.update(zip(EVENT_FIELDS, (text.clean(title), *fields)))
                 elif enrich:
                     result["reject_reason"] = "model_error"
@@ -132,7 +148,7 @@ class Expected:
 
     def events(self, links: list[dict], enrich, profile=EXTENDED) -> list[dict]:
         outcomes = [self.outcome(link, enrich, profile) for link in links]
-        return [pick(row, "batch_id", "row_idx", "url", *EVENT_FIELDS) for row in outcomes if not row["reject_reason"]]
+        return [pick(row, *LINK, *EVENT_FIELDS) for row in outcomes if not row["reject_reason"]]
 
     def scan_workbooks(self):
         return [
@@ -185,6 +201,19 @@ class Expected:
     def links_to_events_offline(self):
         return self.events(self.rows("link_rows"), self.offline)
 
+    def link_timings(self):
+        for row in (self.outcome(link, self.by_model) for link in self.rows("link_rows")):
+            if not row["reject_reason"]:
+                seconds = row["seconds"] + sum(call["elapsed_s"] or 0 for call in self.calls_for(row["body"]))
+                yield pick(row, *LINK, "attempts") | {"elapsed_s": seconds}
+
+    def follow_moved_links(self):
+        moves = {move["url"]: move for move in run_sql(RESOLVE_REDIRECTS, self.data_dir)}
+        for link in self.rows("link_rows"):
+            if move := moves.get(link["url"]):
+                there = self.outcome({"url": move["final_url"]})
+                yield pick(link, *LINK) | pick(move, "final_url", "hops") | pick(there, "reject_reason")
+
     def resume_stopped_run(self):
         return self.links_to_events()
 
@@ -194,7 +223,7 @@ class Expected:
                 again = self.outcome(link | {"first_reason": first_reason}, self.by_model, skip=3)
                 if not again["attempts"]:
                     again["reject_reason"] = first_reason
-                yield pick(again, "batch_id", "row_idx", "url", "first_reason", "attempts", "reject_reason", *EVENT_FIELDS)
+                yield pick(again, *LINK, "first_reason", "attempts", "reject_reason", *EVENT_FIELDS)
 
     def upsert_event_table(self):
         listed = {position(link): link["listed_at"] for link in self.rows("link_rows")}
@@ -220,7 +249,7 @@ class Expected:
             }
 
     def link_outcomes(self):
-        columns = ("batch_id", "row_idx", "url", "attempts", "fetch_id", "reject_reason")
+        columns = (*LINK, "attempts", "fetch_id", "reject_reason")
         return [pick(self.outcome(link), *columns) for link in self.rows("link_rows")]
 
     def run_metrics(self):
@@ -277,8 +306,8 @@ class Expected:
             texts, winners = {}, {}
             for name in ("title", "body"):
                 own = own_rules[page["host"], name]
-                rules = [(rule["tag"], [test.values() if test else [None] * 3 for test in rule["conditions"] or []]) for rule in own]
-                index, texts[f"raw_{name}"] = page["document"].field(name, [*rules, *getattr(EXTENDED, name)])
+                rules = [*map(site_rule, own), *getattr(EXTENDED, name)]
+                index, texts[f"raw_{name}"] = page["document"].field(name, rules)
                 winners[f"{name}_rule_id"] = own[index]["rule_id"] if index in range(len(own)) else None
             yield pick(page, "fetch_id") | texts | winners
 

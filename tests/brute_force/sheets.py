@@ -17,7 +17,8 @@ def cells(content: bytes) -> dict[tuple[int, str], str]:
     def elements(part: str, tag: str) -> list:
         return parseString(book.read(f"xl/{part}")).getElementsByTagName(tag) if f"xl/{part}" in book.namelist() else []
 
-    targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in elements("_rels/workbook.xml.rels", "Relationship")}
+    relations = elements("_rels/workbook.xml.rels", "Relationship")
+    targets = {relation.getAttribute("Id"): relation.getAttribute("Target") for relation in relations}
     shared = [_text(item, "t") for item in elements("sharedStrings.xml", "si")]
     found = {}
     for cell in elements(targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):

@@ -103,7 +103,7 @@ class Dictionaries:
     def impact(self, summary: str, category: str) -> tuple[str, str]:
         head_starts = [(area, weight or 0) for name, area, weight in self.priors if name == category]
         area = self._best("area", summary, AREAS, head_starts)
-        telling = (text for text in sentences(summary) if any(label == area for _, (label, _) in self.hits("area", text)))
+        telling = (text for text in sentences(summary) if area in {label for _, (label, _) in self.hits("area", text)})
         return area or NO_AREA, next(telling, NO_REASON)
 
     def location(self, body: str) -> str | None:

@@ -27,11 +27,16 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def frame(spark, schema, rows):
-    """A DataFrame from tuples, or from dicts in which absent columns are null."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def arrow_table(schema: StructType, rows) -> pa.Table:
+    """A table from tuples, or from dicts in which absent columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark, schema: StructType | str, rows):
+    """An ``arrow_table`` as a DataFrame."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def dicts(rows) -> list[dict]:
@@ -66,7 +71,8 @@ def assert_same_rows(actual, expected: list[dict]) -> None:
 
     def in_order(rows: list[dict]) -> list[dict]:
         def text(value) -> str:
-            return f"{value:.6f}" if isinstance(value, float) else str(value.timestamp() if isinstance(value, datetime) else value)
+            value = value.timestamp() if isinstance(value, datetime) else value
+            return f"{value:.6f}" if isinstance(value, float) else str(value)
 
         return sorted(rows, key=lambda row: [(value is None, text(value)) for value in row.values()])
 

@@ -14,7 +14,8 @@ def package(rows_xml: str, shared_xml: str = "") -> bytes:
     """A workbook whose first tab, stored as its second sheet, has the given rows."""
 
     def relations(*links: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="r{n}" Type="{RELATIONS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+        entry = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        entries = (entry.format(n, RELATIONS, kind, target) for n, (kind, target) in enumerate(links))
         return f'<Relationships xmlns="urn:package">{"".join(entries)}</Relationships>'
 
     decoy = '<row r="1"><c r="A1" t="inlineStr"><is><t>Links</t></is></c></row><row r="2"><c r="A2"><v>0</v></c></row>'
@@ -67,5 +68,5 @@ def calls_for(first_id: int, body: str, category: str = "Trade") -> list[dict]:
         call(first_id, "summary", body, f"\n{summary}"),
         call(first_id + 1, "location", body, "Germany"),
         call(first_id + 2, "category", summary, category),
-        call(first_id + 3, "impact", f"{category}\n{summary}", "supply_chain_impact: Logistics, reason_for_impact: Late."),
+        call(first_id + 3, "impact", f"{category}\n{summary}", "supply_chain_impact: Logistics"),
     ]

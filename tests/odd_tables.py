@@ -6,16 +6,14 @@ Rows are drawn from short lists, so that ties, repeats, exact time limits and nu
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from newsrisk.functions.labels import AREAS, CATEGORIES
 from newsrisk.functions.selectors import EXTENDED
 from newsrisk.schemas import TABLES
 from tests.brute_force.markup import Document
 from tests.brute_force.text import clean
-from tests.helpers import at
+from tests.helpers import arrow_table, at
 from tests.made_up import call, package, page, response, workbook
 
 HOSTS = ["a.example", "b.example", "A.example"]
@@ -42,7 +40,8 @@ PAGES = [
     "<h1>★</h1><p></p><p></p>",
     "<H2 CLASS=x>A &amp; B</H2><div><P>x<br>y<!-- <p>z --><p>w</div></p><p>cut &amp",
     '<h1>Decoy</h1><div id=alert_TC_Green_title_big>Real</div><td class="a cell_value_summary">Port strike</td>',
-    '<div class=" view_headline\nLoraMedium">A</div><p>Decoy</p><div data-testid="paragraph-1">b<script>"</div>"</script></div>',
+    '<div class=" view_headline\nLoraMedium">A</div><p>Decoy</p>'
+    '<div data-testid="paragraph-1">b<script>"</div>"</script></div>',
     '<div class="LoraMedium view_headline">No</div><div data-qa=\'headline\'>A</div><span class="read large">b</span>',
     *(page(f"Title {n // 3}", text, "Subscribe to us.") for n, text in enumerate(TEXTS)),
 ]
@@ -201,27 +200,26 @@ class _Draw(random.Random):
             (5, "truth", 0, workbook("Category")),
             (6, "notes", 0, links(2)),
         ]
-        return [(n, batch, kind, "../a b.xlsx", at(hours=hour), data) for n, (batch, kind, hour, data) in enumerate(uploads)]
+        return [(n, *key, "../a b.xlsx", at(hours=hour), data) for n, (*key, hour, data) in enumerate(uploads)]
 
 
 def odd_rows(seed: int) -> dict[str, list]:
     draw = _Draw(seed)
     pick, texts = draw.choice, [*TEXTS, None]
     areas = [*AREAS[:3], " risk management", "Unclear Impact", None]
-    articles = [(n, pick(URLS), pick(HOSTS), draw.time(), pick(texts), pick(texts), pick(LABELS)) for n in range(-5, 70)]
+    url_cells = [*URLS, None, "unknown"]
+    event_cells = [URLS[:20], CELLS, texts, LOCATIONS, LABELS, areas, CELLS]
+    articles = [(n, pick(URLS), pick(HOSTS), draw.time(), *map(pick, (texts, texts, LABELS))) for n in range(-5, 70)]
     articles += [(100 + n, f"u{n}", "c.example", draw.time(), "T", f"{n}. Our\napp. Our app.", None) for n in range(3)]
     return {
         "workbook_files": draw.workbooks(),
-        "link_rows": [(*position, pick([*URLS, None, "unknown"]), draw.time()) for position in draw.positions(range(3))],
+        "link_rows": [(*position, pick(url_cells), draw.time()) for position in draw.positions(range(3))],
         "category_rows": [(*position, pick(LABELS)) for position in draw.positions(range(-3, 2))],
         "fetch_log": draw.with_copies([draw.response(fetch_id) for fetch_id in range(-5, 260)]),
         "pages": [(n, pick([*URLS, None]), html) for n, html in enumerate(PAGES)],
         "raw_articles": draw.with_copies(articles),
         "model_calls": draw.with_copies(draw.calls()),
-        "past_events": [
-            (*place, draw.time(), pick(URLS[:20]), pick(CELLS), pick(texts), pick(LOCATIONS), pick(LABELS), pick(areas), pick(CELLS))
-            for place in draw.positions(range(-4, 1))
-        ],
+        "past_events": [(*position, draw.time(), *map(pick, event_cells)) for position in draw.positions(range(-4, 1))],
         "gazetteer": GAZETTEER,
         "lexicon": LEXICON,
         "impact_priors": PRIORS,
@@ -232,6 +230,5 @@ def odd_rows(seed: int) -> dict[str, list]:
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write a data folder from tuples or dicts. Tables that are left out are empty."""
     for name, schema in TABLES.items():
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -65,4 +65,5 @@ class Echo:
         if "refused" in request.input:
             raise RuntimeError("refused")
         replies = {"location": "Germany", "category": "Trade", "impact": "supply_chain_impact: Logistics"}
-        return Completion([Choice("\n" + replies.get(request.task, f"In short: {request.input}")), Choice("second")], 7, 2)
+        reply = replies.get(request.task, f"In short: {request.input}")
+        return Completion([Choice(f"\n{reply}"), Choice("second")], prompt_tokens=7, completion_tokens=2)

@@ -34,12 +34,14 @@ def distinct(folder: str, name: str, key: str) -> dict:
 
 def test_latency_quantiles(spark, folder):
     seconds = defaultdict(list)
-    for stage, name, key, group in (("fetch", "fetch_log", "fetch_id", "host"), ("model", "model_calls", "call_id", "task")):
+    logs = [("fetch", "fetch_log", "fetch_id", "host"), ("model", "model_calls", "call_id", "task")]
+    for stage, name, key, group in logs:
         for row in distinct(folder, name, key).values():
             if row["elapsed_s"] is not None:
                 seconds[stage, row[group]].append(row["elapsed_s"])
     rows = dicts(estimates.approx_latency_quantiles(spark, folder))
-    assert {(row["stage"], row["name"]): row["timed"] for row in rows} == {key: len(found) for key, found in seconds.items()}
+    timed = {(row["stage"], row["name"]): row["timed"] for row in rows}
+    assert timed == {key: len(found) for key, found in seconds.items()}
     for row in rows:
         values, slack = sorted(seconds[row["stage"], row["name"]]), 0.002 * row["timed"] + 1
         for name, quantile in (("p50_s", 0.5), ("p95_s", 0.95), ("p99_s", 0.99)):
@@ -72,8 +74,8 @@ def test_frequent_inputs(spark, folder):
 
 
 def test_frequent_inputs_among_far_more_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 200 = 0 THEN 'just enough' WHEN id % 252 = 1 THEN 'too few' ELSE string(id) END AS input_sha256"
-    calls = spark.range(400_000).selectExpr(key)
+    key = "CASE WHEN id % 200 = 0 THEN 'just enough' WHEN id % 252 = 1 THEN 'too few' ELSE string(id) END"
+    calls = spark.range(400_000).selectExpr(f"{key} AS input_sha256")
     check_frequent(tuples(frequent_inputs(calls)), Counter(row["input_sha256"] for row in dicts(calls)))
 
 
@@ -99,7 +101,8 @@ def test_bootstrap_of_very_many_rows_is_normal():
 
 
 def test_sentence_ranks(spark, folder):
-    found = grouped(dicts(articles.rank_summary_sentences(spark, folder).orderBy("sentence_idx")), lambda row: row["article_id"])
+    ranked = articles.rank_summary_sentences(spark, folder).orderBy("sentence_idx")
+    found = grouped(dicts(ranked), lambda row: row["article_id"])
     for article_id, article in distinct(folder, "raw_articles", "article_id").items():
         sentences, rows = plain.sentences(plain.clean(article["raw_body"] or "")), found.pop(article_id, [])
         assert [(row["sentence_idx"], row["sentence"]) for row in rows] == list(enumerate(sentences))
@@ -118,7 +121,8 @@ def test_very_long_articles_are_ranked_without_a_matrix():
 
 def held_out_accuracy(predictions: list[tuple], labels: dict) -> float:
     """The share of test rows that got their label."""
-    assert {key: split == "unlabelled" for key, split, _ in predictions} == {key: not label for key, label in labels.items()}
+    unlabelled = {key: split == "unlabelled" for key, split, _ in predictions}
+    assert unlabelled == {key: label is None for key, label in labels.items()}
     tested = [predicted == labels[key] for key, split, predicted in predictions if split == "test"]
     return sum(tested) / len(tested)
 
@@ -133,7 +137,8 @@ def test_category_classifier_on_held_out_articles(spark, data_dir):
 
 def test_impact_classifier_on_held_out_events(spark, data_dir):
     events = [row for row in table(data_dir, "past_events") if row["content"]]
-    rows = [(position(row), row["split"], row["area"]) for row in dicts(learning.learn_impact_classifier(spark, data_dir))]
+    predicted = learning.learn_impact_classifier(spark, data_dir)
+    rows = [(position(row), row["split"], row["area"]) for row in dicts(predicted)]
     assert all(area in AREAS for _, _, area in rows)
     labels = {position(row): standard(row["supply_chain_impact"], AREAS) for row in events}
     assert held_out_accuracy(rows, labels) >= 0.58
@@ -169,4 +174,5 @@ def test_planted_themes_are_found(spark):
 
 def test_themes_cover_all_other_articles(spark, folder):
     others = sum(row["category"] == "Others" for row in run_sql(ROUTE_UNCERTAIN_ARTICLES, folder))
-    assert tuples(learning.discover_other_topics(spark, folder).groupBy().sum("articles", "share")) == [(others, pytest.approx(1))]
+    totals = learning.discover_other_topics(spark, folder).groupBy().sum("articles", "share")
+    assert tuples(totals) == [(others, pytest.approx(1))]

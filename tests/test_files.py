@@ -33,12 +33,13 @@ def test_every_kind_of_cell_gives_its_text():
 
 def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
     header = '<row r="1"><c r="B1" t="str"><v>Links</v></c><c r="C1" t="str"><v>Links</v></c></row>'
+    numbers = '<row r="2"><c r="B2"><v>5</v></c></row><row r="3"><c r="C3"><v>6</v></c></row>'
     files = {
         "input.xlsx": workbook("Links", "a", None, "b", None),
-        "links 7.xlsx": package(header + '<row r="2"><c r="B2"><v>5</v></c></row><row r="3"><c r="C3"><v>6</v></c></row>'),
+        "links 7.xlsx": package(header + numbers),
         "links-8.xlsx": workbook("Links", "a")[:200],
         "links-9.xlsx": workbook("Links ", "a"),
-        "links-10.xlsx": package(header + '<row r="2"><c r="B2"><v>5</v></c></row><row r="2000000"/>'),
+        "links-10.xlsx": package(header + numbers + '<row r="2000000"/>'),
         "~$links 7.xlsx": b"lock",
         "notes.txt": b"text",
     }
@@ -47,11 +48,13 @@ def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
     found = read_sheets(workbook_files(spark.read, str(tmp_path), LINKS))
     rows = tuples(sheet_rows(found), "batch_id", "row_idx", "value")
     assert rows == [(0, 0, "a"), (0, 1, None), (0, 2, "b"), (7, 0, "5"), (7, 1, None)]
-    assert tuples(unusable_files(found), "batch_id", "state") == [(8, "unreadable"), (9, "no_column"), (10, "unreadable")]
+    unusable = tuples(unusable_files(found), "batch_id", "state")
+    assert unusable == [(8, "unreadable"), (9, "no_column"), (10, "unreadable")]
 
 
 def test_a_result_workbook_as_another_reader_sees_it(spark, tmp_path):
-    folder = write_result_workbooks(events(spark, (1, 20_000, "=1+1"), (1, 3, " <a&b>\r\n")), str(tmp_path / "my results"))
+    rows = events(spark, (1, 20_000, "=1+1"), (1, 3, " <a&b>\r\n"))
+    folder = write_result_workbooks(rows, str(tmp_path / "my results"))
     (path,) = Path(folder).glob("*.xlsx")
     header = {(1, letter): name for letter, name in zip("ABCDEFG", RESULT_COLUMNS)}
     assert sheets.cells(path.read_bytes()) == header | {(2, "B"): " <a&b>\r\n", (3, "B"): "=1+1"}
@@ -67,21 +70,23 @@ def test_long_batches_and_cells_respect_the_formats_limits(spark, tmp_path):
 
 def test_a_second_export_has_no_stale_files(spark, tmp_path):
     write_result_workbooks(events(spark, (1, 0, "old"), (2, 0, "old")), str(tmp_path))
-    folder = write_result_workbooks(events(spark, (2, 0, "new")), str(tmp_path), batches=spark.range(2, 4).toDF("batch_id"))
+    batches = spark.range(2, 4).toDF("batch_id")
+    folder = write_result_workbooks(events(spark, (2, 0, "new")), str(tmp_path), batches)
     assert sorted(path.name for path in Path(folder).glob("*.xlsx")) == ["batch=2.first=0.xlsx", "batch=3.first=0.xlsx"]
     assert tuples(read_result_workbooks(spark, str(tmp_path)), "batch_id", "title") == [(2, "new")]
 
 
 def test_csv_files_keep_any_text(spark, tmp_path):
-    urls = [None, "", " ", '""', '"', 'a,"b"', "a\nb", "a\r\nb\r", "\\", '\\"', "\\N", "null", "#x", " é\t", "\ufeffx", "a\0b"]
-    urls += ["x" * 100_000]
+    urls = [None, "", " ", '""', '"', 'a,"b"', "a\nb", "a\r\nb\r", "\\", '\\"', "\\N", "null", "#x"]
+    urls += [" é\t", "\ufeffx", "a\0b", "x" * 100_000]
     links = frame(spark, LINK_ROWS, [(-1, n, url, at(days=6, microseconds=n)) for n, url in enumerate(urls)])
     write_link_files(links, str(tmp_path / "csv"))
     assert tuples(read_link_files(spark, str(tmp_path / "csv"))) == tuples(links)
 
 
 def test_csv_files_from_a_spreadsheet_program(spark, tmp_path):
-    lines = ["note,listed_at,batch_id,row_idx,url", "x,2024-09-23T00:00:00Z,1,0,http://A.example/", ",2024-09-23T00:00:00Z,1,1,a"]
+    lines = ["note,listed_at,batch_id,row_idx,url", "x,2024-09-23T00:00:00Z,1,0,http://A.example/"]
+    lines += [",2024-09-23T00:00:00Z,1,1,a"]
     (tmp_path / "links.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     table, quarantine = str(tmp_path / "links"), str(tmp_path / "quarantine")
     ingest_link_files(spark, str(tmp_path / "links.csv"), table, quarantine)

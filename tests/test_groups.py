@@ -26,7 +26,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
     table = spark.range(800).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert tuples(groups.lookup(skewed, table, ["key"], ["id"], how)) == tuples(skewed.join(table, "key", how), "id", "key", "value")
+    plain = skewed.join(table, "key", how).select("id", "key", "value")
+    assert tuples(groups.lookup(skewed, table, ["key"], ["id"], how)) == tuples(plain)
 
 
 def test_salted_lookup_spreads_a_common_key(spark, skewed, no_broadcast):
@@ -54,7 +55,8 @@ def test_blockwise_scan_equals_a_window(skewed):
     totals = {"total": (F.sum, value), "least": (F.min, value), "most": (F.max, value)}
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.withColumns({name: aggregate(value).over(earlier) for name, (aggregate, _) in totals.items()})
-    assert tuples(groups.over_earlier_rows(skewed, ["key"], F.floor(F.col("id") / 4), ["id"], **totals)) == tuples(plain)
+    blockwise = groups.over_earlier_rows(skewed, ["key"], F.floor(F.col("id") / 4), ["id"], **totals)
+    assert tuples(blockwise) == tuples(plain)
 
 
 def test_spells_end_exactly_at_the_pause(spark):
@@ -67,11 +69,11 @@ def test_spells_end_exactly_at_the_pause(spark):
     assert tuples(found, "time", "started_at") == [(at(minutes=m), at(minutes=s)) for m, s in zip(minutes, starts)]
 
 
-@pytest.mark.parametrize(("share", "count"), [(Fraction(0), 0), (Fraction(1, 7), 429), (Fraction(3, 4), 2_250), (Fraction(1), 3_000)])
+@pytest.mark.parametrize(("share", "count"), [("0", 0), ("1/7", 429), ("3/4", 2_250), ("1", 3_000)])
 def test_first_share_is_exact_across_partitions(spark, skewed, share, count):
     order = [F.desc("key"), "id"]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        marked = groups.mark_first_share(skewed, order, share, "first")
+        marked = groups.mark_first_share(skewed, order, Fraction(share), "first")
     assert tuples(marked.where("first"), "id") == tuples(skewed.orderBy(*order).limit(count), "id")
 
 

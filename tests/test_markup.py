@@ -69,12 +69,15 @@ def test_extended_body_rules(element, rank):
     assert Page(element + "A").article(EXTENDED).body_rank == rank
 
 
-PIECES = "<p>|</p>|<P >|<p/>|<h1>|</h1>|<h2>|<b>|</b>|<br>|</br>|</div>|</span>|<!--<p>-->|<!doctype x>|a| |\n|&lt;|1 < 2"
-ELEMENTS = ['<div data-testid="paragraph-1">', "<div class='x alert_title'>", "<span class=read>", "<style></p></style>"]
+PIECES = [
+    *("<p>", "</p>", "<P >", "<p/>", "<h1>", "</h1>", "<h2>", "<b>", "</b>", "<br>", "</br>", "</div>", "</span>"),
+    *('<div data-testid="paragraph-1">', "<div class='x alert_title'>", "<span class=read>"),
+    *("<style></p></style>", "<!--<p>-->", "<!doctype x>", "a", " ", "\n", "&lt;", "1 < 2"),
+]
 
 
 @settings(max_examples=500, database=None)
-@given(st.lists(st.sampled_from(PIECES.split("|") + ELEMENTS), max_size=25).map("".join), st.booleans())
+@given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), st.booleans())
 def test_agrees_with_the_standard_tokenizer(html, close_paragraphs):
     assert Page(html, close_paragraphs).article(EXTENDED)[:2] == Document(html, close_paragraphs).article(EXTENDED)
 

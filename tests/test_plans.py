@@ -16,7 +16,9 @@ def plan(spark, data_dir, no_broadcast):
     return lambda name: plan_of(QUERIES[name](spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["clean_text", "summarize_lead", "classify_category", "assess_impact", "locate_articles"])
+@pytest.mark.parametrize(
+    "name", ["clean_text", "summarize_lead", "classify_category", "assess_impact", "locate_articles"]
+)
 def test_article_text_is_shuffled_once_and_stays_in_the_jvm(plan, name):
     text = plan(name)
     assert text.count("Exchange hashpartitioning(article_id") == 1
@@ -24,7 +26,8 @@ def test_article_text_is_shuffled_once_and_stays_in_the_jvm(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["extract_articles_base", "compare_rule_profiles", "selector_rule_coverage", "layout_drift", "category_counts"]
+    "name",
+    ["extract_articles_base", "compare_rule_profiles", "selector_rule_coverage", "layout_drift", "category_counts"],
 )
 def test_pages_are_filtered_in_the_scan_and_parsed_once_before_any_shuffle(plan, name):
     _, below_python = plan(name).split("ArrowEvalPython")

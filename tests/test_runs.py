@@ -38,11 +38,13 @@ def files_in(folder: Path) -> dict[Path, int]:
 @pytest.fixture
 def recorded(tmp_path) -> str:
     """Logs in which "late" has a page only at its fourth try, "gone" never, and "mute" no model replies."""
-    log = [response(1, "good", html=page("A", "one")), response(2, "mute", html=page("B", "two")), response(3, "once", 404)]
+    log = [response(1, "good", html=page("A", "one")), response(2, "mute", html=page("B", "two"))]
+    log += [response(3, "once", 404)]
     log += [response(10 + n, "late", 503) for n in range(3)] + [response(13, "late", html=page("C", "three"))]
     log += [response(20 + n, "gone", status) for n, status in enumerate((404, 404, 404, None))]
     calls = calls_for(0, "one") + calls_for(10, "three", "Labour")
-    return write_tables(tmp_path, {"fetch_log": log, "model_calls": calls, "lexicon": [("two", "category", "Trade", 1)]})
+    lexicon = [("two", "category", "Trade", 1)]
+    return write_tables(tmp_path, {"fetch_log": log, "model_calls": calls, "lexicon": lexicon})
 
 
 def test_a_run_in_several_sittings_repeats_no_request(spark, notes, tmp_path):
@@ -63,7 +65,8 @@ def test_a_run_in_several_sittings_repeats_no_request(spark, notes, tmp_path):
     rejects = tuples(output.rejects.read(), "row_idx", "reject_reason")
     assert rejects == [(2, "no_body"), (3, "model_error"), (5, "fetch_error")]
     assert [url for (url,) in notes.of("get")] == ["good", *["no body"] * 3, "no reply", "same text"]
-    assert [task for task, text in notes.of("ask") if text != "refused"] == ["category", "impact", "location", "summary"]
+    answered = [task for task, text in notes.of("ask") if text != "refused"]
+    assert answered == ["category", "impact", "location", "summary"]
 
     before = files_in(tmp_path)
     job.run(links, output_path, WorkFolder(spark, work_path))
@@ -87,10 +90,12 @@ def test_a_retry_moves_recovered_links_once(spark, recorded, tmp_path):
 
 
 def test_command_line_run(spark, recorded, tmp_path, capsys):
+    links = workbook("Links", "gone", "good", None, "good", "good", "mute", "good")
+    truth = workbook("Category", "Labour", "TRADE", "Trade", "Others", "Labour", "Trade")
     (tmp_path / "links").mkdir()
-    (tmp_path / "links" / "news.xlsx").write_bytes(workbook("Links", "gone", "good", None, "good", "good", "mute", "good"))
+    (tmp_path / "links" / "news.xlsx").write_bytes(links)
     (tmp_path / "links" / "broken 2.xlsx").write_bytes(b"made up, and not a workbook")
-    (tmp_path / "my labels.xlsx").write_bytes(workbook("Category", "Labour", "TRADE", "Trade", "Others", "Labour", "Trade"))
+    (tmp_path / "my labels.xlsx").write_bytes(truth)
     output = RunOutput(spark, str(tmp_path / "output"))
     command = ["run", "--links", f"{tmp_path}/links", "--truth", f"{tmp_path}/my labels.xlsx", "--output", output.path]
     command += ["--fetch-log", f"{recorded}/fetch_log.parquet"]

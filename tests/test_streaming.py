@@ -69,8 +69,10 @@ def test_a_newer_upload_replaces_its_batch(spark, rig, tmp_path):
 
     first = {"batch=1.at=5": workbook("Links", "a", "b"), "batch=2.at=5": workbook("Links", "c")}
     assert upload(first) == [(1, 0, "a"), (1, 1, "b"), (2, 0, "c")]
-    assert upload({"batch=1.at=9": workbook("Links", "d"), "batch=2.at=9": b"made-up damage"}, replay=True) == [(1, 0, "d")]
-    assert upload({"batch=1.at=7": workbook("Links", "e", "f"), "batch=2.at=7": workbook("Links", "g")}) == [(1, 0, "d")]
+    newer = {"batch=1.at=9": workbook("Links", "d"), "batch=2.at=9": b"made-up damage"}
+    assert upload(newer, replay=True) == [(1, 0, "d")]
+    older = {"batch=1.at=7": workbook("Links", "e", "f"), "batch=2.at=7": workbook("Links", "g")}
+    assert upload(older) == [(1, 0, "d")]
     assert tuples(intake.quarantine_table(spark, rig.output).read(), "batch_id", "state") == [(2, "unreadable")]
 
 
@@ -113,7 +115,8 @@ def test_labels_may_come_before_or_after_their_events(spark, rig):
     def report() -> list[tuple]:
         return tuples(counts.accuracy_table(spark, rig.output).read().drop("delivery"))
 
-    rig.deliver(start, past_events=[event(0, 7), event(1, 7), event(3, 7)], category_rows=[(1, 0, "trade"), (1, 2, "Trade")])
+    events = [event(0, 7), event(1, 7), event(3, 7)]
+    rig.deliver(start, past_events=events, category_rows=[(1, 0, "trade"), (1, 2, "Trade")])
     assert report() == [(date(2024, 9, 30), 1, 1, 100.0, 100.0)]
     rig.deliver(start, replay=True, past_events=[event(2, 0)], category_rows=[(1, 1, "Labour"), (1, 3, "")])
     assert report() == [(date(2024, 9, 23), 1, 1, 100.0, 100.0), (date(2024, 9, 30), 2, 1, 50.0, 66.67)]
@@ -127,7 +130,8 @@ def test_links_and_responses_meet_in_either_order(spark, rig):
     rig.deliver(start, link_rows=links, fetch_log=[response(50, "a"), response(130, "c"), response(1, "b", 404)])
     rig.deliver(start, fetch_log=[response(2, "b", 500)])
     links = [(1, 4, "c", at(minutes=130)), (1, 5, "c", at(minutes=70, seconds=0.5)), (1, 6, "c", at(minutes=131))]
-    rig.deliver(start, replay=True, link_rows=links, fetch_log=[response(10, "a"), response(50, "a"), response(60, "b")])
+    responses = [response(10, "a"), response(50, "a"), response(60, "b")]
+    rig.deliver(start, replay=True, link_rows=links, fetch_log=responses)
     assert sorted(tuples(crawl_watch.delay_table(spark, rig.output).read().drop("batch_id"))) == [
         (0, 10, 600.0, False),
         (1, 60, 3600.0, False),

@@ -53,7 +53,8 @@ def test_own_phrases_are_deleted_longest_first(spark):
 
 def test_character_classes_agree_with_unicode(spark):
     # Blocks that are the same in every Unicode version that Java and Python ship with.
-    characters = [chr(code) for code in (*range(0x530), *range(0x2000, 0x2070), *range(0x3000, 0x3097), 0x1F642, 0x20000)]
+    codes = [*range(0x530), *range(0x2000, 0x2070), *range(0x3000, 0x3097), 0x1F642, 0x20000]
+    characters = list(map(chr, codes))
     assert evaluate(spark, text.remove_symbols("text"), characters) == [plain.without_symbols(c) for c in characters]
     assert evaluate(spark, text.strip("text"), characters) == [c.strip() for c in characters]
 
@@ -67,14 +68,15 @@ def test_expressions_agree_with_plain_python(spark, texts):
 
 
 def test_lead_summary_at_its_limits(spark):
-    texts = [" w\n" * before + "end. " + "x " * after for before in (0, 98, 99, 100, 148, 149, 150) for after in (0, 1, 60)]
+    leads = [" w\n" * before + "end. " for before in (0, 98, 99, 100, 148, 149, 150)]
+    texts = [lead + "x " * after for lead in leads for after in (0, 1, 60)]
     texts += ["", "  ", "a. " * 200, "long" * 50_000, "w " * 100_000]
     assert evaluate(spark, text.lead_summary("text"), texts) == [plain.lead_summary(t) for t in texts]
 
 
 def test_impact_replies(spark):
     cases = {
-        "supply_chain_impact: Logistics, reason_for_impact: Ports shut, ships wait.": ["Logistics", "Ports shut, ships wait."],
+        "supply_chain_impact: Logistics, reason_for_impact: Late, again.": ["Logistics", "Late, again."],
         "supply_chain_impact: Production": ["Production", NO_REASON],
         "supply_chain_impact: Logistics\nreason_for_impact: Late.": [NO_AREA, "Late."],
         "supply_chain_impact:\nLogistics, reason_for_impact: One.\nTwo.": ["Logistics", "One."],
@@ -97,10 +99,12 @@ def test_standard_categories(spark):
 
 
 def test_scores_are_strict_unless_aliases_are_given(spark):
-    pairs = [("Trade", "TRADE"), ("Labour", "Labor"), ("Trade ", "Trade"), (None, "Trade"), ("Trade", ""), ("Trade", None)]
+    pairs = [("Trade", "TRADE"), ("Labour", "Labor"), ("Trade ", "Trade"), (None, "Trade")]
+    pairs += [("Trade", ""), ("Trade", None)]
     rows = frame(spark, "n int, category string, truth string", [(n, *pair) for n, pair in enumerate(pairs)])
     scores = F.array(category_score("category", "truth"), category_score("category", "truth", CATEGORY_ALIASES))
-    assert [both for _, both in tuples(rows, "n", scores)] == [[100, 100], [0, 100], [0, 0], [0, 0], *[[None, None]] * 2]
+    found = [both for _, both in tuples(rows, "n", scores)]
+    assert found == [[100, 100], [0, 100], [0, 0], [0, 0], [None, None], [None, None]]
 
 
 def test_percent_takes_exact_halves_up(spark):
