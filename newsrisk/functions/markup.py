@@ -50,9 +50,9 @@ def _decode(text: str) -> str:
         return text
 
 
-def _closes_itself(attributes: str) -> bool:
-    """The tag ends in a slash that is not the tail of an unquoted value."""
-    return attributes.endswith("/") and _ATTRIBUTE.sub("_", attributes).endswith("/")
+def _slash_stands_alone(attributes: str) -> bool:
+    """The slash that a tag ends in closes it, and is not the tail of an unquoted value."""
+    return _ATTRIBUTE.sub("_", attributes).endswith("/")
 
 
 class Page:
@@ -83,7 +83,7 @@ class Page:
             if is_end:
                 continue
             self._starts[tag].append((index, attributes))
-            if tag in _VOID or _closes_itself(attributes):
+            if tag in _VOID or (attributes.endswith("/") and _slash_stands_alone(attributes)):
                 self._ends[index] = index
             else:
                 stack.append((tag, index))

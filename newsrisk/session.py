@@ -11,7 +11,11 @@ _DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Noting the Python line of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the default cache holds, so a stream would compile them for every delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# On one machine, inputs are small: split them finely, and don't start every sort with a 64 MB page.
+_SMALL_DATA = {"spark.sql.files.openCostInBytes": "512k", "spark.buffer.pageSize": "2m"}
 
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -19,4 +23,5 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     builder = SparkSession.builder.appName("newsrisk")
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=_SMALL_DATA)
     return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()

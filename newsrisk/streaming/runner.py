@@ -37,7 +37,8 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_d
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, except those that the session has its own value for."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -51,7 +52,7 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 def start(stream: DataFrame, handle: Handle, output_path: str, trigger: Trigger) -> StreamingQuery:
     """Pass each delivery and its number to ``handle``, continuing from the checkpoint below ``output_path``."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_path}/checkpoint")
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.trigger(**trigger).start()
 
 
