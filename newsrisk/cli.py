@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from newsrisk.functions.selectors import PROFILES
@@ -21,6 +22,7 @@ from newsrisk.queries.catalog import all_queries
 from newsrisk.schemas import FETCH_LOG, LEXICON, MODEL_CALLS, SchemaError
 from newsrisk.session import build_session
 from newsrisk.sources.clients import MODEL_KEY_VARIABLE, HttpModelClient
+from newsrisk.sources.result_workbooks import current_export
 from newsrisk.sources.tables import read_parquet
 
 
@@ -57,11 +59,11 @@ def _run(options: argparse.Namespace) -> None:
     evaluation = run_workbooks(spark, _job(spark, options), options.links, options.truth, options.output, work)
     totals = evaluation.accuracy.first()
     print(f"{totals.events} events, {totals.scored} scored, category accuracy {totals.accuracy_pct:.2f}%")
-    print(f"Workbooks: {RunOutput(spark, options.output).table('workbooks').versions.required()[-1]}")
+    print("Workbooks:", current_export(spark, f"{options.output}/workbooks"))
 
 
 def _retry(options: argparse.Namespace) -> None:
-    """Try the links of a finished run again whose page failed."""
+    """Give the failed pages of a finished run more tries, and add the recovered links to its events."""
     spark = build_session()
     outcomes = _job(spark, options).retry_rejects(RunOutput(spark, options.output), WorkFolder(spark, options.work))
     print(f"{outcomes.where('reject_reason IS NULL').count()} of {outcomes.count()} links recovered")
@@ -122,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].set_defaults(action=action)
 
     commands["run"].add_argument("--links", required=True, help="workbook with a Links column, or a folder of them")
-    commands["run"].add_argument("--truth", required=True, help="workbook with a Category column, or a folder of them")
+    commands["run"].add_argument("--truth", help="workbook with a Category column, or a folder of them")
     commands["run"].add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="stage to halt at")
     for name in ("run", "retry"):
         _add_model_options(commands[name], offline=True)
@@ -144,7 +146,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.action(options)
     except RunStopped as stop:
         print(stop)
-    except (SchemaError, FileNotFoundError) as problem:
+    except (SchemaError, FileNotFoundError, AnalysisException) as problem:
         print(f"newsrisk: {problem}", file=sys.stderr)
         return 1
     return 0

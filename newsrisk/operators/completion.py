@@ -16,7 +16,7 @@ from newsrisk.operators import outside
 from newsrisk.operators.groups import earliest, prefilter
 from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
 from newsrisk.schemas import MODEL_CALLS
-from newsrisk.sources.clients import Completion, ModelClient, Request, Sampling
+from newsrisk.sources.clients import ModelClient, Request, Sampling
 from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import Table
 
@@ -89,6 +89,16 @@ class RecordedModel:
         return prompts.join(outcomes, PROMPT_KEY, "left")
 
 
+def _try_once(complete: ModelClient, request: Request) -> tuple[str | None, list[dict] | None, dict | None]:
+    """The error, choices and token usage of one call, as the call log has them. No prompt may fail the job."""
+    try:
+        answer = complete(request)
+        choices = [{"text": outside.encodable(text), "finish_reason": reason} for text, reason in answer.choices]
+    except Exception as failure:
+        return outside.encodable(str(failure) or type(failure).__name__), None, None
+    return None, choices, {"prompt_tokens": answer.prompt_tokens, "completion_tokens": answer.completion_tokens}
+
+
 @dataclass(frozen=True)
 class HostedModel:
     """Sends each prompt, at most three times, to a client that every task opens once.
@@ -130,12 +140,7 @@ class HostedModel:
             for attempt, call_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
                 with gate:
                     called_at, started = datetime.now(UTC), time.perf_counter()
-                try:
-                    answer, error = complete(Request(task, text, prompt, self.sampling)), None
-                except Exception as failure:
-                    answer, error = Completion([]), str(failure) or type(failure).__name__
-                choices = [choice._asdict() for choice in answer.choices]
-                usage = {"prompt_tokens": answer.prompt_tokens, "completion_tokens": answer.completion_tokens}
+                error, choices, usage = _try_once(complete, Request(task, text, prompt, self.sampling))
                 calls.append((call_id, task, key, called_at, time.perf_counter() - started, error, choices, usage))
                 if choices and choices[0]["text"] is not None:
                     break

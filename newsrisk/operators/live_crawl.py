@@ -23,6 +23,15 @@ from newsrisk.sources.clients import HttpTransport, Response, Transport
 _TRIES = StructType([*FETCH_LOG, StructField("attempt", INT)])
 
 
+def _try_once(get: Transport, url: str) -> tuple[Response, str | None]:
+    """The response, or an empty one and the error. No link may fail the job."""
+    try:
+        response = get(url)
+        return response._replace(html=outside.encodable(response.html)), None
+    except Exception as failure:
+        return Response(None, None), outside.encodable(f"{type(failure).__name__}: {failure}")
+
+
 def _is_final(response: Response, profile: Profile | None) -> bool:
     if response.status != HTTP_OK or profile is None:
         return response.status == HTTP_OK
@@ -75,10 +84,7 @@ class LiveCrawl:
             for attempt, fetch_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
                 with gate:
                     fetched_at, started = datetime.now(UTC), time.perf_counter()
-                    try:
-                        response, error = get(url), None
-                    except Exception as failure:
-                        response, error = Response(None, None), f"{type(failure).__name__}: {failure}"
+                    response, error = _try_once(get, url)
                     elapsed_s = time.perf_counter() - started
                 status, html, redirect_to = response
                 tries.append((fetch_id, url, host, fetched_at, status, error, elapsed_s, redirect_to, html, attempt))

@@ -42,6 +42,11 @@ def fresh_ids(count: int) -> range:
     return range(first, first + count)
 
 
+def encodable(text: str | None) -> str | None:
+    """Replace the halves of surrogate pairs that a cut-off response can contain, and that would fail a whole task."""
+    return None if text is None else text.encode(errors="replace").decode()
+
+
 class Pacer:
     """A gate through which a task's threads pass one at a time, at least ``interval_s`` apart."""
 

@@ -1,5 +1,6 @@
 """Runs that are scored against hand-made categories."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import CATEGORY_ROWS, POSITION, require_schema
 from newsrisk.sources.result_workbooks import write_result_workbooks
+from newsrisk.sources.tables import side_by_side
 from newsrisk.sources.workbooks import LINKS, TRUTH, read_sheets, sheet_column, unusable_files, workbook_files
 
 
@@ -35,14 +37,15 @@ def evaluate(output: RunOutput, truth: DataFrame) -> Evaluation:
         "batch_accuracy": batch_accuracy(scores, rejects),
         "metrics": run_metrics(events.unionByName(rejects, allowMissingColumns=True)),
     }
-    return Evaluation(events, scores, **{name: output.table(name).replace(rows) for name, rows in reports.items()})
+    writes = (partial(output.table(name).replace, rows) for name, rows in reports.items())
+    return Evaluation(events, scores, *side_by_side(output.spark, *writes))
 
 
 def run_workbooks(
     spark: SparkSession,
     job: LinkJob,
     links_path: str,
-    truth_path: str,
+    truth_path: str | None,
     output_path: str,
     work: WorkFolder | None = None,
 ) -> Evaluation:
@@ -50,12 +53,21 @@ def run_workbooks(
 
     Besides the tables of ``LinkJob.run`` and ``evaluate``, the output folder gets ``workbooks``, with one file per
     batch, and ``quarantine``, which lists the input files that could not be used. Those stop no other batch.
+    Without a ``truth_path`` nothing is scored.
     """
     work = work or WorkFolder(spark)
-    uploads = workbook_files(spark.read, links_path, LINKS).union(workbook_files(spark.read, truth_path, TRUTH))
+    uploads = workbook_files(spark.read, links_path, LINKS)
+    if truth_path:
+        uploads = uploads.union(workbook_files(spark.read, truth_path, TRUTH))
     sheets = work.keep("sheets", lambda: read_sheets(uploads))
     links = sheet_column(sheets, LINKS, "url")
     output = job.run(links, output_path, work)
-    work.once("quarantine", lambda: output.table("quarantine").replace(unusable_files(sheets)))
-    work.once("workbooks", lambda: write_result_workbooks(output.events.read(), f"{output_path}/workbooks", links))
-    return evaluate(output, sheet_column(sheets, TRUTH, "true_category"))
+    quarantine = partial(output.table("quarantine").replace, unusable_files(sheets))
+    export = partial(write_result_workbooks, output.events.read(), f"{output_path}/workbooks", batches=links)
+    *_, evaluation = side_by_side(
+        spark,
+        lambda: work.once("quarantine", quarantine),
+        lambda: work.once("workbooks", export),
+        lambda: evaluate(output, sheet_column(sheets, TRUTH, "true_category")),
+    )
+    return evaluation

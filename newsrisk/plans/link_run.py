@@ -1,5 +1,6 @@
 """The central job: from a table of links to a table of events and a table of rejected links."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from newsrisk.operators.fetch import MODEL_ERROR, Crawl, copy_to_links, distinct
 from newsrisk.plans.enrichers import Enricher
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import LINKS, POSITION, RESULT_COLUMNS, require_schema
-from newsrisk.sources.tables import Table
+from newsrisk.sources.tables import Table, side_by_side
 
 _EFFORT = ["attempts", "elapsed_s"]
 
@@ -35,6 +36,14 @@ class RunOutput:
         self.events = Table(spark, f"{path}/events", lambda rows: rows.dropDuplicates(POSITION))
         self.rejects = Table(spark, f"{path}/rejects", lambda rows: rows.dropDuplicates(POSITION))
 
+    def write(self, outcomes: DataFrame, work: WorkFolder, how: Callable[[Table, DataFrame], object]) -> None:
+        """Put the outcomes of a run into both tables, once, with ``Table.replace`` or ``Table.upsert``."""
+        side_by_side(
+            self.spark,
+            lambda: work.once("events", lambda: how(self.events, events_among(outcomes))),
+            lambda: work.once("rejects", lambda: how(self.rejects, rejects_among(outcomes))),
+        )
+
     def table(self, name: str) -> Table:
         """A further table in the folder, such as a report."""
         return Table(self.spark, f"{self.path}/{name}")
@@ -76,9 +85,7 @@ class LinkJob:
         """Process ``links`` and replace the event and rejects tables at ``output_path``."""
         work = work or WorkFolder(links.sparkSession)
         output = RunOutput(links.sparkSession, output_path)
-        outcomes = self.outcomes(links, work)
-        work.once("rejects", lambda: output.rejects.replace(rejects_among(outcomes)))
-        work.once("events", lambda: output.events.replace(events_among(outcomes)))
+        output.write(self.outcomes(links, work), work, Table.replace)
         return output
 
     def retry_rejects(self, output: RunOutput, work: WorkFolder | None = None) -> DataFrame:

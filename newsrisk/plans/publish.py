@@ -6,18 +6,23 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from newsrisk.functions.dates import utc_day
 from newsrisk.functions.urls import url_host, url_problem
-from newsrisk.schemas import PAST_EVENTS, POSITION, RESULT_COLUMNS, require_schema
+from newsrisk.schemas import PAST_EVENTS, RESULT_COLUMNS, STRING, require_schema
 from newsrisk.sources.link_files import read_link_files
-from newsrisk.sources.tables import Table
+from newsrisk.sources.tables import DailyTable, Table, side_by_side
 
 _PUBLISHED = StructType([*PAST_EVENTS, StructField("day", DateType())])
+_QUARANTINED = StructType([*_PUBLISHED, StructField("null_column", STRING)])
 
 
 def write_apart(rows: DataFrame, problem: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the rows without a ``problem`` to one table and the rest to another, and return both as read back."""
     spark, is_sound = rows.sparkSession, F.col(problem).isNull()
-    sound = Table(spark, table_path).replace(rows.where(is_sound))
-    return sound.union(Table(spark, quarantine_path).replace(rows.where(~is_sound)))
+    sound, quarantined = side_by_side(
+        spark,
+        lambda: Table(spark, table_path).replace(rows.where(is_sound)),
+        lambda: Table(spark, quarantine_path).replace(rows.where(~is_sound)),
+    )
+    return sound.union(quarantined)
 
 
 def ingest_link_files(spark: SparkSession, source_path: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -26,25 +31,22 @@ def ingest_link_files(spark: SparkSession, source_path: str, table_path: str, qu
     return write_apart(links, "problem", table_path, quarantine_path)
 
 
-def _replace_days(rows: DataFrame, path: str) -> None:
-    # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
-    writer = rows.hint("rebalance", "day").write.partitionBy("day")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def publish_events(events: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Publish events as plain Parquet with one folder per UTC day, replacing only the days among them.
-
-    A row with a null result column is quarantined instead, with that column's name in ``null_column``.
-    """
-    first_null = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in RESULT_COLUMNS))
-    checked = require_schema(events, PAST_EVENTS, "events").withColumns(
-        {"day": utc_day("written_at"), "null_column": first_null}
-    )
-    _replace_days(checked.where(F.col("null_column").isNotNull()), quarantine_path)
-    _replace_days(checked.where(F.col("null_column").isNull()).drop("null_column"), table_path)
-
-
-def read_published_events(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table of ``publish_events``. A filter on ``day`` reads only those days' folders."""
-    return spark.read.schema(_PUBLISHED).parquet(table_path).select(*POSITION, "day", "written_at", *RESULT_COLUMNS)
+class PublishedEvents:
+    """Events stored by the UTC day on which they were written, so that one day can be redone alone."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = DailyTable(spark, f"{path}/events", _PUBLISHED)
+        self.quarantine = DailyTable(spark, f"{path}/quarantine", _QUARANTINED)
+
+    def publish(self, events: DataFrame) -> None:
+        """Replace the days among ``events``. A row with a null result column is quarantined with that column's name."""
+        first_null = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in RESULT_COLUMNS))
+        checked = require_schema(events, PAST_EVENTS, "events").withColumns(
+            {"day": utc_day("written_at"), "null_column": first_null}
+        )
+        is_sound = F.col("null_column").isNull()
+        side_by_side(
+            events.sparkSession,
+            lambda: self.table.replace_days(checked.where(is_sound)),
+            lambda: self.quarantine.replace_days(checked.where(~is_sound)),
+        )

@@ -7,7 +7,7 @@ from newsrisk.functions.text import has_text
 from newsrisk.operators.extract import HTTP_OK, is_ok
 from newsrisk.operators.fetch import Crawl, RecordedCrawl
 from newsrisk.schemas import EVENT_FIELDS, POSITION
-from newsrisk.sources.tables import Table
+from newsrisk.sources.tables import Table, side_by_side
 
 
 def arrival_loads(log: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
@@ -27,6 +27,7 @@ class PageStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.pages = Table(spark, f"{path}/pages", self._merge_pages)
         self.responses = Table(spark, f"{path}/responses", lambda rows: rows.distinct())
 
@@ -34,13 +35,15 @@ class PageStore:
         """Merge rows of the fetch log into the store. A failure never displaces a page."""
         page = F.when(is_ok() & has_text("html"), F.struct("fetched_at", "fetch_id", "html"))
         last = F.struct("fetched_at", "fetch_id", "status")
-        self.pages.upsert(log.select("url", last.alias("last"), page.alias("page")))
-        self.responses.upsert(log.select("url", "fetch_id"))
+        side_by_side(
+            self.spark,
+            lambda: self.pages.upsert(log.select("url", last.alias("last"), page.alias("page"))),
+            lambda: self.responses.upsert(log.select("url", "fetch_id")),
+        )
 
     def compact(self) -> None:
         """Fold the pending loads in, as is worth doing after a backfill."""
-        self.pages.compact()
-        self.responses.compact()
+        side_by_side(self.spark, self.pages.compact, self.responses.compact)
 
     def read(self) -> DataFrame:
         """Per URL: its number of ``fetches``, the time and status of the last, and the page with its fetch id."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.dates import utc_day
-from newsrisk.plans.publish import publish_events, read_published_events
+from newsrisk.plans.publish import PublishedEvents
+from newsrisk.schemas import POSITION, RESULT_COLUMNS
 from newsrisk.sources import result_workbooks, workbooks
 from newsrisk.sources.folders import scratch_folder
 from newsrisk.sources.tables import Table, read_table
@@ -34,8 +35,8 @@ def write_result_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive by day, then its latest day again as the daily refresh does, and return the table."""
-    events, folder = read_table(spark, data_dir, "past_events"), scratch_folder(spark, "published")
-    day = utc_day("written_at")
-    for rows in (events, events.where(day == events.agg(F.max(day)).scalar())):
-        publish_events(rows, f"{folder}/events", f"{folder}/quarantine")
-    return read_published_events(spark, f"{folder}/events")
+    events, day = read_table(spark, data_dir, "past_events"), utc_day("written_at")
+    published = PublishedEvents(spark, scratch_folder(spark, "published"))
+    published.publish(events)
+    published.publish(events.where(day == events.agg(F.max(day)).scalar()))
+    return published.table.read().select(*POSITION, "day", "written_at", *RESULT_COLUMNS)

@@ -19,7 +19,7 @@ class Folder:
     """A folder as the session sees it, through the same Hadoop settings that its readers and writers use."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,8 +41,8 @@ class Folder:
         """The bytes stored at or below the relative path."""
         return self._files.getContentSummary(self._make_path(self._path, name)).getLength()
 
-    def create(self, name: str) -> None:
-        """Make sure that there is a sub-folder of this name."""
+    def create(self, name: str = ".") -> None:
+        """Make sure that the folder, or its sub-folder of this name, exists."""
         self._files.mkdirs(self._make_path(self._path, name))
 
     def touch(self, name: str) -> None:

@@ -55,7 +55,7 @@ def _sheet_xml(events: DataFrame, events_per_sheet: int) -> DataFrame:
 
 def _write_files(rows: DataFrame, path: str) -> None:
     folder = Folder(rows.sparkSession, path)
-    folder.create(".")
+    folder.create()
     uri = folder.uri()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,6 +89,11 @@ def write_result_workbooks(
     return Versions(events.sparkSession, path).add(FULL, lambda version: _write_files(rows, version))
 
 
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder below ``path`` that holds the workbooks of the last finished export."""
+    return Versions(spark, path).required()[-1]
+
+
 def read_result_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the current export below ``path``, with their ``position`` in the batch. Empty cells are null."""
 
@@ -103,5 +108,5 @@ def read_result_workbooks(spark: SparkSession, path: str) -> DataFrame:
         while block := list(islice(rows, _ROWS_PER_BLOCK)):
             yield pd.DataFrame(block, columns=_RESULT_ROWS.names)
 
-    files = xlsx_files(spark.read, Versions(spark, path).required()[-1])
+    files = xlsx_files(spark.read, current_export(spark, path))
     return files.select(number_in_name("batch"), number_in_name("first"), "content").mapInPandas(read, _RESULT_ROWS)

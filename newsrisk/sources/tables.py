@@ -1,9 +1,13 @@
 """Input tables, and output tables that can be replaced or merged into while others read them."""
 
+import posixpath
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsrisk.schemas import TABLES, require_schema
@@ -33,6 +37,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Do independent writes at once, since one alone often leaves the cluster half idle, and give their results."""
+    # The threads take over the caller's job group, so that cancelling it cancels them too.
+    in_same_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(in_same_group(write)) for write in writes]
+    return [write.result() for write in running]
+
+
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge rule of a table that only grows."""
     return rows
@@ -143,3 +156,35 @@ class Table:
     def _write(self, kind: str, rows: DataFrame) -> None:
         self.versions.add(kind, rows.write.parquet)
         self._schema = rows.schema
+
+
+class DailyTable:
+    """A Parquet table with one folder per ``day``, in which a write replaces just the days that it holds.
+
+    A day's folder has a sub-folder for each version that wrote to it, and the newest finished one counts. All days
+    of a write therefore change in one step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self._schema = spark, path, schema
+        self._versions = Versions(spark, f"{path}/_versions")
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the contents of the days among them."""
+
+        def write(marker: str) -> None:
+            Folder(self.spark, marker).create()
+            versioned = rows.select(*self._schema.names, F.lit(posixpath.basename(marker)).alias("version"))
+            # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
+            versioned.hint("rebalance", "day").write.partitionBy("day", "version").mode("append").parquet(self.path)
+
+        self._versions.add(LOAD, write)
+
+    def read(self) -> DataFrame:
+        """The table's rows as of now. A filter on ``day`` reads only those days' files."""
+        finished = {f"version={posixpath.basename(marker)}" for marker in self._versions.required()}
+        days = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("day="))
+        versions = {day: finished.intersection(Folder(self.spark, day).names()) for day in days}
+        newest = [f"{day}/{max(names)}" for day, names in versions.items() if names]
+        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*newest)
+        return rows.select(*self._schema.names)

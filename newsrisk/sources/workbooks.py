@@ -3,10 +3,11 @@
 A workbook cannot be split, so the unit of parallel work is the file, whose size the format bounds.
 
 A file's name says what it is: ``batch=17.at=1724630400000000.file=3.xlsx`` is upload 3, made at that microsecond,
-for batch 17. All three parts are optional. The batch is otherwise the number that the name ends in, or 0, and the
-time is the file's own.
+for batch 17. All three parts are optional. The time is otherwise the file's own. The batch is otherwise made of
+the digits in the name (``links 2024-10-01.xlsx``), and is 0 without any or for a file that is read on its own.
 """
 
+import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,20 +41,22 @@ def xlsx_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(path)
 
 
-def _from_name(pattern: str) -> Column:
-    return F.regexp_extract(F.substring_index("path", "/", -1), pattern, 1).try_cast("long")
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
 
 
 def number_in_name(key: str) -> Column:
     """The number after ``key=`` in the name of a file from ``xlsx_files``; null if there is none."""
-    return _from_name(rf"\b{key}=(-?\d+)").alias(key)
+    return F.regexp_extract(_file_name(), rf"\b{key}=(-?\d+)", 1).try_cast("long").alias(key)
 
 
 def workbook_files(reader: DataFrameReader | DataStreamReader, path: str, kind: str | None = None) -> DataFrame:
     """The ``xlsx_files`` at a path as uploads. Without a ``kind``, the name of each file's folder gives it."""
+    is_in_folder = _file_name() != posixpath.basename(path)
+    digits = F.when(is_in_folder, F.regexp_replace(_file_name(), r"=-?\d+|\D", "").try_cast("long"))
     return xlsx_files(reader, path).select(
         F.coalesce(number_in_name("file"), F.xxhash64("path")).alias("file_id"),
-        F.coalesce(number_in_name("batch"), _from_name(r"(?<![=\d])(\d+)\.\w+$"), F.lit(0)).alias("batch_id"),
+        F.coalesce(number_in_name("batch"), digits, F.lit(0)).alias("batch_id"),
         (F.lit(kind) if kind else F.element_at(F.split("path", "/"), -2)).alias("kind"),
         F.col("path").alias("file_name"),
         F.coalesce(F.timestamp_micros(number_in_name("at")), "modificationTime").alias("uploaded_at"),

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.operators.extract import clean_articles, complete_articles
 from newsrisk.operators.groups import latest
-from newsrisk.plans.link_run import LinkJob, RunOutput, events_among, rejects_among
+from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import RESPONSE_ORDER
 from newsrisk.sources.tables import Table
@@ -57,9 +57,7 @@ def start_link_stream(links: DataFrame, job: LinkJob, output_path: str, trigger:
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         work = WorkFolder(spark, f"{output_path}/work/{delivery}")
-        outcomes = job.outcomes(delivered, work)
-        work.once("rejects", lambda: output.rejects.upsert(rejects_among(outcomes)))
-        work.once("events", lambda: output.events.upsert(events_among(outcomes)))
+        output.write(job.outcomes(delivered, work), work, Table.upsert)
 
     return start(links, handle, output_path, trigger)
 

@@ -39,7 +39,7 @@ def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
         "links 7.xlsx": package(header + numbers),
         "links-8.xlsx": workbook("Links", "a")[:200],
         "links-9.xlsx": workbook("Links ", "a"),
-        "links-10.xlsx": package(header + numbers + '<row r="2000000"/>'),
+        "links 2024-10.at=5.xlsx": package(header + numbers + '<row r="2000000"/>'),
         "~$links 7.xlsx": b"lock",
         "notes.txt": b"text",
     }
@@ -49,7 +49,8 @@ def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
     rows = tuples(sheet_rows(found), "batch_id", "row_idx", "value")
     assert rows == [(0, 0, "a"), (0, 1, None), (0, 2, "b"), (7, 0, "5"), (7, 1, None)]
     unusable = tuples(unusable_files(found), "batch_id", "state")
-    assert unusable == [(8, "unreadable"), (9, "no_column"), (10, "unreadable")]
+    assert unusable == [(8, "unreadable"), (9, "no_column"), (202410, "unreadable")]
+    assert tuples(workbook_files(spark.read, str(tmp_path / "links 7.xlsx")), "batch_id") == [(0,)]
 
 
 def test_a_result_workbook_as_another_reader_sees_it(spark, tmp_path):

@@ -43,7 +43,7 @@ def recorded(tmp_path) -> str:
     log += [response(10 + n, "late", 503) for n in range(3)] + [response(13, "late", html=page("C", "three"))]
     log += [response(20 + n, "gone", status) for n, status in enumerate((404, 404, 404, None))]
     calls = calls_for(0, "one") + calls_for(10, "three", "Labour")
-    lexicon = [("two", "category", "Trade", 1)]
+    lexicon = [("two", "category", "Trade", 1), ("wheat", "chain", "Food", 1)]
     return write_tables(tmp_path, {"fetch_log": log, "model_calls": calls, "lexicon": lexicon})
 
 
@@ -111,6 +111,15 @@ def test_command_line_run(spark, recorded, tmp_path, capsys):
     assert exported == [(n, "two", "Trade") if n == 3 else (n, "one", "Others") for n in range(5)]
 
 
+def test_command_line_retry_and_briefs(spark, recorded, tmp_path, capsys):
+    links, output_path = frame(spark, LINKS, [(1, 0, "late"), (1, 1, "gone")]), str(tmp_path / "output")
+    recorded_job(spark, recorded).run(links, output_path)
+    common = ["--output", output_path, "--model-calls", f"{recorded}/model_calls.parquet"]
+    assert main(["retry", *common, "--fetch-log", f"{recorded}/fetch_log.parquet", "--used-tries", "3"]) == 0
+    assert main(["briefs", *common, "--lexicon", f"{recorded}/lexicon.parquet"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["1 of 2 links recovered", "0 of 1 briefs written"]
+
+
 def test_command_line_queries(spark, recorded, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "host_fetch_health: Per site" in capsys.readouterr().out
