@@ -13,7 +13,7 @@ from newsrisk.functions.dates import utc_week
 from newsrisk.functions.markup import Article, Page, per_page
 from newsrisk.functions.selectors import BASE, EXTENDED, Condition, Profile, Rule
 from newsrisk.functions.text import BOILERPLATE, clean, has_text
-from newsrisk.operators.groups import EARLIER_ROWS, lookup
+from newsrisk.operators.groups import EARLIER_ROWS, consult
 from newsrisk.schemas import INT, STRING, struct_of
 
 HTTP_OK = 200
@@ -95,7 +95,7 @@ def extract_with_site_rules(responses: DataFrame, site_rules: DataFrame, fallbac
         profile = Profile(_as_rules(title_rules) + fallback.title, _as_rules(body_rules) + fallback.body)
         return Page(html, fallback.close_paragraphs).article(profile)
 
-    pages = lookup(responses, _rules_by_host(site_rules), ["host"], spread_by=["fetch_id"])
+    pages = consult(responses, _rules_by_host(site_rules), ["host"], spread_by=["fetch_id"])
     articles = _replace_html(pages, per_page(read, _ARTICLE, "html", "title_rules", "body_rules"))
     winners = {f"{name}_rule_id": F.try_element_at(f"{name}_rules", f"{name}_rank")["rule_id"] for name in FIELDS}
     return articles.withColumns(winners).drop("title_rules", "body_rules", "title_rank", "body_rank")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from newsrisk.functions.dates import micros, time_slot
 from newsrisk.sources.folders import materialize
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # Ordered scans over time are cut into blocks of this length.
 TIME_BLOCK = timedelta(minutes=10)
 
@@ -38,6 +40,13 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a hand-kept table is safe to broadcast: by Spark's estimate or, failing that, by measuring it."""
+    if is_broadcastable(table):
+        return True
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows without one of the ``keys`` while they are scanned, if the keys are few and the rows many.
 
@@ -63,6 +72,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Columns,
     return salted.join(copies, [*on, "_salt"], how).select(*columns)
 
 
+def consult(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Columns) -> DataFrame:
+    """A ``lookup`` in a hand-kept table, which is worth measuring to spare ``rows`` a shuffle."""
+    return rows.join(F.broadcast(table), on, "left") if is_small(table) else lookup(rows, table, on, spread_by)
+
+
 def _pick(choose: Callable[[Column, Column], Column], rows: DataFrame, keys: list[str], order: Columns) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrisk.functions.text import has_text, term_key
-from newsrisk.operators.groups import lookup
+from newsrisk.operators.groups import consult
 from newsrisk.operators.terms import Dictionary, carried
 from newsrisk.schemas import POSITION
 
@@ -45,7 +45,7 @@ def normalize_locations(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     def with_places(rows: DataFrame, piece: Column, among: DataFrame, name: str) -> DataFrame:
         namesakes = F.collect_set(F.struct("state", "country")).alias(name)
         places = among.groupBy(F.col("term").alias("_term")).agg(namesakes)
-        return lookup(rows.withColumn("_term", term_key(piece)), places, ["_term"], POSITION).drop("_term")
+        return consult(rows.withColumn("_term", term_key(piece)), places, ["_term"], POSITION).drop("_term")
 
     first_piece = F.substring_index("location", ",", 1)
     last_piece = F.when(F.col("location").contains(","), F.substring_index("location", ",", -1))

@@ -4,27 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrisk.functions.text import term_key, tokens
-from newsrisk.operators.groups import lookup
-
-MAX_BROADCAST_BYTES = 32 * 2**20
+from newsrisk.operators.groups import MAX_BROADCAST_BYTES, is_small, lookup
 
 
 class Dictionary:
     """A table of entries that have a ``term`` of one or more words, and any further columns.
 
-    A repeated row counts once, but two spellings of one term both count. The table's size is measured once. Up to
-    ``max_broadcast_bytes`` it is broadcast, and tokens then never leave the task that made them; a larger one is
-    reached by salted joins.
+    A repeated row counts once, but two spellings of one term both count. A table that passes a size check is
+    broadcast, and tokens then never leave the task that made them; a larger one is reached by salted joins.
     """
 
     def __init__(self, entries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        key = term_key("term")
-        length = F.size(F.split(key, " "))
-        longest, size = entries.agg(F.max(length), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-        self._longest = longest or 1
-        self._is_small = (size or 0) <= max_broadcast_bytes
         self._fields = entries.columns
-        self._entries = entries.distinct().withColumns({"term": key, "_length": length})
+        self._is_small = is_small(entries, max_broadcast_bytes)
+        keyed = entries.distinct().withColumn("term", term_key("term"))
+        self._entries = keyed.withColumn("_length", F.size(F.split("term", " ")))
 
     def hits(self, rows: DataFrame, keys: list[str], text: Column | str) -> DataFrame:
         """One row for every entry and place where its tokens occur in a row's ``text``, overlaps included.
@@ -32,7 +26,7 @@ class Dictionary:
         ``entry`` is a struct of the entry's columns and ``position`` the index of its first token. Every input row,
         which ``keys`` must identify, gives at least one row, perhaps with a null ``entry``. Its other columns ride
         along at the first position only, and ``carried`` gets them back when grouping by ``keys``. That saves
-        joining the result to the input, and needs no shuffle if the input is partitioned by ``keys`` already.
+        joining the result to the input. The result is partitioned by ``keys``, at no cost if the input already is.
         """
         tokenized = rows.withColumn("_tokens", tokens(text))
         is_first = F.coalesce("position", F.lit(0)) == 0
@@ -40,14 +34,19 @@ class Dictionary:
             *(name if name in keys else F.when(is_first, F.col(name)).alias(name) for name in rows.columns),
             "position",
             "_head",
-            F.slice("_tokens", F.col("position") + 1, self._longest).alias("_ahead"),
+            "_tokens",
+            (F.col("position") + 1).alias("_start"),
         )
+        if not self._is_small:
+            # These rows will be shuffled, so each takes along only the tokens that a term can cover.
+            longest = self._entries.agg(F.max("_length")).scalar()
+            positions = positions.withColumns({"_tokens": F.slice("_tokens", "_start", longest), "_start": F.lit(1)})
         # Few tokens start a term, so phrases are built only for those, and only in the lengths that they can have.
         heads = self._entries.select(F.substring_index("term", " ", 1).alias("_head"), "_length").distinct()
         phrases = (
             self._join(positions, heads, ["_head"], keys)
             .where(F.col("_length").isNotNull() | is_first)
-            .withColumn("_phrase", F.array_join(F.slice("_ahead", 1, F.col("_length")), " "))
+            .withColumn("_phrase", F.array_join(F.slice("_tokens", "_start", "_length"), " "))
         )
         entry = F.struct(*self._fields).alias("entry")
         entries = self._entries.select(F.col("term").alias("_phrase"), "_length", entry)
@@ -55,6 +54,7 @@ class Dictionary:
             self._join(phrases, entries, ["_phrase", "_length"], keys)
             .where(F.col("entry").isNotNull() | is_first)
             .select(*rows.columns, "position", "entry")
+            .repartition(*keys)
         )
 
     def _join(self, rows: DataFrame, table: DataFrame, on: list[str], keys: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ def prepared_articles(raw_articles: DataFrame) -> DataFrame:
 
     Dropping the copies partitions the rows by article, and the term lookups that follow reuse that partitioning.
     """
-    articles = raw_articles.dropDuplicates(ARTICLE_KEY).withColumn("complete", is_complete())
+    articles = raw_articles.withColumn("complete", is_complete()).dropDuplicates(ARTICLE_KEY)
     return clean_articles(articles).withColumn("summary", lead_summary("body"))
 
 

@@ -127,14 +127,14 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents in one step, and return them as read back."""
-        self._write(FULL, rows)
-        return self.read()
+        return self._write(FULL, rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table."""
-        self._write(LOAD, self._merged(rows))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Merge ``rows`` into the table, and return this load alone as read back."""
+        load = self._write(LOAD, self._merged(rows))
         if self._is_worth_compacting():
             self.compact()
+        return load
 
     def compact(self) -> None:
         """Fold pending loads into one full version, so that reading is a plain scan again."""
@@ -153,9 +153,10 @@ class Table:
             raise ValueError(f"{self.versions.path} must be opened with its merge rule to hold several loads.")
         return self._merge(rows)
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
-        self.versions.add(kind, rows.write.parquet)
+    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
+        path = self.versions.add(kind, rows.write.parquet)
         self._schema = rows.schema
+        return self.spark.read.schema(self._schema).parquet(path)
 
 
 class DailyTable:

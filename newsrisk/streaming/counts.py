@@ -1,4 +1,4 @@
-"""Streams that keep daily counts current. Spark's state makes each row count once, however late it comes."""
+"""Streams that keep daily counts current. Each row counts once, however late it comes."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,31 +12,40 @@ from newsrisk.operators.evaluate import score_counts
 from newsrisk.operators.extract import is_complete
 from newsrisk.schemas import POSITION
 from newsrisk.sources.tables import Table
-from newsrisk.streaming.runner import CATCH_UP, Trigger, running_totals, start
+from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 
 
 def category_count_table(spark: SparkSession, output_path: str) -> Table:
-    """What ``start_category_counts`` keeps: ``articles`` per ``day`` and ``category``."""
-    return Table(spark, f"{output_path}/category_counts")
+    """What ``start_category_counts`` keeps: ``articles`` per ``day`` and ``category``. A count can only grow."""
+
+    def keep_highest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("day", "category").agg(F.max("articles").alias("articles"))
+
+    return Table(spark, f"{output_path}/category_counts", keep_highest)
 
 
 def start_category_counts(
     raw_articles: DataFrame, lexicon: DataFrame, output_path: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Count complete articles by the day they were fetched and their lexicon category. The state holds only ids."""
-    table = category_count_table(raw_articles.sparkSession, output_path)
-    summaries = (
-        raw_articles.where(is_complete())
-        .select("article_id", utc_day("fetched_at").alias("day"), lead_summary(clean("raw_body")).alias("summary"))
-        .dropDuplicates(["article_id"])
-    )
+    """Count complete articles by the day they were fetched and their lexicon category.
 
-    def handle(delivered: DataFrame, delivery: int) -> None:
-        keys = ["day", "category"]
-        increments = classify(delivered, ["article_id"], lexicon).groupBy(*keys).agg(F.count("*").alias("articles"))
-        table.replace(running_totals(table, increments, keys, delivery))
+    A narrow table remembers each article's category, and the days that a delivery touches are counted anew from it.
+    Dropping duplicates in the stream instead would send all copies of an article to one task.
+    """
+    spark = raw_articles.sparkSession
+    table = category_count_table(spark, output_path)
+    seen = Table(spark, f"{output_path}/seen", lambda articles: articles.dropDuplicates(["day", "article_id"]))
 
-    return start(summaries, handle, output_path, trigger)
+    def handle(delivered: DataFrame, _: int) -> None:
+        summaries = delivered.dropDuplicates(["article_id"]).select(
+            "article_id", utc_day("fetched_at").alias("day"), lead_summary(clean("raw_body")).alias("summary")
+        )
+        added = seen.upsert(classify(summaries, ["article_id"], lexicon).select("day", "article_id", "category"))
+        days = [row.day for row in added.select("day").distinct().collect()]
+        touched = seen.read().where(F.col("day").isin(days))
+        table.upsert(touched.groupBy("day", "category").agg(F.count("*").alias("articles")))
+
+    return start(raw_articles.where(is_complete()), handle, output_path, trigger)
 
 
 def accuracy_table(spark: SparkSession, output_path: str) -> Table:
@@ -44,10 +53,23 @@ def accuracy_table(spark: SparkSession, output_path: str) -> Table:
     return Table(spark, f"{output_path}/accuracy")
 
 
+def _running_totals(stored: Table, scores: DataFrame, delivery: int) -> DataFrame:
+    """The stored daily counts plus a delivery's. A day remembers its last ``delivery``, so a replay adds nothing."""
+    days = scores.groupBy("day").agg(*score_counts()).withColumn("delivery", F.lit(delivery).cast("long"))
+    if stored.exists():
+        before = stored.read().select(*days.columns)
+        days = before.unionByName(days.join(before, ["day", "delivery"], "left_anti"))
+    totals = (F.sum(name).alias(name) for name in ("scored", "correct"))
+    return days.groupBy("day").agg(*totals, F.max("delivery").alias("delivery"))
+
+
 def start_running_accuracy(
     events: DataFrame, truth: DataFrame, output_path: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Score each event when both it and its label have arrived, in either order and however far apart."""
+    """Score each event when both it and its label have arrived, in either order and however far apart.
+
+    The two streams wait for each other in Spark's join state, which positions spread evenly.
+    """
     table = accuracy_table(events.sparkSession, output_path)
     scores = (
         events.select(*POSITION, utc_day("written_at").alias("day"), "category")
@@ -56,7 +78,7 @@ def start_running_accuracy(
     )
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        days = running_totals(table, delivered.groupBy("day").agg(*score_counts()), ["day"], delivery)
+        days = _running_totals(table, delivered, delivery)
         # One row per calendar day, so a single window holds them all.
         so_far = Window.orderBy("day")
         accuracies = {

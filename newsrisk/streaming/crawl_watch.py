@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrisk.functions.dates import micros, time_slot
 from newsrisk.operators.crawl_reports import MIN_OUTAGE_FAILURES, OUTAGE_PAUSE, failure_spells, is_failure
 from newsrisk.operators.extract import is_ok
-from newsrisk.operators.groups import TIME_BLOCK, earliest, over_earlier_rows
+from newsrisk.operators.groups import TIME_BLOCK, earliest, lookup, over_earlier_rows
 from newsrisk.schemas import POSITION
+from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import Table, keep_all
-from newsrisk.streaming.runner import CATCH_UP, Trigger, cached, start
+from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 
 FETCH_DEADLINE = timedelta(hours=1)
 
@@ -35,31 +36,26 @@ def _history(spark: SparkSession, output_path: str) -> Table:
     return Table(spark, f"{output_path}/history", keep_all)
 
 
-def _with_neighbours(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
-    """Add to a delivery the rows of the history that have the URL of one of its rows and lie within ``reach``."""
+def _near(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
+    """A part of the history with every row that has the URL of a delivered row and lies within ``reach`` of it."""
     first, last = _time_span(delivered, "at")
     if first is None:
         return delivered
-    slot = time_slot("at", reach)
-    touched = delivered.select("url", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
     stretch = history.where(F.col("at").between(_instant(first - micros(reach)), _instant(last + micros(reach))))
-    neighbours = stretch.withColumn("slot", slot).join(touched, ["url", "slot"], "left_semi")
-    return delivered.unionByName(neighbours.drop("slot"))
+    before, own, after = (F.xxhash64("url", time_slot("at", reach) + step) for step in (-1, 0, 1))
+    touched = delivered.select(F.explode(F.array(before, own, after)).alias("slot")).distinct()
+    return lookup(stretch.withColumn("slot", own), touched, ["slot"], [*POSITION, "fetch_id"], "inner").drop("slot")
 
 
 def _delays(timeline: DataFrame, deadline: timedelta) -> DataFrame:
-    """Match each listing with its URL's next response, by walking back through both rather than pairing them."""
-    is_listing = F.col("fetch_id").isNull()
-    walked = over_earlier_rows(
-        timeline,
-        ["url"],
-        -time_slot("at", TIME_BLOCK),
-        [F.desc("at"), is_listing],
-        answer=(F.min, F.when(~is_listing, F.struct("at", "fetch_id"))),
-    )
+    """Match each listing with its URL's next response, by walking back through time rather than pairing them."""
+    moments = timeline.groupBy("url", "at").agg(F.min("fetch_id").alias("fetch_id"))
+    response = F.when(F.col("fetch_id").isNotNull(), F.struct("at", "fetch_id"))
+    walked = over_earlier_rows(moments, ["url"], -time_slot("at", TIME_BLOCK), [F.desc("at")], later=(F.min, response))
+    answers = walked.select("url", "at", F.coalesce(response, "later").alias("answer"))
     delay = F.unix_micros("answer.at") - F.unix_micros("at")
     in_time = F.coalesce(delay <= micros(deadline), F.lit(False))
-    return walked.where(is_listing).select(
+    return lookup(timeline.where(F.col("fetch_id").isNull()), answers, ["url", "at"], POSITION).select(
         *POSITION,
         F.when(in_time, F.col("answer.fetch_id")).alias("fetch_id"),
         F.when(in_time, delay / 1e6).alias("delay_s"),
@@ -88,10 +84,9 @@ def start_fetch_delays(
     )
 
     def handle(delivered: DataFrame, _: int) -> None:
-        with cached(delivered):
-            nearby = _with_neighbours(delivered, history.read(), deadline) if history.exists() else delivered
-            table.upsert(_delays(nearby, deadline))
-            history.upsert(delivered)
+        added = history.upsert(delivered.distinct())
+        nearby = materialize(_near(added, history.read(), deadline), "nearby")
+        table.upsert(_delays(nearby, deadline))
 
     return start(timeline, handle, output_path, trigger)
 
@@ -122,11 +117,11 @@ def start_host_outages(
     history, table = _history(spark, output_path), _spell_table(spark, output_path)
 
     def handle(delivered: DataFrame, _: int) -> None:
-        history.upsert(delivered)
+        added = history.upsert(delivered)
         failures = history.read().distinct()
         if not table.exists():
             table.replace(failure_spells(failures, pause))
-        elif (first_new := _time_span(delivered, "fetched_at")[0]) is not None:
+        elif (first_new := _time_span(added, "fetched_at")[0]) is not None:
             table.replace(_updated_spells(table.read(), failures, first_new, pause))
 
     failed = responses.where(is_failure()).select("host", "url", "fetched_at", "fetch_id")

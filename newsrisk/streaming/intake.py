@@ -9,9 +9,10 @@ from newsrisk.operators.groups import latest
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import RESPONSE_ORDER
-from newsrisk.sources.tables import Table
+from newsrisk.sources.folders import materialize
+from newsrisk.sources.tables import Table, side_by_side
 from newsrisk.sources.workbooks import SHEET_KEY, UPLOAD_ORDER, read_sheets, unusable_files, workbook_files
-from newsrisk.streaming.runner import CATCH_UP, Trigger, cached, start
+from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 
 
 def sheet_table(spark: SparkSession, output_path: str) -> Table:
@@ -40,9 +41,8 @@ def start_workbook_inbox(
     table, quarantine = sheet_table(spark, output_path), quarantine_table(spark, output_path)
 
     def handle(uploads: DataFrame, _: int) -> None:
-        with cached(read_sheets(uploads)) as sheets:
-            table.upsert(sheets)
-            quarantine.upsert(unusable_files(sheets))
+        sheets = materialize(read_sheets(uploads), "sheets")
+        side_by_side(spark, lambda: table.upsert(sheets), lambda: quarantine.upsert(unusable_files(sheets)))
 
     return start(workbook_files(spark.readStream, inbox), handle, output_path, trigger)
 

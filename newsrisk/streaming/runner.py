@@ -9,12 +9,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from newsrisk.sources.tables import Table
-
 Handle = Callable[[DataFrame, int], None]
 # Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "5 minutes"}``.
 Trigger = Mapping[str, Any]
@@ -54,25 +51,3 @@ def start(stream: DataFrame, handle: Handle, output_path: str, trigger: Trigger)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_path}/checkpoint")
     with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.trigger(**trigger).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a delivery's rows while they are used more than once. Lost parts are simply computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def running_totals(stored: Table, increments: DataFrame, keys: list[str], delivery: int) -> DataFrame:
-    """The ``stored`` counts per key plus a delivery's ``increments``.
-
-    Each total remembers the last ``delivery`` that it includes, so a replayed one is not added again.
-    """
-    counts = [name for name in increments.columns if name not in keys]
-    rows = increments.withColumn("delivery", F.lit(delivery).cast("long"))
-    if stored.exists():
-        before = stored.read().select(*rows.columns)
-        rows = before.unionByName(rows.join(before, [*keys, "delivery"], "left_anti"))
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts), F.max("delivery").alias("delivery"))

@@ -14,7 +14,9 @@ from tests.stand_ins import Notes
 @pytest.fixture(scope="session")
 def spark():
     overrides = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # The tests are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
