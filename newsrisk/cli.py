@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -11,17 +12,18 @@ from pyspark.sql import SparkSession
 
 from newsrisk.functions.selectors import PROFILES
 from newsrisk.operators.completion import HostedModel, Model, RecordedModel, StoredModel, reply_store
-from newsrisk.operators.fetch import Crawl, RecordedCrawl
+from newsrisk.operators.fetch import MODEL_ERROR, PAGE_FAILURES, Crawl, RecordedCrawl
 from newsrisk.operators.live_crawl import LiveCrawl
 from newsrisk.plans.briefs import write_briefs
 from newsrisk.plans.enrichers import ModelEnricher, OfflineEnricher
-from newsrisk.plans.evaluated_run import run_workbooks
+from newsrisk.plans.evaluated_run import Evaluation, evaluate, run_workbooks
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.queries.catalog import all_queries
-from newsrisk.schemas import FETCH_LOG, LEXICON, MODEL_CALLS, SchemaError
+from newsrisk.schemas import CATEGORY_ROWS, FETCH_LOG, LEXICON, LINKS, MODEL_CALLS, SchemaError
 from newsrisk.session import build_session
 from newsrisk.sources.clients import MODEL_KEY_VARIABLE, HttpModelClient
+from newsrisk.sources.link_files import read_link_files
 from newsrisk.sources.result_workbooks import current_export
 from newsrisk.sources.tables import read_parquet
 
@@ -51,21 +53,39 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> LinkJob:
     return LinkJob(_crawl(spark, options), enricher, profile)
 
 
-def _run(options: argparse.Namespace) -> None:
-    """From link and truth workbooks to scored result workbooks."""
-    spark = build_session()
+def _work(spark: SparkSession, options: argparse.Namespace) -> WorkFolder:
     work = WorkFolder(spark, options.work, options.stop_after)
-    print(f"Work folder: {work.path}")
-    evaluation = run_workbooks(spark, _job(spark, options), options.links, options.truth, options.output, work)
+    print("Work folder:", work.path)
+    return work
+
+
+def _print_accuracy(evaluation: Evaluation) -> None:
     totals = evaluation.accuracy.first()
     print(f"{totals.events} events, {totals.scored} scored, category accuracy {totals.accuracy_pct:.2f}%")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """From link and truth workbooks to scored result workbooks."""
+    spark = build_session()
+    job, work = _job(spark, options), _work(spark, options)
+    _print_accuracy(run_workbooks(spark, job, options.links, options.truth, options.output, work))
     print("Workbooks:", current_export(spark, f"{options.output}/workbooks"))
 
 
+def _run_table(options: argparse.Namespace) -> None:
+    """From a table of links to a table of events, for lists too long for workbooks."""
+    spark = build_session()
+    links = read_link_files(spark, options.links) if options.csv else read_parquet(spark, options.links, LINKS)
+    no_truth = spark.createDataFrame([], CATEGORY_ROWS)
+    truth = read_parquet(spark, options.truth, CATEGORY_ROWS) if options.truth else no_truth
+    _print_accuracy(evaluate(_job(spark, options).run(links, options.output, _work(spark, options)), truth))
+
+
 def _retry(options: argparse.Namespace) -> None:
     """Give the failed pages of a finished run more tries, and add the recovered links to its events."""
     spark = build_session()
-    outcomes = _job(spark, options).retry_rejects(RunOutput(spark, options.output), WorkFolder(spark, options.work))
+    output, work = RunOutput(spark, options.output), _work(spark, options)
+    outcomes = _job(spark, options).retry_rejects(output, work, options.reasons)
     print(f"{outcomes.where('reject_reason IS NULL').count()} of {outcomes.count()} links recovered")
 
 
@@ -93,55 +113,72 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
-def _add_model_options(command: argparse.ArgumentParser, offline: bool) -> None:
-    command.add_argument("--output", required=True, help="the run's output folder")
-    command.add_argument("--work", help="folder for finished stages; give the same one to continue a stopped run")
-    source = command.add_mutually_exclusive_group(required=True)
+def _model_options(offline: bool) -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--output", required=True, help="the run's output folder")
+    shared.add_argument("--work", help="folder for finished stages; give the same one to continue a stopped run")
+    source = shared.add_mutually_exclusive_group(required=True)
     source.add_argument(
         "--model", nargs=2, metavar=("URL", "NAME"), help=f"ask a hosted model, with the key in ${MODEL_KEY_VARIABLE}"
     )
     source.add_argument("--model-calls", help="replay this call log")
     if offline:
         source.add_argument("--dictionaries", help="use no model, but this folder's gazetteer, lexicon and priors")
-    command.add_argument("--reply-store", help="table of replies to reuse and add to")
-    command.add_argument("--requests-per-second", type=float, help="limit for the hosted model, over all tasks")
+    shared.add_argument("--reply-store", help="table of replies to reuse and add to")
+    shared.add_argument("--requests-per-second", type=float, help="limit for the hosted model, over all tasks")
+    return shared
 
 
-def _add_page_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--fetch-log", help="replay this fetch log instead of fetching from the sites")
-    command.add_argument("--used-tries", type=int, default=0, help="responses per URL to skip in the fetch log")
-    command.add_argument("--lanes-per-host", type=int, default=LiveCrawl.lanes_per_host, help="parallel requests")
-    command.add_argument("--profile", choices=PROFILES, default="extended", help="selector rules")
-    command.add_argument("--close-paragraphs", action="store_true", help="end an unclosed paragraph at the next one")
+def _job_options() -> argparse.ArgumentParser:
+    shared = _model_options(offline=True)
+    shared.add_argument("--fetch-log", help="replay this fetch log instead of fetching from the sites")
+    shared.add_argument("--used-tries", type=int, default=0, help="responses per URL to skip in the fetch log")
+    shared.add_argument("--lanes-per-host", type=int, default=LiveCrawl.lanes_per_host, help="parallel requests")
+    shared.add_argument("--profile", choices=PROFILES, default="extended", help="selector rules")
+    shared.add_argument("--close-paragraphs", action="store_true", help="end an unclosed paragraph at the next one")
+    shared.add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="stage to halt at")
+    return shared
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsrisk", description=__doc__)
-    subparsers = parser.add_subparsers(required=True)
-    commands = {}
-    for name, action in {"run": _run, "retry": _retry, "briefs": _briefs, "query": _query, "list": _list}.items():
-        commands[name] = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
-        commands[name].set_defaults(action=action)
-
-    commands["run"].add_argument("--links", required=True, help="workbook with a Links column, or a folder of them")
-    commands["run"].add_argument("--truth", help="workbook with a Category column, or a folder of them")
-    commands["run"].add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="stage to halt at")
-    for name in ("run", "retry"):
-        _add_model_options(commands[name], offline=True)
-        _add_page_options(commands[name])
-
-    commands["briefs"].add_argument("--lexicon", required=True, help="the lexicon, which names the supply chains")
-    _add_model_options(commands["briefs"], offline=False)
-
-    commands["query"].add_argument("name", choices=all_queries(), metavar="NAME", help="one of those that list shows")
-    commands["query"].add_argument("--data", required=True, help="folder of the input tables")
-    commands["query"].add_argument("--output", help="new folder to write Parquet to, instead of showing some rows")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    run = command("run", _run, _job_options())
+    run.add_argument("--links", required=True, help="workbook with a Links column, or a folder of them")
+    run.add_argument("--truth", help="workbook with a Category column, or a folder of them")
+
+    run_table = command("run-table", _run_table, _job_options())
+    run_table.add_argument("--links", required=True, help="Parquet table with batch_id, row_idx and url")
+    run_table.add_argument("--csv", action="store_true", help="the links are CSV files, which also have listed_at")
+    run_table.add_argument("--truth", help="Parquet table with batch_id, row_idx and true_category")
+
+    retry = command("retry", _retry, _job_options())
+    reasons = [*PAGE_FAILURES, MODEL_ERROR]
+    retry.add_argument("--reasons", nargs="+", choices=reasons, default=PAGE_FAILURES, help="the rejects to retry")
+
+    briefs = command("briefs", _briefs, _model_options(offline=False))
+    briefs.add_argument("--lexicon", required=True, help="the lexicon, which names the supply chains")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those that list shows")
+    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="new folder to write Parquet to, instead of showing some rows")
+
+    command("list", _list)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("newsrisk").setLevel(logging.INFO)
     try:
         options.action(options)
     except RunStopped as stop:

@@ -48,7 +48,7 @@ TEMPLATES = {
         "Which one of these supply-chain areas does the event below affect most?\n"
         + _menu(AREAS, _AREA_GUIDE)
         + "\nThe event's first line is its category and the rest is its summary. If it reports several things, "
-        "judge the one that bears most on a supply chain.\n\nEvent:\n{input}\n\n"
+        "take the one that bears most on a supply chain.\n\nEvent:\n{input}\n\n"
         "Answer on one line as 'supply_chain_impact: <area>, reason_for_impact: <reason>'."
     ),
     "brief": (

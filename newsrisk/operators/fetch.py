@@ -18,6 +18,7 @@ from newsrisk.schemas import POSITION, RESPONSE_ORDER
 
 # Why a link gives no event, in the order in which the reasons are tested.
 FETCH_ERROR, BAD_STATUS, NO_TITLE, NO_BODY = "fetch_error", "bad_status", "no_title", "no_body"
+PAGE_FAILURES = (FETCH_ERROR, BAD_STATUS, NO_TITLE, NO_BODY)
 MODEL_ERROR = "model_error"
 
 

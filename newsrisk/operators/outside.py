@@ -2,6 +2,7 @@
 
 import math
 import random
+import secrets
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -38,7 +39,7 @@ def no_pause() -> None:
 
 def fresh_ids(count: int) -> range:
     """Ascending log ids for the tries of one request, drawn at random so that tasks need not agree on them."""
-    first = random.SystemRandom().randrange(2**63 - count)
+    first = secrets.randbelow(2**63 - count)
     return range(first, first + count)
 
 

@@ -63,4 +63,5 @@ class Dictionary:
 
 def carried(rows: DataFrame, keys: list[str]) -> list[Column]:
     """The aggregates that restore the other columns of ``rows`` from ``Dictionary.hits(rows, keys, ...)``."""
-    return [F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in keys]
+    # Unlike first, collect_list doesn't copy the value that it holds for every further row of the group.
+    return [F.get(F.collect_list(name), 0).alias(name) for name in rows.columns if name not in keys]

@@ -1,6 +1,6 @@
 """The central job: from a table of links to a table of events and a table of rejected links."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.functions.text import BOILERPLATE
 from newsrisk.operators.extract import clean_articles
-from newsrisk.operators.fetch import MODEL_ERROR, Crawl, copy_to_links, distinct_urls, fetch_articles
+from newsrisk.operators.fetch import PAGE_FAILURES, Crawl, copy_to_links, distinct_urls, fetch_articles
 from newsrisk.plans.enrichers import Enricher
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import LINKS, POSITION, RESULT_COLUMNS, require_schema
@@ -88,16 +88,18 @@ class LinkJob:
         output.write(self.outcomes(links, work), work, Table.replace)
         return output
 
-    def retry_rejects(self, output: RunOutput, work: WorkFolder | None = None) -> DataFrame:
-        """Fetch again the links of ``output`` whose page failed, and move the recovered ones into its events.
+    def retry_rejects(
+        self, output: RunOutput, work: WorkFolder | None = None, reasons: Sequence[str] = PAGE_FAILURES
+    ) -> DataFrame:
+        """Run again the links of ``output`` that were rejected for ``reasons``, and move recovered ones to its events.
 
         Returns the new outcomes, with the earlier reason as ``first_reason``. A link for which there was no new try
         keeps that reason.
         """
         work = work or WorkFolder(output.spark)
         rejects = output.rejects.read()
-        failed_pages = rejects.where(F.col("reject_reason") != MODEL_ERROR)
-        retried = work.keep("retried", lambda: failed_pages.withColumnRenamed("reject_reason", "first_reason"))
+        chosen = rejects.where(F.col("reject_reason").isin(*reasons))
+        retried = work.keep("retried", lambda: chosen.withColumnRenamed("reject_reason", "first_reason"))
         reason = F.when(F.col("attempts") == 0, F.col("first_reason")).otherwise(F.col("reject_reason"))
         outcomes = work.keep(
             "outcomes",

@@ -12,7 +12,7 @@ def train_and_predict(rows: DataFrame, keys: list[str], classifier: Classifier,
     """Learn from the rows whose ``split`` is "train", and return a prediction for every row.
 
     The output folder gets the tables ``model``, ``predictions`` and ``accuracy``; the row for "test" in the last is
-    the figure to judge the model by. Predictions come from the model as saved, so a later job that loads it gives
+    the figure to rate the model by. Predictions come from the model as saved, so a later job that loads it gives
     the same ones.
     """
     spark = rows.sparkSession

@@ -1,5 +1,7 @@
 """The work folder, which lets a stopped run carry on where it was."""
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsrisk.sources.folders import Folder, scratch_folder
 from newsrisk.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class RunStopped(Exception):
     """The run has reached the stage after which it was asked to stop."""
@@ -28,7 +32,14 @@ class WorkFolder:
     def keep(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's rows, built and written unless an earlier start has done so."""
         table = Table(self.spark, f"{self.path}/{stage}")
-        rows = table.read() if table.exists() else table.replace(build())
+        if table.exists():
+            rows = table.read()
+            _log.info("%s: kept from an earlier start", stage)
+        else:
+            started = time.monotonic()
+            rows = table.replace(build())
+            if _log.isEnabledFor(logging.INFO):
+                _log.info("%s: %d rows after %.1f s", stage, rows.count(), time.monotonic() - started)
         if stage == self._stop_after:
             raise RunStopped(f"Stopped after {stage}; start again with the work folder {self.path} to continue.")
         return rows

@@ -1,4 +1,8 @@
-"""Schemas of the input tables and the column groups that jobs share."""
+"""Schemas of the input tables and the column groups that jobs share.
+
+Ids, positions and times are never null, and a position occurs once per table. The two logs and ``raw_articles`` may
+hold a row several times and in any order. Nothing else is taken for granted about the values.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -30,12 +34,17 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+# The least that a run needs.
 LINKS = struct_of(batch_id=LONG, row_idx=LONG, url=STRING)
+# Link sheets that have been loaded, with URLs as people typed them.
 LINK_ROWS = struct_of(batch_id=LONG, row_idx=LONG, url=STRING, listed_at=TIMESTAMP)
+# Hand-made categories, by the position of their link.
 CATEGORY_ROWS = struct_of(batch_id=LONG, row_idx=LONG, true_category=STRING)
+# Uploaded xlsx files. ``kind`` is "links" or "truth".
 WORKBOOK_FILES = struct_of(
     file_id=LONG, batch_id=LONG, kind=STRING, file_name=STRING, uploaded_at=TIMESTAMP, content=BinaryType()
 )
+# One row per try at a URL. ``status`` is null after an exception, which ``error`` describes.
 FETCH_LOG = struct_of(
     fetch_id=LONG,
     url=STRING,
@@ -47,7 +56,9 @@ FETCH_LOG = struct_of(
     redirect_to=STRING,
     html=STRING,
 )
+# Pages from elsewhere, without a history.
 PAGES = struct_of(page_id=LONG, url=STRING, html=STRING)
+# Extracted but uncleaned articles, some of them with a hand-made category.
 RAW_ARTICLES = struct_of(
     article_id=LONG,
     url=STRING,
@@ -57,6 +68,7 @@ RAW_ARTICLES = struct_of(
     raw_body=STRING,
     true_category=STRING,
 )
+# One row per request to the model. ``input_sha256`` is the hash of the input without the prompt's wording.
 MODEL_CALLS = struct_of(
     call_id=LONG,
     task=STRING,
@@ -67,10 +79,15 @@ MODEL_CALLS = struct_of(
     choices=ArrayType(struct_of(text=STRING, finish_reason=STRING)),
     token_usage=struct_of(prompt_tokens=INT, completion_tokens=INT),
 )
+# The archive of events that earlier runs wrote.
 PAST_EVENTS = struct_of(batch_id=LONG, row_idx=LONG, written_at=TIMESTAMP, **dict.fromkeys(RESULT_COLUMNS, STRING))
+# Names of cities, states and countries. ``state`` is null for a country.
 GAZETTEER = struct_of(place_name=STRING, state=STRING, country=STRING)
+# Weighted terms that point to a label of the ``kind`` "category", "area" or "chain".
 LEXICON = struct_of(term=STRING, kind=STRING, label=STRING, weight=INT)
+# The head start that a category gives an impact area.
 IMPACT_PRIORS = struct_of(category=STRING, area=STRING, weight=INT)
+# Selector rules for the ``field`` "title" or "body" of one site, tried by ascending priority.
 SITE_RULES = struct_of(
     rule_id=LONG,
     host=STRING,

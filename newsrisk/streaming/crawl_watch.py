@@ -22,38 +22,34 @@ from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 FETCH_DEADLINE = timedelta(hours=1)
 
 
-def _time_span(rows: DataFrame, time: str) -> tuple[int, int] | tuple[None, None]:
-    """The first and last ``time`` in microseconds."""
-    return tuple(rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
-
+def _history(spark: SparkSession, output_path: str) -> Table:
+    """All rows delivered so far, those of a replayed delivery twice.
 
-def _instant(microseconds: int) -> Column:
-    return F.timestamp_micros(F.lit(microseconds))
+    Their time ``at`` is in microseconds, because Parquet can skip files on numbers whatever the session's settings.
+    """
+    return Table(spark, f"{output_path}/history", keep_all)
 
 
-def _history(spark: SparkSession, output_path: str) -> Table:
-    """All rows delivered so far. A replayed delivery is in it twice."""
-    return Table(spark, f"{output_path}/history", keep_all)
+def _slot(width: timedelta) -> Column:
+    return time_slot(F.timestamp_micros("at"), width)
 
 
 def _near(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
     """A part of the history with every row that has the URL of a delivered row and lies within ``reach`` of it."""
-    first, last = _time_span(delivered, "at")
-    if first is None:
-        return delivered
-    stretch = history.where(F.col("at").between(_instant(first - micros(reach)), _instant(last + micros(reach))))
-    before, own, after = (F.xxhash64("url", time_slot("at", reach) + step) for step in (-1, 0, 1))
+    first, last = delivered.agg(F.min("at") - micros(reach), F.max("at") + micros(reach)).first()
+    before, own, after = (F.xxhash64("url", _slot(reach) + step) for step in (-1, 0, 1))
     touched = delivered.select(F.explode(F.array(before, own, after)).alias("slot")).distinct()
-    return lookup(stretch.withColumn("slot", own), touched, ["slot"], [*POSITION, "fetch_id"], "inner").drop("slot")
+    stretch = history.where(F.col("at").between(first, last)).withColumn("slot", own)
+    return lookup(stretch, touched, ["slot"], [*POSITION, "fetch_id"], how="inner").drop("slot")
 
 
 def _delays(timeline: DataFrame, deadline: timedelta) -> DataFrame:
     """Match each listing with its URL's next response, by walking back through time rather than pairing them."""
     moments = timeline.groupBy("url", "at").agg(F.min("fetch_id").alias("fetch_id"))
     response = F.when(F.col("fetch_id").isNotNull(), F.struct("at", "fetch_id"))
-    walked = over_earlier_rows(moments, ["url"], -time_slot("at", TIME_BLOCK), [F.desc("at")], later=(F.min, response))
+    walked = over_earlier_rows(moments, ["url"], -_slot(TIME_BLOCK), [F.desc("at")], later=(F.min, response))
     answers = walked.select("url", "at", F.coalesce(response, "later").alias("answer"))
-    delay = F.unix_micros("answer.at") - F.unix_micros("at")
+    delay = F.col("answer.at") - F.col("at")
     in_time = F.coalesce(delay <= micros(deadline), F.lit(False))
     return lookup(timeline.where(F.col("fetch_id").isNull()), answers, ["url", "at"], POSITION).select(
         *POSITION,
@@ -79,16 +75,15 @@ def start_fetch_delays(
     """Find each link's first status 200 within ``deadline`` of its listing. A late row can only improve a match."""
     spark = links.sparkSession
     history, table = _history(spark, output_path), delay_table(spark, output_path)
-    timeline = links.select("url", F.col("listed_at").alias("at"), *POSITION).unionByName(
-        responses.where(is_ok()).select("url", F.col("fetched_at").alias("at"), "fetch_id"), allowMissingColumns=True
-    )
+    listings = links.select("url", F.unix_micros("listed_at").alias("at"), *POSITION)
+    pages = responses.where(is_ok()).select("url", F.unix_micros("fetched_at").alias("at"), "fetch_id")
 
     def handle(delivered: DataFrame, _: int) -> None:
         added = history.upsert(delivered.distinct())
         nearby = materialize(_near(added, history.read(), deadline), "nearby")
         table.upsert(_delays(nearby, deadline))
 
-    return start(timeline, handle, output_path, trigger)
+    return start(listings.unionByName(pages, allowMissingColumns=True), handle, output_path, trigger)
 
 
 def _spell_table(spark: SparkSession, output_path: str) -> Table:
@@ -102,10 +97,9 @@ def read_outages(spark: SparkSession, output_path: str, min_failures: int = MIN_
 
 def _updated_spells(stored: DataFrame, failures: DataFrame, first_new: int, pause: timedelta) -> DataFrame:
     """Redo the spells that a failure at ``first_new`` or later can reach, and keep the others."""
-    is_open = F.col("ended_at") > _instant(first_new - micros(pause))
-    reopened, _ = _time_span(stored.where(is_open), "started_at")
-    since = first_new if reopened is None else min(first_new, reopened)
-    redone = failure_spells(failures.where(F.col("fetched_at") >= _instant(since)), pause)
+    is_open = F.unix_micros("ended_at") > first_new - micros(pause)
+    (since,) = stored.where(is_open).agg(F.least(F.min(F.unix_micros("started_at")), F.lit(first_new))).first()
+    redone = failure_spells(failures.where(F.col("at") >= since), pause)
     return stored.where(~is_open).unionByName(redone.where(is_open))
 
 
@@ -121,8 +115,8 @@ def start_host_outages(
         failures = history.read().distinct()
         if not table.exists():
             table.replace(failure_spells(failures, pause))
-        elif (first_new := _time_span(added, "fetched_at")[0]) is not None:
+        elif (first_new := added.agg(F.min("at")).first()[0]) is not None:
             table.replace(_updated_spells(table.read(), failures, first_new, pause))
 
     failed = responses.where(is_failure()).select("host", "url", "fetched_at", "fetch_id")
-    return start(failed, handle, output_path, trigger)
+    return start(failed.withColumn("at", F.unix_micros("fetched_at")), handle, output_path, trigger)

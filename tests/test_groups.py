@@ -1,6 +1,7 @@
 """The skew-proof building blocks give what the plain forms give, and do spread a common key."""
 
 import random
+import time
 from datetime import timedelta
 from fractions import Fraction
 
@@ -9,9 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from newsrisk.operators import groups
+from newsrisk.operators.classify import classify
 from newsrisk.operators.crawl_reports import resolve_redirects
 from newsrisk.operators.terms import Dictionary
-from newsrisk.schemas import FETCH_LOG
+from newsrisk.schemas import FETCH_LOG, LEXICON
 from newsrisk.sources.folders import materialize
 from tests.helpers import at, frame, plan_of, settings, tuples
 from tests.made_up import response
@@ -89,6 +91,14 @@ def test_dictionary_finds_overlapping_hits_whatever_its_size(spark, no_broadcast
     ]
 
 
+def test_a_huge_text_full_of_hits_takes_linear_time(spark):
+    texts = spark.range(1).withColumn("summary", F.repeat(F.lit("port "), F.col("id").cast("int") + 400_000))
+    started = time.perf_counter()
+    classified = classify(texts, ["id"], frame(spark, LEXICON, [("port", "category", "Transport", 1)]))
+    assert tuples(classified, F.length("summary"), "score") == [(2_000_000, 400_000)]
+    assert time.perf_counter() - started < 60
+
+
 def test_long_redirect_chains_and_loops(spark):
     moves = {f"chain{n}": f"chain{n + 1}" for n in range(40)} | {f"ring{n}": f"ring{(n + 1) % 5}" for n in range(5)}
     moves |= {"self": "self", "into-ring": "ring0"}

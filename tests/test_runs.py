@@ -111,13 +111,19 @@ def test_command_line_run(spark, recorded, tmp_path, capsys):
     assert exported == [(n, "two", "Trade") if n == 3 else (n, "one", "Others") for n in range(5)]
 
 
-def test_command_line_retry_and_briefs(spark, recorded, tmp_path, capsys):
-    links, output_path = frame(spark, LINKS, [(1, 0, "late"), (1, 1, "gone")]), str(tmp_path / "output")
-    recorded_job(spark, recorded).run(links, output_path)
-    common = ["--output", output_path, "--model-calls", f"{recorded}/model_calls.parquet"]
-    assert main(["retry", *common, "--fetch-log", f"{recorded}/fetch_log.parquet", "--used-tries", "3"]) == 0
-    assert main(["briefs", *common, "--lexicon", f"{recorded}/lexicon.parquet"]) == 0
-    assert capsys.readouterr().out.splitlines() == ["1 of 2 links recovered", "0 of 1 briefs written"]
+def test_command_line_table_run_retry_and_briefs(spark, recorded, tmp_path, capsys, caplog):
+    frame(spark, LINKS, [(1, 0, "late"), (1, 1, "gone")]).write.parquet(f"{tmp_path}/links")
+    model = ["--output", f"{tmp_path}/output", "--model-calls", f"{recorded}/model_calls.parquet"]
+    job = [*model, "--fetch-log", f"{recorded}/fetch_log.parquet"]
+    steps = {
+        "0 events, 0 scored": ["run-table", *job, "--links", f"{tmp_path}/links"],
+        "1 of 2 links recovered": ["retry", *job, "--used-tries", "3"],
+        "0 of 1 briefs written": ["briefs", *model, "--lexicon", f"{recorded}/lexicon.parquet"],
+    }
+    for message, arguments in steps.items():
+        assert main(arguments) == 0
+        assert message in capsys.readouterr().out
+    assert "pages: 2 rows" in caplog.text
 
 
 def test_command_line_queries(spark, recorded, tmp_path, capsys):
