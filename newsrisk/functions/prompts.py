@@ -1,11 +1,10 @@
 """What the text model is asked, and how a question is identified."""
 
-from string import Formatter
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsrisk.functions.labels import AREAS, CATEGORIES
+from newsrisk.functions.text import fill
 
 _CATEGORY_GUIDE = (
     "goods or people being carried by sea, air, rail, road or pipeline, and the infrastructure that carries them",
@@ -62,16 +61,6 @@ _BRIEF_INPUT = (
 )
 
 
-def fill(template: str, **values: Column) -> Column:
-    """Put columns into the ``{name}`` slots of a template, whole and unchanged. Null counts as empty."""
-    pieces = []
-    for wording, slot, _, _ in Formatter().parse(template):
-        pieces.append(F.lit(wording))
-        if slot:
-            pieces.append(values[slot])
-    return F.concat_ws("", *pieces)
-
-
 def input_key(text: Column | str) -> Column:
     """The key under which replies to an input are stored. It leaves out the wording, which may then be edited."""
     return F.sha2(text, 256)

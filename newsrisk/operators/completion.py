@@ -10,8 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrisk.functions.prompts import TEMPLATES, fill, input_key
+from newsrisk.functions.prompts import TEMPLATES, input_key
 from newsrisk.functions.replies import is_truncated, is_usable_call, reply_text
+from newsrisk.functions.text import fill
 from newsrisk.operators import outside
 from newsrisk.operators.groups import earliest, prefilter
 from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer

@@ -16,6 +16,8 @@ from newsrisk.functions.dates import micros, time_slot
 from newsrisk.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# With several salts per task, those of one key fall evenly on the tasks.
+_SALTS_PER_TASK = 4
 
 # Ordered scans over time are cut into blocks of this length.
 TIME_BLOCK = timedelta(minutes=10)
@@ -28,10 +30,10 @@ Columns = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 
 
-def _salt_count(rows: DataFrame) -> int:
-    """Enough salts to spread one key evenly over all tasks of a shuffle."""
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session is set up to spread a shuffle over."""
     spark = rows.sparkSession
-    return 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
@@ -67,7 +69,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Columns,
     columns = [*rows.columns, *(name for name in table.columns if name not in on)]
     if is_broadcastable(table):
         return rows.join(table, on, how).select(*columns)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(rows))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_TASK * task_count(rows))))
     copies = salted.select(*on, "_salt").distinct().join(table, on)
     return salted.join(copies, [*on, "_salt"], how).select(*columns)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrisk.functions.prompts import TEMPLATES, brief_input, fill, input_key
+from newsrisk.functions.prompts import TEMPLATES, brief_input, input_key
+from newsrisk.functions.text import fill
 from newsrisk.operators.classify import CHAIN_KIND, tag_supply_chains
 from newsrisk.operators.completion import Model, render_prompts
 from newsrisk.operators.groups import lookup

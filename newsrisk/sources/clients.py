@@ -1,6 +1,8 @@
 """Clients for web sites and hosted text models. Any callable of the same shape can take their place."""
 
 import os
+import re
+import time
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
@@ -8,6 +10,8 @@ from newsrisk import __version__
 
 MODEL_KEY_VARIABLE = "NEWSRISK_MODEL_KEY"
 
+_CHARSET = re.compile(r"""charset=["']?([\w-]+)""", re.ASCII | re.IGNORECASE)
+
 
 class Response(NamedTuple):
     """What a site answered."""
@@ -64,6 +68,15 @@ def _http_session() -> Any:
     return session
 
 
+def _decoded(content: bytes, content_type: str) -> str:
+    """Decode a page by the charset in its header or else near its start, and otherwise as UTF-8."""
+    declared = _CHARSET.search(f"{content_type} {content[:2048].decode('latin-1')}")
+    try:
+        return content.decode(declared[1] if declared else "utf-8", errors="replace")
+    except LookupError:
+        return content.decode(errors="replace")
+
+
 class HttpTransport:
     """Plain GET requests over pooled connections, following redirects."""
 
@@ -72,10 +85,14 @@ class HttpTransport:
         self._timeout_s = timeout_s
 
     def __call__(self, url: str) -> Response:
-        response = self.session.get(url, timeout=self._timeout_s)
-        if "charset" not in response.headers.get("Content-Type", "").lower():
-            response.encoding = response.apparent_encoding
-        return Response(response.status_code, response.text)
+        deadline, chunks = time.monotonic() + self._timeout_s, []
+        with self.session.get(url, timeout=self._timeout_s, stream=True) as response:
+            # The socket's timeout only ends silence; a response that never stops coming needs a deadline.
+            for chunk in response.iter_content(2**14):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"The page was not complete after {self._timeout_s} s.")
+                chunks.append(chunk)
+        return Response(response.status_code, _decoded(b"".join(chunks), response.headers.get("Content-Type", "")))
 
 
 class HttpModelClient:

@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsrisk.operators.groups import ALL_ROWS, over_earlier_rows
+from newsrisk.functions.text import fill
+from newsrisk.operators.groups import ALL_ROWS, over_earlier_rows, task_count
 from newsrisk.schemas import LONG, POSITION, RESULT_COLUMNS, STRING, struct_of
 from newsrisk.sources import xlsx
 from newsrisk.sources.folders import Folder, new_file
@@ -24,18 +25,29 @@ _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 # Inline strings stay text even if they look like a number or a formula.
-_CELL = '<c r="%s%s" t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
-_ROW = '<row r="%s">%s</row>'
-_HEADER = _ROW % (1, "".join(_CELL % (letter, 1, name) for name, letter in _LETTERS.items()))
+_CELL = '<c r="{letter}{number}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+_ROW = '<row r="{number}">{cells}</row>'
+_HEADER = _ROW.format(
+    number=1, cells="".join(_CELL.format(letter=letter, number=1, text=name) for name, letter in _LETTERS.items())
+)
 
 
-def _cell_xml(name: str, row_number: Column) -> Column:
-    text = F.substring(F.regexp_replace(name, _FORBIDDEN_IN_XML, ""), 1, xlsx.MAX_CELL_CHARACTERS)
+def _escaped(value: Column) -> Column:
+    """A text as a cell can hold it, ready to stand in XML."""
+    text = F.substring(F.regexp_replace(value, _FORBIDDEN_IN_XML, ""), 1, xlsx.MAX_CELL_CHARACTERS)
     # Readers take "_x0041_" for a character code unless its first underscore is written as one.
     text = F.regexp_replace(text, r"_(?=x\p{XDigit}{4}_)", "_x005F_")
     for character, escape in _XML_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.when(F.col(name) != "", F.format_string(_CELL, F.lit(_LETTERS[name]), row_number, text))
+    return text
+
+
+def _row_xml(number: Column) -> Column:
+    def cell(value: Column, letter: Column) -> Column:
+        return F.when(value != "", fill(_CELL, letter=letter, number=number, text=_escaped(value)))
+
+    cells = F.zip_with(F.array(*RESULT_COLUMNS), F.lit(list(_LETTERS.values())), cell)
+    return fill(_ROW, number=number, cells=F.array_join(cells, ""))
 
 
 def _sheet_xml(events: DataFrame, events_per_sheet: int) -> DataFrame:
@@ -48,9 +60,8 @@ def _sheet_xml(events: DataFrame, events_per_sheet: int) -> DataFrame:
         position=(F.sum, F.lit(1)),
     ).fillna(0, ["position"])
     in_sheet = F.col("position") % events_per_sheet
-    first, number = F.col("position") - in_sheet, in_sheet + 2
-    xml = F.format_string(_ROW, number, F.concat_ws("", *(_cell_xml(name, number) for name in RESULT_COLUMNS)))
-    return counted.select("batch_id", first.alias("first"), number.alias("number"), xml.alias("xml"))
+    placed = counted.withColumns({"first": F.col("position") - in_sheet, "number": in_sheet + 2})
+    return placed.select("batch_id", "first", "number", _row_xml(F.col("number")).alias("xml"))
 
 
 def _write_files(rows: DataFrame, path: str) -> None:
@@ -67,7 +78,9 @@ def _write_files(rows: DataFrame, path: str) -> None:
 
     sheet = ["batch_id", "first"]
     whole_sheet = Window.partitionBy(*sheet).orderBy("number").rowsBetween(*ALL_ROWS)
-    sized = rows.repartition(*sheet).withColumn("size", F.sum(F.octet_length("xml")).over(whole_sheet))
+    # Files cost time however small they are, so the number of tasks is not left to depend on the bytes.
+    by_sheet = rows.repartition(task_count(rows), *sheet)
+    sized = by_sheet.withColumn("size", F.sum(F.octet_length("xml")).over(whole_sheet))
     ordered = sized.sortWithinPartitions(*sheet, "number").select(*sheet, "size", "xml")
     ordered.mapInPandas(write, "name string").write.format("noop").mode("append").save()
 

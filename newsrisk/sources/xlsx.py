@@ -49,7 +49,7 @@ def write_sheet(stream: BinaryIO, rows_xml: Iterable[str], xml_bytes: int) -> No
     """Stream ``<row>`` elements of about ``xml_bytes`` in all into a workbook with one sheet."""
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as book:
         for name, xml in _FIXED_PARTS.items():
-            book.writestr(name, _DECLARATION + xml)
+            book.writestr(name, _DECLARATION + xml, zipfile.ZIP_STORED)
         # Spreadsheet programs are wary of 64-bit zip headers, so they are used only where needed.
         with book.open(_SHEET, "w", force_zip64=xml_bytes > zipfile.ZIP64_LIMIT * 0.9) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())

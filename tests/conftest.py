@@ -14,6 +14,8 @@ from tests.stand_ins import Notes
 @pytest.fixture(scope="session")
 def spark():
     overrides = {
+        # A task may fail once, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "3g",
         # The tests are too short for the optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

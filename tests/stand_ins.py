@@ -1,12 +1,13 @@
 """Made-up sites and a made-up model. They run in Spark's Python workers, so they note their calls in a file."""
 
 import json
+import os
 import sys
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from newsrisk.sources.clients import Choice, Completion, Request, Response
 
@@ -35,12 +36,15 @@ class Sites:
 
     notes: Notes
     scripts: dict[str, list]
+    kills_first_worker: str | None = None
 
     def __call__(self):
         visits = Counter()
 
         def get(url: str) -> Response:
             self.notes.add("get", url)
+            if url == self.kills_first_worker and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
             visits[url] += 1
             if (step := self.scripts[url][: visits[url]][-1]) is None:
                 raise TimeoutError("no answer")

@@ -1,5 +1,6 @@
 """Whole runs: what they write, what they never do twice, and the command line."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -73,6 +74,15 @@ def test_a_run_in_several_sittings_repeats_no_request(spark, notes, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_a_lost_worker_costs_requests_but_no_rows(spark, notes, tmp_path):
+    links = frame(spark, LINKS, [(1, n, url) for n, url in enumerate(SCRIPTS)])
+    job = replace(live_job(notes), crawl=LiveCrawl(Sites(notes, SCRIPTS, kills_first_worker="good"), tasks=1))
+    output = job.run(links, str(tmp_path / "output"))
+    assert notes.of("get").count(("good",)) == 2
+    assert tuples(output.events.read(), "row_idx", "attempts") == [(0, 1), (1, 1)]
+    assert tuples(output.rejects.read(), "row_idx") == [(2,), (3,)]
+
+
 def test_input_columns_are_checked_before_any_work(spark, notes, tmp_path):
     with pytest.raises(SchemaError, match="row_idx"):
         live_job(notes).run(frame(spark, "batch_id long, url string", [(1, "good")]), str(tmp_path / "output"))

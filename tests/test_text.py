@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsrisk.functions import text
 from newsrisk.functions.dates import utc_day, utc_week
 from newsrisk.functions.labels import AREAS, CATEGORIES, CATEGORY_ALIASES, category_score, percent, standard_category
-from newsrisk.functions.prompts import TEMPLATES, fill
+from newsrisk.functions.prompts import TEMPLATES
 from newsrisk.functions.replies import impact_fields
 from newsrisk.functions.urls import url_host, url_problem
 from tests.brute_force import text as plain
@@ -134,7 +134,7 @@ def test_urls(spark):
 
 
 def test_prompts_take_their_input_literally(spark):
-    check(spark, fill("<{input}>", input=F.col("text")), {"%s {input} \\1": "<%s {input} \\1>", None: "<>"})
+    check(spark, text.fill("<{input}>", input=F.col("text")), {"%s {input} \\1": "<%s {input} \\1>", None: "<>"})
 
 
 @pytest.mark.parametrize(("task", "labels"), [("category", CATEGORIES), ("impact", AREAS)])
