@@ -3,6 +3,7 @@
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from newsrisk.sources.folders import materialize
 # The theme of articles that have none of the words that set Others apart.
 NO_THEME = 0
 WORDS_PER_THEME = 10
+SAME_THEME_COSINE = 0.4
 
 # A word sets Others apart if it is at least twice as common there, by a margin that chance doesn't explain.
 MIN_WEIGHT = math.log(2)
@@ -37,6 +39,14 @@ def _vocabulary(articles: DataFrame, size: int) -> list[str]:
     return [row.term for row in telling.orderBy(F.desc("certainty"), "term").limit(size).collect()]
 
 
+def _join_similar(centres: list[np.ndarray]) -> list[int]:
+    """The theme of each cluster, from 1. k-means splits a subject when it has clusters to spare; this rejoins them."""
+    directions = np.array(centres) / np.linalg.norm(centres, axis=1, keepdims=True)
+    is_similar = directions @ directions.T >= SAME_THEME_COSINE
+    first_connected = np.linalg.matrix_power(is_similar, len(centres)).argmax(axis=1)
+    return (np.unique(first_connected, return_inverse=True)[1] + 1).tolist()
+
+
 def _cluster(others: DataFrame, vocabulary: list[str], max_themes: int, seed: int) -> DataFrame:
     """Add each article's theme as ``label``."""
     has_word = F.size("features") > 0
@@ -47,7 +57,8 @@ def _cluster(others: DataFrame, vocabulary: list[str], max_themes: int, seed: in
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="features", outputCol="vector")
     vectors = vectorizer.transform(others.where(has_word))
     model = KMeans(featuresCol="vector", k=themes, distanceMeasure="cosine", seed=seed).fit(vectors)
-    clustered = model.transform(vectors).select(*others.columns, (F.col("prediction") + 1).alias("label"))
+    theme = F.get(F.lit(_join_similar(model.clusterCenters())), "prediction")
+    clustered = model.transform(vectors).select(*others.columns, theme.alias("label"))
     return clustered.unionByName(others.where(~has_word).withColumn("label", F.lit(NO_THEME)))
 
 

@@ -17,8 +17,7 @@ def spark():
         # A task may fail once, as on a cluster.
         "spark.master": "local[4,2]",
         "spark.driver.memory": "3g",
-        # The tests are too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
