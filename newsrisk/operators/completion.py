@@ -122,7 +122,7 @@ class HostedModel:
         interval_s = tasks / self.requests_per_second if self.requests_per_second else 0.0
 
         def send(part: DataFrame) -> DataFrame:
-            requests = part.select(*PROMPT_KEY, "input", "prompt").repartition(tasks, *PROMPT_KEY)
+            requests = part.select(*PROMPT_KEY, "prompt").repartition(tasks, *PROMPT_KEY)
             open_handler = partial(self._open_handler, interval_s)
             return outside.handle_rows(requests, open_handler, MODEL_CALLS, self.threads_per_task)
 
@@ -136,12 +136,12 @@ class HostedModel:
         gate = Pacer(interval_s)
 
         def ask(row: tuple) -> list[tuple]:
-            task, key, text, prompt = row
+            task, key, prompt = row
             calls = []
             for attempt, call_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
                 with gate:
                     called_at, started = datetime.now(UTC), time.perf_counter()
-                error, choices, usage = _try_once(complete, Request(task, text, prompt, self.sampling))
+                error, choices, usage = _try_once(complete, Request(task, prompt, self.sampling))
                 calls.append((call_id, task, key, called_at, time.perf_counter() - started, error, choices, usage))
                 if choices and choices[0]["text"] is not None:
                     break

@@ -30,10 +30,9 @@ class Sampling(NamedTuple):
 
 
 class Request(NamedTuple):
-    """One question to the model: ``prompt`` is the wording of ``task`` around ``input``."""
+    """One question to the model. ``task`` lets a client send different tasks to different models."""
 
     task: str
-    input: str
     prompt: str
     sampling: Sampling
 

@@ -73,5 +73,9 @@ def start_article_stream(
     """Extract and clean pages as they are fetched. A late or failed response never displaces a newer article."""
     table = article_table(responses.sparkSession, output_path)
     pages = responses.select("url", "fetch_id", "fetched_at", "status", "html")
-    articles = clean_articles(complete_articles(pages, profile)).drop("status")
-    return start(articles, lambda delivered, _: table.upsert(delivered), output_path, trigger)
+
+    def handle(articles: DataFrame, _: int) -> None:
+        # Picking first saves cleaning all the versions of a page that is fetched over and over.
+        table.upsert(clean_articles(latest(articles, ["url"], RESPONSE_ORDER)))
+
+    return start(complete_articles(pages, profile).drop("status"), handle, output_path, trigger)

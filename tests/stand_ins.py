@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark import TaskContext, cloudpickle
 
+from newsrisk.functions.prompts import TEMPLATES
 from newsrisk.sources.clients import Choice, Completion, Request, Response
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,11 +64,13 @@ class Echo:
         return self.complete
 
     def complete(self, request: Request) -> Completion:
-        self.notes.add("ask", request.task, request.input)
+        before, after = TEMPLATES[request.task].split("{input}")
+        text = request.prompt.removeprefix(before).removesuffix(after)
+        self.notes.add("ask", request.task, text)
         self.notes.add("sampling", *request.sampling)
-        assert request.input in request.prompt
-        if "refused" in request.input:
+        assert request.prompt == before + text + after
+        if "refused" in text:
             raise RuntimeError("refused")
         replies = {"location": "Germany", "category": "Trade", "impact": "supply_chain_impact: Logistics"}
-        reply = replies.get(request.task, f"In short: {request.input}")
+        reply = replies.get(request.task, f"In short: {text}")
         return Completion([Choice(f"\n{reply}"), Choice("second")], prompt_tokens=7, completion_tokens=2)

@@ -26,10 +26,13 @@ class Rig:
         (self.folder / name).mkdir(exist_ok=True)
         return watch_folder(self.spark, str(self.folder / name), TABLES[name])
 
-    def deliver(self, start, replay: bool = False, **tables: list) -> None:
-        """Add files and run the job. With ``replay`` it runs again as if it had crashed just before committing."""
+    def add_files(self, **tables: list) -> None:
         for name, rows in tables.items():
             frame(self.spark, TABLES[name], rows).write.mode("append").parquet(str(self.folder / name))
+
+    def deliver(self, start, replay: bool = False, **tables: list) -> None:
+        """Add files and run the job. With ``replay`` it runs again as if it had crashed just before committing."""
+        self.add_files(**tables)
         start().awaitTermination()
         if replay:
             commits = Path(self.output, "checkpoint", "commits")
@@ -86,6 +89,17 @@ def test_late_or_failed_responses_displace_no_article(spark, rig):
     assert tuples(intake.article_table(spark, rig.output).read(), "url", "title") == [("a", "New!"), ("b", "New")]
 
 
+def test_a_running_stream_takes_deliveries_as_they_come(spark, rig):
+    query = intake.start_article_stream(rig.stream("fetch_log"), rig.output, trigger={"processingTime": "1 second"})
+    try:
+        for fetch_id in (1, 2):
+            rig.add_files(fetch_log=[response(fetch_id, "a", html=page("A", "x"))])
+            query.processAllAvailable()
+            assert tuples(intake.article_table(spark, rig.output).read(), "fetch_id") == [(fetch_id,)]
+    finally:
+        query.stop()
+
+
 def test_articles_count_once_on_their_own_day(spark, rig):
     lexicon = frame(spark, LEXICON, [("strike", "category", "Labour", 1)])
 
@@ -120,6 +134,9 @@ def test_labels_may_come_before_or_after_their_events(spark, rig):
     assert report() == [(date(2024, 9, 30), 1, 1, 100.0, 100.0)]
     rig.deliver(start, replay=True, past_events=[event(2, 0)], category_rows=[(1, 1, "Labour"), (1, 3, "")])
     assert report() == [(date(2024, 9, 23), 1, 1, 100.0, 100.0), (date(2024, 9, 30), 2, 1, 50.0, 66.67)]
+    # The join state is kept by RocksDB, although the session's own settings are as they were.
+    assert list(Path(rig.output, "checkpoint", "state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_links_and_responses_meet_in_either_order(spark, rig):
