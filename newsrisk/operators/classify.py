@@ -31,8 +31,8 @@ def weighted_terms(lexicon: DataFrame, *kinds: str) -> Dictionary:
 
 def _with_hits(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column | str, *kinds: str) -> DataFrame:
     """Add a column ``_<kind>_hits`` per kind: the entries whose term is in the text, as often as it occurs."""
-    of_kind = (F.collect_list(F.when(F.col("entry.kind") == kind, F.col("entry"))) for kind in kinds)
-    found = (hits.alias(f"_{kind}_hits") for hits, kind in zip(of_kind, kinds))
+    entry = F.col("entry")
+    found = (F.collect_list(F.when(entry["kind"] == kind, entry)).alias(f"_{kind}_hits") for kind in kinds)
     return weighted_terms(lexicon, *kinds).hits(rows, keys, text).groupBy(*keys).agg(*carried(rows, keys), *found)
 
 
@@ -66,7 +66,7 @@ def classify(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column
 
 
 def _head_starts(priors: DataFrame) -> DataFrame:
-    """Per category, an entry for each area with a head start. The taxonomies bound this at 6 rows of 8 entries."""
+    """Per category, an array with the head start ``_given`` to each area. The taxonomy bounds this at six rows."""
     known = priors.where(F.col("category").isin(*CATEGORIES) & F.col("area").isin(*AREAS))
     weights = known.groupBy("category", F.col("area").alias("label")).agg(F.sum_distinct("weight").alias("weight"))
     return weights.groupBy("category").agg(_totals(F.collect_list(F.struct("label", "weight")), AREAS).alias("_given"))

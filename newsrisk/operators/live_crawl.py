@@ -59,11 +59,12 @@ class LiveCrawl:
     def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
         """See ``Crawl.tries``. The requests are made now, and appended to the fetch log at ``log_path``, if given."""
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
-        host = F.coalesce(url_host(strip("url")), F.lit("")).alias("host")
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host)).alias("lane")
+        host, dealt = F.coalesce(url_host(strip("url")), F.lit("")), F.xxhash64("url")
+        # Text without a host reaches no site, so it need not wait for a lane.
+        lane = F.when(host == "", dealt).otherwise(F.pmod(dealt, F.lit(self.lanes_per_host)))
 
         def fetch(part: DataFrame) -> DataFrame:
-            lanes = part.select("url", host, lane).repartition(tasks, "host", "lane")
+            lanes = part.select("url", host.alias("host"), lane.alias("lane")).repartition(tasks, "host", "lane")
             # Mixing the sites keeps a task's threads from all queueing for one lane.
             mixed = lanes.sortWithinPartitions(F.hash("url"))
             return outside.handle_rows(mixed, partial(self._open_handler, profile), _TRIES, self.threads_per_task)

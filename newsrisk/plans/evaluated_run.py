@@ -12,7 +12,15 @@ from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import CATEGORY_ROWS, POSITION, require_schema
 from newsrisk.sources.result_workbooks import write_result_workbooks
 from newsrisk.sources.tables import side_by_side
-from newsrisk.sources.workbooks import LINKS, TRUTH, read_sheets, sheet_column, unusable_files, workbook_files
+from newsrisk.sources.workbooks import (
+    LINKS,
+    TRUTH,
+    read_sheets,
+    runnable_batches,
+    sheet_column,
+    unusable_files,
+    workbook_files,
+)
 
 
 class Evaluation(NamedTuple):
@@ -60,10 +68,9 @@ def run_workbooks(
     if truth_path:
         uploads = uploads.union(workbook_files(spark.read, truth_path, TRUTH))
     sheets = work.keep("sheets", lambda: read_sheets(uploads))
-    links = sheet_column(sheets, LINKS, "url")
-    output = job.run(links, output_path, work)
+    output = job.run(sheet_column(sheets, LINKS, "url"), output_path, work)
     quarantine = partial(output.table("quarantine").replace, unusable_files(sheets))
-    export = partial(write_result_workbooks, output.events.read(), f"{output_path}/workbooks", batches=links)
+    export = partial(write_result_workbooks, output.events.read(), f"{output_path}/workbooks", runnable_batches(sheets))
     *_, evaluation = side_by_side(
         spark,
         lambda: work.once("quarantine", quarantine),

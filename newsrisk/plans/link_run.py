@@ -96,7 +96,7 @@ class LinkJob:
         Returns the new outcomes, with the earlier reason as ``first_reason``. A link for which there was no new try
         keeps that reason.
         """
-        work = work or WorkFolder(output.spark)
+        work = (work or WorkFolder(output.spark)).part("retry")
         rejects = output.rejects.read()
         chosen = rejects.where(F.col("reject_reason").isin(*reasons))
         retried = work.keep("retried", lambda: chosen.withColumnRenamed("reject_reason", "first_reason"))

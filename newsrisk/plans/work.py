@@ -44,6 +44,10 @@ class WorkFolder:
             raise RunStopped(f"Stopped after {stage}; start again with the work folder {self.path} to continue.")
         return rows
 
+    def part(self, name: str) -> "WorkFolder":
+        """A work folder inside this one, for a job whose stages must not be mistaken for those of another."""
+        return WorkFolder(self.spark, f"{self.path}/{name}", self._stop_after)
+
     def journal(self, name: str) -> str:
         """Where a stage keeps the responses that it has got so far from an outside service."""
         return f"{self.path}/journals/{name}"

@@ -126,6 +126,11 @@ def sheet_column(sheets: DataFrame, kind: str, name: str) -> DataFrame:
     return sheet_rows(sheets).where(F.col("kind") == kind).select(*POSITION, F.col("value").alias(name))
 
 
+def runnable_batches(sheets: DataFrame) -> DataFrame:
+    """The ``batch_id`` of every usable link workbook among ``read_sheets``, even one without rows."""
+    return sheets.where((F.col("kind") == LINKS) & (F.col("state") == OK)).select("batch_id").distinct()
+
+
 def unusable_files(sheets: DataFrame) -> DataFrame:
     """The files among ``read_sheets`` that are damaged or lack their header, for quarantine."""
     return sheets.where(F.col("state") != OK).select("file_id", *SHEET_KEY, "file_name", "uploaded_at", "state")

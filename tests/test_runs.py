@@ -91,9 +91,10 @@ def test_input_columns_are_checked_before_any_work(spark, notes, tmp_path):
 
 def test_a_retry_moves_recovered_links_once(spark, recorded, tmp_path):
     links = frame(spark, LINKS, [(1, n, url) for n, url in enumerate(["late", "good", "mute", "gone", "once"])])
-    output = recorded_job(spark, recorded).run(links, str(tmp_path / "output"))
-    for _ in range(2):
-        recorded_job(spark, recorded, used_tries=3).retry_rejects(output)
+    first_work = WorkFolder(spark, str(tmp_path / "work"))
+    output = recorded_job(spark, recorded).run(links, str(tmp_path / "output"), first_work)
+    for work in (first_work, first_work, WorkFolder(spark)):
+        recorded_job(spark, recorded, used_tries=3).retry_rejects(output, work)
         assert tuples(output.events.read(), "row_idx", "category") == [(0, "Labour"), (1, "Trade")]
         rejects = tuples(output.rejects.read(), "row_idx", "reject_reason")
         assert rejects == [(2, "model_error"), (3, "fetch_error"), (4, "bad_status")]
