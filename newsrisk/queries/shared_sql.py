@@ -52,9 +52,10 @@ def words(text: str) -> str:
 
 
 def tokens(text: str) -> str:
-    """The list of the text's tokens. DuckDB's lower lacks the rule for a Greek sigma at the end of a word."""
+    """The list of the text's tokens. DuckDB's lower lacks Unicode's rules for a final sigma and a dotted capital I."""
     runs = rf"regexp_extract_all({text}, '[\p{{L}}\p{{N}}_]+')"
-    return rf"[lower(regexp_replace(run, '(\p{{L}})Σ$', '\1ς')) FOR run IN {runs}]"
+    lowered = r"lower(replace(regexp_replace(run, '(\p{L})Σ$', '\1ς'), 'İ', 'i' || chr(775)))"
+    return f"[{lowered} FOR run IN {runs}]"
 
 
 def _standard(text: str, spellings: dict[str, str]) -> str:
