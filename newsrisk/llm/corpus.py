@@ -70,10 +70,23 @@ def per_language(model: DataFrame) -> list[dict]:
     return sorted(model.toArrow().to_pylist(), key=lambda row: row["lang"])
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds ``max_bytes`` of ``text`` at most, plus one document."""
+def extended(rows: DataFrame, fields: str) -> StructType:
+    """The schema of ``rows`` followed by more fields, given as in SQL."""
+    return StructType([*rows.schema.fields, *StructType.fromDDL(fields).fields])
+
+
+def _text_bytes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_length(batch["text"])
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch],
+    max_bytes: int = 2**20,
+    row_bytes: Callable[[pa.RecordBatch], pa.Array] = _text_bytes,
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds ``max_bytes`` of text at most, plus one document."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        sizes = row_bytes(batch).to_numpy().astype(np.int64)
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
@@ -82,9 +95,7 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20) -> Iterato
 def map_texts(docs: DataFrame, compute: Callable[[str], tuple], fields: str, *keep: Column | str) -> DataFrame:
     """One row per document: ``doc_id``, the columns to ``keep``, and the ``fields`` that ``compute`` gives its text."""
     texts = docs.select("doc_id", *keep, whole_text().alias("text"))
-    computed = StructType.fromDDL(fields)
-    schema = StructType([*texts.schema.fields[:-1], *computed.fields])
-    row_type = to_arrow_type(computed)
+    schema, row_type = extended(texts.drop("text"), fields), to_arrow_type(StructType.fromDDL(fields))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
