@@ -1,5 +1,6 @@
 """What the corpus operators share: words, row identity, bounded batches and bounded models."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -46,6 +47,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested or long list as one literal, where ``F.lit`` would build an expression for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def spare_prefix(rows: DataFrame) -> str:
     """A prefix for working columns that no column of ``rows`` starts with."""
     return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns))

@@ -5,7 +5,6 @@ Tables, shouting, symbol soup and keyword lists do not. The references are learn
 document is compared with them by Jensen-Shannon distance. Everything here is a Spark expression.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from newsrisk.llm.corpus import (
     UNDETERMINED,
     WORD,
     bind,
+    constant,
     digest,
     join_by_identity,
     per_language,
@@ -43,13 +43,13 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_class_distance: float = 0.15
+    max_word_distance: float = 0.22
     # A shorter text says too little for that histogram to count against it.
-    min_chars_for_classes: int = 200
+    min_words_for_classes: int = 30
     min_words_for_words: int = 80
-    # Each limit is widened by this many times the divergence that chance gives a text of the document's length.
-    chance_allowance: float = 2.0
+    # Each limit is widened by this many times the divergence that chance gives a text of so many words.
+    chance_allowance: float = 1.5
     common_words: int = 20
     min_reference_texts: int = 10
 
@@ -196,7 +196,10 @@ def _word_shares(words: Column) -> Column:
 
 
 def _references(measures: DataFrame, word_lists: DataFrame, rules: QualityRules) -> list[dict]:
-    """Per language, the mean histograms of its different texts, so that copies and long texts weigh no more."""
+    """Per language, the mean histograms of its different texts, so that copies and long texts weigh no more.
+
+    ``word_lists`` has passed the check in ``per_language``, which bounds both the broadcast and the result.
+    """
 
     def mean(name: str, bins: int) -> Column:
         return F.array_compact(F.array(*(F.round(F.avg(F.get(name, at)), 8) for at in range(bins)))).alias(name)
@@ -221,15 +224,13 @@ def _judge(measures: DataFrame, references: list[dict], rules: QualityRules) ->
             jensen_shannon_distance(F.col("class_shares"), reference["class_shares"]).alias("class_distance"),
         )
 
-    def too_far(distance: str, limit: float, bins: int, draws: str, min_draws: int) -> Column:
-        chance = (bins - 1) / (8 * math.log(2) * F.greatest(draws, F.lit(1)))
-        return (F.col(draws) >= min_draws) & (F.col(distance) ** 2 > limit**2 + rules.chance_allowance * chance)
+    def too_far(distance: str, limit: float, bins: int, min_words: int) -> Column:
+        chance = (bins - 1) / (8 * math.log(2) * F.greatest("n_words", F.lit(1)))
+        return (F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + rules.chance_allowance * chance)
 
-    nearest = F.array_min(F.transform(F.from_json(F.lit(json.dumps(references)), _REFERENCES), compared))
-    odd_classes = too_far("class_distance", rules.max_class_distance, CLASS_COUNT, "chars", rules.min_chars_for_classes)
-    odd_words = too_far(
-        "word_distance", rules.max_word_distance, rules.common_words + 1, "n_words", rules.min_words_for_words
-    )
+    nearest = F.array_min(F.transform(constant(references, _REFERENCES), compared))
+    odd_classes = too_far("class_distance", rules.max_class_distance, CLASS_COUNT, rules.min_words_for_classes)
+    odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1, rules.min_words_for_words)
     has_reference = F.col("lang").isin([UNDETERMINED, *(reference["lang"] for reference in references)])
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too_short")
