@@ -17,6 +17,7 @@ LEGAL_STEMS = (
     "permission",
     "redistribut",
     r"advertising\W+materials",
+    r"(?:ed|able)\W+under",
     r"public\W+domain",
     r"creative\W*commons",
     r"cc\W*(?:by|0)\b",

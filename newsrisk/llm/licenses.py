@@ -5,14 +5,13 @@ licence sentences. The sequence of identifiers is then matched against an ordere
 within a document's row, in Spark expressions, so the scan needs no shuffle.
 """
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsrisk.llm.corpus import bind, whole_text
+from newsrisk.llm.corpus import bind, constant, whole_text
 from newsrisk.llm.license_rules import FALLBACK_RULES, LEGAL_STEMS, QUALIFIERS, RULES, SENTENCES, Rule
 
 UNKNOWN_SENTENCE = "unknown"
@@ -21,7 +20,7 @@ _LEGAL = f"(?i){'|'.join(LEGAL_STEMS)}"
 # A sentence ends at a stop before white space, unless that follows a usual abbreviation, or at a line without a
 # letter or digit. A line break alone ends none, since notices are often wrapped; but "License:" starts one.
 _SENTENCE_END = (
-    r"[.!?;](?<!\b(?i:v|inc|ltd|co)\.)[\"')]?\s|\n[^\p{L}\p{N}\n]*+\n|:[ \r]*+\n|\n(?=[\W&&[^\n]]*+(?i:licen[sc]e:))"
+    r"[.!?](?<!\b(?i:v|inc|ltd|co)\.)[\"')]?\s|\n[^\p{L}\p{N}\n]*+\n|:[ \r]*+\n|\n(?=[\W&&[^\n]]*+(?i:licen[sc]e:))"
 )
 
 
@@ -93,8 +92,8 @@ def _matching_licenses(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
         matched = F.struct(rest.alias("rest"), F.array_append(state["found"], rule["license"]).alias("found"))
         return F.when(F.regexp_like(state["rest"], rule["pattern"]), matched).otherwise(state)
 
-    table = json.dumps([{"license": rule.license, "pattern": pattern(rule)} for rule in rules])
+    table = [{"license": rule.license, "pattern": pattern(rule)} for rule in rules]
     sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
     start = F.struct(sequence.alias("rest"), F.array().cast("array<string>").alias("found"))
-    applied = F.aggregate(F.from_json(F.lit(table), "array<struct<license string, pattern string>>"), start, apply)
+    applied = F.aggregate(constant(table, "array<struct<license string, pattern string>>"), start, apply)
     return F.array_distinct(applied["found"])
