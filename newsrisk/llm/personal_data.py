@@ -27,6 +27,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Each match of the last three lies within one of these stretches.
 _NUMERIC_STRETCH = re.compile(r"[0-9+][ ().0-9+-]{6,}")
+# People who spell a phone number out often leave off its plus sign.
+_NATIONAL_PHONE = re.compile(r"(?<![0-9+])[0-9](?:[ ().-]{0,2}[0-9])*+")
+# With "at" and "dot" as bare words, prose can look like an address. These endings tell the two apart: the usual
+# top-level domains, and any two letters that are not an English word.
+_TOP_LEVEL_DOMAIN = re.compile(
+    "com|org|net|edu|gov|mil|int|info|biz|app|dev|xyz|online|example|test"
+    "|(?!a[mnst]|b[ey]|do|go|he|i[fs]|my|o[fnr]|so|to|up|we)[a-z]{2}",
+    re.IGNORECASE,
+)
 _NOT_DIGITS = re.compile("[^0-9]+")
 
 
@@ -69,7 +78,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
 def describe_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def find_spans(text: str) -> list[Span]:
@@ -80,13 +90,28 @@ def find_spans(text: str) -> list[Span]:
         covered = {kind: bytearray(len(text)) for kind in KINDS}
         for span in spans:
             covered[span.kind][span.start : span.end] = b"\1" * (span.end - span.start)
-        for span in plain_spans(normalised.text):
-            start, end = normalised.source_span(span.start, span.end)
-            if not all(covered[span.kind][start:end]):
-                spans.append(Span(span.kind, start, end, disguised=True))
+        for span in _normalised_spans(normalised, text):
+            if not all(covered[span.kind][span.start : span.end]):
+                spans.append(span)
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
+def _normalised_spans(normalised: Normalised, source: str) -> Iterator[Span]:
+    """The identifiers of the normalised text, at their places in the source."""
+    text, taken = normalised.text, bytearray(len(normalised.text))
+    for kind, *place, _ in plain_spans(text):
+        taken[slice(*place)] = b"\1" * (place[1] - place[0])
+        start, end = normalised.source_span(*place)
+        may_be_prose = kind == "email" and (" at " in source[start:end].lower() or " @ " in source[start:end])
+        if not may_be_prose or _TOP_LEVEL_DOMAIN.fullmatch(text[slice(*place)].rpartition(".")[2]):
+            yield Span(kind, start, end, disguised=True)
+    for match in _NATIONAL_PHONE.finditer(text):
+        if 10 <= len(_NOT_DIGITS.sub("", match[0])) <= 15 and not any(taken[match.start() : match.end()]):
+            start, end = normalised.source_span(*match.span())
+            if any(map(str.isalpha, source[start:end])):
+                yield Span("phone", start, end, disguised=True)
+
+
 def plain_spans(text: str) -> Iterator[Span]:
     """Per kind, the leftmost matches that don't overlap, less those that fail the kind's check."""
     position, last_at = 0, text.rfind("@")
@@ -95,7 +120,8 @@ def plain_spans(text: str) -> Iterator[Span]:
         position = match.end()
     for stretch in _NUMERIC_STRETCH.finditer(text):
         for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-            yield from (Span(kind, *match.span()) for match in pattern.finditer(text, *stretch.span()) if is_valid(match[0]))
+            matches = pattern.finditer(text, *stretch.span())
+            yield from (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
 
 
 def _is_ip(match: str) -> bool:

@@ -26,6 +26,9 @@ _NUMBER_PART = re.compile(rf"{_SPELLED_DIGIT}|[0-9]+|{'|'.join(_NUMBER_SIGNS)}",
 _NUMBER = re.compile(
     rf"\b(?:{_NUMBER_PART.pattern})(?:[ ,.()-]{{0,3}}(?:{_NUMBER_PART.pattern})(?![a-z]))++", re.ASCII | re.IGNORECASE
 )
+_LETTER_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
+_DIGITS_AND_LOOKALIKES = re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b")
+_DIGIT_BESIDE_LOOKALIKE = re.compile(r"[0-9](?:[OoIl]|(?<=[OoIl].))")
 _SIGN = re.compile(
     r" ?[\[({<] ?(at|dot|[@.]) ?[\])}>] ?| (at|dot|[@.]) |_(at|dot)_|-(at|dot)-", re.ASCII | re.IGNORECASE
 )
@@ -59,6 +62,12 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
             yield Edit(*match.span(), plain)
 
 
+def read_letters_as_digits(text: str) -> Iterator[Edit]:
+    """In a word that is otherwise digits, O becomes 0, and I and l become 1."""
+    for word in _DIGITS_AND_LOOKALIKES.finditer(text) if _DIGIT_BESIDE_LOOKALIKE.search(text) else ():
+        yield from (Edit(at, at + 1, _LETTER_DIGITS[text[at]]) for at in range(*word.span()) if text[at].isalpha())
+
+
 def read_spelled_numbers(text: str) -> Iterator[Edit]:
     """In runs such as "plus one double five 0 dash nine", words become digits and signs, without gaps around them."""
     for number in _NUMBER.finditer(text):
@@ -94,7 +103,7 @@ def _joins_address(text: str, at: re.Match) -> bool:
     return at[0] == " AT " or bool(_MAILBOX_CUE.search(text, max(0, at.start() - _MAX_MAILBOX_CHARS), at.start()))
 
 
-TRANSDUCERS = (fold_homoglyphs, read_spelled_numbers, read_at_and_dot)
+TRANSDUCERS = (fold_homoglyphs, read_letters_as_digits, read_spelled_numbers, read_at_and_dot)
 
 
 class Normalised:
