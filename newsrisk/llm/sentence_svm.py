@@ -49,12 +49,13 @@ class SentenceSvm:
         if len(self._known) > _MAX_CACHED_WORDS:
             self._known.clear()
         new = [word for word in words if word not in self._known]
-        scores = [block @ self.weights for block in self.landmarks.kernel(new)]
-        self._known.update(zip(new, np.concatenate([[], *scores]).tolist()))
+        self._known.update(zip(new, self.landmarks.weighted_kernel(new, self.weights).tolist()))
         return np.fromiter(map(self._known.__getitem__, words), np.float64, len(words))
 
 
-def fit_svm(toxic: Sequence[str], clean: Sequence[str], insults: Sequence[str], landmarks: int, cost: float) -> SentenceSvm:
+def fit_svm(
+    toxic: Sequence[str], clean: Sequence[str], insults: Sequence[str], landmarks: int, cost: float
+) -> SentenceSvm:
     """Fit labelled sentences. ``cost`` is the price of one on the wrong side of its margin.
 
     Up to half of the landmarks are the commonest of ``insults``, the words suspected in the toxic sentences. The
@@ -112,17 +113,18 @@ def fit_linear(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray | float, l
 
 def _fit(bags: Bags, signs: np.ndarray, words: Sequence[str], cost: float) -> SentenceSvm:
     landmarks = Landmarks(words)
-    by_word = np.empty((len(words), len(bags.vocabulary)), np.float32)
-    done = 0
-    for block in landmarks.kernel(bags.vocabulary):
-        by_word[:, done : done + len(block)] = block.T
-        done += len(block)
-    by_sentence = np.array([np.bincount(bags.sentences, row[bags.words], len(signs)).astype(np.float32) for row in by_word])
     nystrom = landmarks.nystrom_map()
-    weights, bias = fit_linear(by_sentence.T @ nystrom.astype(np.float32), signs, cost, squared_hinge)
+    coordinates = _sentence_kernel(bags, landmarks) @ nystrom.astype(np.float32)
+    weights, bias = fit_linear(coordinates, signs, cost, squared_hinge)
     return SentenceSvm(landmarks, nystrom @ weights, bias)
 
 
+def _sentence_kernel(bags: Bags, landmarks: Landmarks) -> np.ndarray:
+    """The kernel between sentences (rows) and the landmarks (columns)."""
+    by_word = np.concatenate([block.T.astype(np.float32, order="C") for block in landmarks.kernel(bags.vocabulary)], 1)
+    return np.array([np.bincount(bags.sentences, row[bags.words]).astype(np.float32) for row in by_word]).T
+
+
 def _bags(sentences: pa.Array) -> Bags:
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(sentences))
     encoded = words.flatten().dictionary_encode()

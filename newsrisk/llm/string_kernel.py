@@ -13,9 +13,7 @@ from newsrisk.llm.corpus import ranges
 
 LENGTH = 4
 MAX_SKIPPED = 2
-DECAY = 0.6
-# The normalised kernel is raised to this power, which silences the faint likeness of unrelated words.
-DEGREE = 2
+DECAY = 0.8
 
 # A subsequence's hash, its word's number and its skips are packed into one number, so that one sort groups them.
 _WORD_BITS, _SKIP_BITS = 10, 2
@@ -28,7 +26,7 @@ class Landmarks:
 
     def __init__(self, words: Sequence[str]):
         self.words = list(words)
-        parts = [_features(words[at : at + _WORDS_AT_ONCE], at) for at in range(0, len(words), _WORDS_AT_ONCE)]
+        parts = [_features(block, number * _WORDS_AT_ONCE) for number, block in enumerate(_blocks(words))]
         hashes, owners, values = map(np.concatenate, zip(*parts))
         order = np.argsort(hashes, kind="stable")
         self._hashes, self._owners, self._values = hashes[order], owners[order], values[order]
@@ -36,15 +34,20 @@ class Landmarks:
     def kernel(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel from 0 to 1 between ``words`` (rows) and the landmarks (columns), a block of rows at a time."""
         width = len(self.words)
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            block = words[at : at + _WORDS_AT_ONCE]
-            hashes, owners, values = _features(block, 0)
-            first = np.searchsorted(hashes, self._hashes)
-            shared = np.searchsorted(hashes, self._hashes, "right") - first
-            matches = ranges(first, shared)
-            cells = owners[matches] * width + np.repeat(self._owners, shared)
-            products = np.bincount(cells, values[matches] * np.repeat(self._values, shared), len(block) * width)
-            yield products.reshape(-1, width) ** DEGREE
+        for block in _blocks(words):
+            owners, entries, values = _matches(block, self._hashes)
+            cells, products = owners * width + self._owners[entries], values * self._values[entries]
+            yield np.bincount(cells, products, len(block) * width).reshape(-1, width)
+
+    def weighted_kernel(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
+        """``kernel`` times one weight per landmark. Adding up the landmarks first spares the matrix."""
+        hashes, groups = np.unique(self._hashes, return_inverse=True)
+        combined = np.bincount(groups, self._values * weights[self._owners])
+        sums = [np.zeros(0)]
+        for block in _blocks(words):
+            owners, entries, values = _matches(block, hashes)
+            sums.append(np.bincount(owners, values * combined[entries], len(block)))
+        return np.concatenate(sums)
 
     def nystrom_map(self) -> np.ndarray:
         """The inverse square root of the landmarks' own kernel matrix."""
@@ -53,6 +56,19 @@ class Landmarks:
         return eigenvectors[:, stable] / np.sqrt(eigenvalues[stable])
 
 
+def _blocks(words: Sequence[str]) -> Iterator[Sequence[str]]:
+    return (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
+
+
+def _matches(words: Sequence[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each feature of a word that is among the ``wanted`` hashes: the word, the place there and the value."""
+    hashes, owners, values = _features(words, 0)
+    first = np.searchsorted(hashes, wanted)
+    shared = np.searchsorted(hashes, wanted, "right") - first
+    found = ranges(first, shared)
+    return owners[found], np.repeat(np.arange(len(wanted)), shared), values[found]
+
+
 def _features(words: Sequence[str], first_number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' unit feature vectors, as the hash, word number and value of each entry, in order of hash."""
     edged = [f"<{word}>".ljust(LENGTH, ">") for word in words]

@@ -2,7 +2,7 @@
 
 Labels come per document, but most sentences of a toxic document are harmless. So the training sentences are all
 kinds from clean documents, and from toxic ones those with a word stem that is far commoner there. A document's score
-then weighs its worst sentences against its length.
+then rises with its worst sentences and with how many and how large a share of them lean to toxic.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,8 +20,9 @@ from newsrisk.sources.folders import materialize
 
 WORST_SENTENCES = 3
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-# A sentence of a toxic document counts as toxic if its most telling stem has this share of the best one's lift.
-MIN_SHARE_OF_BEST_LIFT = 0.4
+# A sentence of a toxic document counts as toxic if its most telling stem has this lift, or half of the highest in a
+# sample too small for that, and this share of the highest in its document.
+MIN_LIFT, MIN_SHARE_OF_BEST_LIFT = 2.0, 0.3
 
 # Up to 200 characters and the rest of the word, within 256. A longer sentence is read as several.
 _SENTENCE = r"[^ \n][^\n]{0,199}+[^ \n]{0,56}+"
@@ -67,7 +68,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     sample = materialize(texts.select(digest(), "toxic", "text").distinct(), "toxicity-sample")
 
     labelled = materialize(label_sentences(sample), "toxicity-sentences")
-    rows = _draw(labelled, F.xxhash64("sentence"), training.sentences_per_label).toArrow().sort_by("sentence").to_pylist()
+    drawn = _draw(labelled, F.xxhash64("sentence"), training.sentences_per_label)
+    rows = drawn.toArrow().sort_by("sentence").to_pylist()
     toxic, clean = ([row for row in rows if row["toxic"] == label] for label in (True, False))
     if not toxic or not clean:
         return None
@@ -103,16 +105,17 @@ def sentences_of(text: Column) -> Column:
 
 
 def label_sentences(sample: DataFrame) -> DataFrame:
-    """From texts (``digest``, ``toxic``, ``text``), distinct rows of ``sentence``, ``toxic`` and suspected ``insult``."""
-    sentences = sample.select("digest", "toxic", F.explode(F.array_distinct(sentences_of(whole_text()))).alias("sentence"))
-    sentences = materialize(sentences, "sampled-sentences")
+    """From texts (``digest``, ``toxic``, ``text``), each different ``sentence``, ``toxic`` and suspected ``insult``."""
+    sentence = F.explode(F.array_distinct(sentences_of(whole_text()))).alias("sentence")
+    sentences = materialize(sample.select("digest", "toxic", sentence), "sampled-sentences")
     uses = sentences.withColumn("word", F.explode(F.array_distinct(words_of(F.col("sentence")))))
-    lifts = _word_lifts(uses)
+    lifts = materialize(_word_lifts(uses), "word-lifts")
+    min_lift = min(MIN_LIFT, (lifts.agg(F.max("lift")).first()[0] or 0) / 2)
     best = F.max(F.struct("lift", F.col("word").alias("insult"))).alias("best")
     suspects = lookup(uses.where("toxic"), lifts, ["word"], ["sentence"]).groupBy("digest", "sentence").agg(best)
     toxic = (
         suspects.withColumn("best_lift", F.max("best.lift").over(Window.partitionBy("digest")))
-        .where(F.col("best.lift") >= MIN_SHARE_OF_BEST_LIFT * F.col("best_lift"))
+        .where(F.col("best.lift") >= F.greatest(F.lit(min_lift), MIN_SHARE_OF_BEST_LIFT * F.col("best_lift")))
         .select("sentence", F.lit(True).alias("toxic"), "best.insult")
     )
     clean = sentences.where(~F.col("toxic")).select("sentence", "toxic")
@@ -122,7 +125,8 @@ def label_sentences(sample: DataFrame) -> DataFrame:
 def _word_lifts(uses: DataFrame) -> DataFrame:
     """Per word of a toxic text, how many times commoner its most telling stem is there than clean texts suggest."""
     toxic, count = F.col("toxic"), F.col("count")
-    stems = F.explode(F.array_distinct(F.array(*(F.rpad("word", length, " ") for length in STEM_LENGTHS)))).alias("stem")
+    ended = F.concat("word", F.lit(" "))
+    stems = F.explode(F.array_distinct(F.array(*(ended.substr(1, length) for length in STEM_LENGTHS)))).alias("stem")
     capped = F.least(count, F.lit(_MAX_USES))
     tallies = (
         uses.select("digest", "toxic", stems)
@@ -152,7 +156,7 @@ def _calibrated(svm: SentenceSvm, sample: DataFrame, toxic_share: float) -> Toxi
 
 
 def _evidence(docs: DataFrame, key: str, svm: SentenceSvm) -> DataFrame:
-    """Per document: the margins of its worst sentences, how much all of them lean to toxic, and their number."""
+    """Per document: the margins of its worst sentences, and how much all lean to toxic, in sum and on average."""
     model = docs.sparkSession.sparkContext.broadcast(svm)
     schema = extended(docs.select(key), "evidence array<double>, worst_sentence string")
 
@@ -166,7 +170,7 @@ def _evidence(docs: DataFrame, key: str, svm: SentenceSvm) -> DataFrame:
             worst = worst_first[np.where(places < counts[:, None], (np.cumsum(counts) - counts)[:, None] + places, -1)]
             clipped = np.clip(np.append(margins, -1), -1, 1)
             leaning = np.bincount(owners, np.maximum(clipped[:-1] + 0.5, 0), len(batch))
-            evidence = np.column_stack([clipped[worst], np.log1p(leaning), np.log1p(counts)])
+            evidence = np.column_stack([clipped[worst], np.log1p(leaning), 4 * np.sqrt(leaning / (counts + 5))])
             worst_sentences = sentences.take(pa.array(worst[:, 0], mask=counts == 0))
             yield pa.record_batch([batch[key], pa.array(evidence.tolist()), worst_sentences], names=schema.names)
 
