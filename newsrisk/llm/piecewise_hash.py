@@ -1,9 +1,8 @@
 """Fingerprint documents by context-triggered piecewise hashing (Kornblum, 2006).
 
-A hash of the last seven bytes rolls over the text, and a chunk ends wherever it falls into the lowest of as many
-equal ranges as the block size says.
-Each chunk gives one character of a signature. Boundaries depend only on the bytes before them, so an edit changes
-the characters of the chunks that it touches and no others.
+A hash of the last seven bytes rolls over the text, and a chunk ends wherever it is low enough for that to happen once
+per block size on average. Each chunk gives one character of a signature. Boundaries depend only on the bytes just
+before them, so an edit changes the characters of the chunks that it touches and no others.
 
 A fingerprint is ``block size:signature:signature at twice that size``, with a block size that gives about 32 to 64
 characters. Two of them compare by edit distance at a block size that both have.
@@ -22,7 +21,8 @@ from newsrisk.llm.corpus import extended, map_texts, slices, whole_text
 
 WINDOW = 7
 MIN_BLOCK_SIZE = 2
-TARGET_CHUNKS, MIN_CHUNKS = 64, 16
+MIN_CHUNKS, TARGET_CHUNKS, MAX_CHUNKS = 16, 64, 128
+MAX_HALVINGS = 3
 # Unrelated signatures share single characters all the time, so they must share a run this long to be alike at all.
 MIN_COMMON_RUN = 4
 
@@ -70,10 +70,15 @@ def fingerprint(text: str) -> str:
     block_size = MIN_BLOCK_SIZE
     while block_size * TARGET_CHUNKS < len(data):
         block_size *= 2
-    # A text that repeats itself has few different windows, and needs smaller blocks for enough of them to end one.
-    while block_size > MIN_BLOCK_SIZE and len(np.unique(rolling[_triggers(rolling, block_size)])) < MIN_CHUNKS:
-        block_size //= 2
-    return f"{block_size}:{_signature(data, rolling, block_size)}:{_signature(data, rolling, 2 * block_size)}"
+    # In a text that repeats itself, the same few windows end a chunk either all the time or never.
+    while len(signature := _signature(data, rolling, block_size)) > MAX_CHUNKS:
+        block_size *= 2
+    smallest = max(MIN_BLOCK_SIZE, block_size >> MAX_HALVINGS)
+    while block_size > smallest and len(signature) < MIN_CHUNKS:
+        if len(finer := _signature(data, rolling, block_size // 2)) > MAX_CHUNKS:
+            break
+        block_size, signature = block_size // 2, finer
+    return f"{block_size}:{signature}:{_signature(data, rolling, 2 * block_size)}"
 
 
 def likeness(left: str, right: str) -> float:
@@ -112,6 +117,9 @@ def _signature(data: bytes, rolling: np.ndarray, block_size: int) -> str:
     """One character for each different chunk. Leaving out repeats keeps it short without dropping any content."""
     ends = [0, *(np.flatnonzero(_triggers(rolling, block_size)) + 1).tolist(), len(data)]
     checksums = dict.fromkeys([zlib.crc32(data[start:end]) for start, end in pairwise(ends) if start < end])
+    if len(checksums) < MIN_COMMON_RUN:
+        # So few characters would often be equal by chance, and the checksums are spelled out instead.
+        checksums = [checksum >> shift for checksum in checksums for shift in range(0, 30, 6)]
     return "".join([_ALPHABET[checksum % len(_ALPHABET)] for checksum in checksums])
 
 
