@@ -108,9 +108,12 @@ def _language() -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per language, the ``words`` that occur in the most documents, as they are written."""
-    holders = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    top = first_rows(holders.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count, "rank")
+    """Per language, the ``words`` that are used most, as they are written.
+
+    Counting uses and not documents keeps a text with many copies from putting all of its words on the list.
+    """
+    uses = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    top = first_rows(uses.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count, "rank")
     return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
