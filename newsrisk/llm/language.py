@@ -42,7 +42,8 @@ def learn_profiles(docs: DataFrame, profile_size: int = PROFILE_SIZE) -> DataFra
                 yield pa.record_batch([pa.repeat(lang, len(ngrams)), ngrams, counts], names=["lang", "ngram", "n"])
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    totals = labelled.mapInArrow(count, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
+    counts = labelled.mapInArrow(count, "lang string, ngram long, n long")
+    totals = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     ranked = first_rows(totals, ["lang"], [F.desc("n"), "ngram"], profile_size, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "ngram")))["ngram"]
     return materialize(ranked.groupBy("lang").agg(in_order.alias("ngrams")), "language-profiles")
@@ -76,8 +77,8 @@ class NgramCounter:
 
     def count(self, text: str) -> Counts:
         """The text's distinct n-grams in ascending order, and how often each occurs."""
-        padded = f" {text}  "
-        parts = (self._count_part(padded[at : at + _CHARS_AT_ONCE + 2]) for at in range(0, len(text) + 1, _CHARS_AT_ONCE))
+        padded, starts = f" {text}  ", range(0, len(text) + 1, _CHARS_AT_ONCE)
+        parts = (self._count_part(padded[at : at + _CHARS_AT_ONCE + 2]) for at in starts)
         ngrams, counts = next(parts)
         for more_ngrams, more_counts in parts:
             ngrams, where = np.unique(np.concatenate([ngrams, more_ngrams]), return_inverse=True)

@@ -36,10 +36,10 @@ def dedup_lines(
     another in both documents, blank lines aside, and it goes if they hold ``min_block_chars`` characters. The
     document with the smaller ``doc_id`` is the earlier one, so the first holder of a line always keeps it.
 
-    Every row stays. A null, empty or blank text is unchanged, a full copy becomes empty, and a text of any length is
-    aligned whole. Rows with the same id are not earlier than one another, so repeated rows get the same result. A
-    row without an id is neither changed nor compared. Other columns pass through, except that ``deleted_lines`` is
-    replaced. An empty table gives an empty table.
+    Every row stays. A null, empty or blank text is unchanged, one whose lines all go becomes empty, and a text of any
+    length is aligned whole. Rows with the same id are not earlier than one another, so repeated rows get the same
+    result. A row without an id is neither changed nor compared. Other columns pass through, except that
+    ``deleted_lines`` is replaced. An empty table gives an empty table.
     """
     outlines = materialize(_outlines(docs), "line-outlines")
     pairs = overlapping_pairs(outlines, min_block_chars, max_rare_holders)

@@ -65,7 +65,8 @@ def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that go through ``cycle`` again and again, over the sources in code point order with null last."""
     sources = docs.select("source").distinct()
     numbered = _with_earlier_totals(sources, [F.asc_nulls_last("source")], place=F.lit(1))
-    return numbered.select("source", F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int")).alias("weight"))
+    weight = F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

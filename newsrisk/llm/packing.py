@@ -34,7 +34,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     """
     row = f"{spare_prefix(pieces)}row"
     # Dealing by a stored row number is even whatever the rows hold, and comes out the same for a retried task.
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    stored = materialize(numbered, "pieces")
     shards = max(1, math.ceil(stored.count() / shard_pieces))
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:

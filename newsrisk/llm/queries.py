@@ -40,8 +40,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence, all the licences that it states, and the licence sentences behind them."""
-    scanned = scan_licenses(read_documents(spark, data_dir))
-    return scanned.select("doc_id", "license", *(F.array_join(name, ",").alias(name) for name in ("licenses", "sentence_ids")))
+    lists = (F.array_join(name, ",").alias(name) for name in ("licenses", "sentence_ids"))
+    return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "license", *lists)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     model = train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_sentence")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_sentence")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SH
     total = fingerprints.count()
     share = min(SAMPLE_PER_SHARD / shard_size, MAX_SAMPLE / max(total, 1), 1.0)
     drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(2**32)) < share * 2**32
-    sample = _points(fingerprints.where(drawn).select("fingerprint").toArrow())
-    trees = [grow_tree(np.sort(sample), _bounds(band, max_distance), min(shard_size, SAMPLE_PER_SHARD)) for band in bands]
+    sample = np.sort(_points(fingerprints.where(drawn).select("fingerprint").toArrow()))
+    trees = [grow_tree(sample, _bounds(band, max_distance), min(shard_size, SAMPLE_PER_SHARD)) for band in bands]
     dealt = materialize(_deal(fingerprints, trees), "fingerprint-shards")
 
     def search(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
