@@ -42,6 +42,6 @@ ODD_ROWS = [
     (5, prose(6), "north", None),
     (None, prose(6), "north", "a"),
     (None, None, None, None),
-    (-(2**63), "İ ß 𝒳 😀 ́ \0 12", "north", "é"),
+    (-(2**63), "İ ß 𝒳\u00a0😀 \u0301 \0 12", "north", "é"),
     (2**63 - 1, LONG_TEXT, None, "b"),
 ]

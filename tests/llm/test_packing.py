@@ -18,7 +18,7 @@ from tests.helpers import frame, table, tuples
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, documents, prose
 
-PIECES = [*"aZéßİΣ'.,<|>1 \n\t ́\x1c😀", "'s", "n't", "<|endoftext|>", "word", "日本"]
+PIECES = [*"aZéßİΣ'.,<|>1 \n\t\u00a0\u0301\x1c😀", "'s", "n't", "<|endoftext|>", "word", "日本"]
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 

@@ -11,7 +11,7 @@ from tests.helpers import dicts, table, tuples
 from tests.llm import brute_force
 from tests.llm.made_up import LANGUAGES, ODD_ROWS, documents, prose
 
-EDGES = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "x\n\n \n \nx\r\nx\n#*$%&|<>!", "a b c"]
+EDGES = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "x\n\n \n \nx\r\nx\n#*$%&|<>!", "a\u00a0b\u2028c"]
 
 
 def test_distances(spark):

@@ -13,6 +13,8 @@ from tests.helpers import frame, table, tuples
 from tests.llm import brute_force
 from tests.llm.made_up import LONG_TEXT, prose
 
+SHORT_TEXTS = ["", " \n", "One", "a b c", "A\tb\vc\fd\re É", "a a a a a", "x\xa0y z"]
+
 
 def flipped(chance: random.Random, value: int, bits: int) -> int:
     return value ^ sum(1 << bit for bit in chance.sample(range(64), bits))
@@ -28,7 +30,7 @@ def crowded_fingerprints() -> list[int]:
     return sorted({*values, *(flipped(chance, values[0], chance.randint(2, 4)) for _ in range(700)), 0, 2**64 - 1})
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "a b c", "A\tb\vc\fd\re É", "a a a a a", "x y z", LONG_TEXT], ids=len)
+@pytest.mark.parametrize("text", [*SHORT_TEXTS, LONG_TEXT], ids=len)
 def test_fingerprints_equal_the_plain_version(text):
     assert simhash(text) % 2**64 == brute_force.simhash(text)
 
@@ -45,12 +47,14 @@ def test_the_trees_of_one_task_lose_no_link(max_distance):
 def test_the_trees_spare_most_comparisons():
     points = np.unique(np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64))
     trees = [vantage_trees.grow_tree(points, [band], 400) for band in vantage_trees.band_bounds(4)]
-    assert sum(len(leaf) ** 2 for tree in trees for _, leaf in vantage_trees.leaves(tree, points)) < len(points) ** 2 / 20
+    comparisons = sum(len(leaf) ** 2 for tree in trees for _, leaf in vantage_trees.leaves(tree, points))
+    assert comparisons < len(points) ** 2 / 20
 
 
 def test_shards_and_tiles_lose_no_link(spark, no_broadcast):
     signed = {int(np.uint64(value).view(np.int64)): value for value in crowded_fingerprints()}
-    links = vantage_trees.close_links(frame(spark, "fingerprint long", [(value,) for value in signed]), 4, shard_size=100)
+    fingerprints = frame(spark, "fingerprint long", [(value,) for value in signed])
+    links = vantage_trees.close_links(fingerprints, 4, shard_size=100)
     assert brute_force.smallest_reachable(list(signed), tuples(links)) == brute_force.hamming_components(signed, 4)
 
 
@@ -67,7 +71,8 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark, no_broadcast):
 def test_odd_rows(odd_docs, no_docs):
     groups = tuples(group_near_copies(odd_docs), "doc_id", "component_id")
     lowest, highest = -(2**63), 2**63 - 1
-    assert groups == [(None, 1), (None, 5), (lowest, lowest), (1, 1), (2, 1), (3, 1), (4, 4), *[(5, 5)] * 3, (highest, 4)]
+    assert groups[:6] == [(None, 1), (None, 5), (lowest, lowest), (1, 1), (2, 1), (3, 1)]
+    assert groups[6:] == [(4, 4), *[(5, 5)] * 3, (highest, 4)]
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
     assert tuples(kept, "doc_id", "fingerprint") == [(doc_id, "extra") for doc_id in (lowest, 1, 4, 5, 5)]
@@ -76,7 +81,8 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_a_small_edit_moves_few_bits():
     text = prose(1, 3000)
-    assert (simhash(text) ^ simhash(f"Edited {text}")).bit_count() <= 4 < (simhash(text) ^ simhash(prose(2))).bit_count()
+    assert (simhash(text) ^ simhash(f"Edited {text}")).bit_count() <= 4
+    assert (simhash(text) ^ simhash(prose(2))).bit_count() > 4
 
 
 def test_on_the_sample(spark, data_dir):

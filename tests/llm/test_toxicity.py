@@ -75,7 +75,7 @@ def test_disguised_insults_are_caught_and_clean_texts_left(spark, model):
         ("IDIOT", "Moron"),
         ("i d i o t", "m o r o n"),
         ("i.d.i.o.t", "m-o-r-o-n"),
-        ("id*iot", "mo​ron"),
+        ("id*iot", "mo\u200bron"),
         ("idxiot", "morqon"),
         ("worthhless", "patheetic"),
         ("wrthless", "pathtic"),
@@ -113,6 +113,6 @@ def test_held_out_accuracy(spark, data_dir):
     labels = {row["doc_id"]: row["toxic"] for row in table(data_dir, "labels")}
     rows = tuples(toxicity_scores(spark, data_dir), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _ in rows)
-    outcomes = Counter((labels[doc_id], predicted) for doc_id, held_out, predicted in rows if held_out and doc_id in labels)
+    outcomes = Counter((labels.get(doc_id), predicted) for doc_id, held_out, predicted in rows if held_out)
     assert outcomes[1, 1] >= 2 * outcomes[1, 0]
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
