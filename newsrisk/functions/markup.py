@@ -20,14 +20,15 @@ from newsrisk.functions.selectors import Profile, Rule
 # HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Anything left unfinished takes the rest of the page with it, so no text is scanned twice.
+# Unfinished markup opens nothing and is text to the end of the page, so nothing is scanned more than twice.
 _MARKUP = re.compile(
     r"""<(?:
         (/)?((script|style)(?![^\s/>])|[a-z][^\s/>]*+)          # end-tag slash, tag name, name if it holds code
-        ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?           # attributes
+        ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+)>    # attributes
         (?(1)|(?(3)(?:(?<=/>)|.*?(?=</\3[\s/>]|\Z))))           # the code inside a script or style
-      | !--.*?(?:-->|\Z)                                        # comment
-      | [!?/][^>]*+>?                                           # declaration
+      | !--.*?-->                                               # comment
+      | (?:!(?!--)|\?|/(?![a-z]))[^>]*+>                        # declaration
+      | ([a-z!?/].*+)                                           # markup that the page ends in
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -64,13 +65,15 @@ class Page:
 
     def __init__(self, html: str | None, close_paragraphs: bool = False):
         parts = _MARKUP.split(html or "")
-        self._pieces = [_decode(piece) if "&" in piece else piece for piece in parts[0::5]]
+        if len(parts) > 1 and parts[-2]:
+            parts[-1] = f"<{parts[-2]}"
+        self._pieces = [_decode(piece) if "&" in piece else piece for piece in parts[0::6]]
         self._starts: dict[str, list[tuple[int, str]]] = defaultdict(list)
         self._ends: dict[int, int] = {}
         self._attributes: dict[str, dict[str, str]] = {}
         stack: list[tuple[str, int]] = []
         open_count: dict[str, int] = defaultdict(int)
-        for index, (is_end, name, attributes) in enumerate(zip(parts[1::5], parts[2::5], parts[4::5]), start=1):
+        for index, (is_end, name, attributes) in enumerate(zip(parts[1::6], parts[2::6], parts[4::6]), start=1):
             if name is None:
                 continue
             tag = name.lower()

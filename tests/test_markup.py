@@ -26,8 +26,9 @@ from tests.helpers import frame, tuples
         ("<p>a</b>b<script>'</p><h1>'</script>c<STYLE>p{}</STYLE ></p>", None, "abc"),
         ('<p title="a>b" data-x=\'</p>\'>1 < 2 &am<b></b>p;</p>', None, "1 < 2 &amp;"),
         ("<p/>x<p class=a/>y", None, " y"),
-        ("<p>cut <a href=\"x", None, "cut"),
-        ("<p>a<!-- never closed <h1>x", None, "a"),
+        ("<p>cut <a href=\"x", None, "cut <a href=\"x"),
+        ('<h2>T</h2><p>a</p><h1 class="x', "T", "a"),
+        ("<p>a<!-- never closed <h1>x", None, "a<!-- never closed <h1>x"),
         ("<p>a<script src=x />b<script>never closed", None, "ab"),
         (f"<p>&#{'9' * 5000};", None, f"&#{'9' * 5000};"),
     ],
@@ -82,6 +83,15 @@ def test_agrees_with_the_standard_tokenizer(html, close_paragraphs):
     assert Page(html, close_paragraphs).article(EXTENDED)[:2] == Document(html, close_paragraphs).article(EXTENDED)
 
 
+def test_a_page_cut_anywhere_agrees_with_the_standard_tokenizer():
+    html = (
+        "<!doctype html><h2>T</h2><p>a<!-- b --> 1 < 2</p><script>'<h1>'</script><h1 class=\"x>y\" id='z'>U</h1>"
+        '<div data-testid="paragraph-1" class=b>c &amp; d<br/></div>'
+    )
+    for end in range(len(html) + 1):
+        assert Page(html[:end]).article(EXTENDED)[:2] == Document(html[:end]).article(EXTENDED), html[:end]
+
+
 @pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<script>", "<b></i>", "<", "<div a= "])
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
