@@ -11,6 +11,7 @@ from newsrisk import __version__
 MODEL_KEY_VARIABLE = "NEWSRISK_MODEL_KEY"
 
 _CHARSET = re.compile(r"""charset=["']?([\w-]+)""", re.ASCII | re.IGNORECASE)
+_META_CHARSET = re.compile(rb"""<meta\s[^<>]*?charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
 
 class Response(NamedTuple):
@@ -68,10 +69,13 @@ def _http_session() -> Any:
 
 
 def _decoded(content: bytes, content_type: str) -> str:
-    """Decode a page by the charset in its header or else near its start, and otherwise as UTF-8."""
-    declared = _CHARSET.search(f"{content_type} {content[:2048].decode('latin-1')}")
+    """Decode a page by the charset in its header or else in a ``meta`` tag, and otherwise as UTF-8."""
+    if declared := _CHARSET.search(content_type):
+        charset = declared[1]
+    else:
+        charset = declared[1].decode() if (declared := _META_CHARSET.search(content)) else "utf-8"
     try:
-        return content.decode(declared[1] if declared else "utf-8", errors="replace")
+        return content.decode(charset, errors="replace")
     except LookupError:
         return content.decode(errors="replace")
 
