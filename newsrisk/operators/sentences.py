@@ -1,7 +1,7 @@
 """Work on the sentences of cleaned articles: which are central, and which a site merely repeats."""
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,35 +16,41 @@ from newsrisk.schemas import DOUBLE
 DAMPING = 0.85
 ITERATIONS = 20
 
-# An article with more different sentences than this has its link weights recomputed instead of held in memory.
-MAX_MATRIX_SIDE = 4096
+# Link weights are worked out in blocks of so many pairs of sentences. Memory holds the first blocks between
+# iterations, and only those beyond are worked out again.
+BLOCK_CELLS, HELD_BLOCKS = 2**18, 160
 
 
-def _linker(token_sets: list[frozenset[str]], copies: np.ndarray, max_side: int) -> Callable[[np.ndarray], np.ndarray]:
+def _linker(
+    token_sets: list[frozenset[str]], copies: np.ndarray, block_cells: int, held_blocks: int
+) -> Callable[[np.ndarray], np.ndarray]:
     """A function that sums, for each token set, the values of all other sentences weighted by their overlap with it."""
-    holders = defaultdict(list)
-    for index, token_set in enumerate(token_sets):
-        for token in token_set:
-            holders[token].append(index)
-    shared_by = {token: np.array(indexes) for token, indexes in holders.items() if len(indexes) > 1}
-    sizes = np.array([len(token_set) for token_set in token_sets])
-
-    def weights(index: int) -> np.ndarray:
-        if not sizes[index]:
-            return np.zeros(len(sizes))
-        partners = np.concatenate([[index], *(shared_by[token] for token in token_sets[index] if token in shared_by)])
-        shared = np.bincount(partners, minlength=len(sizes))
-        row = copies * shared / (sizes + sizes[index] - np.minimum(shared, sizes))
-        row[index] = copies[index] - 1
-        return row
-
-    indexes = range(len(sizes))
-    if len(sizes) <= max_side:
-        return np.array([weights(index) for index in indexes]).dot
-    return lambda values: np.array([weights(index) @ values for index in indexes])
-
-
-def centrality(token_texts: Sequence[str], max_matrix_side: int = MAX_MATRIX_SIDE) -> np.ndarray:
+    numbers: dict[str, int] = {}
+    tokens = np.array([numbers.setdefault(token, len(numbers)) for members in token_sets for token in members], int)
+    sizes = np.array([len(members) for members in token_sets])
+    owners, count = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+    holders, holder_counts = owners[np.argsort(tokens)], np.bincount(tokens)
+    holder_ends = np.cumsum(holder_counts)
+
+    def weights(rows: np.ndarray) -> np.ndarray:
+        uses = slice(*np.searchsorted(owners, [rows[0], rows[-1] + 1]))
+        partners = holder_counts[tokens[uses]]
+        places = np.repeat(holder_ends[tokens[uses]] - np.cumsum(partners), partners) + np.arange(partners.sum())
+        cells = np.repeat(owners[uses] - rows[0], partners) * count + holders[places]
+        shared = np.bincount(cells, minlength=len(rows) * count).reshape(-1, count)
+        block = copies * shared / np.maximum(sizes + sizes[rows, None] - shared, 1)
+        block[rows - rows[0], rows] -= sizes[rows] > 0
+        return block
+
+    step = max(1, block_cells // count)
+    blocks = [np.arange(start, min(start + step, count)) for start in range(0, count, step)]
+    held = [weights(rows) for rows in blocks[:held_blocks]]
+    return lambda values: np.concatenate([block @ values for block in chain(held, map(weights, blocks[held_blocks:]))])
+
+
+def centrality(
+    token_texts: Sequence[str], block_cells: int = BLOCK_CELLS, held_blocks: int = HELD_BLOCKS
+) -> np.ndarray:
     """TextRank scores (Mihalcea and Tarau, 2004) for one article's sentences, linked by their Jaccard overlap.
 
     Sentences with the same tokens always score alike, so each such group is computed once.
@@ -53,7 +59,7 @@ def centrality(token_texts: Sequence[str], max_matrix_side: int = MAX_MATRIX_SID
         return np.zeros(0)
     groups: dict[frozenset[str], int] = {}
     group_of = [groups.setdefault(frozenset(text.split()), len(groups)) for text in token_texts]
-    gather = _linker(list(groups), np.bincount(group_of), max_matrix_side)
+    gather = _linker(list(groups), np.bincount(group_of), block_cells, held_blocks)
     scores = np.ones(len(groups))
     totals = gather(scores)
     share = np.divide(DAMPING, totals, out=np.zeros_like(totals), where=totals > 0)
