@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsrisk.functions.labels import AREAS, best_label, label_array, percent
 from newsrisk.functions.text import tokens
 from newsrisk.operators.evaluate import with_all_categories, with_standard_labels
-from newsrisk.operators.groups import first_rows, lookup
+from newsrisk.operators.groups import consult, first_rows
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -123,7 +123,7 @@ class Classifier:
         # Words are not independent evidence; without this damping nearly every confidence would be 1.
         scale = _WEIGHT_UNITS * F.sqrt(F.count("weights")) / 2
         scores = F.array(*(F.try_divide(F.sum(F.col("weights")[index]), scale) for index in range(len(self.labels))))
-        scored = lookup(features, model, ["term"], keys).groupBy(*kept).agg(scores.alias("scores"))
+        scored = consult(features, model, ["term"], keys).groupBy(*kept).agg(scores.alias("scores"))
         relative = F.transform(F.array_compact("scores"), lambda score: F.exp(score - F.array_max("scores")))
         confidence = F.try_divide(F.lit(1.0), F.aggregate(relative, F.lit(0.0), lambda total, value: total + value))
         return scored.select(

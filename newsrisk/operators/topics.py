@@ -5,17 +5,19 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrisk.functions.labels import OTHERS
-from newsrisk.operators.groups import first_rows
+from newsrisk.functions.text import sentences, single_spaced, tokens
+from newsrisk.operators.groups import first_rows, lookup
 from newsrisk.operators.learning import term_weights, word_features
 from newsrisk.sources.folders import materialize
 
 # The theme of articles that have none of the words that set Others apart.
 NO_THEME = 0
+THEMES = 8
 WORDS_PER_THEME = 10
 SAME_THEME_COSINE = 0.4
 
@@ -23,6 +25,11 @@ SAME_THEME_COSINE = 0.4
 MIN_WEIGHT = math.log(2)
 MIN_CERTAINTY = 2.5
 _WORD = r"\p{L}{3}"
+_CAPITALISED = r"\p{Lu}\S*"
+# A sentence is in another language if the words that most articles have make up no more than this share of it.
+MAX_FOREIGN_SHARE = 0.1
+# Words are hashed into this many dimensions, so the cluster centres have a fixed size however many words there are.
+DIMENSIONS = 2**16
 
 
 class Themes(NamedTuple):
@@ -32,11 +39,29 @@ class Themes(NamedTuple):
     summary: DataFrame
 
 
-def _vocabulary(articles: DataFrame, size: int) -> list[str]:
-    """The words, at most ``size``, that most surely set Others apart from the rest."""
+def _subject_words(bodies: DataFrame) -> Column:
+    """The different words of a ``body``, without names and without its sentences in other languages."""
+    holders = bodies.select(F.explode(word_features("body")).alias("term")).groupBy("term").count()
+    # There are at most twice as many of these as an average article has different words.
+    everyday = holders.where(2 * F.col("count") > bodies.agg(F.count("*")).scalar()).agg(F.collect_list("term"))
+    everyday_words = everyday.first()[0]
+
+    def is_native(sentence: Column) -> Column:
+        known = F.filter(tokens(sentence), lambda word: word.isin(everyday_words))
+        return F.size(known) > MAX_FOREIGN_SHARE * F.size(tokens(sentence))
+
+    native = F.array_join(F.filter(sentences(single_spaced("body")), is_native), " ")
+    text = native if everyday_words else F.col("body")
+    return F.coalesce(word_features(F.regexp_replace(text, _CAPITALISED, "")), F.array())
+
+
+def _with_telling_words(articles: DataFrame, key: str) -> DataFrame:
+    """The articles among Others, with only those ``features`` that surely set Others apart from the rest."""
     is_sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY)
     telling = term_weights(articles, [True, False]).where(F.col("label") & is_sure & F.col("term").rlike(_WORD))
-    return [row.term for row in telling.orderBy(F.desc("certainty"), "term").limit(size).collect()]
+    vocabulary = materialize(telling.select("term", F.col("term").alias("telling")), "telling-words")
+    words = articles.where("label").select(key, F.explode_outer("features").alias("term"))
+    return lookup(words, vocabulary, ["term"], [key]).groupBy(key).agg(F.collect_list("telling").alias("features"))
 
 
 def _join_similar(centres: list[np.ndarray]) -> list[int]:
@@ -47,24 +72,23 @@ def _join_similar(centres: list[np.ndarray]) -> list[int]:
     return (np.unique(first_connected, return_inverse=True)[1] + 1).tolist()
 
 
-def _cluster(others: DataFrame, vocabulary: list[str], max_themes: int, seed: int) -> DataFrame:
+def _cluster(others: DataFrame, themes: int, seed: int) -> DataFrame:
     """Add each article's theme as ``label``."""
     has_word = F.size("features") > 0
-    # The usual rule of thumb, which keeps a few articles from being split into as many themes.
-    themes = min(max_themes, math.ceil(math.sqrt(others.where(has_word).count() / 2)))
-    if themes < 2:
+    clusters = min(themes, others.where(has_word).count())
+    if clusters < 2:
         return others.withColumn("label", F.when(has_word, 1).otherwise(NO_THEME))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="features", outputCol="vector")
-    vectors = vectorizer.transform(others.where(has_word))
-    model = KMeans(featuresCol="vector", k=themes, distanceMeasure="cosine", seed=seed).fit(vectors)
+    hashing = HashingTF(numFeatures=DIMENSIONS, inputCol="features", outputCol="vector")
+    vectors = hashing.transform(others.where(has_word))
+    model = KMeans(featuresCol="vector", k=clusters, distanceMeasure="cosine", seed=seed).fit(vectors)
     theme = F.get(F.lit(_join_similar(model.clusterCenters())), "prediction")
     clustered = model.transform(vectors).select(*others.columns, theme.alias("label"))
     return clustered.unionByName(others.where(~has_word).withColumn("label", F.lit(NO_THEME)))
 
 
-def _summary(members: DataFrame, key: str, max_themes: int) -> DataFrame:
+def _summary(members: DataFrame, key: str, themes: int) -> DataFrame:
     typical_and_common = [(F.col("weight") * F.col("articles")).desc(), "term"]
-    weights = term_weights(members, range(max_themes + 1), min_examples=1)
+    weights = term_weights(members, range(themes + 1), min_examples=1)
     top = first_rows(weights, ["label"], typical_and_common, WORDS_PER_THEME, "rank")
     ranked_words = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     words = top.groupBy("label").agg(F.array_join(ranked_words, ", ").alias("terms"))
@@ -78,20 +102,15 @@ def _summary(members: DataFrame, key: str, max_themes: int) -> DataFrame:
     )
 
 
-def discover_themes(
-    classified: DataFrame, key: str, max_themes: int = 8, vocabulary_size: int = 2_000, seed: int = 1
-) -> Themes:
-    """Cluster the articles whose ``category`` is Others by the words of their ``body``.
+def discover_themes(classified: DataFrame, key: str, themes: int = THEMES, seed: int = 1) -> Themes:
+    """Cluster the articles whose ``category`` is Others into up to ``themes``, by the words of their ``body``.
 
     Most words of a news article are newsroom routine that says nothing about its subject. So the other categories
-    serve as background, and articles are compared, by spherical k-means, only on the words that set Others apart
-    from them.
+    serve as background, and articles are compared, by spherical k-means, on all the words that set Others apart
+    from them. Names and passages in other languages tell no kind of event, and are left out.
     """
-    is_other = (F.col("category") == OTHERS).alias("label")
-    words = F.coalesce(word_features("body"), F.array()).alias("features")
-    articles = materialize(classified.select(key, is_other, words), "article-words")
-    vocabulary = _vocabulary(articles, vocabulary_size)
-    telling_words = F.filter("features", lambda word: word.isin(vocabulary)).alias("features")
-    others = articles.where("label").select(key, telling_words)
-    members = materialize(_cluster(others, vocabulary, max_themes, seed), "themes")
-    return Themes(members.select(key, F.col("label").alias("theme")), _summary(members, key, max_themes))
+    bodies = materialize(classified.select(key, (F.col("category") == OTHERS).alias("label"), "body"), "bodies")
+    articles = materialize(bodies.select(key, "label", _subject_words(bodies).alias("features")), "article-words")
+    others = materialize(_with_telling_words(articles, key).sortWithinPartitions(key), "others")
+    members = materialize(_cluster(others, themes, seed), "themes")
+    return Themes(members.select(key, F.col("label").alias("theme")), _summary(members, key, themes))
