@@ -1,8 +1,12 @@
 """Streams that keep daily counts current. Each row counts once, however late it comes."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsrisk.functions.dates import utc_day
 from newsrisk.functions.labels import category_score, percent
@@ -11,9 +15,16 @@ from newsrisk.operators.classify import classify
 from newsrisk.operators.evaluate import score_counts
 from newsrisk.operators.extract import is_complete
 from newsrisk.schemas import POSITION
+from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import Table
+from newsrisk.streaming.history import DailyHistory, days_among
 from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 
+# Events and labels wait for each other in groups of so many neighbouring positions.
+_POSITIONS_PER_GROUP = 1024
+_WAITING = "row_idx array<long>, day array<string>, text array<string>"
+_MATCHED = "day string, category string, true_category string"
+
 
 def category_count_table(spark: SparkSession, output_path: str) -> Table:
     """What ``start_category_counts`` keeps: ``articles`` per ``day`` and ``category``. A count can only grow."""
@@ -34,15 +45,16 @@ def start_category_counts(
     """
     spark = raw_articles.sparkSession
     table = category_count_table(spark, output_path)
-    seen = Table(spark, f"{output_path}/seen", lambda articles: articles.dropDuplicates(["day", "article_id"]))
+    seen = DailyHistory(spark, f"{output_path}/seen", "article_id long, category string")
 
     def handle(delivered: DataFrame, _: int) -> None:
         summaries = delivered.dropDuplicates(["article_id"]).select(
             "article_id", utc_day("fetched_at").alias("day"), lead_summary(clean("raw_body")).alias("summary")
         )
-        added = seen.upsert(classify(summaries, ["article_id"], lexicon).select("day", "article_id", "category"))
-        days = [row.day for row in added.select("day").distinct().collect()]
-        touched = seen.read().where(F.col("day").isin(days))
+        classified = classify(summaries, ["article_id"], lexicon).select("article_id", "category", "day")
+        added = materialize(classified, "delivery")
+        seen.add(added)
+        touched = seen.read(days_among(added)).dropDuplicates(["day", "article_id"])
         table.upsert(touched.groupBy("day", "category").agg(F.count("*").alias("articles")))
 
     return start(raw_articles.where(is_complete()), handle, output_path, trigger)
@@ -63,18 +75,41 @@ def _running_totals(stored: Table, scores: DataFrame, delivery: int) -> DataFram
     return days.groupBy("day").agg(*totals, F.max("delivery").alias("delivery"))
 
 
+def _match(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pair each event with the label at its position. A label is a row without a ``day``."""
+    waiting = {row_idx: (day, text) for row_idx, day, text in zip(*state.get)} if state.exists else {}
+    matched = []
+    for batch in arrivals:
+        for row_idx, day, text in zip(batch["row_idx"].tolist(), batch["day"], batch["text"]):
+            if row_idx in waiting and (waiting[row_idx][0] is None) != (day is None):
+                other_day, other_text = waiting.pop(row_idx)
+                matched.append((day, text, other_text) if day else (other_day, other_text, text))
+            else:
+                waiting[row_idx] = day, text
+    if waiting:
+        state.update((list(waiting), *map(list, zip(*waiting.values()))))
+    else:
+        state.remove()
+    yield pd.DataFrame(matched, columns=["day", "category", "true_category"], dtype=object)
+
+
 def start_running_accuracy(
     events: DataFrame, truth: DataFrame, output_path: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Score each event when both it and its label have arrived, in either order and however far apart.
 
-    The two streams wait for each other in Spark's join state, which positions spread evenly.
+    Only those that still wait for the other are kept in Spark's state, which positions spread evenly.
     """
     table = accuracy_table(events.sparkSession, output_path)
+    day = utc_day("written_at").cast("string").alias("day")
+    predictions = events.select(*POSITION, day, F.col("category").alias("text"))
+    labels = truth.where(has_text("true_category")).select(*POSITION, F.col("true_category").alias("text"))
     scores = (
-        events.select(*POSITION, utc_day("written_at").alias("day"), "category")
-        .join(truth.where(has_text("true_category")), POSITION)
-        .select("day", category_score("category", "true_category").alias("score"))
+        predictions.unionByName(labels, allowMissingColumns=True)
+        .withColumn("group", F.floor(F.col("row_idx") / _POSITIONS_PER_GROUP))
+        .groupBy("batch_id", "group")
+        .applyInPandasWithState(_match, _MATCHED, _WAITING, "append", GroupStateTimeout.NoTimeout)
+        .select(F.col("day").cast("date"), category_score("category", "true_category").alias("score"))
     )
 
     def handle(delivered: DataFrame, delivery: int) -> None:

@@ -1,45 +1,48 @@
 """Streams that watch the crawler: how soon links get their pages, and when sites fail.
 
 Spark's keyed state would put all rows of a busy URL or host into one task. These jobs keep their history in a narrow
-table instead, and for each delivery read only the stretch of time that it can affect.
+table instead, and for each delivery read only the days that it can affect.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsrisk.functions.dates import micros, time_slot
+from newsrisk.functions.dates import later_by, micros, time_slot, utc_day
 from newsrisk.operators.crawl_reports import MIN_OUTAGE_FAILURES, OUTAGE_PAUSE, failure_spells, is_failure
 from newsrisk.operators.extract import is_ok
-from newsrisk.operators.groups import TIME_BLOCK, earliest, lookup, over_earlier_rows
+from newsrisk.operators.groups import EARLIER_ROWS, TIME_BLOCK, earliest, lookup, over_earlier_rows
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import materialize
-from newsrisk.sources.tables import Table, keep_all
+from newsrisk.sources.tables import Table
+from newsrisk.streaming.history import DailyHistory, days_among
 from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 
 FETCH_DEADLINE = timedelta(hours=1)
 
+_TIMELINE = "url string, at long, batch_id long, row_idx long, fetch_id long"
+_FAILURES = "host string, url string, fetched_at timestamp, fetch_id long"
+_SPELLS = "host string, started_at timestamp, ended_at timestamp, failures long, urls long"
 
-def _history(spark: SparkSession, output_path: str) -> Table:
-    """All rows delivered so far, those of a replayed delivery twice.
 
-    Their time ``at`` is in microseconds, because Parquet can skip files on numbers whatever the session's settings.
-    """
-    return Table(spark, f"{output_path}/history", keep_all)
+def _each_day(first: Column | str, last: Column | str, reach: timedelta = timedelta()) -> Column:
+    """Generate a row for every ``day`` from ``reach`` before one time to ``reach`` after another."""
+    return F.explode(F.sequence(utc_day(later_by(first, -reach)), utc_day(later_by(last, reach)))).alias("day")
 
 
 def _slot(width: timedelta) -> Column:
     return time_slot(F.timestamp_micros("at"), width)
 
 
-def _near(delivered: DataFrame, history: DataFrame, reach: timedelta) -> DataFrame:
+def _near(delivered: DataFrame, history: DailyHistory, reach: timedelta) -> DataFrame:
     """A part of the history with every row that has the URL of a delivered row and lies within ``reach`` of it."""
-    first, last = delivered.agg(F.min("at") - micros(reach), F.max("at") + micros(reach)).first()
+    at = F.timestamp_micros("at")
+    days = days_among(delivered.select(_each_day(at, at, reach)))
     before, own, after = (F.xxhash64("url", _slot(reach) + step) for step in (-1, 0, 1))
     touched = delivered.select(F.explode(F.array(before, own, after)).alias("slot")).distinct()
-    stretch = history.where(F.col("at").between(first, last)).withColumn("slot", own)
+    stretch = history.read(days).withColumn("slot", own)
     return lookup(stretch, touched, ["slot"], [*POSITION, "fetch_id"], how="inner").drop("slot")
 
 
@@ -74,33 +77,40 @@ def start_fetch_delays(
 ) -> StreamingQuery:
     """Find each link's first status 200 within ``deadline`` of its listing. A late row can only improve a match."""
     spark = links.sparkSession
-    history, table = _history(spark, output_path), delay_table(spark, output_path)
+    history, table = DailyHistory(spark, f"{output_path}/history", _TIMELINE), delay_table(spark, output_path)
     listings = links.select("url", F.unix_micros("listed_at").alias("at"), *POSITION)
     pages = responses.where(is_ok()).select("url", F.unix_micros("fetched_at").alias("at"), "fetch_id")
 
     def handle(delivered: DataFrame, _: int) -> None:
-        added = history.upsert(delivered.distinct())
-        nearby = materialize(_near(added, history.read(), deadline), "nearby")
+        added = materialize(delivered.distinct(), "delivery")
+        history.add(added.withColumn("day", utc_day(F.timestamp_micros("at"))))
+        nearby = materialize(_near(added, history, deadline), "nearby")
         table.upsert(_delays(nearby, deadline))
 
     return start(listings.unionByName(pages, allowMissingColumns=True), handle, output_path, trigger)
 
 
-def _spell_table(spark: SparkSession, output_path: str) -> Table:
-    return Table(spark, f"{output_path}/spells")
+def _spell_history(spark: SparkSession, output_path: str) -> DailyHistory:
+    """Every spell as each delivery found it, under all the days that it covers."""
+    return DailyHistory(spark, f"{output_path}/spells", _SPELLS)
 
 
 def read_outages(spark: SparkSession, output_path: str, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFrame:
-    """The spells found by ``start_host_outages`` that have enough failures to count as an outage."""
-    return _spell_table(spark, output_path).read().where(F.col("failures") >= min_failures)
+    """The spells found by ``start_host_outages`` that have enough failures to count as an outage.
+
+    Spells only grow, so the current ones are those that lie within no other.
+    """
+    spells = _spell_history(spark, output_path).read().drop("day").where(F.col("failures") >= min_failures).distinct()
+    widest_first = Window.partitionBy("host").orderBy("started_at", F.desc("ended_at"), F.desc("failures"))
+    is_covered = F.max("ended_at").over(widest_first.rowsBetween(*EARLIER_ROWS)) >= F.col("ended_at")
+    return spells.withColumn("covered", is_covered).where("covered IS NOT TRUE").drop("covered")
 
 
-def _updated_spells(stored: DataFrame, failures: DataFrame, first_new: int, pause: timedelta) -> DataFrame:
-    """Redo the spells that a failure at ``first_new`` or later can reach, and keep the others."""
-    is_open = F.unix_micros("ended_at") > first_new - micros(pause)
-    (since,) = stored.where(is_open).agg(F.least(F.min(F.unix_micros("started_at")), F.lit(first_new))).first()
-    redone = failure_spells(failures.where(F.col("at") >= since), pause)
-    return stored.where(~is_open).unionByName(redone.where(is_open))
+def _affected_days(added: DataFrame, spells: DailyHistory, pause: timedelta) -> DataFrame:
+    """Per host, the days within ``pause`` of a new failure, and all days of the spells that reach into those."""
+    near = added.select("host", _each_day("fetched_at", "fetched_at", pause)).distinct()
+    reached = spells.read(days_among(near)).join(near, ["host", "day"], "left_semi")
+    return near.union(reached.select("host", _each_day("started_at", "ended_at"))).distinct()
 
 
 def start_host_outages(
@@ -108,15 +118,14 @@ def start_host_outages(
 ) -> StreamingQuery:
     """Keep each host's spells of failures, short ones too, since a late failure may extend or join them."""
     spark = responses.sparkSession
-    history, table = _history(spark, output_path), _spell_table(spark, output_path)
+    history, spells = DailyHistory(spark, f"{output_path}/history", _FAILURES), _spell_history(spark, output_path)
 
     def handle(delivered: DataFrame, _: int) -> None:
-        added = history.upsert(delivered)
-        failures = history.read().distinct()
-        if not table.exists():
-            table.replace(failure_spells(failures, pause))
-        elif (first_new := added.agg(F.min("at")).first()[0]) is not None:
-            table.replace(_updated_spells(table.read(), failures, first_new, pause))
+        added = materialize(delivered, "delivery")
+        history.add(added.withColumn("day", utc_day("fetched_at")))
+        affected = materialize(_affected_days(added, spells, pause), "affected-days")
+        failures = lookup(history.read(days_among(affected)), affected, ["host", "day"], ["fetch_id"], how="inner")
+        spells.add(failure_spells(failures.distinct(), pause).select("*", _each_day("started_at", "ended_at")))
 
     failed = responses.where(is_failure()).select("host", "url", "fetched_at", "fetch_id")
-    return start(failed.withColumn("at", F.unix_micros("fetched_at")), handle, output_path, trigger)
+    return start(failed, handle, output_path, trigger)

@@ -18,7 +18,7 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived and stop, which suits a job that is started on a schedule.
 CATCH_UP: Trigger = {"availableNow": True}
 
-# State without a watermark only grows, so it is kept on disk rather than on the executors' heap.
+# Without a watermark a row may wait in the state for good, so that is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,6 +10,7 @@ from newsrisk.queries.runs import recorded_job
 from newsrisk.schemas import LEXICON, TABLES
 from newsrisk.sources.workbooks import sheet_rows
 from newsrisk.streaming import counts, crawl_watch, intake
+from newsrisk.streaming.history import DailyHistory
 from newsrisk.streaming.runner import watch_folder
 from tests.helpers import at, frame, tuples
 from tests.made_up import calls_for, page, response, workbook
@@ -134,7 +135,9 @@ def test_labels_may_come_before_or_after_their_events(spark, rig):
     assert report() == [(date(2024, 9, 30), 1, 1, 100.0, 100.0)]
     rig.deliver(start, replay=True, past_events=[event(2, 0)], category_rows=[(1, 1, "Labour"), (1, 3, "")])
     assert report() == [(date(2024, 9, 23), 1, 1, 100.0, 100.0), (date(2024, 9, 30), 2, 1, 50.0, 66.67)]
-    # The join state is kept by RocksDB, although the session's own settings are as they were.
+    waiting = spark.read.format("statestore").load(f"{rig.output}/checkpoint")
+    assert tuples(waiting, "value.groupState.row_idx") == [([3],)]
+    # The state is kept by RocksDB, although the session's own settings are as they were.
     assert list(Path(rig.output, "checkpoint", "state").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -170,3 +173,38 @@ def test_a_late_failure_joins_two_spells(spark, rig):
     assert deliver(0, 1, 2, 8, 12, 16, 26) == [early, (at(hours=8), at(hours=16), 3, 1)]
     assert deliver(5, status=404) == [early, (at(hours=8), at(hours=16), 3, 1)]
     assert deliver(21, 26, replay=True) == [early, (at(hours=8), at(hours=26), 5, 2)]
+
+
+def test_a_spell_over_several_days_grows_at_either_end(spark, rig):
+    for hours in (range(20, 100, 5), [100], [15]):
+        rows = [response(60 * hour, "u", 503) for hour in hours]
+        rig.deliver(lambda: crawl_watch.start_host_outages(rig.stream("fetch_log"), rig.output), fetch_log=rows)
+    assert tuples(crawl_watch.read_outages(spark, rig.output).drop("host")) == [(at(hours=15), at(hours=100), 18, 1)]
+
+
+@pytest.mark.parametrize("job", ["counts", "delays", "outages"])
+def test_a_delivery_reads_only_the_days_of_its_rows(spark, rig, monkeypatch, job):
+    lexicon = frame(spark, LEXICON, [])
+    start = {
+        "counts": lambda: counts.start_category_counts(rig.stream("raw_articles"), lexicon, rig.output),
+        "delays": lambda: crawl_watch.start_fetch_delays(rig.stream("link_rows"), rig.stream("fetch_log"), rig.output),
+        "outages": lambda: crawl_watch.start_host_outages(rig.stream("fetch_log"), rig.output),
+    }[job]
+
+    def deliver(*days: int) -> None:
+        noons = [(24 * day + 12) * 60 for day in days]
+        articles = [{"article_id": n, "fetched_at": at(minutes=n), "raw_title": "T", "raw_body": "x"} for n in noons]
+        log = [response(n + step, "u", status) for n in noons for step, status in enumerate((200, 503))]
+        rig.deliver(start, raw_articles=articles, fetch_log=log)
+
+    deliver(0, 1, 2, 3, 4)
+    folders, read = set(), DailyHistory.read
+
+    def watched(history: DailyHistory, days=None):
+        rows = read(history, days)
+        folders.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DailyHistory, "read", watched)
+    deliver(0, 4)
+    assert folders == {"day=2024-09-23", "day=2024-09-27"}
