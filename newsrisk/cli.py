@@ -10,33 +10,36 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from newsrisk import schemas
 from newsrisk.functions.selectors import PROFILES
 from newsrisk.operators.completion import HostedModel, Model, RecordedModel, StoredModel, reply_store
 from newsrisk.operators.fetch import MODEL_ERROR, PAGE_FAILURES, Crawl, RecordedCrawl
 from newsrisk.operators.live_crawl import LiveCrawl
-from newsrisk.plans.briefs import write_briefs
+from newsrisk.plans.briefs import brief_workbooks, recorded_briefs, supply_chains, write_briefs
 from newsrisk.plans.enrichers import ModelEnricher, OfflineEnricher
-from newsrisk.plans.evaluated_run import Evaluation, evaluate, run_workbooks
+from newsrisk.plans.evaluated_run import evaluate, refresh, run_named_workbooks, run_workbooks
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.queries.catalog import all_queries
-from newsrisk.schemas import CATEGORY_ROWS, FETCH_LOG, LEXICON, LINKS, MODEL_CALLS, SchemaError
 from newsrisk.session import build_session
 from newsrisk.sources.clients import MODEL_KEY_VARIABLE, HttpModelClient
+from newsrisk.sources.folders import Folder
 from newsrisk.sources.link_files import read_link_files
-from newsrisk.sources.result_workbooks import current_export
-from newsrisk.sources.tables import read_parquet
+from newsrisk.sources.result_workbooks import manifest
+from newsrisk.sources.tables import PlainTable, read_parquet
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> Crawl:
     if options.fetch_log:
-        return RecordedCrawl(read_parquet(spark, options.fetch_log, FETCH_LOG), options.used_tries)
+        return RecordedCrawl(read_parquet(spark, options.fetch_log, schemas.FETCH_LOG), options.used_tries)
     return LiveCrawl(lanes_per_host=options.lanes_per_host, log_path=f"{options.output}/fetch_log.parquet")
 
 
 def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
     if options.model_calls:
-        model = RecordedModel(read_parquet(spark, options.model_calls, MODEL_CALLS))
+        model = RecordedModel(read_parquet(spark, options.model_calls, schemas.MODEL_CALLS))
+    elif options.brief_calls:
+        model = recorded_briefs(read_parquet(spark, options.brief_calls, schemas.BRIEF_CALLS))
     else:
         model = HostedModel(
             partial(HttpModelClient, *options.model),
@@ -50,7 +53,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> LinkJob:
     offline = options.dictionaries
     enricher = OfflineEnricher.load(spark, offline) if offline else ModelEnricher(_model(spark, options))
     profile = PROFILES[options.profile]._replace(close_paragraphs=options.close_paragraphs)
-    return LinkJob(_crawl(spark, options), enricher, profile)
+    site_rules = read_parquet(spark, options.site_rules, schemas.SITE_RULES) if options.site_rules else None
+    return LinkJob(_crawl(spark, options), enricher, profile, site_rules=site_rules)
 
 
 def _work(spark: SparkSession, options: argparse.Namespace) -> WorkFolder:
@@ -59,52 +63,95 @@ def _work(spark: SparkSession, options: argparse.Namespace) -> WorkFolder:
     return work
 
 
-def _print_accuracy(evaluation: Evaluation) -> None:
-    totals = evaluation.accuracy.first()
+def _print_accuracy(output: RunOutput) -> None:
+    totals = output.table("accuracy").read().first()
     print(f"{totals.events} events, {totals.scored} scored, category accuracy {totals.accuracy_pct:.2f}%")
 
 
+def _print_files(output: RunOutput) -> None:
+    counts = dict(manifest(output.spark, output.path).read().groupBy("current").count().collect())
+    print(f"{counts.get(True, 0)} workbooks written and {counts.get(False, 0)} left from earlier runs: see manifest")
+    if unusable := output.table("quarantine").read().count():
+        print(f"{unusable} input workbooks could not be used: see quarantine")
+
+
+def _is_workbook(path: str | None) -> bool:
+    return path is None or path.lower().endswith(".xlsx")
+
+
 def _run(options: argparse.Namespace) -> None:
     """From link and truth workbooks to scored result workbooks."""
     spark = build_session()
-    job, work = _job(spark, options), _work(spark, options)
-    _print_accuracy(run_workbooks(spark, job, options.links, options.truth, options.output, work))
-    print("Workbooks:", current_export(spark, f"{options.output}/workbooks"))
+    job, work, output = _job(spark, options), _work(spark, options), RunOutput(spark, options.output)
+    if _is_workbook(options.links) and _is_workbook(options.truth):
+        result = Folder(spark, options.result).absolute() if options.result else "workbooks/result.xlsx"
+        runs = spark.createDataFrame([(0, options.links, options.truth, result)], schemas.NAMED_RUNS)
+        run_named_workbooks(runs, job, output.path, work)
+    elif options.result:
+        raise schemas.SchemaError("--result names one workbook, so --links and --truth must be single workbooks")
+    else:
+        run_workbooks(spark, job, options.links, options.truth, output.path, work)
+    _print_accuracy(output)
+    _print_files(output)
+
+
+def _run_list(options: argparse.Namespace) -> None:
+    """Like run, for a list that names each batch's link, truth and result workbook."""
+    spark = build_session()
+    runs = spark.read.csv(options.runs, schemas.NAMED_RUNS, header=True, enforceSchema=False, escape='"')
+    output = RunOutput(spark, options.output)
+    run_named_workbooks(runs, _job(spark, options), output.path, _work(spark, options))
+    _print_accuracy(output)
+    _print_files(output)
 
 
 def _run_table(options: argparse.Namespace) -> None:
     """From a table of links to a table of events, for lists too long for workbooks."""
     spark = build_session()
-    links = read_link_files(spark, options.links) if options.csv else read_parquet(spark, options.links, LINKS)
-    no_truth = spark.createDataFrame([], CATEGORY_ROWS)
-    truth = read_parquet(spark, options.truth, CATEGORY_ROWS) if options.truth else no_truth
-    _print_accuracy(evaluate(_job(spark, options).run(links, options.output, _work(spark, options)), truth))
+    links = read_link_files(spark, options.links) if options.csv else read_parquet(spark, options.links, schemas.LINKS)
+    no_truth = spark.createDataFrame([], schemas.CATEGORY_ROWS)
+    truth = read_parquet(spark, options.truth, schemas.CATEGORY_ROWS) if options.truth else no_truth
+    output = _job(spark, options).run(links, options.output, _work(spark, options))
+    evaluate(output, truth)
+    _print_accuracy(output)
 
 
 def _retry(options: argparse.Namespace) -> None:
-    """Give the failed pages of a finished run more tries, and add the recovered links to its events."""
+    """Give the failed pages of a finished run more tries, and bring its events, workbooks and scores up to date."""
     spark = build_session()
     output, work = RunOutput(spark, options.output), _work(spark, options)
     outcomes = _job(spark, options).retry_rejects(output, work, options.reasons)
     print(f"{outcomes.where('reject_reason IS NULL').count()} of {outcomes.count()} links recovered")
+    if refresh(output):
+        _print_accuracy(output)
 
 
 def _briefs(options: argparse.Namespace) -> None:
-    """Describe, per event of a finished run and supply chain, which businesses are affected."""
+    """Describe, per event of a finished run or a workbook and per supply chain, which businesses are affected."""
     spark = build_session()
-    events, lexicon = RunOutput(spark, options.output).events.read(), read_parquet(spark, options.lexicon, LEXICON)
-    work = WorkFolder(spark, options.work)
-    briefs = write_briefs(events, lexicon, _model(spark, options), f"{options.output}/briefs", work)
-    print(f"{briefs.where('brief IS NOT NULL').count()} of {briefs.count()} briefs written")
+    output, lexicon = RunOutput(spark, options.output), read_parquet(spark, options.lexicon, schemas.LEXICON)
+    model, work = _model(spark, options), WorkFolder(spark, options.work).part("briefs")
+    if options.workbook:
+        source, result = (Folder(spark, path).absolute() for path in options.workbook)
+        sources = spark.createDataFrame([(0, 0, source)], "batch_id long, first long, path string")
+        targets = spark.createDataFrame([(0, result)], "batch_id long, path string")
+        reports = RunOutput(spark, f"{output.path}/brief_workbooks")
+        brief_workbooks(sources, targets, supply_chains(lexicon), model, reports.path, work)
+        _print_files(reports)
+    else:
+        briefs = write_briefs(output.events.read(), lexicon, model, f"{output.path}/briefs", work)
+        print(f"{briefs.where('brief IS NOT NULL').count()} of {briefs.count()} briefs written")
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of the standard tables."""
-    rows = all_queries()[options.name](build_session(), options.data)
-    if options.output:
-        rows.write.parquet(options.output)
+    spark, query = build_session(), all_queries()[options.name]
+    if not options.output:
+        query(spark, options.data).show()
+    elif "output_path" in inspect.signature(query).parameters:
+        PlainTable(spark, f"{options.output}/result").replace(query(spark, options.data, options.output))
     else:
-        rows.show()
+        PlainTable(spark, options.output).replace(query(spark, options.data))
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -124,6 +171,9 @@ def _model_options(offline: bool) -> argparse.ArgumentParser:
     source.add_argument("--model-calls", help="replay this call log")
     if offline:
         source.add_argument("--dictionaries", help="use no model, but this folder's gazetteer, lexicon and priors")
+        shared.set_defaults(brief_calls=None)
+    else:
+        source.add_argument("--brief-calls", help="replay this log of requests for briefs")
     shared.add_argument("--reply-store", help="table of replies to reuse and add to")
     shared.add_argument("--requests-per-second", type=float, help="limit for the hosted model, over all tasks")
     return shared
@@ -135,6 +185,7 @@ def _job_options() -> argparse.ArgumentParser:
     shared.add_argument("--used-tries", type=int, default=0, help="responses per URL to skip in the fetch log")
     shared.add_argument("--lanes-per-host", type=int, default=LiveCrawl.lanes_per_host, help="parallel requests")
     shared.add_argument("--profile", choices=PROFILES, default="extended", help="selector rules")
+    shared.add_argument("--site-rules", help="table of rules per site, which are tried before the profile")
     shared.add_argument("--close-paragraphs", action="store_true", help="end an unclosed paragraph at the next one")
     shared.add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="stage to halt at")
     return shared
@@ -152,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, _job_options())
     run.add_argument("--links", required=True, help="workbook with a Links column, or a folder of them")
     run.add_argument("--truth", help="workbook with a Category column, or a folder of them")
+    run.add_argument("--result", help="where to write the result workbook of a single batch")
+
+    run_list = command("run-list", _run_list, _job_options())
+    run_list.add_argument("--runs", required=True, help="CSV file with batch_id, links_path, truth_path, result_path")
 
     run_table = command("run-table", _run_table, _job_options())
     run_table.add_argument("--links", required=True, help="Parquet table with batch_id, row_idx and url")
@@ -164,11 +219,12 @@ def _parser() -> argparse.ArgumentParser:
 
     briefs = command("briefs", _briefs, _model_options(offline=False))
     briefs.add_argument("--lexicon", required=True, help="the lexicon, which names the supply chains")
+    briefs.add_argument("--workbook", nargs=2, metavar=("EVENTS", "RESULT"), help="read and write these workbooks")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those that list shows")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new folder to write Parquet to, instead of showing some rows")
+    query.add_argument("--output", help="folder for the rows and all else that the job writes, instead of showing some")
 
     command("list", _list)
     return parser
@@ -183,7 +239,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.action(options)
     except RunStopped as stop:
         print(stop)
-    except (SchemaError, FileNotFoundError, AnalysisException) as problem:
+    except (schemas.SchemaError, FileNotFoundError, AnalysisException) as problem:
         print(f"newsrisk: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -56,6 +56,9 @@ TEMPLATES = {
     ),
 }
 
+# What a brief is written from, besides the supply chain.
+BRIEF_FIELDS = ("title", "content", "location", "category")
+
 _BRIEF_INPUT = (
     "Supply chain: {chain}\nCategory: {category}\nHeadline: {title}\nLocation: {location}\nSummary: {content}"
 )
@@ -71,6 +74,12 @@ def impact_input(category: Column | str, summary: Column | str) -> Column:
     return F.concat(category, F.lit("\n"), summary)
 
 
+def brief_key() -> dict[str, Column]:
+    """The ``task``, which names the supply chain, and the ``input_sha256`` under which an event's brief is stored."""
+    cells = F.concat_ws("\n", *(F.coalesce(name, F.lit("")) for name in BRIEF_FIELDS))
+    return {"task": F.concat(F.lit("brief:"), "chain"), "input_sha256": input_key(cells)}
+
+
 def brief_input() -> Column:
     """The input of the brief task, from a row that pairs an event with a supply chain."""
-    return fill(_BRIEF_INPUT, **{name: F.col(name) for name in ("chain", "category", "title", "location", "content")})
+    return fill(_BRIEF_INPUT, **{name: F.col(name) for name in ("chain", *BRIEF_FIELDS)})

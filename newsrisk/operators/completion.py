@@ -1,7 +1,7 @@
 """Answering tables of prompts: from a log of earlier calls, from a hosted model, or from a store before either."""
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -66,14 +66,18 @@ def add_replies(store: Table, outcomes: DataFrame) -> None:
     store.upsert(outcomes.where(F.col("reply").isNotNull()).select(*_STORED_COLUMNS))
 
 
+def _of_tasks(rows: DataFrame, tasks: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("task").isin(*tasks)) if tasks else rows
+
+
 class Model(Protocol):
     """A source of replies."""
 
-    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None, tasks: Sequence[str] = ()) -> DataFrame:
         """Add the columns of ``call_outcomes`` to rows of ``render_prompts``. Without an answer, ``reply`` is null.
 
         If the source's requests cost anything, it keeps their responses in the folder ``journal`` and never repeats
-        those.
+        those. Naming the ``tasks`` that the prompts have lets it skip the replies to all others while reading.
         """
 
 
@@ -83,9 +87,9 @@ class RecordedModel:
 
     calls: DataFrame
 
-    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None, tasks: Sequence[str] = ()) -> DataFrame:
         """See ``Model.answer``."""
-        calls = prefilter(self.calls, prompts.select(*PROMPT_KEY))
+        calls = prefilter(_of_tasks(self.calls, tasks), prompts.select(*PROMPT_KEY))
         outcomes = earliest(call_outcomes(calls), PROMPT_KEY, [F.col("reply").isNull(), *CALL_ORDER])
         return prompts.join(outcomes, PROMPT_KEY, "left")
 
@@ -116,19 +120,18 @@ class HostedModel:
     pause: Callable[[], None] = outside.random_pause
     log_path: str | None = None
 
-    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None, tasks: Sequence[str] = ()) -> DataFrame:
         """See ``Model.answer``. The requests are made now, and appended to the call log at ``log_path``, if given."""
-        tasks = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
-        interval_s = tasks / self.requests_per_second if self.requests_per_second else 0.0
+        prompts = materialize(prompts, "prompts")
+        senders = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
+        interval_s = senders / self.requests_per_second if self.requests_per_second else 0.0
 
         def send(part: DataFrame) -> DataFrame:
-            requests = part.select(*PROMPT_KEY, "prompt").repartition(tasks, *PROMPT_KEY)
+            requests = part.select(*PROMPT_KEY, "prompt").repartition(senders, *PROMPT_KEY)
             open_handler = partial(self._open_handler, interval_s)
             return outside.handle_rows(requests, open_handler, MODEL_CALLS, self.threads_per_task)
 
-        calls = outside.call_once(prompts, PROMPT_KEY, send, tasks * self.prompts_per_task, journal)
-        if self.log_path:
-            calls.write.mode("append").parquet(self.log_path)
+        calls = outside.call_once(prompts, PROMPT_KEY, send, senders * self.prompts_per_task, journal, self.log_path)
         return RecordedModel(calls).answer(prompts)
 
     def _open_handler(self, interval_s: float) -> Handler:
@@ -159,17 +162,17 @@ class StoredModel:
     model: Model
     store: Table
 
-    def answer(self, prompts: DataFrame, journal: str | None = None) -> DataFrame:
+    def answer(self, prompts: DataFrame, journal: str | None = None, tasks: Sequence[str] = ()) -> DataFrame:
         """See ``Model.answer``. The extra column ``source`` is "stored" or "called"."""
-        prompts = materialize(prompts, "prompts")
         if not self.store.exists():
-            return self._ask(prompts, journal)
-        stored = self.store.read()
-        called = self._ask(prompts.join(stored, PROMPT_KEY, "left_anti"), journal)
-        known = prompts.join(stored, PROMPT_KEY).withColumn("source", F.lit("stored"))
+            return self._ask(prompts, journal, tasks)
+        looked_up = materialize(prompts.join(_of_tasks(self.store.read(), tasks), PROMPT_KEY, "left"), "prompts")
+        is_stored = F.col("reply").isNotNull()
+        called = self._ask(looked_up.where(~is_stored).select(*prompts.columns), journal, tasks)
+        known = looked_up.where(is_stored).withColumn("source", F.lit("stored"))
         return called.unionByName(known, allowMissingColumns=True)
 
-    def _ask(self, prompts: DataFrame, journal: str | None) -> DataFrame:
-        answers = self.model.answer(prompts, journal)
+    def _ask(self, prompts: DataFrame, journal: str | None, tasks: Sequence[str]) -> DataFrame:
+        answers = self.model.answer(prompts, journal, tasks)
         add_replies(self.store, answers)
         return answers.withColumn("source", F.lit("called"))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.dates import time_slot
 from newsrisk.functions.selectors import EXTENDED, Profile
-from newsrisk.operators.extract import FIELDS, clean_articles, complete_articles, is_ok
+from newsrisk.operators.extract import FIELDS, PageReader, clean_articles, complete_articles, is_ok
 from newsrisk.operators.fetch import RecordedCrawl, link_outcomes
 from newsrisk.operators.groups import TIME_BLOCK, first_rows, latest, lookup, over_earlier_rows, with_spell_start
 from newsrisk.operators.outside import MAX_TRIES
+from newsrisk.operators.redirects import redirect_target
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
 
-REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 BLOCKING_STATUSES = (403, 429)
 
 OUTAGE_PAUSE = timedelta(hours=6)
@@ -87,8 +87,7 @@ def resolve_redirects(log: DataFrame) -> DataFrame:
     chains leave no gaps, so once a pass ends none, all that are still open are loops.
     """
     responses = latest(log.select("url", *RESPONSE_ORDER, "status", "redirect_to"), ["url"], RESPONSE_ORDER)
-    target = F.when(F.col("status").isin(*REDIRECT_STATUSES), F.col("redirect_to"))
-    current = materialize(responses.select("url", "status", target.alias("target")), "current-responses")
+    current = materialize(responses.select("url", "status", redirect_target().alias("target")), "current-responses")
 
     first_hops = current.where(F.col("target").isNotNull()).select("url", "target", F.lit(1).cast("long").alias("hops"))
     arrivals = current.select(
@@ -122,7 +121,7 @@ def follow_moved_links(links: DataFrame, log: DataFrame, profile: Profile = EXTE
     moves = resolve_redirects(log).select("url", "final_url", "hops")
     moved = lookup(links.select(*POSITION, "url"), moves, ["url"], POSITION, how="inner")
     targets = moved.select(*POSITION, F.col("url").alias("listed_url"), F.col("final_url").alias("url"), "hops")
-    return link_outcomes(materialize(targets, "moved-links"), RecordedCrawl(log), profile).select(
+    return link_outcomes(materialize(targets, "moved-links"), RecordedCrawl(log), PageReader(profile)).select(
         *POSITION, F.col("listed_url").alias("url"), F.col("url").alias("final_url"), "hops", "reject_reason"
     )
 

@@ -4,6 +4,7 @@ Pages are parsed where they are scanned and ``html`` is dropped at once, so only
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from newsrisk.schemas import INT, STRING, struct_of
 
 HTTP_OK = 200
 FIELDS = ("title", "body")
+RULE_COLUMNS = ("title_rules", "body_rules")
 
 _ARTICLE = struct_of(raw_title=STRING, raw_body=STRING, title_rank=INT, body_rank=INT)
 
@@ -68,14 +70,16 @@ def extract_both_nestings(pages: DataFrame, profile: Profile = BASE) -> DataFram
     return _replace_html(pages, per_page(read, schema, "html"))
 
 
-def _rules_by_host(site_rules: DataFrame) -> DataFrame:
+def with_site_rules(rows: DataFrame, site_rules: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Add the ``RULE_COLUMNS``: the rules of each row's ``host`` in order, or null if it has none."""
     conditions = F.transform(
         F.coalesce("conditions", F.array()), lambda test: F.array(F.lower(test["attr"]), test["op"], test["val"])
     )
     entry = F.struct("priority", "rule_id", F.lower("tag").alias("tag"), conditions.alias("conditions"))
-    return site_rules.groupBy("host").agg(
+    by_host = site_rules.groupBy("host").agg(
         *(F.sort_array(F.collect_list(F.when(F.col("field") == name, entry))).alias(f"{name}_rules") for name in FIELDS)
     )
+    return consult(rows, by_host, ["host"], spread_by)
 
 
 def _as_rules(entries: Iterable[dict] | None) -> tuple[Rule, ...]:
@@ -84,6 +88,13 @@ def _as_rules(entries: Iterable[dict] | None) -> tuple[Rule, ...]:
     return tuple(Rule(entry["tag"], tuple(Condition(*test) for test in entry["conditions"])) for entry in entries)
 
 
+def site_profile(
+    fallback: Profile, title_rules: Iterable[dict] | None = None, body_rules: Iterable[dict] | None = None
+) -> Profile:
+    """The profile that tries the rules from ``with_site_rules`` before those of ``fallback``."""
+    return fallback._replace(title=_as_rules(title_rules) + fallback.title, body=_as_rules(body_rules) + fallback.body)
+
+
 def extract_with_site_rules(responses: DataFrame, site_rules: DataFrame, fallback: Profile = EXTENDED) -> DataFrame:
     """Like ``extract_articles``, but the rules that ``site_rules`` keeps for a page's host are tried first.
 
@@ -91,14 +102,28 @@ def extract_with_site_rules(responses: DataFrame, site_rules: DataFrame, fallbac
     the site rules that won, and are null where the fallback profile was used.
     """
 
-    def read(html: str | None, title_rules: Iterable[dict] | None, body_rules: Iterable[dict] | None) -> Article:
-        profile = Profile(_as_rules(title_rules) + fallback.title, _as_rules(body_rules) + fallback.body)
-        return Page(html, fallback.close_paragraphs).article(profile)
+    def read(html: str | None, *rules: Iterable[dict] | None) -> Article:
+        return Page(html, fallback.close_paragraphs).article(site_profile(fallback, *rules))
 
-    pages = consult(responses, _rules_by_host(site_rules), ["host"], spread_by=["fetch_id"])
-    articles = _replace_html(pages, per_page(read, _ARTICLE, "html", "title_rules", "body_rules"))
+    pages = with_site_rules(responses, site_rules, spread_by=["fetch_id"])
+    articles = _replace_html(pages, per_page(read, _ARTICLE, "html", *RULE_COLUMNS))
     winners = {f"{name}_rule_id": F.try_element_at(f"{name}_rules", f"{name}_rank")["rule_id"] for name in FIELDS}
-    return articles.withColumns(winners).drop("title_rules", "body_rules", "title_rank", "body_rank")
+    return articles.withColumns(winners).drop(*RULE_COLUMNS, "title_rank", "body_rank")
+
+
+@dataclass(frozen=True)
+class PageReader:
+    """How a run reads pages: by the ``site_rules`` of their host, if there are any, and then by ``profile``."""
+
+    profile: Profile = EXTENDED
+    site_rules: DataFrame | None = None
+
+    def read(self, responses: DataFrame) -> DataFrame:
+        """Replace ``html`` by ``raw_title`` and ``raw_body``. Error pages are not parsed, and have neither."""
+        pages = responses.withColumn("html", F.when(is_ok(), F.col("html")))
+        if self.site_rules is None:
+            return extract_articles(pages, self.profile)
+        return extract_with_site_rules(pages, self.site_rules, self.profile)
 
 
 def compare_profiles(log: DataFrame, base: Profile = BASE, extended: Profile = EXTENDED) -> DataFrame:

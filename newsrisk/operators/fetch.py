@@ -9,11 +9,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.functions.text import has_text
-from newsrisk.operators.extract import extract_articles, is_ok
+from newsrisk.operators.extract import PageReader, is_ok
 from newsrisk.operators.groups import ALL_ROWS, first_rows, lookup, prefilter
 from newsrisk.operators.outside import MAX_TRIES
+from newsrisk.operators.redirects import follow_within_tries
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
 
 # Why a link gives no event, in the order in which the reasons are tested.
@@ -21,36 +21,51 @@ FETCH_ERROR, BAD_STATUS, NO_TITLE, NO_BODY = "fetch_error", "bad_status", "no_ti
 PAGE_FAILURES = (FETCH_ERROR, BAD_STATUS, NO_TITLE, NO_BODY)
 MODEL_ERROR = "model_error"
 
+_PAGE_COLUMNS = ["url", "attempts", "waits", "fetch_id", "status", "error", "html", "elapsed_s"]
+_ARTICLE_COLUMNS = ["url", "attempts", "fetch_id", "elapsed_s", "reject_reason", "raw_title", "raw_body"]
+
 
 class Crawl(Protocol):
-    """A source of responses."""
+    """A source of responses. Both methods take distinct ``urls`` and give one row for each that was tried."""
+
+    def pages(self, urls: DataFrame) -> DataFrame:
+        """Try each URL until it gives status 200, following redirects; see ``last_pages``."""
 
-    def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
-        """Up to ``MAX_TRIES`` fetch-log rows for each of the distinct ``urls``, numbered from 1 in ``attempt``.
+    def articles(self, urls: DataFrame, reader: PageReader, journal: str | None = None) -> DataFrame:
+        """Try each URL until it gives a complete article; see ``last_articles``.
 
-        The source may stop at the first status 200 or, given a ``profile``, at the first complete article. If its
-        requests cost anything, it keeps their responses in the folder ``journal`` and never repeats those.
+        If the source's requests cost anything, it keeps their responses in the folder ``journal`` and never repeats
+        those.
         """
 
 
 @dataclass(frozen=True)
 class RecordedCrawl:
-    """Replays a fetch log: a URL's tries are its earliest responses, after the ``skip`` that earlier runs used up."""
+    """Replays a fetch log: a URL's tries are its earliest responses, after the ``skip`` that earlier runs used up.
+
+    Responses are ranked without their HTML, which is the bulk of the log.
+    """
 
     log: DataFrame
     skip: int = 0
 
-    def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
-        """See ``Crawl.tries``. Responses are ranked without their HTML, which is joined in afterwards."""
+    def pages(self, urls: DataFrame) -> DataFrame:
+        """See ``Crawl.pages``. Only the responses that end a URL's tries are joined to their HTML."""
+        tries = follow_within_tries(self._numbered(self.log, "status", "redirect_to", "elapsed_s"))
+        last = _last_used_try(tries.join(urls, "url", "left_semi"), is_ok(), F.col("failed"))
+        contents = self.log.select("fetch_id", "error", "html").join(last, "fetch_id", "left_semi")
+        return lookup(last, contents.dropDuplicates(["fetch_id"]), ["fetch_id"], ["url"]).select(*_PAGE_COLUMNS)
+
+    def articles(self, urls: DataFrame, reader: PageReader, journal: str | None = None) -> DataFrame:
+        """See ``Crawl.articles``. Pages are parsed where they are scanned, and a redirect is a failed try."""
         log = prefilter(self.log, urls)
-        responses = log.select("url", *RESPONSE_ORDER).distinct()
-        attempts = (
-            first_rows(responses, ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "rank")
-            .join(urls, "url", "left_semi")
-            .select("fetch_id", (F.col("rank") - self.skip).alias("attempt"))
-            .where("attempt > 0")
-        )
-        return log.dropDuplicates(["fetch_id"]).join(attempts, "fetch_id")
+        chosen = self._numbered(log).join(urls, "url", "left_semi").select("fetch_id", "attempt")
+        return last_articles(judge_responses(log, reader).dropDuplicates(["fetch_id"]).join(chosen, "fetch_id"))
+
+    def _numbered(self, log: DataFrame, *columns: str) -> DataFrame:
+        responses = log.select("url", *RESPONSE_ORDER, *columns).distinct()
+        ranked = first_rows(responses, ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "rank")
+        return ranked.withColumn("attempt", F.col("rank") - self.skip).where("attempt > 0").drop("rank")
 
 
 def distinct_urls(links: DataFrame) -> DataFrame:
@@ -58,14 +73,35 @@ def distinct_urls(links: DataFrame) -> DataFrame:
     return links.select("url").where(F.col("url").isNotNull()).distinct()
 
 
-def _last_used_try(tries: DataFrame, success: Column) -> DataFrame:
+def judge_responses(responses: DataFrame, reader: PageReader) -> DataFrame:
+    """Replace ``html`` by the raw texts and a ``reject_reason``, which is null for a complete article."""
+    reason = (
+        F.when(F.col("status").isNull(), FETCH_ERROR)
+        .when(~is_ok(), BAD_STATUS)
+        .when(~has_text("raw_title"), NO_TITLE)
+        .when(~has_text("raw_body"), NO_BODY)
+    )
+    return reader.read(responses).withColumn("reject_reason", reason)
+
+
+def last_pages(tries: DataFrame) -> DataFrame:
+    """From responses numbered in ``attempt``, each URL's last, with its ``attempts``, ``waits`` and their seconds."""
+    return _last_used_try(tries, is_ok(), F.col("status").isNull()).select(*_PAGE_COLUMNS)
+
+
+def last_articles(tries: DataFrame) -> DataFrame:
+    """From ``judge_responses`` numbered in ``attempt``, each URL's raw texts or its last ``reject_reason``."""
+    return _last_used_try(tries, F.col("reject_reason").isNull(), F.lit(False)).select(*_ARTICLE_COLUMNS)
+
+
+def _last_used_try(tries: DataFrame, success: Column, exception: Column) -> DataFrame:
     """Each URL's first successful try, or else its last, with the totals of the tries up to it."""
     attempt = F.col("attempt")
     so_far = Window.partitionBy("url").orderBy(attempt)
     every = so_far.rowsBetween(*ALL_ROWS)
     totals = {
         "attempts": F.coalesce(F.min(F.when(success, attempt)).over(every), F.max(attempt).over(every)),
-        "waits": F.count_if(F.col("status").isNull() & (attempt < MAX_TRIES)).over(so_far).cast("int"),
+        "waits": F.count_if(exception & (attempt < MAX_TRIES)).over(so_far).cast("int"),
         "elapsed_s": F.coalesce(F.sum("elapsed_s").over(so_far), F.lit(0.0)),
     }
     return tries.withColumns(totals).where(attempt == F.col("attempts"))
@@ -73,30 +109,10 @@ def _last_used_try(tries: DataFrame, success: Column) -> DataFrame:
 
 def fetch_pages(links: DataFrame, crawl: Crawl) -> DataFrame:
     """Add each link's last response, with its number of ``attempts``, the ``waits`` between them and their seconds."""
-    pages = _last_used_try(crawl.tries(distinct_urls(links)), is_ok()).select(
-        "url", "attempts", "waits", "fetch_id", "status", "error", "html", "elapsed_s"
-    )
+    pages = crawl.pages(distinct_urls(links))
     return lookup(links, pages, ["url"], POSITION).fillna(0, ["attempts", "waits", "elapsed_s"])
 
 
-def fetch_articles(urls: DataFrame, crawl: Crawl, profile: Profile = EXTENDED, journal: str | None = None) -> DataFrame:
-    """One row per URL that was tried: its raw texts, or the ``reject_reason`` of its last try.
-
-    Unlike in ``fetch_pages``, a page without a title or body counts as a failure and is tried again.
-    """
-    reason = (
-        F.when(F.col("status").isNull(), FETCH_ERROR)
-        .when(~is_ok(), BAD_STATUS)
-        .when(~has_text("raw_title"), NO_TITLE)
-        .when(~has_text("raw_body"), NO_BODY)
-    )
-    tries = crawl.tries(urls, profile, journal).withColumn("html", F.when(is_ok(), F.col("html")))
-    judged = extract_articles(tries, profile).withColumn("reject_reason", reason)
-    return _last_used_try(judged, F.col("reject_reason").isNull()).select(
-        "url", "attempts", "fetch_id", "elapsed_s", "reject_reason", "raw_title", "raw_body"
-    )
-
-
 def copy_to_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give every link the outcome of its URL. A link whose URL was never tried is a fetch error."""
     never_tried = F.col("attempts").isNull()
@@ -107,9 +123,9 @@ def copy_to_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def link_outcomes(links: DataFrame, crawl: Crawl, profile: Profile = EXTENDED) -> DataFrame:
+def link_outcomes(links: DataFrame, crawl: Crawl, reader: PageReader = PageReader()) -> DataFrame:
     """Add each link's ``attempts``, last ``fetch_id``, ``elapsed_s`` and ``reject_reason`` (null if it is kept)."""
-    return copy_to_links(links, fetch_articles(distinct_urls(links), crawl, profile).drop("raw_title", "raw_body"))
+    return copy_to_links(links, crawl.articles(distinct_urls(links), reader).drop("raw_title", "raw_body"))
 
 
 def run_metrics(outcomes: DataFrame) -> DataFrame:

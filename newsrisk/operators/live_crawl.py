@@ -1,5 +1,6 @@
 """Fetching from live sites."""
 
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,8 +16,9 @@ from newsrisk.functions.selectors import Profile
 from newsrisk.functions.text import strip
 from newsrisk.functions.urls import url_host
 from newsrisk.operators import outside
-from newsrisk.operators.extract import HTTP_OK
-from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
+from newsrisk.operators.extract import HTTP_OK, RULE_COLUMNS, PageReader, site_profile, with_site_rules
+from newsrisk.operators.fetch import judge_responses, last_articles, last_pages
+from newsrisk.operators.outside import MAX_TRIES, Handler, Lanes, Pacer
 from newsrisk.schemas import FETCH_LOG, INT
 from newsrisk.sources.clients import HttpTransport, Response, Transport
 
@@ -44,7 +46,9 @@ class LiveCrawl:
     """A ``Crawl`` that makes real requests, through a transport that each task opens once.
 
     A site's URLs are dealt into ``lanes_per_host`` lanes, and a lane has one request in flight at a time. That
-    spreads a large site over several tasks, yet bounds the load on it however large the cluster is.
+    spreads a large site over several tasks, yet bounds the load on it however large the cluster is. A slice
+    gives a lane no more than one thread's share of ``urls_per_task``, so a busy site neither holds up the others
+    nor adds to what a lost task must repeat.
     """
 
     open_transport: Callable[[], Transport] = HttpTransport
@@ -56,30 +60,39 @@ class LiveCrawl:
     pause: Callable[[], None] = outside.random_pause
     log_path: str | None = None
 
-    def tries(self, urls: DataFrame, profile: Profile | None = None, journal: str | None = None) -> DataFrame:
-        """See ``Crawl.tries``. The requests are made now, and appended to the fetch log at ``log_path``, if given."""
+    def pages(self, urls: DataFrame) -> DataFrame:
+        """See ``Crawl.pages``. The requests are made now, and appended to the fetch log at ``log_path``, if given."""
+        return last_pages(self._tries(urls, None, None))
+
+    def articles(self, urls: DataFrame, reader: PageReader, journal: str | None = None) -> DataFrame:
+        """See ``Crawl.articles``. Requests are made and logged as in ``pages``."""
+        return last_articles(judge_responses(self._tries(urls, reader, journal), reader))
+
+    def _tries(self, urls: DataFrame, reader: PageReader | None, journal: str | None) -> DataFrame:
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
         host, dealt = F.coalesce(url_host(strip("url")), F.lit("")), F.xxhash64("url")
         # Text without a host reaches no site, so it need not wait for a lane.
         lane = F.when(host == "", dealt).otherwise(F.pmod(dealt, F.lit(self.lanes_per_host)))
+        requests = urls.select("url", host.alias("host"), lane.alias("lane"))
+        lanes = Lanes(["host", "lane"], math.ceil(self.urls_per_task / self.threads_per_task))
+        open_handler = partial(self._open_handler, reader and reader.profile)
 
         def fetch(part: DataFrame) -> DataFrame:
-            lanes = part.select("url", host.alias("host"), lane.alias("lane")).repartition(tasks, "host", "lane")
-            # Mixing the sites keeps a task's threads from all queueing for one lane.
-            mixed = lanes.sortWithinPartitions(F.hash("url"))
-            return outside.handle_rows(mixed, partial(self._open_handler, profile), _TRIES, self.threads_per_task)
+            if reader and reader.site_rules is not None:
+                part = with_site_rules(part, reader.site_rules, ["url"]).select(*requests.columns, *RULE_COLUMNS)
+            # Mixing the sites lets a long lane start at once, however many short ones there are.
+            mixed = part.repartition(tasks, *lanes.columns).sortWithinPartitions(F.hash("url"))
+            return outside.handle_rows(mixed, open_handler, _TRIES, self.threads_per_task, lanes)
 
-        tries = outside.call_once(urls, ["url"], fetch, tasks * self.urls_per_task, journal)
-        if self.log_path:
-            tries.drop("attempt").write.mode("append").parquet(self.log_path)
-        return tries
+        return outside.call_once(requests, ["url"], fetch, tasks * self.urls_per_task, journal, self.log_path, lanes)
 
     def _open_handler(self, profile: Profile | None) -> Handler:
         get = self.open_transport()
         gates: dict[tuple[str, int], Pacer] = {}
 
         def fetch(link: tuple) -> list[tuple]:
-            url, host, lane = link
+            url, host, lane, *site_rules = link
+            rules = profile and site_profile(profile, *site_rules)
             gate = gates.setdefault((host, lane), Pacer(self.lane_interval_s))
             tries = []
             for attempt, fetch_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
@@ -89,7 +102,7 @@ class LiveCrawl:
                     elapsed_s = time.perf_counter() - started
                 status, html, redirect_to = response
                 tries.append((fetch_id, url, host, fetched_at, status, error, elapsed_s, redirect_to, html, attempt))
-                if _is_final(response, profile):
+                if _is_final(response, rules):
                     break
                 if error and attempt < MAX_TRIES:
                     self.pause()

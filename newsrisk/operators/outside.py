@@ -5,16 +5,20 @@ import random
 import secrets
 import threading
 import time
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from itertools import batched, chain
+from operator import itemgetter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsrisk.sources.folders import scratch_folder
+from newsrisk.operators.groups import lookup
+from newsrisk.sources.folders import Folder, scratch_folder
 from newsrisk.sources.tables import Table, keep_all
 
 MAX_TRIES = 3
@@ -23,11 +27,18 @@ PAUSE_RANGE_S = (1.0, 3.0)
 REQUESTS_PER_TASK = 25_000
 
 # Responses leave a task in small batches, since a page may be far larger than its URL.
-_REQUESTS_PER_BATCH = 256
+_RESPONSES_PER_BATCH = 256
 
 Handler = Callable[[tuple], list[tuple]]
 
 
+class Lanes(NamedTuple):
+    """Requests that agree in ``columns`` are made one after the other, and a slice has about ``limit`` at most."""
+
+    columns: list[str]
+    limit: int
+
+
 def random_pause() -> None:
     """Wait after an exception. The length varies so that tasks don't all come back at the same moment."""
     time.sleep(random.uniform(*PAUSE_RANGE_S))
@@ -66,48 +77,108 @@ class Pacer:
         self._lock.release()
 
 
+def handle_in_lanes(requests: Iterable[tuple[Hashable, tuple]], handle: Handler, threads: int) -> Iterator[list[tuple]]:
+    """Handle ``(lane, request)`` pairs on several threads, one request of a lane at a time.
+
+    The others of that lane wait in its queue and not on a thread, so a busy lane holds up no other.
+    """
+    queues: dict[Hashable, deque[tuple]] = {}
+    running: dict[Future, Hashable] = {}
+    with ThreadPoolExecutor(threads) as pool:
+
+        def finish_until(most_running: int) -> Iterator[list[tuple]]:
+            while len(running) > most_running:
+                for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                    lane = running.pop(finished)
+                    if queues[lane]:
+                        running[pool.submit(handle, queues[lane].popleft())] = lane
+                    else:
+                        del queues[lane]
+                    yield finished.result()
+
+        for lane, request in requests:
+            if lane in queues:
+                queues[lane].append(request)
+            else:
+                queues[lane], running[pool.submit(handle, request)] = deque(), lane
+                yield from finish_until(threads - 1)
+        yield from finish_until(0)
+
+
 def handle_rows(
-    requests: DataFrame, open_handler: Callable[[], Handler], schema: StructType, threads: int
+    requests: DataFrame,
+    open_handler: Callable[[], Handler],
+    schema: StructType,
+    threads: int,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """Pass each row to a handler, which a task opens once and calls from several threads, and give its log rows."""
+    lane_of = itemgetter(*map(requests.columns.index, lanes.columns)) if lanes else None
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         handle = open_handler()
-        with ThreadPoolExecutor(threads) as pool:
-            apply = pool.map if threads > 1 else map
-            for batch in batches:
-                for chunk in batched(batch.itertuples(index=False, name=None), _REQUESTS_PER_BATCH):
-                    yield pd.DataFrame(chain.from_iterable(apply(handle, chunk)), columns=schema.names)
+        rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+        in_lanes = ((lane_of(row), row) for row in rows) if lane_of else enumerate(rows)
+        results = handle_in_lanes(in_lanes, handle, threads) if threads > 1 else map(handle, rows)
+        for finished in batched(chain.from_iterable(results), _RESPONSES_PER_BATCH):
+            yield pd.DataFrame(finished, columns=schema.names)
 
     return requests.mapInPandas(work, schema)
 
 
-def _slices(requests: DataFrame, key: list[str], size: int) -> list[DataFrame]:
-    """All requests, dealt into slices of about ``size``."""
-    count = math.ceil(requests.count() / size)
+def _slices(requests: DataFrame, key: list[str], size: int, lanes: Lanes | None) -> Iterator[DataFrame]:
+    """All requests, dealt into slices of about ``size``. A lane too long for those goes on in further slices."""
+    columns, limit = lanes or Lanes([], size)
+    lengths = requests.groupBy(*columns).agg(F.count("*").alias("length"))
+    total, longest = lengths.agg(F.sum("length"), F.max("length")).first()
+    even_count = math.ceil((total or 0) / size)
+    count = max(even_count, math.ceil((longest or 0) / limit))
     if count <= 1:
-        return [requests]
-    spark = requests.sparkSession
-    path = scratch_folder(spark, "requests")
-    dealt = requests.withColumn("slice", F.pmod(F.xxhash64(F.lit("slice"), *key), F.lit(count)))
+        yield requests
+        return
+    spread = F.lit(even_count)
+    if count > even_count:
+        requests = lookup(requests, lengths.where(F.col("length") > even_count * limit), columns, key)
+        spread = F.greatest(spread, F.ceil(F.col("length") / limit))
+    dealt = requests.withColumn("slice", F.pmod(F.xxhash64(F.lit("slice"), *key), spread)).drop("length")
+    spark, path = requests.sparkSession, scratch_folder(requests.sparkSession, "requests")
     dealt.write.partitionBy("slice").parquet(path)
     stored = spark.read.schema(dealt.schema).parquet(path)
-    return [stored.where(F.col("slice") == number).drop("slice") for number in range(count)]
+    yield from (stored.where(F.col("slice") == number).drop("slice") for number in range(count))
 
 
 def call_once(
-    requests: DataFrame, key: list[str], call: Callable[[DataFrame], DataFrame], slice_size: int, journal: str | None
+    requests: DataFrame,
+    key: list[str],
+    call: Callable[[DataFrame], DataFrame],
+    slice_size: int,
+    journal: str | None,
+    log_path: str | None = None,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
-    """Turn requests into log rows with ``call``, now, and return the log as written to the table at ``journal``.
+    """Turn requests into log rows with ``call``, now, and return them as written to the table at ``journal``.
 
-    Left lazy, every use of the log would repeat calls that cost money or goodwill and may be answered differently.
-    It is written slice by slice, and requests whose ``key`` it already holds are skipped, so a stage that runs for
-    days loses at most one slice when it is stopped.
+    Left lazy, every use of the rows would repeat calls that cost money or goodwill and may be answered differently.
+    They are written slice by slice, and requests whose ``key`` the journal already holds are skipped, so a stage that
+    runs for days loses at most one slice when it is stopped. Each row, whose first column is its id, is also
+    appended once to the standing log at ``log_path``.
     """
     spark = requests.sparkSession
-    log = Table(spark, journal or scratch_folder(spark, "journal"), keep_all)
-    if log.exists():
-        requests = requests.join(log.read(), key, "left_anti")
-    for part in _slices(requests, key, slice_size):
-        log.upsert(call(part))
-    return log.read()
+    kept = Table(spark, journal or scratch_folder(spark, "journal"), keep_all)
+    if kept.exists():
+        requests = requests.join(kept.read(), key, "left_anti")
+        if log_path:
+            _catch_up(kept.read(), log_path)
+    for part in _slices(requests, key, slice_size, lanes):
+        added = kept.upsert(call(part))
+        if log_path:
+            added.write.mode("append").parquet(log_path)
+    return kept.read()
+
+
+def _catch_up(rows: DataFrame, log_path: str) -> None:
+    """Append the rows that the log lacks because a stop fell between the two writes of a slice."""
+    spark = rows.sparkSession
+    Folder(spark, log_path).create()
+    logged = spark.read.schema(rows.schema).parquet(log_path)
+    rows.join(logged, rows.columns[0], "left_anti").write.mode("append").parquet(log_path)

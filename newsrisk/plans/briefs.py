@@ -3,37 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrisk.functions.prompts import TEMPLATES, brief_input, input_key
+from newsrisk.functions.prompts import BRIEF_FIELDS, TEMPLATES, brief_input, brief_key
 from newsrisk.functions.text import fill
 from newsrisk.operators.classify import CHAIN_KIND, tag_supply_chains
-from newsrisk.operators.completion import Model, render_prompts
-from newsrisk.operators.groups import lookup
+from newsrisk.operators.completion import PROMPT_KEY, Model, RecordedModel
+from newsrisk.operators.groups import is_small, lookup
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import POSITION
-from newsrisk.sources.tables import FULL, Table, Versions
+from newsrisk.sources.result_workbooks import read_workbooks, write_workbooks
+from newsrisk.sources.tables import FULL, PlainTable, Versions
+from newsrisk.sources.workbooks import OK
 
-# Every chain costs one request per event, so a longer list is taken for a mistake and refused.
-MAX_CHAINS = 1_000
 # Batch services limit the length of a request file.
 REQUESTS_PER_FILE = 50_000
+BRIEF_COLUMNS = ["source_position", *BRIEF_FIELDS, "chain", "brief"]
 
 
-def supply_chains(lexicon: DataFrame) -> list[str]:
-    """The names of the supply chains in the lexicon."""
-    rows = lexicon.where(F.col("kind") == CHAIN_KIND).select("label").distinct().limit(MAX_CHAINS + 1).collect()
-    if len(rows) > MAX_CHAINS:
-        raise ValueError(f"The lexicon names more than {MAX_CHAINS} supply chains; pass them in several parts.")
-    return sorted(row.label for row in rows)
+def supply_chains(lexicon: DataFrame) -> DataFrame:
+    """The names of the supply chains in the lexicon, as ``chain``."""
+    return lexicon.where(F.col("kind") == CHAIN_KIND).select(F.col("label").alias("chain")).distinct()
 
 
-def chain_prompts(events: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per supply ``chain`` and event that has a category and a summary, with its ``input`` and ``prompt``."""
+def recorded_briefs(brief_calls: DataFrame) -> Model:
+    """A model that replays a log of requests for briefs."""
+    as_in_call_log = {"task": brief_key()["task"], "elapsed_s": F.lit(None).cast("double")}
+    return RecordedModel(brief_calls.withColumns(as_in_call_log))
+
+
+def chain_prompts(events: DataFrame, chains: DataFrame) -> DataFrame:
+    """One row per supply ``chain`` and event that has a category and a summary, with its key and ``prompt``."""
     described = events.where((F.col("category") != "") & (F.col("content") != ""))
-    return (
-        described.withColumn("chain", F.explode(F.lit(supply_chains(lexicon)).cast("array<string>")))
-        .withColumn("input", brief_input())
-        .withColumn("prompt", fill(TEMPLATES["brief"], input=F.col("input")))
-    )
+    pairs = described.crossJoin(F.broadcast(chains) if is_small(chains) else chains)
+    return pairs.withColumns({**brief_key(), "prompt": fill(TEMPLATES["brief"], input=brief_input())})
+
+
+def with_briefs(events: DataFrame, chains: DataFrame, model: Model, work: WorkFolder) -> DataFrame:
+    """The rows of ``chain_prompts`` with the model's ``brief``, or else its ``error``. Equal events share a request."""
+    pairs = chain_prompts(events, chains)
+    answers = model.answer(pairs.select(*PROMPT_KEY, "prompt").dropDuplicates(PROMPT_KEY), work.journal("brief"))
+    replies = answers.select(*PROMPT_KEY, F.col("reply").alias("brief"), "error")
+    return lookup(pairs.drop("prompt"), replies, PROMPT_KEY, POSITION).drop(*PROMPT_KEY)
 
 
 def write_request_files(prompts: DataFrame, path: str) -> DataFrame:
@@ -52,15 +61,34 @@ def write_briefs(
     request that failed leaves its row with a null brief and the ``error``.
     """
     spark = events.sparkSession
+    briefs = with_briefs(events, supply_chains(lexicon), model, work or WorkFolder(spark))
+    named = tag_supply_chains(events, lexicon).select(*POSITION, "chain", F.lit(True).alias("named_in_summary"))
+    marked = briefs.join(named, [*POSITION, "chain"], "left").fillna(False, ["named_in_summary"])
+    columns = [*POSITION, "chain", "url", "title", "location", "category", "named_in_summary", "brief", "error"]
+    return PlainTable(spark, output_path).replace(marked.select(*columns))
+
+
+def brief_workbooks(
+    sources: DataFrame,
+    targets: DataFrame,
+    chains: DataFrame,
+    model: Model,
+    output_path: str,
+    work: WorkFolder | None = None,
+) -> DataFrame:
+    """From workbooks of events to workbooks with a row per event and supply chain, and return the files written.
+
+    ``sources`` has each workbook's ``batch_id``, ``path`` and the position of its ``first`` row, which is 0 unless it
+    continues another. ``targets`` has the ``path`` of each batch's result, counted from the output folder if it is
+    relative. Only the headers title, content, location and category are needed. A batch with a workbook that lacks
+    one or cannot be read gets no result, and the table ``quarantine`` lists that workbook.
+    """
+    spark = sources.sparkSession
     work = work or WorkFolder(spark)
-    pairs = chain_prompts(events, lexicon)
-    answers = model.answer(render_prompts(pairs, F.col("input"), "brief"), work.journal("brief"))
-    replies = answers.select("input_sha256", F.col("reply").alias("brief"), "error")
-    columns = [*POSITION, "chain", "url", "title", "location", "category"]
-    keyed = pairs.select(*columns, input_key("input").alias("input_sha256"))
-    briefs = (
-        lookup(keyed, replies, ["input_sha256"], POSITION)
-        .join(tag_supply_chains(events, lexicon), [*POSITION, "chain"], "left")
-        .select(*columns, F.col("score").isNotNull().alias("named_in_summary"), "brief", "error")
-    )
-    return Table(spark, output_path).replace(briefs)
+    rows = work.keep("events", lambda: read_workbooks(sources, ".", BRIEF_FIELDS))
+    unusable = rows.where(F.col("state") != OK).select("batch_id", "path", "state")
+    usable = targets.join(PlainTable(spark, f"{output_path}/quarantine").replace(unusable), "batch_id", "left_anti")
+    events = rows.select("batch_id", F.col("position").alias("row_idx"), *BRIEF_FIELDS)
+    briefs = work.keep("briefs", lambda: with_briefs(events, chains, model, work))
+    numbered = briefs.withColumn("source_position", F.col("row_idx").cast("string"))
+    return write_workbooks(numbered, usable, output_path, BRIEF_COLUMNS, ["row_idx", "chain"])

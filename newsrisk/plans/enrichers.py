@@ -79,7 +79,7 @@ class ModelEnricher:
 
     def _ask(self, rows: DataFrame, text: Column, work: WorkFolder, *tasks: str) -> DataFrame:
         prompts = render_prompts(rows, text, *tasks, templates=self.templates)
-        answers = self.model.answer(prompts, work.journal("-".join(tasks)))
+        answers = self.model.answer(prompts, work.journal("-".join(tasks)), tasks)
         seconds = F.coalesce("elapsed_s", F.lit(0.0)).alias("seconds")
         return answers.where(F.col("reply").isNotNull()).select(*PROMPT_KEY, "input", "reply", seconds)
 

@@ -1,26 +1,20 @@
-"""Runs that are scored against hand-made categories."""
+"""Runs that are scored against hand-made categories and delivered as workbooks."""
 
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsrisk.operators.evaluate import batch_accuracy, overall_accuracy, score_events
 from newsrisk.operators.fetch import run_metrics
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import WorkFolder
-from newsrisk.schemas import CATEGORY_ROWS, POSITION, require_schema
-from newsrisk.sources.result_workbooks import write_result_workbooks
+from newsrisk.schemas import CATEGORY_ROWS, NAMED_RUNS, POSITION, SchemaError, require_schema
+from newsrisk.sources import workbooks
+from newsrisk.sources.result_workbooks import read_export, write_workbooks
 from newsrisk.sources.tables import side_by_side
-from newsrisk.sources.workbooks import (
-    LINKS,
-    TRUTH,
-    read_sheets,
-    runnable_batches,
-    sheet_column,
-    unusable_files,
-    workbook_files,
-)
+from newsrisk.sources.workbooks import LINKS, TRUTH
 
 
 class Evaluation(NamedTuple):
@@ -34,19 +28,19 @@ class Evaluation(NamedTuple):
 
 
 def evaluate(output: RunOutput, truth: DataFrame) -> Evaluation:
-    """Report on a run: score and seconds per event, accuracy overall and per batch, and effort per outcome."""
-    events, rejects = output.events.read(), output.rejects.read()
-    scored = score_events(events, require_schema(truth, CATEGORY_ROWS, "truth"))
-    scores = output.table("scores").replace(
-        scored.select(*POSITION, "category", "true_category", "score", "alias_score", "elapsed_s")
-    )
-    reports = {
-        "accuracy": overall_accuracy(scores),
-        "batch_accuracy": batch_accuracy(scores, rejects),
-        "metrics": run_metrics(events.unionByName(rejects, allowMissingColumns=True)),
-    }
-    writes = (partial(output.table(name).replace, rows) for name, rows in reports.items())
-    return Evaluation(events, scores, *side_by_side(output.spark, *writes))
+    """Report on a run: score and seconds per event, accuracy overall and per batch, and effort per outcome.
+
+    The output folder keeps ``truth``, for the events that a retry may add.
+    """
+    truth = require_schema(truth, CATEGORY_ROWS, "truth")
+    return side_by_side(output.spark, partial(_report, output, truth), partial(output.table("truth").replace, truth))[0]
+
+
+def refresh(output: RunOutput) -> Evaluation | None:
+    """After a retry, write the run's workbooks and reports again, so far as it had any."""
+    if output.table("targets").exists():
+        write_workbooks(output.events.read(), output.table("targets").read(), output.path)
+    return _report(output, output.table("truth").read()) if output.table("truth").exists() else None
 
 
 def run_workbooks(
@@ -57,24 +51,79 @@ def run_workbooks(
     output_path: str,
     work: WorkFolder | None = None,
 ) -> Evaluation:
-    """The whole run, from link and truth workbooks (a file or a folder of each) to scored result workbooks.
+    """The whole run, from folders of link and truth workbooks, paired by their names, to scored result workbooks.
 
     Besides the tables of ``LinkJob.run`` and ``evaluate``, the output folder gets ``workbooks``, with one file per
-    batch, and ``quarantine``, which lists the input files that could not be used. Those stop no other batch.
-    Without a ``truth_path`` nothing is scored.
+    batch, ``inputs``, which says what became of every input file, and ``quarantine``, which lists those that could
+    not be used. They stop no other batch. Without a ``truth_path`` nothing is scored.
     """
     work = work or WorkFolder(spark)
-    uploads = workbook_files(spark.read, links_path, LINKS)
+    uploads = workbooks.workbook_files(spark.read, links_path, LINKS)
     if truth_path:
-        uploads = uploads.union(workbook_files(spark.read, truth_path, TRUTH))
-    sheets = work.keep("sheets", lambda: read_sheets(uploads))
-    output = job.run(sheet_column(sheets, LINKS, "url"), output_path, work)
-    quarantine = partial(output.table("quarantine").replace, unusable_files(sheets))
-    export = partial(write_result_workbooks, output.events.read(), f"{output_path}/workbooks", runnable_batches(sheets))
+        uploads = uploads.union(workbooks.workbook_files(spark.read, truth_path, TRUTH))
+    sheets = work.keep("sheets", lambda: workbooks.read_sheets(uploads))
+    name = F.coalesce(F.nullif("batch_name", F.lit("")), F.concat(F.lit("batch="), "batch_id"))
+    path = F.format_string("workbooks/%s.xlsx", name).alias("path")
+    targets = workbooks.runnable_batches(sheets).select("batch_id", path)
+    return _run_sheets(job, sheets, workbooks.file_states(uploads, sheets), targets, output_path, work)
+
+
+def run_named_workbooks(runs: DataFrame, job: LinkJob, output_path: str, work: WorkFolder | None = None) -> DataFrame:
+    """Like ``run_workbooks``, for a list that gives each ``batch_id`` a links, a truth and a result path.
+
+    The list alone pairs the files, and a relative ``result_path`` counts from the output folder. Returns one row per
+    run, which is also the table ``runs``: its links, the events read back from its workbook, and their accuracy. A
+    run without a usable link workbook writes nothing and has a null ``result_path``.
+    """
+    spark, runs = runs.sparkSession, require_schema(runs, NAMED_RUNS, "runs")
+    if len(set(runs.agg(F.count("*"), F.count_distinct("batch_id"), F.count_distinct("result_path")).first())) > 1:
+        raise SchemaError("runs: each needs a batch_id and a result_path of its own")
+    work = work or WorkFolder(spark)
+    sheets = work.keep("sheets", lambda: workbooks.read_sheets(workbooks.named_workbook_files(runs)))
+    runnable = runs.join(workbooks.runnable_batches(sheets), "batch_id", "left_semi").select("batch_id", "result_path")
+    inputs = workbooks.file_states(sheets.drop("state", "row_idx", "value").distinct(), sheets)
+    evaluation = _run_sheets(job, sheets, inputs, runnable.toDF("batch_id", "path"), output_path, work)
+
+    delivered = read_export(spark, output_path).groupBy("batch_id").agg(F.count("*").alias("events"))
+    report = (
+        runs.select("batch_id")
+        .join(runnable, "batch_id", "left")
+        .join(evaluation.batch_accuracy.drop("events"), "batch_id", "left")
+        .join(delivered, "batch_id", "left")
+        .select("batch_id", "result_path", "links", "events", "scored", "accuracy_pct")
+    )
+    return RunOutput(spark, output_path).table("runs").replace(report.fillna(0))
+
+
+def _run_sheets(
+    job: LinkJob, sheets: DataFrame, inputs: DataFrame, targets: DataFrame, output_path: str, work: WorkFolder
+) -> Evaluation:
+    output = job.run(workbooks.sheet_column(sheets, LINKS, "url"), output_path, work)
+
+    def list_inputs() -> None:
+        output.table("quarantine").replace(workbooks.unusable_files(output.table("inputs").replace(inputs)))
+
+    def export() -> None:
+        write_workbooks(output.events.read(), output.table("targets").replace(targets), output_path)
+
     *_, evaluation = side_by_side(
-        spark,
-        lambda: work.once("quarantine", quarantine),
+        output.spark,
+        lambda: work.once("inputs", list_inputs),
         lambda: work.once("workbooks", export),
-        lambda: evaluate(output, sheet_column(sheets, TRUTH, "true_category")),
+        lambda: evaluate(output, workbooks.sheet_column(sheets, TRUTH, "true_category")),
     )
     return evaluation
+
+
+def _report(output: RunOutput, truth: DataFrame) -> Evaluation:
+    events, rejects = output.events.read(), output.rejects.read()
+    scores = output.table("scores").replace(
+        score_events(events, truth).select(*POSITION, "category", "true_category", "score", "alias_score", "elapsed_s")
+    )
+    reports = {
+        "accuracy": overall_accuracy(scores),
+        "batch_accuracy": batch_accuracy(scores, rejects),
+        "metrics": run_metrics(events.unionByName(rejects, allowMissingColumns=True)),
+    }
+    writes = (partial(output.table(name).replace, rows) for name, rows in reports.items())
+    return Evaluation(events, scores, *side_by_side(output.spark, *writes))

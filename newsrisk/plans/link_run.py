@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.functions.text import BOILERPLATE
-from newsrisk.operators.extract import clean_articles
-from newsrisk.operators.fetch import PAGE_FAILURES, Crawl, copy_to_links, distinct_urls, fetch_articles
+from newsrisk.operators.extract import PageReader, clean_articles
+from newsrisk.operators.fetch import PAGE_FAILURES, Crawl, copy_to_links, distinct_urls
 from newsrisk.plans.enrichers import Enricher
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import LINKS, POSITION, RESULT_COLUMNS, require_schema
-from newsrisk.sources.tables import Table, side_by_side
+from newsrisk.sources.tables import PlainTable, Table, side_by_side
 
 _EFFORT = ["attempts", "elapsed_s"]
 
@@ -25,16 +26,21 @@ def events_among(outcomes: DataFrame) -> DataFrame:
 
 def rejects_among(outcomes: DataFrame) -> DataFrame:
     """All other links, as rows of the rejects table."""
-    return outcomes.where(F.col("reject_reason").isNotNull()).select(*POSITION, "url", "reject_reason", *_EFFORT)
+    rejected = outcomes.where(F.col("reject_reason").isNotNull())
+    return rejected.select(*POSITION, "url", "reject_reason", *_EFFORT, "fetch_id")
 
 
 class RunOutput:
-    """The output folder of a run. Its ``events`` and ``rejects`` together hold each link exactly once."""
+    """The output folder of a run. Its ``events`` and ``rejects`` together hold each link exactly once.
+
+    Both are kept as versions, so that ``read`` never gives half a table. When a run has finished, the sub-folders of
+    these names also hold them as plain Parquet for other tools.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.events = Table(spark, f"{path}/events", lambda rows: rows.dropDuplicates(POSITION))
-        self.rejects = Table(spark, f"{path}/rejects", lambda rows: rows.dropDuplicates(POSITION))
+        self.events = Table(spark, f"{path}/versions/events", lambda rows: rows.dropDuplicates(POSITION))
+        self.rejects = Table(spark, f"{path}/versions/rejects", lambda rows: rows.dropDuplicates(POSITION))
 
     def write(self, outcomes: DataFrame, work: WorkFolder, how: Callable[[Table, DataFrame], object]) -> None:
         """Put the outcomes of a run into both tables, once, with ``Table.replace`` or ``Table.upsert``."""
@@ -44,9 +50,14 @@ class RunOutput:
             lambda: work.once("rejects", lambda: how(self.rejects, rejects_among(outcomes))),
         )
 
-    def table(self, name: str) -> Table:
-        """A further table in the folder, such as a report."""
-        return Table(self.spark, f"{self.path}/{name}")
+    def deliver(self) -> None:
+        """Bring the plain copies of both tables up to date."""
+        tables = {"events": self.events, "rejects": self.rejects}
+        side_by_side(self.spark, *(partial(self.table(name).replace, kept.read()) for name, kept in tables.items()))
+
+    def table(self, name: str) -> PlainTable:
+        """A plain table in the folder, such as a report."""
+        return PlainTable(self.spark, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -57,12 +68,14 @@ class LinkJob:
     enricher: Enricher
     profile: Profile = EXTENDED
     boilerplate: tuple[str, ...] = BOILERPLATE
+    site_rules: DataFrame | None = None
 
     def pages(self, links: DataFrame, work: WorkFolder) -> DataFrame:
         """One row per URL that was tried, with its cleaned ``title`` and ``body`` or its ``reject_reason``."""
 
         def fetch() -> DataFrame:
-            articles = fetch_articles(distinct_urls(links), self.crawl, self.profile, work.journal("fetch"))
+            reader = PageReader(self.profile, self.site_rules)
+            articles = self.crawl.articles(distinct_urls(links), reader, work.journal("fetch"))
             return clean_articles(articles, self.boilerplate)
 
         return work.keep("pages", fetch)
@@ -74,7 +87,7 @@ class LinkJob:
         """
         checked = require_schema(links, LINKS, "links")
         work = work or WorkFolder(links.sparkSession)
-        links = work.keep("links", lambda: checked)
+        links = work.keep("links", lambda: checked) if work.is_resumable else checked
         pages = self.pages(links, work)
         is_kept = F.col("reject_reason").isNull()
         enriched = work.keep("enriched", lambda: self.enricher.enrich(pages.where(is_kept), work))
@@ -86,6 +99,7 @@ class LinkJob:
         work = work or WorkFolder(links.sparkSession)
         output = RunOutput(links.sparkSession, output_path)
         output.write(self.outcomes(links, work), work, Table.replace)
+        work.once("delivery", output.deliver)
         return output
 
     def retry_rejects(
@@ -94,22 +108,24 @@ class LinkJob:
         """Run again the links of ``output`` that were rejected for ``reasons``, and move recovered ones to its events.
 
         Returns the new outcomes, with the earlier reason as ``first_reason``. A link for which there was no new try
-        keeps that reason.
+        keeps that reason. The outcomes count only the new tries and seconds, and the stored tables count all.
         """
         work = (work or WorkFolder(output.spark)).part("retry")
-        rejects = output.rejects.read()
+        rejects = work.keep("earlier-rejects", output.rejects.read)
+        earlier = rejects.select(*POSITION, F.struct("reject_reason", "fetch_id", *_EFFORT).alias("earlier"))
         chosen = rejects.where(F.col("reject_reason").isin(*reasons))
-        retried = work.keep("retried", lambda: chosen.withColumnRenamed("reject_reason", "first_reason"))
-        reason = F.when(F.col("attempts") == 0, F.col("first_reason")).otherwise(F.col("reject_reason"))
-        outcomes = work.keep(
-            "outcomes",
-            lambda: self.outcomes(retried, work)
-            .join(retried.select(*POSITION, "first_reason"), POSITION)
-            .withColumn("reject_reason", reason),
-        )
-        tried = outcomes.where("attempts > 0")
+        outcomes = work.keep("outcomes", lambda: self.outcomes(chosen, work).join(earlier, POSITION))
+
+        # Replaying a log to the response that an earlier run ended at is no further effort.
+        is_new = ~F.col("fetch_id").eqNullSafe(F.col("earlier.fetch_id"))
+        totals = {name: F.col("earlier")[name] + F.when(is_new, F.col(name)).otherwise(0) for name in _EFFORT}
+        tried = outcomes.where("attempts > 0").withColumns(totals)
         remaining = rejects.join(tried, POSITION, "left_anti").unionByName(rejects_among(tried))
         # In this order, a stop in between loses no link.
-        work.once("events", lambda: output.events.upsert(events_among(outcomes)))
+        work.once("events", lambda: output.events.upsert(events_among(tried)))
         work.once("rejects", lambda: output.rejects.replace(remaining))
-        return outcomes
+        work.once("delivery", output.deliver)
+
+        first_reason = F.col("earlier.reject_reason")
+        reason = F.when(F.col("attempts") == 0, first_reason).otherwise(F.col("reject_reason"))
+        return outcomes.withColumns({"first_reason": first_reason, "reject_reason": reason}).drop("earlier")

@@ -8,7 +8,7 @@ from newsrisk.functions.dates import utc_day
 from newsrisk.functions.urls import url_host, url_problem
 from newsrisk.schemas import PAST_EVENTS, RESULT_COLUMNS, STRING, require_schema
 from newsrisk.sources.link_files import read_link_files
-from newsrisk.sources.tables import DailyTable, Table, side_by_side
+from newsrisk.sources.tables import PlainTable, side_by_side
 
 _PUBLISHED = StructType([*PAST_EVENTS, StructField("day", DateType())])
 _QUARANTINED = StructType([*_PUBLISHED, StructField("null_column", STRING)])
@@ -19,8 +19,8 @@ def write_apart(rows: DataFrame, problem: str, table_path: str, quarantine_path:
     spark, is_sound = rows.sparkSession, F.col(problem).isNull()
     sound, quarantined = side_by_side(
         spark,
-        lambda: Table(spark, table_path).replace(rows.where(is_sound)),
-        lambda: Table(spark, quarantine_path).replace(rows.where(~is_sound)),
+        lambda: PlainTable(spark, table_path).replace(rows.where(is_sound)),
+        lambda: PlainTable(spark, quarantine_path).replace(rows.where(~is_sound)),
     )
     return sound.union(quarantined)
 
@@ -35,18 +35,22 @@ class PublishedEvents:
     """Events stored by the UTC day on which they were written, so that one day can be redone alone."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DailyTable(spark, f"{path}/events", _PUBLISHED)
-        self.quarantine = DailyTable(spark, f"{path}/quarantine", _QUARANTINED)
+        self.table = PlainTable(spark, f"{path}/events", _PUBLISHED)
+        self.quarantine = PlainTable(spark, f"{path}/quarantine", _QUARANTINED)
 
     def publish(self, events: DataFrame) -> None:
-        """Replace the days among ``events``. A row with a null result column is quarantined with that column's name."""
+        """Replace the days among ``events`` in both tables, so that together they hold exactly these rows for them.
+
+        A row with a null result column is quarantined with that column's name.
+        """
         first_null = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in RESULT_COLUMNS))
         checked = require_schema(events, PAST_EVENTS, "events").withColumns(
             {"day": utc_day("written_at"), "null_column": first_null}
         )
         is_sound = F.col("null_column").isNull()
+        days = [row.day for row in checked.select("day").distinct().collect()]
         side_by_side(
             events.sparkSession,
-            lambda: self.table.replace_days(checked.where(is_sound)),
-            lambda: self.quarantine.replace_days(checked.where(~is_sound)),
+            lambda: self.table.replace_days(checked.where(is_sound).drop("null_column"), days),
+            lambda: self.quarantine.replace_days(checked.where(~is_sound), days),
         )

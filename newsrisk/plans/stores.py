@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.text import has_text
+from newsrisk.functions.urls import url_host
 from newsrisk.operators.extract import HTTP_OK, is_ok
 from newsrisk.operators.fetch import Crawl, RecordedCrawl
 from newsrisk.schemas import EVENT_FIELDS, POSITION
@@ -64,8 +65,9 @@ class PageStore:
     def crawl(self) -> Crawl:
         """The stored pages as a source of responses, for runs that need no fetch, such as with new rules."""
         pages = self.pages.read().where(F.col("page").isNotNull()).select("url", "page.*")
-        served = {"status": F.lit(HTTP_OK), "error": F.lit(None).cast("string"), "elapsed_s": F.lit(0.0)}
-        return RecordedCrawl(pages.withColumns(served))
+        served = {"host": url_host("url"), "status": F.lit(HTTP_OK), "elapsed_s": F.lit(0.0)}
+        absent = dict.fromkeys(["error", "redirect_to"], F.lit(None).cast("string"))
+        return RecordedCrawl(pages.withColumns(served | absent))
 
     @staticmethod
     def _merge_pages(rows: DataFrame) -> DataFrame:

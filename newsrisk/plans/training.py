@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from newsrisk.operators.learning import TRAIN, Classifier, split_accuracy
 from newsrisk.sources.folders import materialize
-from newsrisk.sources.tables import Table
+from newsrisk.sources.tables import PlainTable
+
+_OUTPUTS = ("model", "predictions", "accuracy")
 
 
 def train_and_predict(rows: DataFrame, keys: list[str], classifier: Classifier, output_path: str) -> DataFrame:
@@ -17,7 +19,8 @@ def train_and_predict(rows: DataFrame, keys: list[str], classifier: Classifier,
     """
     spark = rows.sparkSession
     examples = materialize(rows, "examples")
-    model = Table(spark, f"{output_path}/model").replace(classifier.train(examples.where(F.col("split") == TRAIN)))
-    predictions = Table(spark, f"{output_path}/predictions").replace(classifier.predict(examples, keys, model))
-    Table(spark, f"{output_path}/accuracy").replace(split_accuracy(predictions))
-    return predictions
+    models, predictions, accuracy = (PlainTable(spark, f"{output_path}/{name}") for name in _OUTPUTS)
+    model = models.replace(classifier.train(examples.where(F.col("split") == TRAIN)))
+    predicted = predictions.replace(classifier.predict(examples, keys, model))
+    accuracy.replace(split_accuracy(predicted))
+    return predicted

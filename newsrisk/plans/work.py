@@ -27,6 +27,8 @@ class WorkFolder:
     def __init__(self, spark: SparkSession, path: str | None = None, stop_after: str | None = None):
         self.spark = spark
         self.path = path or scratch_folder(spark, "work")
+        # Nobody can come back to a scratch folder, so stages that only serve a restart need not go there.
+        self.is_resumable = path is not None
         self._stop_after = stop_after
 
     def keep(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:

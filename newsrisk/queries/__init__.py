@@ -1,5 +1,5 @@
 """Ready-made jobs over a folder of the standard tables.
 
-Each is a function ``(spark, data_dir) -> DataFrame``. Those that write tables put them in a new folder below
-``spark.checkpoint.dir``; to choose the place, call the plan that the query wraps.
+Each is a function ``(spark, data_dir) -> DataFrame``. Those that also write tables or files take an ``output_path``
+for them; without one, they go to a new folder below ``spark.checkpoint.dir``.
 """

@@ -6,17 +6,18 @@ from newsrisk.operators import classify, places, trends
 from newsrisk.operators.evaluate import with_standard_labels
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import Table, read_table, read_tables
+from newsrisk.sources.tables import PlainTable, Table, read_table, read_tables
 
 
 def _standard_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.standard_events(*read_tables(spark, data_dir, "past_events", "gazetteer"))
 
 
-def validate_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_event_labels(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The standard spelling of each event's category and area. Events that lack one are written out for review."""
     checked = with_standard_labels(read_table(spark, data_dir, "past_events"))
-    Table(spark, scratch_folder(spark, "label-review")).replace(checked.where("NOT valid"))
+    folder = output_path or scratch_folder(spark, "labels")
+    PlainTable(spark, f"{folder}/review").replace(checked.where("NOT valid"))
     return checked.select(*POSITION, "category_label", "area_label", "valid")
 
 
@@ -36,10 +37,11 @@ def tag_supply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.tag_supply_chains(*read_tables(spark, data_dir, "past_events", "lexicon"))
 
 
-def reclassify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclassify_archive(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Bring a stored copy of the archive in line with the current lexicon, without fetching anything again."""
     lexicon, priors = read_tables(spark, data_dir, "lexicon", "impact_priors")
-    table = Table(spark, scratch_folder(spark, "archive"))
+    folder = output_path or scratch_folder(spark, "reclassified")
+    table = Table(spark, f"{folder}/archive")
     stored = table.replace(read_table(spark, data_dir, "past_events"))
     updated = table.replace(classify.reclassify(stored, lexicon, priors))
     return updated.select(*POSITION, "old_category", "category", "supply_chain_impact", "reason_for_impact", "changed")

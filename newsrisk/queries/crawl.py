@@ -21,13 +21,13 @@ def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each link's last response after at most three tries, with the tries, waits and seconds that it took."""
+    """Each link's last response after redirects and at most three tries, with its tries, waits and seconds."""
     return fetch.fetch_pages(*_links_and_crawl(spark, data_dir))
 
 
-def link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_outcomes(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Sort the links into those with a complete article and those rejected, with the reason."""
-    folder = scratch_folder(spark, "link-outcomes")
+    folder = output_path or scratch_folder(spark, "link-outcomes")
     outcomes = materialize(fetch.link_outcomes(*_links_and_crawl(spark, data_dir)).drop("elapsed_s"), "outcomes")
     return write_apart(outcomes, "reject_reason", f"{folder}/kept", f"{folder}/rejected")
 
@@ -37,17 +37,17 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.run_metrics(fetch.link_outcomes(*_links_and_crawl(spark, data_dir)))
 
 
-def _filled_page_store(spark: SparkSession, data_dir: str) -> PageStore:
-    store = PageStore(spark, scratch_folder(spark, "page-store"))
+def _filled_page_store(spark: SparkSession, data_dir: str, output_path: str | None = None) -> PageStore:
+    store = PageStore(spark, output_path or scratch_folder(spark, "page-store"))
     for load in arrival_loads(read_table(spark, data_dir, "fetch_log"), "fetch_id"):
         store.add(load)
     store.compact()
     return store
 
 
-def merge_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_page_store(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Fill a stored crawl with one row per URL from the fetch log, load by load."""
-    return _filled_page_store(spark, data_dir).read()
+    return _filled_page_store(spark, data_dir, output_path).read()
 
 
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,34 @@ PENDING_LINKS = """
     FROM link_rows ANTI JOIN past_events USING (url) WHERE url <> '' GROUP BY url"""
 
 FETCH_WITH_RETRY = """
-    WITH tries AS (
-        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS attempt
-        FROM (SELECT DISTINCT * FROM fetch_log) QUALIFY attempt <= 3),
+    WITH RECURSIVE numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS number,
+            count(*) OVER (PARTITION BY url) AS responses,
+            if(status IN (301, 302, 303, 307, 308), redirect_to, NULL) AS target
+        FROM (SELECT DISTINCT * FROM fetch_log)),
+    served AS (FROM numbered JOIN (VALUES (1), (2), (3)) AS three(attempt) ON number = least(attempt, responses)),
+    walks AS (
+        SELECT url, attempt, [url] AS visited, target, fetch_id, status, elapsed_s, number FROM served
+        UNION ALL
+        SELECT walks.url, walks.attempt, list_append(visited, served.url), served.target, served.fetch_id,
+            served.status, served.elapsed_s, served.number
+        FROM walks JOIN served ON served.url = walks.target AND served.attempt = walks.attempt
+        WHERE NOT list_contains(visited, served.url)),
+    tries AS (
+        SELECT url, attempt, fetch_id, status, status IS NULL OR target IS NOT NULL AS failed,
+            sum(elapsed_s) OVER whole AS seconds
+        FROM walks WINDOW whole AS (PARTITION BY url, attempt)
+        QUALIFY len(visited) = count(*) OVER whole AND bool_or(number = attempt) OVER whole),
     totals AS (
-        SELECT url, count(*) AS attempt, count(*) FILTER (status IS NULL AND attempt <= 2) AS waits,
-            sum(elapsed_s) AS total_s
+        SELECT url, count(*) AS attempts, count(*) FILTER (failed AND attempt <= 2) AS waits, sum(seconds) AS total_s,
+            last(fetch_id ORDER BY attempt) AS fetch_id
         FROM tries AS this
         WHERE NOT EXISTS (FROM tries WHERE url = this.url AND status = 200 AND attempt < this.attempt)
         GROUP BY url)
-    SELECT batch_id, row_idx, url, coalesce(attempt, 0)::INT AS attempts, coalesce(waits, 0)::INT AS waits,
+    SELECT batch_id, row_idx, url, coalesce(attempts, 0)::INT AS attempts, coalesce(waits, 0)::INT AS waits,
         fetch_id, status, error, html, coalesce(total_s, 0) AS elapsed_s
-    FROM link_rows LEFT JOIN (FROM totals JOIN tries USING (url, attempt)) USING (url)"""
+    FROM link_rows LEFT JOIN totals USING (url)
+        LEFT JOIN (SELECT fetch_id, status, error, html FROM numbered) USING (fetch_id)"""
 
 MERGE_PAGE_STORE = """
     SELECT url, count(DISTINCT fetch_id) AS fetches, max(fetched_at) AS last_fetched_at,

@@ -12,9 +12,10 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.latency_quantiles(*read_tables(spark, data_dir, "fetch_log", "model_calls"))
 
 
-def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_urls(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """How many different pages each site served, per week and overall, answered from stored weekly sketches."""
-    store = Table(spark, scratch_folder(spark, "url-sketches"), sketches.merge_url_sketches)
+    folder = output_path or scratch_folder(spark, "distinct-urls")
+    store = Table(spark, f"{folder}/sketches", sketches.merge_url_sketches)
     store.upsert(sketches.weekly_url_sketches(read_table(spark, data_dir, "fetch_log")))
     return sketches.distinct_url_counts(store.read())
 

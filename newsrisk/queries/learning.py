@@ -30,17 +30,19 @@ def _category_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_category_classifier(
-    spark: SparkSession, data_dir: str, test_from: datetime = ARTICLES_TEST_FROM
+    spark: SparkSession, data_dir: str, output_path: str | None = None, test_from: datetime = ARTICLES_TEST_FROM
 ) -> DataFrame:
     """Train on hand-labelled bodies and predict every article's category, as a cheap stand-in for the model."""
     examples = _category_examples(spark, data_dir)
     rows = examples.withColumn("split", time_split("fetched_at", test_from)).drop("fetched_at")
     classifier = Classifier(CATEGORIES, default=OTHERS)
-    predicted = train_and_predict(rows, ARTICLE_KEY, classifier, scratch_folder(spark, "category-model"))
+    predicted = train_and_predict(rows, ARTICLE_KEY, classifier, output_path or scratch_folder(spark, "category-model"))
     return predicted.select("article_id", "split", F.col("prediction").alias("category"), "confidence")
 
 
-def learn_impact_classifier(spark: SparkSession, data_dir: str, test_from: datetime = EVENTS_TEST_FROM) -> DataFrame:
+def learn_impact_classifier(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, test_from: datetime = EVENTS_TEST_FROM
+) -> DataFrame:
     """Learn the supply-chain area from summaries and categories, to fill it in where the model's reply was unusable."""
     category = F.concat(F.lit("category:"), F.coalesce(standard_category("category"), F.lit("")))
     rows = (
@@ -55,7 +57,7 @@ def learn_impact_classifier(spark: SparkSession, data_dir: str, test_from: datet
         )
     )
     classifier = Classifier(AREAS, default=UNCLEAR_AREA)
-    predicted = train_and_predict(rows, POSITION, classifier, scratch_folder(spark, "impact-model"))
+    predicted = train_and_predict(rows, POSITION, classifier, output_path or scratch_folder(spark, "impact-model"))
     return predicted.select(*POSITION, "split", F.col("prediction").alias("area"))
 
 

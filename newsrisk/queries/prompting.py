@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.prompts import impact_input
 from newsrisk.operators import completion, model_reports
-from newsrisk.plans.briefs import chain_prompts, write_request_files
+from newsrisk.plans.briefs import chain_prompts, recorded_briefs, supply_chains, write_briefs, write_request_files
 from newsrisk.plans.stores import arrival_loads
 from newsrisk.queries.articles import prepared_articles
 from newsrisk.schemas import POSITION
@@ -38,16 +38,25 @@ def model_request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.request_budget(needed_prompts(raw_articles, events), calls)
 
 
-def render_chain_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_chain_prompts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write request files that ask, per event and supply chain, how the chain and which businesses are affected."""
-    prompts = chain_prompts(*read_tables(spark, data_dir, "past_events", "lexicon"))
-    requests = prompts.select(*POSITION, "chain", "category", "prompt")
-    return write_request_files(requests, scratch_folder(spark, "requests"))
+    events, lexicon = read_tables(spark, data_dir, "past_events", "lexicon")
+    requests = chain_prompts(events, supply_chains(lexicon)).select(*POSITION, "chain", "category", "prompt")
+    folder = output_path or scratch_folder(spark, "chain-prompts")
+    return write_request_files(requests, f"{folder}/requests")
 
 
-def merge_reply_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_impact_briefs(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write a table with the recorded model's brief on each archived event for each supply chain."""
+    events, lexicon, calls = read_tables(spark, data_dir, "past_events", "lexicon", "brief_calls")
+    folder = output_path or scratch_folder(spark, "briefs")
+    return write_briefs(events, lexicon, recorded_briefs(calls), f"{folder}/briefs")
+
+
+def merge_reply_store(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Fill a store with one reply per task and input from the call log, load by load."""
-    store = completion.reply_store(spark, scratch_folder(spark, "reply-store"))
+    folder = output_path or scratch_folder(spark, "reply-store")
+    store = completion.reply_store(spark, f"{folder}/replies")
     for load in arrival_loads(read_table(spark, data_dir, "model_calls"), "call_id"):
         completion.add_replies(store, completion.call_outcomes(load))
     store.compact()

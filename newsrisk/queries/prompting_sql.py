@@ -1,6 +1,7 @@
 """What the queries in ``prompting`` return, in DuckDB SQL."""
 
 from newsrisk.functions.prompts import TEMPLATES
+from newsrisk.queries.archive_sql import TAG_SUPPLY_CHAINS
 from newsrisk.queries.shared_sql import CLEAN_ARTICLES, SPACE, quoted, trimmed, utc_day
 
 
@@ -48,6 +49,26 @@ RENDER_CHAIN_PROMPTS = f"""
             SELECT *, unnest((SELECT list(DISTINCT label) FROM lexicon WHERE kind = 'chain')) AS chain
             FROM past_events WHERE category <> '' AND content <> ''))"""
 
+# Over a relation ``events``: each with every supply chain and its recorded brief.
+BRIEFED_EVENTS = f"""
+    answers AS (
+        SELECT chain, input_sha256, error IS NULL AND choices[1].text IS NOT NULL AS usable,
+            if(usable, {trimmed("choices[1].text")}, NULL) AS brief,
+            if(usable, NULL, coalesce(error, 'no_reply')) AS failure
+        FROM brief_calls
+        QUALIFY row_number() OVER (PARTITION BY chain, input_sha256 ORDER BY usable DESC, called_at, call_id) = 1),
+    pairs AS (
+        SELECT *, sha256(concat(title, chr(10), content, chr(10), location, chr(10), category)) AS input_sha256
+        FROM events, (SELECT DISTINCT label AS chain FROM lexicon WHERE kind = 'chain')
+        WHERE category <> '' AND content <> ''),
+    briefed AS (FROM pairs LEFT JOIN answers USING (chain, input_sha256))"""
+
+BUSINESS_IMPACT_BRIEFS = f"""
+    WITH events AS (FROM past_events), {BRIEFED_EVENTS}
+    SELECT batch_id, row_idx, chain, url, title, location, category, score IS NOT NULL AS named_in_summary, brief,
+        failure AS error
+    FROM briefed LEFT JOIN ({TAG_SUPPLY_CHAINS}) USING (batch_id, row_idx, chain)"""
+
 MERGE_REPLY_STORE = f"WITH {JUDGED_CALLS} SELECT task, input_sha256, call_id, reply, cut_off AS truncated FROM kept"
 
 PARSE_IMPACT_REPLIES = f"""

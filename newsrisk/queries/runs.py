@@ -11,16 +11,16 @@ from newsrisk.operators import evaluate as scoring
 from newsrisk.operators.classify import classify
 from newsrisk.operators.completion import RecordedModel
 from newsrisk.operators.fetch import MAX_TRIES, RecordedCrawl
-from newsrisk.operators.groups import lookup
+from newsrisk.operators.groups import latest, lookup
+from newsrisk.plans import evaluated_run
 from newsrisk.plans.enrichers import ModelEnricher, OfflineEnricher
-from newsrisk.plans.evaluated_run import evaluate, run_workbooks
 from newsrisk.plans.link_run import LinkJob, RunOutput, events_among
 from newsrisk.plans.stores import EventStore
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.schemas import EVENT_FIELDS, POSITION, RESULT_COLUMNS
 from newsrisk.sources.folders import scratch_folder
 from newsrisk.sources.tables import read_table
-from newsrisk.sources.workbooks import LINKS, TRUTH, unpack_uploads
+from newsrisk.sources.workbooks import LINKS, SHEET_KEY, TRUTH, UPLOAD_ORDER, unpack_uploads, unpacked_name
 
 
 def recorded_job(spark: SparkSession, data_dir: str, profile: Profile = EXTENDED, used_tries: int = 0) -> LinkJob:
@@ -34,47 +34,61 @@ def offline_job(spark: SparkSession, data_dir: str) -> LinkJob:
     return LinkJob(RecordedCrawl(read_table(spark, data_dir, "fetch_log")), OfflineEnricher.load(spark, data_dir))
 
 
-def _run_all_links(spark: SparkSession, data_dir: str, job: LinkJob) -> RunOutput:
-    return job.run(read_table(spark, data_dir, "link_rows"), scratch_folder(spark, "run"))
+def _run_all_links(spark: SparkSession, data_dir: str, job: LinkJob, output_path: str | None) -> RunOutput:
+    return job.run(read_table(spark, data_dir, "link_rows"), output_path or scratch_folder(spark, "run"))
 
 
 def _results(output: RunOutput) -> DataFrame:
     return output.events.read().select(*POSITION, *RESULT_COLUMNS)
 
 
-def _run_all_workbooks(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
+def _run_all_workbooks(spark: SparkSession, data_dir: str, profile: Profile, output_path: str | None) -> DataFrame:
     folder = scratch_folder(spark, "evaluated-run")
     unpack_uploads(read_table(spark, data_dir, "workbook_files"), folder)
-    job = recorded_job(spark, data_dir, profile)
-    evaluation = run_workbooks(spark, job, f"{folder}/{LINKS}", f"{folder}/{TRUTH}", f"{folder}/output")
+    job, output_path = recorded_job(spark, data_dir, profile), output_path or f"{folder}/output"
+    evaluation = evaluated_run.run_workbooks(spark, job, f"{folder}/{LINKS}", f"{folder}/{TRUTH}", output_path)
     scores = evaluation.scores.select(*POSITION, "true_category", "score")
     return evaluation.events.select(*POSITION, *RESULT_COLUMNS).join(scores, POSITION)
 
 
-def evaluated_run_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluated_run_base(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """From uploaded link and truth workbooks to scored result workbooks, with the base rules."""
-    return _run_all_workbooks(spark, data_dir, BASE)
+    return _run_all_workbooks(spark, data_dir, BASE, output_path)
 
 
-def evaluated_run_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluated_run_extended(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """From uploaded link and truth workbooks to scored result workbooks, with the extended rules."""
-    return _run_all_workbooks(spark, data_dir, EXTENDED)
+    return _run_all_workbooks(spark, data_dir, EXTENDED, output_path)
 
 
-def evaluated_run_offline(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_named_workbooks(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run each batch's newest uploads, deliver its result as "run N/Final Output.xlsx", and report on each run."""
+    uploads, inbox = read_table(spark, data_dir, "workbook_files"), scratch_folder(spark, "inbox")
+    unpack_uploads(uploads, inbox)
+    newest = latest(uploads.drop("content"), SHEET_KEY, UPLOAD_ORDER)
+    path = F.concat(F.lit(f"{inbox}/"), unpacked_name())
+    runs = newest.groupBy("batch_id").agg(
+        *(F.max(F.when(F.col("kind") == kind, path)).alias(f"{kind}_path") for kind in (LINKS, TRUTH)),
+        F.format_string("run %s/Final Output.xlsx", "batch_id").alias("result_path"),
+    )
+    job = recorded_job(spark, data_dir)
+    return evaluated_run.run_named_workbooks(runs, job, output_path or scratch_folder(spark, "runs"))
+
+
+def evaluated_run_offline(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Run the model-free job over all links and report each batch's category accuracy."""
-    output = _run_all_links(spark, data_dir, offline_job(spark, data_dir))
-    return evaluate(output, read_table(spark, data_dir, "category_rows")).batch_accuracy
+    output = _run_all_links(spark, data_dir, offline_job(spark, data_dir), output_path)
+    return evaluated_run.evaluate(output, read_table(spark, data_dir, "category_rows")).batch_accuracy
 
 
-def links_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_to_events(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """One event per link that has a complete page and all four model replies."""
-    return _results(_run_all_links(spark, data_dir, recorded_job(spark, data_dir)))
+    return _results(_run_all_links(spark, data_dir, recorded_job(spark, data_dir), output_path))
 
 
-def links_to_events_offline(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_to_events_offline(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """One event per link that has a complete page, enriched from dictionaries instead of a model."""
-    return _results(_run_all_links(spark, data_dir, offline_job(spark, data_dir)))
+    return _results(_run_all_links(spark, data_dir, offline_job(spark, data_dir), output_path))
 
 
 def link_timings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,29 +97,30 @@ def link_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*POSITION, "url", "attempts", "elapsed_s")
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_run(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The events of a run done in three sittings: the fetch, the summaries, and the rest."""
     job, links = recorded_job(spark, data_dir), read_table(spark, data_dir, "link_rows")
-    output_path, work_path = scratch_folder(spark, "run"), scratch_folder(spark, "work")
+    output_path, work_path = output_path or scratch_folder(spark, "run"), scratch_folder(spark, "work")
     for stage in ("pages", "summaries"):
         with suppress(RunStopped):
             job.run(links, output_path, WorkFolder(spark, work_path, stop_after=stage))
     return _results(job.run(links, output_path, WorkFolder(spark, work_path)))
 
 
-def retry_rejected_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_rejected_links(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """After a run, give the links whose page failed three more tries, and show what became of each."""
-    output = _run_all_links(spark, data_dir, recorded_job(spark, data_dir))
+    output = _run_all_links(spark, data_dir, recorded_job(spark, data_dir), output_path)
     retried = recorded_job(spark, data_dir, used_tries=MAX_TRIES).retry_rejects(output)
     if_recovered = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in EVENT_FIELDS)
     return retried.select(*POSITION, "url", "first_reason", "attempts", "reject_reason", *if_recovered)
 
 
-def upsert_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_event_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Merge a new run into the archive so that each URL holds its newest event."""
     links = read_table(spark, data_dir, "link_rows")
     events = events_among(recorded_job(spark, data_dir).outcomes(links))
-    store = EventStore(spark, scratch_folder(spark, "event-store"))
+    folder = output_path or scratch_folder(spark, "event-store")
+    store = EventStore(spark, f"{folder}/events")
     store.add(read_table(spark, data_dir, "past_events"), "written_at", run=0)
     store.add(events.join(links.select(*POSITION, "listed_at"), POSITION), "listed_at", run=1)
     return store.read(run=1)

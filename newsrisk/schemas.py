@@ -44,6 +44,8 @@ CATEGORY_ROWS = struct_of(batch_id=LONG, row_idx=LONG, true_category=STRING)
 WORKBOOK_FILES = struct_of(
     file_id=LONG, batch_id=LONG, kind=STRING, file_name=STRING, uploaded_at=TIMESTAMP, content=BinaryType()
 )
+# Runs over workbooks that the caller names. ``truth_path`` may be null.
+NAMED_RUNS = struct_of(batch_id=LONG, links_path=STRING, truth_path=STRING, result_path=STRING)
 # One row per try at a URL. ``status`` is null after an exception, which ``error`` describes.
 FETCH_LOG = struct_of(
     fetch_id=LONG,
@@ -79,6 +81,15 @@ MODEL_CALLS = struct_of(
     choices=ArrayType(struct_of(text=STRING, finish_reason=STRING)),
     token_usage=struct_of(prompt_tokens=INT, completion_tokens=INT),
 )
+# One row per request for a brief on one event and supply chain. ``input_sha256`` is the hash of the event's cells.
+BRIEF_CALLS = struct_of(
+    call_id=LONG,
+    chain=STRING,
+    input_sha256=STRING,
+    called_at=TIMESTAMP,
+    error=STRING,
+    choices=MODEL_CALLS["choices"].dataType,
+)
 # The archive of events that earlier runs wrote.
 PAST_EVENTS = struct_of(batch_id=LONG, row_idx=LONG, written_at=TIMESTAMP, **dict.fromkeys(RESULT_COLUMNS, STRING))
 # Names of cities, states and countries. ``state`` is null for a country.
@@ -105,6 +116,7 @@ TABLES = {
     "pages": PAGES,
     "raw_articles": RAW_ARTICLES,
     "model_calls": MODEL_CALLS,
+    "brief_calls": BRIEF_CALLS,
     "past_events": PAST_EVENTS,
     "gazetteer": GAZETTEER,
     "lexicon": LEXICON,

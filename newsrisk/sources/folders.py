@@ -1,13 +1,18 @@
 """Folders on the cluster's shared file system."""
 
+import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote, urlsplit
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,16 +27,20 @@ class Folder:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._gateway = spark.sparkContext._gateway
 
     def uri(self) -> str:
         """The folder's absolute URI, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+    def absolute(self) -> str:
+        """The same as Spark takes paths, which is without percent signs for special characters."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self, name: str = ".") -> list[str]:
+        """The sorted names of the entries of the folder, or of its sub-folder; none if that doesn't exist."""
+        entries = self._files.listStatus(self._make_path(self._path, name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         """Whether the relative path exists."""
@@ -49,19 +58,71 @@ class Folder:
         """Create an empty marker file at the relative path, unless there is a file already."""
         self._files.createNewFile(self._make_path(self._path, name))
 
+    def put(self, name: str, final_name: str) -> None:
+        """Give a finished file its final relative path, taking the place of an earlier file of that name."""
+        source, target = (self._make_path(self._path, part) for part in (name, final_name))
+        if not self._files.rename(source, target):
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, overwrite)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden sub-folder, which is made here and removed afterwards."""
+        name = f".staging-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._make_path(self._path, name), True)
+
+
+def _locate(folder_uri: str, path: str) -> tuple[FileSystem, str]:
+    """Where a path is for Arrow. It may be relative to a ``Folder.uri()``, absolute, or have a scheme of its own."""
+    if re.match(r"\w+:/", path):
+        address = urlsplit(quote(path, safe=":/@"))
+    else:
+        folder = urlsplit(folder_uri)
+        address = folder._replace(path=posixpath.join(folder.path, quote(path)))
+    return FileSystem.from_uri(address._replace(scheme=_ARROW_SCHEMES.get(address.scheme, address.scheme)).geturl())
+
 
 @contextmanager
-def new_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
-    """In a Python task, write a file below an existing ``Folder.uri()``.
+def new_file(folder_uri: str, path: str) -> Iterator[BinaryIO]:
+    """In a Python task, write the file at ``path``, which counts from a ``Folder.uri()`` if it is relative.
 
     It gets its name only when it is whole, so neither a reader nor a second attempt at the task meets half of it.
     """
-    scheme, _, rest = folder_uri.partition(":")
-    files, folder = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+    files, target = _locate(folder_uri, path)
+    files.create_dir(posixpath.dirname(target))
+    unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.unfinished"
     with files.open_output_stream(unfinished) as stream:
         yield stream
-    files.move(unfinished, f"{folder}/{name}")
+    files.move(unfinished, target)
+
+
+def with_contents(rows: DataFrame, folder: str, path: str = "path") -> DataFrame:
+    """Add the ``content`` of the file that each row names, counted from ``folder``; null if it cannot be read."""
+    spark = rows.sparkSession
+    folder_uri = Folder(spark, folder).uri()
+
+    def content(name: str) -> bytes | None:
+        try:
+            files, source = _locate(folder_uri, name)
+            with files.open_input_file(source) as stream:
+                return stream.read()
+        except (OSError, ValueError):
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, name in enumerate(batch[path].to_pylist()):
+                yield batch.slice(row, 1).append_column("content", pa.array([name and content(name)], pa.binary()))
+
+    spread = rows.repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read, rows.withColumn("content", F.lit(None).cast("binary")).schema)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,8 @@
-"""Exporting events as one xlsx workbook per batch, and reading such an export."""
+"""Exporting rows as one xlsx workbook per batch, at paths that stay the same, and reading such workbooks."""
 
 import string
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.text import fill
 from newsrisk.operators.groups import ALL_ROWS, over_earlier_rows, task_count
-from newsrisk.schemas import LONG, POSITION, RESULT_COLUMNS, STRING, struct_of
+from newsrisk.schemas import LONG, RESULT_COLUMNS, STRING, struct_of
 from newsrisk.sources import xlsx
-from newsrisk.sources.folders import Folder, new_file
-from newsrisk.sources.tables import FULL, Versions
-from newsrisk.sources.workbooks import number_in_name, xlsx_files
-
-_RESULT_ROWS = struct_of(batch_id=LONG, position=LONG, **dict.fromkeys(RESULT_COLUMNS, STRING))
-_LETTERS = dict(zip(RESULT_COLUMNS, string.ascii_uppercase))
+from newsrisk.sources.folders import Folder, new_file, with_contents
+from newsrisk.sources.tables import PlainTable
+from newsrisk.sources.workbooks import MISSING, NO_COLUMN, OK, UNREADABLE
 
 _ROWS_PER_BLOCK = 10_000
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
@@ -27,9 +24,6 @@ _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Inline strings stay text even if they look like a number or a formula.
 _CELL = '<c r="{letter}{number}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 _ROW = '<row r="{number}">{cells}</row>'
-_HEADER = _ROW.format(
-    number=1, cells="".join(_CELL.format(letter=letter, number=1, text=name) for name, letter in _LETTERS.items())
-)
 
 
 def _escaped(value: Column) -> Column:
@@ -42,84 +36,138 @@ def _escaped(value: Column) -> Column:
     return text
 
 
-def _row_xml(number: Column) -> Column:
+def _row_xml(number: Column, values: Sequence[Column | str]) -> Column:
     def cell(value: Column, letter: Column) -> Column:
         return F.when(value != "", fill(_CELL, letter=letter, number=number, text=_escaped(value)))
 
-    cells = F.zip_with(F.array(*RESULT_COLUMNS), F.lit(list(_LETTERS.values())), cell)
-    return fill(_ROW, number=number, cells=F.array_join(cells, ""))
+    cells = F.zip_with(F.array(*values), F.lit(list(string.ascii_uppercase[: len(values)])), cell)
+    return fill(_ROW, number=number, cells=F.array_join(cells, "")).alias("xml")
 
 
-def _sheet_xml(events: DataFrame, events_per_sheet: int) -> DataFrame:
-    """Each event as a ``<row>`` element, with its row ``number`` and the position of its sheet's ``first`` event."""
+def _sheet_xml(rows: DataFrame, columns: Sequence[str], order: Sequence[str], per_sheet: int) -> DataFrame:
+    """Each row as a ``<row>`` element, with its row ``number`` and the position of its sheet's ``first`` row."""
     counted = over_earlier_rows(
-        events.select(*POSITION, *RESULT_COLUMNS),
+        rows.select(*dict.fromkeys(["batch_id", *order, *columns])),
         ["batch_id"],
-        F.floor(F.col("row_idx") / _ROWS_PER_BLOCK),
-        ["row_idx"],
+        F.floor(F.col(order[0]) / _ROWS_PER_BLOCK),
+        order,
         position=(F.sum, F.lit(1)),
     ).fillna(0, ["position"])
-    in_sheet = F.col("position") % events_per_sheet
+    in_sheet = F.col("position") % per_sheet
     placed = counted.withColumns({"first": F.col("position") - in_sheet, "number": in_sheet + 2})
-    return placed.select("batch_id", "first", "number", _row_xml(F.col("number")).alias("xml"))
+    return placed.select("batch_id", "first", "number", _row_xml(F.col("number"), columns))
+
 
+def _files(rows: DataFrame, targets: DataFrame, per_sheet: int) -> DataFrame:
+    """One row per file to write: its batch, the position of its ``first`` row, and its ``path``."""
+    last = F.coalesce(F.col("count") - 1, F.lit(0))
+    sheets = targets.join(rows.groupBy("batch_id").count(), "batch_id", "left").withColumn(
+        "first", F.explode(F.sequence(F.lit(0), last, F.lit(per_sheet)))
+    )
+    continued = F.concat(F.regexp_replace("path", r"(?i)\.xlsx\z", ""), F.lit(".first="), "first", F.lit(".xlsx"))
+    path = F.when(F.col("first") > 0, continued).otherwise(F.col("path"))
+    return sheets.select("batch_id", "first", path.alias("path"))
 
-def _write_files(rows: DataFrame, path: str) -> None:
-    folder = Folder(rows.sparkSession, path)
-    folder.create()
-    uri = folder.uri()
+
+def _write_files(rows: DataFrame, folder: str) -> None:
+    """Write the ``xml`` of each sheet to the ``path`` that comes with its header row."""
+    uri = Folder(rows.sparkSession, folder).uri()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         in_order = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
-        for (batch_id, first, size), sheet in groupby(in_order, key=lambda row: row[:-1]):
-            with new_file(uri, f"batch={batch_id}.first={first}.xlsx") as stream:
-                xlsx.write_sheet(stream, chain([_HEADER], (row[-1] for row in sheet)), size)
+        for (path, size), sheet in groupby(in_order, key=lambda row: row[:-1]):
+            with new_file(uri, path) as stream:
+                xlsx.write_sheet(stream, (row[-1] for row in sheet), size)
         yield from ()
 
     sheet = ["batch_id", "first"]
     whole_sheet = Window.partitionBy(*sheet).orderBy("number").rowsBetween(*ALL_ROWS)
     # Files cost time however small they are, so the number of tasks is not left to depend on the bytes.
     by_sheet = rows.repartition(task_count(rows), *sheet)
-    sized = by_sheet.withColumn("size", F.sum(F.octet_length("xml")).over(whole_sheet))
-    ordered = sized.sortWithinPartitions(*sheet, "number").select(*sheet, "size", "xml")
-    ordered.mapInPandas(write, "name string").write.format("noop").mode("append").save()
-
-
-def write_result_workbooks(
-    events: DataFrame, path: str, batches: DataFrame | None = None, rows_per_sheet: int = xlsx.MAX_ROWS
-) -> str:
-    """Export the seven result columns in input order, and return the folder that now holds the current export.
-
-    A batch too long for a sheet continues in further files, each named for the position of its first row. The batch
-    ids in ``batches`` get a workbook even without events. Every export is a new version below ``path`` that replaces
-    the one before as a whole, so the current folder never holds a stale file.
+    sized = by_sheet.withColumns(
+        {"path": F.first("path").over(whole_sheet), "size": F.sum(F.octet_length("xml")).over(whole_sheet)}
+    )
+    ordered = sized.where(F.col("path").isNotNull()).sortWithinPartitions(*sheet, "number")
+    ordered.select("path", "size", "xml").mapInPandas(write, "name string").write.format("noop").mode("append").save()
+
+
+def manifest(spark: SparkSession, folder: str) -> PlainTable:
+    """The workbooks ever exported from ``folder``. Those that the last export wrote are ``current``."""
+    return PlainTable(spark, f"{folder}/manifest")
+
+
+def write_workbooks(
+    rows: DataFrame,
+    targets: DataFrame,
+    folder: str,
+    columns: Sequence[str] = RESULT_COLUMNS,
+    order: Sequence[str] = ("row_idx",),
+    rows_per_sheet: int = xlsx.MAX_ROWS,
+) -> DataFrame:
+    """Write a workbook for each of ``targets`` (``batch_id``, ``path``), with a header and the batch's ``rows``.
+
+    A relative path counts from ``folder``. A batch too long for a sheet continues in further files, each named for
+    the position of its first row. A file takes the place of the one at its path, and no other file is touched: one
+    that only an earlier export wrote stays, and the ``manifest`` marks it as no longer current. Returns the current
+    files. The first column of ``order`` must be a position.
     """
     if not 2 <= rows_per_sheet <= xlsx.MAX_ROWS:
         raise ValueError(f"A sheet has from 2 to {xlsx.MAX_ROWS} rows, the header included.")
-    rows = _sheet_xml(events, rows_per_sheet - 1)
-    if batches is not None:
-        rows = rows.union(batches.select("batch_id").distinct().select("batch_id", F.lit(0), F.lit(1), F.lit("")))
-    return Versions(events.sparkSession, path).add(FULL, lambda version: _write_files(rows, version))
+    files = _files(rows, targets, rows_per_sheet - 1)
+    headers = files.select("*", F.lit(1).alias("number"), _row_xml(F.lit(1), [F.lit(name) for name in columns]))
+    data = _sheet_xml(rows, columns, order, rows_per_sheet - 1)
+    _write_files(headers.unionByName(data, allowMissingColumns=True), folder)
 
+    listed, entries = manifest(rows.sparkSession, folder), files.withColumn("current", F.lit(True))
+    if listed.exists():
+        left_over = listed.read().join(files, "path", "left_anti")
+        entries = entries.unionByName(left_over.withColumn("current", F.lit(False)))
+    return listed.replace(entries).where("current").drop("current")
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder below ``path`` that holds the workbooks of the last finished export."""
-    return Versions(spark, path).required()[-1]
 
+def read_workbooks(files: DataFrame, folder: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """The rows of ``files`` (``batch_id``, ``first``, ``path``), with their ``position`` counted from ``first``.
 
-def read_result_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the current export below ``path``, with their ``position`` in the batch. Empty cells are null."""
+    ``columns`` are found by their headers, and empty cells are null. A file that is missing, is damaged or lacks a
+    header gives one row with that as its ``state`` and no position.
+    """
+    schema = struct_of(batch_id=LONG, path=STRING, state=STRING, position=LONG, **dict.fromkeys(columns, STRING))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (
-            (batch_id, first + number - 2, *map(cells.get, range(1, len(RESULT_COLUMNS) + 1)))
+            (batch_id, path, *row)
             for batch in batches
-            for batch_id, first, content in batch.itertuples(index=False)
-            for number, cells in xlsx.sheet_rows(content)
-            if number > 1
+            for batch_id, first, path, content in batch.itertuples(index=False)
+            for row in _rows_by_header(content, columns, first)
         )
-        while block := list(islice(rows, _ROWS_PER_BLOCK)):
-            yield pd.DataFrame(block, columns=_RESULT_ROWS.names)
+        for block in batched(rows, _ROWS_PER_BLOCK):
+            yield pd.DataFrame(block, columns=schema.names, dtype=object)
+
+    return with_contents(files.select("batch_id", "first", "path"), folder).mapInPandas(read, schema)
+
+
+def _rows_by_header(content: bytes | None, columns: Sequence[str], first: int) -> list[tuple]:
+    blank = [None] * (1 + len(columns))
+    if content is None:
+        return [(MISSING, *blank)]
+    try:
+        stored = xlsx.sheet_rows(content)
+        number, header = next(stored, (1, {}))
+        leftmost = {text: place for place, text in sorted(header.items(), reverse=True)}
+        if number != 1 or not leftmost.keys() >= set(columns):
+            return [(NO_COLUMN, *blank)]
+        return [(OK, first + number - 2, *(cells.get(leftmost[name]) for name in columns)) for number, cells in stored]
+    except Exception:  # Damage can surface as almost any error of the zip, XML or number parsers.
+        return [(UNREADABLE, *blank)]
+
+
+def numbered_targets(batches: DataFrame) -> DataFrame:
+    """A file name for each ``batch_id`` among the rows."""
+    return batches.select("batch_id").distinct().withColumn("path", F.format_string("batch=%s.xlsx", "batch_id"))
+
 
-    files = xlsx_files(spark.read, current_export(spark, path))
-    return files.select(number_in_name("batch"), number_in_name("first"), "content").mapInPandas(read, _RESULT_ROWS)
+def read_export(spark: SparkSession, folder: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """The rows of the current workbooks of ``folder``, with their ``batch_id`` and ``position``."""
+    rows = read_workbooks(manifest(spark, folder).read().where("current"), folder, columns)
+    is_whole = F.assert_true(F.col("state") == OK, F.concat_ws(" is ", "path", "state")).isNull()
+    return rows.where(is_whole).drop("path", "state")

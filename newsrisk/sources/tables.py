@@ -1,9 +1,9 @@
 """Input tables, and output tables that can be replaced or merged into while others read them."""
 
-import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ MIN_LOADS_TO_COMPACT, MAX_PENDING_LOADS = 8, 200
 
 _VERSION_NAME = re.compile(rf"(\d{{8}})-(?:{FULL}|{LOAD})")
 _FINISHED = "_SUCCESS"
+_PLAIN_FILE = re.compile(r"rows-\d{5,}\.parquet")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -159,33 +160,49 @@ class Table:
         return self.spark.read.schema(self._schema).parquet(path)
 
 
-class DailyTable:
-    """A Parquet table with one folder per ``day``, in which a write replaces just the days that it holds.
+class PlainTable:
+    """A folder of Parquet files that any tool can read.
 
-    A day's folder has a sub-folder for each version that wrote to it, and the newest finished one counts. All days
-    of a write therefore change in one step.
+    Spark writes new rows to a hidden folder. Only when all are there do the files take the table's fixed names,
+    ``rows-00000.parquet`` and so on, each in the place of the one before. No file is deleted, so a table that shrinks
+    keeps its number of files, some of them without rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self._schema = spark, path, schema
-        self._versions = Versions(spark, f"{path}/_versions")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self.spark, self.path, self._schema = spark, path.rstrip("/"), schema
+        self._folder = Folder(spark, path)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the contents of the days among them."""
-
-        def write(marker: str) -> None:
-            Folder(self.spark, marker).create()
-            versioned = rows.select(*self._schema.names, F.lit(posixpath.basename(marker)).alias("version"))
-            # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
-            versioned.hint("rebalance", "day").write.partitionBy("day", "version").mode("append").parquet(self.path)
-
-        self._versions.add(LOAD, write)
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._folder.has(_FINISHED)
 
     def read(self) -> DataFrame:
-        """The table's rows as of now. A filter on ``day`` reads only those days' files."""
-        finished = {f"version={posixpath.basename(marker)}" for marker in self._versions.required()}
-        days = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("day="))
-        versions = {day: finished.intersection(Folder(self.spark, day).names()) for day in days}
-        newest = [f"{day}/{max(names)}" for day, names in versions.items() if names]
-        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*newest)
-        return rows.select(*self._schema.names)
+        """The table's rows, which must be used before the next write."""
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(self.path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's contents, and return them as read back."""
+        self._write(rows, [], ["."])
+        self._schema = rows.schema
+        return self.read()
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """In a table with a folder per ``day``, make ``rows`` the contents of ``days``, even if they have none."""
+        # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
+        self._write(rows.hint("rebalance", "day"), ["day"], [f"day={day}" for day in days])
+
+    def _write(self, rows: DataFrame, by: list[str], leaves: list[str]) -> None:
+        with self._folder.staging() as staging:
+            rows.write.partitionBy(*by).mode("append").parquet(f"{self.path}/{staging}")
+            for leaf in leaves:
+                earlier = sum(bool(_PLAIN_FILE.fullmatch(name)) for name in self._folder.names(leaf))
+                for _ in range(earlier - len(self._staged_files(f"{staging}/{leaf}"))):
+                    rows.drop(*by).limit(0).write.mode("append").parquet(f"{self.path}/{staging}/{leaf}")
+                for number, name in enumerate(self._staged_files(f"{staging}/{leaf}")):
+                    self._folder.create(leaf)
+                    self._folder.put(name, f"{leaf}/rows-{number:05d}.parquet")
+        self._folder.touch(_FINISHED)
+
+    def _staged_files(self, leaf: str) -> list[str]:
+        return [f"{leaf}/{name}" for name in self._folder.names(leaf) if name.endswith(".parquet")]

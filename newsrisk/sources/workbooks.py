@@ -2,9 +2,10 @@
 
 A workbook cannot be split, so the unit of parallel work is the file, whose size the format bounds.
 
-A file's name says what it is: ``batch=17.at=1724630400000000.file=3.xlsx`` is upload 3, made at that microsecond,
-for batch 17. All three parts are optional. The time is otherwise the file's own. The batch is otherwise made of
-the digits in the name (``links 2024-10-01.xlsx``), and is 0 without any or for a file that is read on its own.
+A file's name says which batch it belongs to. ``batch=17.at=1724630400000000.file=3.xlsx`` is upload 3, made at that
+microsecond, for batch 17; time and upload are optional. Only such names can be newer uploads of one another. Any
+other name is a batch of its own, named after it without the word "links" or "truth": ``links asia.xlsx`` pairs with
+``truth asia.xlsx``, or with ``asia.xlsx`` in the folder of truth files. Spark does not list files of no bytes.
 """
 
 import posixpath
@@ -16,20 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, BinaryType
 
-from newsrisk.operators.groups import latest
 from newsrisk.schemas import LONG, POSITION, STRING, TIMESTAMP, struct_of
 from newsrisk.sources import xlsx
-from newsrisk.sources.folders import Folder, new_file
+from newsrisk.sources.folders import Folder, new_file, with_contents
 
 LINKS, TRUTH = "links", "truth"
 # The one column that is read from each kind of workbook.
 HEADERS = {LINKS: "Links", TRUTH: "Category"}
 
 OK, UNREADABLE, NO_COLUMN, MISSING = "ok", "unreadable", "no_column", "missing"
+# An older upload of its batch, and one of several files whose names give the same batch without saying so.
+SUPERSEDED, CLASH = "superseded", "clash"
 
 SHEET_KEY = ["batch_id", "kind"]
 UPLOAD_ORDER = ["uploaded_at", "file_id"]
 
+_FILE_COLUMNS = ["file_id", *SHEET_KEY, "file_name", "uploaded_at", "state"]
+_KIND_WORD = r"(?i)[ _.-]*(?<![a-z])(?:links|truth)(?![a-z])/?"
 _BINARY_FILE = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 _SHEET = struct_of(state=STRING, values=ArrayType(STRING))
 
@@ -50,13 +54,26 @@ def number_in_name(key: str) -> Column:
     return F.regexp_extract(_file_name(), rf"\b{key}=(-?\d+)", 1).try_cast("long").alias(key)
 
 
+def _batch_name(folder: str) -> Column:
+    """A file's path below ``folder``, without its ending, the word for its kind and any time or upload number."""
+    below = F.substring_index("path", f"/{posixpath.basename(posixpath.abspath(folder))}/", -1)
+    name = F.when(below == F.col("path"), _file_name()).otherwise(below)
+    bare = F.regexp_replace(F.regexp_replace(name, r"(?i)\.(?:xlsx\z|(?:at|file)=-?\d+)", ""), _KIND_WORD, "")
+    return F.btrim(bare, F.lit(" _.-/"))
+
+
 def workbook_files(reader: DataFrameReader | DataStreamReader, path: str, kind: str | None = None) -> DataFrame:
-    """The ``xlsx_files`` at a path as uploads. Without a ``kind``, the name of each file's folder gives it."""
-    is_in_folder = _file_name() != posixpath.basename(path)
-    digits = F.when(is_in_folder, F.regexp_replace(_file_name(), r"=-?\d+|\D", "").try_cast("long"))
+    """The ``xlsx_files`` at a path as uploads. Without a ``kind``, the name of each file's folder gives it.
+
+    ``batch_name`` is null if the name states a batch id. Otherwise the id is the name if that is a plain number, 0 if
+    it is empty, and else its hash.
+    """
+    stated, name = number_in_name("batch"), _batch_name(path)
+    number = F.when(name == "", 0).when(name.rlike(r"\A[1-9]\d{0,17}\z"), name.try_cast("long"))
     return xlsx_files(reader, path).select(
         F.coalesce(number_in_name("file"), F.xxhash64("path")).alias("file_id"),
-        F.coalesce(number_in_name("batch"), digits, F.lit(0)).alias("batch_id"),
+        F.coalesce(stated, number, F.shiftrightunsigned(F.xxhash64(F.lower(name)), 1)).alias("batch_id"),
+        F.when(stated.isNull(), name).alias("batch_name"),
         (F.lit(kind) if kind else F.element_at(F.split("path", "/"), -2)).alias("kind"),
         F.col("path").alias("file_name"),
         F.coalesce(F.timestamp_micros(number_in_name("at")), "modificationTime").alias("uploaded_at"),
@@ -64,6 +81,20 @@ def workbook_files(reader: DataFrameReader | DataStreamReader, path: str, kind:
     )
 
 
+def named_workbook_files(runs: DataFrame) -> DataFrame:
+    """The files that each row's ``links_path`` and ``truth_path`` name, as the uploads of its ``batch_id``."""
+    paths = F.create_map(*(part for kind in HEADERS for part in (F.lit(kind), F.col(f"{kind}_path"))))
+    named = runs.select("batch_id", F.explode(paths).alias("kind", "file_name")).where(F.col("file_name").isNotNull())
+    unknown = {"file_id": F.xxhash64("file_name"), "uploaded_at": F.lit(None).cast(TIMESTAMP)}
+    return with_contents(named, ".", "file_name").withColumns(unknown)
+
+
+def unpacked_name() -> Column:
+    """The relative path that ``unpack_uploads`` gives an upload."""
+    uploaded_at = F.unix_micros("uploaded_at")
+    return F.format_string("%s/batch=%s.at=%s.file=%s.xlsx", "kind", "batch_id", uploaded_at, "file_id")
+
+
 def unpack_uploads(uploads: DataFrame, path: str) -> None:
     """Write uploads kept in a table as files that ``workbook_files`` reads, into one sub-folder per kind."""
     folder = Folder(uploads.sparkSession, path)
@@ -79,14 +110,14 @@ def unpack_uploads(uploads: DataFrame, path: str) -> None:
                     stream.write(content or b"\0")
         yield from ()
 
-    uploaded_at = F.unix_micros("uploaded_at")
-    name = F.format_string("%s/batch=%s.at=%s.file=%s.xlsx", "kind", "batch_id", uploaded_at, "file_id")
-    files = uploads.where(F.col("kind").isin(*HEADERS)).select(name.alias("name"), "content")
+    files = uploads.where(F.col("kind").isin(*HEADERS)).select(unpacked_name().alias("name"), "content")
     files.mapInPandas(write, "name string").write.format("noop").mode("append").save()
 
 
-def _read_column(content: bytes, kind: str) -> tuple[str, list[str | None]]:
+def _read_column(content: bytes | None, kind: str) -> tuple[str, list[str | None]]:
     """A workbook's state and the cells below its header, down to the last row with a value in any column."""
+    if content is None:
+        return MISSING, []
     column, texts, last = None, {}, 1
     try:
         for number, cells in xlsx.sheet_rows(content):
@@ -108,11 +139,18 @@ def read_sheets(uploads: DataFrame) -> DataFrame:
     """Read each batch's newest upload per kind: its ``state``, and a row with ``row_idx`` and ``value`` per cell.
 
     ``row_idx`` is fixed here, before any filter, and blank rows keep theirs. A file without rows gives one row with
-    a null ``row_idx``, so that its state is not lost.
+    a null ``row_idx``, so that its state is not lost. If files clash, none of them gives rows.
     """
-    sheets = latest(uploads, SHEET_KEY, UPLOAD_ORDER).withColumn("sheet", _read_columns("content", "kind"))
-    cells = F.posexplode_outer("sheet.values").alias("row_idx", "value")
-    rows = sheets.select(*uploads.drop("content").columns, "sheet.state", cells)
+    details = [name for name in uploads.columns if name not in SHEET_KEY]
+    by_name = F.count("batch_name") > 0 if "batch_name" in details else F.lit(False)
+    newest = uploads.groupBy(*SHEET_KEY).agg(
+        F.max_by(F.struct(*details), F.struct(*UPLOAD_ORDER)).alias("upload"),
+        (by_name & (F.count("*") > 1)).alias("clash"),
+    )
+    sheets = newest.select(*SHEET_KEY, "clash", "upload.*").withColumn("sheet", _read_columns("content", "kind"))
+    state = F.when(F.col("clash"), CLASH).otherwise(F.col("sheet.state")).alias("state")
+    cells = F.posexplode_outer(F.when(~F.col("clash"), F.col("sheet.values"))).alias("row_idx", "value")
+    rows = sheets.select(*uploads.drop("content").columns, state, cells)
     return rows.withColumn("row_idx", F.col("row_idx").cast("long"))
 
 
@@ -127,13 +165,25 @@ def sheet_column(sheets: DataFrame, kind: str, name: str) -> DataFrame:
 
 
 def runnable_batches(sheets: DataFrame) -> DataFrame:
-    """The ``batch_id`` of every usable link workbook among ``read_sheets``, even one without rows."""
-    return sheets.where((F.col("kind") == LINKS) & (F.col("state") == OK)).select("batch_id").distinct()
+    """One row for every usable link workbook among ``read_sheets``, even one without rows."""
+    return _per_sheet(sheets).where((F.col("kind") == LINKS) & (F.col("state") == OK))
+
+
+def file_states(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Every one of ``uploads`` with what ``read_sheets`` made of it, so that no file goes unnoticed."""
+    read = _per_sheet(sheets).select(*SHEET_KEY, F.col("file_name").alias("read_name"), "state")
+    applies = (F.col("file_name") == F.col("read_name")) | (F.col("state") == CLASH)
+    listed = uploads.drop("content").join(read, SHEET_KEY)
+    return listed.withColumn("state", F.when(applies, F.col("state")).otherwise(SUPERSEDED)).select(*_FILE_COLUMNS)
+
+
+def unusable_files(files: DataFrame) -> DataFrame:
+    """The files among ``read_sheets`` or ``file_states`` that are damaged, lack their header or clash."""
+    return files.where(~F.col("state").isin(OK, SUPERSEDED)).select(*_FILE_COLUMNS)
 
 
-def unusable_files(sheets: DataFrame) -> DataFrame:
-    """The files among ``read_sheets`` that are damaged or lack their header, for quarantine."""
-    return sheets.where(F.col("state") != OK).select("file_id", *SHEET_KEY, "file_name", "uploaded_at", "state")
+def _per_sheet(sheets: DataFrame) -> DataFrame:
+    return sheets.where(F.col("row_idx").isNull() | (F.col("row_idx") == 0)).drop("row_idx", "value")
 
 
 def validate_batches(sheets: DataFrame) -> DataFrame:

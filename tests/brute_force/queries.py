@@ -186,6 +186,16 @@ class Expected:
     def evaluated_run_extended(self):
         return self._evaluated_run(EXTENDED)
 
+    def run_named_workbooks(self):
+        events = grouped(self.evaluated_run_extended(), lambda row: row["batch_id"])
+        for batch in self.validate_workbook_batches():
+            batch_id = batch["batch_id"]
+            given = [event["score"] for event in events[batch_id] if event["score"] is not None]
+            mean = (Decimal(sum(given)) / max(len(given), 1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            path = f"run {batch_id}/Final Output.xlsx" if batch["links_state"] == "ok" else None
+            counts = {"links": batch["link_count"], "events": len(events[batch_id]), "scored": len(given)}
+            yield {"batch_id": batch_id, "result_path": path, **counts, "accuracy_pct": float(mean)}
+
     def evaluated_run_offline(self):
         events = grouped(self.links_to_events_offline(), lambda row: row["batch_id"])
         for batch_id, links in grouped(self.rows("link_rows"), lambda row: row["batch_id"]).items():

@@ -13,7 +13,7 @@ from newsrisk.functions.selectors import EXTENDED
 from newsrisk.schemas import TABLES
 from tests.brute_force.markup import Document
 from tests.brute_force.text import clean
-from tests.helpers import arrow_table, at
+from tests.helpers import arrow_table, at, sha256
 from tests.made_up import call, package, page, response, workbook
 
 HOSTS = ["a.example", "b.example", "A.example"]
@@ -211,7 +211,7 @@ def odd_rows(seed: int) -> dict[str, list]:
     event_cells = [URLS[:20], CELLS, texts, LOCATIONS, LABELS, areas, CELLS]
     articles = [(n, pick(URLS), pick(HOSTS), draw.time(), *map(pick, (texts, texts, LABELS))) for n in range(-5, 70)]
     articles += [(100 + n, f"u{n}", "c.example", draw.time(), "T", f"{n}. Our\napp. Our app.", None) for n in range(3)]
-    return {
+    tables = {
         "workbook_files": draw.workbooks(),
         "link_rows": [(*position, pick(url_cells), draw.time()) for position in draw.positions(range(3))],
         "category_rows": [(*position, pick(LABELS)) for position in draw.positions(range(-3, 2))],
@@ -225,6 +225,11 @@ def odd_rows(seed: int) -> dict[str, list]:
         "impact_priors": PRIORS,
         "site_rules": SITE_RULES,
     }
+    chains = [*(label for _, kind, label, _ in LEXICON if kind == "chain"), "off the list"]
+    keys = [sha256("\n".join(cell or "" for cell in event[4:8])) for event in tables["past_events"]]
+    replies = [None, [], *([{"text": text}, {"text": "second"}] for text in (*CELLS, " Not affected.\n"))]
+    briefs = [(n, pick(chains), pick(keys), draw.time(), pick([None, None, "busy"]), pick(replies)) for n in range(900)]
+    return tables | {"brief_calls": draw.with_copies(briefs)}
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:

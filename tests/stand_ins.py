@@ -64,7 +64,7 @@ class Echo:
         return self.complete
 
     def complete(self, request: Request) -> Completion:
-        before, after = TEMPLATES[request.task].split("{input}")
+        before, after = TEMPLATES[request.task.partition(":")[0]].split("{input}")
         text = request.prompt.removeprefix(before).removesuffix(after)
         self.notes.add("ask", request.task, text)
         self.notes.add("sampling", *request.sampling)

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 
@@ -17,7 +17,6 @@ from newsrisk.plans.training import train_and_predict
 from newsrisk.queries import accuracy, articles, estimates, learning
 from newsrisk.queries.accuracy_sql import SCORE_EVENTS
 from newsrisk.queries.articles_sql import ROUTE_UNCERTAIN_ARTICLES
-from newsrisk.sources.tables import Table
 from tests.brute_force import text as plain
 from tests.brute_force.queries import grouped, monday, position, standard
 from tests.helpers import dicts, frame, run_sql, table, tuples
@@ -114,9 +113,10 @@ def test_sentence_ranks(spark, folder):
     assert not found
 
 
-def test_very_long_articles_are_ranked_without_a_matrix():
+@pytest.mark.parametrize("held_blocks", [0, 1, 9])
+def test_scores_do_not_depend_on_how_many_blocks_memory_holds(held_blocks):
     sentences = ["a b", "b a", "b c d", "", "", "e", "a d", "f", "f"]
-    assert centrality(sentences, max_matrix_side=2) == pytest.approx(plain.centrality(sentences))
+    assert centrality(sentences, 12, held_blocks) == pytest.approx(plain.centrality(sentences))
 
 
 def held_out_accuracy(predictions: list[tuple], labels: dict) -> float:
@@ -153,8 +153,8 @@ def test_training_uses_only_its_own_labels_and_saves_the_model(spark, tmp_path):
     classifier, examples = Classifier(["a", "b", "c"], default="none"), frame(spark, EXAMPLES, rows)
     predictions = train_and_predict(examples, ["id"], classifier, str(tmp_path))
     assert tuples(predictions, "id", "prediction") == list(enumerate("bbcbcb"))
-    assert tuples(Table(spark, f"{tmp_path}/accuracy").read()) == [("test", 2, 1, 50.0), ("train", 3, 3, 100.0)]
-    assert tuples(classifier.predict(examples, ["id"], Table(spark, f"{tmp_path}/model").read())) == tuples(predictions)
+    assert tuples(spark.read.parquet(f"{tmp_path}/accuracy")) == [("test", 2, 1, 50.0), ("train", 3, 3, 100.0)]
+    assert tuples(classifier.predict(examples, ["id"], spark.read.parquet(f"{tmp_path}/model"))) == tuples(predictions)
 
 
 def test_without_training_rows_the_default_is_predicted(spark, tmp_path):
@@ -172,6 +172,22 @@ def test_planted_themes_are_found(spark):
     assert themes.members.count() == 41
 
 
+def test_a_rare_theme_is_found_beside_thousands_of_surer_words(spark):
+    many = " said ".join(map("".join, product("bcdfghjklmnpq", repeat=3)))
+    subjects = [*[("Others", many)] * 2, ("Others", "museum gallery"), *[("Trade", "tariffs")] * 5]
+    rows = [(n, subjects[n % 8][0], f"Officials said {subjects[n % 8][1]}") for n in range(160)]
+    summary = discover_themes(frame(spark, "id int, category string, body string", rows), "id").summary
+    assert ("gallery, museum", 20) in tuples(summary, "terms", "articles")
+
+
+def test_names_and_another_language_make_no_theme(spark):
+    subjects = [("Others", "A museum said."), ("Others", "Le café reste fermé."), ("Others", "Orvyt Works said.")]
+    subjects += [("Trade", "Tariffs.")] * 5
+    rows = [(n, subjects[n % 8][0], f"Officials said. {subjects[n % 8][1]}") for n in range(160)]
+    summary = discover_themes(frame(spark, "id int, category string, body string", rows), "id").summary
+    assert tuples(summary, "terms", "articles") == [("", 40), ("museum", 20)]
+
+
 def test_themes_cover_all_other_articles(spark, folder):
     others = sum(row["category"] == "Others" for row in run_sql(ROUTE_UNCERTAIN_ARTICLES, folder))
     totals = learning.discover_other_topics(spark, folder).groupBy().sum("articles", "share")

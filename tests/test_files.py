@@ -1,16 +1,13 @@
 """Workbooks and CSV files. The damaged files and odd cell texts are made up for these tests."""
 
-from pathlib import Path
-
 import pytest
 
 from newsrisk.plans.publish import ingest_link_files
 from newsrisk.schemas import LINK_ROWS, PAST_EVENTS, RESULT_COLUMNS, SchemaError
 from newsrisk.sources import xlsx
 from newsrisk.sources.link_files import read_link_files, write_link_files
-from newsrisk.sources.result_workbooks import read_result_workbooks, write_result_workbooks
-from newsrisk.sources.tables import Table
-from newsrisk.sources.workbooks import LINKS, read_sheets, sheet_rows, unusable_files, workbook_files
+from newsrisk.sources.result_workbooks import manifest, numbered_targets, read_export, write_workbooks
+from newsrisk.sources.workbooks import LINKS, file_states, read_sheets, sheet_rows, unusable_files, workbook_files
 from tests.brute_force import sheets
 from tests.helpers import at, frame, tuples
 from tests.made_up import package, workbook
@@ -20,6 +17,10 @@ def events(spark, *rows: tuple[int, int, str]):
     return frame(spark, PAST_EVENTS, [dict(zip(("batch_id", "row_idx", "title"), row)) for row in rows])
 
 
+def export(rows, folder, batches=None, **options) -> None:
+    write_workbooks(rows, numbered_targets(rows if batches is None else batches), str(folder), **options)
+
+
 def test_every_kind_of_cell_gives_its_text():
     shared = "<si><t> a </t></si><si><r><rPr><b/></rPr><t>b</t></r><r><t>c</t></r><rPh><t>hint</t></rPh></si>"
     rows = (
@@ -35,11 +36,11 @@ def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
     header = '<row r="1"><c r="B1" t="str"><v>Links</v></c><c r="C1" t="str"><v>Links</v></c></row>'
     numbers = '<row r="2"><c r="B2"><v>5</v></c></row><row r="3"><c r="C3"><v>6</v></c></row>'
     files = {
-        "input.xlsx": workbook("Links", "a", None, "b", None),
+        "links.xlsx": workbook("Links", "a", None, "b", None),
         "links 7.xlsx": package(header + numbers),
         "links-8.xlsx": workbook("Links", "a")[:200],
         "links-9.xlsx": workbook("Links ", "a"),
-        "links 2024-10.at=5.xlsx": package(header + numbers + '<row r="2000000"/>'),
+        "10.at=5.xlsx": package(header + numbers + '<row r="2000000"/>'),
         "~$links 7.xlsx": b"lock",
         "notes.txt": b"text",
     }
@@ -49,32 +50,50 @@ def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
     rows = tuples(sheet_rows(found), "batch_id", "row_idx", "value")
     assert rows == [(0, 0, "a"), (0, 1, None), (0, 2, "b"), (7, 0, "5"), (7, 1, None)]
     unusable = tuples(unusable_files(found), "batch_id", "state")
-    assert unusable == [(8, "unreadable"), (9, "no_column"), (202410, "unreadable")]
-    assert tuples(workbook_files(spark.read, str(tmp_path / "links 7.xlsx")), "batch_id") == [(0,)]
+    assert unusable == [(8, "unreadable"), (9, "no_column"), (10, "unreadable")]
+    assert tuples(workbook_files(spark.read, str(tmp_path / "links 7.xlsx")), "batch_id") == [(7,)]
+
+
+def test_every_file_is_read_superseded_or_quarantined(spark, tmp_path):
+    states = dict.fromkeys(["asia", "europe", "africa", "links 2024-1-12", "links 2024-11-2", "old/asia", "07"], "ok")
+    states |= {"batch=1.at=9": "ok", "batch=1.at=5": "superseded", "links 7": "clash", "links-7": "clash"}
+    (tmp_path / "old").mkdir()
+    for name in states:
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook("Links", name))
+    uploads = workbook_files(spark.read, str(tmp_path), LINKS)
+    found = read_sheets(uploads)
+    assert tuples(sheet_rows(found), "value") == sorted((name,) for name, state in states.items() if state == "ok")
+    listed = file_states(uploads, found)
+    by_path = {f"file:{tmp_path}/{name}.xlsx": state for name, state in states.items()}
+    assert dict(tuples(listed, "file_name", "state")) == by_path
+    assert tuples(unusable_files(listed), "batch_id", "state") == [(7, "clash")] * 2
 
 
 def test_a_result_workbook_as_another_reader_sees_it(spark, tmp_path):
-    rows = events(spark, (1, 20_000, "=1+1"), (1, 3, " <a&b>\r\n"))
-    folder = write_result_workbooks(rows, str(tmp_path / "my results"))
-    (path,) = Path(folder).glob("*.xlsx")
+    export(events(spark, (1, 20_000, "=1+1"), (1, 3, " <a&b>\r\n")), tmp_path / "100% my results")
+    (path,) = tmp_path.glob("100% my results/*.xlsx")
     header = {(1, letter): name for letter, name in zip("ABCDEFG", RESULT_COLUMNS)}
     assert sheets.cells(path.read_bytes()) == header | {(2, "B"): " <a&b>\r\n", (3, "B"): "=1+1"}
 
 
 def test_long_batches_and_cells_respect_the_formats_limits(spark, tmp_path):
     rows = events(spark, *((1, 7_000 * n, str(n)) for n in range(5)), (2, 0, "\0" + "é" * 40_000))
-    folder = write_result_workbooks(rows, str(tmp_path), rows_per_sheet=3)
-    assert [max(sheets.cells(path.read_bytes()))[0] for path in sorted(Path(folder).glob("*.xlsx"))] == [3, 3, 2, 2]
-    read_back = tuples(read_result_workbooks(spark, str(tmp_path)), "batch_id", "position", "title")
+    export(rows, tmp_path, rows_per_sheet=3)
+    lengths = {path.stem: max(sheets.cells(path.read_bytes()))[0] for path in tmp_path.glob("*.xlsx")}
+    assert lengths == {"batch=1": 3, "batch=1.first=2": 3, "batch=1.first=4": 2, "batch=2": 2}
+    read_back = tuples(read_export(spark, str(tmp_path)), "batch_id", "position", "title")
     assert read_back == [*((1, n, str(n)) for n in range(5)), (2, 0, "é" * 32_767)]
 
 
-def test_a_second_export_has_no_stale_files(spark, tmp_path):
-    write_result_workbooks(events(spark, (1, 0, "old"), (2, 0, "old")), str(tmp_path))
-    batches = spark.range(2, 4).toDF("batch_id")
-    folder = write_result_workbooks(events(spark, (2, 0, "new")), str(tmp_path), batches)
-    assert sorted(path.name for path in Path(folder).glob("*.xlsx")) == ["batch=2.first=0.xlsx", "batch=3.first=0.xlsx"]
-    assert tuples(read_result_workbooks(spark, str(tmp_path)), "batch_id", "title") == [(2, "new")]
+def test_a_second_export_replaces_its_files_and_lists_those_left_over(spark, tmp_path):
+    (tmp_path / "mine.xlsx").write_bytes(b"someone else's")
+    export(events(spark, (1, 0, "old"), (2, 0, "old")), tmp_path)
+    export(events(spark, (2, 0, "new")), tmp_path, spark.range(2, 4).toDF("batch_id"))
+    assert sorted(path.stem for path in tmp_path.rglob("*.xlsx")) == ["batch=1", "batch=2", "batch=3", "mine"]
+    listed = tuples(manifest(spark, str(tmp_path)).read(), "path", "current")
+    assert listed == [("batch=1.xlsx", False), ("batch=2.xlsx", True), ("batch=3.xlsx", True)]
+    assert tuples(read_export(spark, str(tmp_path)), "batch_id", "title") == [(2, "new")]
+    assert (tmp_path / "mine.xlsx").read_bytes() == b"someone else's"
 
 
 def test_csv_files_keep_any_text(spark, tmp_path):
@@ -91,8 +110,8 @@ def test_csv_files_from_a_spreadsheet_program(spark, tmp_path):
     (tmp_path / "links.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     table, quarantine = str(tmp_path / "links"), str(tmp_path / "quarantine")
     ingest_link_files(spark, str(tmp_path / "links.csv"), table, quarantine)
-    assert tuples(Table(spark, table).read()) == [(1, 0, "http://A.example/", at(), "a.example", None)]
-    assert tuples(Table(spark, quarantine).read()) == [(1, 1, "a", at(), None, "malformed")]
+    assert tuples(spark.read.parquet(table)) == [(1, 0, "http://A.example/", at(), "a.example", None)]
+    assert tuples(spark.read.parquet(quarantine)) == [(1, 1, "a", at(), None, "malformed")]
 
 
 def test_a_missing_csv_column_is_named(spark, tmp_path):

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
+from newsrisk.operators.completion import RecordedModel
+from newsrisk.operators.extract import PageReader
+from newsrisk.operators.fetch import RecordedCrawl, distinct_urls, link_outcomes
+from newsrisk.plans.enrichers import ModelEnricher
+from newsrisk.plans.work import WorkFolder
 from newsrisk.queries.catalog import all_queries
-from tests.helpers import plan_of
+from newsrisk.sources.tables import read_table, read_tables
+from tests.helpers import frame, plan_of
 
 QUERIES = all_queries()
 
@@ -46,6 +52,30 @@ def test_tries_are_ranked_without_their_pages(plan):
     assert sorted("html" in columns for columns in scans) == [False, True]
 
 
+def test_a_replay_parses_pages_before_any_shuffle(spark, data_dir, plan):
+    links, log = read_tables(spark, data_dir, "link_rows", "fetch_log")
+    pages = RecordedCrawl(log).articles(distinct_urls(links), PageReader())
+    for text in (plan("run_metrics"), plan_of(link_outcomes(links, RecordedCrawl(log))), plan_of(pages)):
+        above_python, below_python = text.split("ArrowEvalPython")
+        assert "html" not in above_python
+        assert "Exchange" not in below_python.split("FileScan", 1)[0]
+    assert "raw_body" not in plan("run_metrics").split("ArrowEvalPython")[0].rpartition("Exchange")[0]
+
+
+def test_each_model_stage_reads_only_the_calls_of_its_tasks(spark, data_dir, no_broadcast):
+    plans = []
+
+    class Watched(WorkFolder):
+        def keep(self, stage, build):
+            plans.append(plan_of(build()))
+            return super().keep(stage, build)
+
+    articles = frame(spark, "url string, body string, elapsed_s double", [("u", "text", 0.0)])
+    ModelEnricher(RecordedModel(read_table(spark, data_dir, "model_calls"))).enrich(articles, Watched(spark))
+    pushed = [re.search(r"(?:In|EqualTo)\(task, ?\[?([\w,]+)", text)[1] for text in plans]
+    assert pushed == ["location,summary", "category", "impact"]
+
+
 @pytest.mark.parametrize("name", ["knock_on_events", "disruption_episodes", "fetch_with_retry", "truth_shift_check"])
 def test_growing_tables_are_neither_broadcast_nor_paired_up(plan, name):
     assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan(name))

@@ -12,10 +12,11 @@ from newsrisk.plans.enrichers import ModelEnricher
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.queries.runs import recorded_job
-from newsrisk.schemas import LINKS, RESULT_COLUMNS, SchemaError
-from newsrisk.sources.result_workbooks import read_result_workbooks
+from newsrisk.schemas import LINKS, RESULT_COLUMNS, SITE_RULES, SchemaError
+from newsrisk.sources.result_workbooks import read_export
+from tests.brute_force import sheets
 from tests.brute_force.text import NO_REASON
-from tests.helpers import frame, tuples
+from tests.helpers import at, frame, sha256, tuples
 from tests.made_up import calls_for, page, response, workbook
 from tests.odd_tables import write_tables
 from tests.stand_ins import Echo, Sites
@@ -26,6 +27,8 @@ SCRIPTS = {
     "no body": [(200, page("Title"))],
     "no reply": [(200, page("Title", "refused"))],
 }
+REDESIGNED = "<h1>D</h1><section>one</section>"
+RULES = [(1, "a.example", "body", 1, "section", [])]
 
 
 def live_job(notes) -> LinkJob:
@@ -45,7 +48,19 @@ def recorded(tmp_path) -> str:
     log += [response(20 + n, "gone", status) for n, status in enumerate((404, 404, 404, None))]
     calls = calls_for(0, "one") + calls_for(10, "three", "Labour")
     lexicon = [("two", "category", "Trade", 1), ("wheat", "chain", "Food", 1)]
-    return write_tables(tmp_path, {"fetch_log": log, "model_calls": calls, "lexicon": lexicon})
+    log += [response(30, "redesigned", html=REDESIGNED)]
+    briefs = [(1, "Food", sha256("A\nIn short: one\nGermany\nTrade"), at(), None, [{"text": " Mills wait."}])]
+    tables = {"fetch_log": log, "model_calls": calls, "lexicon": lexicon, "site_rules": RULES, "brief_calls": briefs}
+    return write_tables(tmp_path, tables)
+
+
+def titles_in(path: Path) -> list[str]:
+    return sheets.column(path.read_bytes(), "title")[1]
+
+
+def replayed(recorded: str, output: Path) -> list[str]:
+    logs = ["--fetch-log", f"{recorded}/fetch_log.parquet", "--model-calls", f"{recorded}/model_calls.parquet"]
+    return [*logs, "--output", str(output)]
 
 
 def test_a_run_in_several_sittings_repeats_no_request(spark, notes, tmp_path):
@@ -83,6 +98,15 @@ def test_a_lost_worker_costs_requests_but_no_rows(spark, notes, tmp_path):
     assert tuples(output.rejects.read(), "row_idx") == [(2,), (3,)]
 
 
+def test_site_rules_end_the_tries_of_a_live_run(spark, notes):
+    urls = ["https://a.example/1", "https://b.example/1"]
+    crawl = LiveCrawl(Sites(notes, dict.fromkeys(urls, [(200, REDESIGNED)])))
+    job = replace(live_job(notes), crawl=crawl, site_rules=frame(spark, SITE_RULES, RULES))
+    pages = job.pages(frame(spark, "url string", [(url,) for url in urls]), WorkFolder(spark))
+    assert tuples(pages, "attempts", "body", "reject_reason") == [(1, "one", None), (3, None, "no_body")]
+    assert len(notes.of("get")) == 4
+
+
 def test_input_columns_are_checked_before_any_work(spark, notes, tmp_path):
     with pytest.raises(SchemaError, match="row_idx"):
         live_job(notes).run(frame(spark, "batch_id long, url string", [(1, "good")]), str(tmp_path / "output"))
@@ -96,8 +120,9 @@ def test_a_retry_moves_recovered_links_once(spark, recorded, tmp_path):
     for work in (first_work, first_work, WorkFolder(spark)):
         recorded_job(spark, recorded, used_tries=3).retry_rejects(output, work)
         assert tuples(output.events.read(), "row_idx", "category") == [(0, "Labour"), (1, "Trade")]
-        rejects = tuples(output.rejects.read(), "row_idx", "reject_reason")
-        assert rejects == [(2, "model_error"), (3, "fetch_error"), (4, "bad_status")]
+        assert tuples(spark.read.parquet(f"{output.path}/events"), "attempts", "elapsed_s") == [(1, 2.0), (4, 5.0)]
+        rejects = tuples(spark.read.parquet(f"{output.path}/rejects"), "row_idx", "reject_reason", "attempts")
+        assert rejects == [(2, "model_error", 1), (3, "fetch_error", 4), (4, "bad_status", 1)]
 
 
 def test_command_line_run(spark, recorded, tmp_path, capsys):
@@ -105,10 +130,10 @@ def test_command_line_run(spark, recorded, tmp_path, capsys):
     truth = workbook("Category", "Labour", "TRADE", "Trade", "Others", "Labour", "Trade")
     (tmp_path / "links").mkdir()
     (tmp_path / "links" / "news.xlsx").write_bytes(links)
-    (tmp_path / "links" / "broken 2.xlsx").write_bytes(b"made up, and not a workbook")
-    (tmp_path / "my labels.xlsx").write_bytes(truth)
+    (tmp_path / "links" / "links 2.xlsx").write_bytes(b"made up, and not a workbook")
+    (tmp_path / "truth news.xlsx").write_bytes(truth)
     output = RunOutput(spark, str(tmp_path / "output"))
-    command = ["run", "--links", f"{tmp_path}/links", "--truth", f"{tmp_path}/my labels.xlsx", "--output", output.path]
+    command = ["run", "--links", f"{tmp_path}/links", "--truth", f"{tmp_path}/truth news.xlsx", "--output", output.path]
     command += ["--fetch-log", f"{recorded}/fetch_log.parquet"]
 
     assert main([*command, "--model-calls", f"{recorded}/model_calls.parquet"]) == 0
@@ -118,8 +143,46 @@ def test_command_line_run(spark, recorded, tmp_path, capsys):
     assert tuples(output.table("quarantine").read(), "batch_id", "state") == [(2, "unreadable")]
 
     assert main([*command, "--dictionaries", recorded, "--profile", "base"]) == 0
-    exported = tuples(read_result_workbooks(spark, f"{output.path}/workbooks"), "position", "content", "category")
+    exported = tuples(read_export(spark, output.path), "position", "content", "category")
     assert exported == [(n, "two", "Trade") if n == 3 else (n, "one", "Others") for n in range(5)]
+    assert [path.name for path in Path(output.path).rglob("*.xlsx")] == ["news.xlsx"]
+
+
+def test_a_named_result_is_kept_whole_by_a_retry_and_can_be_briefed(spark, recorded, tmp_path, capsys):
+    (tmp_path / "week 1.xlsx").write_bytes(workbook("Links", "late", "good"))
+    (tmp_path / "my labels 2.xlsx").write_bytes(workbook("Category", "Trade", "Trade"))
+    job, result = replayed(recorded, tmp_path / "output"), tmp_path / "desk" / "Final Output.xlsx"
+    files = ["--links", f"{tmp_path}/week 1.xlsx", "--truth", f"{tmp_path}/my labels 2.xlsx", "--result", str(result)]
+    assert main(["run", *job, *files]) == 0
+    assert "1 scored, category accuracy 100.00%" in capsys.readouterr().out
+    assert titles_in(result) == ["A"]
+
+    assert main(["retry", *job, "--used-tries", "3"]) == 0
+    assert "2 scored, category accuracy 50.00%" in capsys.readouterr().out
+    assert titles_in(result) == ["C", "A"]
+
+    command = ["briefs", *job[-2:], "--brief-calls", f"{recorded}/brief_calls.parquet"]
+    command += ["--lexicon", f"{recorded}/lexicon.parquet", "--workbook"]
+    assert main([*command, str(result), f"{tmp_path}/briefs.xlsx"]) == 0
+    assert sheets.column((tmp_path / "briefs.xlsx").read_bytes(), "brief") == ("ok", [None, "Mills wait."])
+    assert main([*command, f"{tmp_path}/week 1.xlsx", f"{tmp_path}/none.xlsx"]) == 0
+    assert "1 input workbooks could not be used" in capsys.readouterr().out
+    assert not (tmp_path / "none.xlsx").exists()
+
+
+def test_command_line_list_of_runs_with_site_rules(spark, recorded, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook("Links", "redesigned"))
+    lines = ["batch_id,links_path,truth_path,result_path", f"1,{tmp_path}/a.xlsx,,one.xlsx", "2,absent.xlsx,,two.xlsx"]
+    (tmp_path / "runs.csv").write_text("\n".join(lines))
+    command = ["run-list", *replayed(recorded, tmp_path / "output"), "--runs", f"{tmp_path}/runs.csv"]
+    assert main([*command, "--site-rules", f"{recorded}/site_rules.parquet"]) == 0
+    assert titles_in(tmp_path / "output" / "one.xlsx") == ["D"]
+    report = tuples(spark.read.parquet(f"{tmp_path}/output/runs"))
+    assert report == [(1, "one.xlsx", 1, 1, 0, 0.0), (2, None, 0, 0, 0, 0.0)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/output/quarantine"), "batch_id", "state") == [(2, "missing")]
+
+    (tmp_path / "runs.csv").write_text("\n".join(lines).replace("two.xlsx", "one.xlsx"))
+    assert main(command) == 1
 
 
 def test_command_line_table_run_retry_and_briefs(spark, recorded, tmp_path, capsys, caplog):
@@ -141,7 +204,13 @@ def test_command_line_queries(spark, recorded, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "host_fetch_health: Per site" in capsys.readouterr().out
     assert main(["query", "host_fetch_health", "--data", recorded, "--output", str(tmp_path / "health")]) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "health")), "urls", "first_try", "lost") == [(5, 2, 3)]
+    assert tuples(spark.read.parquet(str(tmp_path / "health")), "urls", "first_try", "lost") == [(6, 3, 3)]
+
+
+def test_command_line_queries_keep_all_that_they_write(spark, odd_dir, tmp_path):
+    assert main(["query", "write_result_workbooks", "--data", odd_dir, "--output", str(tmp_path)]) == 0
+    batches = tuples(spark.read.parquet(f"{tmp_path}/result").select("batch_id").distinct())
+    assert {path.name for path in tmp_path.glob("*.xlsx")} == {f"batch={batch_id}.xlsx" for (batch_id,) in batches}
 
 
 def test_command_line_reports_a_wrong_table(spark, recorded, tmp_path, capsys):
