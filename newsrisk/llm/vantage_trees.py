@@ -12,6 +12,7 @@ that band's tree needs an overlap of only one bit to keep the pair together.
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,8 @@ _MIN_SAVING = 0.1
 # A shard is cut into tiles once it has this many times the intended size.
 _TILE_SHARDS = 2
 _BLOCK_CELLS = 2**20
+# A descent costs time per node, so several Arrow batches go down a tree together.
+_BATCHES_AT_ONCE = 25
 
 
 class Bound(NamedTuple):
@@ -163,13 +166,13 @@ def _deal(fingerprints: DataFrame, trees: list[Tree]) -> DataFrame:
     forest = fingerprints.sparkSession.sparkContext.broadcast(trees)
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # At eight bytes a row a whole partition is small, and taking it at once visits each node only once.
-        points = np.concatenate([np.empty(0, np.uint64), *map(_points, batches)])
-        for band, tree in enumerate(forest.value if len(points) else []):
-            nodes, members = zip(*leaves(tree, points))
-            shards = np.repeat([hash(node) for node in nodes], [len(part) for part in members])
-            columns = [np.full(len(shards), band, np.int32), shards, np.concatenate(members).view(np.int64)]
-            yield pa.record_batch(columns, names=["band", "shard", "fingerprint"])
+        for several in batched(filter(len, batches), _BATCHES_AT_ONCE):
+            points = np.concatenate([_points(batch) for batch in several])
+            for band, tree in enumerate(forest.value):
+                nodes, members = zip(*leaves(tree, points))
+                shards = np.repeat([hash(node) for node in nodes], [len(part) for part in members])
+                columns = [np.full(len(shards), band, np.int32), shards, np.concatenate(members).view(np.int64)]
+                yield pa.record_batch(columns, names=["band", "shard", "fingerprint"])
 
     return fingerprints.select("fingerprint").mapInArrow(descend, "band int, shard long, fingerprint long")
 
