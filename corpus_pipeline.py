@@ -3,6 +3,8 @@
 Every stage is written as Parquet below ``spark.checkpoint.dir`` and read back as the next one's documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from newsrisk.llm.mixing import mix_sources, rotating_weights
 from newsrisk.llm.quality import drop_low_quality
 from newsrisk.llm.queries import SOURCE_WEIGHTS, read_documents, sequence_layout
 from newsrisk.llm.simhash import drop_near_copies
+from newsrisk.session import build_session
 from newsrisk.sources.folders import materialize
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _as_documents(rewritten: DataFrame) -> DataFrame:
     return rewritten.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+
+
+def main() -> None:
+    """Pack the documents of a data folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the table of packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
