@@ -86,14 +86,12 @@ def _text_bytes(batch: pa.RecordBatch) -> pa.Array:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch],
-    max_bytes: int = 2**20,
-    row_bytes: Callable[[pa.RecordBatch], pa.Array] = _text_bytes,
+    batches: Iterable[pa.RecordBatch], max_size: int = 2**20, size: Callable[[pa.RecordBatch], pa.Array] = _text_bytes
 ) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds ``max_bytes`` of text at most, plus one document."""
+    """Cut Arrow batches so that each holds ``max_size`` at most, plus one row. By default, bytes of text count."""
     for batch in batches:
-        sizes = row_bytes(batch).to_numpy().astype(np.int64)
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
+        sizes = size(batch).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
 

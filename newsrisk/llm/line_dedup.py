@@ -2,28 +2,32 @@
 
 1. Each text is reduced to its outline: the hash and length of every line.
 2. A rare line pairs each of its later holders with its first holder, so there are never more pairs than lines.
-3. Patience diff aligns the two outlines of each pair.
+3. The shorter outline of each pair travels to the longer one, and patience diff aligns the two.
 4. Aligned blocks that are too long to be chance are deleted from the later document.
 
 Only the last step touches the texts again.
 """
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from newsrisk.llm.corpus import IDENTITY, SPACE_CHARACTERS, bind, digest, join_by_identity
-from newsrisk.operators.groups import lookup
+from newsrisk.llm.corpus import IDENTITY, SPACE_CHARACTERS, bind, digest, extended, join_by_identity, slices
+from newsrisk.operators.groups import lookup, task_count
 from newsrisk.sources.folders import materialize
 
 MIN_BLOCK_CHARS = 40
 MAX_RARE_HOLDERS = 100
 
+_SALTS_PER_TASK = 4
+_LINES_PER_BATCH, _PAIRS_PER_BATCH = 100_000, 1_000
+
 Match = tuple[int, int]
 
 
@@ -34,7 +38,8 @@ def dedup_lines(
 
     Lines end at a line feed and compare without their outer white space. A block is a run of lines that follow one
     another in both documents, blank lines aside, and it goes if they hold ``min_block_chars`` characters. The
-    document with the smaller ``doc_id`` is the earlier one, so the first holder of a line always keeps it.
+    document with the smaller ``doc_id`` is the earlier one, so the first holder of a line always keeps it. An
+    alignment keeps the order of both documents, so of two blocks that have changed places only one goes.
 
     Every row stays. A null, empty or blank text is unchanged, one whose lines all go becomes empty, and a text of any
     length is aligned whole. Rows with the same id are not earlier than one another, so repeated rows get the same
@@ -68,57 +73,72 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare_holders: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``earlier_id`` that are worth aligning.
+    """The pairs of ``doc_id`` and ``earlier_id`` that are worth aligning, and which of them is the ``longer_id``.
 
     One shared line with at most ``max_rare_holders`` holders is enough. Commoner lines, such as menu items, are no
     sign of copying alone. They make a pair once they are long enough together to be a block, so a passage is found
     however many documents hold it.
     """
-    held = (
-        outlines.select("doc_id", F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length"))
-        .where(F.col("length") > 0)
-        .groupBy("doc_id", "hash")
-        .agg(F.sum("length").alias("chars"))
-    )
-    shared = (
-        outlines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
-        .groupBy("hash")
-        .agg(F.min("doc_id").alias("earlier_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
+    lines = outlines.select(
+        "doc_id", F.size("hashes").alias("size"), F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length")
+    ).where(F.col("length") > 0)
+    held = materialize(lines.groupBy("doc_id", "size", "hash").agg(F.sum("length").alias("chars")), "held-lines")
+    first_holder = F.min("doc_id").alias("earlier_id"), F.min_by("size", "doc_id").alias("earlier_size")
+    shared = held.groupBy("hash").agg(*first_holder, F.count("*").alias("holders")).where(F.col("holders") > 1)
+    longer_id = F.when(F.max("size") > F.max("earlier_size"), F.col("doc_id")).otherwise(F.col("earlier_id"))
     return (
         lookup(held, shared, ["hash"], ["doc_id"], "inner")
         .where(F.col("earlier_id") < F.col("doc_id"))
         .groupBy("doc_id", "earlier_id")
-        .agg(F.min("holders").alias("holders"), F.sum("chars").alias("chars"))
+        .agg(longer_id.alias("longer_id"), F.min("holders").alias("holders"), F.sum("chars").alias("chars"))
         .where((F.col("holders") <= max_rare_holders) | (F.col("chars") >= min_block_chars))
-        .select("doc_id", "earlier_id")
+        .drop("holders", "chars")
     )
 
 
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Per later document, the sorted numbers of the lines in its blocks, over all its partners."""
-    not_blank = F.array_remove("hashes", F.xxhash64(F.lit("")))
-    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), not_blank.alias("earlier_hashes"))
-    both = lookup(pairs, earlier, ["earlier_id"], ["doc_id"], "inner").join(outlines, "doc_id")
+    """Per later document, the sorted numbers of the lines in its blocks, over all its partners.
+
+    A pair costs about as much as its shorter document. The partners of the longer one are salted into groups, and it
+    is sent and indexed once for each group.
+    """
+    shorter_id = F.when(F.col("doc_id") == F.col("longer_id"), F.col("earlier_id")).otherwise(F.col("doc_id"))
+    salt = F.pmod(F.xxhash64(shorter_id), F.lit(_SALTS_PER_TASK * task_count(pairs))).alias("salt")
+    members = pairs.select("longer_id", salt, F.explode(F.array("doc_id", "earlier_id")).alias("doc_id")).distinct()
+    groups = (
+        lookup(materialize(members, "alignment-groups"), outlines, ["doc_id"], ["longer_id", "salt"], "inner")
+        .repartition("longer_id", "salt")
+        .sortWithinPartitions("longer_id", "salt", F.col("doc_id") != F.col("longer_id"))
+    )
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [
-                block_lines(*(cell.values.to_numpy().tolist() for cell in pair), min_block_chars)
-                for pair in zip(batch["earlier_hashes"], batch["hashes"], batch["lengths"])
-            ]
-            yield batch.select(IDENTITY).append_column("lines", pa.array(lines, pa.list_(pa.int32())))
-
-    schema = outlines.select(*IDENTITY, F.lit(None).cast("array<int>").alias("lines")).schema
+        parts = slices(batches, _LINES_PER_BATCH, lambda batch: batch["hashes"].value_lengths())
+        rows = (row for part in parts for row in part.to_pylist())
+        for results in batched(_align_groups(rows, min_block_chars), _PAIRS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+
+    schema = extended(outlines.select(*IDENTITY), "lines array<int>")
+    row_type = to_arrow_type(schema)
     return (
-        both.mapInArrow(align, schema)
+        groups.mapInArrow(align, schema)
         .select(*IDENTITY, F.explode("lines").alias("line"))
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set("line")).alias("deleted_lines"))
     )
 
 
+def _align_groups(rows: Iterable[dict], min_block_chars: int) -> Iterator[tuple]:
+    """Each group starts with the longer document, which has several outlines if rows share its id."""
+    for (longer_id, _), group in groupby(rows, lambda row: (row["longer_id"], row["salt"])):
+        longer = []
+        for outline in (Outline(row["doc_id"], row["digest"], row["hashes"], row["lengths"]) for row in group):
+            if outline.doc_id == longer_id:
+                longer.append(outline)
+                continue
+            for earlier, later in (sorted((outline, other), key=lambda one: one.doc_id) for other in longer):
+                yield later.doc_id, later.digest, block_lines(earlier, later, min_block_chars)
+
+
 def _without_lines(text: Column, deleted: Column) -> Column:
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
@@ -127,14 +147,33 @@ def _without_lines(text: Column, deleted: Column) -> Column:
     return bind(F.split(text, "\n"), rejoined)
 
 
-def block_lines(earlier: Sequence, later: Sequence, lengths: Sequence[int], min_block_chars: int) -> list[int]:
+class Outline:
+    """The lines of a document that aren't blank. A line's place counts only those, and its number counts all."""
+
+    def __init__(self, doc_id: int, text_digest: int, hashes: Sequence[int], lengths: Sequence[int]):
+        self.doc_id, self.digest, self.lengths = doc_id, text_digest, lengths
+        self.numbers = [number for number, length in enumerate(lengths) if length]
+        self.places: dict[int, list[int]] = defaultdict(list)
+        for place, number in enumerate(self.numbers):
+            self.places[hashes[number]].append(place)
+
+    def excerpt(self, wanted: set[int]) -> tuple[list[int], list]:
+        """The places and hashes of the wanted lines, with one item that equals nothing for each run of other lines."""
+        items = {place: line_hash for line_hash in wanted for place in self.places[line_hash]}
+        run_starts = {0, *(place + 1 for place in items)} - {*items, len(self.numbers)}
+        places = sorted([*items, *run_starts])
+        return places, [items.get(place, object()) for place in places]
+
+
+def block_lines(earlier: Outline, later: Outline, min_block_chars: int) -> list[int]:
     """The numbers of the lines of ``later`` in long enough common blocks, with the blank lines inside them."""
-    numbers = [number for number, length in enumerate(lengths) if length]
-    matches = patience_diff(earlier, [later[number] for number in numbers])
+    common = earlier.places.keys() & later.places.keys()
+    (earlier_places, left), (later_places, right) = earlier.excerpt(common), later.excerpt(common)
+    matches = [(earlier_places[i], later_places[j]) for i, j in patience_diff(left, right)]
     found = []
     for _, block in groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-        lines = [numbers[position] for _, (_, position) in block]
-        if sum(lengths[line] for line in lines) >= min_block_chars:
+        lines = [later.numbers[place] for _, (_, place) in block]
+        if sum(later.lengths[line] for line in lines) >= min_block_chars:
             found.extend(range(lines[0], lines[-1] + 1))
     return found
 

@@ -58,6 +58,12 @@ def test_a_passage_goes_however_many_documents_hold_it(spark, no_broadcast):
     assert deduplicated(spark, texts, max_rare_holders=5) == [texts[0], *(text[:2] for text in texts[1:])]
 
 
+def test_long_documents_with_many_partners_on_either_side(spark):
+    lines = [prose(seed, 12) for seed in range(3_000)]
+    texts = [lines[:2_000], *([line] for line in lines[1_000:]), ["own", *reversed(lines[2_000:])]]
+    assert deduplicated(spark, texts) == [texts[0], *[[""]] * 1_000, *texts[1_001:-1], ["own"]]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     result = dedup_lines(odd_docs)
     copy_emptied = [*ODD_ROWS[:-1], (2**63 - 1, "", None, "b")]
