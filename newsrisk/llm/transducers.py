@@ -29,9 +29,7 @@ _NUMBER = re.compile(
 _LETTER_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
 _DIGITS_AND_LOOKALIKES = re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b")
 _DIGIT_BESIDE_LOOKALIKE = re.compile(r"[0-9](?:[OoIl]|(?<=[OoIl].))")
-_SIGN = re.compile(
-    r" ?[\[({<] ?(at|dot|[@.]) ?[\])}>] ?| (at|dot|[@.]) |_(at|dot)_|-(at|dot)-", re.ASCII | re.IGNORECASE
-)
+_SIGN = re.compile(r" ?[\[({<] ?(at|dot|[@.]) ?[\])}>] ?| (at|dot|[@.]) |_(at|dot)_", re.ASCII | re.IGNORECASE)
 _DISGUISED_DOMAIN = re.compile(r"[a-z0-9.-]++(?: ?[\[({<] ?(?:dot|\.)|[ _]dot[ _]| \. )", re.ASCII | re.IGNORECASE)
 _PLAIN_DOMAIN = re.compile(r"[A-Za-z0-9-]++\.[A-Za-z0-9]")
 _MAILBOX_CUE = re.compile(r"(?:[a-z][._]?[0-9]+|[a-z0-9][._][a-z0-9]+|mail\W{1,3}\w+)\Z", re.ASCII | re.IGNORECASE)
