@@ -6,6 +6,8 @@ document is compared with them by Jensen-Shannon distance. Everything here is a
 """
 
 import math
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +35,9 @@ MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:、。，", "!?¡¿", r"'\"\p{
 CLASS_COUNT = len(MARKED_CLASSES) + 3
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Java tests a class of single ASCII characters with one lookup, and ranges or properties one after the other.
+_PLAIN_ASCII = f"[ {string.ascii_lowercase}]+"
+_PLAIN = r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _REFERENCES = "array<struct<lang string, words array<string>, word_shares array<double>, class_shares array<double>>>"
 
 
@@ -50,7 +54,9 @@ class QualityRules:
     min_words_for_words: int = 80
     # Each limit is widened by this many times the divergence that chance gives a text of so many words.
     chance_allowance: float = 1.5
+    # The word histogram is over function words: the most used of those with at most so many characters.
     common_words: int = 20
+    common_word_chars: int = 5
     min_reference_texts: int = 10
 
 
@@ -58,8 +64,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """One row per row of ``docs`` (``doc_id``, ``text``, ``lang``), with its counts, distances and verdict.
 
     ``base_failed`` marks too few words, or too many in three-word windows that occur twice. Any other document is
-    ``kept`` unless a histogram is too far from that of ``reference_lang``, the language that is nearest in its
-    common words. ``reject_reason`` names the first rule broken.
+    ``kept`` unless a histogram is too far from that of ``reference_lang``, the language of whose common words
+    it uses the most. ``reject_reason`` names the first rule broken.
 
     A null text is empty, has counts of 0 and fails the base rules; a long text is counted whole. ``lang`` only sorts
     texts into references, so a wrong or null one does no harm. A language with too few texts gets no reference, and
@@ -68,13 +74,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     other columns are ignored, and an empty table gives an empty table.
     """
     texts = docs.select("doc_id", digest(), _language().alias("lang"), whole_text().alias("text"))
-    word_lists = materialize(_common_words(texts, rules.common_words), "common-words")
+    word_lists = materialize(_common_words(texts, rules), "common-words")
     vocabulary = sorted({word for language in per_language(word_lists) for word in language["words"]})
     measures = materialize(_measure(texts, vocabulary, rules), "quality-measures")
 
     # Junk pulls the first references towards itself, so the final ones come from the texts that those accept.
     rough = _references(measures.where(~F.col("base_failed")), word_lists, rules)
-    refined = _references(_judge(measures, rough, rules).where("kept"), word_lists, rules)
+    judged = materialize(_judge(measures, rough, rules).select(*measures.columns, "kept"), "rough-verdicts")
+    refined = _references(judged.where("kept"), word_lists, rules)
     return _judge(measures, refined or rough, rules).select(
         "doc_id",
         *BASE_COUNTS,
@@ -100,20 +107,22 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
 
     terms = F.zip_with(left, right, lambda p, q: (surprise(p, q) + surprise(q, p)) / 2)
-    return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
+    # Rounding can leave the sum for equal shares just below zero.
+    return F.sqrt(F.abs(_total(terms)))
 
 
 def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per language, the ``words`` that are used most, as they are written.
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language, the short ``words`` that are used most, as they are written.
 
     Counting uses and not documents keeps a text with many copies from putting all of its words on the list.
     """
     uses = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    top = first_rows(uses.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count, "rank")
+    counts = uses.where(F.length("word") <= rules.common_word_chars).groupBy("lang", "word").count()
+    top = first_rows(counts, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
     return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
@@ -124,22 +133,28 @@ def _measure(texts: DataFrame, vocabulary: list[str], rules: QualityRules) -> Da
     parts = texts.withColumns(
         {
             "words": words_of(text),
-            "marks": F.regexp_replace(text, _PLAIN, ""),
+            "marks": F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
     )
-    counts = parts.select(
+    # Spark compiles a sort only where it is not inside a lambda, so the sorted arrays are columns of their own.
+    ordered = {
+        "keys": F.sort_array(bind(F.transform(words, lambda word: F.xxhash64(word)), _window_keys)),
+        "common": F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))),
+    }
+    windows = F.sort_array(_windows_with_shared_hash(words, F.col("keys")))
+    counts = parts.withColumns(ordered).withColumn("windows", windows).select(
         *IDENTITY,
         "lang",
         F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
         _count_of(SYMBOLS, marks).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        bind(words, _repeat_words).cast("long").alias("n_repeat_words"),
+        _repeat_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.length(text).alias("chars"),
         F.length(marks).alias("mark_chars"),
         F.array(*(_count_of(characters, marks) for characters in MARKED_CLASSES)).alias("marked"),
-        bind(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), _tally).alias("word_counts"),
+        _tally(F.col("common")).alias("word_counts"),
     )
     chars, word_chars, mark_chars, n_words = map(F.col, ("chars", "word_chars", "mark_chars", "n_words"))
     unmarked = F.array(chars - word_chars, word_chars - mark_chars, mark_chars - _total(F.col("marked")))
@@ -160,26 +175,36 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs again. Sorting brings equal windows together."""
+def _window_keys(hashes: Column) -> Column:
+    """From the hashes of words, one number per three-word window: a 32-bit hash above the place where it starts."""
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    return F.transform(firsts, lambda own, at: F.shiftleft(F.xxhash64(own, hashes[at + 1], hashes[at + 2]), 32) + at)
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def among(hashes: Column) -> Column:
-            def has_twin(_: Column, at: Column) -> Column:
-                return (hashes[at] == F.get(hashes, at - 1)) | (hashes[at] == F.get(hashes, at + 1))
+def _windows_with_shared_hash(words: Column, sorted_keys: Column) -> Column:
+    """The few windows that may occur twice, each with its ``text`` and ``start``."""
 
-            return F.filter(windows["start"], has_twin)
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("start"))
 
-        return bind(windows["hash"], among)
+    return F.transform(_with_equal_neighbour(sorted_keys, lambda key: F.shiftright(key, 32)), window)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    starts = bind(F.sort_array(F.transform(first_words, window)), repeated_starts)
+
+def _repeat_words(sorted_windows: Column) -> Column:
+    """How many words lie in a window that occurs again."""
+    starts = _with_equal_neighbour(sorted_windows, lambda window: window["text"])["start"]
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def has_one(value: Column, at: Column) -> Column:
+        return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, has_one)
+
+
 def _tally(ordered: Column) -> Column:
     """A map from each value of a sorted array to how often it occurs."""
 
@@ -220,18 +245,15 @@ def _references(measures: DataFrame, word_lists: DataFrame, rules: QualityRules)
 
 
 def _judge(measures: DataFrame, references: list[dict], rules: QualityRules) -> DataFrame:
-    def compared(reference: Column) -> Column:
-        return F.struct(
-            jensen_shannon_distance(_word_shares(reference["words"]), reference["word_shares"]).alias("word_distance"),
-            reference["lang"].alias("reference_lang"),
-            jensen_shannon_distance(F.col("class_shares"), reference["class_shares"]).alias("class_distance"),
-        )
+    def ranked(reference: Column) -> Column:
+        used = F.size(F.array_intersect(F.map_keys("word_counts"), reference["words"]))
+        return F.struct((-used).alias("rank"), reference.alias("reference"))
 
     def too_far(distance: str, limit: float, bins: int, min_words: int) -> Column:
         chance = (bins - 1) / (8 * math.log(2) * F.greatest("n_words", F.lit(1)))
         return (F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + rules.chance_allowance * chance)
 
-    nearest = F.array_min(F.transform(constant(references, _REFERENCES), compared))
+    nearest = F.array_min(F.transform(constant(references, _REFERENCES), ranked))["reference"]
     odd_classes = too_far("class_distance", rules.max_class_distance, CLASS_COUNT, rules.min_words_for_classes)
     odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1, rules.min_words_for_words)
     has_reference = F.col("lang").isin([UNDETERMINED, *(reference["lang"] for reference in references)])
@@ -241,5 +263,12 @@ def _judge(measures: DataFrame, references: list[dict], rules: QualityRules) ->
         .when(odd_classes, "odd_characters")
         .when(odd_words & has_reference, "odd_words")
     )
-    distances = measures.select("*", F.inline_outer(F.array(nearest)))
+    word_shares, class_shares = _word_shares(F.col("reference.words")), F.col("class_shares")
+    distances = measures.withColumn("reference", nearest).withColumns(
+        {
+            "reference_lang": F.col("reference.lang"),
+            "class_distance": jensen_shannon_distance(class_shares, F.col("reference.class_shares")),
+            "word_distance": jensen_shannon_distance(word_shares, F.col("reference.word_shares")),
+        }
+    )
     return distances.withColumns({"reject_reason": reason, "kept": reason.isNull()})
