@@ -93,12 +93,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_documents(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, giving a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with the CRC-32 of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("token_ids"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from newsrisk.llm.packing import assemble_sequences, fill_bins, pack_pieces
-from newsrisk.llm.queries import TOKENIZER_NAME, packed_pieces, sequence_layout
+from newsrisk.llm.queries import TOKENIZER_NAME, checksummed_pieces, packed_pieces
 from newsrisk.llm.tokenizing import Encoder, pack_ids, tokenize_pieces
 from tests.helpers import frame, table, tuples
 from tests.llm import brute_force
@@ -99,10 +99,10 @@ def test_sequences_give_back_the_documents(spark):
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
-    packed = sequence_layout(odd_docs)
+    packed = pack_pieces(checksummed_pieces(odd_docs), 4096)
     assert tuples(packed, *PIECE_COLUMNS) == plain_pieces(ODD_ROWS)
     assert_packed(packed, 4096)
-    assert sequence_layout(no_docs).count() == 0
+    assert pack_pieces(checksummed_pieces(no_docs), 4096).count() == 0
     odd_lengths = [(length, "extra", "extra") for length in (None, -1, 9, 3)]
     odd_pieces = frame(spark, "length long, offset string, _row string", odd_lengths)
     found = tuples(pack_pieces(odd_pieces, 4), "length", "_row", "sequence_id", "offset")
