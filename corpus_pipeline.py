@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from newsrisk.llm.line_dedup import dedup_lines
 from newsrisk.llm.mixing import mix_sources, rotating_weights
+from newsrisk.llm.packing import pack_pieces
 from newsrisk.llm.quality import drop_low_quality
-from newsrisk.llm.queries import SOURCE_WEIGHTS, read_documents, sequence_layout
+from newsrisk.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, checksummed_pieces, read_documents
 from newsrisk.llm.simhash import drop_near_copies
 from newsrisk.session import build_session
 from newsrisk.sources.folders import materialize
@@ -29,7 +30,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies. Empty documents are one such group."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every copy in the training sequences."""
-    return sequence_layout(docs)
+    """Every piece of every copy, with its token ids and its place in the training sequences."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
