@@ -7,12 +7,13 @@ compared. The top of a tree deals fingerprints to shards, and each task grows th
 
 Over all 64 bits that prunes little: nearly all distances lie between 28 and 36, and an overlap of 4 takes in much of
 them. So the bits are cut into bands, with one tree each. A close pair differs by one bit at most in some band, and
-that band's tree needs an overlap of only one bit to keep the pair together.
+that band's tree needs an overlap of only one bit to keep the pair together. Where a band has too few bits to part a
+large shard, its leaves get trees of their own, on bands of the remaining bits.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ from newsrisk.llm.components import merge_labels
 from newsrisk.sources.folders import materialize
 
 BITS = 64
+ALL_BITS = 2**BITS - 1
 SHARD_SIZE = 16_384
 # The tops of the trees are fitted on this many fingerprints per shard, but on no more than MAX_SAMPLE in all.
 SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 2**18
@@ -87,15 +89,16 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SH
     return _tiled(dealt, tile_size).groupBy("band", "shard", "tile").applyInArrow(search, "node long, neighbour long")
 
 
-def band_bounds(max_distance: int) -> list[Bound]:
-    """Bands of bits such that any pair within ``max_distance`` keeps the bound of at least one.
+def band_bounds(max_distance: int, mask: int = ALL_BITS) -> list[Bound]:
+    """Bands of the bits of ``mask`` such that any pair within ``max_distance`` keeps the bound of at least one.
 
     Breaking a band's bound takes ``radius + 1`` differing bits, and together those are more than the pair has.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be at least 0 and below {BITS}, not {max_distance}.")
     radii = [1] * ((max_distance + 1) // 2) + [0] * ((max_distance + 1) % 2)
-    return [Bound(sum(1 << bit for bit in range(at, BITS, len(radii))), radius) for at, radius in enumerate(radii)]
+    bits = [1 << place for place in range(BITS) if mask >> place & 1]
+    return [Bound(sum(bits[at :: len(radii)]), radius) for at, radius in enumerate(radii)]
 
 
 def grow_tree(points: np.ndarray, bounds: list[Bound], leaf_size: int) -> Tree:
@@ -120,10 +123,27 @@ def leaves(tree: Tree, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield node, members
 
 
+def candidate_groups(points: np.ndarray, band: Bound, max_distance: int) -> Iterator[np.ndarray]:
+    """Groups of ``points``, as small as the bounds allow, such that each close pair within ``band`` shares one."""
+
+    def parted(members: np.ndarray, bound: Bound, unused: int) -> Iterator[tuple[np.ndarray, int]]:
+        tree = grow_tree(members, _bounds(bound, max_distance), _LEAF_SIZE)
+        return ((leaf, unused & ~bound.mask) for _, leaf in leaves(tree, members))
+
+    def refined(members: np.ndarray, unused: int) -> Iterator[np.ndarray]:
+        bands = band_bounds(max_distance, unused) if len(members) > _LEAF_SIZE else []
+        parts = [part for bound in bands for part in parted(members, bound, unused)]
+        if parts and sum(len(leaf) ** 2 for leaf, _ in parts) < (1 - _MIN_SAVING) * len(members) ** 2:
+            return chain.from_iterable(starmap(refined, parts))
+        return iter([members])
+
+    return chain.from_iterable(starmap(refined, parted(points, band, ALL_BITS)))
+
+
 def label_close_points(points: np.ndarray, band: Bound, max_distance: int) -> np.ndarray:
-    """For sorted distinct points, the position of the first one that each is connected to within a leaf or more."""
+    """For sorted distinct points, the position of the first one that links within the groups lead each to."""
     labels = np.arange(len(points))
-    for _, members in leaves(grow_tree(points, _bounds(band, max_distance), _LEAF_SIZE), points):
+    for members in candidate_groups(points, band, max_distance):
         positions = np.searchsorted(points, members)
         step = max(1, _BLOCK_CELLS // len(members))
         for start in range(0, len(members), step):
@@ -135,7 +155,7 @@ def label_close_points(points: np.ndarray, band: Bound, max_distance: int) -> np
 
 def _bounds(band: Bound, max_distance: int) -> list[Bound]:
     """Fingerprints that are alike in the band can still be parted by their whole distance."""
-    return [band, Bound(2**BITS - 1, max_distance)]
+    return [band, Bound(ALL_BITS, max_distance)]
 
 
 def _distances(points: np.ndarray, vantage: int, mask: int) -> np.ndarray:

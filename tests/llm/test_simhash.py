@@ -44,11 +44,16 @@ def test_the_trees_of_one_task_lose_no_link(max_distance):
     assert found == brute_force.hamming_components(dict(enumerate(points.tolist())), max_distance)
 
 
-def test_the_trees_spare_most_comparisons():
-    points = np.unique(np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64))
-    trees = [vantage_trees.grow_tree(points, [band], 400) for band in vantage_trees.band_bounds(4)]
-    comparisons = sum(len(leaf) ** 2 for tree in trees for _, leaf in vantage_trees.leaves(tree, points))
-    assert comparisons < len(points) ** 2 / 20
+@pytest.mark.parametrize("alike_in_one_band", [False, True])
+def test_the_trees_spare_most_comparisons_and_find_every_planted_pair(alike_in_one_band):
+    chance, bands = random.Random(1), vantage_trees.band_bounds(4)
+    values = [chance.getrandbits(64) & ~(bands[0].mask * alike_in_one_band) for _ in range(100_000)]
+    partners = [flipped(chance, value, 4) for value in values[:3_000]]
+    points, places = np.unique(np.array(partners + values, np.uint64), return_inverse=True)
+    sizes = [len(group) for band in bands for group in vantage_trees.candidate_groups(points, band, 4)]
+    assert sum(size**2 for size in sizes) < len(points) ** 2 / 10
+    labels = np.array([vantage_trees.label_close_points(points, band, 4)[places] for band in bands])
+    assert (labels[:, :3_000] == labels[:, 3_000:6_000]).any(axis=0).all()
 
 
 def test_shards_and_tiles_lose_no_link(spark, no_broadcast):
