@@ -164,7 +164,7 @@ def _measure(texts: DataFrame, vocabulary: list[str], rules: QualityRules) -> Da
             "class_shares": F.transform(F.concat("marked", unmarked), lambda n: n / F.greatest(chars, F.lit(1))),
             "base_failed": (n_words < rules.min_words) | repetitive,
         }
-    ).drop("marked", "mark_chars")
+    ).drop("chars", "marked", "mark_chars")
 
 
 def _count_of(characters: str, text: Column) -> Column:
