@@ -21,13 +21,13 @@ THEMES = 8
 WORDS_PER_THEME = 10
 SAME_THEME_COSINE = 0.4
 
-# A word sets Others apart if it is at least twice as common there, by a margin that chance doesn't explain.
-MIN_WEIGHT = math.log(2)
+# A word sets Others apart if it is three times as common there, by a margin that chance doesn't explain.
+MIN_WEIGHT = math.log(3)
 MIN_CERTAINTY = 2.5
-_WORD = r"\p{L}{3}"
+_WORD = r"\A\p{L}{3,}\z"
 _CAPITALISED = r"\p{Lu}\S*"
 # A sentence is in another language if the words that most articles have make up no more than this share of it.
-MAX_FOREIGN_SHARE = 0.1
+MAX_FOREIGN_SHARE = 0.15
 # Words are hashed into this many dimensions, so the cluster centres have a fixed size however many words there are.
 DIMENSIONS = 2**16
 
