@@ -57,6 +57,16 @@ def spare_prefix(rows: DataFrame) -> str:
     return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns))
 
 
+def join_key(rows: DataFrame, *parts: Column | str) -> Column:
+    """The parts as one key in which nulls match.
+
+    Its fields are all declared nullable. Spark would otherwise cast one side of the join, lose track of how the rows
+    are partitioned, and shuffle them again for the next step on this key.
+    """
+    key = F.struct(*parts)
+    return key.cast(rows.select(key).dtypes[0][1])
+
+
 def join_by_identity(docs: DataFrame, facts: DataFrame, how: str, once: bool = False) -> DataFrame:
     """Join ``facts``, which has one row per ``IDENTITY``. Its other columns replace those of the same name.
 
@@ -64,7 +74,7 @@ def join_by_identity(docs: DataFrame, facts: DataFrame, how: str, once: bool = F
     """
     key = f"{spare_prefix(docs)}identity"
     added = [name for name in facts.columns if name not in IDENTITY]
-    keyed = docs.withColumn(key, F.struct("doc_id", digest())).drop(*added)
+    keyed = docs.withColumn(key, join_key(docs, "doc_id", digest())).drop(*added)
     joined = keyed.join(facts.select(F.struct(*IDENTITY).alias(key), *added), key, how)
     return (joined.dropDuplicates([key]) if once else joined).drop(key)
 
