@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.llm.corpus import WORD, spare_prefix, whole_text, words_of
+from newsrisk.llm.corpus import WORD, join_key, spare_prefix, whole_text, words_of
 from newsrisk.operators.groups import EARLIER_ROWS, over_earlier_rows, task_count
 from newsrisk.sources.folders import materialize
 
@@ -95,7 +95,7 @@ def _planned(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int,
     keyed = docs.withColumns(
         {
             f"{prefix}key": key,
-            f"{prefix}range": F.struct("source", F.shiftright(key, 64 - range_bits).alias("number")),
+            f"{prefix}range": join_key(docs, "source", F.shiftright(key, 64 - range_bits).alias("number")),
             f"{prefix}size": F.size(words_of(whole_text())).cast("long"),
         }
     )

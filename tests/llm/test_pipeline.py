@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newsrisk.sources.folders import materialize
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.llm.made_up import documents, prose
 
 
@@ -39,6 +39,12 @@ def test_every_stage_takes_effect(spark):
     assert tuples(first_pieces, "doc_id") == [row[:1] for row in seen["mixing"]]
 
 
+@pytest.mark.parametrize("name", ["simhash_dedup", "mixing"])
+def test_a_stage_shuffles_the_texts_once(spark, odd_docs, no_broadcast, name):
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, odd_docs, ""))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 @pytest.mark.parametrize(("fixture", "doc_ids"), [("odd_docs", [(4,), (5,)]), ("no_docs", [])])
 def test_whole_runs(spark, request, tmp_path, fixture, doc_ids):
     with_lengths(request.getfixturevalue(fixture)).write.parquet(f"{tmp_path}/documents.parquet")
