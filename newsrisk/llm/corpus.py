@@ -1,11 +1,13 @@
 """What the corpus operators share: words, row identity, bounded batches and bounded models."""
 
 import json
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -86,6 +88,16 @@ def per_language(model: DataFrame) -> list[dict]:
     return sorted(model.toArrow().to_pylist(), key=lambda row: row["lang"])
 
 
+def broadcast_model(rows: DataFrame, model: object) -> Broadcast:
+    """Send a model of bounded size to the workers together with its classes, so they need no copy of this package."""
+
+    class WithClasses:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return rows.sparkSession.sparkContext.broadcast(WithClasses())
+
+
 def extended(rows: DataFrame, fields: str) -> StructType:
     """The schema of ``rows`` followed by more fields, given as in SQL."""
     return StructType([*rows.schema.fields, *StructType.fromDDL(fields).fields])

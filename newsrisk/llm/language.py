@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrisk.llm.corpus import UNDETERMINED, map_texts, per_language, ranges, slices, whole_text
+from newsrisk.llm.corpus import UNDETERMINED, broadcast_model, map_texts, per_language, ranges, slices, whole_text
 from newsrisk.operators.groups import first_rows
 from newsrisk.sources.folders import materialize
 
@@ -59,7 +59,7 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, profile_size: int =
     counts whole. Only the text is read, so repeated rows agree, an id may be null and other columns are ignored. An
     empty table gives an empty table.
     """
-    model = docs.sparkSession.sparkContext.broadcast(ProfileIndex(per_language(profiles), profile_size))
+    model = broadcast_model(docs, ProfileIndex(per_language(profiles), profile_size))
     return map_texts(docs, lambda text: model.value.identify(text), "lang_pred string, score double, margin double")
 
 

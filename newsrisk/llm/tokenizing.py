@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from newsrisk.llm.corpus import extended, slices, whole_text
+from newsrisk.llm.corpus import broadcast_model, extended, slices, whole_text
 
 ID_BYTES = 4
 MAX_CACHED_WORDS = 800_000
@@ -37,7 +37,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema, piece_type = extended(texts.drop("text"), _PIECE), to_arrow_type(StructType.fromDDL(_PIECE))
     # A worker keeps a broadcast value from one task to the next, and with it the words that it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = broadcast_model(docs, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.llm.corpus import digest, extended, slices, whole_text, words_of
+from newsrisk.llm.corpus import broadcast_model, digest, extended, slices, whole_text, words_of
 from newsrisk.llm.sentence_svm import SentenceSvm, fit_linear, fit_svm, logistic
 from newsrisk.operators.groups import lookup
 from newsrisk.sources.folders import materialize
@@ -157,7 +157,7 @@ def _calibrated(svm: SentenceSvm, sample: DataFrame, toxic_share: float) -> Toxi
 
 def _evidence(docs: DataFrame, key: str, svm: SentenceSvm) -> DataFrame:
     """Per document: the margins of its worst sentences, and how much all lean to toxic, in sum and on average."""
-    model = docs.sparkSession.sparkContext.broadcast(svm)
+    model = broadcast_model(docs, svm)
     schema = extended(docs.select(key), "evidence array<double>, worst_sentence string")
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

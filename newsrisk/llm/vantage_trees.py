@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrisk.llm.components import merge_labels
+from newsrisk.llm.corpus import broadcast_model
 from newsrisk.sources.folders import materialize
 
 BITS = 64
@@ -183,7 +184,7 @@ def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _deal(fingerprints: DataFrame, trees: list[Tree]) -> DataFrame:
     """One row per fingerprint and leaf that it reaches."""
-    forest = fingerprints.sparkSession.sparkContext.broadcast(trees)
+    forest = broadcast_model(fingerprints, trees)
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(filter(len, batches), _BATCHES_AT_ONCE):
