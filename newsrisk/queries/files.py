@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.dates import utc_day
-from newsrisk.plans.briefs import BRIEF_COLUMNS, brief_workbooks, recorded_briefs, supply_chains
 from newsrisk.plans.publish import PublishedEvents
 from newsrisk.schemas import POSITION, RESULT_COLUMNS
 from newsrisk.sources import workbooks
 from newsrisk.sources.folders import scratch_folder
 from newsrisk.sources.result_workbooks import numbered_targets, read_export, write_workbooks
-from newsrisk.sources.tables import PlainTable, read_table, read_tables
+from newsrisk.sources.tables import PlainTable, read_table
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -28,28 +27,14 @@ def validate_workbook_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.validate_batches(workbooks.read_sheets(read_table(spark, data_dir, "workbook_files")))
 
 
-def _export_archive(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    events = read_table(spark, data_dir, "past_events")
-    return write_workbooks(events, numbered_targets(events), folder)
-
-
 def write_result_workbooks(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Export the archive as one workbook per batch, and return what the workbooks hold."""
     folder = output_path or scratch_folder(spark, "result-workbooks")
-    _export_archive(spark, data_dir, folder)
+    events = read_table(spark, data_dir, "past_events")
+    write_workbooks(events, numbered_targets(events), folder)
     return read_export(spark, folder)
 
 
-def workbooks_to_briefs(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Export the archive, brief its workbooks for every supply chain, and return what the final workbooks hold."""
-    inputs, folder = scratch_folder(spark, "event-workbooks"), output_path or scratch_folder(spark, "brief-workbooks")
-    sources = _export_archive(spark, data_dir, inputs).withColumn("path", F.concat(F.lit(f"{inputs}/"), "path"))
-    lexicon, calls = read_tables(spark, data_dir, "lexicon", "brief_calls")
-    brief_workbooks(sources, numbered_targets(sources), supply_chains(lexicon), recorded_briefs(calls), folder)
-    rows = read_export(spark, folder, BRIEF_COLUMNS)
-    return rows.withColumn("source_position", F.col("source_position").cast("long"))
-
-
 def publish_event_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Publish the archive by day, then its latest day again as the daily refresh does, and return the table."""
     events, day = read_table(spark, data_dir, "past_events"), utc_day("written_at")

@@ -1,28 +1,22 @@
 """What the queries in ``files`` return, in DuckDB SQL."""
 
-from newsrisk.queries.prompting_sql import BRIEFED_EVENTS
 from newsrisk.queries.shared_sql import utc_day
 from newsrisk.schemas import RESULT_COLUMNS
 
 _FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 
 
-def _cells(*names: str) -> str:
+def as_cells(*names: str) -> str:
+    """The columns as they come back from a workbook."""
     cell = "nullif(left(regexp_replace({0}, '{1}', '', 'g'), 32767), '') AS {0}"
     return ", ".join(cell.format(name, _FORBIDDEN) for name in names)
 
 
 WRITE_RESULT_WORKBOOKS = f"""
     SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY row_idx) - 1 AS position,
-        {_cells(*RESULT_COLUMNS)}
+        {as_cells(*RESULT_COLUMNS)}
     FROM past_events"""
 
-WORKBOOKS_TO_BRIEFS = f"""
-    WITH events AS (SELECT * RENAME (position AS source_position) FROM ({WRITE_RESULT_WORKBOOKS})), {BRIEFED_EVENTS}
-    SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY source_position, chain) - 1 AS position,
-        source_position, title, content, location, category, {_cells("chain", "brief")}
-    FROM briefed"""
-
 PUBLISH_EVENT_TABLE = f"""
     SELECT batch_id, row_idx, {utc_day("written_at")} AS day, written_at, {", ".join(RESULT_COLUMNS)}
     FROM past_events WHERE {" AND ".join(f"{name} IS NOT NULL" for name in RESULT_COLUMNS)}"""
