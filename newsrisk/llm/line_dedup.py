@@ -1,8 +1,9 @@
 """Delete the blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
 1. Each text is reduced to its outline: the hash and length of every line.
-2. A rare line pairs each of its later holders with its first holder, so there are never more pairs than lines.
-3. The shorter outline of each pair travels to the longer one, and patience diff aligns the two.
+2. A rare line pairs each of its later holders with its first holder, so the pairs grow no faster than the lines.
+3. The shorter outline of each pair travels to the longer one, and patience diff aligns the two. Shared lines that
+   the alignment has to leave out are the anchors of blocks that have moved.
 4. Aligned blocks that are too long to be chance are deleted from the later document.
 
 Only the last step touches the texts again.
@@ -13,6 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ MAX_RARE_HOLDERS = 100
 
 _SALTS_PER_TASK = 4
 _LINES_PER_BATCH, _PAIRS_PER_BATCH = 100_000, 1_000
+# An odd number that folds the hashes of a run of lines into one.
+_MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
 Match = tuple[int, int]
 
@@ -38,8 +42,9 @@ def dedup_lines(
 
     Lines end at a line feed and compare without their outer white space. A block is a run of lines that follow one
     another in both documents, blank lines aside, and it goes if they hold ``min_block_chars`` characters. The
-    document with the smaller ``doc_id`` is the earlier one, so the first holder of a line always keeps it. An
-    alignment keeps the order of both documents, so of two blocks that have changed places only one goes.
+    document with the smaller ``doc_id`` is the earlier one, so the first holder of a line always keeps it. A block goes
+    wherever it stands in the later document, and as often as it stands there. Only one without an anchor can be
+    missed: a block of short lines, each of which the earlier document holds several times.
 
     Every row stays. A null, empty or blank text is unchanged, one whose lines all go becomes empty, and a text of any
     length is aligned whole. Rows with the same id are not earlier than one another, so repeated rows get the same
@@ -77,12 +82,14 @@ def overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare_holder
 
     One shared line with at most ``max_rare_holders`` holders is enough. Commoner lines, such as menu items, are no
     sign of copying alone. They make a pair once they are long enough together to be a block, so a passage is found
-    however many documents hold it.
+    however many documents hold it. A short line also counts together with its neighbours, because the first holder of
+    a block need not be the first holder of any of its lines.
     """
     lines = outlines.select(
         "doc_id", F.size("hashes").alias("size"), F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length")
     ).where(F.col("length") > 0)
-    held = materialize(lines.groupBy("doc_id", "size", "hash").agg(F.sum("length").alias("chars")), "held-lines")
+    keys = lines.unionByName(_short_line_runs(outlines, min_block_chars))
+    held = materialize(keys.groupBy("doc_id", "size", "hash").agg(F.sum("length").alias("chars")), "held-lines")
     first_holder = F.min("doc_id").alias("earlier_id"), F.min_by("size", "doc_id").alias("earlier_size")
     shared = held.groupBy("hash").agg(*first_holder, F.count("*").alias("holders")).where(F.col("holders") > 1)
     longer_id = F.when(F.max("size") > F.max("earlier_size"), F.col("doc_id")).otherwise(F.col("earlier_id"))
@@ -96,6 +103,45 @@ def overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare_holder
     )
 
 
+def _short_line_runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """The ``hash`` and ``length`` of the shortest blocks that start or end with a line too short to be one itself."""
+    sized = outlines.select("doc_id", F.size("hashes").alias("size"), "hashes", "lengths")
+    schema = extended(sized.select("doc_id", "size"), "hash long, length long")
+
+    def hash_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _outline_slices(batches):
+            columns = batch["hashes"].value_parent_indices(), batch["hashes"].flatten(), batch["lengths"].flatten()
+            filled = columns[-1].to_numpy() > 0
+            owners, hashes, lengths = _shortest_runs(*(part.to_numpy()[filled] for part in columns), min_block_chars)
+            holders = batch.select(["doc_id", "size"]).take(owners)
+            yield pa.record_batch([*holders.columns, hashes, lengths], names=schema.names)
+
+    has_short_line = F.exists("lengths", lambda length: length.between(1, min_block_chars - 1))
+    return sized.where(has_short_line).mapInArrow(hash_runs, schema)
+
+
+def _shortest_runs(
+    owners: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, min_chars: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the owner, hash and length of each line of several documents, the same of each run."""
+    edges, short = np.concatenate([[0], np.cumsum(lengths)]), np.flatnonzero(lengths < min_chars)
+    firsts = np.concatenate([short, np.searchsorted(edges, edges[short + 1] - min_chars, "right") - 1])
+    lasts = np.concatenate([np.searchsorted(edges, edges[short] + min_chars) - 1, short])
+    # A run that would pass either end of the batch reaches the owner that is added here.
+    owners = np.append(owners, -1)
+    in_one_document = owners[firsts] == owners[lasts]
+    firsts, lasts = firsts[in_one_document], lasts[in_one_document]
+    folded = hashes[firsts]
+    for step in range(1, (lasts - firsts).max(initial=0) + 1):
+        going = firsts + step <= lasts
+        folded[going] = folded[going] * _MULTIPLIER + hashes[firsts[going] + step]
+    return owners[firsts], folded, edges[lasts + 1] - edges[firsts]
+
+
+def _outline_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return slices(batches, _LINES_PER_BATCH, lambda batch: batch["hashes"].value_lengths())
+
+
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """Per later document, the sorted numbers of the lines in its blocks, over all its partners.
 
@@ -112,8 +158,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
     )
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches, _LINES_PER_BATCH, lambda batch: batch["hashes"].value_lengths())
-        rows = (row for part in parts for row in part.to_pylist())
+        rows = (row for part in _outline_slices(batches) for row in part.to_pylist())
         for results in batched(_align_groups(rows, min_block_chars), _PAIRS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
@@ -153,9 +198,10 @@ class Outline:
     def __init__(self, doc_id: int, text_digest: int, hashes: Sequence[int], lengths: Sequence[int]):
         self.doc_id, self.digest, self.lengths = doc_id, text_digest, lengths
         self.numbers = [number for number, length in enumerate(lengths) if length]
+        self.hashes = [hashes[number] for number in self.numbers]
         self.places: dict[int, list[int]] = defaultdict(list)
-        for place, number in enumerate(self.numbers):
-            self.places[hashes[number]].append(place)
+        for place, line_hash in enumerate(self.hashes):
+            self.places[line_hash].append(place)
 
     def excerpt(self, wanted: set[int]) -> tuple[list[int], list]:
         """The places and hashes of the wanted lines, with one item that equals nothing for each run of other lines."""
@@ -169,13 +215,26 @@ def block_lines(earlier: Outline, later: Outline, min_block_chars: int) -> list[
     """The numbers of the lines of ``later`` in long enough common blocks, with the blank lines inside them."""
     common = earlier.places.keys() & later.places.keys()
     (earlier_places, left), (later_places, right) = earlier.excerpt(common), later.excerpt(common)
-    matches = [(earlier_places[i], later_places[j]) for i, j in patience_diff(left, right)]
-    found = []
-    for _, block in groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-        lines = [later.numbers[place] for _, (_, place) in block]
-        if sum(later.lengths[line] for line in lines) >= min_block_chars:
-            found.extend(range(lines[0], lines[-1] + 1))
-    return found
+    aligned = [(earlier_places[i], later_places[j]) for i, j in patience_diff(left, right)]
+    left_out = {place for line_hash in common for place in later.places[line_hash]} - {place for _, place in aligned}
+    moved = [(earlier.places[later.hashes[place]][0], place) for place in sorted(left_out)]
+    found = set()
+    for match in (*aligned, *moved):
+        if later.numbers[match[1]] not in found:
+            lines = later.numbers[_common_run(earlier.hashes, later.hashes, match)]
+            if sum(later.lengths[line] for line in lines) >= min_block_chars:
+                found.update(range(lines[0], lines[-1] + 1))
+    return sorted(found)
+
+
+def _common_run(left: Sequence, right: Sequence, match: Match) -> slice:
+    """The part of ``right`` around a match in which both sides go on alike."""
+    shift, start, end = match[0] - match[1], match[1], match[1] + 1
+    while min(start, start + shift) > 0 and left[start + shift - 1] == right[start - 1]:
+        start -= 1
+    while end < min(len(right), len(left) - shift) and left[end + shift] == right[end]:
+        end += 1
+    return slice(start, end)
 
 
 def patience_diff(left: Sequence, right: Sequence) -> list[Match]:

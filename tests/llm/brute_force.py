@@ -26,6 +26,19 @@ def base_counts(text: str | None) -> tuple:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def unshared_lines(texts: list[list[str]], min_chars: int) -> list[list[str]]:
+    """Try every run of lines of every text on every earlier text. Blank lines are left out."""
+    earlier_runs, kept = set(), []
+    for text in texts:
+        lines = tuple(line for line in text if line)
+        spans = [(start, end) for end in range(len(lines) + 1) for start in range(end)]
+        blocks = {span: lines[slice(*span)] for span in spans if len("".join(lines[slice(*span)])) >= min_chars}
+        shared = {place for span, block in blocks.items() if block in earlier_runs for place in range(*span)}
+        kept.append([line for place, line in enumerate(lines) if place not in shared])
+        earlier_runs.update(blocks.values())
+    return kept
+
+
 def mix_targets(sizes: dict, weights: dict, share: Fraction = Fraction(1), max_epochs: int = 3) -> dict:
     """Share out the words by weight, again and again, until no source is above its ceiling."""
     targets, left, unfilled = dict.fromkeys(sizes, Fraction(0)), share * sum(sizes.values()), set(weights) & set(sizes)

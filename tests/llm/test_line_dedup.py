@@ -1,11 +1,13 @@
 """Deleting the blocks that documents share."""
 
+import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from newsrisk.llm.line_dedup import dedup_lines, patience_diff
+from newsrisk.llm.line_dedup import MIN_BLOCK_CHARS, dedup_lines, patience_diff
 from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.made_up import COLUMNS, ODD_ROWS, documents, prose
@@ -52,6 +54,28 @@ def test_short_lines_go_only_as_a_long_enough_block(spark):
     assert deduplicated(spark, texts) == [texts[0], texts[1], [C, D]]
 
 
+def test_blocks_go_when_they_have_moved_or_stand_twice(spark):
+    many = [prose(seed, 12) for seed in range(10, 20_010)]
+    texts = [[A, "Yes.", B, C], [C, "own", A, "Yes.", "more", B, A, "end"], many, ["reversed", *reversed(many)]]
+    assert deduplicated(spark, texts) == [texts[0], ["own", "more", "end"], many, ["reversed"]]
+
+
+def test_a_block_goes_though_each_of_its_lines_was_first_seen_elsewhere(spark):
+    menu = ["Home and garden", "About the shop", "Contact the team"]
+    texts = [*([line] for line in menu), [A, *menu], [*menu, B]]
+    assert deduplicated(spark, texts) == [*texts[:-1], [B]]
+
+
+@pytest.mark.parametrize("max_rare_holders", [2, 100])
+def test_the_same_lines_go_as_when_all_pairs_are_compared(spark, max_rare_holders):
+    chance = random.Random(max_rare_holders)
+    short, long = [str(n).ljust(chance.randint(2, 39), "x") for n in range(25)], [prose(n, 12) for n in range(200)]
+    texts = [[*chance.sample(short, chance.randint(0, 8)), *chance.sample(long, 2), ""] for _ in range(400)]
+    texts = [chance.sample(text, len(text)) for text in texts]
+    kept = [list(filter(None, text)) for text in deduplicated(spark, texts, max_rare_holders=max_rare_holders)]
+    assert kept == brute_force.unshared_lines(texts, MIN_BLOCK_CHARS)
+
+
 def test_a_passage_goes_however_many_documents_hold_it(spark, no_broadcast):
     passage = [f"Part {n} of a notice." for n in range(12)]
     texts = [["Menu", f"own {n}", *passage] for n in range(300)]
@@ -81,5 +105,5 @@ def test_on_the_sample_every_line_survives_somewhere_and_no_passage_twice(sample
         for rows in (sample_docs, dedup_lines(sample_docs))
     )
     assert {line: doc_id for doc_id, line in reversed(after)} == {line: doc_id for doc_id, line in reversed(before)}
-    passages = {(doc_id, line) for doc_id, line in after if len(line.split()) > 50}
+    passages = {(doc_id, line) for doc_id, line in after if len(line.strip()) >= MIN_BLOCK_CHARS}
     assert len(passages) == len({line for _, line in passages})
