@@ -29,7 +29,8 @@ _GRANT = (
 )
 # A grant, a field such as "License: MIT" or an SPDX tag, or the second choice in one of them.
 _NAMES = rf"(?:{_GRANT}|^license |spdx license identifier )(?:(?:\w+ ){{1,6}}?or (?:under )?(?:the )?)?"
-_VERSION = "(?:version |v ?)?"
+# What may stand before a version. A digit may not, so the 3 of "1.3" is no version of its own.
+_VERSION = r"(?<! \d )(?:\w*gpl|gfdl)?(?:version |v ?)?"
 _CREATIVE_COMMONS = {
     "CC-BY-NC-ND": ("by nc nd", "attribution non ?commercial no ?deriv\\w*"),
     "CC-BY-NC-SA": ("by nc sa", "attribution non ?commercial share ?alike"),
@@ -38,11 +39,19 @@ _CREATIVE_COMMONS = {
     "CC-BY-SA": ("by sa", "attribution share ?alike"),
     "CC-BY": ("by(?! nc| nd| sa)", "attribution(?! non ?commercial| no ?deriv| share)"),
 }
-_CREATIVE_COMMONS_VERSIONS = ("4.0", "3.0")
 _GNU = {
-    "AGPL": ("affero general", ("3.0",)),
-    "LGPL": ("(?:lesser|library) general", ("3.0", "2.1", "2.0")),
-    "GPL": ("general", ("3.0", "2.0")),
+    "AGPL": ("affero general public", ("3.0",)),
+    "LGPL": ("(?:lesser|library) general public", ("3.0", "2.1", "2.0")),
+    "GPL": ("general public", ("3.0", "2.0", "1.0")),
+    "GFDL": ("free documentation", ("1.3", "1.2", "1.1")),
+}
+# The other families whose names take a version.
+_VERSIONED = {
+    **dict.fromkeys(_CREATIVE_COMMONS, ("4.0", "3.0", "2.5", "2.0")),
+    "MPL": ("2.0", "1.1"),
+    "EPL": ("2.0", "1.0"),
+    "Artistic": ("2.0", "1.0"),
+    "Apache": ("2.0", "1.1"),
 }
 
 SENTENCES = {
@@ -52,7 +61,11 @@ SENTENCES = {
     "names-MIT": f"{_NAMES}mit",
     "names-ISC": f"{_NAMES}isc",
     "names-Apache": f"{_NAMES}apache",
-    "names-MPL": f"(?:{_NAMES}|subject to the terms of the )(?:mozilla public license|mpl)",
+    "names-MPL": f"(?:{_NAMES}|subject to the (?:terms of the )?)(?:mozilla public license|mpl)",
+    "names-EPL": f"{_NAMES}(?:eclipse public license|epl)",
+    "names-Artistic": f"{_NAMES}artistic(?= license| [12] 0)",
+    "names-Boost": f"{_NAMES}(?:boost software license|bsl 1 0)",
+    "names-Zlib": f"{_NAMES}zlib",
     "names-BSD-3": f"{_NAMES}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "names-BSD-2": f"{_NAMES}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "names-CC0": f"{_NAMES}(?:cc ?0|creative commons (?:zero|cc0))",
@@ -61,8 +74,8 @@ SENTENCES = {
         for name, (short, spelled) in _CREATIVE_COMMONS.items()
     },
     **{
-        f"names-{name}": f"(?:{_NAMES}|modify it under the terms of the )(?:gnu )?"
-        rf"(?:{spelled} public license|{name.lower()}(?:v\d)?)"
+        f"names-{name}": f"(?:{_NAMES}|modify (?:it|this document) under the terms of the )(?:gnu )?"
+        rf"(?:{spelled} license|{name.lower()}(?:v\d)?)"
         for name, (spelled, _) in _GNU.items()
     },
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -73,17 +86,21 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "bsd-advertising": "all advertising materials mentioning features or use of this software must display",
     "bsd-endorsement": "be used to endorse or promote products derived from this software without specific prior",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost-condition": "the copyright notices in the software and this entire statement",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial",
+    "lgpl-3-opening": "lesser general public license incorporates the terms and conditions of version 3",
+    "artistic-1-opening": "state the conditions under which a package may be copied such that the copyright holder",
+    "artistic-2-opening": "this license establishes the terms under which a given free software package may be copied",
     "unlicense-grant": "this is free and unencumbered software released",
     "as-is": "is provided (?:by (?:\\w+ ){1,12})?as is",
-    "no-liability": "in no event shall (?:\\w+ ){1,12}be liable",
+    "no-liability": "in no event (?:shall|will) (?:\\w+ ){1,12}be (?:held )?liable",
 }
 
 # These say something only as part of a sentence that names a licence.
 QUALIFIERS = {
-    "v2.0": rf"(?:\w*gpl)?{_VERSION}2(?! [1-9]\b)",
-    "v2.1": rf"(?:\w*gpl)?{_VERSION}2 1",
-    "v3.0": rf"(?:\w*gpl)?{_VERSION}3(?! [1-9]\b)",
-    "v4.0": rf"{_VERSION}4(?! [1-9]\b)",
+    **{f"v{major}.0": rf"{_VERSION}{major}(?! [1-9]\b)" for major in "1234"},
+    **{f"v{version}": _VERSION + version.replace(".", " ") for version in ("1.1", "1.2", "1.3", "2.1", "2.5")},
     "or-later": "or (?:at your option )?(?:any )?later",
 }
 
@@ -103,7 +120,12 @@ RULES = (
     Rule("MIT", "mit-grant mit-condition as-is? no-liability?"),
     Rule("MIT-0", "mit-grant as-is no-liability?"),
     Rule("ISC", "isc-grant as-is no-liability?"),
+    Rule("BSL-1.0", "boost-grant boost-condition as-is? no-liability?"),
+    Rule("Zlib", "as-is no-liability zlib-grant"),
     Rule("Unlicense", "unlicense-grant public-domain"),
+    Rule("LGPL-3.0-only", "lgpl-3-opening"),
+    Rule("Artistic-1.0", "artistic-1-opening"),
+    Rule("Artistic-2.0", "artistic-2-opening"),
     *(
         Rule(f"{name}-{version}-{reach}", f"names-{name} v{version} {later}")
         for name, (_, versions) in _GNU.items()
@@ -113,14 +135,12 @@ RULES = (
     *(Rule(name, f"names-{name}") for name in _GNU),
     *(
         Rule(f"{name}-{version}", f"names-{name} v{version}")
-        for name in _CREATIVE_COMMONS
-        for version in _CREATIVE_COMMONS_VERSIONS
+        for name, versions in _VERSIONED.items()
+        for version in versions
     ),
-    *(Rule(name, f"names-{name}") for name in _CREATIVE_COMMONS),
-    Rule("MPL-2.0", "names-MPL v2.0"),
-    Rule("MPL", "names-MPL"),
-    Rule("Apache-2.0", "names-Apache v2.0"),
-    Rule("Apache", "names-Apache"),
+    *(Rule(name, f"names-{name}") for name in _VERSIONED),
+    Rule("BSL-1.0", "names-Boost"),
+    Rule("Zlib", "names-Zlib"),
     Rule("BSD-3-Clause", "names-BSD-3"),
     Rule("BSD-2-Clause", "names-BSD-2"),
     Rule("MIT", "names-MIT"),

@@ -29,6 +29,16 @@ MIT_CONDITION = "# The above copyright notice and this permission notice shall b
 GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
 option) any later version."""
+GFDL_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version 1.3 or any later version published by the Free Software Foundation."""
+ZLIB_GRANT = "Permission is granted to anyone to use this software for any purpose, including commercial applications."
+ZLIB_START = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software.
+"""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software,
+subject to the following:
+The copyright notices in the Software and this entire statement must be included in all copies.
+"""
 
 CASES = {
     "Released under the MIT License.": ["MIT"],
@@ -42,6 +52,18 @@ CASES = {
     "This file is subject to the terms of the Mozilla Public License, v. 2.0. It is short.": ["MPL-2.0"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Available under a Creative Commons Attribution-ShareAlike licence.": ["CC-BY-SA"],
+    "Shared under CC BY-SA 2.5.": ["CC-BY-SA-2.5"],
+    "The contents of this file are subject to the Mozilla Public License Version 1.1.": ["MPL-1.1"],
+    "This program is made available under the terms of the Eclipse Public License v1.0.": ["EPL-1.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "# SPDX-License-Identifier: Artistic-2.0": ["Artistic-2.0"],
+    "The film was released under artistic control of its cast.": [],
+    "This license establishes the terms under which a given free software Package may be copied.": ["Artistic-2.0"],
+    GFDL_NOTICE: ["GFDL-1.3-or-later"],
+    GFDL_NOTICE.replace("1.3 or any later version", "1.2"): ["GFDL-1.2-only"],
+    ZLIB_START + ZLIB_GRANT: ["Zlib"],
+    ZLIB_GRANT: [],
+    BOOST + AS_IS: ["BSL-1.0"],
     "All rights reserved.": ["all-rights-reserved"],
     GPL_NOTICE: ["GPL-3.0-or-later"],
     GPL_NOTICE.replace(", either version 3", "; either version 2"): ["GPL-2.0-or-later"],
