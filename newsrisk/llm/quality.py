@@ -64,8 +64,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """One row per row of ``docs`` (``doc_id``, ``text``, ``lang``), with its counts, distances and verdict.
 
     ``base_failed`` marks too few words, or too many in three-word windows that occur twice. Any other document is
-    ``kept`` unless a histogram is too far from that of ``reference_lang``, the language of whose common words
-    it uses the most. ``reject_reason`` names the first rule broken.
+    ``kept`` unless a histogram is too far from that of ``reference_lang``, the language that is nearest in its
+    common words. ``reject_reason`` names the first rule broken.
 
     A null text is empty, has counts of 0 and fails the base rules; a long text is counted whole. ``lang`` only sorts
     texts into references, so a wrong or null one does no harm. A language with too few texts gets no reference, and
@@ -245,15 +245,18 @@ def _references(measures: DataFrame, word_lists: DataFrame, rules: QualityRules)
 
 
 def _judge(measures: DataFrame, references: list[dict], rules: QualityRules) -> DataFrame:
-    def ranked(reference: Column) -> Column:
-        used = F.size(F.array_intersect(F.map_keys("word_counts"), reference["words"]))
-        return F.struct((-used).alias("rank"), reference.alias("reference"))
+    def compared(reference: Column) -> Column:
+        return F.struct(
+            jensen_shannon_distance(_word_shares(reference["words"]), reference["word_shares"]).alias("word_distance"),
+            reference["lang"].alias("reference_lang"),
+            reference["class_shares"].alias("reference_classes"),
+        )
 
     def too_far(distance: str, limit: float, bins: int, min_words: int) -> Column:
         chance = (bins - 1) / (8 * math.log(2) * F.greatest("n_words", F.lit(1)))
         return (F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + rules.chance_allowance * chance)
 
-    nearest = F.array_min(F.transform(constant(references, _REFERENCES), ranked))["reference"]
+    nearest = F.array_min(F.transform(constant(references, _REFERENCES), compared))
     odd_classes = too_far("class_distance", rules.max_class_distance, CLASS_COUNT, rules.min_words_for_classes)
     odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1, rules.min_words_for_words)
     has_reference = F.col("lang").isin([UNDETERMINED, *(reference["lang"] for reference in references)])
@@ -263,12 +266,6 @@ def _judge(measures: DataFrame, references: list[dict], rules: QualityRules) ->
         .when(odd_classes, "odd_characters")
         .when(odd_words & has_reference, "odd_words")
     )
-    word_shares, class_shares = _word_shares(F.col("reference.words")), F.col("class_shares")
-    distances = measures.withColumn("reference", nearest).withColumns(
-        {
-            "reference_lang": F.col("reference.lang"),
-            "class_distance": jensen_shannon_distance(class_shares, F.col("reference.class_shares")),
-            "word_distance": jensen_shannon_distance(word_shares, F.col("reference.word_shares")),
-        }
-    )
+    class_distance = jensen_shannon_distance(F.col("class_shares"), F.col("reference_classes"))
+    distances = measures.select("*", F.inline_outer(F.array(nearest))).withColumn("class_distance", class_distance)
     return distances.withColumns({"reject_reason": reason, "kept": reason.isNull()})

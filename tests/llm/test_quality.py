@@ -42,6 +42,16 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
     assert verdicts == [(number, reason, reason is None) for number, (_, _, reason) in enumerate(cases)]
 
 
+def test_a_long_text_keeps_its_language_when_it_quotes_another(spark):
+    rows = [(None, prose(seed, 200, lang), lang) for lang in LANGUAGES for seed in range(30)]
+    for number, (lang, quoted) in enumerate([("north", "south"), ("south", "north")]):
+        # The quotation is made up for the test, to hold every common word of its language in every spelling.
+        quotation = " ".join(f"{word.capitalize()} {word} {word}." for word in LANGUAGES[quoted][0])
+        rows.append((number, f"{prose(99, 3_000, lang)} {quotation}", lang))
+    verdicts = judge_quality(documents(spark, rows)).dropna(subset="doc_id")
+    assert tuples(verdicts, "doc_id", "reference_lang", "kept") == [(0, "north", True), (1, "south", True)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs.unionByName(documents(spark, [(0, text) for text in EDGES]), allowMissingColumns=True)
     counts = [brute_force.base_counts(text) for text in (*EDGES, *(row[1] for row in ODD_ROWS))]
