@@ -3,7 +3,7 @@
 1. Each text is reduced to its outline: the hash and length of every line.
 2. A rare line pairs each of its later holders with its first holder, so the pairs grow no faster than the lines.
 3. The shorter outline of each pair travels to the longer one, and patience diff aligns the two. Shared lines that
-   the alignment has to leave out are the anchors of blocks that have moved.
+   the alignment has to leave out are the anchors of blocks that have moved, and so are shared runs of short lines.
 4. Aligned blocks that are too long to be chance are deleted from the later document.
 
 Only the last step touches the texts again.
@@ -33,6 +33,7 @@ _LINES_PER_BATCH, _PAIRS_PER_BATCH = 100_000, 1_000
 _MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
 Match = tuple[int, int]
+Span = tuple[int, int]
 
 
 def dedup_lines(
@@ -43,8 +44,7 @@ def dedup_lines(
     Lines end at a line feed and compare without their outer white space. A block is a run of lines that follow one
     another in both documents, blank lines aside, and it goes if they hold ``min_block_chars`` characters. The
     document with the smaller ``doc_id`` is the earlier one, so the first holder of a line always keeps it. A block goes
-    wherever it stands in the later document, and as often as it stands there. Only one without an anchor can be
-    missed: a block of short lines, each of which the earlier document holds several times.
+    wherever it stands in the later document, and as often as it stands there.
 
     Every row stays. A null, empty or blank text is unchanged, one whose lines all go becomes empty, and a text of any
     length is aligned whole. Rows with the same id are not earlier than one another, so repeated rows get the same
@@ -112,8 +112,9 @@ def _short_line_runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
         for batch in _outline_slices(batches):
             columns = batch["hashes"].value_parent_indices(), batch["hashes"].flatten(), batch["lengths"].flatten()
             filled = columns[-1].to_numpy() > 0
-            owners, hashes, lengths = _shortest_runs(*(part.to_numpy()[filled] for part in columns), min_block_chars)
-            holders = batch.select(["doc_id", "size"]).take(owners)
+            owners, *lines = (part.to_numpy()[filled] for part in columns)
+            firsts, _, hashes, lengths = _shortest_runs(owners, *lines, min_block_chars)
+            holders = batch.select(["doc_id", "size"]).take(owners[firsts])
             yield pa.record_batch([*holders.columns, hashes, lengths], names=schema.names)
 
     has_short_line = F.exists("lengths", lambda length: length.between(1, min_block_chars - 1))
@@ -122,8 +123,8 @@ def _short_line_runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
 
 def _shortest_runs(
     owners: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, min_chars: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the owner, hash and length of each line of several documents, the same of each run."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """From the owner, hash and length of each line, the first line, last line, hash and length of each run."""
     edges, short = np.concatenate([[0], np.cumsum(lengths)]), np.flatnonzero(lengths < min_chars)
     firsts = np.concatenate([short, np.searchsorted(edges, edges[short + 1] - min_chars, "right") - 1])
     lasts = np.concatenate([np.searchsorted(edges, edges[short] + min_chars) - 1, short])
@@ -135,7 +136,7 @@ def _shortest_runs(
     for step in range(1, (lasts - firsts).max(initial=0) + 1):
         going = firsts + step <= lasts
         folded[going] = folded[going] * _MULTIPLIER + hashes[firsts[going] + step]
-    return owners[firsts], folded, edges[lasts + 1] - edges[firsts]
+    return firsts, lasts, folded, edges[lasts + 1] - edges[firsts]
 
 
 def _outline_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,6 +203,17 @@ class Outline:
         self.places: dict[int, list[int]] = defaultdict(list)
         for place, line_hash in enumerate(self.hashes):
             self.places[line_hash].append(place)
+        self._runs: dict[int, dict[int, list[Span]]] = {}
+
+    def runs(self, min_chars: int) -> dict[int, list[Span]]:
+        """By their hash, the places of the shortest blocks that start or end with a short line. Worked out once."""
+        if min_chars not in self._runs:
+            hashes, lengths = np.array(self.hashes, np.int64), np.array(self.lengths)[self.numbers]
+            firsts, lasts, folded, _ = _shortest_runs(np.zeros_like(hashes), hashes, lengths, min_chars)
+            spans = self._runs[min_chars] = defaultdict(list)
+            for first, last, run_hash in sorted({*zip(firsts.tolist(), lasts.tolist(), folded.tolist())}):
+                spans[run_hash].append((first, last + 1))
+        return self._runs[min_chars]
 
     def excerpt(self, wanted: set[int]) -> tuple[list[int], list]:
         """The places and hashes of the wanted lines, with one item that equals nothing for each run of other lines."""
@@ -216,17 +228,33 @@ def block_lines(earlier: Outline, later: Outline, min_block_chars: int) -> list[
     common = earlier.places.keys() & later.places.keys()
     (earlier_places, left), (later_places, right) = earlier.excerpt(common), later.excerpt(common)
     aligned = [(earlier_places[i], later_places[j]) for i, j in patience_diff(left, right)]
-    left_out = {place for line_hash in common for place in later.places[line_hash]} - {place for _, place in aligned}
+    shared = {place for line_hash in common for place in later.places[line_hash]}
+    left_out = shared - {place for _, place in aligned}
     moved = [(earlier.places[later.hashes[place]][0], place) for place in sorted(left_out)]
     found = set()
+
+    def add_block(match: Match) -> None:
+        lines = later.numbers[_common_run(earlier.hashes, later.hashes, match)]
+        if sum(later.lengths[line] for line in lines) >= min_block_chars:
+            found.update(range(lines[0], lines[-1] + 1))
+
     for match in (*aligned, *moved):
         if later.numbers[match[1]] not in found:
-            lines = later.numbers[_common_run(earlier.hashes, later.hashes, match)]
-            if sum(later.lengths[line] for line in lines) >= min_block_chars:
-                found.update(range(lines[0], lines[-1] + 1))
+            add_block(match)
+    # A short line, aligned or not, may have met the wrong one of its places. A run is a block at any of them.
+    if any(later.numbers[place] not in found for place in shared):
+        for (start, end), earlier_start in _shared_runs(earlier, later, min_block_chars):
+            if not found.issuperset(later.numbers[start:end]):
+                add_block((earlier_start, start))
     return sorted(found)
 
 
+def _shared_runs(earlier: Outline, later: Outline, min_chars: int) -> list[tuple[Span, int]]:
+    """Each of the ``runs`` of ``later`` that ``earlier`` holds too, with the place where it first starts there."""
+    left, right = earlier.runs(min_chars), later.runs(min_chars)
+    return sorted((span, left[run_hash][0][0]) for run_hash in left.keys() & right.keys() for span in right[run_hash])
+
+
 def _common_run(left: Sequence, right: Sequence, match: Match) -> slice:
     """The part of ``right`` around a match in which both sides go on alike."""
     shift, start, end = match[0] - match[1], match[1], match[1] + 1

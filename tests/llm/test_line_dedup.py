@@ -66,6 +66,20 @@ def test_a_block_goes_though_each_of_its_lines_was_first_seen_elsewhere(spark):
     assert deduplicated(spark, texts) == [*texts[:-1], [B]]
 
 
+def test_a_block_goes_though_its_first_holder_has_each_line_alone_before(spark):
+    menu = ["Home and garden", "About the shop", "Contact the team"]
+    first = [menu[0], "one", menu[1], "two", menu[2], "three", *menu, "four"]
+    assert deduplicated(spark, [first, [A, *menu, B], [C, *menu, D]]) == [first, [A, B], [C, D]]
+
+
+def test_overlapping_blocks_of_repeated_lines_go_as_when_all_pairs_are_compared(spark):
+    chance = random.Random(0)
+    short = [str(n).ljust(chance.randint(5, 25), "x") for n in range(8)]
+    texts = [chance.choices(short, k=chance.randint(1, 30)) for _ in range(150)]
+    kept = [list(filter(None, text)) for text in deduplicated(spark, texts)]
+    assert kept == brute_force.unshared_lines(texts, MIN_BLOCK_CHARS)
+
+
 @pytest.mark.parametrize("max_rare_holders", [2, 100])
 def test_the_same_lines_go_as_when_all_pairs_are_compared(spark, max_rare_holders):
     chance = random.Random(max_rare_holders)
