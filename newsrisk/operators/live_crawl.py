@@ -78,14 +78,19 @@ class LiveCrawl:
         open_handler = partial(self._open_handler, reader and reader.profile)
 
         def fetch(part: DataFrame) -> DataFrame:
-            if reader and reader.site_rules is not None:
-                part = with_site_rules(part, reader.site_rules, ["url"]).select(*requests.columns, *RULE_COLUMNS)
+            part = self._handler_rows(part, reader)
             # Mixing the sites lets a long lane start at once, however many short ones there are.
             mixed = part.repartition(tasks, *lanes.columns).sortWithinPartitions(F.hash("url"))
             return outside.handle_rows(mixed, open_handler, _TRIES, self.threads_per_task, lanes)
 
         return outside.call_once(requests, ["url"], fetch, tasks * self.urls_per_task, journal, self.log_path, lanes)
 
+    def _handler_rows(self, requests: DataFrame, reader: PageReader | None) -> DataFrame:
+        """What the handler gets of each request: its URL, host and lane, and any rules of its site."""
+        if reader and reader.site_rules is not None:
+            return with_site_rules(requests, reader.site_rules, ["url"]).select(*requests.columns, *RULE_COLUMNS)
+        return requests
+
     def _open_handler(self, profile: Profile | None) -> Handler:
         get = self.open_transport()
         gates: dict[tuple[str, int], Pacer] = {}
