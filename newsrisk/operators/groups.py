@@ -146,6 +146,25 @@ def over_earlier_rows(
     )
 
 
+def with_positions(rows: DataFrame, keys: list[str], order: Columns) -> DataFrame:
+    """Add each row's ``position`` by ``order`` among the rows of its key, from 0, and their number as ``size``.
+
+    The rows are sorted in ranges, which a common key spans several of, and each range starts from the sizes of those
+    before it. The ranges are stored, so a retried task finds the same ones. ``rows`` is read twice.
+    """
+    numbering = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*keys, *order).withColumns(numbering), "ordered")
+    key_range, in_order = F.struct(*keys, "_range"), Window.partitionBy(F.lit(0), *keys).orderBy("_range")
+    ranges = ordered.groupBy(*keys, "_range").agg(F.max("_number").alias("_last"), F.count("*").alias("_rows"))
+    shifts = ranges.select(
+        key_range.alias("_key_range"),
+        (F.sum("_rows").over(in_order) - 1 - F.col("_last")).alias("_shift"),
+        F.sum("_rows").over(in_order.rowsBetween(*ALL_ROWS)).alias("size"),
+    )
+    position = (F.col("_number") + F.col("_shift")).alias("position")
+    return ordered.join(shifts, key_range == F.col("_key_range")).select(*rows.columns, position, "size")
+
+
 def with_spell_start(rows: DataFrame, keys: list[str], time: str, pause: timedelta, spread_by: Columns) -> DataFrame:
     """Add ``started_at``, the first ``time`` of the row's spell. A gap of ``pause`` or more ends a key's spell.
 

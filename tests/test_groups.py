@@ -99,6 +99,14 @@ def test_a_huge_text_full_of_hits_takes_linear_time(spark):
     assert time.perf_counter() - started < 60
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_positions_equal_a_window_over_the_whole_key(spark, skewed, no_broadcast, keys):
+    in_order = Window.partitionBy(*keys).orderBy(F.desc("id"))
+    plain = {"position": F.row_number().over(in_order) - 1, "size": F.count("*").over(Window.partitionBy(*keys))}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert tuples(groups.with_positions(skewed, keys, [F.desc("id")])) == tuples(skewed.withColumns(plain))
+
+
 def test_long_redirect_chains_and_loops(spark):
     moves = {f"chain{n}": f"chain{n + 1}" for n in range(40)} | {f"ring{n}": f"ring{(n + 1) % 5}" for n in range(5)}
     moves |= {"self": "self", "into-ring": "ring0"}
