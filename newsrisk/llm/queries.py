@@ -1,7 +1,7 @@
 """Ready-made jobs: each corpus operator with its production settings, over the tables in a data folder.
 
-``documents.parquet`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and ``labels.parquet`` has
-``doc_id`` and ``toxic``.
+``documents.parquet`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, ``labels.parquet`` has ``doc_id``
+and ``toxic``, and ``pages.parquet`` has ``page_id``, ``url`` and ``html``.
 """
 
 import os
@@ -9,10 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsrisk.llm.collocations import mine_collocations
 from newsrisk.llm.corpus import in_fold
 from newsrisk.llm.language import identify_languages, learn_profiles
 from newsrisk.llm.licenses import scan_licenses
 from newsrisk.llm.line_dedup import dedup_lines
+from newsrisk.llm.merkle import FIELDS, build_manifest, fold_proof, leaf_digest
 from newsrisk.llm.mixing import PLAN_COLUMNS, plan_mix, rotating_weights
 from newsrisk.llm.packing import pack_pieces
 from newsrisk.llm.personal_data import KINDS, describe_spans, find_personal_data
@@ -20,6 +22,7 @@ from newsrisk.llm.quality import judge_quality
 from newsrisk.llm.simhash import group_near_copies
 from newsrisk.llm.tokenizing import tokenize_pieces
 from newsrisk.llm.toxicity import score_toxicity, train_toxicity
+from newsrisk.llm.wrappers import extract_main_text
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -102,3 +105,24 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """The pieces of ``docs`` with the CRC-32 of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     return tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def audited_manifest(docs: DataFrame, copied_text: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether its proof also holds for its text in another copy."""
+    copied_leaf = leaf_digest([copied_text if name == "text" else name for name in FIELDS])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    manifest = build_manifest(docs.withColumn("copied_leaf", copied_leaf), keep=["copied_leaf"])
+    digests = F.sha2(siblings, 256).alias("proof_sha256"), fold_proof("copied_leaf").alias("folded_root")
+    audited = manifest.select("doc_id", "leaf", "subroot", "root", *digests)
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts belong together most."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what its site puts around it."""
+    texts = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "aligned_pages")

@@ -1,9 +1,10 @@
 """Slow, plain versions of the corpus operators, to compare them with."""
 
+import hashlib
 import re
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -126,3 +127,78 @@ def edit_distance(left: str, right: str) -> int:
         for j, b in enumerate(right, 1):
             row.append(above[j - 1] if a == b else 1 + min(above[j], row[-1]))
     return row[-1]
+
+
+def merkle_leaf(*fields) -> str:
+    framed = ("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields)
+    return hashlib.sha256("".join(framed).encode()).hexdigest()
+
+
+def merkle_tree(digests: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root over whole levels held in memory, and the proof of each leaf."""
+    proofs, places = [[] for _ in digests], list(range(len(digests)))
+    while len(digests) > 1:
+        runs = [digests[start : start + arity] for start in range(0, len(digests), arity)]
+        for proof, place in zip(proofs, places):
+            run = runs[place // arity]
+            proof.append(("".join(run[: place % arity]), "".join(run[place % arity + 1 :])))
+        digests = [hashlib.sha256("".join(run).encode()).hexdigest() for run in runs]
+        places = [place // arity for place in places]
+    return digests[0], proofs
+
+
+def merkle_manifest(rows: list[tuple], arity: int = 3) -> list[tuple]:
+    """From rows that start with id and source: id, source, position, leaf, subroot, root and proof."""
+    leaves = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[1] is not None, (row[1] or "").encode())):
+        leaves[row[1]].append((row[0] is not None, row[0], merkle_leaf(*row)))
+    trees = {source: merkle_tree([leaf for *_, leaf in sorted(own)], arity) for source, own in leaves.items()}
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees.values()], arity)
+    return [
+        (doc_id, source, position, leaf, subroot, root, proofs[position] + upper)
+        for (source, (subroot, proofs)), upper in zip(trees.items(), upper_proofs)
+        for position, (_, doc_id, leaf) in enumerate(sorted(leaves[source]))
+    ]
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> Counter:
+    """From texts and their languages, the count of every language and tuple of words."""
+    counts = Counter()
+    for text, lang in rows:
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered):
+            found = tuple(re.findall(r"[^\x20\x09]+", piece))
+            spans = ((at, at + n) for at in range(len(found)) for n in range(min(max_words, len(found) - at) + 1))
+            counts.update(("und" if lang is None else lang, found[start:end]) for start, end in spans)
+    return counts
+
+
+def collocations(rows: list[tuple], max_words=4, min_count=30, subsuming_percent=80, per_language=2000) -> list[tuple]:
+    """lang, rank, phrase, a, l, r, n and score."""
+    counts, longer, kept = phrase_counts(rows, max_words), Counter(), defaultdict(list)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) >= 2 and count >= min_count}
+    for (lang, phrase), a in candidates.items():
+        for part in {phrase[start:end] for end in range(len(phrase) + 1) for start in range(end)} - {phrase}:
+            longer[lang, part] = max(longer[lang, part], a)
+    for (lang, phrase), a in candidates.items():
+        cuts = [(k, counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase))]
+        score, _, left, right = min((2_000_000 * a // (left + right), k, left, right) for k, left, right in cuts)
+        if 100 * longer[lang, phrase] < subsuming_percent * a:
+            kept[lang].append((" ".join(phrase), a, left, right, counts[lang, ()], score))
+    return [
+        (lang, rank, *row)
+        for lang in sorted(kept)
+        for rank, row in enumerate(sorted(kept[lang], key=lambda r: (-r[5], -r[1], r[0].encode()))[:per_language], 1)
+    ]
+
+
+def tree_matching_score(left, right) -> int:
+    """Try every way of pairing the children in order."""
+
+    def best(own: list, other: list) -> int:
+        if not own or not other:
+            return 0
+        paired = tree_matching_score(own[0][0], other[0][0]) + best(own[1:], other[1:])
+        return max(paired, best(own[1:], other), best(own, other[1:]))
+
+    return 1 + (left.name == right.name) + best(left.runs, right.runs) if left.tag == right.tag else 0
