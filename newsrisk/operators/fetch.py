@@ -13,8 +13,9 @@ from newsrisk.functions.text import has_text
 from newsrisk.operators.extract import PageReader, is_ok
 from newsrisk.operators.groups import ALL_ROWS, first_rows, lookup, prefilter
 from newsrisk.operators.outside import MAX_TRIES
-from newsrisk.operators.redirects import follow_within_tries
+from newsrisk.operators.redirects import redirect_target, redirected_tries, urls_on_the_way
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
+from newsrisk.sources.folders import materialize
 
 # Why a link gives no event, in the order in which the reasons are tested.
 FETCH_ERROR, BAD_STATUS, NO_TITLE, NO_BODY = "fetch_error", "bad_status", "no_title", "no_body"
@@ -32,7 +33,7 @@ class Crawl(Protocol):
         """Try each URL until it gives status 200, following redirects; see ``last_pages``."""
 
     def articles(self, urls: DataFrame, reader: PageReader, journal: str | None = None) -> DataFrame:
-        """Try each URL until it gives a complete article; see ``last_articles``.
+        """Try each URL until it gives a complete article, following redirects; see ``last_articles``.
 
         If the source's requests cost anything, it keeps their responses in the folder ``journal`` and never repeats
         those.
@@ -43,7 +44,8 @@ class Crawl(Protocol):
 class RecordedCrawl:
     """Replays a fetch log: a URL's tries are its earliest responses, after the ``skip`` that earlier runs used up.
 
-    Responses are ranked without their HTML, which is the bulk of the log.
+    Tries are worked out without the HTML, which is the bulk of the log. Only redirects and their targets are walked,
+    and the response that a try ends at is joined once.
     """
 
     log: DataFrame
@@ -51,21 +53,32 @@ class RecordedCrawl:
 
     def pages(self, urls: DataFrame) -> DataFrame:
         """See ``Crawl.pages``. Only the responses that end a URL's tries are joined to their HTML."""
-        tries = follow_within_tries(self._numbered(self.log, "status", "redirect_to", "elapsed_s"))
-        last = _last_used_try(tries.join(urls, "url", "left_semi"), is_ok(), F.col("failed"))
-        contents = self.log.select("fetch_id", "error", "html").join(last, "fetch_id", "left_semi")
+        last = _last_used_try(self.tries(urls), is_ok(), F.col("failed"))
+        ends = last.select("fetch_id").distinct()
+        contents = self.log.select("fetch_id", "error", "html").join(ends, "fetch_id", "left_semi")
         return lookup(last, contents.dropDuplicates(["fetch_id"]), ["fetch_id"], ["url"]).select(*_PAGE_COLUMNS)
 
     def articles(self, urls: DataFrame, reader: PageReader, journal: str | None = None) -> DataFrame:
-        """See ``Crawl.articles``. Pages are parsed where they are scanned, and a redirect is a failed try."""
-        log = prefilter(self.log, urls)
-        chosen = self._numbered(log).join(urls, "url", "left_semi").select("fetch_id", "attempt")
-        return last_articles(judge_responses(log, reader).dropDuplicates(["fetch_id"]).join(chosen, "fetch_id"))
-
-    def _numbered(self, log: DataFrame, *columns: str) -> DataFrame:
-        responses = log.select("url", *RESPONSE_ORDER, *columns).distinct()
-        ranked = first_rows(responses, ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "rank")
-        return ranked.withColumn("attempt", F.col("rank") - self.skip).where("attempt > 0").drop("rank")
+        """See ``Crawl.articles``. Pages are parsed where they are scanned, by the rules of the site that sent them."""
+        tries = self.tries(urls).drop("status")
+        judged = judge_responses(prefilter(self.log, tries.select("fetch_id")), reader)
+        ends = judged.select("fetch_id", "reject_reason", "raw_title", "raw_body").dropDuplicates(["fetch_id"])
+        reason = F.when(F.col("failed"), FETCH_ERROR).otherwise(F.col("reject_reason"))
+        return last_articles(lookup(tries, ends, ["fetch_id"], ["url"], "inner").withColumn("reject_reason", reason))
+
+    def tries(self, urls: DataFrame) -> DataFrame:
+        """Each ``attempt`` that the log allows at one of ``urls``: where it ends, its seconds, and if it ``failed``."""
+        own = self._numbered(urls).where((F.col("attempt") > 0) & redirect_target().isNull())
+        direct = own.drop("fetched_at", "redirect_to").withColumn("failed", F.col("status").isNull())
+        moved = redirected_tries(self._numbered(urls_on_the_way(self.log, urls))).join(urls, "url", "left_semi")
+        # After an earlier run, a URL has only as many tries left as it has responses of its own.
+        moved = moved.where("starts_anew") if self.skip else moved
+        return materialize(direct.unionByName(moved.drop("starts_anew")), "tries")
+
+    def _numbered(self, urls: DataFrame) -> DataFrame:
+        responses = prefilter(self.log, urls).select("url", *RESPONSE_ORDER, "status", "redirect_to", "elapsed_s")
+        ranked = first_rows(responses.distinct(), ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "attempt")
+        return ranked.withColumn("attempt", F.col("attempt") - self.skip).join(urls, "url", "left_semi")
 
 
 def distinct_urls(links: DataFrame) -> DataFrame:

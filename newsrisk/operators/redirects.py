@@ -5,44 +5,63 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from newsrisk.operators.groups import lookup
+from newsrisk.operators.groups import is_broadcastable, lookup
 from newsrisk.operators.outside import MAX_TRIES
 from newsrisk.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
+# Joins to a broadcast table need no shuffle, so one pass can afford many of them.
+_BROADCAST_JOINS_PER_PASS = 15
+
 
 def redirect_target() -> Column:
     """The URL that a response sends the client on to, or null if it is no redirect."""
     return F.when(F.col("status").isin(*REDIRECT_STATUSES), F.col("redirect_to"))
 
 
-def follow_within_tries(responses: DataFrame) -> DataFrame:
-    """From each URL's responses, numbered in ``attempt``, one row per try that is made at the URL.
+def urls_on_the_way(log: DataFrame, urls: DataFrame) -> DataFrame:
+    """The only URLs that a redirected try can meet: those of ``urls`` that ever redirect, and redirects' targets."""
+    redirects = log.where(F.col("status").isin(*REDIRECT_STATUSES)).select("url", "redirect_to").dropna()
+    moved = redirects.select("url").distinct().join(urls, "url", "left_semi")
+    return moved.union(redirects.select("redirect_to")).distinct()
+
+
+def redirected_tries(responses: DataFrame) -> DataFrame:
+    """From the responses of ``urls_on_the_way``, numbered in ``attempt``, the tries that begin with a redirect.
 
     In a try, every URL on the way gives its response of that number, or else its last; the try is made only if one
     of them is new. A row has the last response's ``fetch_id`` and ``status`` and the seconds of all. The try ``failed``
-    if it ended without a status, or at a redirect to a URL that has no response or was already met.
+    if it ended without a status, or at a redirect to a URL that has no response or was already met. ``starts_anew``
+    says that its first response is new.
     """
     attempt, last_attempt = F.col("attempt"), F.max("attempt").over(Window.partitionBy("url"))
     serves = F.sequence(attempt, F.when(attempt == last_attempt, MAX_TRIES).otherwise(attempt))
-    is_failure = F.col("status").isNull() | redirect_target().isNotNull()
-    step = F.struct("fetch_id", "status", "elapsed_s", is_failure.alias("failed"), (F.col("reuse") == 0).alias("new"))
-    walks = (
+    flags = redirect_target().isNotNull().alias("moved"), (F.col("reuse") == 0).alias("new")
+    step = F.struct("fetch_id", "status", "elapsed_s", *flags)
+    steps = (
         responses.withColumn("serves", serves)
         .select("*", F.posexplode("serves").alias("reuse", "served"))
         .select("url", F.col("served").alias("attempt"), F.array(step).alias("path"), redirect_target().alias("target"))
+        .where(attempt > 0)
+    )
+    start, end = F.element_at("path", 1), F.element_at("path", -1)
+    made = _walk_to_ends(steps).where(start["moved"] & F.array_contains("path.new", True))
+    return made.select(
+        "url",
+        "attempt",
+        end["fetch_id"].alias("fetch_id"),
+        end["status"].alias("status"),
+        F.aggregate(F.array_compact("path.elapsed_s"), F.lit(0.0), lambda total, more: total + more).alias("elapsed_s"),
+        (end["status"].isNull() | end["moved"]).alias("failed"),
+        start["new"].alias("starts_anew"),
     )
-    end = F.element_at("path", -1)
-    seconds = F.aggregate(F.array_compact("path.elapsed_s"), F.lit(0.0), lambda total, more: total + more)
-    made = _walk_to_ends(walks).where(F.array_contains("path.new", True))
-    ending = (end[name].alias(name) for name in ("fetch_id", "status", "failed"))
-    return made.select("url", "attempt", *ending, seconds.alias("elapsed_s"))
 
 
 def _walk_to_ends(walks: DataFrame) -> DataFrame:
-    """In each pass, a walk with a ``target`` takes over the path from there, so ``n`` hops need log2(n) passes."""
+    """A walk with a ``target`` takes over the path from there, so ``n`` hops need log2(n) passes at most."""
     is_open, ended = F.col("target").isNotNull(), []
+    longer = F.concat("path", F.coalesce("more", F.array())).alias("path"), F.col("next_target").alias("target")
     while True:
         seen = Observation()
         walks = materialize(walks.observe(seen, F.count("target").alias("open")), "walks")
@@ -50,11 +69,9 @@ def _walk_to_ends(walks: DataFrame) -> DataFrame:
         if not seen.get["open"]:
             return everything
         ended.append(walks.where(~is_open))
-        onward = everything.toDF("target", "attempt", "more", "next_target")
-        longer = F.concat("path", F.coalesce("more", F.array()))
-        path = F.array_distinct(longer)
+        walks, onward = walks.where(is_open), everything.toDF("target", "attempt", "more", "next_target")
+        for _ in range(_BROADCAST_JOINS_PER_PASS if is_broadcastable(onward) else 1):
+            walks = lookup(walks, onward, ["target", "attempt"], ["url"]).select("url", "attempt", *longer)
         # A walk that meets a response again has gone round a loop, and ends before it.
-        target = F.when(F.size(path) == F.size(longer), F.col("next_target"))
-        walks = lookup(walks.where(is_open), onward, ["target", "attempt"], ["url"]).select(
-            "url", "attempt", path.alias("path"), target.alias("target")
-        )
+        path = F.array_distinct("path")
+        walks = walks.withColumns({"path": path, "target": F.when(F.size(path) == F.size("path"), F.col("target"))})

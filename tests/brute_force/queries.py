@@ -125,18 +125,28 @@ class Expected:
         category = self.dictionaries.category(summary)
         return summary, self.dictionaries.location(body), category, *self.dictionaries.impact(summary, category)
 
+    def tries(self, url: str | None, skip: int):
+        """For each try, the responses that it receives and whether it ends in an exception."""
+        for number in range(skip, skip + 3):
+            received, target = {}, url
+            while self.by_url.get(target) and target not in received:
+                received[target] = last = self.by_url[target][: number + 1][-1]
+                target = last["redirect_to"] if last["status"] in (301, 302, 303, 307, 308) else None
+            if any(len(self.by_url[met]) > number for met in received if met == url or not skip):
+                yield list(received.values()), target is not None or last["status"] is None
+
     def outcome(self, link: dict, enrich=None, profile=EXTENDED, skip=0) -> dict:
         result = link | dict.fromkeys(["fetch_id", *EVENT_FIELDS]) | {"attempts": 0, "seconds": 0.0}
         result["reject_reason"] = "fetch_error"
-        for response in self.by_url.get(link["url"], [])[skip : skip + 3]:
+        for received, is_exception in self.tries(link["url"], skip):
+            response = received[-1]
             title, body = response["document"].article(profile)
-            status = response["status"]
-            faults = {"fetch_error": status is None, "bad_status": status != 200}
+            faults = {"fetch_error": is_exception, "bad_status": response["status"] != 200}
             faults |= {"no_title": not title, "no_body": not body}
             result["reject_reason"] = next((reason for reason, applies in faults.items() if applies), None)
             result["fetch_id"] = response["fetch_id"]
             result["attempts"] += 1
-            result["seconds"] += response["elapsed_s"] or 0
+            result["seconds"] += sum(row["elapsed_s"] or 0 for row in received)
             if result["reject_reason"] is None:
                 result["body"] = text.clean(body)
                 if enrich and (fields := enrich(result["body"])):

@@ -10,6 +10,7 @@ from newsrisk.operators.fetch import RecordedCrawl, distinct_urls, link_outcomes
 from newsrisk.plans.enrichers import ModelEnricher
 from newsrisk.plans.work import WorkFolder
 from newsrisk.queries.catalog import all_queries
+from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import read_table, read_tables
 from tests.helpers import frame, plan_of
 
@@ -47,9 +48,19 @@ def test_reports_on_responses_read_no_pages(plan, name):
     assert "html" not in plan(name)
 
 
-def test_tries_are_ranked_without_their_pages(plan):
-    scans = re.findall(r"FileScan parquet \[(fetch_id[^]]*)]", plan("run_metrics"))
-    assert sorted("html" in columns for columns in scans) == [False, True]
+def test_tries_are_ranked_without_their_pages(plan, monkeypatch):
+    stored = []
+
+    def watched(rows, purpose):
+        stored.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    for module in ("fetch", "redirects"):
+        monkeypatch.setattr(f"newsrisk.operators.{module}.materialize", watched)
+    scans = re.findall(r"FileScan parquet \[([^]]*)]", plan("run_metrics"))
+    assert sum("html" in columns for columns in scans) == 1
+    assert any("WindowGroupLimit" in text for text in stored)
+    assert not any("html" in text for text in stored)
 
 
 def test_a_replay_parses_pages_before_any_shuffle(spark, data_dir, plan):
