@@ -26,7 +26,7 @@ from newsrisk.sources.clients import MODEL_KEY_VARIABLE, HttpModelClient
 from newsrisk.sources.folders import Folder
 from newsrisk.sources.link_files import read_link_files
 from newsrisk.sources.result_workbooks import manifest
-from newsrisk.sources.tables import PlainTable, read_parquet
+from newsrisk.sources.tables import Table, read_parquet
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> Crawl:
@@ -139,7 +139,7 @@ def _briefs(options: argparse.Namespace) -> None:
         brief_workbooks(sources, targets, supply_chains(lexicon), model, reports.path, work)
         _print_files(reports)
     else:
-        briefs = write_briefs(output.events.read(), lexicon, model, f"{output.path}/briefs", work)
+        briefs = write_briefs(output.events(), lexicon, model, f"{output.path}/briefs", work)
         print(f"{briefs.where('brief IS NOT NULL').count()} of {briefs.count()} briefs written")
 
 
@@ -149,9 +149,14 @@ def _query(options: argparse.Namespace) -> None:
     if not options.output:
         query(spark, options.data).show()
     elif "output_path" in inspect.signature(query).parameters:
-        PlainTable(spark, f"{options.output}/result").replace(query(spark, options.data, options.output))
+        Table(spark, f"{options.output}/result").replace(query(spark, options.data, options.output))
     else:
-        PlainTable(spark, options.output).replace(query(spark, options.data))
+        Table(spark, options.output).replace(query(spark, options.data))
+
+
+def _where(options: argparse.Namespace) -> None:
+    """Show the plain Parquet folders that hold a table's current rows, for other tools to read."""
+    print(*Table(build_session(), options.table).versions.required(), sep="\n")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -226,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="folder for the rows and all else that the job writes, instead of showing some")
 
+    command("where", _where).add_argument("table", help="a table in an output folder, such as out/links")
     command("list", _list)
     return parser
 

@@ -11,7 +11,7 @@ from newsrisk.operators.groups import is_small, lookup
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import POSITION
 from newsrisk.sources.result_workbooks import read_workbooks, write_workbooks
-from newsrisk.sources.tables import FULL, PlainTable, Versions
+from newsrisk.sources.tables import FULL, Table, Versions
 from newsrisk.sources.workbooks import OK
 
 # Batch services limit the length of a request file.
@@ -65,7 +65,7 @@ def write_briefs(
     named = tag_supply_chains(events, lexicon).select(*POSITION, "chain", F.lit(True).alias("named_in_summary"))
     marked = briefs.join(named, [*POSITION, "chain"], "left").fillna(False, ["named_in_summary"])
     columns = [*POSITION, "chain", "url", "title", "location", "category", "named_in_summary", "brief", "error"]
-    return PlainTable(spark, output_path).replace(marked.select(*columns))
+    return Table(spark, output_path).replace(marked.select(*columns))
 
 
 def brief_workbooks(
@@ -87,7 +87,7 @@ def brief_workbooks(
     work = work or WorkFolder(spark)
     rows = work.keep("events", lambda: read_workbooks(sources, ".", BRIEF_FIELDS))
     unusable = rows.where(F.col("state") != OK).select("batch_id", "path", "state")
-    usable = targets.join(PlainTable(spark, f"{output_path}/quarantine").replace(unusable), "batch_id", "left_anti")
+    usable = targets.join(Table(spark, f"{output_path}/quarantine").replace(unusable), "batch_id", "left_anti")
     events = rows.select("batch_id", F.col("position").alias("row_idx"), *BRIEF_FIELDS)
     briefs = work.keep("briefs", lambda: with_briefs(events, chains, model, work))
     numbered = briefs.withColumn("source_position", F.col("row_idx").cast("string"))

@@ -39,7 +39,7 @@ def evaluate(output: RunOutput, truth: DataFrame) -> Evaluation:
 def refresh(output: RunOutput) -> Evaluation | None:
     """After a retry, write the run's workbooks and reports again, so far as it had any."""
     if output.table("targets").exists():
-        write_workbooks(output.events.read(), output.table("targets").read(), output.path)
+        write_workbooks(output.events(), output.table("targets").read(), output.path)
     return _report(output, output.table("truth").read()) if output.table("truth").exists() else None
 
 
@@ -104,7 +104,7 @@ def _run_sheets(
         output.table("quarantine").replace(workbooks.unusable_files(output.table("inputs").replace(inputs)))
 
     def export() -> None:
-        write_workbooks(output.events.read(), output.table("targets").replace(targets), output_path)
+        write_workbooks(output.events(), output.table("targets").replace(targets), output_path)
 
     *_, evaluation = side_by_side(
         output.spark,
@@ -116,7 +116,7 @@ def _run_sheets(
 
 
 def _report(output: RunOutput, truth: DataFrame) -> Evaluation:
-    events, rejects = output.events.read(), output.rejects.read()
+    events, rejects = output.events(), output.rejects()
     scores = output.table("scores").replace(
         score_events(events, truth).select(*POSITION, "category", "true_category", "score", "alias_score", "elapsed_s")
     )

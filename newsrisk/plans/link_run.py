@@ -1,8 +1,7 @@
 """The central job: from a table of links to a table of events and a table of rejected links."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from newsrisk.operators.extract import PageReader, clean_articles
 from newsrisk.operators.fetch import PAGE_FAILURES, Crawl, copy_to_links, distinct_urls
 from newsrisk.plans.enrichers import Enricher
 from newsrisk.plans.work import WorkFolder
-from newsrisk.schemas import LINKS, POSITION, RESULT_COLUMNS, require_schema
-from newsrisk.sources.tables import PlainTable, Table, side_by_side
+from newsrisk.schemas import LINKS, OUTCOMES, POSITION, RESULT_COLUMNS, require_schema
+from newsrisk.sources.tables import Table
 
 _EFFORT = ["attempts", "elapsed_s"]
 
@@ -31,33 +30,36 @@ def rejects_among(outcomes: DataFrame) -> DataFrame:
 
 
 class RunOutput:
-    """The output folder of a run. Its ``events`` and ``rejects`` together hold each link exactly once.
+    """The output folder of a run. Its table ``links`` holds each link exactly once, as an event or as a reject.
 
-    Both are kept as versions, so that ``read`` never gives half a table. When a run has finished, the sub-folders of
-    these names also hold them as plain Parquet for other tools.
+    The two kinds lie in the sub-folders ``part=events`` and ``part=rejects``. One write fills both and one step makes
+    them current, so a stop never leaves half of either, or the events of one run with the rejects of another.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.events = Table(spark, f"{path}/versions/events", lambda rows: rows.dropDuplicates(POSITION))
-        self.rejects = Table(spark, f"{path}/versions/rejects", lambda rows: rows.dropDuplicates(POSITION))
+        part = F.when(F.col("reject_reason").isNull(), "events").otherwise("rejects")
+        self.links = Table(spark, f"{path}/links", lambda rows: rows.dropDuplicates(POSITION), OUTCOMES, part)
 
-    def write(self, outcomes: DataFrame, work: WorkFolder, how: Callable[[Table, DataFrame], object]) -> None:
-        """Put the outcomes of a run into both tables, once, with ``Table.replace`` or ``Table.upsert``."""
-        side_by_side(
-            self.spark,
-            lambda: work.once("events", lambda: how(self.events, events_among(outcomes))),
-            lambda: work.once("rejects", lambda: how(self.rejects, rejects_among(outcomes))),
-        )
+    def events(self) -> DataFrame:
+        """The event table as of now."""
+        return events_among(self.links.read())
 
-    def deliver(self) -> None:
-        """Bring the plain copies of both tables up to date."""
-        tables = {"events": self.events, "rejects": self.rejects}
-        side_by_side(self.spark, *(partial(self.table(name).replace, kept.read()) for name, kept in tables.items()))
+    def rejects(self) -> DataFrame:
+        """The rejected links as of now."""
+        return rejects_among(self.links.read())
 
-    def table(self, name: str) -> PlainTable:
-        """A plain table in the folder, such as a report."""
-        return PlainTable(self.spark, f"{self.path}/{name}")
+    def replace(self, outcomes: DataFrame) -> DataFrame:
+        """Make these outcomes the only ones, and return them as read back."""
+        return self.links.replace(outcomes.select(*OUTCOMES.names))
+
+    def add(self, outcomes: DataFrame) -> DataFrame:
+        """Add the outcomes of further links, and return them as read back. Adding them again doubles nothing."""
+        return self.links.upsert(outcomes.select(*OUTCOMES.names))
+
+    def table(self, name: str) -> Table:
+        """Another table in the folder, such as a report."""
+        return Table(self.spark, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -98,8 +100,8 @@ class LinkJob:
         """Process ``links`` and replace the event and rejects tables at ``output_path``."""
         work = work or WorkFolder(links.sparkSession)
         output = RunOutput(links.sparkSession, output_path)
-        output.write(self.outcomes(links, work), work, Table.replace)
-        work.once("delivery", output.deliver)
+        outcomes = self.outcomes(links, work)
+        work.once("output", lambda: output.replace(outcomes))
         return output
 
     def retry_rejects(
@@ -111,7 +113,7 @@ class LinkJob:
         keeps that reason. The outcomes count only the new tries and seconds, and the stored tables count all.
         """
         work = (work or WorkFolder(output.spark)).part("retry")
-        rejects = work.keep("earlier-rejects", output.rejects.read)
+        rejects = work.keep("earlier-rejects", output.rejects)
         earlier = rejects.select(*POSITION, F.struct("reject_reason", "fetch_id", *_EFFORT).alias("earlier"))
         chosen = rejects.where(F.col("reject_reason").isin(*reasons))
         outcomes = work.keep("outcomes", lambda: self.outcomes(chosen, work).join(earlier, POSITION))
@@ -120,11 +122,8 @@ class LinkJob:
         is_new = ~F.col("fetch_id").eqNullSafe(F.col("earlier.fetch_id"))
         totals = {name: F.col("earlier")[name] + F.when(is_new, F.col(name)).otherwise(0) for name in _EFFORT}
         tried = outcomes.where("attempts > 0").withColumns(totals)
-        remaining = rejects.join(tried, POSITION, "left_anti").unionByName(rejects_among(tried))
-        # In this order, a stop in between loses no link.
-        work.once("events", lambda: output.events.upsert(events_among(tried)))
-        work.once("rejects", lambda: output.rejects.replace(remaining))
-        work.once("delivery", output.deliver)
+        untouched = output.links.read().join(tried, POSITION, "left_anti")
+        work.once("output", lambda: output.replace(untouched.unionByName(tried.select(*untouched.columns))))
 
         first_reason = F.col("earlier.reject_reason")
         reason = F.when(F.col("attempts") == 0, first_reason).otherwise(F.col("reject_reason"))

@@ -1,17 +1,20 @@
 """Checked loads: rows that pass go to a table and the others to a quarantine, so that none is lost."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from newsrisk.functions.dates import utc_day
 from newsrisk.functions.urls import url_host, url_problem
 from newsrisk.schemas import PAST_EVENTS, RESULT_COLUMNS, STRING, require_schema
+from newsrisk.sources.folders import Folder
 from newsrisk.sources.link_files import read_link_files
-from newsrisk.sources.tables import PlainTable, side_by_side
+from newsrisk.sources.tables import LOAD, Table, Versions, read_folders, side_by_side
 
-_PUBLISHED = StructType([*PAST_EVENTS, StructField("day", DateType())])
-_QUARANTINED = StructType([*_PUBLISHED, StructField("null_column", STRING)])
+_CHECKED = StructType([*PAST_EVENTS, StructField("null_column", STRING)])
 
 
 def write_apart(rows: DataFrame, problem: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -19,8 +22,8 @@ def write_apart(rows: DataFrame, problem: str, table_path: str, quarantine_path:
     spark, is_sound = rows.sparkSession, F.col(problem).isNull()
     sound, quarantined = side_by_side(
         spark,
-        lambda: PlainTable(spark, table_path).replace(rows.where(is_sound)),
-        lambda: PlainTable(spark, quarantine_path).replace(rows.where(~is_sound)),
+        lambda: Table(spark, table_path).replace(rows.where(is_sound)),
+        lambda: Table(spark, quarantine_path).replace(rows.where(~is_sound)),
     )
     return sound.union(quarantined)
 
@@ -32,25 +35,40 @@ def ingest_link_files(spark: SparkSession, source_path: str, table_path: str, qu
 
 
 class PublishedEvents:
-    """Events stored by the UTC day on which they were written, so that one day can be redone alone."""
+    """Events stored by the UTC day on which they were written, so that one day can be redone alone.
+
+    Each publication is one write into a new version, with a folder per day that has ``part=events`` and
+    ``part=quarantine`` in it. A day is read from the last finished version that holds it. A stop therefore leaves
+    all days as they were, in both parts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PlainTable(spark, f"{path}/events", _PUBLISHED)
-        self.quarantine = PlainTable(spark, f"{path}/quarantine", _QUARANTINED)
+        self.spark, self.versions = spark, Versions(spark, path)
 
     def publish(self, events: DataFrame) -> None:
-        """Replace the days among ``events`` in both tables, so that together they hold exactly these rows for them.
-
-        A row with a null result column is quarantined with that column's name.
-        """
+        """Replace the days among ``events``. A row with a null result column is quarantined with that column's name."""
         first_null = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in RESULT_COLUMNS))
+        part = F.when(first_null.isNull(), "events").otherwise("quarantine")
         checked = require_schema(events, PAST_EVENTS, "events").withColumns(
-            {"day": utc_day("written_at"), "null_column": first_null}
-        )
-        is_sound = F.col("null_column").isNull()
-        days = [row.day for row in checked.select("day").distinct().collect()]
-        side_by_side(
-            events.sparkSession,
-            lambda: self.table.replace_days(checked.where(is_sound).drop("null_column"), days),
-            lambda: self.quarantine.replace_days(checked.where(~is_sound), days),
+            {"null_column": first_null, "day": utc_day("written_at"), "part": part}
         )
+        # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
+        self.versions.add(LOAD, checked.hint("rebalance", "day").write.partitionBy("day", "part").parquet)
+
+    def day_folders(self, days: Iterable[date] | None = None) -> list[str]:
+        """The current folder of each published day, or of those among ``days``."""
+        stored = ((name, path) for path in self.versions.required() for name in Folder(self.spark, path).names())
+        newest = {name: f"{path}/{name}" for name, path in stored if name.startswith("day=")}
+        wanted = newest.keys() if days is None else {f"day={day}" for day in days}
+        return [newest[name] for name in sorted(newest.keys() & wanted)]
+
+    def events(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The valid rows with their ``day``. Naming ``days`` leaves the folders of all others unread."""
+        return self._read(days).where(F.col("null_column").isNull()).drop("null_column")
+
+    def quarantine(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All other rows, with their first ``null_column``."""
+        return self._read(days).where(F.col("null_column").isNotNull())
+
+    def _read(self, days: Iterable[date] | None) -> DataFrame:
+        return read_folders(self.spark, self.day_folders(days), _CHECKED).withColumn("day", utc_day("written_at"))

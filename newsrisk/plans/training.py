@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsrisk.operators.learning import TRAIN, Classifier, split_accuracy
 from newsrisk.sources.folders import materialize
-from newsrisk.sources.tables import PlainTable
+from newsrisk.sources.tables import Table
 
 _OUTPUTS = ("model", "predictions", "accuracy")
 
@@ -19,7 +19,7 @@ def train_and_predict(rows: DataFrame, keys: list[str], classifier: Classifier,
     """
     spark = rows.sparkSession
     examples = materialize(rows, "examples")
-    models, predictions, accuracy = (PlainTable(spark, f"{output_path}/{name}") for name in _OUTPUTS)
+    models, predictions, accuracy = (Table(spark, f"{output_path}/{name}") for name in _OUTPUTS)
     model = models.replace(classifier.train(examples.where(F.col("split") == TRAIN)))
     predicted = predictions.replace(classifier.predict(examples, keys, model))
     accuracy.replace(split_accuracy(predicted))

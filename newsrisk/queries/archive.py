@@ -6,7 +6,7 @@ from newsrisk.operators import classify, places, trends
 from newsrisk.operators.evaluate import with_standard_labels
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import PlainTable, Table, read_table, read_tables
+from newsrisk.sources.tables import Table, read_table, read_tables
 
 
 def _standard_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def validate_event_labels(spark: SparkSession, data_dir: str, output_path: str |
     """The standard spelling of each event's category and area. Events that lack one are written out for review."""
     checked = with_standard_labels(read_table(spark, data_dir, "past_events"))
     folder = output_path or scratch_folder(spark, "labels")
-    PlainTable(spark, f"{folder}/review").replace(checked.where("NOT valid"))
+    Table(spark, f"{folder}/review").replace(checked.where("NOT valid"))
     return checked.select(*POSITION, "category_label", "area_label", "valid")
 
 

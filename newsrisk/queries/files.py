@@ -9,7 +9,7 @@ from newsrisk.schemas import POSITION, RESULT_COLUMNS
 from newsrisk.sources import workbooks
 from newsrisk.sources.folders import scratch_folder
 from newsrisk.sources.result_workbooks import numbered_targets, read_export, write_workbooks
-from newsrisk.sources.tables import PlainTable, read_table
+from newsrisk.sources.tables import Table, read_table
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -17,8 +17,8 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_path: str | None =
     folder = output_path or scratch_folder(spark, "workbook-scan")
     workbooks.unpack_uploads(read_table(spark, data_dir, "workbook_files"), f"{folder}/inbox")
     files = workbooks.workbook_files(spark.read, f"{folder}/inbox")
-    sheets = PlainTable(spark, f"{folder}/sheets").replace(workbooks.read_sheets(files))
-    PlainTable(spark, f"{folder}/quarantine").replace(workbooks.unusable_files(sheets))
+    sheets = Table(spark, f"{folder}/sheets").replace(workbooks.read_sheets(files))
+    Table(spark, f"{folder}/quarantine").replace(workbooks.unusable_files(sheets))
     return workbooks.sheet_rows(sheets)
 
 
@@ -41,4 +41,4 @@ def publish_event_table(spark: SparkSession, data_dir: str, output_path: str | N
     published = PublishedEvents(spark, output_path or scratch_folder(spark, "published"))
     published.publish(events)
     published.publish(events.where(day == events.agg(F.max(day)).scalar()))
-    return published.table.read().select(*POSITION, "day", "written_at", *RESULT_COLUMNS)
+    return published.events().select(*POSITION, "day", "written_at", *RESULT_COLUMNS)

@@ -39,7 +39,7 @@ def _run_all_links(spark: SparkSession, data_dir: str, job: LinkJob, output_path
 
 
 def _results(output: RunOutput) -> DataFrame:
-    return output.events.read().select(*POSITION, *RESULT_COLUMNS)
+    return output.events().select(*POSITION, *RESULT_COLUMNS)
 
 
 def _run_all_workbooks(spark: SparkSession, data_dir: str, profile: Profile, output_path: str | None) -> DataFrame:

@@ -38,6 +38,16 @@ def struct_of(**fields: DataType) -> StructType:
 LINKS = struct_of(batch_id=LONG, row_idx=LONG, url=STRING)
 # Link sheets that have been loaded, with URLs as people typed them.
 LINK_ROWS = struct_of(batch_id=LONG, row_idx=LONG, url=STRING, listed_at=TIMESTAMP)
+# What became of each link: its event, or the reason for rejecting it.
+OUTCOMES = struct_of(
+    batch_id=LONG,
+    row_idx=LONG,
+    **dict.fromkeys(RESULT_COLUMNS, STRING),
+    reject_reason=STRING,
+    attempts=INT,
+    elapsed_s=DOUBLE,
+    fetch_id=LONG,
+)
 # Hand-made categories, by the position of their link.
 CATEGORY_ROWS = struct_of(batch_id=LONG, row_idx=LONG, true_category=STRING)
 # Uploaded xlsx files. ``kind`` is "links" or "truth".

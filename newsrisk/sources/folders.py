@@ -27,7 +27,6 @@ class Folder:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._gateway = spark.sparkContext._gateway
 
     def uri(self) -> str:
         """The folder's absolute URI, which means the same on every machine."""
@@ -58,16 +57,6 @@ class Folder:
         """Create an empty marker file at the relative path, unless there is a file already."""
         self._files.createNewFile(self._make_path(self._path, name))
 
-    def put(self, name: str, final_name: str) -> None:
-        """Give a finished file its final relative path, taking the place of an earlier file of that name."""
-        source, target = (self._make_path(self._path, part) for part in (name, final_name))
-        if not self._files.rename(source, target):
-            hadoop = self._gateway.jvm.org.apache.hadoop.fs
-            overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
-            overwrite[0] = hadoop.Options.Rename.OVERWRITE
-            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-            context.rename(source, target, overwrite)
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden sub-folder, which is made here and removed afterwards."""

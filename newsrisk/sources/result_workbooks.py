@@ -13,7 +13,7 @@ from newsrisk.operators.groups import ALL_ROWS, over_earlier_rows, task_count
 from newsrisk.schemas import LONG, RESULT_COLUMNS, STRING, struct_of
 from newsrisk.sources import xlsx
 from newsrisk.sources.folders import Folder, new_file, with_contents
-from newsrisk.sources.tables import PlainTable
+from newsrisk.sources.tables import Table
 from newsrisk.sources.workbooks import MISSING, NO_COLUMN, OK, UNREADABLE
 
 _ROWS_PER_BLOCK = 10_000
@@ -91,9 +91,9 @@ def _write_files(rows: DataFrame, folder: str) -> None:
     ordered.select("path", "size", "xml").mapInPandas(write, "name string").write.format("noop").mode("append").save()
 
 
-def manifest(spark: SparkSession, folder: str) -> PlainTable:
+def manifest(spark: SparkSession, folder: str) -> Table:
     """The workbooks ever exported from ``folder``. Those that the last export wrote are ``current``."""
-    return PlainTable(spark, f"{folder}/manifest")
+    return Table(spark, f"{folder}/manifest")
 
 
 def write_workbooks(

@@ -1,12 +1,11 @@
 """Input tables, and output tables that can be replaced or merged into while others read them."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsrisk.schemas import TABLES, require_schema
@@ -19,7 +18,6 @@ MIN_LOADS_TO_COMPACT, MAX_PENDING_LOADS = 8, 200
 
 _VERSION_NAME = re.compile(rf"(\d{{8}})-(?:{FULL}|{LOAD})")
 _FINISHED = "_SUCCESS"
-_PLAIN_FILE = re.compile(r"rows-\d{5,}\.parquet")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,6 +35,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_folders(spark: SparkSession, paths: list[str], schema: StructType | None = None) -> DataFrame:
+    """The Parquet files anywhere below some folders. The names of sub-folders add no columns."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Do independent writes at once, since one alone often leaves the cluster half idle, and give their results."""
     # The threads take over the caller's job group, so that cancelling it cancels them too.
@@ -101,18 +105,25 @@ class Versions:
 
 
 class Table:
-    """A Parquet table kept as ``Versions``.
+    """A table kept as ``Versions``, each of them a plain Parquet folder that Spark commits in one step.
 
     ``merge`` makes it a keyed table. It reduces any mix of old and new rows to the ones that stay, and must not
     mind order or repeats. An upsert then writes only its own rows and ``read`` merges what is pending, so a load
-    costs its own size rather than the table's, and applying it twice changes nothing.
+    costs its own size rather than the table's, and applying it twice changes nothing. ``part`` sorts the rows into
+    sub-folders. It needs a ``schema``, since such a version has no file if it has no row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge | None = None,
+        schema: StructType | None = None,
+        part: Column | None = None,
+    ):
         self.spark = spark
         self.versions = Versions(spark, path)
-        self._merge = merge
-        self._schema: StructType | None = None
+        self._merge, self._schema, self._part = merge, schema, part
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -121,8 +132,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes don't affect the result."""
         paths = self.versions.required()
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        rows = reader.parquet(*paths)
+        rows = read_folders(self.spark, paths, self._schema)
         return rows if len(paths) == 1 else self._merged(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -154,54 +164,7 @@ class Table:
         return self._merge(rows)
 
     def _write(self, kind: str, rows: DataFrame) -> DataFrame:
-        path = self.versions.add(kind, rows.write.parquet)
-        self._schema = rows.schema
-        return self.spark.read.schema(self._schema).parquet(path)
-
-
-class PlainTable:
-    """A folder of Parquet files that any tool can read.
-
-    Spark writes new rows to a hidden folder. Only when all are there do the files take the table's fixed names,
-    ``rows-00000.parquet`` and so on, each in the place of the one before. No file is deleted, so a table that shrinks
-    keeps its number of files, some of them without rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self._schema = spark, path.rstrip("/"), schema
-        self._folder = Folder(spark, path)
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._folder.has(_FINISHED)
-
-    def read(self) -> DataFrame:
-        """The table's rows, which must be used before the next write."""
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(self.path)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's contents, and return them as read back."""
-        self._write(rows, [], ["."])
+        writer = rows.write if self._part is None else rows.withColumn("part", self._part).write.partitionBy("part")
+        path = self.versions.add(kind, writer.parquet)
         self._schema = rows.schema
-        return self.read()
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """In a table with a folder per ``day``, make ``rows`` the contents of ``days``, even if they have none."""
-        # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
-        self._write(rows.hint("rebalance", "day"), ["day"], [f"day={day}" for day in days])
-
-    def _write(self, rows: DataFrame, by: list[str], leaves: list[str]) -> None:
-        with self._folder.staging() as staging:
-            rows.write.partitionBy(*by).mode("append").parquet(f"{self.path}/{staging}")
-            for leaf in leaves:
-                earlier = sum(bool(_PLAIN_FILE.fullmatch(name)) for name in self._folder.names(leaf))
-                for _ in range(earlier - len(self._staged_files(f"{staging}/{leaf}"))):
-                    rows.drop(*by).limit(0).write.mode("append").parquet(f"{self.path}/{staging}/{leaf}")
-                for number, name in enumerate(self._staged_files(f"{staging}/{leaf}")):
-                    self._folder.create(leaf)
-                    self._folder.put(name, f"{leaf}/rows-{number:05d}.parquet")
-        self._folder.touch(_FINISHED)
-
-    def _staged_files(self, leaf: str) -> list[str]:
-        return [f"{leaf}/{name}" for name in self._folder.names(leaf) if name.endswith(".parquet")]
+        return read_folders(self.spark, [path], self._schema)

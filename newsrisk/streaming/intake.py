@@ -57,7 +57,7 @@ def start_link_stream(links: DataFrame, job: LinkJob, output_path: str, trigger:
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         work = WorkFolder(spark, f"{output_path}/work/{delivery}")
-        output.write(job.outcomes(delivered, work), work, Table.upsert)
+        work.once("output", lambda: output.add(job.outcomes(delivered, work)))
 
     return start(links, handle, output_path, trigger)
 

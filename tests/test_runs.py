@@ -14,6 +14,7 @@ from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.queries.runs import recorded_job
 from newsrisk.schemas import LINKS, RESULT_COLUMNS, SITE_RULES, SchemaError
 from newsrisk.sources.result_workbooks import read_export
+from newsrisk.sources.tables import Table
 from tests.brute_force import sheets
 from tests.brute_force.text import NO_REASON
 from tests.helpers import at, frame, sha256, tuples
@@ -69,16 +70,16 @@ def test_a_run_in_several_sittings_repeats_no_request(spark, notes, tmp_path):
     for stage in ("pages", "summaries", "enriched"):
         with pytest.raises(RunStopped):
             job.run(links, output_path, WorkFolder(spark, work_path, stop_after=stage))
-        assert not RunOutput(spark, output_path).events.exists()
+        assert not RunOutput(spark, output_path).links.exists()
     output = job.run(links, output_path, WorkFolder(spark, work_path))
 
     enriched = ("In short: Ships wait.", "Germany", "Trade", "Logistics", NO_REASON)
-    assert tuples(output.events.read(), "row_idx", *RESULT_COLUMNS) == [
+    assert tuples(output.events(), "row_idx", *RESULT_COLUMNS) == [
         (0, "good", "Port shut", *enriched),
         (1, "same text", "Other title", *enriched),
         (4, "good", "Port shut", *enriched),
     ]
-    rejects = tuples(output.rejects.read(), "row_idx", "reject_reason")
+    rejects = tuples(output.rejects(), "row_idx", "reject_reason")
     assert rejects == [(2, "no_body"), (3, "model_error"), (5, "fetch_error")]
     assert [url for (url,) in notes.of("get")] == ["good", *["no body"] * 3, "no reply", "same text"]
     answered = [task for task, text in notes.of("ask") if text != "refused"]
@@ -94,8 +95,8 @@ def test_a_lost_worker_costs_requests_but_no_rows(spark, notes, tmp_path):
     job = replace(live_job(notes), crawl=LiveCrawl(Sites(notes, SCRIPTS, kills_first_worker="good"), tasks=1))
     output = job.run(links, str(tmp_path / "output"))
     assert notes.of("get").count(("good",)) == 2
-    assert tuples(output.events.read(), "row_idx", "attempts") == [(0, 1), (1, 1)]
-    assert tuples(output.rejects.read(), "row_idx") == [(2,), (3,)]
+    assert tuples(output.events(), "row_idx", "attempts") == [(0, 1), (1, 1)]
+    assert tuples(output.rejects(), "row_idx") == [(2,), (3,)]
 
 
 def test_site_rules_end_the_tries_of_a_live_run(spark, notes):
@@ -119,9 +120,10 @@ def test_a_retry_moves_recovered_links_once(spark, recorded, tmp_path):
     output = recorded_job(spark, recorded).run(links, str(tmp_path / "output"), first_work)
     for work in (first_work, first_work, WorkFolder(spark)):
         recorded_job(spark, recorded, used_tries=3).retry_rejects(output, work)
-        assert tuples(output.events.read(), "row_idx", "category") == [(0, "Labour"), (1, "Trade")]
-        assert tuples(spark.read.parquet(f"{output.path}/events"), "attempts", "elapsed_s") == [(1, 2.0), (4, 5.0)]
-        rejects = tuples(spark.read.parquet(f"{output.path}/rejects"), "row_idx", "reject_reason", "attempts")
+        assert tuples(output.events(), "row_idx", "category") == [(0, "Labour"), (1, "Trade")]
+        (folder,) = output.links.versions.current()
+        assert tuples(spark.read.parquet(f"{folder}/part=events"), "attempts", "elapsed_s") == [(1, 2.0), (4, 5.0)]
+        rejects = tuples(spark.read.parquet(f"{folder}/part=rejects"), "row_idx", "reject_reason", "attempts")
         assert rejects == [(2, "model_error", 1), (3, "fetch_error", 4), (4, "bad_status", 1)]
 
 
@@ -177,9 +179,9 @@ def test_command_line_list_of_runs_with_site_rules(spark, recorded, tmp_path):
     command = ["run-list", *replayed(recorded, tmp_path / "output"), "--runs", f"{tmp_path}/runs.csv"]
     assert main([*command, "--site-rules", f"{recorded}/site_rules.parquet"]) == 0
     assert titles_in(tmp_path / "output" / "one.xlsx") == ["D"]
-    report = tuples(spark.read.parquet(f"{tmp_path}/output/runs"))
+    report = tuples(Table(spark, f"{tmp_path}/output/runs").read())
     assert report == [(1, "one.xlsx", 1, 1, 0, 0.0), (2, None, 0, 0, 0, 0.0)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/output/quarantine"), "batch_id", "state") == [(2, "missing")]
+    assert tuples(Table(spark, f"{tmp_path}/output/quarantine").read(), "batch_id", "state") == [(2, "missing")]
 
     (tmp_path / "runs.csv").write_text("\n".join(lines).replace("two.xlsx", "one.xlsx"))
     assert main(command) == 1
@@ -204,12 +206,13 @@ def test_command_line_queries(spark, recorded, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "host_fetch_health: Per site" in capsys.readouterr().out
     assert main(["query", "host_fetch_health", "--data", recorded, "--output", str(tmp_path / "health")]) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "health")), "urls", "first_try", "lost") == [(6, 3, 3)]
+    assert main(["where", str(tmp_path / "health")]) == 0
+    assert tuples(spark.read.parquet(capsys.readouterr().out.strip()), "urls", "first_try", "lost") == [(6, 3, 3)]
 
 
 def test_command_line_queries_keep_all_that_they_write(spark, odd_dir, tmp_path):
     assert main(["query", "write_result_workbooks", "--data", odd_dir, "--output", str(tmp_path)]) == 0
-    batches = tuples(spark.read.parquet(f"{tmp_path}/result").select("batch_id").distinct())
+    batches = tuples(Table(spark, f"{tmp_path}/result").read().select("batch_id").distinct())
     assert {path.name for path in tmp_path.glob("*.xlsx")} == {f"batch={batch_id}.xlsx" for (batch_id,) in batches}
 
 

@@ -58,8 +58,8 @@ def test_links_become_events_once(spark, rig, tmp_path):
     rig.deliver(start, link_rows=[(1, 5, "good", at(days=9))])
     rig.deliver(start, replay=True, link_rows=[(1, 0, "good", at()), (1, 1, "bad", at()), (1, 5, "good", at(days=9))])
     output = RunOutput(spark, rig.output)
-    assert tuples(output.events.read(), "row_idx", "content") == [(0, "In short: one"), (5, "In short: one")]
-    assert tuples(output.rejects.read(), "row_idx", "reject_reason") == [(1, "fetch_error")]
+    assert tuples(output.events(), "row_idx", "content") == [(0, "In short: one"), (5, "In short: one")]
+    assert tuples(output.rejects(), "row_idx", "reject_reason") == [(1, "fetch_error")]
 
 
 def test_a_newer_upload_replaces_its_batch(spark, rig, tmp_path):
