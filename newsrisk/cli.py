@@ -17,7 +17,7 @@ from newsrisk.operators.fetch import MODEL_ERROR, PAGE_FAILURES, Crawl, Recorded
 from newsrisk.operators.live_crawl import LiveCrawl
 from newsrisk.plans.briefs import brief_workbooks, recorded_briefs, supply_chains, write_briefs
 from newsrisk.plans.enrichers import ModelEnricher, OfflineEnricher
-from newsrisk.plans.evaluated_run import evaluate, refresh, run_named_workbooks, run_workbooks
+from newsrisk.plans.evaluated_run import evaluate, publish_run, refresh, run_named_workbooks, run_workbooks
 from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.queries.catalog import all_queries
@@ -126,6 +126,11 @@ def _retry(options: argparse.Namespace) -> None:
         _print_accuracy(output)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Make a finished run's workbooks the only ones published at a destination, all at once or not at all."""
+    print("Published:", publish_run(RunOutput(build_session(), options.output), options.to, options.min_rows))
+
+
 def _briefs(options: argparse.Namespace) -> None:
     """Describe, per event of a finished run or a workbook and per supply chain, which businesses are affected."""
     spark = build_session()
@@ -222,6 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     reasons = [*PAGE_FAILURES, MODEL_ERROR]
     retry.add_argument("--reasons", nargs="+", choices=reasons, default=PAGE_FAILURES, help="the rejects to retry")
 
+    publish = command("publish", _publish)
+    publish.add_argument("--output", required=True, help="the run's output folder")
+    publish.add_argument("--to", required=True, help="the destination")
+    publish.add_argument("--min-rows", type=int, default=0, help="fail instead of publishing fewer events")
+
     briefs = command("briefs", _briefs, _model_options(offline=False))
     briefs.add_argument("--lexicon", required=True, help="the lexicon, which names the supply chains")
     briefs.add_argument("--workbook", nargs=2, metavar=("EVENTS", "RESULT"), help="read and write these workbooks")

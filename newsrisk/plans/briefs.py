@@ -10,9 +10,9 @@ from newsrisk.operators.completion import PROMPT_KEY, Model, RecordedModel
 from newsrisk.operators.groups import is_small, lookup
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import POSITION
-from newsrisk.sources.result_workbooks import read_workbooks, write_workbooks
+from newsrisk.sources.result_workbooks import Export, read_workbooks, write_workbooks
 from newsrisk.sources.tables import FULL, Table, Versions
-from newsrisk.sources.workbooks import OK
+from newsrisk.sources.uploads import OK
 
 # Batch services limit the length of a request file.
 REQUESTS_PER_FILE = 50_000
@@ -75,7 +75,7 @@ def brief_workbooks(
     model: Model,
     output_path: str,
     work: WorkFolder | None = None,
-) -> DataFrame:
+) -> Export:
     """From workbooks of events to workbooks with a row per event and supply chain, and return the files written.
 
     ``sources`` has each workbook's ``batch_id``, ``path`` and the position of its ``first`` row, which is 0 unless it

@@ -12,9 +12,10 @@ from newsrisk.plans.link_run import LinkJob, RunOutput
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import CATEGORY_ROWS, NAMED_RUNS, POSITION, SchemaError, require_schema
 from newsrisk.sources import workbooks
-from newsrisk.sources.result_workbooks import read_export, write_workbooks
+from newsrisk.sources.result_workbooks import publish_workbooks, read_export, write_workbooks
 from newsrisk.sources.tables import side_by_side
-from newsrisk.sources.workbooks import LINKS, TRUTH
+from newsrisk.sources.uploads import LINKS, TRUTH
+from newsrisk.sources.workbook_source import scan_sheets
 
 
 class Evaluation(NamedTuple):
@@ -58,14 +59,16 @@ def run_workbooks(
     not be used. They stop no other batch. Without a ``truth_path`` nothing is scored.
     """
     work = work or WorkFolder(spark)
-    uploads = workbooks.workbook_files(spark.read, links_path, LINKS)
-    if truth_path:
-        uploads = uploads.union(workbooks.workbook_files(spark.read, truth_path, TRUTH))
-    sheets = work.keep("sheets", lambda: workbooks.read_sheets(uploads))
+
+    def scan() -> DataFrame:
+        links = scan_sheets(spark, links_path, LINKS)
+        return links.union(scan_sheets(spark, truth_path, TRUTH)) if truth_path else links
+
+    sheets = work.keep("sheets", scan)
     name = F.coalesce(F.nullif("batch_name", F.lit("")), F.concat(F.lit("batch="), "batch_id"))
     path = F.format_string("workbooks/%s.xlsx", name).alias("path")
     targets = workbooks.runnable_batches(sheets).select("batch_id", path)
-    return _run_sheets(job, sheets, workbooks.file_states(uploads, sheets), targets, output_path, work)
+    return _run_sheets(job, sheets, targets, output_path, work)
 
 
 def run_named_workbooks(runs: DataFrame, job: LinkJob, output_path: str, work: WorkFolder | None = None) -> DataFrame:
@@ -79,10 +82,9 @@ def run_named_workbooks(runs: DataFrame, job: LinkJob, output_path: str, work: W
     if len(set(runs.agg(F.count("*"), F.count_distinct("batch_id"), F.count_distinct("result_path")).first())) > 1:
         raise SchemaError("runs: each needs a batch_id and a result_path of its own")
     work = work or WorkFolder(spark)
-    sheets = work.keep("sheets", lambda: workbooks.read_sheets(workbooks.named_workbook_files(runs)))
+    sheets = work.keep("sheets", lambda: workbooks.read_named_sheets(runs))
     runnable = runs.join(workbooks.runnable_batches(sheets), "batch_id", "left_semi").select("batch_id", "result_path")
-    inputs = workbooks.file_states(sheets.drop("state", "row_idx", "value").distinct(), sheets)
-    evaluation = _run_sheets(job, sheets, inputs, runnable.toDF("batch_id", "path"), output_path, work)
+    evaluation = _run_sheets(job, sheets, runnable.toDF("batch_id", "path"), output_path, work)
 
     delivered = read_export(spark, output_path).groupBy("batch_id").agg(F.count("*").alias("events"))
     report = (
@@ -95,13 +97,22 @@ def run_named_workbooks(runs: DataFrame, job: LinkJob, output_path: str, work: W
     return RunOutput(spark, output_path).table("runs").replace(report.fillna(0))
 
 
-def _run_sheets(
-    job: LinkJob, sheets: DataFrame, inputs: DataFrame, targets: DataFrame, output_path: str, work: WorkFolder
-) -> Evaluation:
+def publish_run(output: RunOutput, destination: str, min_rows: int = 0) -> str:
+    """Publish a finished run's events as a set of workbooks that holds nothing else, and return its folder.
+
+    The workbooks keep their names, unless those are paths that the caller chose; then they are numbered.
+    """
+    has_names = output.table("targets").exists() and not output.table("runs").exists()
+    names = output.table("targets").read() if has_names else None
+    return publish_workbooks(output.events(), destination, names, min_rows=min_rows)
+
+
+def _run_sheets(job: LinkJob, sheets: DataFrame, targets: DataFrame, output_path: str, work: WorkFolder) -> Evaluation:
     output = job.run(workbooks.sheet_column(sheets, LINKS, "url"), output_path, work)
 
     def list_inputs() -> None:
-        output.table("quarantine").replace(workbooks.unusable_files(output.table("inputs").replace(inputs)))
+        inputs = output.table("inputs").replace(workbooks.file_states(sheets))
+        output.table("quarantine").replace(workbooks.unusable_files(inputs))
 
     def export() -> None:
         write_workbooks(output.events(), output.table("targets").replace(targets), output_path)

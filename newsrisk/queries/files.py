@@ -1,27 +1,53 @@
 """Workbooks in, workbooks and day folders out."""
 
+import sys
+from contextlib import suppress
+from datetime import UTC, datetime
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.dates import utc_day
+from newsrisk.operators.evaluate import with_standard_labels
 from newsrisk.plans.publish import PublishedEvents
 from newsrisk.schemas import POSITION, RESULT_COLUMNS
 from newsrisk.sources import workbooks
-from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.result_workbooks import numbered_targets, read_export, write_workbooks
+from newsrisk.sources.folders import materialize, scratch_folder
+from newsrisk.sources.result_workbooks import (
+    numbered_targets,
+    publish_workbooks,
+    read_export,
+    read_published,
+    write_workbooks,
+)
 from newsrisk.sources.tables import Table, read_table
+from newsrisk.sources.workbook_source import scan_sheets
+
+# A republished set holds the events from this time on.
+RECENT_FROM = datetime(2024, 7, 29, tzinfo=UTC)
+
+
+def _uploaded_sheets(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+    workbooks.unpack_uploads(read_table(spark, data_dir, "workbook_files"), inbox)
+    return scan_sheets(spark, inbox)
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Unpack the uploaded workbooks and read the newest of each batch into rows that keep their sheet positions."""
     folder = output_path or scratch_folder(spark, "workbook-scan")
-    workbooks.unpack_uploads(read_table(spark, data_dir, "workbook_files"), f"{folder}/inbox")
-    files = workbooks.workbook_files(spark.read, f"{folder}/inbox")
-    sheets = Table(spark, f"{folder}/sheets").replace(workbooks.read_sheets(files))
+    sheets = Table(spark, f"{folder}/sheets").replace(_uploaded_sheets(spark, data_dir, f"{folder}/inbox"))
     Table(spark, f"{folder}/quarantine").replace(workbooks.unusable_files(sheets))
     return workbooks.sheet_rows(sheets)
 
 
+def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every uploaded file: read, superseded, damaged or without its header, and the rows it gave."""
+    sheets = _uploaded_sheets(spark, data_dir, scratch_folder(spark, "inbox"))
+    return workbooks.file_states(sheets).drop("file_name")
+
+
 def validate_workbook_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell before a run which batches have readable link and truth workbooks that line up row for row."""
     return workbooks.validate_batches(workbooks.read_sheets(read_table(spark, data_dir, "workbook_files")))
@@ -35,6 +61,26 @@ def write_result_workbooks(spark: SparkSession, data_dir: str, output_path: str
     return read_export(spark, folder)
 
 
+def republish_workbooks(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, since: datetime = RECENT_FROM
+) -> DataFrame:
+    """Publish the archive, then its recent valid events, once in vain, and show what readers see after each attempt."""
+    destination = output_path or scratch_folder(spark, "published-workbooks")
+    events = read_table(spark, data_dir, "past_events")
+    recent = with_standard_labels(events).where(F.col("valid") & (F.col("written_at") >= since))
+
+    def seen(stage: str) -> DataFrame:
+        return read_published(spark, destination).select(F.lit(stage).alias("stage"), "*")
+
+    publish_workbooks(events, destination)
+    # No export has this many rows, so this one produces all its workbooks and then fails in its commit.
+    with suppress(PySparkException, Py4JJavaError):
+        publish_workbooks(recent, destination, min_rows=sys.maxsize)
+    after_failure = materialize(seen("after_failure"), "published-rows")
+    publish_workbooks(recent, destination)
+    return after_failure.union(seen("after_rerun"))
+
+
 def publish_event_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Publish the archive by day, then its latest day again as the daily refresh does, and return the table."""
     events, day = read_table(spark, data_dir, "past_events"), utc_day("written_at")

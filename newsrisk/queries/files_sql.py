@@ -1,6 +1,6 @@
 """What the queries in ``files`` return, in DuckDB SQL."""
 
-from newsrisk.queries.shared_sql import utc_day
+from newsrisk.queries.shared_sql import standard_area, standard_category, utc_day
 from newsrisk.schemas import RESULT_COLUMNS
 
 _FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
@@ -17,6 +17,16 @@ WRITE_RESULT_WORKBOOKS = f"""
         {as_cells(*RESULT_COLUMNS)}
     FROM past_events"""
 
+REPUBLISH_WORKBOOKS = f"""
+    SELECT stage, batch_id, row_number() OVER (PARTITION BY stage, batch_id ORDER BY row_idx) - 1 AS position,
+        {as_cells(*RESULT_COLUMNS)}
+    FROM (
+        SELECT 'after_failure' AS stage, * FROM past_events
+        UNION ALL
+        SELECT 'after_rerun', * FROM past_events
+        WHERE {standard_category("category")} IS NOT NULL AND {standard_area("supply_chain_impact")} IS NOT NULL
+            AND {utc_day("written_at")} >= DATE '2024-07-29')"""
+
 PUBLISH_EVENT_TABLE = f"""
     SELECT batch_id, row_idx, {utc_day("written_at")} AS day, written_at, {", ".join(RESULT_COLUMNS)}
     FROM past_events WHERE {" AND ".join(f"{name} IS NOT NULL" for name in RESULT_COLUMNS)}"""

@@ -20,7 +20,8 @@ from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.schemas import EVENT_FIELDS, POSITION, RESULT_COLUMNS
 from newsrisk.sources.folders import scratch_folder
 from newsrisk.sources.tables import read_table
-from newsrisk.sources.workbooks import LINKS, SHEET_KEY, TRUTH, UPLOAD_ORDER, unpack_uploads, unpacked_name
+from newsrisk.sources.uploads import LINKS, TRUTH
+from newsrisk.sources.workbooks import SHEET_KEY, UPLOAD_ORDER, unpack_uploads, unpacked_name
 
 
 def recorded_job(spark: SparkSession, data_dir: str, profile: Profile = EXTENDED, used_tries: int = 0) -> LinkJob:

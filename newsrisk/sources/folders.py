@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -68,13 +70,13 @@ class Folder:
             self._files.delete(self._make_path(self._path, name), True)
 
 
-def _locate(folder_uri: str, path: str) -> tuple[FileSystem, str]:
+def locate(folder_uri: str, path: str) -> tuple[FileSystem, str]:
     """Where a path is for Arrow. It may be relative to a ``Folder.uri()``, absolute, or have a scheme of its own."""
     if re.match(r"\w+:/", path):
         address = urlsplit(quote(path, safe=":/@"))
     else:
         folder = urlsplit(folder_uri)
-        address = folder._replace(path=posixpath.join(folder.path, quote(path)))
+        address = folder._replace(path=posixpath.normpath(posixpath.join(folder.path, quote(path))))
     return FileSystem.from_uri(address._replace(scheme=_ARROW_SCHEMES.get(address.scheme, address.scheme)).geturl())
 
 
@@ -84,7 +86,7 @@ def new_file(folder_uri: str, path: str) -> Iterator[BinaryIO]:
 
     It gets its name only when it is whole, so neither a reader nor a second attempt at the task meets half of it.
     """
-    files, target = _locate(folder_uri, path)
+    files, target = locate(folder_uri, path)
     files.create_dir(posixpath.dirname(target))
     unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.unfinished"
     with files.open_output_stream(unfinished) as stream:
@@ -92,18 +94,20 @@ def new_file(folder_uri: str, path: str) -> Iterator[BinaryIO]:
     files.move(unfinished, target)
 
 
+def file_content(folder_uri: str, path: str) -> bytes | None:
+    """In a Python task, the bytes of a file whose path is given as for ``new_file``; None if it cannot be read."""
+    try:
+        files, source = locate(folder_uri, path)
+        with files.open_input_file(source) as stream:
+            return stream.read()
+    except (OSError, ValueError):
+        return None
+
+
 def with_contents(rows: DataFrame, folder: str, path: str = "path") -> DataFrame:
     """Add the ``content`` of the file that each row names, counted from ``folder``; null if it cannot be read."""
     spark = rows.sparkSession
-    folder_uri = Folder(spark, folder).uri()
-
-    def content(name: str) -> bytes | None:
-        try:
-            files, source = _locate(folder_uri, name)
-            with files.open_input_file(source) as stream:
-                return stream.read()
-        except (OSError, ValueError):
-            return None
+    content = partial(file_content, Folder(spark, folder).uri())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,6 +118,15 @@ def with_contents(rows: DataFrame, folder: str, path: str = "path") -> DataFrame
     return spread.mapInArrow(read, rows.withColumn("content", F.lit(None).cast("binary")).schema)
 
 
+def registered(spark: SparkSession, source: type[DataSource]) -> str:
+    """The format name of a Python data source, after registering it with the session unless that has been done."""
+    if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(source.name()):
+        spark.dataSource.register(source)
+    # Spark looks the name up in the calling thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    return source.name()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the shared folder named in ``spark.checkpoint.dir``.
 

@@ -1,20 +1,27 @@
-"""Exporting rows as one xlsx workbook per batch, at paths that stay the same, and reading such workbooks."""
+"""Exporting rows as one xlsx workbook per batch, and reading such workbooks.
 
+``publish_workbooks`` replaces a whole set in one step. ``write_workbooks`` puts files at paths that stay the same.
+"""
+
+import shutil
 import string
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, groupby
+from itertools import batched
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.text import fill
-from newsrisk.operators.groups import ALL_ROWS, over_earlier_rows, task_count
-from newsrisk.schemas import LONG, RESULT_COLUMNS, STRING, struct_of
+from newsrisk.operators.groups import over_earlier_rows, task_count
+from newsrisk.schemas import LONG, RESULT_COLUMNS, STRING, SchemaError, struct_of
 from newsrisk.sources import xlsx
-from newsrisk.sources.folders import Folder, new_file, with_contents
+from newsrisk.sources.folders import Folder, locate, new_file, registered, with_contents
 from newsrisk.sources.tables import Table
-from newsrisk.sources.workbooks import MISSING, NO_COLUMN, OK, UNREADABLE
+from newsrisk.sources.uploads import MISSING, NO_COLUMN, OK, UNREADABLE
+from newsrisk.sources.workbook_sink import MANIFEST, SHEET_COLUMNS, WorkbookSink, finished_exports
 
 _ROWS_PER_BLOCK = 10_000
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
@@ -26,6 +33,13 @@ _CELL = '<c r="{letter}{number}" t="inlineStr"><is><t xml:space="preserve">{text
 _ROW = '<row r="{number}">{cells}</row>'
 
 
+class Export(NamedTuple):
+    """The files that an export wrote, and those that only earlier ones did, which the caller may want to remove."""
+
+    current: DataFrame
+    stale: DataFrame
+
+
 def _escaped(value: Column) -> Column:
     """A text as a cell can hold it, ready to stand in XML."""
     text = F.substring(F.regexp_replace(value, _FORBIDDEN_IN_XML, ""), 1, xlsx.MAX_CELL_CHARACTERS)
@@ -58,41 +72,90 @@ def _sheet_xml(rows: DataFrame, columns: Sequence[str], order: Sequence[str], pe
     return placed.select("batch_id", "first", "number", _row_xml(F.col("number"), columns))
 
 
-def _files(rows: DataFrame, targets: DataFrame, per_sheet: int) -> DataFrame:
-    """One row per file to write: its batch, the position of its ``first`` row, and its ``path``."""
-    last = F.coalesce(F.col("count") - 1, F.lit(0))
-    sheets = targets.join(rows.groupBy("batch_id").count(), "batch_id", "left").withColumn(
-        "first", F.explode(F.sequence(F.lit(0), last, F.lit(per_sheet)))
-    )
-    continued = F.concat(F.regexp_replace("path", r"(?i)\.xlsx\z", ""), F.lit(".first="), "first", F.lit(".xlsx"))
-    path = F.when(F.col("first") > 0, continued).otherwise(F.col("path"))
-    return sheets.select("batch_id", "first", path.alias("path"))
+def _continued(path: str) -> Column:
+    """A batch's path, or for a later sheet the same with the position of its ``first`` row."""
+    continued = F.concat(F.regexp_replace(path, r"(?i)\.xlsx\z", ""), F.lit(".first="), "first", F.lit(".xlsx"))
+    return F.when(F.col("first") > 0, continued).otherwise(F.col(path)).alias(path)
 
 
-def _write_files(rows: DataFrame, folder: str) -> None:
-    """Write the ``xml`` of each sheet to the ``path`` that comes with its header row."""
-    uri = Folder(rows.sparkSession, folder).uri()
+def _headers(rows: DataFrame, names: DataFrame, columns: Sequence[str], per_sheet: int) -> DataFrame:
+    """The header row of each file to write, with what the sink needs to know about the file."""
+    longest_escape = max(map(len, _XML_ESCAPES.values()))
+    text_bytes = F.octet_length(F.concat_ws("", *columns)).cast("long")
+    row_bytes = longest_escape * text_bytes + len(_ROW + _CELL * len(columns))
+    sizes = rows.groupBy("batch_id").agg((F.count("*") - 1).alias("last"), F.sum(row_bytes).alias("xml_bytes"))
+    batches = names.join(sizes, "batch_id", "left").fillna(0, ["last", "xml_bytes"])
+    sheets = batches.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(per_sheet))))
+    header = F.lit(1).alias("number"), _row_xml(F.lit(1), [F.lit(name) for name in columns])
+    return sheets.select("batch_id", "first", _continued("path"), "xml_bytes", *header)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        in_order = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
-        for (path, size), sheet in groupby(in_order, key=lambda row: row[:-1]):
-            with new_file(uri, path) as stream:
-                xlsx.write_sheet(stream, (row[-1] for row in sheet), size)
-        yield from ()
 
-    sheet = ["batch_id", "first"]
-    whole_sheet = Window.partitionBy(*sheet).orderBy("number").rowsBetween(*ALL_ROWS)
+def _save(
+    rows: DataFrame,
+    names: DataFrame,
+    destination: str,
+    columns: Sequence[str],
+    order: Sequence[str],
+    rows_per_sheet: int,
+    min_rows: int = 0,
+) -> str:
+    if not 2 <= rows_per_sheet <= xlsx.MAX_ROWS:
+        raise ValueError(f"A sheet has from 2 to {xlsx.MAX_ROWS} rows, the header included.")
+    spark, sheet = rows.sparkSession, ["batch_id", "first"]
+    data = _sheet_xml(rows, columns, order, rows_per_sheet - 1)
+    xml = _headers(rows, names, columns, rows_per_sheet - 1).unionByName(data, allowMissingColumns=True)
     # Files cost time however small they are, so the number of tasks is not left to depend on the bytes.
-    by_sheet = rows.repartition(task_count(rows), *sheet)
-    sized = by_sheet.withColumns(
-        {"path": F.first("path").over(whole_sheet), "size": F.sum(F.octet_length("xml")).over(whole_sheet)}
-    )
-    ordered = sized.where(F.col("path").isNotNull()).sortWithinPartitions(*sheet, "number")
-    ordered.select("path", "size", "xml").mapInPandas(write, "name string").write.format("noop").mode("append").save()
+    in_order = xml.repartition(task_count(rows), *sheet).sortWithinPartitions(*sheet, "number")
+    writer = in_order.select(*SHEET_COLUMNS).write.format(registered(spark, WorkbookSink))
+    writer.mode("overwrite").option("minRows", min_rows).save(Folder(spark, destination).uri())
+    return published_folder(spark, destination)
+
+
+def publish_workbooks(
+    rows: DataFrame,
+    destination: str,
+    names: DataFrame | None = None,
+    columns: Sequence[str] = RESULT_COLUMNS,
+    order: Sequence[str] = ("row_idx",),
+    rows_per_sheet: int = xlsx.MAX_ROWS,
+    min_rows: int = 0,
+) -> str:
+    """Make one workbook per batch the only ones published at ``destination``, and return their folder.
+
+    Readers see all of one finished export, never a mixture. A failure at any point changes nothing, and neither does
+    an export with fewer than ``min_rows`` rows, which guards against publishing a broken run. An export without rows
+    leaves no workbook published.
+
+    ``names`` (``batch_id``, ``path``) chooses the batches, even ones without rows, and their relative paths. A batch
+    too long for a sheet continues in further files, each named for the position of its first row. The first column of
+    ``order`` must be a position.
+    """
+    if names is None:
+        names = numbered_targets(rows)
+    elif len(set(names.agg(F.count("*"), F.count_distinct("batch_id"), F.count_distinct("path")).first())) > 1:
+        raise SchemaError("names: each workbook needs a batch_id and a path of its own")
+    return _save(rows, names, destination, columns, order, rows_per_sheet, min_rows)
+
+
+def published_folder(spark: SparkSession, destination: str) -> str:
+    """The folder that holds the workbooks now published at ``destination``, and no others."""
+    for folder in finished_exports(spark, destination):
+        return folder
+    raise FileNotFoundError(f"No export to {destination} has finished yet.")
+
+
+def read_published(spark: SparkSession, destination: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """The rows of the workbooks published as of now, with their ``batch_id`` and ``position``."""
+    folder = published_folder(spark, destination)
+    return _whole(read_workbooks(_listed(spark, folder), folder, columns))
+
+
+def _listed(spark: SparkSession, export: str) -> DataFrame:
+    return spark.read.schema(MANIFEST).parquet(f"{export}/manifest")
 
 
 def manifest(spark: SparkSession, folder: str) -> Table:
-    """The workbooks ever exported from ``folder``. Those that the last export wrote are ``current``."""
+    """The files that ``write_workbooks`` ever wrote from ``folder``. Those of the last export are ``current``."""
     return Table(spark, f"{folder}/manifest")
 
 
@@ -103,26 +166,39 @@ def write_workbooks(
     columns: Sequence[str] = RESULT_COLUMNS,
     order: Sequence[str] = ("row_idx",),
     rows_per_sheet: int = xlsx.MAX_ROWS,
-) -> DataFrame:
-    """Write a workbook for each of ``targets`` (``batch_id``, ``path``), with a header and the batch's ``rows``.
+) -> Export:
+    """Like ``publish_workbooks``, but put each of ``targets`` (``batch_id``, ``path``) at exactly its path.
 
-    A relative path counts from ``folder``. A batch too long for a sheet continues in further files, each named for
-    the position of its first row. A file takes the place of the one at its path, and no other file is touched: one
-    that only an earlier export wrote stays, and the ``manifest`` marks it as no longer current. Returns the current
-    files. The first column of ``order`` must be a position.
+    A relative path counts from ``folder``. No file is replaced until all workbooks have been produced, so an export
+    that fails in its last task changes none. Each is then replaced in one step; a stop among those leaves some old
+    and some new until the rerun. No other file is touched, so those of earlier exports alone are returned as stale.
     """
-    if not 2 <= rows_per_sheet <= xlsx.MAX_ROWS:
-        raise ValueError(f"A sheet has from 2 to {xlsx.MAX_ROWS} rows, the header included.")
-    files = _files(rows, targets, rows_per_sheet - 1)
-    headers = files.select("*", F.lit(1).alias("number"), _row_xml(F.lit(1), [F.lit(name) for name in columns]))
-    data = _sheet_xml(rows, columns, order, rows_per_sheet - 1)
-    _write_files(headers.unionByName(data, allowMissingColumns=True), folder)
-
-    listed, entries = manifest(rows.sparkSession, folder), files.withColumn("current", F.lit(True))
-    if listed.exists():
-        left_over = listed.read().join(files, "path", "left_anti")
-        entries = entries.unionByName(left_over.withColumn("current", F.lit(False)))
-    return listed.replace(entries).where("current").drop("current")
+    spark, home = rows.sparkSession, Folder(rows.sparkSession, folder)
+    with home.staging() as staging:
+        staged = _save(rows, numbered_targets(targets), f"{folder}/{staging}", columns, order, rows_per_sheet)
+        sources = _listed(spark, staged).withColumnRenamed("path", "source")
+        files = sources.join(targets, "batch_id").select("batch_id", "first", _continued("path"), "source")
+        entries = _copied(files, Folder(spark, staged).uri(), home.uri()).withColumn("current", F.lit(True))
+        listed = manifest(spark, folder)
+        if listed.exists():
+            left_over = listed.read().join(files, "path", "left_anti")
+            entries = entries.unionByName(left_over.withColumn("current", F.lit(False)))
+        entries = listed.replace(entries)
+    return Export(*(entries.where(F.col("current") == flag).drop("current") for flag in (True, False)))
+
+
+def _copied(files: DataFrame, source_uri: str, target_uri: str) -> DataFrame:
+    """The rows of ``files``, each after its ``source`` has been copied to its ``path``. Copying twice does no harm."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, path in zip(batch["source"].to_pylist(), batch["path"].to_pylist()):
+                store, name = locate(source_uri, source)
+                with store.open_input_stream(name) as original, new_file(target_uri, path) as stream:
+                    shutil.copyfileobj(original, stream)
+            yield batch
+
+    return files.repartition(task_count(files)).mapInArrow(copy, files.schema).drop("source")
 
 
 def read_workbooks(files: DataFrame, folder: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
@@ -168,6 +244,9 @@ def numbered_targets(batches: DataFrame) -> DataFrame:
 
 def read_export(spark: SparkSession, folder: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
     """The rows of the current workbooks of ``folder``, with their ``batch_id`` and ``position``."""
-    rows = read_workbooks(manifest(spark, folder).read().where("current"), folder, columns)
+    return _whole(read_workbooks(manifest(spark, folder).read().where("current"), folder, columns))
+
+
+def _whole(rows: DataFrame) -> DataFrame:
     is_whole = F.assert_true(F.col("state") == OK, F.concat_ws(" is ", "path", "state")).isNull()
     return rows.where(is_whole).drop("path", "state")

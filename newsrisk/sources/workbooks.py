@@ -1,92 +1,62 @@
-"""Folders of xlsx workbooks as the source of links and truth.
+"""Link and truth workbooks that come as a table, a list or a stream, and views of the rows read from any source.
 
-A workbook cannot be split, so the unit of parallel work is the file, whose size the format bounds.
-
-A file's name says which batch it belongs to. ``batch=17.at=1724630400000000.file=3.xlsx`` is upload 3, made at that
-microsecond, for batch 17; time and upload are optional. Only such names can be newer uploads of one another. Any
-other name is a batch of its own, named after it without the word "links" or "truth": ``links asia.xlsx`` pairs with
-``truth asia.xlsx``, or with ``asia.xlsx`` in the folder of truth files. Spark does not list files of no bytes.
+A folder of workbooks is read by ``workbook_source``, and ``uploads`` explains the names of the files.
 """
 
-import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType
 
 from newsrisk.schemas import LONG, POSITION, STRING, TIMESTAMP, struct_of
-from newsrisk.sources import xlsx
 from newsrisk.sources.folders import Folder, new_file, with_contents
-
-LINKS, TRUTH = "links", "truth"
-# The one column that is read from each kind of workbook.
-HEADERS = {LINKS: "Links", TRUTH: "Category"}
-
-OK, UNREADABLE, NO_COLUMN, MISSING = "ok", "unreadable", "no_column", "missing"
-# An older upload of its batch, and one of several files whose names give the same batch without saying so.
-SUPERSEDED, CLASH = "superseded", "clash"
+from newsrisk.sources.uploads import (
+    CLASH,
+    HEADERS,
+    LINKS,
+    MISSING,
+    OK,
+    SUPERSEDED,
+    TRUTH,
+    UPLOAD,
+    read_column,
+    upload_at,
+)
 
 SHEET_KEY = ["batch_id", "kind"]
 UPLOAD_ORDER = ["uploaded_at", "file_id"]
 
 _FILE_COLUMNS = ["file_id", *SHEET_KEY, "file_name", "uploaded_at", "state"]
-_KIND_WORD = r"(?i)[ _.-]*(?<![a-z])(?:links|truth)(?![a-z])/?"
 _BINARY_FILE = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 _SHEET = struct_of(state=STRING, values=ArrayType(STRING))
 
 
-def xlsx_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The xlsx file at ``path``, or all below it, through ``spark.read`` or ``spark.readStream``."""
-    # A name starting with "~" is the lock file of a workbook that someone has open.
-    options = {"pathGlobFilter": "[!~]*.{xlsx,XLSX}", "recursiveFileLookup": True}
-    return reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(path)
-
-
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1)
-
-
-def number_in_name(key: str) -> Column:
-    """The number after ``key=`` in the name of a file from ``xlsx_files``; null if there is none."""
-    return F.regexp_extract(_file_name(), rf"\b{key}=(-?\d+)", 1).try_cast("long").alias(key)
-
+def watch_uploads(spark: SparkSession, inbox: str) -> DataFrame:
+    """The stream of xlsx files that arrive below ``inbox``, as uploads with their ``content``."""
+    folder = Folder(spark, inbox).absolute()
 
-def _batch_name(folder: str) -> Column:
-    """A file's path below ``folder``, without its ending, the word for its kind and any time or upload number."""
-    below = F.substring_index("path", f"/{posixpath.basename(posixpath.abspath(folder))}/", -1)
-    name = F.when(below == F.col("path"), _file_name()).otherwise(below)
-    bare = F.regexp_replace(F.regexp_replace(name, r"(?i)\.(?:xlsx\z|(?:at|file)=-?\d+)", ""), _KIND_WORD, "")
-    return F.btrim(bare, F.lit(" _.-/"))
+    @F.arrow_udf(UPLOAD)
+    def described(names: pa.Array, times: pa.Array) -> pa.Array:
+        files = zip(names.to_pylist(), times.to_pylist())
+        return pa.array([upload_at(name, folder, time) for name, time in files], to_arrow_type(UPLOAD))
 
-
-def workbook_files(reader: DataFrameReader | DataStreamReader, path: str, kind: str | None = None) -> DataFrame:
-    """The ``xlsx_files`` at a path as uploads. Without a ``kind``, the name of each file's folder gives it.
-
-    ``batch_name`` is null if the name states a batch id. Otherwise the id is the name if that is a plain number, 0 if
-    it is empty, and else its hash.
-    """
-    stated, name = number_in_name("batch"), _batch_name(path)
-    number = F.when(name == "", 0).when(name.rlike(r"\A[1-9]\d{0,17}\z"), name.try_cast("long"))
-    return xlsx_files(reader, path).select(
-        F.coalesce(number_in_name("file"), F.xxhash64("path")).alias("file_id"),
-        F.coalesce(stated, number, F.shiftrightunsigned(F.xxhash64(F.lower(name)), 1)).alias("batch_id"),
-        F.when(stated.isNull(), name).alias("batch_name"),
-        (F.lit(kind) if kind else F.element_at(F.split("path", "/"), -2)).alias("kind"),
-        F.col("path").alias("file_name"),
-        F.coalesce(F.timestamp_micros(number_in_name("at")), "modificationTime").alias("uploaded_at"),
-        "content",
-    )
+    # A name starting with "~" is the lock file of a workbook that someone has open.
+    options = {"pathGlobFilter": "[!~]*.{xlsx,XLSX}", "recursiveFileLookup": True}
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options).load(inbox)
+    upload = described("path", F.unix_micros("modificationTime"))
+    return files.withColumn("upload", upload).select("upload.*", "content")
 
 
-def named_workbook_files(runs: DataFrame) -> DataFrame:
-    """The files that each row's ``links_path`` and ``truth_path`` name, as the uploads of its ``batch_id``."""
+def read_named_sheets(runs: DataFrame) -> DataFrame:
+    """``read_sheets`` for the files that each row's ``links_path`` and ``truth_path`` name for its ``batch_id``."""
     paths = F.create_map(*(part for kind in HEADERS for part in (F.lit(kind), F.col(f"{kind}_path"))))
     named = runs.select("batch_id", F.explode(paths).alias("kind", "file_name")).where(F.col("file_name").isNotNull())
-    unknown = {"file_id": F.xxhash64("file_name"), "uploaded_at": F.lit(None).cast(TIMESTAMP)}
-    return with_contents(named, ".", "file_name").withColumns(unknown)
+    unknown = {"file_id": F.xxhash64("file_name"), "uploaded_at": F.lit(None).cast(TIMESTAMP), "clash": F.lit(False)}
+    return _cells(with_contents(named, ".", "file_name").withColumns(unknown))
 
 
 def unpacked_name() -> Column:
@@ -96,7 +66,7 @@ def unpacked_name() -> Column:
 
 
 def unpack_uploads(uploads: DataFrame, path: str) -> None:
-    """Write uploads kept in a table as files that ``workbook_files`` reads, into one sub-folder per kind."""
+    """Write uploads kept in a table as files whose names describe them, into one sub-folder per kind."""
     folder = Folder(uploads.sparkSession, path)
     for kind in HEADERS:
         folder.create(kind)
@@ -106,7 +76,7 @@ def unpack_uploads(uploads: DataFrame, path: str) -> None:
         for batch in batches:
             for name, content in batch.itertuples(index=False):
                 with new_file(uri, name) as stream:
-                    # Spark doesn't list empty files, but an empty upload must still count as an unreadable one.
+                    # A stream doesn't notice empty files, but an empty upload must still count as an unreadable one.
                     stream.write(content or b"\0")
         yield from ()
 
@@ -114,25 +84,9 @@ def unpack_uploads(uploads: DataFrame, path: str) -> None:
     files.mapInPandas(write, "name string").write.format("noop").mode("append").save()
 
 
-def _read_column(content: bytes | None, kind: str) -> tuple[str, list[str | None]]:
-    """A workbook's state and the cells below its header, down to the last row with a value in any column."""
-    if content is None:
-        return MISSING, []
-    column, texts, last = None, {}, 1
-    try:
-        for number, cells in xlsx.sheet_rows(content):
-            if number == 1:
-                column = min((index for index, text in cells.items() if text == HEADERS.get(kind)), default=None)
-            elif cells:
-                texts[number], last = cells.get(column), max(last, number)
-    except Exception:  # Damage can surface as almost any error of the zip, XML or number parsers.
-        return UNREADABLE, []
-    return (OK, [texts.get(number) for number in range(2, last + 1)]) if column else (NO_COLUMN, [])
-
-
 @F.pandas_udf(_SHEET)
 def _read_columns(contents: pd.Series, kinds: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_read_column, contents, kinds), columns=_SHEET.names)
+    return pd.DataFrame(map(read_column, contents, kinds), columns=_SHEET.names)
 
 
 def read_sheets(uploads: DataFrame) -> DataFrame:
@@ -147,10 +101,14 @@ def read_sheets(uploads: DataFrame) -> DataFrame:
         F.max_by(F.struct(*details), F.struct(*UPLOAD_ORDER)).alias("upload"),
         (by_name & (F.count("*") > 1)).alias("clash"),
     )
-    sheets = newest.select(*SHEET_KEY, "clash", "upload.*").withColumn("sheet", _read_columns("content", "kind"))
+    return _cells(newest.select(*SHEET_KEY, "clash", "upload.*").select(*uploads.columns, "clash"))
+
+
+def _cells(files: DataFrame) -> DataFrame:
+    sheets = files.withColumn("sheet", _read_columns("content", "kind"))
     state = F.when(F.col("clash"), CLASH).otherwise(F.col("sheet.state")).alias("state")
     cells = F.posexplode_outer(F.when(~F.col("clash"), F.col("sheet.values"))).alias("row_idx", "value")
-    rows = sheets.select(*uploads.drop("content").columns, state, cells)
+    rows = sheets.select(*files.drop("content", "clash").columns, state, cells)
     return rows.withColumn("row_idx", F.col("row_idx").cast("long"))
 
 
@@ -169,12 +127,9 @@ def runnable_batches(sheets: DataFrame) -> DataFrame:
     return _per_sheet(sheets).where((F.col("kind") == LINKS) & (F.col("state") == OK))
 
 
-def file_states(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Every one of ``uploads`` with what ``read_sheets`` made of it, so that no file goes unnoticed."""
-    read = _per_sheet(sheets).select(*SHEET_KEY, F.col("file_name").alias("read_name"), "state")
-    applies = (F.col("file_name") == F.col("read_name")) | (F.col("state") == CLASH)
-    listed = uploads.drop("content").join(read, SHEET_KEY)
-    return listed.withColumn("state", F.when(applies, F.col("state")).otherwise(SUPERSEDED)).select(*_FILE_COLUMNS)
+def file_states(sheets: DataFrame) -> DataFrame:
+    """One row for every file among ``sheets``, with its ``state`` and the number of ``rows`` that it gave."""
+    return sheets.groupBy(*_FILE_COLUMNS).agg(F.count("row_idx").alias("rows"))
 
 
 def unusable_files(files: DataFrame) -> DataFrame:
@@ -193,7 +148,7 @@ def validate_batches(sheets: DataFrame) -> DataFrame:
         return F.when(F.col("kind") == kind, value)
 
     # The flags are null where a sheet has no such row, and else say whether the row has a value.
-    positions = sheets.groupBy(*POSITION).agg(
+    positions = sheets.where(F.col("state") != SUPERSEDED).groupBy(*POSITION).agg(
         *(F.max(of_kind(kind, F.col("state"))).alias(f"{kind}_state") for kind in HEADERS),
         *(F.max(of_kind(kind, F.when(F.isnotnull("row_idx"), F.isnotnull("value")))).alias(kind) for kind in HEADERS),
     )

@@ -45,17 +45,19 @@ _FIXED_PARTS = {
 }
 
 
-def write_sheet(stream: BinaryIO, rows_xml: Iterable[str], xml_bytes: int) -> None:
-    """Stream ``<row>`` elements of about ``xml_bytes`` in all into a workbook with one sheet."""
+def write_sheet(stream: BinaryIO, rows_xml: Iterable[str], xml_bytes: int) -> int:
+    """Stream ``<row>`` elements of at most ``xml_bytes`` in all into a workbook with one sheet, and count them."""
+    count = 0
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as book:
         for name, xml in _FIXED_PARTS.items():
             book.writestr(name, _DECLARATION + xml, zipfile.ZIP_STORED)
         # Spreadsheet programs are wary of 64-bit zip headers, so they are used only where needed.
         with book.open(_SHEET, "w", force_zip64=xml_bytes > zipfile.ZIP64_LIMIT * 0.9) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for xml in rows_xml:
+            for count, xml in enumerate(rows_xml, start=1):
                 sheet.write(xml.encode())
             sheet.write(b"</sheetData></worksheet>")
+    return count
 
 
 def _related(book: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:

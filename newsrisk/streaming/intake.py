@@ -11,7 +11,7 @@ from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import Table, side_by_side
-from newsrisk.sources.workbooks import SHEET_KEY, UPLOAD_ORDER, read_sheets, unusable_files, workbook_files
+from newsrisk.sources.workbooks import SHEET_KEY, UPLOAD_ORDER, read_sheets, unusable_files, watch_uploads
 from newsrisk.streaming.runner import CATCH_UP, Trigger, start
 
 
@@ -44,7 +44,7 @@ def start_workbook_inbox(
         sheets = materialize(read_sheets(uploads), "sheets")
         side_by_side(spark, lambda: table.upsert(sheets), lambda: quarantine.upsert(unusable_files(sheets)))
 
-    return start(workbook_files(spark.readStream, inbox), handle, output_path, trigger)
+    return start(watch_uploads(spark, inbox), handle, output_path, trigger)
 
 
 def start_link_stream(links: DataFrame, job: LinkJob, output_path: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:

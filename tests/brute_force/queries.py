@@ -167,6 +167,13 @@ class Expected:
             for row_idx, value in enumerate(values)
         ]
 
+    def workbook_inventory(self):
+        read = {file_id: (state, len(values)) for file_id, state, values in self.workbooks.values()}
+        for row in self.rows("workbook_files"):
+            if row["kind"] in ("links", "truth"):
+                state, count = read.get(row["file_id"], ("superseded", 0))
+                yield pick(row, "file_id", "batch_id", "kind", "uploaded_at") | {"state": state, "rows": count}
+
     def validate_workbook_batches(self):
         for batch_id in {batch_id for batch_id, _ in self.workbooks}:
             _, links_state, links = self.workbooks.get((batch_id, "links"), (None, "missing", []))

@@ -74,3 +74,15 @@ class Echo:
         replies = {"location": "Germany", "category": "Trade", "impact": "supply_chain_impact: Logistics"}
         reply = replies.get(request.task, f"In short: {text}")
         return Completion([Choice(f"\n{reply}"), Choice("second")], prompt_tokens=7, completion_tokens=2)
+
+
+def dies_at_first_attempt(notes: Notes):
+    """Passes on a task's batches, but the first time its worker is lost after the last one."""
+
+    def passed_on(batches):
+        notes.add("attempt", attempt := TaskContext.get().attemptNumber())
+        yield from batches
+        if attempt == 0:
+            os._exit(1)
+
+    return passed_on

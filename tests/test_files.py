@@ -8,7 +8,9 @@ from newsrisk.sources import xlsx
 from newsrisk.sources.link_files import read_link_files, write_link_files
 from newsrisk.sources.result_workbooks import manifest, numbered_targets, read_export, write_workbooks
 from newsrisk.sources.tables import Table
-from newsrisk.sources.workbooks import LINKS, file_states, read_sheets, sheet_rows, unusable_files, workbook_files
+from newsrisk.sources.uploads import LINKS
+from newsrisk.sources.workbook_source import scan_sheets
+from newsrisk.sources.workbooks import file_states, sheet_rows, unusable_files
 from tests.brute_force import sheets
 from tests.helpers import at, frame, tuples
 from tests.made_up import package, workbook
@@ -18,8 +20,8 @@ def events(spark, *rows: tuple[int, int, str]):
     return frame(spark, PAST_EVENTS, [dict(zip(("batch_id", "row_idx", "title"), row)) for row in rows])
 
 
-def export(rows, folder, batches=None, **options) -> None:
-    write_workbooks(rows, numbered_targets(rows if batches is None else batches), str(folder), **options)
+def export(rows, folder, batches=None, **options):
+    return write_workbooks(rows, numbered_targets(rows if batches is None else batches), str(folder), **options)
 
 
 def test_every_kind_of_cell_gives_its_text():
@@ -47,12 +49,12 @@ def test_a_folder_of_plainly_named_workbooks(spark, tmp_path):
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    found = read_sheets(workbook_files(spark.read, str(tmp_path), LINKS))
+    found = scan_sheets(spark, str(tmp_path), LINKS)
     rows = tuples(sheet_rows(found), "batch_id", "row_idx", "value")
     assert rows == [(0, 0, "a"), (0, 1, None), (0, 2, "b"), (7, 0, "5"), (7, 1, None)]
     unusable = tuples(unusable_files(found), "batch_id", "state")
     assert unusable == [(8, "unreadable"), (9, "no_column"), (10, "unreadable")]
-    assert tuples(workbook_files(spark.read, str(tmp_path / "links 7.xlsx")), "batch_id") == [(7,)]
+    assert tuples(file_states(scan_sheets(spark, str(tmp_path / "links 7.xlsx"))), "batch_id") == [(7,)]
 
 
 def test_every_file_is_read_superseded_or_quarantined(spark, tmp_path):
@@ -61,10 +63,9 @@ def test_every_file_is_read_superseded_or_quarantined(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name in states:
         (tmp_path / f"{name}.xlsx").write_bytes(workbook("Links", name))
-    uploads = workbook_files(spark.read, str(tmp_path), LINKS)
-    found = read_sheets(uploads)
+    found = scan_sheets(spark, str(tmp_path), LINKS)
     assert tuples(sheet_rows(found), "value") == sorted((name,) for name, state in states.items() if state == "ok")
-    listed = file_states(uploads, found)
+    listed = file_states(found)
     by_path = {f"file:{tmp_path}/{name}.xlsx": state for name, state in states.items()}
     assert dict(tuples(listed, "file_name", "state")) == by_path
     assert tuples(unusable_files(listed), "batch_id", "state") == [(7, "clash")] * 2
@@ -89,7 +90,8 @@ def test_long_batches_and_cells_respect_the_formats_limits(spark, tmp_path):
 def test_a_second_export_replaces_its_files_and_lists_those_left_over(spark, tmp_path):
     (tmp_path / "mine.xlsx").write_bytes(b"someone else's")
     export(events(spark, (1, 0, "old"), (2, 0, "old")), tmp_path)
-    export(events(spark, (2, 0, "new")), tmp_path, spark.range(2, 4).toDF("batch_id"))
+    second = export(events(spark, (2, 0, "new")), tmp_path, spark.range(2, 4).toDF("batch_id"))
+    assert tuples(second.stale, "path") == [("batch=1.xlsx",)]
     assert sorted(path.stem for path in tmp_path.rglob("*.xlsx")) == ["batch=1", "batch=2", "batch=3", "mine"]
     listed = tuples(manifest(spark, str(tmp_path)).read(), "path", "current")
     assert listed == [("batch=1.xlsx", False), ("batch=2.xlsx", True), ("batch=3.xlsx", True)]

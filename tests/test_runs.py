@@ -149,6 +149,10 @@ def test_command_line_run(spark, recorded, tmp_path, capsys):
     assert exported == [(n, "two", "Trade") if n == 3 else (n, "one", "Others") for n in range(5)]
     assert [path.name for path in Path(output.path).rglob("*.xlsx")] == ["news.xlsx"]
 
+    assert main(["publish", "--output", output.path, "--to", f"{tmp_path}/desk"]) == 0
+    (published,) = Path(capsys.readouterr().out.split("Published: file:")[1].strip()).rglob("*.xlsx")
+    assert (published.name, titles_in(published)) == ("news.xlsx", ["A", "A", "A", "B", "A"])
+
 
 def test_a_named_result_is_kept_whole_by_a_retry_and_can_be_briefed(spark, recorded, tmp_path, capsys):
     (tmp_path / "week 1.xlsx").write_bytes(workbook("Links", "late", "good"))
