@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsrisk.operators import evaluate
+from newsrisk.operators.truth_alignment import TruthAlignment
 from newsrisk.schemas import POSITION
-from newsrisk.sources.tables import read_tables
+from newsrisk.sources.folders import scratch_folder
+from newsrisk.sources.tables import Table, read_tables
 
 
 def _events_and_truth(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -48,3 +50,16 @@ def truth_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def truth_shift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, whether its truth sheet has slipped by a row or two, which would silently ruin its accuracy."""
     return evaluate.truth_shifts(*_events_and_truth(spark, data_dir))
+
+
+def align_truth_rows(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The label meant for each event, though its sheet gained or lost rows. The slips are written out for review."""
+    alignment = TruthAlignment(*_events_and_truth(spark, data_dir))
+    folder = output_path or scratch_folder(spark, "truth-slips")
+    Table(spark, f"{folder}/review").replace(alignment.skips())
+    return alignment.labels()
+
+
+def realigned_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's accuracy as its truth sheet stands and once it is realigned, to show what the slips have cost."""
+    return TruthAlignment(*_events_and_truth(spark, data_dir)).accuracy()

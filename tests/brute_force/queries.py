@@ -11,6 +11,7 @@ from newsrisk.functions.selectors import BASE, EXTENDED
 from newsrisk.queries.crawl_sql import RESOLVE_REDIRECTS
 from newsrisk.schemas import EVENT_FIELDS
 from tests.brute_force import sheets, text
+from tests.brute_force.alignment import sparse_alignment
 from tests.brute_force.markup import Document
 from tests.helpers import run_sql, sha256, table
 
@@ -50,6 +51,11 @@ def score(category: str, truth: str | None) -> int | None:
     return 100 * (category.lower() == truth.lower()) if truth else None
 
 
+def mean_score(scores) -> float:
+    given = [value for value in scores if value is not None]
+    return float((Decimal(sum(given)) / max(len(given), 1)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
 @cache
 def expected(data_dir: str) -> "Expected":
     return Expected(data_dir)
@@ -208,19 +214,17 @@ class Expected:
         for batch in self.validate_workbook_batches():
             batch_id = batch["batch_id"]
             given = [event["score"] for event in events[batch_id] if event["score"] is not None]
-            mean = (Decimal(sum(given)) / max(len(given), 1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
             path = f"run {batch_id}/Final Output.xlsx" if batch["links_state"] == "ok" else None
             counts = {"links": batch["link_count"], "events": len(events[batch_id]), "scored": len(given)}
-            yield {"batch_id": batch_id, "result_path": path, **counts, "accuracy_pct": float(mean)}
+            yield {"batch_id": batch_id, "result_path": path, **counts, "accuracy_pct": mean_score(given)}
 
     def evaluated_run_offline(self):
         events = grouped(self.links_to_events_offline(), lambda row: row["batch_id"])
         for batch_id, links in grouped(self.rows("link_rows"), lambda row: row["batch_id"]).items():
             scores = [score(event["category"], self.truth.get(position(event))) for event in events[batch_id]]
             given = [value for value in scores if value is not None]
-            mean = (Decimal(sum(given)) / max(len(given), 1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
             counts = {"links": len(links), "events": len(scores), "scored": len(given), "correct": given.count(100)}
-            yield {"batch_id": batch_id, **counts, "accuracy_pct": float(mean)}
+            yield {"batch_id": batch_id, **counts, "accuracy_pct": mean_score(given)}
 
     def links_to_events(self):
         return self.events(self.rows("link_rows"), self.by_model)
@@ -275,6 +279,28 @@ class Expected:
                 "agree": sum(model == other for model, other in pairs),
             }
 
+    def align_truth_rows(self):
+        sheets_by_batch = grouped(self.rows("category_rows"), lambda row: row["batch_id"])
+        for batch_id, events in grouped(self.rows("past_events"), lambda row: row["batch_id"]).items():
+            links = {row["row_idx"]: standard(row["category"]) for row in events}
+            truth = {row["row_idx"]: standard(row["true_category"]) for row in sheets_by_batch[batch_id]}
+            pairs, gain = sparse_alignment(links, truth)
+            for row_idx, truth_idx in zip(links, map(pairs.get, links)):
+                found = {"truth_idx": truth_idx, "true_category": self.truth.get((batch_id, truth_idx))}
+                yield {"batch_id": batch_id, "row_idx": row_idx, **found, "batch_gain": gain}
+
+    def realigned_accuracy(self):
+        categories = {position(row): row["category"] or "" for row in self.rows("past_events")}
+        for batch_id, rows in grouped(self.align_truth_rows(), lambda row: row["batch_id"]).items():
+            aligned = {position(row): row["true_category"] for row in rows}
+            yield {
+                "batch_id": batch_id,
+                "events": len(rows),
+                "moved": sum(row["truth_idx"] not in (None, row["row_idx"]) for row in rows),
+                "accuracy_pct": mean_score(score(categories[key], self.truth.get(key)) for key in aligned),
+                "aligned_accuracy_pct": mean_score(score(categories[key], aligned[key]) for key in aligned),
+            }
+
     def link_outcomes(self):
         columns = (*LINK, "attempts", "fetch_id", "reject_reason")
         return [pick(self.outcome(link), *columns) for link in self.rows("link_rows")]
