@@ -11,7 +11,7 @@ from newsrisk.schemas import POSITION
 RESOLVED, AMBIGUOUS, UNKNOWN = "resolved", "ambiguous", "unknown"
 
 
-def _written(state: Column, country: Column) -> Column:
+def written_place(state: Column, country: Column) -> Column:
     """'State, Country', or 'Country' for a place without a state; null without a country."""
     return F.coalesce(F.concat(state, F.lit(", "), country), country)
 
@@ -27,7 +27,7 @@ def locate(rows: DataFrame, keys: list[str], gazetteer: DataFrame, text: Column
         *carried(rows, keys), F.size(F.collect_set("position")).alias("mentions"), F.min("position").alias("_first")
     )
     state, country = F.col("_state"), F.col("_country")
-    location = _written(state, country).alias("location")
+    location = written_place(state, country).alias("location")
     rank = F.struct(state.isNull(), -F.col("mentions"), "_first", location, "mentions")
     best = mentioned.groupBy(*keys).agg(*carried(rows, keys), F.min(F.when(country.isNotNull(), rank)).alias("_best"))
     return best.select(*rows.columns, "_best.location", F.coalesce("_best.mentions", F.lit(0)).alias("mentions"))
@@ -61,7 +61,7 @@ def normalize_locations(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.when(count == 1, RESOLVED).when(count > 1, AMBIGUOUS).otherwise(UNKNOWN).alias("outcome"),
         only["state"].alias("state"),
         only["country"].alias("country"),
-        _written(only["state"], only["country"]).alias("place"),
+        written_place(only["state"], only["country"]).alias("place"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsrisk.operators import classify, places, trends
+from newsrisk.operators import classify, place_matching, places, trends
 from newsrisk.operators.evaluate import with_standard_labels
 from newsrisk.schemas import POSITION
 from newsrisk.sources.folders import scratch_folder
@@ -32,6 +32,19 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.unresolved_locations(*read_tables(spark, data_dir, "past_events", "gazetteer"))
 
 
+def match_place_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that each event's location may stand for despite misspellings, the likeliest first."""
+    events, gazetteer = read_tables(spark, data_dir, "past_events", "gazetteer")
+    return place_matching.place_candidates(events, gazetteer).drop("state", "country")
+
+
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's place by its exact name or, failing that, by its nearest name and the other places it mentions."""
+    events, gazetteer = read_tables(spark, data_dir, "past_events", "gazetteer")
+    naming = events.select(*POSITION, "location", "title", "content")
+    return place_matching.repair_locations(naming, gazetteer).drop("location", "title", "content")
+
+
 def tag_supply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply chains that each event touches, by the goods named in its summary."""
     return classify.tag_supply_chains(*read_tables(spark, data_dir, "past_events", "lexicon"))

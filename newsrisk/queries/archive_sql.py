@@ -60,6 +60,55 @@ UNRESOLVED_LOCATIONS = f"""
     SELECT location, outcome, count(*) AS events, count(DISTINCT url) AS urls
     FROM resolved WHERE place IS NULL AND location <> '' GROUP BY location, outcome"""
 
+
+def _form(text: str) -> str:
+    return f"coalesce(array_to_string({tokens(without_symbols(text))}, ' '), '')"
+
+
+def _as_bytes(text: str) -> str:
+    """DuckDB's edit distance counts bytes, so each code point is replaced by its number among the probe's."""
+    return f"array_to_string([chr(coalesce(list_position(letters, c), 127)) FOR c IN string_split({text}, '')], '')"
+
+
+_PLACE_CANDIDATES = f"""
+    forms AS (SELECT DISTINCT {_form("place_name")} AS name, state, country FROM gazetteer WHERE name <> ''),
+    probed AS (
+        SELECT batch_id, row_idx, {_form("split_part(location, ',', 1)")} AS probe,
+            concat_ws(' | ', '', {_form("location")}, {_form("title")}, {_form("content")}, '') AS texts
+        FROM past_events),
+    near AS (
+        SELECT probe, name, levenshtein({_as_bytes("probe")}, {_as_bytes("name")}) AS distance
+        FROM (SELECT probe, list_distinct(string_split(probe, '')) AS letters FROM probed WHERE probe <> '' GROUP BY 1)
+        JOIN (SELECT DISTINCT name FROM forms) ON abs(length(probe) - length(name)) <= 2
+        WHERE distance <= 2 AND 5 * distance <= length(probe)),
+    supports AS (
+        SELECT batch_id, row_idx, country, count(DISTINCT name) AS support
+        FROM probed JOIN forms ON contains(texts, ' ' || name || ' ') ANTI JOIN near USING (probe, name) GROUP BY ALL),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY batch_id, row_idx ORDER BY distance, -support, place) AS place_rank
+        FROM (
+            SELECT batch_id, row_idx, state, country, concat_ws(', ', state, country) AS place,
+                min(distance)::INT AS distance, coalesce(min(support), 0)::INT AS support
+            FROM probed JOIN near USING (probe) JOIN forms USING (name)
+            LEFT JOIN supports USING (batch_id, row_idx, country) GROUP BY ALL))"""
+
+MATCH_PLACE_CANDIDATES = f"""
+    WITH {_PLACE_CANDIDATES}
+    SELECT batch_id, row_idx, place_rank::INT AS place_rank, place, distance, support FROM ranked"""
+
+REPAIR_LOCATIONS = f"""
+    WITH {_RESOLVED}, {_PLACE_CANDIDATES},
+    best AS (
+        SELECT *, count(*) OVER (PARTITION BY batch_id, row_idx, distance, support) = 1 AS is_clear
+        FROM ranked SEMI JOIN (FROM resolved WHERE outcome <> 'resolved') USING (batch_id, row_idx)
+        QUALIFY place_rank = 1)
+    SELECT batch_id, row_idx, outcome, state, country, place FROM resolved ANTI JOIN best USING (batch_id, row_idx)
+    UNION ALL
+    SELECT batch_id, row_idx, if(distance > 0, 'corrected', 'disambiguated'), state, country, place
+    FROM best WHERE is_clear
+    UNION ALL
+    SELECT batch_id, row_idx, 'ambiguous', NULL, NULL, NULL FROM best WHERE NOT is_clear"""
+
 TAG_SUPPLY_CHAINS = f"""
     WITH {_EVENT_SUMMARIES}
     SELECT id.batch_id, id.row_idx, label AS chain, sum(weight)::BIGINT AS score,

@@ -3,7 +3,7 @@
 import unicodedata
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 
@@ -49,6 +49,25 @@ def lead_summary(text: str) -> str:
     return " ".join(words[:150])
 
 
+def chunks(text: str, max_words: int) -> list[str]:
+    filled = []
+    for piece in (piece for sentence in sentences(text) for piece in batched(sentence.split(), max_words)):
+        if not filled or len(filled[-1]) + len(piece) > max_words:
+            filled.append([])
+        filled[-1] += piece
+    return [" ".join(words) for words in filled]
+
+
+def levenshtein(left: str, right: str) -> int:
+    above = range(len(right) + 1)
+    for i, own in enumerate(left, start=1):
+        row = [i]
+        for j, other in enumerate(right):
+            row.append(min(row[-1] + 1, above[j + 1] + 1, above[j] + (own != other)))
+        above = row
+    return above[-1]
+
+
 def parse_impact(reply: str) -> tuple[str, str]:
     area, rest = NO_AREA, reply
     while "supply_chain_impact:" in rest:
