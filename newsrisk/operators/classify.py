@@ -46,13 +46,20 @@ def _totals(entries: Column | str, labels: Sequence[str]) -> Column:
     return F.transform(label_array(labels), total)
 
 
-def _winner(totals: str, labels: Sequence[str], default: str) -> Column:
+def winner(totals: str, labels: Sequence[str], default: str) -> Column:
+    """The label with the highest of ``totals``, the earlier one in a tie, or ``default`` if none is positive."""
     return F.when(F.array_max(totals) > 0, best_label(totals, labels)).otherwise(default)
 
 
 def _with_category(found: DataFrame) -> DataFrame:
     scored = found.withColumn("_category_totals", _totals("_category_hits", CATEGORIES))
-    return scored.withColumn("category", _winner("_category_totals", CATEGORIES, OTHERS))
+    return scored.withColumn("category", winner("_category_totals", CATEGORIES, OTHERS))
+
+
+def category_totals(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column | str = "summary") -> DataFrame:
+    """Add ``totals``: what the terms of each category weigh in ``text``. ``keys`` must identify the rows."""
+    found = _with_hits(rows, keys, lexicon, text, CATEGORY_KIND)
+    return found.select(*rows.columns, _totals("_category_hits", CATEGORIES).alias("totals"))
 
 
 def classify(rows: DataFrame, keys: list[str], lexicon: DataFrame, text: Column | str = "summary") -> DataFrame:
@@ -72,6 +79,16 @@ def _head_starts(priors: DataFrame) -> DataFrame:
     return weights.groupBy("category").agg(_totals(F.collect_list(F.struct("label", "weight")), AREAS).alias("_given"))
 
 
+def with_area(rows: DataFrame, totals: str, priors: DataFrame) -> DataFrame:
+    """Raise the ``totals`` per area by the head starts of the row's ``category``, and add ``supply_chain_impact``."""
+    given = F.coalesce("_given", F.array_repeat(F.lit(0), len(AREAS)))
+    return (
+        rows.join(F.broadcast(_head_starts(priors)), "category", "left")
+        .withColumn(totals, F.zip_with(totals, given, lambda own, start: own + start))
+        .select(*rows.columns, winner(totals, AREAS, UNCLEAR_AREA).alias("supply_chain_impact"))
+    )
+
+
 def _first_sentence_with(summary: str, terms: Column) -> Column:
     """The first sentence that by itself holds one of the terms; null if none does."""
     # Each sentence's tokens go on a line of their own, so the line feeds before a term number its sentence.
@@ -94,16 +111,11 @@ def assess_impact(
     The area is the one with the highest positive sum of term weights and the head start that ``priors`` gives it in
     the category. The reason is the summary's first sentence with a term of that area.
     """
-    given = F.coalesce("_given", F.array_repeat(F.lit(0), len(AREAS)))
     terms = F.filter("_area_hits", lambda entry: entry["label"] == F.col("supply_chain_impact"))["term"]
     reason = F.coalesce(_first_sentence_with(summary, F.array_distinct(terms)), F.lit(UNSPECIFIED_REASON))
-    return (
-        _with_category(_with_hits(rows, keys, lexicon, summary, CATEGORY_KIND, AREA_KIND))
-        .join(F.broadcast(_head_starts(priors)), "category", "left")
-        .withColumn("_area_totals", F.zip_with(_totals("_area_hits", AREAS), given, lambda own, start: own + start))
-        .withColumn("supply_chain_impact", _winner("_area_totals", AREAS, UNCLEAR_AREA))
-        .select(*rows.columns, "category", "supply_chain_impact", reason.alias("reason_for_impact"))
-    )
+    classified = _with_category(_with_hits(rows, keys, lexicon, summary, CATEGORY_KIND, AREA_KIND))
+    assessed = with_area(classified.withColumn("_area_totals", _totals("_area_hits", AREAS)), "_area_totals", priors)
+    return assessed.select(*rows.columns, "category", "supply_chain_impact", reason.alias("reason_for_impact"))
 
 
 def reclassify(events: DataFrame, lexicon: DataFrame, priors: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """What can be learned from labelled articles and earlier runs."""
 
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.labels import AREAS, CATEGORIES, OTHERS, UNCLEAR_AREA, standard_area, standard_category
+from newsrisk.operators import conformal
 from newsrisk.operators.classify import classify, term_quality
 from newsrisk.operators.learning import Classifier, impact_priors, telling_terms, time_split, word_features
 from newsrisk.operators.topics import discover_themes
 from newsrisk.plans.training import train_and_predict
 from newsrisk.queries.articles import ARTICLE_KEY, prepared_articles
 from newsrisk.schemas import POSITION
-from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.folders import materialize, scratch_folder
+from newsrisk.sources.tables import Table, read_table
 
 # Rows from these times on are held out of training.
 ARTICLES_TEST_FROM = datetime(2024, 10, 7, tzinfo=UTC)
@@ -61,6 +63,39 @@ def learn_impact_classifier(
     return predicted.select(*POSITION, "split", F.col("prediction").alias("area"))
 
 
+def _category_sets(spark: SparkSession, data_dir: str, folder: str, level: Fraction, test_from: datetime) -> DataFrame:
+    """Calibrate, store the ``thresholds``, predict with the stored copy, and store the ``coverage`` of later labels."""
+    is_later, label = F.col("fetched_at") >= test_from, standard_category("true_category").alias("label")
+    articles = _complete_articles(spark, data_dir).select("article_id", "fetched_at", label, "summary")
+    scored = conformal.category_shares(articles, ARTICLE_KEY, read_table(spark, data_dir, "lexicon"))
+    shares = materialize(scored.drop("summary"), "category-shares")
+    thresholds = Table(spark, f"{folder}/thresholds").replace(conformal.calibrate(shares.where(~is_later), level))
+    predicted = conformal.predict_sets(shares, thresholds)
+    Table(spark, f"{folder}/coverage").replace(conformal.set_coverage(predicted.where(is_later)))
+    return predicted
+
+
+def predict_category_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    level: Fraction = conformal.LEVEL,
+    test_from: datetime = ARTICLES_TEST_FROM,
+) -> DataFrame:
+    """Give each article a set of categories that holds the true one at a chosen rate, in every category."""
+    predicted = _category_sets(spark, data_dir, output_path or scratch_folder(spark, "category-sets"), level, test_from)
+    return predicted.select("article_id", F.inline_outer("verdicts"))
+
+
+def category_set_coverage(
+    spark: SparkSession, data_dir: str, level: Fraction = conformal.LEVEL, test_from: datetime = ARTICLES_TEST_FROM
+) -> DataFrame:
+    """Per category, how often the sets of later articles hold the true one and how large they are, to spot drift."""
+    folder = scratch_folder(spark, "category-sets")
+    _category_sets(spark, data_dir, folder, level, test_from)
+    return Table(spark, f"{folder}/coverage").read()
+
+
 def learn_category_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most telling words of each category, as weighted candidates for the lexicon."""
     return telling_terms(_category_examples(spark, data_dir), CATEGORIES).withColumnRenamed("label", "category")

@@ -4,12 +4,14 @@ from newsrisk.queries.archive_sql import VALIDATE_EVENT_LABELS
 from newsrisk.queries.shared_sql import (
     AREA_LIST,
     CATEGORY_LIST,
+    CLASSIFIED,
     CLEAN_ARTICLES,
     LEAD_SUMMARIES,
     hits,
     lexicon_rows,
     standard_category,
     tokens,
+    utc_day,
     without_symbols,
 )
 
@@ -47,3 +49,27 @@ LEARN_IMPACT_PRIORS = f"""
     FROM (SELECT category, unnest({AREA_LIST}) AS area FROM (SELECT unnest({CATEGORY_LIST}) AS category))
     LEFT JOIN ({VALIDATE_EVENT_LABELS}) ON category = category_label AND area = area_label
     GROUP BY category, area"""
+
+_CATEGORY_SETS = f"""{LEAD_SUMMARIES}, {CLASSIFIED},
+    all_categories AS (SELECT unnest({CATEGORY_LIST}) AS category),
+    shares AS (
+        SELECT article_id, category, category = {standard_category("true_category")} AS is_true,
+            {utc_day("fetched_at")} >= DATE '2024-10-07' AS is_later,
+            (coalesce(score, 0) + 1) / sum(coalesce(score, 0) + 1) OVER (PARTITION BY article_id) AS share
+        FROM articles CROSS JOIN all_categories LEFT JOIN category_scores ON id = article_id AND label = category
+        WHERE complete),
+    thresholds AS (
+        SELECT category, list(share ORDER BY share)[(count(*) + 1) // 10] AS kth
+        FROM shares WHERE is_true AND NOT is_later GROUP BY category),
+    sets AS (
+        SELECT *, coalesce(kth, 0) AS threshold, share >= threshold AS included
+        FROM shares LEFT JOIN thresholds USING (category))"""
+
+PREDICT_CATEGORY_SETS = f"WITH {_CATEGORY_SETS} SELECT article_id, category, share, threshold, included FROM sets"
+
+CATEGORY_SET_COVERAGE = f"""
+    WITH {_CATEGORY_SETS},
+    later AS (SELECT *, sum(included::INT) OVER (PARTITION BY article_id) AS size FROM sets WHERE is_later)
+    SELECT category, count(article_id) AS articles, count(*) FILTER (included) AS covered,
+        avg(included::INT) AS coverage, avg(size) AS mean_set_size
+    FROM all_categories LEFT JOIN (FROM later WHERE is_true) USING (category) GROUP BY category"""
