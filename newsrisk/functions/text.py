@@ -118,6 +118,33 @@ def word_count(spaced: Column | str) -> Column:
     return F.when(has_text(spaced), F.size(F.split(spaced, " "))).otherwise(0)
 
 
+def chunks(spaced: Column | str, max_words: int) -> Column:
+    """Cut single-spaced text into chunks, each with as many whole sentences as fit in ``max_words``.
+
+    A longer sentence is cut after every ``max_words``, and what is left of it starts the next chunk.
+    """
+
+    def add_sentence(so_far: Column, end: Column) -> Column:
+        starts = so_far["starts"]
+        fits = end - F.try_element_at(starts, F.lit(-1)) <= max_words
+        more = F.concat(starts, F.sequence(so_far["end"], end - 1, F.lit(max_words)))
+        return F.struct(F.when(fits, starts).otherwise(more).alias("starts"), end.alias("end"))
+
+    def of_words(words: Column) -> Column:
+        def chunk(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(words, start + 1, F.coalesce(end, F.size(words)) - start), " ")
+
+        def cut(placed: Column) -> Column:
+            return F.zip_with(placed["starts"], F.array_remove(placed["starts"], 0), chunk)
+
+        ends = F.transform(words, lambda word, at: F.when(word.rlike(r"[.!?]\z") | (at == F.size(words) - 1), at + 1))
+        nothing = F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("end"))
+        return F.aggregate(F.array_compact(ends), nothing, add_sentence, cut)
+
+    # Passed through an array, the text is split once instead of once per word.
+    return F.transform(F.array(F.array_remove(F.split(spaced, " "), "")), of_words)[0]
+
+
 def lead_summary(text: Column | str, min_words: int = SUMMARY_MIN_WORDS, max_words: int = SUMMARY_MAX_WORDS) -> Column:
     """The leading sentences that first exceed ``min_words``, cut at ``max_words`` and single-spaced."""
     word, gap = f"[^{SPACE}]++", f"[{SPACE}]*+"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.prompts import TEMPLATES, input_key
 from newsrisk.functions.replies import is_truncated, is_usable_call, reply_text
-from newsrisk.functions.text import fill
+from newsrisk.functions.text import fill, lead_summary
 from newsrisk.operators import outside
 from newsrisk.operators.groups import earliest, prefilter
 from newsrisk.operators.outside import MAX_TRIES, Handler, Pacer
@@ -94,6 +94,21 @@ class RecordedModel:
         return prompts.join(outcomes, PROMPT_KEY, "left")
 
 
+class LeadModel:
+    """Needs no service: it answers a request for a summary with the input's leading sentences, and no other request."""
+
+    def answer(self, prompts: DataFrame, journal: str | None = None, tasks: Sequence[str] = ()) -> DataFrame:
+        """See ``Model.answer``."""
+        is_summary = F.col("task") == "summary"
+        outcome = {
+            "reply": F.when(is_summary, lead_summary("input")),
+            "truncated": F.when(is_summary, False),
+            "error": F.when(~is_summary, "unknown_task"),
+        }
+        no_call = {name: F.lit(None).cast(MODEL_CALLS[name].dataType) for name in (*CALL_ORDER, "elapsed_s")}
+        return prompts.withColumns(outcome | no_call)
+
+
 def _try_once(complete: ModelClient, request: Request) -> tuple[str | None, list[dict] | None, dict | None]:
     """The error, choices and token usage of one call, as the call log has them. No prompt may fail the job."""
     try:

@@ -1,7 +1,8 @@
-"""The two ways from a cleaned article to its summary, location, category and supply-chain impact."""
+"""The ways from a cleaned article to its summary, location, category and supply-chain impact."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.prompts import TEMPLATES, impact_input, input_key
 from newsrisk.functions.replies import impact_fields
-from newsrisk.functions.text import lead_summary
+from newsrisk.functions.text import lead_summary, single_spaced, word_count
 from newsrisk.operators.classify import assess_impact
 from newsrisk.operators.completion import PROMPT_KEY, Model, render_prompts
 from newsrisk.operators.fetch import MODEL_ERROR
 from newsrisk.operators.groups import lookup
 from newsrisk.operators.places import locate
+from newsrisk.operators.segments import CUT_COST, main_events
+from newsrisk.plans.long_texts import Summarizer
 from newsrisk.plans.work import WorkFolder
 from newsrisk.sources.tables import read_tables
 
@@ -56,13 +59,18 @@ class ModelEnricher:
 
     Each of the three stages asks once per distinct input and is kept before the next begins, so a failure never
     repeats the fetch or an earlier question. Replies are taken as they come, even empty or off the label lists.
+
+    A body of more than ``max_input_words`` is first condensed, part by part, into a text that the model can take.
     """
 
     model: Model
     templates: Mapping[str, str] = field(default_factory=TEMPLATES.copy)
+    max_input_words: int | None = None
 
     def enrich(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
         """See ``Enricher.enrich``."""
+        if self.max_input_words:
+            articles = work.keep("condensed", partial(self._condensed, articles, work.part("long-bodies")))
         bodies = work.keep("summaries", lambda: self._summaries(articles, work))
         categories = work.keep("categories", lambda: self._categories(bodies, work))
         summaries = work.keep("impacts", lambda: self._impacts(categories, work))
@@ -77,6 +85,17 @@ class ModelEnricher:
             .drop("body_key", "summary_key", "body_s", "summary_s")
         )
 
+    def _condensed(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
+        """Bodies that fit stay as they are, so stored replies still apply. One that cannot be condensed is null."""
+        is_long = word_count(single_spaced("body")) > self.max_input_words
+        long = articles.where(is_long).withColumn("body_key", input_key("body"))
+        bodies = long.select("body_key", F.col("body").alias("text")).dropDuplicates(["body_key"])
+        texts, _ = Summarizer(self.model, self.max_input_words, self.templates).condense(bodies, ["body_key"], work)
+        shorter = texts.select("body_key", F.col("text").alias("body"), "total_s")
+        replaced = lookup(long.drop("body"), shorter, ["body_key"], spread_by=["url"])
+        timed = replaced.withColumn("elapsed_s", F.col("elapsed_s") + F.col("total_s"))
+        return articles.where(~is_long).union(timed.select(*articles.columns))
+
     def _ask(self, rows: DataFrame, text: Column, work: WorkFolder, *tasks: str) -> DataFrame:
         prompts = render_prompts(rows, text, *tasks, templates=self.templates)
         answers = self.model.answer(prompts, work.journal("-".join(tasks)), tasks)
@@ -113,3 +132,21 @@ class ModelEnricher:
             .withColumns(impact_fields("reply"))
             .drop("reply")
         )
+
+
+@dataclass(frozen=True)
+class MainEventEnricher:
+    """Shows another enricher only the part of an article that reports the event with the greatest impact.
+
+    Summary, location, category and impact then all describe that one event, even in a round-up of several.
+    """
+
+    enricher: Enricher
+    lexicon: DataFrame
+    priors: DataFrame
+    cut_cost: int = CUT_COST
+
+    def enrich(self, articles: DataFrame, work: WorkFolder) -> DataFrame:
+        """See ``Enricher.enrich``."""
+        narrow = partial(main_events, articles, ["url"], self.lexicon, self.priors, self.cut_cost)
+        return self.enricher.enrich(work.keep("main-events", narrow), work)

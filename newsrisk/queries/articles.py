@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrisk.functions.text import clean, lead_summary, remove_phrases, word_count
-from newsrisk.operators import classify, places, sentences
+from newsrisk.operators import classify, places, segments, sentences
+from newsrisk.operators.completion import LeadModel, Model
 from newsrisk.operators.evaluate import with_all_categories
 from newsrisk.operators.extract import FIELDS, clean_articles, complete_articles, is_complete
 from newsrisk.operators.groups import latest
+from newsrisk.plans.long_texts import Summarizer
+from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import RESPONSE_ORDER
-from newsrisk.sources.tables import read_table, read_tables
+from newsrisk.sources.folders import scratch_folder
+from newsrisk.sources.tables import Table, read_table, read_tables
 
 ARTICLE_KEY = ["article_id"]
+MODEL_INPUT_WORDS = 1_000
 
 
 def prepared_articles(raw_articles: DataFrame) -> DataFrame:
@@ -48,6 +53,21 @@ def summarize_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return _articles(spark, data_dir).select("article_id", "summary", word_count("summary").alias("word_count"))
 
 
+def summarize_long_articles(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    model: Model = LeadModel(),
+    max_words: int = MODEL_INPUT_WORDS,
+) -> DataFrame:
+    """Summarize whole articles with a model of limited input, store the summaries, and list the chunks sent for it."""
+    bodies = _articles(spark, data_dir).where("complete").select("article_id", F.col("body").alias("text"))
+    summaries, requests = Summarizer(model, max_words).summarize(bodies, ARTICLE_KEY, WorkFolder(spark))
+    folder = output_path or scratch_folder(spark, "long-summaries")
+    Table(spark, f"{folder}/summaries").replace(summaries)
+    return requests.drop("error", "elapsed_s")
+
+
 def rank_summary_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence with its centrality in its article, marking those that make a summary."""
     return sentences.rank_sentences(_articles(spark, data_dir), ARTICLE_KEY)
@@ -72,6 +92,12 @@ def assess_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.assess_impact(summaries, ARTICLE_KEY, lexicon, priors).drop("summary")
 
 
+def split_article_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of each article that report one kind of event, marking the one with the greatest impact."""
+    lexicon, priors = read_tables(spark, data_dir, "lexicon", "impact_priors")
+    return segments.split_events(_articles(spark, data_dir), ARTICLE_KEY, lexicon, priors)
+
+
 def route_uncertain_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the fifth of the articles that the lexicon is least sure about, so that only those go to the model."""
     summaries = _articles(spark, data_dir).where("complete").select("article_id", "summary")

@@ -211,6 +211,7 @@ def odd_rows(seed: int) -> dict[str, list]:
     event_cells = [URLS[:20], CELLS, texts, LOCATIONS, LABELS, areas, CELLS]
     articles = [(n, pick(URLS), pick(HOSTS), draw.time(), *map(pick, (texts, texts, LABELS))) for n in range(-5, 70)]
     articles += [(100 + n, f"u{n}", "c.example", draw.time(), "T", f"{n}. Our\napp. Our app.", None) for n in range(3)]
+    articles += [(200, "long", "c.example", at(), "T", f"Port. {'word ' * 1_500}end. {'A strike. ' * 600}", None)]
     tables = {
         "workbook_files": draw.workbooks(),
         "link_rows": [(*position, pick(url_cells), draw.time()) for position in draw.positions(range(3))],

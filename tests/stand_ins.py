@@ -76,6 +76,21 @@ class Echo:
         return Completion([Choice(f"\n{reply}"), Choice("second")], prompt_tokens=7, completion_tokens=2)
 
 
+@dataclass(frozen=True)
+class Terse(Echo):
+    """Also fails on an input of more than ``max_words``. Its summary is the first three words other than "hush"."""
+
+    max_words: int
+
+    def complete(self, request: Request) -> Completion:
+        answer = super().complete(request)
+        before, after = TEMPLATES[request.task].split("{input}")
+        if len(words := request.prompt.removeprefix(before).removesuffix(after).split()) > self.max_words:
+            raise ValueError("too long")
+        opening = " ".join([word.rstrip(".") for word in words if word != "hush"][:3])
+        return Completion([Choice(opening and f"{opening}.")]) if request.task == "summary" else answer
+
+
 def dies_at_first_attempt(notes: Notes):
     """Passes on a task's batches, but the first time its worker is lost after the last one."""
 

@@ -24,7 +24,8 @@ def plan(spark, data_dir, no_broadcast):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_text", "summarize_lead", "classify_category", "assess_impact", "locate_articles"]
+    "name",
+    ["clean_text", "summarize_lead", "classify_category", "assess_impact", "locate_articles", "split_article_events"],
 )
 def test_article_text_is_shuffled_once_and_stays_in_the_jvm(plan, name):
     text = plan(name)
