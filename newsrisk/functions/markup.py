@@ -43,6 +43,10 @@ class Article(NamedTuple):
     title_rank: int | None
     body_rank: int | None
 
+    def is_complete(self) -> bool:
+        """Whether neither text is missing or empty."""
+        return bool(self.raw_title and self.raw_body)
+
 
 def _decode(text: str) -> str:
     try:

@@ -134,8 +134,8 @@ def compare_profiles(log: DataFrame, base: Profile = BASE, extended: Profile = E
         parsed = {closing: Page(html, closing) for closing in {base.close_paragraphs, extended.close_paragraphs}}
         old, new = (parsed[profile.close_paragraphs].article(profile) for profile in (base, extended))
         return (
-            bool(old.raw_title and old.raw_body),
-            bool(new.raw_title and new.raw_body),
+            old.is_complete(),
+            new.is_complete(),
             old.raw_title != new.raw_title,
             old.raw_body != new.raw_body,
         )

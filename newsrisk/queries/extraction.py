@@ -1,10 +1,18 @@
 """Titles and bodies of fetched pages, and how well the selector rules find them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsrisk.functions.selectors import BASE, EXTENDED, Profile
-from newsrisk.operators import extract
-from newsrisk.sources.tables import read_table
+from newsrisk.operators import extract, rule_learning
+from newsrisk.schemas import SITE_RULES
+from newsrisk.sources.folders import scratch_folder
+from newsrisk.sources.tables import Table, read_table
+
+# Pages from this time on are held out of the learning of rules.
+PAGES_TEST_FROM = datetime(2024, 10, 7, tzinfo=UTC)
 
 
 def _fetched_articles(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
@@ -34,6 +42,20 @@ def extract_with_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.drop("host").dropDuplicates(["fetch_id"])
 
 
+def learn_site_rules(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, test_from: datetime = PAGES_TEST_FROM
+) -> DataFrame:
+    """Learn rules for unreadable sites from earlier pages, store them, and read the later pages with them."""
+    folder = output_path or scratch_folder(spark, "learned-rules")
+    pages, is_later = read_table(spark, data_dir, "fetch_log").where(extract.is_ok()), F.col("fetched_at") >= test_from
+    learned = rule_learning.learn_rules(pages.where(~is_later)).select(*SITE_RULES.names)
+    rules, hand_made = Table(spark, f"{folder}/site_rules").replace(learned), read_table(spark, data_dir, "site_rules")
+    later = rule_learning.try_rules(pages.where(is_later).select("fetch_id", "host", "html"), rules, hand_made)
+    articles = Table(spark, f"{folder}/articles").replace(later.dropDuplicates(["fetch_id"]))
+    Table(spark, f"{folder}/report").replace(rule_learning.rescue_report(articles))
+    return articles.drop("host", "agrees")
+
+
 def compare_rule_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, what the extended rules gain or change over the base rules."""
     return extract.compare_profiles(read_table(spark, data_dir, "fetch_log"))

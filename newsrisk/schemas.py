@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 INT, LONG, DOUBLE, STRING, TIMESTAMP = IntegerType(), LongType(), DoubleType(), StringType(), TimestampType()
+BOOLEAN, STRINGS = BooleanType(), ArrayType(STRING)
 
 # A link is identified by its place in a sheet, which is also its only tie to its hand-made label.
 POSITION = ["batch_id", "row_idx"]
