@@ -17,6 +17,7 @@ from newsrisk.schemas import POSITION, RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
 
 BLOCKING_STATUSES = (403, 429)
+SERVER_ERROR = 500
 
 OUTAGE_PAUSE = timedelta(hours=6)
 MIN_OUTAGE_FAILURES = 3
@@ -129,7 +130,7 @@ def follow_moved_links(links: DataFrame, log: DataFrame, profile: Profile = EXTE
 def is_failure() -> Column:
     """The site did not answer, turned the crawler away or had a fault of its own."""
     status = F.col("status")
-    return status.isNull() | status.isin(*BLOCKING_STATUSES) | (status >= 500)
+    return status.isNull() | status.isin(*BLOCKING_STATUSES) | (status >= SERVER_ERROR)
 
 
 def failure_spells(failures: DataFrame, pause: timedelta = OUTAGE_PAUSE) -> DataFrame:

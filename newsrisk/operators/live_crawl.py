@@ -25,7 +25,7 @@ from newsrisk.sources.clients import HttpTransport, Response, Transport
 _TRIES = StructType([*FETCH_LOG, StructField("attempt", INT)])
 
 
-def _try_once(get: Transport, url: str) -> tuple[Response, str | None]:
+def try_once(get: Transport, url: str) -> tuple[Response, str | None]:
     """The response, or an empty one and the error. No link may fail the job."""
     try:
         response = get(url)
@@ -37,8 +37,7 @@ def _try_once(get: Transport, url: str) -> tuple[Response, str | None]:
 def _is_final(response: Response, profile: Profile | None) -> bool:
     if response.status != HTTP_OK or profile is None:
         return response.status == HTTP_OK
-    article = Page(response.html, profile.close_paragraphs).article(profile)
-    return bool(article.raw_title and article.raw_body)
+    return Page(response.html, profile.close_paragraphs).article(profile).is_complete()
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,7 @@ class LiveCrawl:
             for attempt, fetch_id in enumerate(outside.fresh_ids(MAX_TRIES), start=1):
                 with gate:
                     fetched_at, started = datetime.now(UTC), time.perf_counter()
-                    response, error = _try_once(get, url)
+                    response, error = try_once(get, url)
                     elapsed_s = time.perf_counter() - started
                 status, html, redirect_to = response
                 tries.append((fetch_id, url, host, fetched_at, status, error, elapsed_s, redirect_to, html, attempt))

@@ -1,8 +1,11 @@
 """Links, their tries, and the state of the crawl."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsrisk.operators import crawl_reports, fetch
+from newsrisk.operators.host_turns import RecordedResponses, RetryPolicy
+from newsrisk.plans.fetch_queue import FetchQueue
 from newsrisk.plans.publish import write_apart
 from newsrisk.plans.stores import PageStore, arrival_loads
 from newsrisk.schemas import POSITION
@@ -25,6 +28,17 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.fetch_pages(*_links_and_crawl(spark, data_dir))
 
 
+def schedule_host_retries(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """The tries that a queue with delayed retries and a pause for failing sites would have made at the logged URLs."""
+    log = read_table(spark, data_dir, "fetch_log")
+    queue = FetchQueue(spark, output_path or scratch_folder(spark, "fetch-queue"))
+    queue.add(log.select("host", "url", F.col("fetched_at").alias("due_at")))
+    tries = queue.work_off(RecordedResponses(log), policy)
+    return tries.select("host", "url", "attempt", "due_at", "tried_at", "fetch_id", "status")
+
+
 def link_outcomes(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Sort the links into those with a complete article and those rejected, with the reason."""
     folder = output_path or scratch_folder(spark, "link-outcomes")

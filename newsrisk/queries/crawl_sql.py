@@ -36,6 +36,32 @@ FETCH_WITH_RETRY = """
     FROM link_rows LEFT JOIN totals USING (url)
         LEFT JOIN (SELECT fetch_id, status, error, html FROM numbered) USING (fetch_id)"""
 
+# Each step makes the next try of every host, and carries the rest of its queue along as a sorted list.
+SCHEDULE_HOST_RETRIES = """
+    WITH RECURSIVE recorded AS MATERIALIZED (
+        SELECT host, url, list_sort(list(struct_pack(time := epoch_us(fetched_at), fetch_id, status))) AS responses
+        FROM fetch_log GROUP BY host, url),
+    steps AS (
+        SELECT host, list_sort(list(struct_pack(due := responses[1].time, url, attempt := 1))) AS queue, 0 AS failures,
+            NULL::BIGINT AS paused_until, queue[0] AS entry, NULL::BIGINT AS tried, min(responses[0]) AS response
+        FROM recorded GROUP BY host
+        UNION ALL
+        SELECT host, list_sort(queue[2:] || if(failed AND entry.attempt < 3,
+                [struct_pack(due := tried + 3600000000, url := entry.url, attempt := entry.attempt + 1)], [])),
+            if(failed, failures + 1, 0), if(failed AND failures >= 2, tried + 21600000000, paused_until),
+            entry, tried, response
+        FROM (
+            SELECT *, coalesce(response.status IN (403, 429) OR response.status >= 500, true) AS failed
+            FROM (
+                SELECT *, coalesce([one FOR one IN responses IF one.time >= tried][1], responses[-1]) AS response
+                FROM (
+                    SELECT steps.host, queue, failures, paused_until, responses, queue[1] AS entry,
+                        greatest(queue[1].due, paused_until) AS tried
+                    FROM steps JOIN recorded ON recorded.host = steps.host AND recorded.url = queue[1].url))))
+    SELECT host, entry.url, entry.attempt, make_timestamptz(entry.due) AS due_at, make_timestamptz(tried) AS tried_at,
+        response.fetch_id, response.status
+    FROM steps WHERE tried IS NOT NULL"""
+
 MERGE_PAGE_STORE = """
     SELECT url, count(DISTINCT fetch_id) AS fetches, max(fetched_at) AS last_fetched_at,
         last(status ORDER BY fetched_at, fetch_id) AS last_status,
