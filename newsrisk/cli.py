@@ -9,16 +9,23 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from newsrisk import schemas
 from newsrisk.functions.selectors import PROFILES
+from newsrisk.functions.urls import url_host
 from newsrisk.operators.completion import HostedModel, Model, RecordedModel, StoredModel, reply_store
-from newsrisk.operators.fetch import MODEL_ERROR, PAGE_FAILURES, Crawl, RecordedCrawl
+from newsrisk.operators.extract import is_ok
+from newsrisk.operators.fetch import MODEL_ERROR, PAGE_FAILURES, Crawl, RecordedCrawl, distinct_urls
+from newsrisk.operators.host_turns import LiveResponses
 from newsrisk.operators.live_crawl import LiveCrawl
+from newsrisk.operators.rule_learning import learn_rules
 from newsrisk.plans.briefs import brief_workbooks, recorded_briefs, supply_chains, write_briefs
-from newsrisk.plans.enrichers import ModelEnricher, OfflineEnricher
-from newsrisk.plans.evaluated_run import evaluate, publish_run, refresh, run_named_workbooks, run_workbooks
+from newsrisk.plans.enrichers import Enricher, MainEventEnricher, ModelEnricher, OfflineEnricher
+from newsrisk.plans.evaluated_run import RunOptions, publish_run, refresh, run_named_workbooks, run_table, run_workbooks
+from newsrisk.plans.fetch_queue import FetchQueue
 from newsrisk.plans.link_run import LinkJob, RunOutput
+from newsrisk.plans.progress import RunProgress
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.queries.catalog import all_queries
 from newsrisk.session import build_session
@@ -26,12 +33,14 @@ from newsrisk.sources.clients import MODEL_KEY_VARIABLE, HttpModelClient
 from newsrisk.sources.folders import Folder
 from newsrisk.sources.link_files import read_link_files
 from newsrisk.sources.result_workbooks import manifest
-from newsrisk.sources.tables import Table, read_parquet
+from newsrisk.sources.tables import Table, read_parquet, read_tables
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> Crawl:
     if options.fetch_log:
         return RecordedCrawl(read_parquet(spark, options.fetch_log, schemas.FETCH_LOG), options.used_tries)
+    if options.queue:
+        return RecordedCrawl(FetchQueue(spark, options.queue).fetch_log())
     return LiveCrawl(lanes_per_host=options.lanes_per_host, log_path=f"{options.output}/fetch_log.parquet")
 
 
@@ -49,12 +58,20 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
     return StoredModel(model, reply_store(spark, options.reply_store)) if options.reply_store else model
 
 
+def _enricher(spark: SparkSession, options: argparse.Namespace) -> Enricher:
+    if options.dictionaries:
+        enricher = OfflineEnricher.load(spark, options.dictionaries)
+    else:
+        enricher = ModelEnricher(_model(spark, options), max_input_words=options.max_input_words)
+    if options.main_event:
+        return MainEventEnricher(enricher, *read_tables(spark, options.main_event, "lexicon", "impact_priors"))
+    return enricher
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> LinkJob:
-    offline = options.dictionaries
-    enricher = OfflineEnricher.load(spark, offline) if offline else ModelEnricher(_model(spark, options))
     profile = PROFILES[options.profile]._replace(close_paragraphs=options.close_paragraphs)
     site_rules = read_parquet(spark, options.site_rules, schemas.SITE_RULES) if options.site_rules else None
-    return LinkJob(_crawl(spark, options), enricher, profile, site_rules=site_rules)
+    return LinkJob(_crawl(spark, options), _enricher(spark, options), profile, site_rules=site_rules)
 
 
 def _work(spark: SparkSession, options: argparse.Namespace) -> WorkFolder:
@@ -63,6 +80,10 @@ def _work(spark: SparkSession, options: argparse.Namespace) -> WorkFolder:
     return work
 
 
+def _how(options: argparse.Namespace) -> RunOptions:
+    return RunOptions(options.slices, options.realign_truth)
+
+
 def _print_accuracy(output: RunOutput) -> None:
     totals = output.table("accuracy").read().first()
     print(f"{totals.events} events, {totals.scored} scored, category accuracy {totals.accuracy_pct:.2f}%")
@@ -86,11 +107,11 @@ def _run(options: argparse.Namespace) -> None:
     if _is_workbook(options.links) and _is_workbook(options.truth):
         result = Folder(spark, options.result).absolute() if options.result else "workbooks/result.xlsx"
         runs = spark.createDataFrame([(0, options.links, options.truth, result)], schemas.NAMED_RUNS)
-        run_named_workbooks(runs, job, output.path, work)
+        run_named_workbooks(runs, job, output.path, work, _how(options))
     elif options.result:
         raise schemas.SchemaError("--result names one workbook, so --links and --truth must be single workbooks")
     else:
-        run_workbooks(spark, job, options.links, options.truth, output.path, work)
+        run_workbooks(spark, job, options.links, options.truth, output.path, work, _how(options))
     _print_accuracy(output)
     _print_files(output)
 
@@ -100,7 +121,7 @@ def _run_list(options: argparse.Namespace) -> None:
     spark = build_session()
     runs = spark.read.csv(options.runs, schemas.NAMED_RUNS, header=True, enforceSchema=False, escape='"')
     output = RunOutput(spark, options.output)
-    run_named_workbooks(runs, _job(spark, options), output.path, _work(spark, options))
+    run_named_workbooks(runs, _job(spark, options), output.path, _work(spark, options), _how(options))
     _print_accuracy(output)
     _print_files(output)
 
@@ -111,9 +132,32 @@ def _run_table(options: argparse.Namespace) -> None:
     links = read_link_files(spark, options.links) if options.csv else read_parquet(spark, options.links, schemas.LINKS)
     no_truth = spark.createDataFrame([], schemas.CATEGORY_ROWS)
     truth = read_parquet(spark, options.truth, schemas.CATEGORY_ROWS) if options.truth else no_truth
-    output = _job(spark, options).run(links, options.output, _work(spark, options))
-    evaluate(output, truth)
-    _print_accuracy(output)
+    run_table(_job(spark, options), links, truth, options.output, _work(spark, options), _how(options))
+    _print_accuracy(RunOutput(spark, options.output))
+
+
+def _progress(options: argparse.Namespace) -> None:
+    """Show how far a run with slices or a stream of links has got, also while it goes on."""
+    print(RunProgress(RunOutput(build_session(), options.output)).describe())
+
+
+def _fetch(options: argparse.Namespace) -> None:
+    """Queue links and fetch those that are due, sparing failing sites. Call it again until none is waiting."""
+    spark = build_session()
+    queue = FetchQueue(spark, options.queue)
+    if options.links:
+        urls = distinct_urls(read_parquet(spark, options.links, schemas.LINKS))
+        queue.add(urls.withColumns({"host": url_host("url"), "due_at": F.current_timestamp()}))
+    queue.work_off(LiveResponses())
+    print(f"{queue.waiting().count()} URLs waiting, {queue.given_up.read().count()} given up")
+
+
+def _learn_rules(options: argparse.Namespace) -> None:
+    """Learn rules for the sites of a fetch log that the standard rules cannot read."""
+    spark = build_session()
+    table, log = Table(spark, options.output), read_parquet(spark, options.fetch_log, schemas.FETCH_LOG)
+    count = table.replace(learn_rules(log.where(is_ok()), PROFILES[options.profile])).count()
+    print(f"{count} rules learned; use them with --site-rules", *table.versions.current())
 
 
 def _retry(options: argparse.Namespace) -> None:
@@ -192,15 +236,25 @@ def _model_options(offline: bool) -> argparse.ArgumentParser:
 def _job_options() -> argparse.ArgumentParser:
     shared = _model_options(offline=True)
     shared.add_argument("--fetch-log", help="replay this fetch log instead of fetching from the sites")
+    shared.add_argument("--queue", help="take the pages that the command fetch has stored in this folder")
     shared.add_argument("--used-tries", type=int, default=0, help="responses per URL to skip in the fetch log")
     shared.add_argument("--lanes-per-host", type=int, default=LiveCrawl.lanes_per_host, help="parallel requests")
     shared.add_argument("--profile", choices=PROFILES, default="extended", help="selector rules")
     shared.add_argument("--site-rules", help="table of rules per site, which are tried before the profile")
     shared.add_argument("--close-paragraphs", action="store_true", help="end an unclosed paragraph at the next one")
+    shared.add_argument("--max-input-words", type=int, help="condense longer bodies before asking the model about them")
+    shared.add_argument("--main-event", metavar="DIR", help="describe only the main event, by this folder's lexicon")
     shared.add_argument("--stop-after", choices=["pages", "summaries", "enriched"], help="stage to halt at")
     return shared
 
 
+def _run_options() -> argparse.ArgumentParser:
+    shared = _job_options()
+    shared.add_argument("--slices", type=int, help="work in so many slices, and record the progress after each")
+    shared.add_argument("--realign-truth", action="store_true", help="mend truth sheets that gained or lost rows")
+    return shared
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsrisk", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -210,18 +264,29 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run, _job_options())
+    run = command("run", _run, _run_options())
     run.add_argument("--links", required=True, help="workbook with a Links column, or a folder of them")
     run.add_argument("--truth", help="workbook with a Category column, or a folder of them")
     run.add_argument("--result", help="where to write the result workbook of a single batch")
 
-    run_list = command("run-list", _run_list, _job_options())
+    run_list = command("run-list", _run_list, _run_options())
     run_list.add_argument("--runs", required=True, help="CSV file with batch_id, links_path, truth_path, result_path")
 
-    run_table = command("run-table", _run_table, _job_options())
-    run_table.add_argument("--links", required=True, help="Parquet table with batch_id, row_idx and url")
-    run_table.add_argument("--csv", action="store_true", help="the links are CSV files, which also have listed_at")
-    run_table.add_argument("--truth", help="Parquet table with batch_id, row_idx and true_category")
+    table = command("run-table", _run_table, _run_options())
+    table.add_argument("--links", required=True, help="Parquet table with batch_id, row_idx and url")
+    table.add_argument("--csv", action="store_true", help="the links are CSV files, which also have listed_at")
+    table.add_argument("--truth", help="Parquet table with batch_id, row_idx and true_category")
+
+    command("progress", _progress).add_argument("--output", required=True, help="the run's output folder")
+
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("--queue", required=True, help="folder of the queue and its pages")
+    fetch.add_argument("--links", help="Parquet table with batch_id, row_idx and url, to add to the queue")
+
+    learn = command("learn-rules", _learn_rules)
+    learn.add_argument("--fetch-log", required=True, help="the fetch log to learn from")
+    learn.add_argument("--profile", choices=PROFILES, default="extended", help="the rules that are known already")
+    learn.add_argument("--output", required=True, help="table for the learned rules")
 
     retry = command("retry", _retry, _job_options())
     reasons = [*PAGE_FAILURES, MODEL_ERROR]

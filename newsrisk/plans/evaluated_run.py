@@ -1,5 +1,6 @@
 """Runs that are scored against hand-made categories and delivered as workbooks."""
 
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from newsrisk.operators.evaluate import batch_accuracy, overall_accuracy, score_events
 from newsrisk.operators.fetch import run_metrics
+from newsrisk.operators.truth_alignment import TruthAlignment
 from newsrisk.plans.link_run import LinkJob, RunOutput
+from newsrisk.plans.progress import run_in_slices
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import CATEGORY_ROWS, NAMED_RUNS, POSITION, SchemaError, require_schema
 from newsrisk.sources import workbooks
@@ -28,20 +31,45 @@ class Evaluation(NamedTuple):
     metrics: DataFrame
 
 
-def evaluate(output: RunOutput, truth: DataFrame) -> Evaluation:
+@dataclass(frozen=True)
+class RunOptions:
+    """With ``slices``, a run reports its progress so many times. With ``realign_truth``, see ``evaluate``."""
+
+    slices: int | None = None
+    realign_truth: bool = False
+
+
+def evaluate(output: RunOutput, truth: DataFrame, realign: bool = False) -> Evaluation:
     """Report on a run: score and seconds per event, accuracy overall and per batch, and effort per outcome.
 
+    With ``realign``, sheets that gained or lost rows are realigned first, and the table ``truth_slips`` says where.
     The output folder keeps ``truth``, for the events that a retry may add.
     """
     truth = require_schema(truth, CATEGORY_ROWS, "truth")
-    return side_by_side(output.spark, partial(_report, output, truth), partial(output.table("truth").replace, truth))[0]
+    keep = partial(output.table("truth").replace, truth.withColumn("realign", F.lit(realign)))
+    return side_by_side(output.spark, partial(_report, output, truth, realign), keep)[0]
 
 
 def refresh(output: RunOutput) -> Evaluation | None:
     """After a retry, write the run's workbooks and reports again, so far as it had any."""
     if output.table("targets").exists():
         write_workbooks(output.events(), output.table("targets").read(), output.path)
-    return _report(output, output.table("truth").read()) if output.table("truth").exists() else None
+    if not output.table("truth").exists():
+        return None
+    truth = output.table("truth").read()
+    return _report(output, truth, realign=not truth.where("realign").isEmpty())
+
+
+def run_table(
+    job: LinkJob,
+    links: DataFrame,
+    truth: DataFrame,
+    output_path: str,
+    work: WorkFolder | None = None,
+    options: RunOptions = RunOptions(),
+) -> Evaluation:
+    """Run ``job`` over a table of links and ``evaluate`` it, without any workbook."""
+    return evaluate(_run(job, links, truth, output_path, work, options), truth, options.realign_truth)
 
 
 def run_workbooks(
@@ -51,6 +79,7 @@ def run_workbooks(
     truth_path: str | None,
     output_path: str,
     work: WorkFolder | None = None,
+    options: RunOptions = RunOptions(),
 ) -> Evaluation:
     """The whole run, from folders of link and truth workbooks, paired by their names, to scored result workbooks.
 
@@ -68,10 +97,12 @@ def run_workbooks(
     name = F.coalesce(F.nullif("batch_name", F.lit("")), F.concat(F.lit("batch="), "batch_id"))
     path = F.format_string("workbooks/%s.xlsx", name).alias("path")
     targets = workbooks.runnable_batches(sheets).select("batch_id", path)
-    return _run_sheets(job, sheets, targets, output_path, work)
+    return _run_sheets(job, sheets, targets, output_path, work, options)
 
 
-def run_named_workbooks(runs: DataFrame, job: LinkJob, output_path: str, work: WorkFolder | None = None) -> DataFrame:
+def run_named_workbooks(
+    runs: DataFrame, job: LinkJob, output_path: str, work: WorkFolder | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Like ``run_workbooks``, for a list that gives each ``batch_id`` a links, a truth and a result path.
 
     The list alone pairs the files, and a relative ``result_path`` counts from the output folder. Returns one row per
@@ -84,7 +115,7 @@ def run_named_workbooks(runs: DataFrame, job: LinkJob, output_path: str, work: W
     work = work or WorkFolder(spark)
     sheets = work.keep("sheets", lambda: workbooks.read_named_sheets(runs))
     runnable = runs.join(workbooks.runnable_batches(sheets), "batch_id", "left_semi").select("batch_id", "result_path")
-    evaluation = _run_sheets(job, sheets, runnable.toDF("batch_id", "path"), output_path, work)
+    evaluation = _run_sheets(job, sheets, runnable.toDF("batch_id", "path"), output_path, work, options)
 
     delivered = read_export(spark, output_path).groupBy("batch_id").agg(F.count("*").alias("events"))
     report = (
@@ -107,8 +138,19 @@ def publish_run(output: RunOutput, destination: str, min_rows: int = 0) -> str:
     return publish_workbooks(output.events(), destination, names, min_rows=min_rows)
 
 
-def _run_sheets(job: LinkJob, sheets: DataFrame, targets: DataFrame, output_path: str, work: WorkFolder) -> Evaluation:
-    output = job.run(workbooks.sheet_column(sheets, LINKS, "url"), output_path, work)
+def _run(
+    job: LinkJob, links: DataFrame, truth: DataFrame, output_path: str, work: WorkFolder | None, options: RunOptions
+) -> RunOutput:
+    if options.slices is None:
+        return job.run(links, output_path, work)
+    return run_in_slices(job, links, output_path, options.slices, truth, work)
+
+
+def _run_sheets(
+    job: LinkJob, sheets: DataFrame, targets: DataFrame, output_path: str, work: WorkFolder, options: RunOptions
+) -> Evaluation:
+    truth = workbooks.sheet_column(sheets, TRUTH, "true_category")
+    output = _run(job, workbooks.sheet_column(sheets, LINKS, "url"), truth, output_path, work, options)
 
     def list_inputs() -> None:
         inputs = output.table("inputs").replace(workbooks.file_states(sheets))
@@ -121,13 +163,17 @@ def _run_sheets(job: LinkJob, sheets: DataFrame, targets: DataFrame, output_path
         output.spark,
         lambda: work.once("inputs", list_inputs),
         lambda: work.once("workbooks", export),
-        lambda: evaluate(output, workbooks.sheet_column(sheets, TRUTH, "true_category")),
+        lambda: evaluate(output, truth, options.realign_truth),
     )
     return evaluation
 
 
-def _report(output: RunOutput, truth: DataFrame) -> Evaluation:
+def _report(output: RunOutput, truth: DataFrame, realign: bool) -> Evaluation:
     events, rejects = output.events(), output.rejects()
+    if realign:
+        alignment = TruthAlignment(events, truth)
+        output.table("truth_slips").replace(alignment.skips())
+        truth = alignment.labels()
     scores = output.table("scores").replace(
         score_events(events, truth).select(*POSITION, "category", "true_category", "score", "alias_score", "elapsed_s")
     )

@@ -90,11 +90,15 @@ class LinkJob:
         checked = require_schema(links, LINKS, "links")
         work = work or WorkFolder(links.sparkSession)
         links = work.keep("links", lambda: checked) if work.is_resumable else checked
-        pages = self.pages(links, work)
+        return copy_to_links(links, self.url_outcomes(links, work))
+
+    def url_outcomes(self, links: DataFrame, work: WorkFolder) -> DataFrame:
+        """The same per URL that was tried. ``fetch_s`` is the part of ``elapsed_s`` that its page took."""
+        pages = self.pages(links, work).withColumn("fetch_s", F.col("elapsed_s"))
         is_kept = F.col("reject_reason").isNull()
         enriched = work.keep("enriched", lambda: self.enricher.enrich(pages.where(is_kept), work))
         failed = pages.where(~is_kept).drop("title", "body")
-        return copy_to_links(links, enriched.unionByName(failed, allowMissingColumns=True))
+        return enriched.unionByName(failed, allowMissingColumns=True)
 
     def run(self, links: DataFrame, output_path: str, work: WorkFolder | None = None) -> RunOutput:
         """Process ``links`` and replace the event and rejects tables at ``output_path``."""

@@ -15,11 +15,12 @@ from newsrisk.operators.groups import latest, lookup
 from newsrisk.plans import evaluated_run
 from newsrisk.plans.enrichers import ModelEnricher, OfflineEnricher
 from newsrisk.plans.link_run import LinkJob, RunOutput, events_among
+from newsrisk.plans.progress import RunProgress, run_in_slices
 from newsrisk.plans.stores import EventStore
 from newsrisk.plans.work import RunStopped, WorkFolder
 from newsrisk.schemas import EVENT_FIELDS, POSITION, RESULT_COLUMNS
 from newsrisk.sources.folders import scratch_folder
-from newsrisk.sources.tables import read_table
+from newsrisk.sources.tables import read_table, read_tables
 from newsrisk.sources.uploads import LINKS, TRUTH
 from newsrisk.sources.workbooks import SHEET_KEY, UPLOAD_ORDER, unpack_uploads, unpacked_name
 
@@ -92,6 +93,16 @@ def links_to_events_offline(spark: SparkSession, data_dir: str, output_path: str
     return _results(_run_all_links(spark, data_dir, offline_job(spark, data_dir), output_path))
 
 
+def track_run_progress(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, slices: int = 4
+) -> DataFrame:
+    """Run all links in slices, and give the progress recorded after each: links done, effort and accuracy so far."""
+    links, truth = read_tables(spark, data_dir, "link_rows", "category_rows")
+    job, folder = recorded_job(spark, data_dir), output_path or scratch_folder(spark, "run")
+    progress = RunProgress(run_in_slices(job, links, folder, slices, truth))
+    return progress.table.read().drop("model_s", "correct", "finished_at")
+
+
 def link_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that each event took, over all its fetch tries and its four model replies."""
     events = events_among(recorded_job(spark, data_dir).outcomes(read_table(spark, data_dir, "link_rows")))

@@ -7,6 +7,7 @@ from newsrisk.functions.selectors import EXTENDED, Profile
 from newsrisk.operators.extract import clean_articles, complete_articles
 from newsrisk.operators.groups import latest
 from newsrisk.plans.link_run import LinkJob, RunOutput
+from newsrisk.plans.progress import RunProgress
 from newsrisk.plans.work import WorkFolder
 from newsrisk.schemas import RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
@@ -50,14 +51,17 @@ def start_workbook_inbox(
 def start_link_stream(links: DataFrame, job: LinkJob, output_path: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Run ``job`` on each delivery of links, adding to the tables of the ``RunOutput`` at ``output_path``.
 
-    Every delivery has its own work folder, so a replay repeats no finished fetch or model request.
+    Every delivery has its own work folder, so a replay repeats no finished fetch or model request. It also gets its
+    row of ``RunProgress``, in which a link that is delivered again counts again.
     """
     spark = links.sparkSession
     output = RunOutput(spark, output_path)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         work = WorkFolder(spark, f"{output_path}/work/{delivery}")
-        work.once("output", lambda: output.add(job.outcomes(delivered, work)))
+        outcomes = job.outcomes(delivered, work)
+        work.once("output", lambda: output.add(outcomes))
+        work.once("progress", lambda: RunProgress(output).record(delivery + 1, outcomes, truth=None, links_total=None))
 
     return start(links, handle, output_path, trigger)
 

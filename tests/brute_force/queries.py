@@ -1,5 +1,6 @@
 """The expected rows of the queries that parse pages or workbooks, one method per query."""
 
+import math
 from collections import defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -232,6 +233,24 @@ class Expected:
     def links_to_events_offline(self):
         return self.events(self.rows("link_rows"), self.offline)
 
+    def track_run_progress(self):
+        outcomes = [self.outcome(link, self.by_model) for link in sorted(self.rows("link_rows"), key=position)]
+        for number in range(1, 5):
+            done = outcomes[: math.ceil(number * len(outcomes) / 4)]
+            events = [row for row in done if not row["reject_reason"]]
+            scores = [score(row["category"], self.truth.get(position(row))) for row in events]
+            yield {
+                "slice_no": number,
+                "links_done": len(done),
+                "links_total": len(outcomes),
+                "events": len(events),
+                "rejected": len(done) - len(events),
+                "attempts": sum(row["attempts"] for row in done),
+                "total_s": float(sum(row["seconds"] for row in done)),
+                "scored": len(scores) - scores.count(None),
+                "accuracy_pct": mean_score(scores),
+            }
+
     def link_timings(self):
         for row in (self.outcome(link, self.by_model) for link in self.rows("link_rows")):
             if not row["reject_reason"]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from newsrisk.plans.link_run import RunOutput
+from newsrisk.plans.progress import RunProgress
 from newsrisk.queries.runs import recorded_job
 from newsrisk.schemas import LEXICON, TABLES
 from newsrisk.sources.workbooks import sheet_rows
@@ -60,6 +61,7 @@ def test_links_become_events_once(spark, rig, tmp_path):
     output = RunOutput(spark, rig.output)
     assert tuples(output.events(), "row_idx", "content") == [(0, "In short: one"), (5, "In short: one")]
     assert tuples(output.rejects(), "row_idx", "reject_reason") == [(1, "fetch_error")]
+    assert tuples(RunProgress(output).table.read(), "slice_no", "links_done", "rejected") == [(1, 1, 0), (2, 4, 1)]
 
 
 def test_a_newer_upload_replaces_its_batch(spark, rig, tmp_path):
