@@ -54,13 +54,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``length``, its ``token_ids``, and the ``members`` in their order."""
+    """One row per sequence of packed pieces: its ``length``, its ``token_ids``, and the ``members`` in their order.
+
+    A piece whose ids are null or empty adds none, its ``doc_id`` may be null, and repeated rows are members each time.
+    Other columns are ignored, and an empty table gives an empty table.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("members"))
+    parts = F.array_compact("members.token_ids")
     return sequences.select(
         "sequence_id",
         "length",
-        F.aggregate("members.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("token_ids"),
+        F.aggregate(parts, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("token_ids"),
         F.transform("members", lambda member: member.dropFields("token_ids")).alias("members"),
     )
 

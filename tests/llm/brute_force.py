@@ -1,15 +1,21 @@
 """Slow, plain versions of the corpus operators, to compare them with."""
 
+import base64
 import hashlib
+import math
 import re
 import struct
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import cycle, islice
 
 import numpy as np
+import regex
 import xxhash
 
+from newsrisk.llm import license_rules as legal
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -27,6 +33,57 @@ def base_counts(text: str | None) -> tuple:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def jensen_shannon(left: list[float], right: list[float]) -> float:
+    def entropy(shares) -> float:
+        return -sum(share * math.log2(share) for share in shares if share > 0)
+
+    return abs(entropy((p + q) / 2 for p, q in zip(left, right)) - (entropy(left) + entropy(right)) / 2) ** 0.5
+
+
+def quality_verdicts(texts: list[tuple[str, str]]) -> list[list]:
+    """For texts in Latin script with their languages: kept, reference_lang, class_distance and word_distance."""
+    classes = [r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:、。，", "!?¡¿", r"'\"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}", r" \t-\r"]
+    classes += [r"\p{Ll}\p{Lo}\p{Lm}\p{M}"]
+    hashes = {text: xxhash.xxh64_intdigest(text.encode(), 42) for text, _ in texts}
+    tallies = {text: Counter(words(text)) for text in hashes}
+    marks = {text: [len(regex.findall(f"[{some}]", text)) / max(len(text), 1) for some in classes] for text in hashes}
+
+    def histograms(text: str, common: list[str]) -> list[list[float]]:
+        uses = [tallies[text][word] / max(tallies[text].total(), 1) for word in common]
+        return [[*shares, 1 - sum(shares)] for shares in (marks[text], uses)]
+
+    def reference(members: list[str], common: list[str]) -> tuple:
+        means = [np.mean(rows, axis=0) for rows in zip(*(histograms(text, common) for text in members))]
+        return common, means, sum(tallies[text].total() for text in members)
+
+    def compared(text: str, common: list[str], means: list, size: int) -> list:
+        count, distances = tallies[text].total(), list(map(jensen_shannon, histograms(text, common), means))
+        chance = 1.5 / (8 * math.log(2)) * (1 / max(count, 1) + 1 / size)
+        excess = [distance**2 - limit**2 - chance * n for distance, limit, n in zip(distances, (0.15, 0.22), (7, 20))]
+        return [excess[1], not ((count >= 30 and excess[0] > 0) or (count >= 80 and excess[1] > 0)), *distances]
+
+    groups, references = defaultdict(list), defaultdict(dict)
+    for text, lang in texts:
+        groups[hashes[text] >> 63, lang or "und"].append(text)
+    for (half, lang), group in groups.items():
+        uses = Counter(word for text in group for word in words(text))
+        bits = Counter(word for word, _ in {(word, hashes[text] % 64) for text in group for word in tallies[text]})
+        common = sorted((word for word in uses if bits[word] > 1), key=lambda w: (-bits[w], -uses[w], w))[:20]
+        members = [text for text in set(group) if not base_counts(text)[-1]]
+        rough = reference(members, common)
+        if common and (accepted := [text for text in members if compared(text, *rough)[1]]):
+            references[1 - half][lang] = reference(accepted, common)
+
+    verdicts = []
+    for text, _ in texts:
+        others = references[hashes[text] >> 63]
+        largest = max(sorted(others), key=lambda lang: others[lang][2])
+        rivals = [lang for lang in others if lang == largest or tallies[text].keys() & others[lang][0]]
+        (_, fits, *distances), lang = min((compared(text, *others[lang]), lang) for lang in rivals)
+        verdicts.append([bool(fits) and not base_counts(text)[-1], lang, *distances])
+    return verdicts
+
+
 def unshared_lines(texts: list[list[str]], min_chars: int) -> list[list[str]]:
     """Try every run of lines of every text on every earlier text. Blank lines are left out."""
     earlier_runs, kept = set(), []
@@ -40,6 +97,45 @@ def unshared_lines(texts: list[list[str]], min_chars: int) -> list[list[str]]:
     return kept
 
 
+def sentence_ids(sentence: str) -> list[str]:
+    """The identifiers of one normalised sentence."""
+    matches = ((regex.search(rf"(?<!\S)(?:{known})(?!\S)", sentence), name) for name, known in legal.SENTENCES.items())
+    found, named = [(match.end(), [name]) for match, name in matches if match], []
+    offers = [(lead, offer) for lead in (legal.FIELD, legal.GRANT) for offer in regex.split(lead, sentence)[1:]]
+    for lead, choice in ((lead, part) for lead, offer in offers for part in regex.split(legal.CONJUNCTION, offer)):
+        choice = regex.sub("^(the|an?) ", "", choice)
+        is_sure = lead == legal.FIELD or (" " not in choice and "licens" in sentence)
+        for name, pattern in legal.NAMES.items() if is_sure or not regex.match(legal.AMBIGUOUS_NAME, choice) else ():
+            if match := regex.match(rf"(?:{pattern})(?= |v?\d|$)(?:{legal.VERSION})?", choice):
+                major, minor, later = match.groups()
+                named += filter(None, [f"names-{name}", major and f"v{major}.{minor or 0}", later and "or-later"])
+                break
+    if named:
+        found.append((regex.search(f"{legal.FIELD}|{legal.GRANT}", sentence).end(), named))
+    return [name for _, names in sorted(found) for name in names] or ["unknown"]
+
+
+def licenses(text: str) -> list[str]:
+    """Walk each rule along the identifiers from every start, and strike out what it matches."""
+    ends = r"(?i)[.!?](?<!\b(?:v|inc|ltd|co)\.)[\"')]?\s|\n[^\w\n]*\n|: *\n|\n(?=[^\w\n]*licen[sc]e:)"
+    sentences = (part.lower() for part in regex.split(ends, text))
+    spelled = (re.sub(r"(\d)\+", r"\1 or later ", s) for s in sentences if re.search("|".join(legal.LEGAL_STEMS), s))
+    normalised = (" ".join(re.findall(r"(?:[^\W_]|©)+", part)).replace("licenc", "licens") for part in spelled)
+    ids, found = [name for sentence in normalised for name in sentence_ids(sentence)], []
+    for rule in (*legal.RULES, *legal.FALLBACK_RULES):
+        for start in range(0 if found and rule in legal.FALLBACK_RULES else len(ids)):
+            end = start
+            for step in rule.sentences.split():
+                if ids[end : end + 1] == [step.rstrip("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                ids[start:end] = [None] * (end - start)
+                found.append(rule.license)
+    return list(dict.fromkeys(found))
+
+
 def mix_targets(sizes: dict, weights: dict, share: Fraction = Fraction(1), max_epochs: int = 3) -> dict:
     """Share out the words by weight, again and again, until no source is above its ceiling."""
     targets, left, unfilled = dict.fromkeys(sizes, Fraction(0)), share * sum(sizes.values()), set(weights) & set(sizes)
@@ -53,6 +149,18 @@ def mix_targets(sizes: dict, weights: dict, share: Fraction = Fraction(1), max_e
     return targets
 
 
+def taken_words(docs: list[tuple[int, str]], budget: int) -> Counter:
+    """Walk one source's documents in the order of their keys, again and again, until the budget is spent."""
+
+    def key(doc: tuple[int, str]) -> int:
+        seed = 42
+        for part in (struct.pack("<i", 0), struct.pack("<q", doc[0]), doc[1].encode()):
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed ^ 2**63
+
+    return Counter(islice(cycle([doc_id for doc_id, text in sorted(docs, key=key) for _ in words(text)]), budget))
+
+
 def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     def digits(match: str) -> list[int]:
         return [int(character) for character in match if character.isdigit()]
@@ -108,6 +216,19 @@ def pieces(tokenizer, text: str | None, capacity: int, end_id: int) -> list[tupl
     ]
 
 
+def bins(lengths: list[int], capacity: int) -> list[list[int]]:
+    waiting, filled = sorted(lengths, reverse=True), []
+    while waiting:
+        if 3 * (item := waiting.pop(0)) > capacity:
+            partners = [other for other in waiting if capacity < 3 * other and item + other <= capacity][:1]
+            filled.append([item, *(waiting.pop(waiting.index(other)) for other in partners)])
+        elif roomy := [members for members in filled if sum(members) + item <= capacity]:
+            max(roomy, key=sum).append(item)
+        else:
+            filled.append([item])
+    return filled
+
+
 def ngram_profile(texts: list[str], size: int) -> list[str]:
     edged = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
     counts = Counter(word[at : at + n] for word in edged for n in (1, 2, 3) for at in range(len(word) - n + 1))
@@ -129,6 +250,26 @@ def edit_distance(left: str, right: str) -> int:
     return row[-1]
 
 
+def piecewise_fingerprint(text: str) -> str:
+    """Hash every window from scratch, and cut the text anew for every block size that is tried."""
+    data, hashes = text.encode(), []
+    for end in range(1, len(data) + 1):
+        hashes.append(1)
+        for byte in data[max(end - 7, 0) : end].rjust(7, b"\0"):
+            hashes[-1] = (hashes[-1] + byte) * 0x9E3779B1 % 2**32
+
+    def symbols(size: int) -> list[str]:
+        ends = sorted({0, len(data), *(end for end, value in enumerate(hashes, 1) if value * size < 2**32)})
+        checksums = (zlib.crc32(data[start:end]) % 4096 for start, end in zip(ends, ends[1:]))
+        return [base64.b64encode(checksum.to_bytes(3)).decode()[2:] for checksum in checksums]
+
+    size = next(2**n for n in range(1, 34) if 64 * 2**n >= len(data) and len(symbols(2**n)) <= 128)
+    for _ in range(3):
+        if size > 2 and len(symbols(size)) < 16 and len(symbols(size // 2)) <= 128:
+            size //= 2
+    return f"{size}:{''.join(symbols(size))}:{''.join(symbols(2 * size))}"
+
+
 def merkle_leaf(*fields) -> str:
     framed = ("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields)
     return hashlib.sha256("".join(framed).encode()).hexdigest()

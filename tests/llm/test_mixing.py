@@ -58,6 +58,15 @@ def test_the_mix_is_exact_and_independent_of_partitions(spark, no_broadcast):
     assert sorted(taken.items()) == tuples(plan.where("taken > 0"), "doc_id", "taken")
 
 
+def test_each_document_gives_the_words_that_a_walk_in_key_order_takes(spark):
+    docs = documents(spark, SKEWED)
+    plan = dicts(plan_mix(docs, rotating_weights(docs, (1, 2, 3))))
+    for source, target in {(row["source"], row["target"]) for row in plan}:
+        rows = [row for row in plan if row["source"] == source]
+        walked = brute_force.taken_words([(row["doc_id"], row["text"]) for row in rows], int(target + 0.5))
+        assert Counter({row["doc_id"]: row["taken"] for row in rows}) == walked
+
+
 def test_odd_rows(odd_docs, no_docs):
     weights = rotating_weights(odd_docs, (1, 2, 3))
     assert_exact(dicts(plan_mix(odd_docs, weights)), ODD_ROWS)

@@ -65,6 +65,21 @@ def test_large_items_pair_up_and_small_ones_take_the_tightest_gap():
     ]
 
 
+@settings(database=None)
+@given(st.lists(st.integers(0, 100), max_size=40))
+def test_the_bins_equal_those_of_a_search_through_all_items_and_gaps(lengths):
+    filled = [[lengths[item] for item in members] for members in fill_bins(lengths, 100)]
+    assert filled == brute_force.bins(lengths, 100)
+
+
+def test_assembling_odd_pieces(spark):
+    schema = "doc_id long, piece int, length long, token_ids binary, members string"
+    pieces = frame(spark, schema, [(None, 0, 1, b"aaaa", "extra")] * 2 + [(1, 0, 0, b"", ""), (2, 0, None, None, "")])
+    sequences = assemble_sequences(pack_pieces(pieces, 8))
+    assert tuples(sequences, "length", "token_ids", "members.doc_id") == [(2, b"a" * 8, [None, None, 2, 1])]
+    assert assemble_sequences(pack_pieces(pieces.limit(0), 8)).count() == 0
+
+
 @settings(database=None)
 @given(st.lists(st.integers(34, 100), max_size=8))
 def test_large_items_need_the_fewest_bins_possible(lengths):
