@@ -1,17 +1,17 @@
 """Fingerprint documents by context-triggered piecewise hashing (Kornblum, 2006).
 
 A hash of the last seven bytes rolls over the text, and a chunk ends wherever it is low enough for that to happen once
-per block size on average. Each chunk gives one character of a signature. Boundaries depend only on the bytes just
-before them, so an edit changes the characters of the chunks that it touches and no others.
+per block size on average. Each chunk gives one symbol of a signature, in order. Boundaries depend only on the bytes
+just before them, so an edit changes the symbols of the chunks that it touches and no others.
 
 A fingerprint is ``block size:signature:signature at twice that size``, with a block size that gives about 32 to 64
-characters. Two of them compare by edit distance at a block size that both have.
+symbols of two characters each. Two fingerprints compare by edit distance at a block size that both have.
 """
 
 import string
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,11 @@ WINDOW = 7
 MIN_BLOCK_SIZE = 2
 MIN_CHUNKS, TARGET_CHUNKS, MAX_CHUNKS = 16, 64, 128
 MAX_HALVINGS = 3
-# Unrelated signatures share single characters all the time, so they must share a run this long to be alike at all.
+# Unrelated texts share single short chunks, so signatures must share a run of so many symbols to be alike at all.
 MIN_COMMON_RUN = 4
 
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+_SYMBOLS = ["".join(pair) for pair in product(_ALPHABET, repeat=2)]
 # An odd number near 2**32 divided by the golden ratio, which spreads the window's bytes over the hash's high bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -67,18 +68,18 @@ def fingerprint(text: str) -> str:
     """The fingerprint of a text's UTF-8 bytes."""
     data = text.encode()
     rolling = _rolling_hashes(data)
+
+    def chunk_count(size: int) -> int:
+        return np.count_nonzero(_triggers(rolling, size)[:-1]) + 1
+
     block_size = MIN_BLOCK_SIZE
-    while block_size * TARGET_CHUNKS < len(data):
-        block_size *= 2
     # In a text that repeats itself, the same few windows end a chunk either all the time or never.
-    while len(signature := _signature(data, rolling, block_size)) > MAX_CHUNKS:
+    while block_size * TARGET_CHUNKS < len(data) or chunk_count(block_size) > MAX_CHUNKS:
         block_size *= 2
     smallest = max(MIN_BLOCK_SIZE, block_size >> MAX_HALVINGS)
-    while block_size > smallest and len(signature) < MIN_CHUNKS:
-        if len(finer := _signature(data, rolling, block_size // 2)) > MAX_CHUNKS:
-            break
-        block_size, signature = block_size // 2, finer
-    return f"{block_size}:{signature}:{_signature(data, rolling, 2 * block_size)}"
+    while block_size > smallest and chunk_count(block_size) < MIN_CHUNKS and chunk_count(block_size // 2) <= MAX_CHUNKS:
+        block_size //= 2
+    return f"{block_size}:{_signature(data, rolling, block_size)}:{_signature(data, rolling, 2 * block_size)}"
 
 
 def likeness(left: str, right: str) -> float:
@@ -114,23 +115,21 @@ def _triggers(rolling: np.ndarray, block_size: int) -> np.ndarray:
 
 
 def _signature(data: bytes, rolling: np.ndarray, block_size: int) -> str:
-    """One character for each different chunk. Leaving out repeats keeps it short without dropping any content."""
     ends = [0, *(np.flatnonzero(_triggers(rolling, block_size)) + 1).tolist(), len(data)]
-    checksums = dict.fromkeys([zlib.crc32(data[start:end]) for start, end in pairwise(ends) if start < end])
-    if len(checksums) < MIN_COMMON_RUN:
-        # So few characters would often be equal by chance, and the checksums are spelled out instead.
-        checksums = [checksum >> shift for checksum in checksums for shift in range(0, 30, 6)]
-    return "".join([_ALPHABET[checksum % len(_ALPHABET)] for checksum in checksums])
+    checksums = [zlib.crc32(data[start:end]) for start, end in pairwise(ends) if start < end]
+    return "".join([_SYMBOLS[checksum % len(_SYMBOLS)] for checksum in checksums])
 
 
 def _signatures(fingerprint: str) -> dict[int, str]:
-    block_size, fine, coarse = fingerprint.split(":")
-    return {int(block_size): fine, 2 * int(block_size): coarse}
+    """The signatures by block size. Read as UTF-16, each symbol's two characters become one."""
+    block_size, *signatures = fingerprint.split(":")
+    return {int(block_size) << at: written.encode().decode("utf-16-le") for at, written in enumerate(signatures)}
 
 
 def _similarity(left: str, right: str) -> float:
     if left == right:
         return 1.0
-    if not any(left[at : at + MIN_COMMON_RUN] in right for at in range(len(left) - MIN_COMMON_RUN + 1)):
+    run = min(MIN_COMMON_RUN, len(left), len(right))
+    if not any(left[at : at + run] in right for at in range(len(left) - run + 1)):
         return 0.0
     return 1 - edit_distance(left, right) / (len(left) + len(right))

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from newsrisk.llm.neighbours import with_next_text
 from newsrisk.llm.piecewise_hash import compare_texts, edit_distance, fingerprint, fingerprint_documents, likeness
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -39,13 +40,31 @@ def test_likeness_falls_with_the_size_of_an_edit(words):
 
 def test_every_part_of_a_long_or_repetitive_text_counts():
     for text in (LONG_TEXT, "spam " * 100_000):
-        # The last chunk gives one of 64 characters, so a few endings share theirs.
-        assert len({fingerprint(f"{text} {ending}") for ending in range(12)}) >= 8
+        assert len({fingerprint(f"{text} {ending}") for ending in range(12)}) == 12
         assert len(fingerprint(text)) < 250
 
 
+def test_a_repeated_passage_counts_each_time():
+    text = prose(1, 400)
+    assert len({fingerprint(text * copies) for copies in range(1, 9)}) == 8
+    assert alike(text, text * 8) < alike(text, text * 2) < alike(text * 2, text * 3) < 0.9
+
+
+@settings(database=None, deadline=None)
+@given(st.text(max_size=200), st.sampled_from([1, 2, 40]))
+def test_fingerprints_equal_the_plain_version(text, copies):
+    assert fingerprint(text * copies) == brute_force.piecewise_fingerprint(text * copies)
+
+
+def test_each_document_gets_the_next_text(odd_docs, no_docs):
+    in_order = sorted((doc_id is not None, doc_id, text or "") for doc_id, text, *_ in ODD_ROWS)
+    following = [(*own, other[-1]) for own, other in zip(in_order, [*in_order[1:], in_order[0]])]
+    assert tuples(with_next_text(odd_docs)) == [row[1:] for row in sorted(following)]
+    assert with_next_text(no_docs).count() == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
-    plain = sorted((fingerprint(row[1] or ""),) for row in ODD_ROWS)
+    plain = sorted((brute_force.piecewise_fingerprint(row[1] or ""),) for row in ODD_ROWS)
     assert tuples(fingerprint_documents(odd_docs), "fingerprint") == plain
     compared = compare_texts(odd_docs.withColumn("copy", F.col("text")), ["copy"])
     assert tuples(compared, "fingerprint", "near_copy") == [(*value, 1.0) for value in plain]
