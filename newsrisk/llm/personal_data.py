@@ -29,6 +29,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMERIC_STRETCH = re.compile(r"[0-9+][ ().0-9+-]{6,}")
 # People who spell a phone number out often leave off its plus sign.
 _NATIONAL_PHONE = re.compile(r"(?<![0-9+])[0-9](?:[ ().-]{0,2}[0-9])*+")
+# A list of numbers that happens to stand beside a number word is no such phone number.
+_MIN_DISGUISED_DIGITS = 2
+_YEARS = re.compile(r"\b(?:19|20)[0-9]{2}\W{1,3}(?:19|20)[0-9]{2}\b")
 # With "at" and "dot" as bare words, prose can look like an address. These endings tell the two apart: the usual
 # top-level domains, and any two letters that are not an English word.
 _TOP_LEVEL_DOMAIN = re.compile(
@@ -108,7 +111,8 @@ def _normalised_spans(normalised: Normalised, source: str) -> Iterator[Span]:
     for match in _NATIONAL_PHONE.finditer(text):
         if 10 <= len(_NOT_DIGITS.sub("", match[0])) <= 15 and not any(taken[match.start() : match.end()]):
             start, end = normalised.source_span(*match.span())
-            if any(map(str.isalpha, source[start:end])):
+            written = (source[normalised.source_span(at, at + 1)[0]] for at in range(*match.span()))
+            if sum(map(str.isalpha, written)) >= _MIN_DISGUISED_DIGITS and not _YEARS.search(source, start, end):
                 yield Span("phone", start, end, disguised=True)
 
 

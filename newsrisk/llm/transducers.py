@@ -29,8 +29,16 @@ _NUMBER = re.compile(
 _LETTER_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
 _DIGITS_AND_LOOKALIKES = re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b")
 _DIGIT_BESIDE_LOOKALIKE = re.compile(r"[0-9](?:[OoIl]|(?<=[OoIl].))")
-_SIGN = re.compile(r" ?[\[({<] ?(at|dot|[@.]) ?[\])}>] ?| (at|dot|[@.]) |_(at|dot)_", re.ASCII | re.IGNORECASE)
-_DISGUISED_DOMAIN = re.compile(r"[a-z0-9.-]++(?: ?[\[({<] ?(?:dot|\.)|[ _]dot[ _]| \. )", re.ASCII | re.IGNORECASE)
+# A match starts only where a run of spaces does, so a long run is not tried again from each of its spaces.
+_SIGN = re.compile(
+    r"(?<! )(?: *+[\[({<] *+(at|dot|[@.]) *+[\])}>] *+| ++(at|dot|[@.]) ++|_(at|dot)_)", re.ASCII | re.IGNORECASE
+)
+# "A dot com" and "the dot" are English, and no domains.
+_DISGUISED_DOMAIN = re.compile(
+    r"(?!(?:an?|the|this|that|some|any|every|another) )"
+    r"[a-z0-9.-]++(?: *+[\[({<] *+(?:dot|\.)|_dot_| ++(?:dot|\.) )",
+    re.ASCII | re.IGNORECASE,
+)
 _PLAIN_DOMAIN = re.compile(r"[A-Za-z0-9-]++\.[A-Za-z0-9]")
 _MAILBOX_CUE = re.compile(r"(?:[a-z][._]?[0-9]+|[a-z0-9][._][a-z0-9]+|mail\W{1,3}\w+)\Z", re.ASCII | re.IGNORECASE)
 _MAX_MAILBOX_CHARS = 64
@@ -89,7 +97,7 @@ def read_at_and_dot(text: str) -> Iterator[Edit]:
     """
     for match in _SIGN.finditer(text):
         word = match[match.lastindex].lower()
-        if match[0].lower() != " at " or _joins_address(text, match):
+        if match[0].strip().lower() != "at" or _joins_address(text, match):
             yield Edit(*match.span(), "@" if word in ("at", "@") else ".")
 
 
@@ -98,7 +106,7 @@ def _joins_address(text: str, at: re.Match) -> bool:
         return True
     if not _PLAIN_DOMAIN.match(text, at.end()):
         return False
-    return at[0] == " AT " or bool(_MAILBOX_CUE.search(text, max(0, at.start() - _MAX_MAILBOX_CHARS), at.start()))
+    return "AT" in at[0] or bool(_MAILBOX_CUE.search(text, max(0, at.start() - _MAX_MAILBOX_CHARS), at.start()))
 
 
 TRANSDUCERS = (fold_homoglyphs, read_letters_as_digits, read_spelled_numbers, read_at_and_dot)
