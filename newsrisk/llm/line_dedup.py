@@ -2,8 +2,8 @@
 
 1. Each text is reduced to its outline: the hash and length of every line.
 2. A rare line pairs each of its later holders with its first holder, so the pairs grow no faster than the lines.
-3. The shorter outline of each pair travels to the longer one, and patience diff aligns the two. Shared lines that
-   the alignment has to leave out are the anchors of blocks that have moved, and so are shared runs of short lines.
+3. The shorter outline of each pair travels to the longer one, and patience diff aligns the two. An alignment keeps
+   the order, so it leaves moved blocks over; what is left over is aligned again until nothing more matches.
 4. Aligned blocks that are too long to be chance are deleted from the later document.
 
 Only the last step touches the texts again.
@@ -203,17 +203,19 @@ class Outline:
         self.places: dict[int, list[int]] = defaultdict(list)
         for place, line_hash in enumerate(self.hashes):
             self.places[line_hash].append(place)
-        self._runs: dict[int, dict[int, list[Span]]] = {}
+        self._units: dict[int, dict[int, list[Span]]] = {}
 
-    def runs(self, min_chars: int) -> dict[int, list[Span]]:
-        """By their hash, the places of the shortest blocks that start or end with a short line. Worked out once."""
-        if min_chars not in self._runs:
+    def units(self, min_chars: int) -> dict[int, list[Span]]:
+        """By their hash, the places of the shortest blocks: long lines, and runs that start or end with a short one."""
+        if min_chars not in self._units:
             hashes, lengths = np.array(self.hashes, np.int64), np.array(self.lengths)[self.numbers]
-            firsts, lasts, folded, _ = _shortest_runs(np.zeros_like(hashes), hashes, lengths, min_chars)
-            spans = self._runs[min_chars] = defaultdict(list)
-            for first, last, run_hash in sorted({*zip(firsts.tolist(), lasts.tolist(), folded.tolist())}):
-                spans[run_hash].append((first, last + 1))
-        return self._runs[min_chars]
+            runs = _shortest_runs(np.zeros_like(hashes), hashes, lengths, min_chars)[:3]
+            long = np.flatnonzero(lengths >= min_chars)
+            columns = (np.append(*parts).tolist() for parts in zip(runs, (long, long, hashes[long])))
+            spans = self._units[min_chars] = defaultdict(list)
+            for first, last, unit in sorted({*zip(*columns)}):
+                spans[unit].append((first, last + 1))
+        return self._units[min_chars]
 
     def excerpt(self, wanted: set[int]) -> tuple[list[int], list]:
         """The places and hashes of the wanted lines, with one item that equals nothing for each run of other lines."""
@@ -224,35 +226,41 @@ class Outline:
 
 
 def block_lines(earlier: Outline, later: Outline, min_block_chars: int) -> list[int]:
-    """The numbers of the lines of ``later`` in long enough common blocks, with the blank lines inside them."""
-    common = earlier.places.keys() & later.places.keys()
+    """The numbers of the lines of ``later`` in long enough aligned blocks, with the blank lines inside them."""
+    common, found = earlier.places.keys() & later.places.keys(), set()
+
+    def is_left_over(span: Span) -> bool:
+        return not found.issuperset(later.numbers[slice(*span)])
+
+    def add_block(earlier_start: int, span: Span) -> None:
+        if is_left_over(span):
+            lines = later.numbers[_common_run(earlier.hashes, later.hashes, (earlier_start, span[0]))]
+            if sum(later.lengths[line] for line in lines) >= min_block_chars:
+                found.update(range(lines[0], lines[-1] + 1))
+
     (earlier_places, left), (later_places, right) = earlier.excerpt(common), later.excerpt(common)
-    aligned = [(earlier_places[i], later_places[j]) for i, j in patience_diff(left, right)]
-    shared = {place for line_hash in common for place in later.places[line_hash]}
-    left_out = shared - {place for _, place in aligned}
-    moved = [(earlier.places[later.hashes[place]][0], place) for place in sorted(left_out)]
-    found = set()
-
-    def add_block(match: Match) -> None:
-        lines = later.numbers[_common_run(earlier.hashes, later.hashes, match)]
-        if sum(later.lengths[line] for line in lines) >= min_block_chars:
-            found.update(range(lines[0], lines[-1] + 1))
-
-    for match in (*aligned, *moved):
-        if later.numbers[match[1]] not in found:
-            add_block(match)
-    # A short line, aligned or not, may have met the wrong one of its places. A run is a block at any of them.
-    if any(later.numbers[place] not in found for place in shared):
-        for (start, end), earlier_start in _shared_runs(earlier, later, min_block_chars):
-            if not found.issuperset(later.numbers[start:end]):
-                add_block((earlier_start, start))
+    for i, j in patience_diff(left, right):
+        add_block(earlier_places[i], (later_places[j], later_places[j] + 1))
+    if any(later.numbers[place] not in found for line_hash in common for place in later.places[line_hash]):
+        # Short lines recur too often to be anchors, so from here on the items are the shortest blocks.
+        before, after = earlier.units(min_block_chars), later.units(min_block_chars)
+        units = [unit for unit in before.keys() & after.keys() if any(map(is_left_over, after[unit]))]
+        for unit in _aligned_again(sorted(units, key=before.get), sorted(units, key=after.get)):
+            for span in after[unit]:
+                add_block(before[unit][0][0], span)
     return sorted(found)
 
 
-def _shared_runs(earlier: Outline, later: Outline, min_chars: int) -> list[tuple[Span, int]]:
-    """Each of the ``runs`` of ``later`` that ``earlier`` holds too, with the place where it first starts there."""
-    left, right = earlier.runs(min_chars), later.runs(min_chars)
-    return sorted((span, left[run_hash][0][0]) for run_hash in left.keys() & right.keys() for span in right[run_hash])
+def _aligned_again(left: list[int], right: list[int]) -> Iterator[int]:
+    """The items that patience diff aligns, then those that it aligns among the rest, and so on.
+
+    The rest is aligned in halves, so a document in reverse order takes few passes over its lines instead of one each.
+    """
+    aligned = dict.fromkeys(right[j] for _, j in patience_diff(left, right))
+    yield from aligned
+    if aligned and (rest := [item for item in right if item not in aligned]):
+        for half in (rest[: len(rest) // 2], rest[len(rest) // 2 :]):
+            yield from _aligned_again(list(filter(set(half).__contains__, left)), half)
 
 
 def _common_run(left: Sequence, right: Sequence, match: Match) -> slice:

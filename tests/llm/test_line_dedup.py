@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from newsrisk.llm.line_dedup import MIN_BLOCK_CHARS, dedup_lines, patience_diff
+from newsrisk.llm.line_dedup import MIN_BLOCK_CHARS, Outline, block_lines, dedup_lines, patience_diff
 from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.made_up import COLUMNS, ODD_ROWS, documents, prose
@@ -38,6 +38,22 @@ def test_repeated_items_are_aligned_between_their_anchors():
     assert patience_diff("p}a}}b}q", "r}a}}b}s") == [(n, n) for n in range(1, 7)]
 
 
+def test_only_what_patience_diff_aligns_is_deleted(monkeypatch):
+    def outline(*lines: str) -> Outline:
+        return Outline(0, 0, list(map(hash, lines)), list(map(len, lines)))
+
+    def deleted_if_it_aligns(*lines: str) -> list[int]:
+        def restricted(left: list, right: list) -> list:
+            return [(i, j) for i, j in patience_diff(left, right) if left[i] in map(hash, lines)]
+
+        monkeypatch.setattr("newsrisk.llm.line_dedup.patience_diff", restricted)
+        return block_lines(outline(A, "one", B, "two", C), outline(C, "own", A, "more", B), MIN_BLOCK_CHARS)
+
+    assert deleted_if_it_aligns(A, B, C) == [0, 2, 4]
+    assert deleted_if_it_aligns(A, B) == [2, 4]
+    assert deleted_if_it_aligns() == []
+
+
 def test_blocks_go_from_the_later_document_only(spark):
     texts = [
         [A, "Yes.", B, "", C],
