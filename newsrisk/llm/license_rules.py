@@ -1,7 +1,8 @@
 """The licence sentences that are known, and the rules that make licences of them.
 
 Patterns are Java regular expressions over a normalised sentence: lower case, "licence" spelled "license", and one
-space in place of each run of punctuation and white space, so that "CC BY-NC 4.0" reads "cc by nc 4 0".
+space in place of each run of punctuation and white space, so that "CC BY-NC 4.0" reads "cc by nc 4 0". A plus after a
+version reads "or later".
 """
 
 from typing import NamedTuple
@@ -23,21 +24,23 @@ LEGAL_STEMS = (
     r"cc\W*(?:by|0)\b",
 )
 
-_GRANT = (
-    "(?<!not )(?<!never )(?<!no longer )(?:licensed|released|distributed|available|provided|published|shared) under"
-    " (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+# What comes before the names of licences: a grant in prose, or a field such as "License:" or an SPDX tag.
+GRANT = (
+    r"\b(?:(?<!(?:not|never|no longer|n t) (?:be |been |yet )?)"
+    "(?:licensed|released|distributed|available|provided|published|shared|modify (?:it|this document)) under"
+    "|subject to) (?:either (?:of )?)?(?:the terms (?:and conditions )?of )?"
 )
-# A grant, a field such as "License: MIT" or an SPDX tag, or the second choice in one of them.
-_NAMES = rf"(?:{_GRANT}|^license |spdx license identifier )(?:(?:\w+ ){{1,6}}?or (?:under )?(?:the )?)?"
-# What may stand before a version. A digit may not, so the 3 of "1.3" is no version of its own.
-_VERSION = r"(?<! \d )(?:\w*gpl|gfdl)?(?:version |v ?)?"
+FIELD = "^license |spdx license identifier "
+# What stands between the names of several licences.
+CONJUNCTION = " (?:and or|and|or)(?! (?:at your option )?(?:any )?later) (?:at your option )?(?:under )?"
+
 _CREATIVE_COMMONS = {
     "CC-BY-NC-ND": ("by nc nd", "attribution non ?commercial no ?deriv\\w*"),
     "CC-BY-NC-SA": ("by nc sa", "attribution non ?commercial share ?alike"),
-    "CC-BY-NC": ("by nc(?! nd| sa)", "attribution non ?commercial(?! no ?deriv| share)"),
+    "CC-BY-NC": ("by nc", "attribution non ?commercial"),
     "CC-BY-ND": ("by nd", "attribution no ?deriv\\w*"),
     "CC-BY-SA": ("by sa", "attribution share ?alike"),
-    "CC-BY": ("by(?! nc| nd| sa)", "attribution(?! non ?commercial| no ?deriv| share)"),
+    "CC-BY": ("by", "attribution"),
 }
 _GNU = {
     "AGPL": ("affero general public", ("3.0",)),
@@ -58,26 +61,6 @@ SENTENCES = {
     "copyright": r"(?:copyright (?:c )?|© ?)\d{4}",
     "all-rights-reserved": "all rights reserved",
     "public-domain": "(?<!not )(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
-    "names-MIT": f"{_NAMES}mit",
-    "names-ISC": f"{_NAMES}isc",
-    "names-Apache": f"{_NAMES}apache",
-    "names-MPL": f"(?:{_NAMES}|subject to the (?:terms of the )?)(?:mozilla public license|mpl)",
-    "names-EPL": f"{_NAMES}(?:eclipse public license|epl)",
-    "names-Artistic": f"{_NAMES}artistic(?= license| [12] 0)",
-    "names-Boost": f"{_NAMES}(?:boost software license|bsl 1 0)",
-    "names-Zlib": f"{_NAMES}zlib",
-    "names-BSD-3": f"{_NAMES}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
-    "names-BSD-2": f"{_NAMES}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "names-CC0": f"{_NAMES}(?:cc ?0|creative commons (?:zero|cc0))",
-    **{
-        f"names-{name}": f"{_NAMES}(?:cc {short}|creative commons {spelled})"
-        for name, (short, spelled) in _CREATIVE_COMMONS.items()
-    },
-    **{
-        f"names-{name}": f"(?:{_NAMES}|modify (?:it|this document) under the terms of the )(?:gnu )?"
-        rf"(?:{spelled} license|{name.lower()}(?:v\d)?)"
-        for name, (spelled, _) in _GNU.items()
-    },
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included in all",
     "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
@@ -97,12 +80,35 @@ SENTENCES = {
     "no-liability": "in no event (?:shall|will) (?:\\w+ ){1,12}be (?:held )?liable",
 }
 
-# These say something only as part of a sentence that names a licence.
-QUALIFIERS = {
-    **{f"v{major}.0": rf"{_VERSION}{major}(?! [1-9]\b)" for major in "1234"},
-    **{f"v{version}": _VERSION + version.replace(".", " ") for version in ("1.1", "1.2", "1.3", "2.1", "2.5")},
-    "or-later": "or (?:at your option )?(?:any )?later",
+# The first of these names that fits is taken, and gives the identifier "names-" and its key.
+NAMES = {
+    "MIT-0": "mit 0|mit no attribution",
+    "MIT": "mit",
+    "ISC": "isc",
+    "Apache": "apache",
+    "MPL": "mozilla public license|mpl",
+    "EPL": "eclipse public license|epl",
+    "Artistic": "artistic",
+    "Boost": "boost software license|bsl(?= 1 0)",
+    "Zlib": "zlib",
+    "Unlicense": "unlicense",
+    "BSD-4": "bsd 4 clause|4 clause bsd|original bsd",
+    "BSD-3": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
+    "BSD-2": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD": "bsd",
+    "CC0": "cc ?0|creative commons (?:zero|cc0)",
+    **{name: f"cc {short}|creative commons {spelled}" for name, (short, spelled) in _CREATIVE_COMMONS.items()},
+    **{name: f"(?:gnu )?(?:{spelled} license|{name.lower()})" for name, (spelled, _) in _GNU.items()},
 }
+# These names mean other things too, so in prose they count only before a version or a word for a licence.
+AMBIGUOUS_NAME = (
+    r"(?:mit|isc|apache|mpl|epl|artistic|zlib|bsd)(?! ?v?\d| version| (?:software |style )?license| no attribution)"
+)
+# A version counts only right after its name, or after the standing words in between.
+VERSION = (
+    r"(?: software)?(?: license)?(?: \w?gpl| gfdl| [me]pl)?(?: as published by the free software foundation)?"
+    r"(?: either)? ?(?:version |v ?)?(\d)(?: (\d))?\b((?: of the license)? or (?:at your option )?(?:any )?later)?"
+)
 
 
 class Rule(NamedTuple):
@@ -141,10 +147,8 @@ RULES = (
     *(Rule(name, f"names-{name}") for name in _VERSIONED),
     Rule("BSL-1.0", "names-Boost"),
     Rule("Zlib", "names-Zlib"),
-    Rule("BSD-3-Clause", "names-BSD-3"),
-    Rule("BSD-2-Clause", "names-BSD-2"),
-    Rule("MIT", "names-MIT"),
-    Rule("ISC", "names-ISC"),
+    *(Rule(f"BSD-{clauses}-Clause", f"names-BSD-{clauses}") for clauses in "432"),
+    *(Rule(name, f"names-{name}") for name in ("BSD", "MIT", "MIT-0", "ISC", "Unlicense")),
     Rule("CC0-1.0", "names-CC0"),
     Rule("public-domain", "public-domain"),
 )

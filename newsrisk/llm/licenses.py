@@ -6,13 +6,25 @@ within a document's row, in Spark expressions, so the scan needs no shuffle.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrisk.llm.corpus import bind, constant, whole_text
-from newsrisk.llm.license_rules import FALLBACK_RULES, LEGAL_STEMS, QUALIFIERS, RULES, SENTENCES, Rule
+from newsrisk.llm.license_rules import (
+    AMBIGUOUS_NAME,
+    CONJUNCTION,
+    FALLBACK_RULES,
+    FIELD,
+    GRANT,
+    LEGAL_STEMS,
+    NAMES,
+    RULES,
+    SENTENCES,
+    VERSION,
+    Rule,
+)
 
 UNKNOWN_SENTENCE = "unknown"
 
@@ -53,31 +65,52 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def normalise(sentence: Column) -> Column:
     """A sentence without its case, punctuation, comment markers and line breaks, in one spelling of "license"."""
-    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}©]+", " "))
+    spelled = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later ")
+    words = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}©]+", " "))
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 
 def _identifiers(sentence: Column) -> Column:
     """What a normalised sentence says. Notices without a stop between them run together, so it may be several."""
 
-    def described(known: Column) -> Column:
-        names_license = F.exists(known, lambda found: found["id"].startswith("names-"))
-        qualifiers = F.when(names_license, _occurrences(sentence, QUALIFIERS)).otherwise(F.array())
-        in_order = F.sort_array(F.concat(known, qualifiers))["id"]
-        return F.when(F.size(known) > 0, in_order).otherwise(F.array(F.lit(UNKNOWN_SENTENCE)))
+    def occurrence(pattern: str, ids: Column) -> Column:
+        """The place sorts the patterns by where their first match ends."""
+        rest = F.get(F.split(sentence, pattern, 2), 1)
+        return F.struct((-F.length(rest)).alias("place"), ids.alias("ids"))
+
+    known = (occurrence(rf"(?<![^ ])(?:{pattern})(?![^ ])", F.lit([name])) for name, pattern in SENTENCES.items())
+    candidates = F.array(*known, occurrence(f"{FIELD}|{GRANT}", _named_licenses(sentence)))
+    ids = F.flatten(F.sort_array(F.filter(candidates, lambda found: found["place"].isNotNull()))["ids"])
+    return bind(ids, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN_SENTENCE])))
+
+
+def _named_licenses(sentence: Column) -> Column:
+    """The identifiers for each licence that follows a field or a grant, alone or joined to others."""
+
+    def choices(lead: str) -> Column:
+        offers = F.filter(F.split(sentence, lead), lambda _, number: number > 0)
+        parts = F.flatten(F.transform(offers, lambda offer: F.split(offer, CONJUNCTION)))
+        return F.transform(parts, lambda part: F.regexp_replace(part, "^(?:the|an?) ", ""))
+
+    def is_meant(choice: Column) -> Column:
+        return ~choice.rlike(f"^{AMBIGUOUS_NAME}") | (~choice.contains(" ") & sentence.contains("licens"))
+
+    return F.flatten(F.transform(F.concat(choices(FIELD), F.filter(choices(GRANT), is_meant)), _name_and_version))
 
-    return bind(_occurrences(sentence, SENTENCES), described)
 
+def _name_and_version(choice: Column) -> Column:
+    """The identifiers for the name that a text starts with, for its version, and for "or later"."""
 
-def _occurrences(sentence: Column, patterns: Mapping[str, str]) -> Column:
-    """The patterns that occur in a sentence, each with a number that sorts them by where the first match ends."""
+    def after(name: str) -> Column:
+        rest = F.get(F.split(choice, rf"^(?:{NAMES[name]})(?= |v?\d|$)", 2), 1)
+        return F.struct(F.lit(f"names-{name}").alias("id"), rest.alias("rest"))
 
-    def occurrence(identifier: str, pattern: str) -> Column:
-        rest = F.get(F.split(sentence, rf"(?<![^ ])(?:{pattern})(?![^ ])", 2), 1)
-        return F.struct((-F.length(rest)).alias("place"), F.lit(identifier).alias("id"))
+    def described(found: Column) -> Column:
+        major, minor, later = (F.regexp_extract(found["rest"], f"^{VERSION}", group) for group in (1, 2, 3))
+        version = F.when(major != "", F.format_string("v%s.%s", major, F.lpad(minor, 1, "0")))
+        return F.array_compact(F.array(found["id"], version, F.when(later != "", "or-later")))
 
-    candidates = F.array(*(occurrence(identifier, pattern) for identifier, pattern in patterns.items()))
-    return F.filter(candidates, lambda found: found["place"].isNotNull())
+    return bind(F.get(F.filter(F.array(*map(after, NAMES)), lambda found: found["rest"].isNotNull()), 0), described)
 
 
 def _matching_licenses(sentence_ids: Column, rules: Sequence[Rule]) -> Column:

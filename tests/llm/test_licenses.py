@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from newsrisk.llm.license_rules import FALLBACK_RULES, QUALIFIERS, RULES, SENTENCES
+from newsrisk.llm.license_rules import FALLBACK_RULES, NAMES, RULES, SENTENCES
 from newsrisk.llm.licenses import scan_licenses
 from newsrisk.llm.queries import license_notices
 from tests.helpers import plan_of, table, tuples
+from tests.llm import brute_force
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents
 
 BSD_START = """/* Copyright (c) 2020 Example Co. All rights reserved.
@@ -74,6 +75,19 @@ CASES = {
     MIT_GRANT + AS_IS: ["MIT-0"],
     MIT_CONDITION + MIT_GRANT: [],
     "This is not licensed under the MIT License.": [],
+    "SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only": ["GPL-3.0-only", "Apache-2.0"],
+    "SPDX-License-Identifier: (MPL-2.0 OR GPL-2.0-only) AND GPL-3.0+": ["GPL-3.0-or-later", "GPL-2.0-only", "MPL-2.0"],
+    "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "License: GPLv3+": ["GPL-3.0-or-later"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+    "SPDX-License-Identifier: Unlicense": ["Unlicense"],
+    "Dual licensed under MIT and GPL.": ["GPL", "MIT"],
+    "This code isn't licensed under the MIT License.": [],
+    "It may not be distributed under the GPL.": [],
+    "The report was published under MIT supervision.": [],
+    "Licensed under the GPL, see section 3.": ["GPL"],
+    "Released under the BSD license.": ["BSD"],
     "She lost her driving licence at MIT. Human rights matter.": [],
     f"{LONG_TEXT}\nReleased under the MIT License.": ["MIT"],
 }
@@ -87,12 +101,13 @@ def found(spark) -> dict[str, list[str]]:
 
 @pytest.mark.parametrize("text", CASES, ids=lambda text: f"{text[:20]}...{len(text)}")
 def test_notices(found, text):
-    assert found[text] == CASES[text]
+    assert found[text] == CASES[text] == brute_force.licenses(text)
 
 
 def test_rules_name_only_known_sentences():
     named = {step.removesuffix("?") for rule in (*RULES, *FALLBACK_RULES) for step in rule.sentences.split()}
-    assert named <= {*SENTENCES, *QUALIFIERS}
+    known = {*SENTENCES, *(f"names-{name}" for name in NAMES), "or-later"}
+    assert all(re.fullmatch(r"v\d\.\d", step) for step in named - known)
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -105,3 +120,5 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, data_dir):
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(notices))
     stated = {row["doc_id"] for row in table(data_dir, "documents") if re.search("icense|rights", row["text"])}
     assert {doc_id for (doc_id,) in tuples(notices.dropna(), "doc_id")} == stated
+    plain = [(row["doc_id"], ",".join(brute_force.licenses(row["text"]))) for row in table(data_dir, "documents")]
+    assert tuples(notices, "doc_id", "licenses") == sorted(plain)
