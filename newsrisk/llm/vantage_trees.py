@@ -9,37 +9,45 @@ Over all 64 bits that prunes little: nearly all distances lie between 28 and 36,
 them. So the bits are cut into bands, with one tree each. A close pair differs by one bit at most in some band, and
 that band's tree needs an overlap of only one bit to keep the pair together. Where a band has too few bits to part a
 large shard, its leaves get trees of their own, on bands of the remaining bits.
+
+The sample that the tops are fitted on is bounded, so a huge corpus first gives oversized shards. Each of those gets
+trees fitted on a sample of its own and is dealt again, until no task has more than a fixed number of fingerprints.
 """
 
-import math
+import json
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import batched, chain, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrisk.llm.components import merge_labels
 from newsrisk.llm.corpus import broadcast_model
+from newsrisk.operators.groups import lookup
 from newsrisk.sources.folders import materialize
 
 BITS = 64
 ALL_BITS = 2**BITS - 1
 SHARD_SIZE = 16_384
-# The tops of the trees are fitted on this many fingerprints per shard, but on no more than MAX_SAMPLE in all.
+# Trees that deal to shards are fitted on this many fingerprints per shard, but on no more than MAX_SAMPLE at once.
 SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 2**18
 
 _LEAF_SIZE = 384
 _VANTAGE_TRIES = 3
 # A split must save this share of the comparisons to be worth the copies that it makes.
 _MIN_SAVING = 0.1
-# A shard is cut into tiles once it has this many times the intended size.
+# A shard is split again, or else cut into tiles, once it has this many times the intended size.
 _TILE_SHARDS = 2
 _BLOCK_CELLS = 2**20
 # A descent costs time per node, so several Arrow batches go down a tree together.
-_BATCHES_AT_ONCE = 25
+_BATCHES_AT_ONCE, _POINTS_AT_ONCE = 25, 2**18
+
+# ``band`` has the number of a band, followed by those of any bands of the bits that it leaves.
+_SHARD, _DEALT = ["band", "shard"], "band binary, shard long, fingerprint long"
 
 
 class Bound(NamedTuple):
@@ -72,22 +80,35 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SH
     a task passes on only one link per fingerprint, so a crowd of near copies doesn't turn into all its pairs. The
     sample decides how even the shards are, never what is found.
     """
-    bands = band_bounds(max_distance)
-    total = fingerprints.count()
-    share = min(SAMPLE_PER_SHARD / shard_size, MAX_SAMPLE / max(total, 1), 1.0)
-    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(2**32)) < share * 2**32
-    sample = np.sort(_points(fingerprints.where(drawn).select("fingerprint").toArrow()))
-    trees = [grow_tree(sample, _bounds(band, max_distance), min(shard_size, SAMPLE_PER_SHARD)) for band in bands]
-    dealt = materialize(_deal(fingerprints, trees), "fingerprint-shards")
 
     def search(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        points = np.unique(_points(shard))
-        labels = label_close_points(points, bands[key[0].as_py()], max_distance)
+        points, (band, unused) = np.unique(_points(shard)), _band_at(key[0].as_py(), max_distance)
+        labels = label_close_points(points, band, max_distance, unused)
         linked = labels != np.arange(len(points))
         return pa.table({"node": points[linked].view(np.int64), "neighbour": points[labels[linked]].view(np.int64)})
 
-    tile_size = _TILE_SHARDS * max(shard_size, math.ceil(total * SAMPLE_PER_SHARD / MAX_SAMPLE))
-    return _tiled(dealt, tile_size).groupBy("band", "shard", "tile").applyInArrow(search, "node long, neighbour long")
+    groups = search_groups(fingerprints, max_distance, shard_size).groupBy(*_SHARD, "tile")
+    return groups.applyInArrow(search, "node long, neighbour long")
+
+
+def search_groups(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Each fingerprint with every ``band``, ``shard`` and ``tile`` that it is searched in.
+
+    Such a group has about twice ``shard_size`` members at most, however many fingerprints there are.
+    """
+    leaf_size, tile_size = min(shard_size, SAMPLE_PER_SHARD), _TILE_SHARDS * shard_size
+    drawn = fingerprints.where(_is_drawn(F.lit(max(fingerprints.count(), 1)), shard_size))
+    sample = np.sort(_points(drawn.select("fingerprint").toArrow()))
+    dealt, settled = _deal(fingerprints, _forest(sample, b"", max_distance, leaf_size)), []
+    while True:
+        dealt = materialize(dealt, "fingerprint-shards")
+        crowded = materialize(dealt.groupBy(*_SHARD).count().where(F.col("count") > tile_size), "crowded-shards")
+        sized = lookup(dealt, crowded, _SHARD, ["fingerprint"])
+        if crowded.isEmpty() or (forests := _own_forests(sized, max_distance, shard_size, leaf_size)).isEmpty():
+            return _tiled(reduce(DataFrame.unionByName, settled, sized), tile_size)
+        marked = lookup(sized, forests.drop("forest"), _SHARD, ["fingerprint"])
+        settled.append(marked.where(F.col("blocks").isNull()).drop("blocks"))
+        dealt = _deal_again(marked.where(F.col("blocks").isNotNull()), forests)
 
 
 def band_bounds(max_distance: int, mask: int = ALL_BITS) -> list[Bound]:
@@ -124,7 +145,7 @@ def leaves(tree: Tree, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield node, members
 
 
-def candidate_groups(points: np.ndarray, band: Bound, max_distance: int) -> Iterator[np.ndarray]:
+def candidate_groups(points: np.ndarray, band: Bound, max_distance: int, bits: int = ALL_BITS) -> Iterator[np.ndarray]:
     """Groups of ``points``, as small as the bounds allow, such that each close pair within ``band`` shares one."""
 
     def parted(members: np.ndarray, bound: Bound, unused: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -138,13 +159,13 @@ def candidate_groups(points: np.ndarray, band: Bound, max_distance: int) -> Iter
             return chain.from_iterable(starmap(refined, parts))
         return iter([members])
 
-    return chain.from_iterable(starmap(refined, parted(points, band, ALL_BITS)))
+    return chain.from_iterable(starmap(refined, parted(points, band, bits)))
 
 
-def label_close_points(points: np.ndarray, band: Bound, max_distance: int) -> np.ndarray:
+def label_close_points(points: np.ndarray, band: Bound, max_distance: int, bits: int = ALL_BITS) -> np.ndarray:
     """For sorted distinct points, the position of the first one that links within the groups lead each to."""
     labels = np.arange(len(points))
-    for members in candidate_groups(points, band, max_distance):
+    for members in candidate_groups(points, band, max_distance, bits):
         positions = np.searchsorted(points, members)
         step = max(1, _BLOCK_CELLS // len(members))
         for start in range(0, len(members), step):
@@ -182,29 +203,81 @@ def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _deal(fingerprints: DataFrame, trees: list[Tree]) -> DataFrame:
-    """One row per fingerprint and leaf that it reaches."""
-    forest = broadcast_model(fingerprints, trees)
+def _band_at(numbers: bytes, max_distance: int) -> tuple[Bound | None, int]:
+    """The last of a chain of bands, each of the bits that those before it leave, and the bits still unused."""
+    band, unused = None, ALL_BITS
+    for number in numbers:
+        band = band_bounds(max_distance, unused)[number]
+        unused &= ~band.mask
+    return band, unused
+
+
+def _forest(sample: np.ndarray, above: bytes, max_distance: int, leaf_size: int) -> dict[bytes, Tree]:
+    """One tree for each band of the bits that the bands ``above`` leave."""
+    bands = band_bounds(max_distance, _band_at(above, max_distance)[1])
+    trees = (grow_tree(sample, _bounds(band, max_distance), leaf_size) for band in bands)
+    return {above + bytes([number]): tree for number, tree in enumerate(trees)}
+
+
+def _is_drawn(total: Column, shard_size: int) -> Column:
+    share = F.least(F.lit(SAMPLE_PER_SHARD / shard_size), MAX_SAMPLE / total)
+    return total.isNotNull() & (F.pmod(F.xxhash64("fingerprint", total), F.lit(2**32)) < share * 2**32)
+
 
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_forests(sized: DataFrame, max_distance: int, shard_size: int, leaf_size: int) -> DataFrame:
+    """Per shard with a ``count`` that can be split: its ``forest``, and the number of ``blocks`` to deal it in."""
+
+    def fit(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:
+        sample, numbers = np.sort(_points(drawn)), key[0].as_py()
+        tree = grow_tree(sample, _bounds(_band_at(numbers, max_distance)[0], max_distance), leaf_size)
+        forest = {numbers: tree} if tree else _forest(sample, numbers, max_distance, leaf_size)
+        comparisons = sum(len(leaf) ** 2 for tree in forest.values() for _, leaf in leaves(tree, sample))
+        written = json.dumps({band.hex(): tree for band, tree in forest.items()})
+        row = drawn.drop_columns("fingerprint").slice(0, 1).append_column("forest", [[written]])
+        return row if comparisons < (1 - _MIN_SAVING) * len(sample) ** 2 else row.slice(0, 0)
+
+    blocks = F.ceil(F.col("count") / _POINTS_AT_ONCE).alias("blocks")
+    drawn = sized.where(_is_drawn(F.col("count"), shard_size)).select(*_SHARD, blocks, "fingerprint")
+    forests = drawn.groupBy(*_SHARD).applyInArrow(fit, "band binary, shard long, blocks long, forest string")
+    return materialize(forests, "shard-forests")
+
+
+def _descend(forest: dict[bytes, Tree], points: np.ndarray, above: int) -> Iterator[pa.RecordBatch]:
+    """One row per point and leaf that it reaches."""
+    for band, tree in forest.items():
+        nodes, members = zip(*leaves(tree, points))
+        shards = np.repeat([hash((above, node)) for node in nodes], [len(part) for part in members])
+        columns = [pa.repeat(band, len(shards)), shards, np.concatenate(members).view(np.int64)]
+        yield pa.record_batch(columns, names=[*_SHARD, "fingerprint"])
+
+
+def _deal(fingerprints: DataFrame, forest: dict[bytes, Tree]) -> DataFrame:
+    tops = broadcast_model(fingerprints, forest)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(filter(len, batches), _BATCHES_AT_ONCE):
-            points = np.concatenate([_points(batch) for batch in several])
-            for band, tree in enumerate(forest.value):
-                nodes, members = zip(*leaves(tree, points))
-                shards = np.repeat([hash(node) for node in nodes], [len(part) for part in members])
-                columns = [np.full(len(shards), band, np.int32), shards, np.concatenate(members).view(np.int64)]
-                yield pa.record_batch(columns, names=["band", "shard", "fingerprint"])
+            yield from _descend(tops.value, np.concatenate([_points(batch) for batch in several]), 0)
+
+    return fingerprints.select("fingerprint").mapInArrow(deal, _DEALT)
+
+
+def _deal_again(members: DataFrame, forests: DataFrame) -> DataFrame:
+    def deal(key: tuple[pa.Scalar, ...], block: pa.Table, fitted: pa.Table) -> pa.Table:
+        forest = {
+            bytes.fromhex(band): {int(node): Split(Bound(*bound), *rest) for node, (bound, *rest) in tree.items()}
+            for band, tree in json.loads(fitted["forest"][0].as_py()).items()
+        }
+        return pa.Table.from_batches(_descend(forest, _points(block), key[1].as_py()))
 
-    return fingerprints.select("fingerprint").mapInArrow(descend, "band int, shard long, fingerprint long")
+    blocks = members.select(*_SHARD, F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"), "fingerprint")
+    copies = forests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return blocks.groupBy(*_SHARD, "block").cogroup(copies.groupBy(*_SHARD, "block")).applyInArrow(deal, _DEALT)
 
 
-def _tiled(dealt: DataFrame, tile_size: int) -> DataFrame:
+def _tiled(sized: DataFrame, tile_size: int) -> DataFrame:
     """Add ``tile``. A shard that no bound could split is cut into parts, and every two parts meet in one tile."""
-    parts = F.ceil(F.count("*") * 2 / tile_size).alias("parts")
-    # There is at most a row per leaf, and the sample bounds the leaves.
-    crowded = F.broadcast(dealt.groupBy("band", "shard").agg(parts).where(F.col("parts") > 2))
-    own = F.pmod(F.xxhash64("fingerprint", "band"), F.col("parts"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
-    tiles = F.transform(others, lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other))
-    tiled = dealt.join(crowded, ["band", "shard"], "left").withColumn("tile", F.explode_outer(tiles))
-    return tiled.drop("parts")
+    parts = F.ceil(F.col("count") * 2 / tile_size)
+    own = F.pmod(F.xxhash64("fingerprint", "band"), parts)
+    others = F.array_remove(F.sequence(F.lit(0), parts - 1), own)
+    tiles = F.transform(others, lambda other: F.least(own, other) * parts + F.greatest(own, other))
+    return sized.withColumn("tile", F.explode_outer(tiles)).drop("count")

@@ -63,6 +63,23 @@ def test_shards_and_tiles_lose_no_link(spark, no_broadcast):
     assert brute_force.smallest_reachable(list(signed), tuples(links)) == brute_force.hamming_components(signed, 4)
 
 
+@pytest.mark.parametrize("count", [2_000, 12_000])
+def test_with_a_tiny_sample_the_largest_group_stays_the_same_and_no_link_is_lost(spark, monkeypatch, count):
+    chance, first_band = random.Random(count), vantage_trees.band_bounds(4)[0].mask
+    values = [chance.getrandbits(64) & ~(first_band * (n % 3 == 0)) for n in range(count)]
+    values += [flipped(chance, value, 1 + n % 5) for n, value in enumerate(values[:500])]
+    signed = {int(np.uint64(value).view(np.int64)): value for value in values}
+    fingerprints = frame(spark, "fingerprint long", zip(signed))
+    monkeypatch.setattr(vantage_trees, "MAX_SAMPLE", 200)
+    groups = vantage_trees.search_groups(fingerprints, 4, shard_size=300)
+    # Tiles are dealt by hash, so one may pass twice the shard size by a few standard deviations.
+    assert tuples(groups.groupBy("band", "shard", "tile").count(), "count")[-1] <= (600 + 4 * 600**0.5,)
+
+    monkeypatch.setattr(vantage_trees, "search_groups", lambda *_: groups)
+    links = tuples(vantage_trees.close_links(fingerprints, 4))
+    assert brute_force.smallest_reachable(list(signed), links) == brute_force.hamming_components(signed, 4)
+
+
 def test_components_of_a_path_a_star_and_a_random_graph(spark, no_broadcast):
     chance = random.Random(1)
     path = chance.sample(range(-40, 0), 40)
