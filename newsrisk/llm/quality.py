@@ -3,6 +3,9 @@
 Prose in one language has steady shares of letters, capitals, digits and punctuation, and of its commonest words.
 Tables, shouting, symbol soup and keyword lists do not. The references are learned from the corpus itself, and a
 document is compared with them by Jensen-Shannon distance. Everything here is a Spark expression.
+
+The texts are dealt into two halves by their hash, and each half is judged by the references of the other. So no text
+vouches for itself or its copies, and its own ``lang`` has no bearing on its verdict.
 """
 
 import math
@@ -10,22 +13,11 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.llm.corpus import (
-    IDENTITY,
-    UNDETERMINED,
-    WORD,
-    bind,
-    constant,
-    digest,
-    join_by_identity,
-    per_language,
-    whole_text,
-    words_of,
-)
-from newsrisk.operators.groups import first_rows
+from newsrisk.llm.corpus import IDENTITY, UNDETERMINED, WORD, bind, digest, join_by_identity, whole_text, words_of
+from newsrisk.operators.groups import earliest, first_rows, lookup
 from newsrisk.sources.folders import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -38,7 +30,12 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 # Java tests a class of single ASCII characters with one lookup, and ranges or properties one after the other.
 _PLAIN_ASCII = f"[ {string.ascii_lowercase}]+"
 _PLAIN = r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-_REFERENCES = "array<struct<lang string, words array<string>, word_shares array<double>, class_shares array<double>>>"
+# The texts of one half, language and script give a reference, whose number is their hash.
+_GROUP = ["half", "lang", "script"]
+# Scripts are told by blocks of 128 code points. Those of East Asia, which one text mixes, start at this one.
+_EAST_ASIAN_BLOCK = 0x60
+# A text's words are tallied only if their hash shares one of so many slots with that of a common word.
+_WORD_SLOTS = 2**16
 
 
 @dataclass(frozen=True)
@@ -52,42 +49,53 @@ class QualityRules:
     # A shorter text says too little for that histogram to count against it.
     min_words_for_classes: int = 30
     min_words_for_words: int = 80
-    # Each limit is widened by this many times the divergence that chance gives a text of so many words.
+    # Each limit is widened by this many times the divergence that chance gives a text and a reference of their sizes.
     chance_allowance: float = 1.5
-    # The word histogram is over function words: the most used of those with at most so many characters.
+    # The word histogram is over so many of a language's words: those that the most texts share and use the most.
     common_words: int = 20
-    common_word_chars: int = 5
-    min_reference_texts: int = 10
+    # Texts in which they have less than this share are in no language, and are no reference for words.
+    min_common_share: float = 0.1
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``lang``), with its counts, distances and verdict.
 
     ``base_failed`` marks too few words, or too many in three-word windows that occur twice. Any other document is
-    ``kept`` unless a histogram is too far from that of ``reference_lang``, the language that is nearest in its
-    common words. ``reject_reason`` names the first rule broken.
-
-    A null text is empty, has counts of 0 and fails the base rules; a long text is counted whole. ``lang`` only sorts
-    texts into references, so a wrong or null one does no harm. A language with too few texts gets no reference, and
-    its documents are judged by their characters alone; without any reference the distances are null and the base
-    rules decide. Ties go to the first word or language in code point order. Repeated rows get the same verdict,
-    other columns are ignored, and an empty table gives an empty table.
+    ``kept`` unless a histogram is too far from that of ``reference_lang``. That is the nearest in its common words of
+    the languages that it shares any with, and of the largest. ``reject_reason`` names the first rule broken.
+
+    A null text is empty, has counts of 0 and fails the base rules; a long text is counted whole. A wrong or null
+    ``lang`` does a text no harm, and a rare one does it no favour: a language that the other half lacks has odd words.
+    A text in a script without a reference is judged by its characters alone, and without any reference the distances
+    are null and the base rules decide. Ties go to the first word or language in code point order. Repeated rows get
+    the same verdict, other columns are ignored, and an empty table gives an empty table.
     """
-    texts = docs.select("doc_id", digest(), _language().alias("lang"), whole_text().alias("text"))
+    texts = (
+        docs.select("doc_id", digest(), _language().alias("lang"), whole_text().alias("text"))
+        .withColumns({"half": F.col("digest") < 0, "script": _script(F.col("text"))})
+        .withColumn("reference", F.xxhash64(*_GROUP))
+    )
     word_lists = materialize(_common_words(texts, rules), "common-words")
-    vocabulary = sorted({word for language in per_language(word_lists) for word in language["words"]})
-    measures = materialize(_measure(texts, vocabulary, rules), "quality-measures")
-
-    # Junk pulls the first references towards itself, so the final ones come from the texts that those accept.
-    rough = _references(measures.where(~F.col("base_failed")), word_lists, rules)
-    judged = materialize(_judge(measures, rough, rules).select(*measures.columns, "kept"), "rough-verdicts")
-    refined = _references(judged.where("kept"), word_lists, rules)
-    return _judge(measures, refined or rough, rules).select(
+    slots = word_lists.select(F.explode(F.transform("words", _slot))).distinct().toArrow()[0].to_pylist()
+    numbered = _measure(texts, sorted(slots), rules).withColumn("row", F.monotonically_increasing_id())
+    measures = materialize(numbered, "quality-measures")
+    references = materialize(_references(measures.where(~F.col("base_failed")), word_lists, rules), "references")
+
+    odd_classes, odd_words = _oddities(rules)
+    reason = (
+        F.when(F.col("n_words") < rules.min_words, "too_short")
+        .when(F.col("base_failed"), "repetitive")
+        .when(odd_classes, "odd_characters")
+        .when(odd_words, "odd_words")
+    )
+    compared = measures.join(_nearest(measures, references, rules), "row", "left")
+    class_distance = jensen_shannon_distance(F.col("class_shares"), F.col("usual_classes"))
+    return compared.withColumn("class_distance", class_distance).select(
         "doc_id",
         *BASE_COUNTS,
         "base_failed",
-        "kept",
-        "reject_reason",
+        reason.isNull().alias("kept"),
+        reason.alias("reject_reason"),
         "reference_lang",
         "class_distance",
         "word_distance",
@@ -102,31 +110,54 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
     """The distance between two arrays of shares that each add up to 1."""
+    return _distance(_total(F.zip_with(left, right, _divergence)))
+
+
+def _divergence(p: Column, q: Column) -> Column:
+    """What one bin with these two shares adds to the Jensen-Shannon divergence."""
 
     def surprise(own: Column, other: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
 
-    terms = F.zip_with(left, right, lambda p, q: (surprise(p, q) + surprise(q, p)) / 2)
-    # Rounding can leave the sum for equal shares just below zero.
-    return F.sqrt(F.abs(_total(terms)))
+    return (surprise(p, q) + surprise(q, p)) / 2
+
+
+def _distance(divergence: Column) -> Column:
+    """Rounding can leave the sum for equal shares just below zero."""
+    return F.sqrt(F.abs(divergence))
 
 
 def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
 
 
+def _script(text: Column) -> Column:
+    """0, unless over a third of the characters are letters that aren't Latin; then the block of the middle one."""
+    third, letters = F.length(text) / 3, F.regexp_replace(text, r"[\P{L}\p{IsLatin}]+", "")
+    block = F.shiftright(F.ascii(F.substring(letters, F.shiftright(F.length(letters), 1) + 1, 1)), 7)
+    # Each of those takes more than one byte, which spares most texts the search for them.
+    is_other = (F.octet_length(text) - F.length(text) > third) & (F.length(letters) > third)
+    return F.when(is_other, F.least(block, F.lit(_EAST_ASIAN_BLOCK))).otherwise(0)
+
+
+def _slot(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(_WORD_SLOTS - 1)
+
+
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the short ``words`` that are used most, as they are written.
+    """Per reference, its common ``words``, of any length and as they are written.
 
-    Counting uses and not documents keeps a text with many copies from putting all of its words on the list.
+    Each different text sets one of 64 bits. That keeps a text with many copies from putting its own words on the list.
     """
-    uses = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = uses.where(F.length("word") <= rules.common_word_chars).groupBy("lang", "word").count()
-    top = first_rows(counts, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
-    return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("digest").bitwiseAND(63).cast("int")).alias("bit")
+    uses = texts.select("reference", bit, "text").withColumn("word", F.explode(words_of(F.col("text"))))
+    counts = uses.groupBy("reference", "word").agg(F.bit_count(F.bit_or("bit")).alias("bits"), F.count("*").alias("n"))
+    order = [F.desc("bits"), F.desc("n"), "word"]
+    top = first_rows(counts.where(F.col("bits") > 1), ["reference"], order, rules.common_words, "rank")
+    return top.groupBy("reference").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
-def _measure(texts: DataFrame, vocabulary: list[str], rules: QualityRules) -> DataFrame:
+def _measure(texts: DataFrame, slots: list[int], rules: QualityRules) -> DataFrame:
     """The counts and histograms of each text, worked out within its row."""
     text, words, marks = F.col("text"), F.col("words"), F.col("marks")
     # Plain letters and spaces are nearly all of a text, so the other classes are counted in what is left of it.
@@ -140,12 +171,13 @@ def _measure(texts: DataFrame, vocabulary: list[str], rules: QualityRules) -> Da
     # Spark compiles a sort only where it is not inside a lambda, so the sorted arrays are columns of their own.
     ordered = {
         "keys": F.sort_array(bind(F.transform(words, lambda word: F.xxhash64(word)), _window_keys)),
-        "common": F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))),
+        "common": F.sort_array(F.filter(words, lambda word: _slot(word).isin(slots))),
     }
     windows = F.sort_array(_windows_with_shared_hash(words, F.col("keys")))
     counts = parts.withColumns(ordered).withColumn("windows", windows).select(
         *IDENTITY,
-        "lang",
+        *_GROUP,
+        "reference",
         F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
         _count_of(SYMBOLS, marks).cast("long").alias("n_symbols"),
@@ -223,49 +255,85 @@ def _word_shares(words: Column) -> Column:
     return bind(shares, lambda known: F.array_prepend(known, F.greatest(1 - _total(known), F.lit(0.0))))
 
 
-def _references(measures: DataFrame, word_lists: DataFrame, rules: QualityRules) -> list[dict]:
-    """Per language, the mean histograms of its different texts, so that copies and long texts weigh no more.
-
-    ``word_lists`` has passed the check in ``per_language``, which bounds both the broadcast and the result.
-    """
+def _references(measures: DataFrame, word_lists: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per reference, the mean histograms of its different texts, so that copies and long texts weigh no more."""
 
     def mean(name: str, bins: int) -> Column:
-        return F.array_compact(F.array(*(F.round(F.avg(F.get(name, at)), 8) for at in range(bins)))).alias(name)
+        return F.array_compact(F.array(*(F.round(F.avg(F.get(name, at)), 8) for at in range(bins))))
+
+    usual = [
+        mean("class_shares", CLASS_COUNT).alias("usual_classes"),
+        mean("word_shares", rules.common_words + 1).alias("usual_words"),
+        F.sum("n_words").alias("reference_words"),
+    ]
+    own = lookup(measures, word_lists, ["reference"], ["row"], "inner").select(
+        "reference", *_GROUP, "digest", "n_words", "class_shares", _word_shares(F.col("words")).alias("word_shares")
+    )
+    histograms = materialize(own.distinct(), "quality-histograms")
+    # Junk pulls the first means towards itself, so the final ones come from the texts that those accept.
+    rough = materialize(histograms.groupBy("reference").agg(*usual), "rough-references")
+    distances = {
+        "class_distance": jensen_shannon_distance(F.col("class_shares"), F.col("usual_classes")),
+        "word_distance": jensen_shannon_distance(F.col("word_shares"), F.col("usual_words")),
+    }
+    odd_classes, odd_words = _oddities(rules)
+    compared = lookup(histograms, rough, ["reference"], ["digest"], "inner").withColumns(distances)
+    refined = compared.where(~odd_classes & ~odd_words).groupBy("reference", *_GROUP).agg(*usual)
+    return refined.join(word_lists, "reference")
+
 
-    histograms = measures.join(F.broadcast(word_lists), "lang").select(
-        "lang", "digest", "class_shares", _word_shares(F.col("words")).alias("word_shares")
+def _nearest(measures: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``row``, the reference of the other half that it is judged by, and the ``word_distance`` if that applies.
+
+    A common word that a text lacks adds just half its share to the divergence, so a join on the shared words gives the
+    exact distance. Two keys that are no words also bring each text to the largest reference of its script and of all.
+    """
+    own, usual, rest = F.col("count") / F.greatest("n_words", F.lit(1)), F.col("usual"), F.col("usual_words")[0]
+    keys = F.format_string(" %s", "script"), F.lit(" ")
+    by_size = Window.orderBy(F.desc("reference_words"), *_GROUP)
+    windows = by_size.partitionBy("half", "script"), by_size.partitionBy("half")
+    held = F.array_compact(F.array(*(F.when(F.row_number().over(by) == 1, key) for by, key in zip(windows, keys))))
+    entries = (
+        references.withColumn("held", held)
+        .select("*", F.posexplode(F.concat("words", "held")).alias("at", "word"))
+        .withColumns({"half": ~F.col("half"), "usual": F.get("usual_words", F.col("at") + 1)})
+        .select("half", "word", "reference", "usual")
+        .fillna(0, ["usual"])
     )
-    means = (
-        histograms.distinct()
-        .groupBy("lang")
-        .agg(mean("class_shares", CLASS_COUNT), mean("word_shares", rules.common_words + 1), F.count("*").alias("n"))
-        .where(F.col("n") >= rules.min_reference_texts)
+    tallies = F.map_concat("word_counts", F.create_map(keys[0], F.lit(0), keys[1], F.lit(0)))
+    uses = measures.select("row", "half", "script", "n_words", F.explode(tallies).alias("word", "count"))
+    shared = lookup(uses, entries, ["half", "word"], ["row"], "inner").groupBy("row", "script", "reference")
+    sums = shared.agg(F.sum(own).alias("own"), F.sum(_divergence(own, usual) - usual / 2).alias("shared"))
+
+    divergence = F.col("shared") + (1 - rest) / 2 + _divergence(F.greatest(1 - F.col("own"), F.lit(0.0)), rest)
+    applies = (F.col("script") == F.col("reference_script")) & (1 - rest >= rules.min_common_share)
+    described = references.withColumnsRenamed({name: f"reference_{name}" for name in _GROUP})
+    distances = lookup(sums, described, ["reference"], ["row"], "inner").select(
+        "row",
+        "reference_lang",
+        "reference_script",
+        "reference_words",
+        "usual_classes",
+        F.when(applies, _distance(divergence)).alias("word_distance"),
+        (F.col("script") != F.col("reference_script")).alias("is_foreign"),
     )
-    return [row.asDict() for row in means.join(F.broadcast(word_lists), "lang").drop("n").collect()]
+    excess = F.round(F.col("word_distance") ** 2 - _chance(rules.common_words + 1, "reference_words", rules), 12)
+    return earliest(distances, ["row"], ["is_foreign", excess.isNull(), excess, "reference_lang", "reference_script"])
+
 
+def _chance(bins: int, words: str, rules: QualityRules) -> Column:
+    """The allowance for the divergence that a sample of so many words has from the shares that it is drawn from."""
+    return rules.chance_allowance * (bins - 1) / (8 * math.log(2) * F.greatest(words, F.lit(1)))
 
-def _judge(measures: DataFrame, references: list[dict], rules: QualityRules) -> DataFrame:
-    def compared(reference: Column) -> Column:
-        return F.struct(
-            jensen_shannon_distance(_word_shares(reference["words"]), reference["word_shares"]).alias("word_distance"),
-            reference["lang"].alias("reference_lang"),
-            reference["class_shares"].alias("reference_classes"),
-        )
+
+def _oddities(rules: QualityRules) -> tuple[Column, Column]:
+    """Whether a text's character classes, and whether its common words, are too far from a reference's."""
 
     def too_far(distance: str, limit: float, bins: int, min_words: int) -> Column:
-        chance = (bins - 1) / (8 * math.log(2) * F.greatest("n_words", F.lit(1)))
-        return (F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + rules.chance_allowance * chance)
+        allowance = _chance(bins, "n_words", rules) + _chance(bins, "reference_words", rules)
+        return (F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + allowance)
 
-    nearest = F.array_min(F.transform(constant(references, _REFERENCES), compared))
-    odd_classes = too_far("class_distance", rules.max_class_distance, CLASS_COUNT, rules.min_words_for_classes)
-    odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1, rules.min_words_for_words)
-    has_reference = F.col("lang").isin([UNDETERMINED, *(reference["lang"] for reference in references)])
-    reason = (
-        F.when(F.col("n_words") < rules.min_words, "too_short")
-        .when(F.col("base_failed"), "repetitive")
-        .when(odd_classes, "odd_characters")
-        .when(odd_words & has_reference, "odd_words")
+    return (
+        too_far("class_distance", rules.max_class_distance, CLASS_COUNT, rules.min_words_for_classes),
+        too_far("word_distance", rules.max_word_distance, rules.common_words + 1, rules.min_words_for_words),
     )
-    class_distance = jensen_shannon_distance(F.col("class_shares"), F.col("reference_classes"))
-    distances = measures.select("*", F.inline_outer(F.array(nearest))).withColumn("class_distance", class_distance)
-    return distances.withColumns({"reject_reason": reason, "kept": reason.isNull()})

@@ -1,6 +1,7 @@
 """Quality rules. The junk is made up from ordinary texts."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
         (text, "north", None),
         (text, "south", None),
         (text, None, None),
-        (keywords, "too rare to have a reference", None),
+        (keywords, "a tag of its own", "odd_words"),
         (" ".join(keywords.split()[:60]), "north", None),
         (keywords, "north", "odd_words"),
         (text.upper(), "north", "odd_characters"),
@@ -52,6 +53,28 @@ def test_a_long_text_keeps_its_language_when_it_quotes_another(spark):
     assert tuples(verdicts, "doc_id", "reference_lang", "kept") == [(0, "north", True), (1, "south", True)]
 
 
+def test_a_verdict_is_the_same_under_any_language_tag(spark):
+    keywords = " ".join(word for word in prose(99, 600).split() if len(word) > 4)
+    cyrillic = prose(98, 200).translate({ord("a") + n: ord("\N{CYRILLIC SMALL LETTER A}") + n for n in range(26)})
+    rows, verdicts = [(None, prose(seed, 200), "north") for seed in range(30)], []
+    for lang in ("north", "north-west", None):
+        tagged = [(number, text, lang) for number, text in enumerate([keywords, cyrillic, prose(97, 200)])]
+        judged = judge_quality(documents(spark, rows + tagged)).dropna(subset="doc_id")
+        verdicts.append(tuples(judged, "doc_id", "reject_reason"))
+    assert verdicts == [[(0, "odd_words"), (1, None), (2, None)]] * 3
+
+
+def test_long_function_words_thousands_of_tags_and_tied_languages(spark):
+    def long_winded(seed: int) -> str:
+        return re.sub(r"\b(the|of|and|to|in|is)\b", r"\1notwithstanding", prose(seed, 200))
+
+    rows = [(None, long_winded(seed), lang) for lang in ("b", "a") for seed in range(30)]
+    rows += [(None, "Short.", f"tag {n}") for n in range(10_001)]
+    rows += [(0, long_winded(99), "b"), (1, re.sub(r"\w+notwithstanding", "", long_winded(98) + long_winded(97)), "b")]
+    verdicts = judge_quality(documents(spark, rows)).dropna(subset="doc_id")
+    assert tuples(verdicts, "doc_id", "reference_lang", "reject_reason") == [(0, "a", None), (1, "a", "odd_words")]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs.unionByName(documents(spark, [(0, text) for text in EDGES]), allowMissingColumns=True)
     counts = [brute_force.base_counts(text) for text in (*EDGES, *(row[1] for row in ODD_ROWS))]
@@ -65,6 +88,10 @@ def test_counts_and_verdicts_on_the_sample(spark, data_dir):
     for row in table(data_dir, "documents"):
         found = verdicts[row["doc_id"]]
         assert tuple(found[name] for name in (*BASE_COUNTS, "base_failed")) == brute_force.base_counts(row["text"])
+    texts = [(row["text"], row["lang"]) for row in table(data_dir, "documents")]
+    for row, plain in zip(table(data_dir, "documents"), brute_force.quality_verdicts(texts)):
+        found = map(verdicts[row["doc_id"]].get, ("kept", "reference_lang", "class_distance", "word_distance"))
+        assert list(found) == pytest.approx(plain, abs=1e-5)
     judged = [(row["quality"], verdicts[row["doc_id"]]) for row in table(data_dir, "labels")]
     good = [verdict["kept"] for quality, verdict in judged if quality == 1 and not verdict["base_failed"]]
     bad = [verdict["kept"] for quality, verdict in judged if quality == 0]
