@@ -8,38 +8,48 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrisk.llm.line_dedup import dedup_lines
 from newsrisk.llm.mixing import mix_sources, rotating_weights
 from newsrisk.llm.packing import pack_pieces
-from newsrisk.llm.quality import drop_low_quality
+from newsrisk.llm.quality import QualityRules, drop_low_quality
 from newsrisk.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, checksummed_pieces, read_documents
+from newsrisk.llm.remnants import dedup_lines_without_remnants
 from newsrisk.llm.simhash import drop_near_copies
 from newsrisk.session import build_session
 from newsrisk.sources.folders import materialize
 
+# Every stage but the last returns these columns. Any others are ignored, whatever their names.
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules keep."""
-    return drop_low_quality(docs)
+    """The documents that the quality rules keep. Null and empty texts go, and repeated rows share their fate."""
+    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the blocks of lines that it shares with an earlier one. A full copy becomes empty."""
-    return _as_documents(dedup_lines(docs))
+    """Every document, without the blocks of lines that it shares with an earlier one.
+
+    A full copy becomes empty, and so does what is left of a near copy or is now too short for the quality rules. Null
+    texts and rows without an id stay as they are, and repeated rows get the same result.
+    """
+    return _as_documents(dedup_lines_without_remnants(docs.select(*DOCUMENT_COLUMNS), QualityRules.min_words))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies. Empty documents are one such group."""
-    return drop_near_copies(docs, shingle_words=4, max_distance=4)
+    """The first document of each group of near copies. Null and empty texts are one group, as are repeated rows."""
+    return drop_near_copies(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, under the same id. A source's last copy is cut at its budget."""
+    """Each document as often as the mix takes it, under the same id. A source's last copy is cut at its budget.
+
+    Documents without words go, the null source is one like any other, and repeated rows count separately.
+    """
     return _as_documents(mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every copy, with its token ids and its place in the training sequences."""
+    """Every piece of every copy, with its token ids and its place in the training sequences. A null text is empty."""
     return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -55,8 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``<sf_dir>/documents.parquet``.
 
-    Each stage treats nulls, empty and long texts, repeated rows and extra columns as its operator describes. If a
-    stage keeps nothing, the rest give empty tables.
+    Each stage reads long texts whole and breaks ties as its operator describes. If a stage keeps nothing, the rest
+    give empty tables.
     """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:

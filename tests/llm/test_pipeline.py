@@ -39,9 +39,25 @@ def test_every_stage_takes_effect(spark):
     assert tuples(first_pieces, "doc_id") == [row[:1] for row in seen["mixing"]]
 
 
+def test_no_remnant_of_a_near_copy_and_no_scrap_gets_past_the_dedup_stages(spark):
+    lines = [prose(n, 100) for n in range(40)]
+    near_copy = [*lines[:-1], f"Edited {lines[-1]}"]
+    texts = map("\n".join, [lines, near_copy, [lines[0], prose(50, 49)], [lines[0], prose(51, 50)]])
+    docs = with_lengths(documents(spark, enumerate(texts)))
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, ""), name)
+    assert tuples(docs.where("n_chars > 0"), "doc_id", "text") == [(0, "\n".join(lines)), (3, prose(51, 50))]
+
+
+@pytest.mark.parametrize(("name", "rows"), [("quality_rules", 6), ("line_dedup", 11), ("simhash_dedup", 5)])
+def test_a_stage_takes_odd_rows_and_gives_the_columns_of_documents(spark, odd_docs, name, rows):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, with_lengths(odd_docs), "")
+    assert (kept.columns, kept.count()) == (corpus_pipeline.DOCUMENT_COLUMNS, rows)
+
+
 @pytest.mark.parametrize("name", ["simhash_dedup", "mixing"])
 def test_a_stage_shuffles_the_texts_once(spark, odd_docs, no_broadcast, name):
-    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, odd_docs, ""))
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, with_lengths(odd_docs), ""))
     assert "Exchange" not in plan.partition("SortMergeJoin")[0]
 
 

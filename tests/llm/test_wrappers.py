@@ -96,7 +96,7 @@ def test_copies_and_versions_of_an_article_are_no_template():
 @pytest.mark.parametrize(
     "around",
     [
-        "<header><h1>Site</h1></header><nav>Home</nav><article>{}<aside>{terms}</aside><footer>By us</footer></article>",
+        "<header><h1>Site</h1></header><nav>Home</nav><article>{}<aside>{terms}</aside><footer>Ours</footer></article>",
         '<div id="cookie-banner">{terms}</div><div class="has-sidebar">{}</div><div class="comments"><p>{terms}</div>',
         '<main>{}<div class="ad_slot">Buy</div><form><label>Mail<input></label></form><ul><li><a>More</a></ul></main>',
         "<title>{terms}</title><form><div role=navigation>{terms}</div><div>{}</div></form>",
