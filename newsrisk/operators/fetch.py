@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsrisk.functions.text import has_text
 from newsrisk.operators.extract import PageReader, is_ok
-from newsrisk.operators.groups import ALL_ROWS, first_rows, lookup, prefilter
+from newsrisk.operators.groups import ALL_ROWS, first_rows, is_broadcastable, lookup, prefilter
 from newsrisk.operators.outside import MAX_TRIES
 from newsrisk.operators.redirects import redirect_target, redirected_tries, urls_on_the_way
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
@@ -70,15 +70,19 @@ class RecordedCrawl:
         """Each ``attempt`` that the log allows at one of ``urls``: where it ends, its seconds, and if it ``failed``."""
         own = self._numbered(urls).where((F.col("attempt") > 0) & redirect_target().isNull())
         direct = own.drop("fetched_at", "redirect_to").withColumn("failed", F.col("status").isNull())
-        moved = redirected_tries(self._numbered(urls_on_the_way(self.log, urls))).join(urls, "url", "left_semi")
+        on_the_way = urls_on_the_way(self.log, urls)
+        moved = redirected_tries(on_the_way, self._numbered(on_the_way))
         # After an earlier run, a URL has only as many tries left as it has responses of its own.
         moved = moved.where("starts_anew") if self.skip else moved
-        return materialize(direct.unionByName(moved.drop("starts_anew")), "tries")
+        tries = direct.unionByName(moved.drop("starts_anew")).join(urls, "url", "left_semi")
+        # Once stored, the tries have a known size, so a small run parses no more of a large log than it needs.
+        return tries if is_broadcastable(self.log) else materialize(tries, "tries")
 
     def _numbered(self, urls: DataFrame) -> DataFrame:
+        """The first responses of at least these URLs. Those that earlier runs used have an ``attempt`` below 1."""
         responses = prefilter(self.log, urls).select("url", *RESPONSE_ORDER, "status", "redirect_to", "elapsed_s")
         ranked = first_rows(responses.distinct(), ["url"], RESPONSE_ORDER, self.skip + MAX_TRIES, "attempt")
-        return ranked.withColumn("attempt", F.col("attempt") - self.skip).join(urls, "url", "left_semi")
+        return ranked.withColumn("attempt", F.col("attempt") - self.skip)
 
 
 def distinct_urls(links: DataFrame) -> DataFrame:

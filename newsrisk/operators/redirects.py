@@ -1,18 +1,42 @@
-"""Following recorded redirects within the tries of a replayed crawl."""
+"""Following recorded redirects within the tries of a replayed crawl.
 
+Most chains stay on one site. So a site's redirects are brought together, in partitions of bounded size, and a task sums
+up the chains that it holds whole, in linear time. Only those that leave it take further passes, by pointer doubling.
+"""
+
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from newsrisk.operators.groups import is_broadcastable, lookup
+from newsrisk.functions.urls import url_host
+from newsrisk.operators.groups import lookup
 from newsrisk.operators.outside import MAX_TRIES
+from newsrisk.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct_of
 from newsrisk.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
-# Joins to a broadcast table need no shuffle, so one pass can afford many of them.
-_BROADCAST_JOINS_PER_PASS = 15
+_STEP = struct_of(fetch_id=LONG, status=INT, moved=BOOLEAN, elapsed_s=DOUBLE, new=BOOLEAN)
+_WALK = struct_of(url=STRING, attempt=INT, start=_STEP, path=ArrayType(_STEP), target=STRING)
+
+
+class _Step(NamedTuple):
+    """One or more responses in a row: the last, whether it ``moved`` on, the seconds of all, and if any is ``new``."""
+
+    fetch_id: int
+    status: int | None
+    moved: bool
+    elapsed_s: float
+    new: bool
+
+    def then(self, later: "_Step | None") -> "_Step":
+        return later._replace(elapsed_s=self.elapsed_s + later.elapsed_s, new=self.new or later.new) if later else self
 
 
 def redirect_target() -> Column:
@@ -22,46 +46,74 @@ def redirect_target() -> Column:
 
 def urls_on_the_way(log: DataFrame, urls: DataFrame) -> DataFrame:
     """The only URLs that a redirected try can meet: those of ``urls`` that ever redirect, and redirects' targets."""
-    redirects = log.where(F.col("status").isin(*REDIRECT_STATUSES)).select("url", "redirect_to").dropna()
+    redirects = log.where(F.col("status").isin(*REDIRECT_STATUSES) & F.col("redirect_to").isNotNull())
     moved = redirects.select("url").distinct().join(urls, "url", "left_semi")
     return moved.union(redirects.select("redirect_to")).distinct()
 
 
-def redirected_tries(responses: DataFrame) -> DataFrame:
-    """From the responses of ``urls_on_the_way``, numbered in ``attempt``, the tries that begin with a redirect.
+def redirected_tries(on_the_way: DataFrame, responses: DataFrame) -> DataFrame:
+    """From ``urls_on_the_way`` and their responses, numbered in ``attempt``, the tries that begin with a redirect.
 
     In a try, every URL on the way gives its response of that number, or else its last; the try is made only if one
     of them is new. A row has the last response's ``fetch_id`` and ``status`` and the seconds of all. The try ``failed``
     if it ended without a status, or at a redirect to a URL that has no response or was already met. ``starts_anew``
     says that its first response is new.
     """
-    attempt, last_attempt = F.col("attempt"), F.max("attempt").over(Window.partitionBy("url"))
-    serves = F.sequence(attempt, F.when(attempt == last_attempt, MAX_TRIES).otherwise(attempt))
-    flags = redirect_target().isNotNull().alias("moved"), (F.col("reuse") == 0).alias("new")
-    step = F.struct("fetch_id", "status", "elapsed_s", *flags)
-    steps = (
-        responses.withColumn("serves", serves)
-        .select("*", F.posexplode("serves").alias("reuse", "served"))
-        .select("url", F.col("served").alias("attempt"), F.array(step).alias("path"), redirect_target().alias("target"))
-        .where(attempt > 0)
-    )
-    start, end = F.element_at("path", 1), F.element_at("path", -1)
-    made = _walk_to_ends(steps).where(start["moved"] & F.array_contains("path.new", True))
-    return made.select(
+    response = F.when(F.isnotnull("attempt"), F.struct("attempt", "fetch_id", "status", "elapsed_s", "redirect_to"))
+    by_url = on_the_way.join(responses, "url", "left").groupBy("url").agg(F.sort_array(F.collect_list(response)))
+    by_site = by_url.withColumn("site", F.substring_index(url_host("url"), ".", -2)).hint("rebalance", "site")
+    walks, end = _walk_to_ends(by_site.drop("site").mapInArrow(_walks_within_task, _WALK)), F.element_at("path", -1)
+    return walks.where(F.col("start.moved") & F.array_contains("path.new", True)).select(
         "url",
         "attempt",
         end["fetch_id"].alias("fetch_id"),
         end["status"].alias("status"),
-        F.aggregate(F.array_compact("path.elapsed_s"), F.lit(0.0), lambda total, more: total + more).alias("elapsed_s"),
+        F.aggregate("path.elapsed_s", F.lit(0.0), lambda total, more: total + more).alias("elapsed_s"),
         (end["status"].isNull() | end["moved"]).alias("failed"),
-        start["new"].alias("starts_anew"),
+        F.col("start.new").alias("starts_anew"),
     )
 
 
+def _walks_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A walk per URL and try: ended if the task holds its whole chain, and else with its first response alone."""
+    recorded = dict(row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for attempt in range(1, MAX_TRIES + 1):
+        steps, targets = dict.fromkeys(recorded), {}
+        for url, responses in recorded.items():
+            if served := [response.values() for response in responses if response["attempt"] <= attempt]:
+                number, fetch_id, status, elapsed_s, target = served[-1]
+                targets[url] = target if status in REDIRECT_STATUSES else None
+                steps[url] = _Step(fetch_id, status, targets[url] is not None, elapsed_s or 0.0, number == attempt)
+        chains = _whole_chains(steps, targets)
+        walks = [
+            (url, attempt, steps[url], [chains.get(url, steps[url])], None if url in chains else target)
+            for url, target in targets.items()
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(walks, to_arrow_type(_WALK)))
+
+
+def _whole_chains(steps: dict[str, _Step | None], targets: dict[str, str | None]) -> dict[str | None, _Step | None]:
+    """For each URL whose chain ends or loops among ``steps``, all of the chain as one step."""
+    chains, unseen = dict.fromkeys([None, *(steps.keys() - targets.keys())]), set(targets)
+    for url in targets:
+        path = []
+        while url in unseen:
+            unseen.remove(url)
+            path.append(url)
+            url = targets[url]
+        if url in path:
+            path, ring = path[: path.index(url)], path[path.index(url) :]
+            whole = reduce(_Step.then, map(steps.get, ring))
+            for before, member in zip([ring[-1], *ring], ring):
+                chains[member] = steps[before]._replace(elapsed_s=whole.elapsed_s, new=whole.new)
+        for member in reversed(path) if url in chains else ():
+            chains[member] = steps[member].then(chains[targets[member]])
+    return chains
+
+
 def _walk_to_ends(walks: DataFrame) -> DataFrame:
-    """A walk with a ``target`` takes over the path from there, so ``n`` hops need log2(n) passes at most."""
+    """In each pass, a walk with a ``target`` takes over the path from there, so ``n`` hops need log2(n) passes."""
     is_open, ended = F.col("target").isNotNull(), []
-    longer = F.concat("path", F.coalesce("more", F.array())).alias("path"), F.col("next_target").alias("target")
     while True:
         seen = Observation()
         walks = materialize(walks.observe(seen, F.count("target").alias("open")), "walks")
@@ -69,9 +121,11 @@ def _walk_to_ends(walks: DataFrame) -> DataFrame:
         if not seen.get["open"]:
             return everything
         ended.append(walks.where(~is_open))
-        walks, onward = walks.where(is_open), everything.toDF("target", "attempt", "more", "next_target")
-        for _ in range(_BROADCAST_JOINS_PER_PASS if is_broadcastable(onward) else 1):
-            walks = lookup(walks, onward, ["target", "attempt"], ["url"]).select("url", "attempt", *longer)
+        onward = everything.drop("start").toDF("target", "attempt", "more", "next_target")
+        longer = F.concat("path", F.coalesce("more", F.array()))
+        path = F.array_distinct(longer)
         # A walk that meets a response again has gone round a loop, and ends before it.
-        path = F.array_distinct("path")
-        walks = walks.withColumns({"path": path, "target": F.when(F.size(path) == F.size("path"), F.col("target"))})
+        target = F.when(F.size(path) == F.size(longer), F.col("next_target"))
+        walks = lookup(walks.where(is_open), onward, ["target", "attempt"], ["url"]).select(
+            "url", "attempt", "start", path.alias("path"), target.alias("target")
+        )
