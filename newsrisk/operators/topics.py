@@ -1,21 +1,22 @@
-"""Themes among the articles that no category claims."""
+"""Themes among the articles that no category claims.
+
+Words, their weights and the cluster centres are all tables, so neither the vocabulary nor the corpus has a limit.
+"""
 
 import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from newsrisk.functions.labels import OTHERS
-from newsrisk.functions.text import sentences, single_spaced, tokens
-from newsrisk.operators.groups import first_rows, lookup
+from newsrisk.functions.text import WORD, sentences, single_spaced
+from newsrisk.operators.groups import earliest, first_rows, lookup
 from newsrisk.operators.learning import term_weights, word_features
 from newsrisk.sources.folders import materialize
 
-# The theme of articles that have none of the words that set Others apart.
+# The theme of articles that have too little of what sets Others apart.
 NO_THEME = 0
 THEMES = 8
 WORDS_PER_THEME = 10
@@ -25,11 +26,13 @@ SAME_THEME_COSINE = 0.4
 MIN_WEIGHT = math.log(3)
 MIN_CERTAINTY = 2.5
 _WORD = r"\A\p{L}{3,}\z"
-_CAPITALISED = r"\p{Lu}\S*"
-# A sentence is in another language if the words that most articles have make up no more than this share of it.
-MAX_FOREIGN_SHARE = 0.15
-# Words are hashed into this many dimensions, so the cluster centres have a fixed size however many words there are.
-DIMENSIONS = 2**16
+# What a word is worth that never stands among the corpus's everyday words, as those of another language don't.
+FOREIGN_WORTH = 0.1
+# An article has a theme if its words are worth this much together, as the length of a vector.
+MIN_WORTH = 0.5
+
+# Clustering stops once a pass adds less than this share to the articles' likeness to their centres.
+_MIN_GAIN = 0.005
 
 
 class Themes(NamedTuple):
@@ -39,57 +42,89 @@ class Themes(NamedTuple):
     summary: DataFrame
 
 
-def _subject_words(bodies: DataFrame) -> Column:
-    """The different words of a ``body``, without names and without its sentences in other languages."""
+def word_worth(bodies: DataFrame) -> DataFrame:
+    """Per ``term`` of any ``body``, its ``worth`` for telling a kind of event, above 0 and up to 1.
+
+    A word is worth less the more often the corpus capitalises it in mid-sentence, as it does names, and if its
+    sentences have under half the usual share of everyday words, which are those that most articles have.
+    """
     holders = bodies.select(F.explode(word_features("body")).alias("term")).groupBy("term").count()
     # There are at most twice as many of these as an average article has different words.
-    everyday = holders.where(2 * F.col("count") > bodies.agg(F.count("*")).scalar()).agg(F.collect_list("term"))
-    everyday_words = everyday.first()[0]
-
-    def is_native(sentence: Column) -> Column:
-        known = F.filter(tokens(sentence), lambda word: word.isin(everyday_words))
-        return F.size(known) > MAX_FOREIGN_SHARE * F.size(tokens(sentence))
-
-    native = F.array_join(F.filter(sentences(single_spaced("body")), is_native), " ")
-    text = native if everyday_words else F.col("body")
-    return F.coalesce(word_features(F.regexp_replace(text, _CAPITALISED, "")), F.array())
-
-
-def _with_telling_words(articles: DataFrame, key: str) -> DataFrame:
-    """The articles among Others, with only those ``features`` that surely set Others apart from the rest."""
-    is_sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY)
-    telling = term_weights(articles, [True, False]).where(F.col("label") & is_sure & F.col("term").rlike(_WORD))
-    vocabulary = materialize(telling.select("term", F.col("term").alias("telling")), "telling-words")
-    words = articles.where("label").select(key, F.explode_outer("features").alias("term"))
-    return lookup(words, vocabulary, ["term"], [key]).groupBy(key).agg(F.collect_list("telling").alias("features"))
-
-
-def _join_similar(centres: list[np.ndarray]) -> list[int]:
+    common = holders.where(2 * F.col("count") > bodies.agg(F.count("*")).scalar()).agg(F.collect_list("term"))
+    everyday, words = common.first()[0], F.col("words")
+
+    def use(word: Column, at: Column) -> Column:
+        # A sentence's first word says nothing by its capital, unless the next word has one too.
+        is_name = F.when(at > 0, word.rlike(r"\A\p{Lu}")).when(F.get(words, 1).rlike(r"\A\p{Lu}"), True)
+        return F.struct(F.lower(word).alias("term"), is_name.alias("is_name"))
+
+    split = bodies.select(F.explode(sentences(single_spaced("body"))).alias("sentence"))
+    worded = split.select(F.regexp_extract_all("sentence", F.lit(f"[{WORD}]+"), 0).alias("words"))
+    company = F.try_divide(F.size(F.filter(words, lambda word: F.lower(word).isin(everyday))), F.size(words))
+    uses = worded.withColumn("company", company).select("company", F.inline(F.transform(words, use)))
+    nativeness = F.least(F.try_divide(2 * F.avg("company"), F.lit(worded.agg(F.avg(company)).first()[0])), F.lit(1.0))
+    plainness = 1 - F.count_if("is_name") / (F.count("is_name") + 1)
+    return uses.groupBy("term").agg(F.round(plainness * F.greatest(nativeness, F.lit(FOREIGN_WORTH)), 9).alias("worth"))
+
+
+def _vectors(articles: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+    """One row per article among Others and telling ``term``, whose ``value`` make a vector of length 1."""
+    words = articles.where("label").select(key, F.explode("features").alias("term"))
+    length = F.sqrt(F.sum(F.col("worth") ** 2).over(Window.partitionBy(key)))
+    weighed = lookup(words, vocabulary, ["term"], [key], "inner").withColumn("length", length)
+    return weighed.where(F.col("length") >= MIN_WORTH).select(key, "term", F.expr("worth / length").alias("value"))
+
+
+def _seeds(vectors: DataFrame, key: str, themes: int) -> list[str]:
+    """Again and again, the word that weighs most in the articles that have none of the words so far."""
+    seeds = []
+    while len(seeds) < themes:
+        left = vectors.join(vectors.where(F.col("term").isin(seeds)), key, "left_anti")
+        totals = left.groupBy("term").agg(F.round(F.sum("value"), 6).alias("total"))
+        if not (heaviest := totals.orderBy(F.desc("total"), "term").first()):
+            break
+        seeds.append(heaviest.term)
+    return seeds
+
+
+def _centres(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Per ``cluster`` and ``term``, the ``share`` in the direction of the cluster's articles."""
+    sums = vectors.join(members, key).groupBy("cluster", "term").agg(F.sum("value").alias("total"))
+    lengths = F.broadcast(sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("total") ** 2)).alias("length")))
+    return sums.join(lengths, "cluster").select("cluster", "term", F.expr("total / length").alias("share"))
+
+
+def _cluster(vectors: DataFrame, key: str, themes: int) -> DataFrame:
+    """Spherical k-means: each article's theme as ``label``, from 1."""
+    seeds, likeness = _seeds(vectors, key, themes), 0.0
+    one_word = [(cluster, term, 1.0) for cluster, term in enumerate(seeds)]
+    centres = vectors.sparkSession.createDataFrame(one_word, "cluster int, term string, share double")
+    while True:
+        products = lookup(vectors, centres, ["term"], [key], "inner").groupBy(key, "cluster")
+        cosines = products.agg(F.round(F.sum(F.col("value") * F.col("share")), 9).alias("cosine"))
+        nearest, seen = earliest(cosines, [key], [-F.col("cosine"), "cluster"]), Observation()
+        members = materialize(nearest.observe(seen, F.sum("cosine").alias("likeness")), "clusters")
+        centres = materialize(_centres(vectors, members, key), "centres")
+        before, likeness = likeness, seen.get["likeness"] or 0.0
+        if likeness <= (1 + _MIN_GAIN) * before:
+            theme = F.get(F.lit(_join_similar(centres, len(seeds))).cast("array<int>"), "cluster")
+            return members.select(key, theme.alias("label"))
+
+
+def _join_similar(centres: DataFrame, count: int) -> list[int]:
     """The theme of each cluster, from 1. k-means splits a subject when it has clusters to spare; this rejoins them."""
-    directions = np.array(centres) / np.linalg.norm(centres, axis=1, keepdims=True)
-    is_similar = directions @ directions.T >= SAME_THEME_COSINE
-    first_connected = np.linalg.matrix_power(is_similar, len(centres)).argmax(axis=1)
+    products = centres.join(centres.toDF("other", "term", "other_share"), "term").groupBy("cluster", "other")
+    is_similar = np.eye(count, dtype=bool)
+    for cluster, other, cosine in products.agg(F.sum(F.col("share") * F.col("other_share"))).collect():
+        is_similar[cluster, other] = cosine >= SAME_THEME_COSINE
+    first_connected = [row.argmax() for row in np.linalg.matrix_power(is_similar, count)]
     return (np.unique(first_connected, return_inverse=True)[1] + 1).tolist()
 
 
-def _cluster(others: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add each article's theme as ``label``."""
-    has_word = F.size("features") > 0
-    clusters = min(themes, others.where(has_word).count())
-    if clusters < 2:
-        return others.withColumn("label", F.when(has_word, 1).otherwise(NO_THEME))
-    hashing = HashingTF(numFeatures=DIMENSIONS, inputCol="features", outputCol="vector")
-    vectors = hashing.transform(others.where(has_word))
-    model = KMeans(featuresCol="vector", k=clusters, distanceMeasure="cosine", seed=seed).fit(vectors)
-    theme = F.get(F.lit(_join_similar(model.clusterCenters())), "prediction")
-    clustered = model.transform(vectors).select(*others.columns, theme.alias("label"))
-    return clustered.unionByName(others.where(~has_word).withColumn("label", F.lit(NO_THEME)))
-
-
-def _summary(members: DataFrame, key: str, themes: int) -> DataFrame:
-    typical_and_common = [(F.col("weight") * F.col("articles")).desc(), "term"]
-    weights = term_weights(members, range(themes + 1), min_examples=1)
-    top = first_rows(weights, ["label"], typical_and_common, WORDS_PER_THEME, "rank")
+def _summary(members: DataFrame, vocabulary: DataFrame, key: str, themes: int) -> DataFrame:
+    typical_and_common = [(F.col("weight") * F.col("articles") * F.col("worth")).desc(), "term"]
+    weights = term_weights(members, range(themes + 1), min_examples=1).where(F.col("label") != NO_THEME)
+    top = first_rows(weights.join(vocabulary, "term"), ["label"], typical_and_common, WORDS_PER_THEME, "rank")
     ranked_words = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     words = top.groupBy("label").agg(F.array_join(ranked_words, ", ").alias("terms"))
     sizes = members.groupBy("label").agg(F.count("*").alias("articles"), F.min(key).alias(f"first_{key}"))
@@ -102,15 +137,19 @@ def _summary(members: DataFrame, key: str, themes: int) -> DataFrame:
     )
 
 
-def discover_themes(classified: DataFrame, key: str, themes: int = THEMES, seed: int = 1) -> Themes:
-    """Cluster the articles whose ``category`` is Others into up to ``themes``, by the words of their ``body``.
+def discover_themes(classified: DataFrame, key: str, themes: int = THEMES) -> Themes:
+    """Cluster the articles whose ``category`` is Others into up to ``themes``, by the words of their whole ``body``.
 
     Most words of a news article are newsroom routine that says nothing about its subject. So the other categories
-    serve as background, and articles are compared, by spherical k-means, on all the words that set Others apart
-    from them. Names and passages in other languages tell no kind of event, and are left out.
+    serve as background, and articles are compared on all the words that set Others apart from them. Names and words of
+    other languages tell little about a kind of event, and are weighed down.
     """
-    bodies = materialize(classified.select(key, (F.col("category") == OTHERS).alias("label"), "body"), "bodies")
-    articles = materialize(bodies.select(key, "label", _subject_words(bodies).alias("features")), "article-words")
-    others = materialize(_with_telling_words(articles, key).sortWithinPartitions(key), "others")
-    members = materialize(_cluster(others, themes, seed), "themes")
-    return Themes(members.select(key, F.col("label").alias("theme")), _summary(members, key, themes))
+    label, features = (F.col("category") == OTHERS).alias("label"), word_features("body").alias("features")
+    articles = materialize(classified.select(key, label, "body", features), "article-words")
+    is_sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY)
+    telling = term_weights(articles, [True, False]).where(F.col("label") & is_sure & F.col("term").rlike(_WORD))
+    vocabulary = materialize(word_worth(articles).join(telling, "term", "left_semi"), "telling-words")
+    clustered = _cluster(materialize(_vectors(articles, vocabulary, key), "article-vectors"), key, themes)
+    others = articles.where("label").select(key, "features").join(clustered, key, "left").fillna(NO_THEME, ["label"])
+    members = materialize(others, "themes")
+    return Themes(members.select(key, F.col("label").alias("theme")), _summary(members, vocabulary, key, themes))

@@ -12,7 +12,7 @@ from newsrisk.operators.evaluate import resampled_correct
 from newsrisk.operators.learning import Classifier
 from newsrisk.operators.sentences import centrality
 from newsrisk.operators.sketches import frequent_inputs
-from newsrisk.operators.topics import discover_themes
+from newsrisk.operators.topics import discover_themes, word_worth
 from newsrisk.plans.training import train_and_predict
 from newsrisk.queries import accuracy, articles, estimates, learning
 from newsrisk.queries.accuracy_sql import SCORE_EVENTS
@@ -188,6 +188,19 @@ def test_names_and_another_language_make_no_theme(spark):
     assert tuples(summary, "terms", "articles") == [("", 40), ("museum", 20)]
 
 
+def test_every_sentence_and_every_first_word_counts_towards_a_theme(spark):
+    attack = "Hackers encrypted hospital servers overnight. Ransomware hit the clinics in the city of Orvyt."
+    subjects = [("Others", attack), ("Others", "Crowds saw the museum."), *[("Trade", "Tariffs hit the city.")] * 6]
+    rows = [(n, subjects[n % 8][0], f"News of the day in brief. {subjects[n % 8][1]}") for n in range(160)]
+    articles = frame(spark, "id int, category string, body string", rows)
+    worth = dict(tuples(word_worth(articles)))
+    assert 0 < worth["orvyt"] < worth["hackers"] < worth["ransomware"] == 1
+    assert tuples(discover_themes(articles, "id").summary, "terms") == [
+        ("clinics, ransomware, encrypted, hackers, hospital, overnight, servers, orvyt",),
+        ("crowds, museum, saw",),
+    ]
+
+
 def test_themes_cover_all_other_articles(spark, folder):
     others = sum(row["category"] == "Others" for row in run_sql(ROUTE_UNCERTAIN_ARTICLES, folder))
     totals = learning.discover_other_topics(spark, folder).groupBy().sum("articles", "share")
