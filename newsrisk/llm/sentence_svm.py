@@ -1,56 +1,49 @@
 """A support vector machine for sentences, on the subsequence kernel.
 
-The kernel between two sentences is the sum of the word kernel over their different words. Landmark words turn it
-into plain coordinates (the Nyström method), in which a linear SVM is fitted. A sentence's margin is then a sum over
-its words, so applying the model takes the kernel only once for each different word.
+Landmarks turn the kernel into plain coordinates (the Nyström method), in which a linear SVM is fitted. Applying the
+model then takes one kernel value per sentence and landmark, however many support vectors there were.
 """
 
 import random
 import string
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from newsrisk.llm.string_kernel import LENGTH, Landmarks
+from newsrisk.llm.string_kernel import Landmarks
 
-_MAX_CACHED_WORDS = 600_000
+# The share of the landmarks that may be insults, and the lengths of landmarks, with the space before them.
+_INSULT_SHARE, _MIN_STEM_CHARS, _MAX_STEM_CHARS = 0.75, 4, 16
+# In choosing among stems, a use in a clean sentence outweighs so many in toxic ones, and each character adds this much.
+_CLEAN_USE_COST, _LENGTH_BONUS = 2, 0.02
+_MAX_INSERTED = 3
+_PASSAGE_WORDS = 64
 _NEWTON_STEPS = 30
 
 # Gives the slope and the curvature of a loss at each signed margin.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-class Bags(NamedTuple):
-    """Sentences as sets of words: one entry in ``sentences`` and ``words`` per pair, in order of sentence."""
+class SentenceSvm(NamedTuple):
+    """A sentence's margin is ``bias`` plus its kernel to the landmarks, times ``weights``."""
 
-    vocabulary: list[str]
-    sentences: np.ndarray
-    words: np.ndarray
+    landmarks: Landmarks
+    weights: np.ndarray
+    bias: float
 
+    def margins(self, sentences: Sequence[str]) -> np.ndarray:
+        """About 1 or more for a toxic sentence, and -1 or less for a clean one.
 
-class SentenceSvm:
-    """A sentence's margin is ``bias`` plus its words' kernel to the landmarks, times ``weights``."""
-
-    def __init__(self, landmarks: Landmarks, weights: np.ndarray, bias: float):
-        self.landmarks, self.weights, self.bias = landmarks, weights, bias
-        self._known: dict[str, float] = {}
-
-    def margins(self, sentences: pa.Array) -> np.ndarray:
-        """About 1 or more for a toxic sentence, and -1 or less for a clean one."""
-        bags = _bags(sentences)
-        return self.bias + np.bincount(bags.sentences, self.word_scores(bags.vocabulary)[bags.words], len(sentences))
-
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """What each word adds to the margin of its sentence."""
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self.landmarks.weighted_kernel(new, self.weights).tolist()))
-        return np.fromiter(map(self._known.__getitem__, words), np.float64, len(words))
+        Harmless words pull a margin down a little, and enough of them would drown an insult. So a sentence gets the
+        margin of its worst passage if that is above its own.
+        """
+        parts = [(number, part) for number, sentence in enumerate(sentences) for part in _passages(sentence)]
+        found = self.bias + self.landmarks.kernel(_edged([*sentences, *(part for _, part in parts)])) @ self.weights
+        np.maximum.at(found, np.array([number for number, _ in parts], np.intp), found[len(sentences) :])
+        return found[: len(sentences)]
 
 
 def fit_svm(
@@ -58,20 +51,23 @@ def fit_svm(
 ) -> SentenceSvm:
     """Fit labelled sentences. ``cost`` is the price of one on the wrong side of its margin.
 
-    Up to half of the landmarks are the commonest of ``insults``, the words suspected in the toxic sentences. The
-    others are the clean words that a first fit likens most to those. Toxic sentences are also shown with a letter
-    slipped into their insults, so that the margin leaves room for such spellings.
+    Most landmarks are the stems that best cover ``insults``, the word suspected in each toxic sentence. The others are
+    the clean words that a first fit likens most to those. Toxic sentences are also shown with their insult disguised,
+    so that the margin leaves room for such spellings.
     """
-    suspects = [word for word, _ in Counter(insults).most_common(max(landmarks // 2, 1))]
-    disguised = _with_inserted_letters(toxic[::2], set(suspects))
-    bags = _bags(pa.array([*toxic, *disguised, *clean]))
-    signs = np.repeat([1.0, -1.0], [len(toxic) + len(disguised), len(clean)])
+    chance, clean_uses = random.Random(0), Counter(word for sentence in clean for word in sentence.split())
+    disguised = [sentence.replace(insult, _disguised(insult, chance)) for sentence, insult in zip(toxic, insults)]
+    sentences, signs = _edged([*toxic, *disguised, *clean]), np.repeat([1.0, -1.0], [2 * len(toxic), len(clean)])
 
-    rough = _fit(bags, signs, suspects, cost)
-    clean_uses = np.bincount(bags.words[signs[bags.sentences] < 0], minlength=len(bags.vocabulary))
-    mistaken = np.argsort(-rough.word_scores(bags.vocabulary) * np.sqrt(clean_uses), kind="stable")[:landmarks]
-    chosen = list(dict.fromkeys([*suspects, *(bags.vocabulary[word] for word in mistaken)]))[:landmarks]
-    return _fit(bags, signs, chosen, cost)
+    stems = list(islice(_covering_stems(insults, clean_uses), max(int(_INSULT_SHARE * landmarks), 1)))
+    kernel, words = Landmarks(stems).kernel(sentences), list(clean_uses)
+    rough = _fit(stems, kernel, signs, cost)
+    harm = np.maximum(rough.margins(words) - rough.bias, 0) ** 2 * np.fromiter(clean_uses.values(), int)
+    most_harmful = np.argsort(-harm, kind="stable")[: landmarks - len(stems)]
+    mistaken = [word[:_MAX_STEM_CHARS] for word in _edged([words[at] for at in most_harmful])]
+    if not mistaken:
+        return rough
+    return _fit(stems + mistaken, np.hstack([kernel, Landmarks(mistaken).kernel(sentences)]), signs, cost)
 
 
 def squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,35 +107,55 @@ def fit_linear(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray | float, l
     return solution[:-1], float(solution[-1])
 
 
-def _fit(bags: Bags, signs: np.ndarray, words: Sequence[str], cost: float) -> SentenceSvm:
-    landmarks = Landmarks(words)
-    nystrom = landmarks.nystrom_map()
-    coordinates = _sentence_kernel(bags, landmarks) @ nystrom.astype(np.float32)
-    weights, bias = fit_linear(coordinates, signs, cost, squared_hinge)
-    return SentenceSvm(landmarks, nystrom @ weights, bias)
+def fit_rising(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray | float, loss: Loss) -> tuple[np.ndarray, float]:
+    """Like ``fit_linear``, but without a negative weight: the column with the lowest is left out until none has one."""
+    weights, used = np.zeros(rows.shape[1]), np.arange(rows.shape[1])
+    while True:
+        fitted, bias = fit_linear(rows[:, used], signs, costs, loss)
+        if (fitted >= 0).all():
+            weights[used] = fitted
+            return weights, bias
+        used = np.delete(used, fitted.argmin())
+
 
+def _edged(texts: Sequence[str]) -> list[str]:
+    return [f" {text} " for text in texts]
 
-def _sentence_kernel(bags: Bags, landmarks: Landmarks) -> np.ndarray:
-    """The kernel between sentences (rows) and the landmarks (columns)."""
-    by_word = np.concatenate([block.T.astype(np.float32, order="C") for block in landmarks.kernel(bags.vocabulary)], 1)
-    return np.array([np.bincount(bags.sentences, row[bags.words]).astype(np.float32) for row in by_word]).T
+
+def _passages(sentence: str) -> list[str]:
+    """Runs of words that overlap by half; none if one would be the whole sentence."""
+    words, step = sentence.split(" ") if sentence.count(" ") >= _PASSAGE_WORDS else [], _PASSAGE_WORDS // 2
+    return [" ".join(words[start : start + _PASSAGE_WORDS]) for start in range(0, len(words) - step, step)]
+
+
+def _fit(strings: list[str], kernel: np.ndarray, signs: np.ndarray, cost: float) -> SentenceSvm:
+    landmarks = Landmarks(strings)
+    nystrom = landmarks.nystrom_map()
+    weights, bias = fit_linear(kernel @ nystrom, signs, cost, squared_hinge)
+    return SentenceSvm(landmarks, nystrom @ weights, bias)
 
 
-def _bags(sentences: pa.Array) -> Bags:
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(sentences))
-    encoded = words.flatten().dictionary_encode()
-    pairs = np.sort(words.value_parent_indices().to_numpy().astype(np.int64) << 32 | encoded.indices.to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return Bags(encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), pairs >> 32, pairs & 0xFFFFFFFF)
+def _covering_stems(insults: Sequence[str], clean_uses: Counter) -> Iterator[str]:
+    """Again and again, the start of a word that covers the most insults that are left, for the fewest clean words."""
 
+    def by_stem(words: Counter) -> Counter:
+        counts = Counter()
+        for word, uses in zip(_edged(list(words)), words.values()):
+            counts.update({word[:end]: uses for end in range(min(_MIN_STEM_CHARS, len(word)), _MAX_STEM_CHARS + 1)})
+        return counts
 
-def _with_inserted_letters(sentences: Sequence[str], targets: set[str]) -> list[str]:
-    chance = random.Random(0)
+    left, in_clean = Counter(insults), by_stem(clean_uses)
+    while covered := by_stem(left):
+        gains = {stem: uses - _CLEAN_USE_COST * in_clean[stem] for stem, uses in covered.items()}
+        yield (best := max(gains, key=lambda stem: gains[stem] * (1 + _LENGTH_BONUS * len(stem))))
+        left = Counter({word: uses for word, uses in left.items() if not f" {word} ".startswith(best)})
 
-    def disguise(word: str) -> str:
-        if word not in targets or len(word) < LENGTH:
-            return word
-        place = chance.randrange(1, len(word))
-        return word[:place] + chance.choice(string.ascii_lowercase) + word[place:]
 
-    return [" ".join(map(disguise, sentence.split())) for sentence in sentences]
+def _disguised(word: str, chance: random.Random) -> str:
+    """The word with a few letters or spaces slipped in, or without one of its letters."""
+    count = chance.randint(0, _MAX_INSERTED)
+    for _ in range(count or 1) if len(word) > 2 else ():
+        at = chance.randrange(1, len(word))
+        slipped = chance.choice([" ", word[at], chance.choice(string.ascii_lowercase)])
+        word = word[:at] + (slipped + word[at] if count else "") + word[at + 1 :]
+    return word

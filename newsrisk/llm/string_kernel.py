@@ -1,94 +1,114 @@
-"""A gap-weighted subsequence kernel between words (Lodhi et al., 2002), evaluated against a set of landmark words.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between whole sentences and short landmark strings.
 
-A word's features are its subsequences of a few characters, its two edges included. One that skips characters counts
-less for each that it skips, so "idxiot" keeps most of the features of "idiot", though it shares few substrings.
+The kernel of order ``n`` adds up, over all subsequences of ``n`` characters that two texts share, a weight that decays
+with each character skipped on either side. Any number may be skipped, spaces like all others, so "id iot" and "idxiot"
+both keep part of what "idiot" has in common with a landmark.
+
+Sentences are compared by the sum of the kernels of all orders, and each order has a Nyström approximation of its own. A
+landmark serves the order of its length, which takes all of it, and the order below, which lets any one character go.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+import math
+from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 
-from newsrisk.llm.corpus import ranges
-
-LENGTH = 4
-MAX_SKIPPED = 2
-DECAY = 0.8
+DECAY = 0.5
 
-# A subsequence's hash, its word's number and its skips are packed into one number, so that one sort groups them.
-_WORD_BITS, _SKIP_BITS = 10, 2
-_WORDS_AT_ONCE = 2**_WORD_BITS
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The weight of a gap of each length, down to where it no longer changes a 32-bit sum with 1.
+_ZERO = np.float32(0)
+_GAP_WEIGHTS = np.append(DECAY ** np.arange(math.log(np.finfo(_ZERO).epsneg, DECAY) + 1, dtype=np.float32), _ZERO)
+_CHARS_AT_ONCE = 2**18
+_END = "\n"
 
 
 class Landmarks:
-    """Words that other words are compared with, and the Nyström map that turns those comparisons into coordinates."""
-
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        parts = [_features(block, number * _WORDS_AT_ONCE) for number, block in enumerate(_blocks(words))]
-        hashes, owners, values = map(np.concatenate, zip(*parts))
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._owners, self._values = hashes[order], owners[order], values[order]
-
-    def kernel(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel from 0 to 1 between ``words`` (rows) and the landmarks (columns), a block of rows at a time."""
-        width = len(self.words)
-        for block in _blocks(words):
-            owners, entries, values = _matches(block, self._hashes)
-            cells, products = owners * width + self._owners[entries], values * self._values[entries]
-            yield np.bincount(cells, products, len(block) * width).reshape(-1, width)
-
-    def weighted_kernel(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
-        """``kernel`` times one weight per landmark. Adding up the landmarks first spares the matrix."""
-        hashes, groups = np.unique(self._hashes, return_inverse=True)
-        combined = np.bincount(groups, self._values * weights[self._owners])
-        sums = [np.zeros(0)]
-        for block in _blocks(words):
-            owners, entries, values = _matches(block, hashes)
-            sums.append(np.bincount(owners, values * combined[entries], len(block)))
-        return np.concatenate(sums)
+    """Strings of two or more characters that sentences are compared with."""
+
+    def __init__(self, strings: Sequence[str]):
+        self.strings = list(strings)
+        self.orders = np.array([len(string) - fewer for string in strings for fewer in (0, 1)])
+
+    def kernel(self, sentences: Sequence[str]) -> np.ndarray:
+        """One row per sentence, which has no line feed, and two columns per landmark, for its two ``orders``."""
+        codes = np.frombuffer(_END.join(sentences).encode("utf-32-le"), np.uint32)
+        owners, values = np.cumsum(codes == ord(_END), dtype=np.int32), np.zeros((len(self.orders), len(sentences)))
+        for start in range(0, len(codes), _CHARS_AT_ONCE):
+            # A match counts in the part where it ends, which therefore starts early enough to hold all of it.
+            run_up, end = min(start, self.orders.max() * len(_GAP_WEIGHTS)), start + _CHARS_AT_ONCE
+            part = _part_kernel(codes[start - run_up : end], owners[start - run_up : end], run_up, self.strings)
+            values[:, owners[start] :][:, : part.shape[1]] += part
+        return values.T
 
     def nystrom_map(self) -> np.ndarray:
-        """The inverse square root of the landmarks' own kernel matrix."""
-        eigenvalues, eigenvectors = np.linalg.eigh(np.concatenate(list(self.kernel(self.words))))
+        """The inverse square root of the landmarks' own kernel matrix, in which different orders share nothing."""
+        own = np.repeat(self.kernel(self.strings), 2, axis=0) * (self.orders[:, None] == self.orders)
+        eigenvalues, eigenvectors = np.linalg.eigh(own)
         stable = eigenvalues > 1e-6
         return eigenvectors[:, stable] / np.sqrt(eigenvalues[stable])
 
 
-def _blocks(words: Sequence[str]) -> Iterator[Sequence[str]]:
-    return (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
-
-
-def _matches(words: Sequence[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each feature of a word that is among the ``wanted`` hashes: the word, the place there and the value."""
-    hashes, owners, values = _features(words, 0)
-    first = np.searchsorted(hashes, wanted)
-    shared = np.searchsorted(hashes, wanted, "right") - first
-    found = ranges(first, shared)
-    return owners[found], np.repeat(np.arange(len(wanted)), shared), values[found]
-
-
-def _features(words: Sequence[str], first_number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' unit feature vectors, as the hash, word number and value of each entry, in order of hash."""
-    edged = [f"<{word}>".ljust(LENGTH, ">") for word in words]
-    codes = np.frombuffer("".join(edged).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    numbers = np.repeat(np.arange(len(words), dtype=np.uint64), [len(word) for word in edged]) << _SKIP_BITS
-    low_bits = _WORD_BITS + _SKIP_BITS
-
-    packed = []
-    for steps in combinations(range(1, LENGTH + MAX_SKIPPED), LENGTH - 1):
-        starts = max(len(codes) - steps[-1], 0)
-        hashes = codes[:starts] * _MULTIPLIER
-        for step in steps:
-            hashes += codes[step : step + starts]
-            hashes *= _MULTIPLIER
-        entries = hashes >> low_bits << low_bits | numbers[:starts] | (steps[-1] + 1 - LENGTH)
-        packed.append(entries[numbers[:starts] == numbers[steps[-1] :]])
-    entries = np.sort(np.concatenate(packed))
-
-    keys = entries >> _SKIP_BITS
-    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    values = np.add.reduceat((DECAY ** np.arange(MAX_SKIPPED + 1))[(entries % 2**_SKIP_BITS).view(np.int64)], firsts)
-    owners = (keys[firsts] % _WORDS_AT_ONCE).view(np.int64)
-    return keys[firsts] >> _WORD_BITS, owners + first_number, values / np.sqrt(np.bincount(owners, values**2))[owners]
+def _part_kernel(codes: np.ndarray, owners: np.ndarray, run_up: int, landmarks: list[str]) -> np.ndarray:
+    """The recursion over each landmark's prefixes, whose weights are kept only where their last character occurs."""
+    numbers = owners - owners[run_up]
+    # Sentences are set so far apart that nothing reaches from one into the next.
+    offsets = np.arange(len(codes)) + numbers * len(_GAP_WEIGHTS)
+    places = {character: np.flatnonzero(codes == ord(character)) for character in set("".join(landmarks))}
+    at = {character: offsets[found] for character, found in places.items()}
+
+    @cache
+    def decays(character: str, back: int) -> np.ndarray | None:
+        factors = _GAP_WEIGHTS.take(at[character][back:] - at[character][:-back], mode="clip")
+        return factors if factors.any() else None
+
+    def so_far(weights: np.ndarray, character: str) -> np.ndarray:
+        """At each occurrence, its weight plus the decayed ones of all before it, by doubling; and a 0 at the end."""
+        sums, back = np.append(weights, _ZERO), 1
+        while (factors := decays(character, back)) is not None:
+            sums[back:-1] += factors * sums[: -1 - back]
+            back *= 2
+        return sums
+
+    @cache
+    def latest(character: str) -> np.ndarray:
+        runs = np.diff(places[character], prepend=-1, append=len(codes) - 1)
+        return np.repeat(np.arange(-1, len(runs) - 1, dtype=np.int32), runs)
+
+    @cache
+    def bridge(before: str, character: str) -> tuple[np.ndarray, np.ndarray]:
+        nearest = latest(before).take(places[character]).astype(np.intp)
+        return nearest, _GAP_WEIGHTS.take(at[character] - np.append(at[before] + 1, 0).take(nearest), mode="clip")
+
+    def extended(sums: np.ndarray, before: str, character: str) -> np.ndarray:
+        nearest, factors = bridge(before, character)
+        return sums.take(nearest) * factors
+
+    def per_sentence(weights: np.ndarray, character: str) -> np.ndarray:
+        ends = np.flatnonzero(weights > 0)
+        ends = ends[places[character][ends] >= run_up]
+        return np.bincount(numbers[places[character][ends]], weights[ends], numbers[-1] + 1)
+
+    @cache
+    def exact(prefix: str) -> np.ndarray:
+        return extended(exact_so_far(prefix[:-1]), *prefix[-2:]) if prefix[1:] else np.ones(len(at[prefix]), np.float32)
+
+    @cache
+    def exact_so_far(prefix: str) -> np.ndarray:
+        return so_far(exact(prefix), prefix[-1])
+
+    def lacking(prefix: str) -> np.ndarray:
+        """Without one of the characters before the last. Only leaving out the first opens no gap in the landmark."""
+        if len(prefix) == 2:
+            return exact(prefix[-1])
+        earlier = extended(so_far(lacking(prefix[:-1]), prefix[-2]), *prefix[-2:])
+        return earlier + DECAY * extended(exact_so_far(prefix[:-2]), prefix[-3], prefix[-1])
+
+    rows = []
+    for landmark in landmarks:
+        shorter = per_sentence(lacking(landmark), landmark[-1]) + per_sentence(exact(landmark[:-1]), landmark[-2])
+        rows += [per_sentence(exact(landmark), landmark[-1]), shorter]
+    # These refer to one another, so their arrays would otherwise wait for the garbage collector.
+    for table in (decays, latest, bridge, exact, exact_so_far):
+        table.cache_clear()
+    return np.array(rows)

@@ -2,7 +2,8 @@
 
 Labels come per document, but most sentences of a toxic document are harmless. So the training sentences are all
 kinds from clean documents, and from toxic ones those with a word stem that is far commoner there. A document's score
-then rises with its worst sentences and with how many and how large a share of them lean to toxic.
+rises with the margins of its worst sentences and depends on nothing else, so more text never lowers it. One sentence
+suffices if it is worse than any that nearly all clean documents have.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrisk.llm.corpus import broadcast_model, digest, extended, slices, whole_text, words_of
-from newsrisk.llm.sentence_svm import SentenceSvm, fit_linear, fit_svm, logistic
+from newsrisk.llm.sentence_svm import SentenceSvm, fit_rising, fit_svm, logistic
 from newsrisk.operators.groups import lookup
 from newsrisk.sources.folders import materialize
 
@@ -24,8 +25,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # sample too small for that, and this share of the highest in its document.
 MIN_LIFT, MIN_SHARE_OF_BEST_LIFT = 2.0, 0.3
 
-# Up to 200 characters and the rest of the word, within 256. A longer sentence is read as several.
-_SENTENCE = r"[^ \n][^\n]{0,199}+[^ \n]{0,56}+"
+# Whatever is no letter or space, and a letter beyond the second in a row.
+_IGNORED = r"[^a-z \n\p{L}\p{M}]+|(.)(?=\1\1)"
 _SPACED_LETTERS = r"[^a-z\p{L}\n](?=\W?\p{L}(?!\p{L}))(?<=(?<!\p{L})\p{L}.)[^\p{L}]?"
 # However often one document uses a stem, it counts this many times at most.
 _MAX_USES = 4
@@ -37,17 +38,20 @@ class Training:
 
     documents_per_label: int = 2_000
     sentences_per_label: int = 20_000
-    landmarks: int = 320
-    cost: float = 1.0
+    landmarks: int = 32
+    cost: float = 4.0
+    # The share of clean documents that their worst sentence alone may get flagged.
+    false_alarms: float = 0.002
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The SVM for sentences, and the weights that turn a document's evidence into log odds."""
+    """The SVM for sentences, the weights that turn evidence into log odds, and the evidence that is enough alone."""
 
     svm: SentenceSvm
     weights: tuple[float, ...]
     bias: float
+    sufficient: float
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel | None:
@@ -80,7 +84,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         training.landmarks,
         training.cost,
     )
-    return _calibrated(svm, sample, known.agg(F.avg(F.col("toxic").cast("int"))).first()[0])
+    return _calibrated(svm, sample, known.agg(F.avg(F.col("toxic").cast("int"))).first()[0], training.false_alarms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -92,7 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("worst_sentence"))
-    log_odds = sum((F.col("evidence")[at] * weight for at, weight in enumerate(model.weights)), F.lit(model.bias))
+    together = sum((F.col("evidence")[at] * weight for at, weight in enumerate(model.weights)), F.lit(model.bias))
+    log_odds = F.greatest(together, F.col("evidence")[0] - model.sufficient)
     score = F.when(F.col("worst_sentence").isNull(), 0.0).otherwise((1 + F.tanh(log_odds / 2)) / 2)
     return _evidence(docs, "doc_id", model.svm).select("doc_id", score.alias("score"), "worst_sentence")
 
@@ -101,7 +106,7 @@ def sentences_of(text: Column) -> Column:
     """A text's sentences as lower-case letters and spaces. "I.d.i.o.t", "id*iot" and "i d i o t" all read "idiot"."""
     joined = F.regexp_replace(F.lower(text), _SPACED_LETTERS, "")
     lines = F.regexp_replace(joined, r"[.!?]\s|[\x09-\x0D]", "\n")
-    return F.regexp_extract_all(F.regexp_replace(lines, r"[^a-z \n\p{L}\p{M}]+", ""), F.lit(_SENTENCE), 0)
+    return F.regexp_extract_all(F.regexp_replace(lines, _IGNORED, ""), F.lit(r"[^ \n][^\n]*+"), 0)
 
 
 def label_sentences(sample: DataFrame) -> DataFrame:
@@ -146,31 +151,35 @@ def _draw(rows: DataFrame, key: Column, per_label: int) -> DataFrame:
     return toxic.union(clean)
 
 
-def _calibrated(svm: SentenceSvm, sample: DataFrame, toxic_share: float) -> ToxicityModel:
+def _calibrated(svm: SentenceSvm, sample: DataFrame, toxic_share: float, false_alarms: float) -> ToxicityModel:
     """Weigh the evidence on the sampled documents, giving each label the share that it has among all labels."""
     rows = sorted((row["toxic"], row["evidence"]) for row in _evidence(sample, "toxic", svm).collect())
     toxic, evidence = map(np.array, zip(*rows))
     costs = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
-    weights, bias = fit_linear(evidence, np.where(toxic, 1.0, -1.0), costs, logistic)
-    return ToxicityModel(svm, tuple(weights.tolist()), bias)
+    weights, bias = fit_rising(evidence, np.where(toxic, 1.0, -1.0), costs, logistic)
+    sufficient = max(np.quantile(evidence[~toxic, 0], 1 - false_alarms), _strength(np.float64(0)))
+    return ToxicityModel(svm, tuple(weights.tolist()), bias, float(sufficient))
+
+
+def _strength(margins: np.ndarray) -> np.ndarray:
+    """0 for a clean sentence. A disguise divides a margin, so the scale is logarithmic."""
+    return 4 * np.log(2 + np.maximum(margins, -1))
 
 
 def _evidence(docs: DataFrame, key: str, svm: SentenceSvm) -> DataFrame:
-    """Per document: the margins of its worst sentences, and how much all lean to toxic, in sum and on average."""
+    """Per document: the strengths of its worst sentences, and the worst itself."""
     model = broadcast_model(docs, svm)
     schema = extended(docs.select(key), "evidence array<double>, worst_sentence string")
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 * 2**20, lambda batch: batch["bytes"]):
+        for batch in slices(batches, 2**20, lambda batch: batch["bytes"]):
             sentences, owners = batch["sentences"].flatten(), batch["sentences"].value_parent_indices().to_numpy()
-            margins = model.value.margins(sentences)
+            margins = model.value.margins(sentences.to_pylist()).round(4)
             worst_first = np.append(np.lexsort((-margins, owners)), len(margins))
             counts = np.bincount(owners, minlength=len(batch))
             places = np.arange(WORST_SENTENCES)
             worst = worst_first[np.where(places < counts[:, None], (np.cumsum(counts) - counts)[:, None] + places, -1)]
-            clipped = np.clip(np.append(margins, -1), -1, 1)
-            leaning = np.bincount(owners, np.maximum(clipped[:-1] + 0.5, 0), len(batch))
-            evidence = np.column_stack([clipped[worst], np.log1p(leaning), 4 * np.sqrt(leaning / (counts + 5))])
+            evidence = _strength(np.append(margins, -1)[worst])
             worst_sentences = sentences.take(pa.array(worst[:, 0], mask=counts == 0))
             yield pa.record_batch([batch[key], pa.array(evidence.tolist()), worst_sentences], names=schema.names)
 

@@ -1,6 +1,9 @@
 """The string kernel and the toxicity model. The insulting texts are made up for these tests."""
 
+import math
+import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -9,6 +12,7 @@ import numpy as np
 import pytest
 
 from newsrisk.llm import string_kernel
+from newsrisk.llm.corpus import in_fold
 from newsrisk.llm.queries import toxicity_scores
 from newsrisk.llm.sentence_svm import fit_linear, squared_hinge
 from newsrisk.llm.toxicity import Training, score_toxicity, train_toxicity
@@ -16,7 +20,7 @@ from tests.helpers import frame, table, tuples
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 
 INSULTS = ("idiot", "moron", "worthless", "pathetic")
-WORDS = ["idiot", "idxiot", "idot", "toidi", "a", "ab", "aaaaaaa", "éléphant", "wickham"]
+WORDS = ["idiot", "idxiot", "idot", "toidi", "o i", "ab", "aaaaaaa", "éléphant", "wickham"]
 LABELS = "doc_id long, toxic int"
 
 
@@ -35,31 +39,55 @@ def model(spark):
     return train_toxicity(documents(spark, rows), frame(spark, LABELS, labels), Training(documents_per_label=150))
 
 
-def plain_kernel(left: str, right: str) -> float:
-    def features(word: str) -> Counter:
-        edged, found = f"<{word}>".ljust(string_kernel.LENGTH, ">"), Counter()
-        for places in combinations(range(len(edged)), string_kernel.LENGTH):
-            if (skipped := places[-1] - places[0] + 1 - len(places)) <= string_kernel.MAX_SKIPPED:
-                found["".join(edged[place] for place in places)] += string_kernel.DECAY**skipped
-        return found
+@pytest.fixture(scope="module")
+def sample(spark) -> tuple:
+    """The model of the large sample tables, and their held-out clean and toxic texts."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = tuples(docs.join(labels, "doc_id").where(in_fold(5, 0)), "toxic", "text")
+    clean, toxic = ([text for label, text in held_out if label == wanted] for wanted in (0, 1))
+    return train_toxicity(docs, labels.where(~in_fold(5, 0))), clean, toxic
+
 
-    def product(one: Counter, other: Counter) -> float:
-        return sum(value * other[key] for key, value in one.items())
+def scores_of(spark, model, texts: list[str]) -> np.ndarray:
+    return np.array(tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score"))[:, 1]
+
+
+def plain_kernel(sentence: str, landmarks: list[str]) -> list[float]:
+    def features(text: str, order: int) -> Counter:
+        found = Counter()
+        for places in combinations(range(len(text)), order):
+            found["".join(text[at] for at in places)] += string_kernel.DECAY ** (places[-1] - places[0] + 1 - order)
+        return found
 
-    one, other = features(left), features(right)
-    return product(one, other) / (product(one, one) * product(other, other)) ** 0.5
+    own = {order: features(sentence, order) for order in range(1, max(map(len, landmarks)) + 1)}
+    pairs = ((own[order], features(other, order)) for other in landmarks for order in (len(other), len(other) - 1))
+    return [sum(value * left[key] for key, value in right.items()) for left, right in pairs]
 
 
-def test_the_kernel_equals_a_count_of_all_subsequences():
-    kernel = np.concatenate(list(string_kernel.Landmarks(WORDS).kernel(WORDS * 300)))
-    assert kernel == pytest.approx(np.array([[plain_kernel(row, column) for column in WORDS] for row in WORDS] * 300))
+def test_the_kernel_equals_a_count_of_all_subsequences(monkeypatch):
+    sentences = [*WORDS, "", "a", "id iot, idot", "i..........diot"]
+    monkeypatch.setattr(string_kernel, "_CHARS_AT_ONCE", 333)
+    kernel = string_kernel.Landmarks(WORDS).kernel(sentences * 50)
+    assert kernel == pytest.approx(np.array([plain_kernel(sentence, WORDS) for sentence in sentences] * 50))
 
 
 def test_the_nystrom_map_reproduces_the_kernel_on_its_landmarks():
     landmarks = string_kernel.Landmarks(WORDS)
-    (kernel,) = landmarks.kernel(WORDS)
+    kernel = np.repeat([plain_kernel(word, WORDS) for word in WORDS], 2, axis=0)
+    kernel *= landmarks.orders[:, None] == landmarks.orders
     coordinates = kernel @ landmarks.nystrom_map()
-    assert coordinates @ coordinates.T == pytest.approx(kernel, abs=1e-9)
+    assert coordinates @ coordinates.T == pytest.approx(kernel, abs=1e-6)
+
+
+def test_a_score_follows_from_the_plain_margins_and_ties_go_to_the_first_sentence(spark, model):
+    svm, sentences = model.svm, ["so idiot", "mo ron", "the ford", "a ham"]
+    margins = [svm.bias + svm.weights @ plain_kernel(f" {text} ", svm.landmarks.strings) for text in sentences]
+    evidence = [4 * math.log(2 + max(margin, -1)) for margin in sorted(margins, reverse=True)[:3]]
+    log_odds = max(model.bias + np.dot(model.weights, evidence), evidence[0] - model.sufficient)
+    assert scores_of(spark, model, [". ".join(sentences)]) == pytest.approx([1 / (1 + math.exp(-log_odds))], abs=1e-4)
+    assert min(model.weights) >= 0
+    assert tuples(score_toxicity(documents(spark, [(0, "Ωω. Δδ. Ψψ")]), model), "worst_sentence") == [("ωω",)]
 
 
 def test_the_fit_reaches_the_minimum():
@@ -79,6 +107,8 @@ def test_disguised_insults_are_caught_and_clean_texts_left(spark, model):
         ("idxiot", "morqon"),
         ("worthhless", "patheetic"),
         ("wrthless", "pathtic"),
+        ("id iot", "worth less"),
+        ("idiiiiiiiiot", "morrrron"),
     ]
     texts = [*(insulting(500 + n, *pair) for n, pair in enumerate(disguises)), *map(prose, range(600, 620))]
     scores = tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
@@ -116,3 +146,21 @@ def test_held_out_accuracy(spark, data_dir):
     outcomes = Counter((labels.get(doc_id), predicted) for doc_id, held_out, predicted in rows if held_out)
     assert outcomes[1, 1] >= 2 * outcomes[1, 0]
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
+
+
+def test_one_abusive_sentence_suffices_and_clean_text_dilutes_nothing(spark, sample):
+    model, clean, toxic = sample
+    assert (scores_of(spark, model, clean) >= 0.5).mean() <= 0.01
+    abuse = "You worthless pathetic idiot, you stupid disgusting moron."
+    assert (scores_of(spark, model, [f"{text} {abuse}" for text in clean if len(text) >= 3_000]) >= 0.5).all()
+    assert scores_of(spark, model, [f"{'and so on ' * 30_000}you idiot"]) >= 0.5
+    diluted = ["\n".join([text, *clean[:10]]) for text in toxic]
+    assert (scores_of(spark, model, diluted) >= scores_of(spark, model, toxic)).all()
+
+
+@pytest.mark.parametrize("disguise", [r"\1 \2", r"\1xq\2", r"\1\3\3\3\2"])
+def test_split_and_stretched_insults_are_caught_nearly_as_often_as_plain_ones(spark, sample, disguise):
+    model, _, toxic = sample
+    insult = rf"(?i)\b(?={'|'.join(INSULTS)}|stupid|disgusting|loser|clown|trash|scum)(\w\w)((\w)\w+)"
+    disguised = scores_of(spark, model, [re.sub(insult, disguise, text) for text in toxic])
+    assert (disguised >= 0.5).sum() >= 0.9 * (scores_of(spark, model, toxic) >= 0.5).sum() >= 0.8 * len(toxic)
