@@ -3,10 +3,13 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
-from itertools import batched
+from itertools import takewhile
 from typing import NamedTuple
 
+import numpy as np
+
 TEXT = "#text"
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that are parts of a text, and elements that divide a page. All others are inline.
@@ -34,8 +37,8 @@ _ENDS |= {"tr": {"td", "th", "tr"}, **dict.fromkeys(["p", *HEADINGS], HEADINGS)}
 _MENU_LINK_SHARE, _ARTICLE_CHARS = 0.8, 250
 # Deeper elements still part their texts, but are no nodes of their own.
 _MAX_DEPTH = 100
-# Longer lists of children are matched stretch by stretch, which keeps the time linear in their length.
-_STRETCH = 64
+# No more of a matching's table is held at once. A larger one is halved, and its later half computed again.
+_MAX_CELLS = 2**22
 _OVERLONG_REFERENCE = re.compile(r"(?<=&#)(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -192,26 +195,41 @@ class TreeMatcher:
         if left.tag != right.tag:
             return 0, {}
         if (shapes := (left.shape, right.shape)) not in self._known:
-            score, pairs = 1 + (left.name == right.name), {}
-            stretches = (batched((run[0] for run in node.runs), _STRETCH) for node in (left, right))
-            for number, (own, other) in enumerate(zip(*stretches)):
-                gain, found = self._match_children(own, other)
-                score += gain
-                pairs.update((number * _STRETCH + i, number * _STRETCH + j) for i, j in found)
-            self._known[shapes] = score, pairs
+            gain, pairs = self._match_children(*([run[0] for run in node.runs] for node in (left, right)))
+            self._known[shapes] = 1 + (left.name == right.name) + gain, pairs
         return self._known[shapes]
 
-    def _match_children(self, left: tuple[Node, ...], right: tuple[Node, ...]) -> tuple[int, list[tuple[int, int]]]:
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i in reversed(range(len(left))):
-            for j in reversed(range(len(right))):
-                paired = self.match(left[i], right[j])[0] + best[i + 1][j + 1]
-                best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-        pairs, i, j = [], 0, 0
-        while best[i][j]:
-            if (gain := self.match(left[i], right[j])[0]) and best[i][j] == gain + best[i + 1][j + 1]:
-                pairs.append((i, j))
-                i, j = i + 1, j + 1
-            else:
-                i, j = (i + 1, j) if best[i][j] == best[i + 1][j] else (i, j + 1)
-        return best[0][0], pairs
+    def _match_children(self, left: list[Node], right: list[Node]) -> tuple[int, dict[int, int]]:
+        """Children of one shape can do no better than each other, so those at the start need no table."""
+        j = same = sum(1 for _ in takewhile(lambda pair: pair[0].shape == pair[1].shape, zip(left, right)))
+        score, pairs = sum(child.weight for child in left[:same]), {place: place for place in range(same)}
+        rows = self._rows(left[same:], right[same:], np.zeros(len(right) - same + 1, np.int32)) if right[same:] else ()
+        for i, (gains, best, below) in enumerate(rows, same):
+            while total := best[j - same]:
+                if gains[j - same] and total == gains[j - same] + below[j - same + 1]:
+                    score, pairs[i], j = score + int(gains[j - same]), j, j + 1
+                    break
+                if total == below[j - same]:
+                    break
+                j += 1
+        return score, pairs
+
+    def _rows(self, left: list[Node], right: list[Node], below: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per child on the left: its score with each on the right, the best totals from there on, and the next row."""
+        _, firsts, kinds = np.unique([child.shape for child in right], return_index=True, return_inverse=True)
+
+        def row(later: np.ndarray, child: Node) -> tuple[np.ndarray, ...]:
+            gains = np.array([self.match(child, right[first])[0] for first in firsts], np.int32)[kinds]
+            best = later.copy()
+            best[:-1] = np.maximum.accumulate(np.maximum(gains + later[1:], later[:-1])[::-1])[::-1]
+            return gains, best, later
+
+        if len(left) > max(1, _MAX_CELLS // len(below)):
+            earlier, rest = left[: len(left) // 2], left[len(left) // 2 :]
+            yield from self._rows(earlier, right, reduce(lambda later, child: row(later, child)[1], rest[::-1], below))
+            yield from self._rows(rest, right, below)
+            return
+        rows = []
+        for child in reversed(left):
+            rows.append(row(rows[-1][1] if rows else below, child))
+        yield from reversed(rows)

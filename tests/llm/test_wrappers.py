@@ -56,6 +56,14 @@ def test_the_matching_is_the_best_of_all(left, right):
     assert matcher.match(left, left)[0] == left.weight
 
 
+@pytest.mark.parametrize("max_cells", [50, 2**22])
+def test_long_lists_of_children_match_however_far_they_are_shifted(monkeypatch, max_cells):
+    monkeypatch.setattr("newsrisk.llm.page_trees._MAX_CELLS", max_cells)
+    shared = "<h2>x</h2><p>y</p>" * 150
+    short, long = parse_page(shared), parse_page("<h3>x</h3><pre>y</pre>" * 100 + shared)
+    assert TreeMatcher().match(short, long) == (short.weight, {n: 200 + n for n in range(300)})
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*MARKUP, *"<>&\"'/", "<!--", "<![", "<a>", "<nav>", "<td>"])).map("".join)))
 def test_any_markup_gives_trimmed_lines(pages):
