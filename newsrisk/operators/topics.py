@@ -3,7 +3,6 @@
 Words, their weights and the cluster centres are all tables, so neither the vocabulary nor the corpus has a limit.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +21,18 @@ THEMES = 8
 WORDS_PER_THEME = 10
 SAME_THEME_COSINE = 0.4
 
-# A word sets Others apart if it is three times as common there, by a margin that chance doesn't explain.
-MIN_WEIGHT = math.log(3)
-MIN_CERTAINTY = 2.5
+# A word sets Others apart if it is three times as common there, by a margin that chance would give any word of the
+# corpus only this often.
+MIN_RATIO, CHANCE = 3, 0.05
 _WORD = r"\A\p{L}{3,}\z"
-# What a word is worth that never stands among the corpus's everyday words, as those of another language don't.
-FOREIGN_WORTH = 0.1
+# A word has its full worth if the corpus's everyday words make up this share of its sentences. The worth falls with
+# the square of a smaller share, as in another language, but not below the second figure.
+NATIVE_SHARE, FOREIGN_WORTH = 0.2, 0.1
 # An article has a theme if its words are worth this much together, as the length of a vector.
 MIN_WORTH = 0.5
 
+# So many uses in lower case are assumed for every word, which leaves even a name some worth.
+_LOWER_CASE_PRIOR = 0.5
 # Clustering stops once a pass adds less than this share to the articles' likeness to their centres.
 _MIN_GAIN = 0.005
 
@@ -46,7 +48,7 @@ def word_worth(bodies: DataFrame) -> DataFrame:
     """Per ``term`` of any ``body``, its ``worth`` for telling a kind of event, above 0 and up to 1.
 
     A word is worth less the more often the corpus capitalises it in mid-sentence, as it does names, and if its
-    sentences have under half the usual share of everyday words, which are those that most articles have.
+    sentences have few everyday words, which are those that most articles have.
     """
     holders = bodies.select(F.explode(word_features("body")).alias("term")).groupBy("term").count()
     # There are at most twice as many of these as an average article has different words.
@@ -62,11 +64,23 @@ def word_worth(bodies: DataFrame) -> DataFrame:
     worded = split.select(F.regexp_extract_all("sentence", F.lit(f"[{WORD}]+"), 0).alias("words"))
     company = F.try_divide(F.size(F.filter(words, lambda word: F.lower(word).isin(everyday))), F.size(words))
     uses = worded.withColumn("company", company).select("company", F.inline(F.transform(words, use)))
-    nativeness = F.least(F.try_divide(2 * F.avg("company"), F.lit(worded.agg(F.avg(company)).first()[0])), F.lit(1.0))
-    plainness = 1 - F.count_if("is_name") / (F.count("is_name") + 1)
+    nativeness = F.least(F.avg("company") / NATIVE_SHARE, F.lit(1.0)) ** 2 if everyday else F.lit(1.0)
+    plainness = 1 - F.count_if("is_name") / (F.count("is_name") + _LOWER_CASE_PRIOR)
     return uses.groupBy("term").agg(F.round(plainness * F.greatest(nativeness, F.lit(FOREIGN_WORTH)), 9).alias("worth"))
 
 
+def _telling_words(articles: DataFrame) -> DataFrame:
+    """The terms that surely set Others apart, by the Chernoff bound on their share among Others."""
+    uses = articles.select("label", F.explode("features").alias("term")).where(F.col("term").rlike(_WORD))
+    is_other = F.col("label").cast("int")
+    counts = uses.groupBy("term").agg(F.count("*").alias("holders"), F.avg(is_other).alias("share"))
+    share, usual = F.col("share"), F.lit(articles.agg(F.avg(is_other)).first()[0])
+    surprises = (own * F.log(F.try_divide(own, other)) for own, other in ((share, usual), (1 - share, 1 - usual)))
+    surprise = F.col("holders") * sum(F.coalesce(part, F.lit(0.0)) for part in surprises)
+    is_sure = surprise >= F.log(counts.agg(F.count("*")).scalar() / CHANCE)
+    return counts.where(is_sure & (share * (1 - usual) >= MIN_RATIO * usual * (1 - share)))
+
+
 def _vectors(articles: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     """One row per article among Others and telling ``term``, whose ``value`` make a vector of length 1."""
     words = articles.where("label").select(key, F.explode("features").alias("term"))
@@ -146,9 +160,7 @@ def discover_themes(classified: DataFrame, key: str, themes: int = THEMES) -> Th
     """
     label, features = (F.col("category") == OTHERS).alias("label"), word_features("body").alias("features")
     articles = materialize(classified.select(key, label, "body", features), "article-words")
-    is_sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("certainty") >= MIN_CERTAINTY)
-    telling = term_weights(articles, [True, False]).where(F.col("label") & is_sure & F.col("term").rlike(_WORD))
-    vocabulary = materialize(word_worth(articles).join(telling, "term", "left_semi"), "telling-words")
+    vocabulary = materialize(word_worth(articles).join(_telling_words(articles), "term", "left_semi"), "telling-words")
     clustered = _cluster(materialize(_vectors(articles, vocabulary, key), "article-vectors"), key, themes)
     others = articles.where("label").select(key, "features").join(clustered, key, "left").fillna(NO_THEME, ["label"])
     members = materialize(others, "themes")
