@@ -4,7 +4,8 @@ An alignment starts at position 0 of both. Each step pairs the next two position
 equal, or skips one of them at a cost. Its *shift* is the truth position minus the link position.
 
 The band is exact. No alignment earns more than the labels allow, so one that is as good as the best known has a bounded
-number of skips, and the band is widened until it holds that many (after Ukkonen, 1985).
+number of skips, and the band is widened until it holds that many (after Ukkonen, 1985). The widest pass mostly
+just proves that all best alignments lie in a narrow band, and the steps are then traced in that one.
 """
 
 from collections.abc import Iterator
@@ -41,29 +42,34 @@ def best_skips(links: Labels, truth: Labels, cost: int, max_cells: int = _MAX_CE
     """
     _, own, other = np.intersect1d(links.positions, truth.positions, assume_unique=True, return_indices=True)
     total = unshifted = int(np.sum(links.codes[own] == truth.codes[other]))
-    most, width = int(sum(map(min, np.bincount(links.codes), np.bincount(truth.codes)))), 0
+    most, width, enough = int(sum(map(min, np.bincount(links.codes), np.bincount(truth.codes)))), 0, 0
     while (needed := (most - total) // cost) > width:
         width = min(needed, max(_FIRST_WIDTH, _GROWTH * width))
-        total = _Band(links, truth, width, cost).total()
-    skips = list(_Band(links, truth, width, cost).skips(max_cells)) if total > unshifted else []
+        total, strays = _Band(links, truth, cost, width, enough).total()
+        enough = width if strays else enough
+    skips = list(_Band(links, truth, cost, enough, enough).skips(max_cells)) if total > unshifted else []
     return skips, total - unshifted
 
 
 class _Band:
-    """One row per labelled link and one column per shift. A cell is the best total from there to the end."""
+    """One row per labelled link and one column per shift of up to ``width``.
 
-    def __init__(self, links: Labels, truth: Labels, width: int, cost: int):
+    A cell is twice the best total from there to the end, plus 1 if a way to reach that shifts by more than ``inner``.
+    """
+
+    def __init__(self, links: Labels, truth: Labels, cost: int, width: int, inner: int):
         self._positions, self._codes = links.positions.tolist(), links.codes.tolist()
         self._gaps = [own - before - 1 for before, own in zip([-1, *self._positions], self._positions)] + [0]
         self._places = {code: truth.positions[truth.codes == code] for code in set(self._codes)}
-        self._width, self._cost = width, cost
-        self._ramp = cost * np.arange(2 * width + 1, dtype=np.int32)
+        self._width, self._cost = width, 2 * cost
+        self._ramp = self._cost * np.arange(2 * width + 1, dtype=np.int32)
+        self._strays = (abs(np.arange(-width, width + 1)) > inner).astype(np.int32)
         self._past_the_end = np.zeros_like(self._ramp)
 
-    def total(self) -> int:
-        """The total of the best alignment within the band."""
+    def total(self) -> tuple[int, int]:
+        """The total of the best alignments within the band, and whether any of them strays from its inner part."""
         first_row = self._back_to(0, len(self._positions), self._past_the_end)
-        return int(self._before_gap(0, first_row)[self._width])
+        return divmod(int(self._before_gap(0, first_row)[self._width]), 2)
 
     def skips(self, max_cells: int) -> Iterator[Skip]:
         """Follow the best alignment from the start."""
@@ -102,11 +108,12 @@ class _Band:
         reach = position - self._width - 1, min(position + self._width, _LAST_POSITION)
         after = self._before_gap(link + 1, later)
         paired = after.copy()
-        paired[places[slice(*places.searchsorted(reach, "right"))] - position + self._width] += 1
+        paired[places[slice(*places.searchsorted(reach, "right"))] - position + self._width] += 2
         best = paired.copy()
         np.maximum(paired[1:], after[:-1] - self._cost, out=best[1:])
         # Any number of truth positions can be skipped first, which a running maximum covers at once.
-        return np.maximum.accumulate((best - self._ramp)[::-1])[::-1] + self._ramp, paired
+        best = np.maximum.accumulate(((best | self._strays) - self._ramp)[::-1])[::-1] + self._ramp
+        return best | self._strays, paired
 
     def _before_gap(self, link: int, row: np.ndarray) -> np.ndarray:
         """The best totals from where the unlabelled positions before a link begin. Each of those may be skipped."""

@@ -39,7 +39,7 @@ def calibrate(labelled: DataFrame, level: Fraction = LEVEL) -> DataFrame:
     miss = 1 - Fraction(str(level))
     if not 0 <= miss < 1:
         raise ValueError(f"The level must be above 0 and at most 1, not {level}.")
-    own = labelled.dropna(subset="label").select(F.col("label").alias("category"), _of_label("shares").alias("share"))
+    own = labelled.select(F.col("label").alias("category"), _of_label("shares").alias("share")).dropna()
     # Most articles share one of a few values, so those are counted before anything is sorted.
     counts = own.groupBy("category", "share").count()
     ranked = over_earlier_rows(
@@ -82,4 +82,5 @@ def set_coverage(predicted: DataFrame) -> DataFrame:
 
 
 def _of_label(per_category: Column | str) -> Column:
-    return F.try_element_at(per_category, label_rank(F.col("label"), CATEGORIES).cast("int"))
+    """The element for the row's ``label``; null unless that is one of the six categories."""
+    return F.get(per_category, (label_rank(F.col("label"), CATEGORIES) - 1).cast("int"))

@@ -6,7 +6,7 @@
 3. Proposals are tried on the site's readable pages, and dropped if they would change those.
 4. Each page votes for the best supported proposal that fits it, so a site with several layouts gets several rules.
 
-All statistics are groupings over all of a site's pages. No task sees a site whole, and no HTML is shuffled.
+All statistics are groupings over all of a site's pages. So no task sees a site whole, however large it is.
 """
 
 from collections.abc import Iterable

@@ -50,8 +50,9 @@ def scan_sheets(spark: SparkSession, path: str, kind: str | None = None, where:
     Each batch's newest upload per kind gives a row with ``row_idx`` and ``value`` per cell. Every other file, be it
     older, damaged, empty or in a clash of names, gives one row with its ``state`` and no ``row_idx``.
 
-    ``where`` is pushed down, so only the files that it can hold for are opened. Their rows are stored, because Spark
-    4.1 would otherwise carry the filters of one use of the DataFrame over to the next.
+    ``where`` is pushed down, which this turns on for the session, so only the files that it can hold for are opened.
+    Their rows are stored, because Spark 4.1 would otherwise carry the filters of one use of the DataFrame over to the
+    next.
     """
     folder = Folder(spark, path)
     if not folder.has("."):

@@ -29,6 +29,7 @@ def test_held_out_rows_are_covered_at_the_level_in_every_category(spark, level):
 
 def test_the_threshold_is_the_exact_order_statistic(spark, no_broadcast):
     shares = {"Transport": [0.5] * 8, "Trade": [0.3] + [0.5] * 8, "Labour": [0.1, 0.2, 0.2] + [0.9] * 35, None: [0.1]}
+    shares["off the list"] = [0.1] * 20
     rows = frame(spark, ROWS, [(name, [share] * 6) for name, values in shares.items() for share in values])
     found = {name: rest for name, *rest in tuples(calibrate(rows))}
     assert found == dict.fromkeys(CATEGORIES, [0, 0]) | {"Transport": [8, 0], "Trade": [9, 0.3], "Labour": [38, 0.2]}

@@ -43,15 +43,17 @@ def test_ties_fall_as_in_the_full_table(links, truth, cost):
     assert best_skips(labels(links), labels(truth), cost) == full_alignment(links, truth, cost)[1:]
 
 
-@pytest.mark.parametrize("max_cells", [1, 2**24])
-def test_noisy_sheets_with_gaps_align_as_in_the_full_table(max_cells):
+@pytest.mark.parametrize(("max_cells", "first_width", "cost"), [(1, 64, 3), (2**24, 64, 3), (99, 1, 3), (999, 1, 1)])
+def test_noisy_sheets_with_gaps_align_as_in_the_full_table(monkeypatch, max_cells, first_width, cost):
+    monkeypatch.setattr("newsrisk.functions.alignment._FIRST_WIDTH", first_width)
+    monkeypatch.setattr("newsrisk.functions.alignment._GROWTH", 2)
     chance, with_skips = random.Random(max_cells), 0
     for _ in range(150):
         meant = chance.choices(range(1, chance.randint(3, 7)), k=chance.randint(1, 90))
         links = slipped(chance, [chance.choice([code] * 8 + [None, None, 1]) for code in meant], 1, 8)
         truth = slipped(chance, meant, 3, 4)
-        _, skips, gain = full_alignment(links, truth)
-        assert best_skips(labels(links), labels(truth), 3, max_cells) == (skips, gain)
+        _, skips, gain = full_alignment(links, truth, cost)
+        assert best_skips(labels(links), labels(truth), cost, max_cells) == (skips, gain)
         with_skips += bool(skips)
     assert with_skips > 50
 
