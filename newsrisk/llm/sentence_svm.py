@@ -119,7 +119,10 @@ def fit_rising(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray | float, l
 
 
 def _edged(texts: Sequence[str]) -> list[str]:
-    return [f" {text} " for text in texts]
+    """The texts with a space at either end, and with no character more than twice in a row."""
+    codes = np.frombuffer("".join([f" {text} \n" for text in texts]).encode("utf-32-le"), np.uint32)
+    surplus = np.flatnonzero((codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:]))
+    return np.delete(codes, surplus).tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
 def _passages(sentence: str) -> list[str]:

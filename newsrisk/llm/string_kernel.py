@@ -9,8 +9,8 @@ landmark serves the order of its length, which takes all of it, and the order be
 """
 
 import math
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 
@@ -19,12 +19,12 @@ DECAY = 0.5
 # The weight of a gap of each length, down to where it no longer changes a 32-bit sum with 1.
 _ZERO = np.float32(0)
 _GAP_WEIGHTS = np.append(DECAY ** np.arange(math.log(np.finfo(_ZERO).epsneg, DECAY) + 1, dtype=np.float32), _ZERO)
-_CHARS_AT_ONCE = 2**18
+_CHARS_AT_ONCE = 2**17
 _END = "\n"
 
 
 class Landmarks:
-    """Strings of two or more characters that sentences are compared with."""
+    """Strings of three or more characters that sentences are compared with."""
 
     def __init__(self, strings: Sequence[str]):
         self.strings = list(strings)
@@ -35,10 +35,12 @@ class Landmarks:
         codes = np.frombuffer(_END.join(sentences).encode("utf-32-le"), np.uint32)
         owners, values = np.cumsum(codes == ord(_END), dtype=np.int32), np.zeros((len(self.orders), len(sentences)))
         for start in range(0, len(codes), _CHARS_AT_ONCE):
-            # A match counts in the part where it ends, which therefore starts early enough to hold all of it.
-            run_up, end = min(start, self.orders.max() * len(_GAP_WEIGHTS)), start + _CHARS_AT_ONCE
-            part = _part_kernel(codes[start - run_up : end], owners[start - run_up : end], run_up, self.strings)
-            values[:, owners[start] :][:, : part.shape[1]] += part
+            # Each match counts in one part, which reaches far enough to either side to hold all of it.
+            reach = self.orders.max() * len(_GAP_WEIGHTS)
+            run_up, end = min(start, reach), start + _CHARS_AT_ONCE + reach
+            part = _Part(codes[start - run_up : end], owners[start - run_up : end] - owners[start], run_up)
+            sums = np.array([row for landmark in self.strings for row in part.kernel(landmark)])
+            values[:, owners[start] :][:, : sums.shape[1]] += sums
         return values.T
 
     def nystrom_map(self) -> np.ndarray:
@@ -49,66 +51,110 @@ class Landmarks:
         return eigenvectors[:, stable] / np.sqrt(eigenvalues[stable])
 
 
-def _part_kernel(codes: np.ndarray, owners: np.ndarray, run_up: int, landmarks: list[str]) -> np.ndarray:
-    """The recursion over each landmark's prefixes, whose weights are kept only where their last character occurs."""
-    numbers = owners - owners[run_up]
-    # Sentences are set so far apart that nothing reaches from one into the next.
-    offsets = np.arange(len(codes)) + numbers * len(_GAP_WEIGHTS)
-    places = {character: np.flatnonzero(codes == ord(character)) for character in set("".join(landmarks))}
-    at = {character: offsets[found] for character, found in places.items()}
-
-    @cache
-    def decays(character: str, back: int) -> np.ndarray | None:
-        factors = _GAP_WEIGHTS.take(at[character][back:] - at[character][:-back], mode="clip")
-        return factors if factors.any() else None
-
-    def so_far(weights: np.ndarray, character: str) -> np.ndarray:
-        """At each occurrence, its weight plus the decayed ones of all before it, by doubling; and a 0 at the end."""
-        sums, back = np.append(weights, _ZERO), 1
-        while (factors := decays(character, back)) is not None:
-            sums[back:-1] += factors * sums[: -1 - back]
-            back *= 2
-        return sums
+def _once(method: Callable) -> Callable:
+    """Keep a method's results with its object, so that landmarks share them and they go when it does."""
+
+    @wraps(method)
+    def kept(part: "_Part", *arguments: str) -> object:
+        if (key := (method, *arguments)) not in part.known:
+            part.known[key] = method(part, *arguments)
+        return part.known[key]
 
-    @cache
-    def latest(character: str) -> np.ndarray:
-        runs = np.diff(places[character], prepend=-1, append=len(codes) - 1)
-        return np.repeat(np.arange(-1, len(runs) - 1, dtype=np.int32), runs)
+    return kept
 
-    @cache
-    def bridge(before: str, character: str) -> tuple[np.ndarray, np.ndarray]:
-        nearest = latest(before).take(places[character]).astype(np.intp)
-        return nearest, _GAP_WEIGHTS.take(at[character] - np.append(at[before] + 1, 0).take(nearest), mode="clip")
 
-    def extended(sums: np.ndarray, before: str, character: str) -> np.ndarray:
-        nearest, factors = bridge(before, character)
-        return sums.take(nearest) * factors
+class _Part:
+    """The recursion over a landmark's prefixes, whose weights are kept only where their last character occurs."""
 
-    def per_sentence(weights: np.ndarray, character: str) -> np.ndarray:
-        ends = np.flatnonzero(weights > 0)
-        ends = ends[places[character][ends] >= run_up]
-        return np.bincount(numbers[places[character][ends]], weights[ends], numbers[-1] + 1)
+    def __init__(self, codes: np.ndarray, owners: np.ndarray, run_up: int):
+        self._codes, self._owners, self._run_up = codes, owners, run_up
+        self.known: dict[tuple, object] = {}
 
-    @cache
-    def exact(prefix: str) -> np.ndarray:
-        return extended(exact_so_far(prefix[:-1]), *prefix[-2:]) if prefix[1:] else np.ones(len(at[prefix]), np.float32)
+    def kernel(self, landmark: str) -> Iterator[np.ndarray]:
+        """Per sentence, the kernel of the landmark's length and then that of the order below."""
+        third_last, second_last, last = landmark[-3:]
+        before, ahead = self._exact(landmark[:-1]), self._ahead(second_last, last)
+        yield self._per_sentence(before * ahead, second_last)
+        skipping = self._per_sentence(self._exact(landmark[:-2]) * self._ahead(third_last, last), third_last)
+        yield self._per_sentence(before + self._lacking(landmark[:-1]) * ahead, second_last) + DECAY * skipping
 
-    @cache
-    def exact_so_far(prefix: str) -> np.ndarray:
-        return so_far(exact(prefix), prefix[-1])
+    @_once
+    def _exact(self, prefix: str) -> np.ndarray:
+        if len(prefix) == 1:
+            return np.ones(len(self._places(prefix)), np.float32)
+        return self._extended(self._exact_so_far(prefix[:-1]), *prefix[-2:])
 
-    def lacking(prefix: str) -> np.ndarray:
+    @_once
+    def _exact_so_far(self, prefix: str) -> np.ndarray:
+        return self._so_far(self._exact(prefix), prefix[-1])
+
+    @_once
+    def _lacking(self, prefix: str) -> np.ndarray:
         """Without one of the characters before the last. Only leaving out the first opens no gap in the landmark."""
         if len(prefix) == 2:
-            return exact(prefix[-1])
-        earlier = extended(so_far(lacking(prefix[:-1]), prefix[-2]), *prefix[-2:])
-        return earlier + DECAY * extended(exact_so_far(prefix[:-2]), prefix[-3], prefix[-1])
-
-    rows = []
-    for landmark in landmarks:
-        shorter = per_sentence(lacking(landmark), landmark[-1]) + per_sentence(exact(landmark[:-1]), landmark[-2])
-        rows += [per_sentence(exact(landmark), landmark[-1]), shorter]
-    # These refer to one another, so their arrays would otherwise wait for the garbage collector.
-    for table in (decays, latest, bridge, exact, exact_so_far):
-        table.cache_clear()
-    return np.array(rows)
+            return self._exact(prefix[-1])
+        earlier = self._extended(self._so_far(self._lacking(prefix[:-1]), prefix[-2]), *prefix[-2:])
+        return earlier + DECAY * self._extended(self._exact_so_far(prefix[:-2]), prefix[-3], prefix[-1])
+
+    def _so_far(self, weights: np.ndarray, character: str) -> np.ndarray:
+        """A 0, and then at each occurrence its weight plus the decayed ones of all before it."""
+        sums = np.concatenate([[_ZERO], weights])
+        for back, factors in self._decays(character):
+            sums[1 + back :] += factors * sums[1:-back]
+        return sums
+
+    def _extended(self, sums: np.ndarray, before: str, character: str) -> np.ndarray:
+        nearest, factors = self._bridge(before, character)
+        return sums.take(nearest, mode="clip") * factors
+
+    @_once
+    def _bridge(self, before: str, character: str) -> tuple[np.ndarray, np.ndarray]:
+        """At each occurrence of ``character``: how many of ``before`` precede it, and the weight of the last gap."""
+        nearest = self._passed(before).take(self._places(character), mode="clip").astype(np.intp)
+        gaps = self._offsets(character)[1:-1] - self._offsets(before).take(nearest, mode="clip") - 1
+        return nearest, _GAP_WEIGHTS.take(gaps, mode="clip")
+
+    @_once
+    def _ahead(self, character: str, later: str) -> np.ndarray:
+        """At each occurrence of ``character``, the decayed count of all those of ``later`` after it."""
+        nearest = self._passed(later).take(self._places(character) + 1, mode="clip").astype(np.intp)
+        gaps = self._offsets(later)[1:].take(nearest, mode="clip") - self._offsets(character)[1:-1] - 1
+        return self._to_come(later).take(nearest, mode="clip") * _GAP_WEIGHTS.take(gaps, mode="clip")
+
+    @_once
+    def _to_come(self, character: str) -> np.ndarray:
+        sums = np.concatenate([self._exact(character), [_ZERO]])
+        for back, factors in self._decays(character):
+            sums[: -1 - back] += factors * sums[back:-1]
+        return sums
+
+    @_once
+    def _decays(self, character: str) -> list[tuple[int, np.ndarray]]:
+        """The decay from each occurrence to the next, the second next, the fourth next and so on."""
+        offsets, steps, back = self._offsets(character)[1:-1], [], 1
+        while (factors := _GAP_WEIGHTS.take(offsets[back:] - offsets[:-back], mode="clip")).any():
+            steps.append((back, factors))
+            back *= 2
+        return steps
+
+    @_once
+    def _places(self, character: str) -> np.ndarray:
+        return np.flatnonzero(self._codes == ord(character))
+
+    @_once
+    def _offsets(self, character: str) -> np.ndarray:
+        """The places, between two spare ones, with the sentences so far apart that nothing reaches into the next."""
+        places = self._places(character)
+        return np.concatenate([[0], places + self._owners[places] * len(_GAP_WEIGHTS), [0]])
+
+    @_once
+    def _passed(self, character: str) -> np.ndarray:
+        """At each place, and one past the last, the number of occurrences before it."""
+        runs = np.diff(self._places(character), prepend=-1, append=len(self._codes))
+        return np.repeat(np.arange(len(runs), dtype=np.int32), runs)
+
+    def _per_sentence(self, weights: np.ndarray, character: str) -> np.ndarray:
+        found = np.flatnonzero(weights > 0)
+        places = self._places(character)[found]
+        counts = (places >= self._run_up) & (places < self._run_up + _CHARS_AT_ONCE)
+        return np.bincount(self._owners[places[counts]], weights[found[counts]], self._owners[-1] + 1)

@@ -25,8 +25,6 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # sample too small for that, and this share of the highest in its document.
 MIN_LIFT, MIN_SHARE_OF_BEST_LIFT = 2.0, 0.3
 
-# Whatever is no letter or space, and a letter beyond the second in a row.
-_IGNORED = r"[^a-z \n\p{L}\p{M}]+|(.)(?=\1\1)"
 _SPACED_LETTERS = r"[^a-z\p{L}\n](?=\W?\p{L}(?!\p{L}))(?<=(?<!\p{L})\p{L}.)[^\p{L}]?"
 # However often one document uses a stem, it counts this many times at most.
 _MAX_USES = 4
@@ -106,7 +104,7 @@ def sentences_of(text: Column) -> Column:
     """A text's sentences as lower-case letters and spaces. "I.d.i.o.t", "id*iot" and "i d i o t" all read "idiot"."""
     joined = F.regexp_replace(F.lower(text), _SPACED_LETTERS, "")
     lines = F.regexp_replace(joined, r"[.!?]\s|[\x09-\x0D]", "\n")
-    return F.regexp_extract_all(F.regexp_replace(lines, _IGNORED, ""), F.lit(r"[^ \n][^\n]*+"), 0)
+    return F.regexp_extract_all(F.regexp_replace(lines, r"[^a-z \n\p{L}\p{M}]+", ""), F.lit(r"[^ \n][^\n]*+"), 0)
 
 
 def label_sentences(sample: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.helpers import frame, table, tuples
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 
 INSULTS = ("idiot", "moron", "worthless", "pathetic")
-WORDS = ["idiot", "idxiot", "idot", "toidi", "o i", "ab", "aaaaaaa", "éléphant", "wickham"]
+WORDS = ["idiot", "idxiot", "idot", "toidi", "o i", " ab ", "aaaaaaa", "éléphant", "wickham"]
 LABELS = "doc_id long, toxic int"
 
 
