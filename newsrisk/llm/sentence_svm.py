@@ -40,7 +40,8 @@ class SentenceSvm(NamedTuple):
         Harmless words pull a margin down a little, and enough of them would drown an insult. So a sentence gets the
         margin of its worst passage if that is above its own.
         """
-        parts = [(number, part) for number, sentence in enumerate(sentences) for part in _passages(sentence)]
+        long = [number for number, sentence in enumerate(sentences) if sentence.count(" ") >= _PASSAGE_WORDS]
+        parts = [(number, part) for number in long for part in _passages(sentences[number])]
         found = self.bias + self.landmarks.kernel(_edged([*sentences, *(part for _, part in parts)])) @ self.weights
         np.maximum.at(found, np.array([number for number, _ in parts], np.intp), found[len(sentences) :])
         return found[: len(sentences)]
@@ -126,8 +127,8 @@ def _edged(texts: Sequence[str]) -> list[str]:
 
 
 def _passages(sentence: str) -> list[str]:
-    """Runs of words that overlap by half; none if one would be the whole sentence."""
-    words, step = sentence.split(" ") if sentence.count(" ") >= _PASSAGE_WORDS else [], _PASSAGE_WORDS // 2
+    """Runs of words that overlap by half."""
+    words, step = sentence.split(" "), _PASSAGE_WORDS // 2
     return [" ".join(words[start : start + _PASSAGE_WORDS]) for start in range(0, len(words) - step, step)]
 
 

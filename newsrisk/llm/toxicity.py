@@ -8,13 +8,15 @@ suffices if it is worse than any that nearly all clean documents have.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrisk.llm.corpus import broadcast_model, digest, extended, slices, whole_text, words_of
+from newsrisk.llm.corpus import broadcast_model, digest, extended, map_texts, slices, whole_text, words_of
+from newsrisk.llm.plain_sentences import sentences_of
 from newsrisk.llm.sentence_svm import SentenceSvm, fit_rising, fit_svm, logistic
 from newsrisk.operators.groups import lookup
 from newsrisk.sources.folders import materialize
@@ -25,7 +27,6 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # sample too small for that, and this share of the highest in its document.
 MIN_LIFT, MIN_SHARE_OF_BEST_LIFT = 2.0, 0.3
 
-_SPACED_LETTERS = r"[^a-z\p{L}\n](?=\W?\p{L}(?!\p{L}))(?<=(?<!\p{L})\p{L}.)[^\p{L}]?"
 # However often one document uses a stem, it counts this many times at most.
 _MAX_USES = 4
 
@@ -100,17 +101,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return _evidence(docs, "doc_id", model.svm).select("doc_id", score.alias("score"), "worst_sentence")
 
 
-def sentences_of(text: Column) -> Column:
-    """A text's sentences as lower-case letters and spaces. "I.d.i.o.t", "id*iot" and "i d i o t" all read "idiot"."""
-    joined = F.regexp_replace(F.lower(text), _SPACED_LETTERS, "")
-    lines = F.regexp_replace(joined, r"[.!?]\s|[\x09-\x0D]", "\n")
-    return F.regexp_extract_all(F.regexp_replace(lines, r"[^a-z \n\p{L}\p{M}]+", ""), F.lit(r"[^ \n][^\n]*+"), 0)
-
-
 def label_sentences(sample: DataFrame) -> DataFrame:
     """From texts (``digest``, ``toxic``, ``text``), each different ``sentence``, ``toxic`` and suspected ``insult``."""
-    sentence = F.explode(F.array_distinct(sentences_of(whole_text()))).alias("sentence")
-    sentences = materialize(sample.select("digest", "toxic", sentence), "sampled-sentences")
+    texts = sample.withColumnRenamed("digest", "doc_id")
+    split = map_texts(texts, lambda text: (sentences_of(text),), "sentences array<string>", "toxic")
+    single = split.select("doc_id", "toxic", F.explode(F.array_distinct("sentences")))
+    sentences = materialize(single.toDF("digest", "toxic", "sentence"), "sampled-sentences")
     uses = sentences.withColumn("word", F.explode(F.array_distinct(words_of(F.col("sentence")))))
     lifts = materialize(_word_lifts(uses), "word-lifts")
     min_lift = min(MIN_LIFT, (lifts.agg(F.max("lift")).first()[0] or 0) / 2)
@@ -170,16 +166,15 @@ def _evidence(docs: DataFrame, key: str, svm: SentenceSvm) -> DataFrame:
     schema = extended(docs.select(key), "evidence array<double>, worst_sentence string")
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2**20, lambda batch: batch["bytes"]):
-            sentences, owners = batch["sentences"].flatten(), batch["sentences"].value_parent_indices().to_numpy()
-            margins = model.value.margins(sentences.to_pylist()).round(4)
+        for batch in slices(batches):
+            split = list(map(sentences_of, batch["text"].to_pylist()))
+            sentences, counts = list(chain.from_iterable(split)), np.array(list(map(len, split)))
+            margins, owners = model.value.margins(sentences).round(4), np.repeat(np.arange(len(batch)), counts)
             worst_first = np.append(np.lexsort((-margins, owners)), len(margins))
-            counts = np.bincount(owners, minlength=len(batch))
             places = np.arange(WORST_SENTENCES)
             worst = worst_first[np.where(places < counts[:, None], (np.cumsum(counts) - counts)[:, None] + places, -1)]
             evidence = _strength(np.append(margins, -1)[worst])
-            worst_sentences = sentences.take(pa.array(worst[:, 0], mask=counts == 0))
+            worst_sentences = pa.array(map([*sentences, None].__getitem__, worst[:, 0]), pa.string())
             yield pa.record_batch([batch[key], pa.array(evidence.tolist()), worst_sentences], names=schema.names)
 
-    split = docs.select(key, F.octet_length(whole_text()).alias("bytes"), sentences_of(whole_text()).alias("sentences"))
-    return split.mapInArrow(weigh, schema)
+    return docs.select(key, whole_text().alias("text")).mapInArrow(weigh, schema)

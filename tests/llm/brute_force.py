@@ -161,6 +161,12 @@ def taken_words(docs: list[tuple[int, str]], budget: int) -> Counter:
     return Counter(islice(cycle([doc_id for doc_id, text in sorted(docs, key=key) for _ in words(text)]), budget))
 
 
+def plain_sentences(text: str) -> list[str]:
+    joined = regex.sub(r"(?<=(?<!\p{L})\p{L})[^\p{L}\n]\P{L}?(?=\p{L}(?!\p{L}))", "", text.lower())
+    lines = re.sub(r"[.!?] |[\t-\r]", "\n", joined)
+    return re.findall(r"[^ \n].*", regex.sub(r"[^ \n\p{L}\p{M}]", "", lines))
+
+
 def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     def digits(match: str) -> list[int]:
         return [int(character) for character in match if character.isdigit()]

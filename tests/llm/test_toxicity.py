@@ -10,13 +10,17 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from newsrisk.llm import string_kernel
 from newsrisk.llm.corpus import in_fold
+from newsrisk.llm.plain_sentences import sentences_of
 from newsrisk.llm.queries import toxicity_scores
 from newsrisk.llm.sentence_svm import fit_linear, squared_hinge
 from newsrisk.llm.toxicity import Training, score_toxicity, train_toxicity
 from tests.helpers import frame, table, tuples
+from tests.llm import brute_force
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 
 INSULTS = ("idiot", "moron", "worthless", "pathetic")
@@ -65,6 +69,12 @@ def plain_kernel(sentence: str, landmarks: list[str]) -> list[float]:
     return [sum(value * left[key] for key, value in right.items()) for left, right in pairs]
 
 
+@settings(database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"aÉ日 \n\t.!*1😀", "word", ". ", "\u0301"]), max_size=25).map("".join))
+def test_sentences_equal_those_of_regular_expressions(text):
+    assert sentences_of(text) == brute_force.plain_sentences(text)
+
+
 def test_the_kernel_equals_a_count_of_all_subsequences(monkeypatch):
     sentences = [*WORDS, "", "a", "id iot, idot", "i..........diot"]
     monkeypatch.setattr(string_kernel, "_CHARS_AT_ONCE", 333)
