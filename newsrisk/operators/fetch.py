@@ -13,7 +13,7 @@ from newsrisk.functions.text import has_text
 from newsrisk.operators.extract import PageReader, is_ok
 from newsrisk.operators.groups import ALL_ROWS, first_rows, is_broadcastable, lookup, prefilter
 from newsrisk.operators.outside import MAX_TRIES
-from newsrisk.operators.redirects import redirect_target, redirected_tries, urls_on_the_way
+from newsrisk.operators.redirects import redirected_tries, urls_on_the_way, with_responses
 from newsrisk.schemas import POSITION, RESPONSE_ORDER
 from newsrisk.sources.folders import materialize
 
@@ -44,8 +44,8 @@ class Crawl(Protocol):
 class RecordedCrawl:
     """Replays a fetch log: a URL's tries are its earliest responses, after the ``skip`` that earlier runs used up.
 
-    Tries are worked out without the HTML, which is the bulk of the log. Only redirects and their targets are walked,
-    and the response that a try ends at is joined once.
+    Tries are worked out without the HTML, which is the bulk of the log, and from one ranking of its responses. Only
+    redirects and their targets are walked, and the response that a try ends at is joined once.
     """
 
     log: DataFrame
@@ -68,15 +68,22 @@ class RecordedCrawl:
 
     def tries(self, urls: DataFrame) -> DataFrame:
         """Each ``attempt`` that the log allows at one of ``urls``: where it ends, its seconds, and if it ``failed``."""
-        own = self._numbered(urls).where((F.col("attempt") > 0) & redirect_target().isNull())
-        direct = own.drop("fetched_at", "redirect_to").withColumn("failed", F.col("status").isNull())
-        on_the_way = urls_on_the_way(self.log, urls)
-        moved = redirected_tries(on_the_way, self._numbered(on_the_way))
-        # After an earlier run, a URL has only as many tries left as it has responses of its own.
-        moved = moved.where("starts_anew") if self.skip else moved
-        tries = direct.unionByName(moved.drop("starts_anew")).join(urls, "url", "left_semi")
-        # Once stored, the tries have a known size, so a small run parses no more of a large log than it needs.
-        return tries if is_broadcastable(self.log) else materialize(tries, "tries")
+        on_the_way = self._sized(urls_on_the_way(self.log, urls), "urls")
+        recorded = materialize(with_responses(on_the_way, self._numbered(on_the_way.select("url"))), "responses")
+        own = recorded.where("requested").select("url", F.inline("responses"))
+        direct = own.where((F.col("attempt") > 0) & F.col("target").isNull()).drop("target")
+        tries = direct.withColumn("failed", F.col("status").isNull())
+        starts = recorded.where(F.col("requested") & F.col("moves")).select("url")
+        if not starts.isEmpty():
+            moved = redirected_tries(recorded).join(starts, "url", "left_semi")
+            # After an earlier run, a URL has only as many tries left as it has responses of its own.
+            moved = moved.where("starts_anew") if self.skip else moved
+            tries = tries.unionByName(moved.drop("starts_anew"))
+        return self._sized(tries, "tries")
+
+    def _sized(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Once stored, rows have a known size, so a small run ranks and parses no more of a large log than it needs."""
+        return rows if is_broadcastable(self.log) else materialize(rows, purpose)
 
     def _numbered(self, urls: DataFrame) -> DataFrame:
         """The first responses of at least these URLs. Those that earlier runs used have an ``attempt`` below 1."""

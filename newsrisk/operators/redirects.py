@@ -45,22 +45,29 @@ def redirect_target() -> Column:
 
 
 def urls_on_the_way(log: DataFrame, urls: DataFrame) -> DataFrame:
-    """The only URLs that a redirected try can meet: those of ``urls`` that ever redirect, and redirects' targets."""
+    """The only URLs that tries at ``urls`` can meet, and whether each is ``requested`` or ``targeted`` by redirects."""
     redirects = log.where(F.col("status").isin(*REDIRECT_STATUSES) & F.col("redirect_to").isNotNull())
-    moved = redirects.select("url").distinct().join(urls, "url", "left_semi")
-    return moved.union(redirects.select("redirect_to")).distinct()
+    both = urls.select("url", F.lit(True).alias("own")).union(redirects.select("redirect_to", F.lit(False)))
+    return both.groupBy("url").agg(F.max("own").alias("requested"), F.max(~both.own).alias("targeted"))
 
 
-def redirected_tries(on_the_way: DataFrame, responses: DataFrame) -> DataFrame:
-    """From ``urls_on_the_way`` and their responses, numbered in ``attempt``, the tries that begin with a redirect.
+def with_responses(on_the_way: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to ``urls_on_the_way`` their few ``responses``, numbered in ``attempt``, and whether any ``moves``."""
+    response = F.struct("attempt", "fetch_id", "status", "elapsed_s", redirect_target().alias("target"))
+    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("attempt"), response)))
+    by_url = on_the_way.join(responses, "url", "left").groupBy(*on_the_way.columns)
+    return by_url.agg(in_order.alias("responses"), (F.count(redirect_target()) > 0).alias("moves"))
+
+
+def redirected_tries(recorded: DataFrame) -> DataFrame:
+    """From the rows of ``with_responses``, the tries that begin with a redirect.
 
     In a try, every URL on the way gives its response of that number, or else its last; the try is made only if one
     of them is new. A row has the last response's ``fetch_id`` and ``status`` and the seconds of all. The try ``failed``
     if it ended without a status, or at a redirect to a URL that has no response or was already met. ``starts_anew``
     says that its first response is new.
     """
-    response = F.when(F.isnotnull("attempt"), F.struct("attempt", "fetch_id", "status", "elapsed_s", "redirect_to"))
-    by_url = on_the_way.join(responses, "url", "left").groupBy("url").agg(F.sort_array(F.collect_list(response)))
+    by_url = recorded.where(F.col("moves") | F.col("targeted")).select("url", "responses")
     by_site = by_url.withColumn("site", F.substring_index(url_host("url"), ".", -2)).hint("rebalance", "site")
     walks, end = _walk_to_ends(by_site.drop("site").mapInArrow(_walks_within_task, _WALK)), F.element_at("path", -1)
     return walks.where(F.col("start.moved") & F.array_contains("path.new", True)).select(
@@ -81,8 +88,7 @@ def _walks_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         steps, targets = dict.fromkeys(recorded), {}
         for url, responses in recorded.items():
             if served := [response.values() for response in responses if response["attempt"] <= attempt]:
-                number, fetch_id, status, elapsed_s, target = served[-1]
-                targets[url] = target if status in REDIRECT_STATUSES else None
+                number, fetch_id, status, elapsed_s, targets[url] = served[-1]
                 steps[url] = _Step(fetch_id, status, targets[url] is not None, elapsed_s or 0.0, number == attempt)
         chains = _whole_chains(steps, targets)
         walks = [
