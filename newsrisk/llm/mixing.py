@@ -22,14 +22,19 @@ _RANGES_PER_TASK = 8
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with its ``size`` in words, ``source_size``, the source's ``target``, and the words ``taken`` from it.
 
     The mix holds ``share`` of all words, divided by ``weights`` (``source``, ``weight``). No source gives more than
     ``max_epochs`` times its size; what it lacks is divided among the others in the same way. The words taken from a
     source, repeats counted, are its target rounded to a whole number. The same rows and ``seed`` give the same plan,
-    however they are partitioned.
+    however they are partitioned. Without ``keep_text`` the result lacks the texts, which are then read only once.
 
     A null or empty text has size 0, and a long one is counted whole. The null source is a source like any other, and
     one without a positive weight gives nothing. Repeated rows count as separate documents, of which any may be the
@@ -37,7 +42,9 @@ def plan_mix(
     four that are added. An empty table gives an empty table.
     """
     prefix = spare_prefix(docs)
-    planned = _planned(docs, weights, share, max_epochs, seed, prefix)
+    keyed = _keyed(docs, seed, prefix)
+    keyed = keyed if keep_text else materialize(keyed.drop("text"), "document-sizes")
+    planned = _planned(keyed, weights, share, max_epochs, prefix)
     return planned.drop(*PLAN_COLUMNS).withColumnsRenamed({prefix + name: name for name in PLAN_COLUMNS})
 
 
@@ -54,7 +61,7 @@ def mix_sources(
     epochs = F.when(taken > 0, F.sequence(F.lit(0), (F.ceil(taken / size) - 1).cast("int")))
     left = taken - F.col("epoch") * size
     return (
-        _planned(docs, weights, share, max_epochs, seed, prefix)
+        _planned(_keyed(docs, seed, prefix), weights, share, max_epochs, prefix)
         .withColumn("epoch", F.explode(epochs))
         .withColumn("text", F.when(left < size, _first_words(whole_text(), left)).otherwise(F.col("text")))
         .drop(*(prefix + name for name in PLAN_COLUMNS))
@@ -88,17 +95,21 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
     return filling.select("source", "source_size", target.alias("target"))
 
 
-def _planned(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int, prefix: str) -> DataFrame:
-    """``docs`` with the ``PLAN_COLUMNS``, each under ``prefix``."""
+def _keyed(docs: DataFrame, seed: int, prefix: str) -> DataFrame:
+    """``docs`` with all that a plan needs of a text, each under ``prefix``: its key, key range and size."""
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     range_bits = (_RANGES_PER_TASK * task_count(docs)).bit_length()
-    keyed = docs.withColumns(
+    return docs.withColumns(
         {
             f"{prefix}key": key,
             f"{prefix}range": join_key(docs, "source", F.shiftright(key, 64 - range_bits).alias("number")),
             f"{prefix}size": F.size(words_of(whole_text())).cast("long"),
         }
     )
+
+
+def _planned(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: int, prefix: str) -> DataFrame:
+    """The rows of ``_keyed`` with the ``PLAN_COLUMNS``, each under ``prefix``."""
     key, key_range, size, start, source_size, target = (
         F.col(prefix + name) for name in ("key", "range", "size", "start", "source_size", "target")
     )

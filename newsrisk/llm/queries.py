@@ -62,7 +62,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3 in turn."""
     docs = read_documents(spark, data_dir)
-    return plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS)).select("doc_id", *PLAN_COLUMNS, "source")
+    plan = plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS), keep_text=False)
+    return plan.select("doc_id", *PLAN_COLUMNS, "source")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

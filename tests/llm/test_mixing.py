@@ -67,6 +67,13 @@ def test_each_document_gives_the_words_that_a_walk_in_key_order_takes(spark):
         assert Counter({row["doc_id"]: row["taken"] for row in rows}) == walked
 
 
+def test_a_plan_without_texts_is_the_same(spark, odd_docs, no_docs):
+    for docs in (documents(spark, SKEWED), odd_docs):
+        weights = rotating_weights(docs, (1, 2, 3))
+        assert tuples(plan_mix(docs, weights, keep_text=False)) == tuples(plan_mix(docs, weights).drop("text"))
+    assert plan_mix(no_docs, weights, keep_text=False).count() == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
     weights = rotating_weights(odd_docs, (1, 2, 3))
     assert_exact(dicts(plan_mix(odd_docs, weights)), ODD_ROWS)
