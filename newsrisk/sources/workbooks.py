@@ -3,17 +3,17 @@
 A folder of workbooks is read by ``workbook_source``, and ``uploads`` explains the names of the files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType
 
+from newsrisk.functions.batches import row_udf, values_of
 from newsrisk.schemas import LONG, POSITION, STRING, TIMESTAMP, struct_of
-from newsrisk.sources.folders import Folder, new_file, with_contents
+from newsrisk.sources.folders import Folder, file_content, new_file
 from newsrisk.sources.uploads import (
     CLASH,
     HEADERS,
@@ -56,7 +56,13 @@ def read_named_sheets(runs: DataFrame) -> DataFrame:
     paths = F.create_map(*(part for kind in HEADERS for part in (F.lit(kind), F.col(f"{kind}_path"))))
     named = runs.select("batch_id", F.explode(paths).alias("kind", "file_name")).where(F.col("file_name").isNotNull())
     unknown = {"file_id": F.xxhash64("file_name"), "uploaded_at": F.lit(None).cast(TIMESTAMP), "clash": F.lit(False)}
-    return _cells(with_contents(named, ".", "file_name").withColumns(unknown))
+    here = Folder(runs.sparkSession, ".").uri()
+
+    def read(name: str, kind: str) -> tuple:
+        return read_column(file_content(here, name) if name else b"", kind)
+
+    spread = named.repartition(runs.sparkSession.sparkContext.defaultParallelism)
+    return _cells(spread.withColumns(unknown), read, "file_name")
 
 
 def unpacked_name() -> Column:
@@ -72,21 +78,16 @@ def unpack_uploads(uploads: DataFrame, path: str) -> None:
         folder.create(kind)
     uri = folder.uri()
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in batch.itertuples(index=False):
+            for name, content in zip(*map(values_of, batch.columns)):
                 with new_file(uri, name) as stream:
                     # A stream doesn't notice empty files, but an empty upload must still count as an unreadable one.
                     stream.write(content or b"\0")
         yield from ()
 
     files = uploads.where(F.col("kind").isin(*HEADERS)).select(unpacked_name().alias("name"), "content")
-    files.mapInPandas(write, "name string").write.format("noop").mode("append").save()
-
-
-@F.pandas_udf(_SHEET)
-def _read_columns(contents: pd.Series, kinds: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(read_column, contents, kinds), columns=_SHEET.names)
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def read_sheets(uploads: DataFrame) -> DataFrame:
@@ -101,11 +102,12 @@ def read_sheets(uploads: DataFrame) -> DataFrame:
         F.max_by(F.struct(*details), F.struct(*UPLOAD_ORDER)).alias("upload"),
         (by_name & (F.count("*") > 1)).alias("clash"),
     )
-    return _cells(newest.select(*SHEET_KEY, "clash", "upload.*").select(*uploads.columns, "clash"))
+    return _cells(newest.select(*SHEET_KEY, "clash", "upload.*").select(*uploads.columns, "clash"), read_column)
 
 
-def _cells(files: DataFrame) -> DataFrame:
-    sheets = files.withColumn("sheet", _read_columns("content", "kind"))
+def _cells(files: DataFrame, read: Callable[..., tuple], source: str = "content") -> DataFrame:
+    # One result is a whole column of a sheet, so each leaves Python before the next file is read.
+    sheets = files.withColumn("sheet", row_udf(read, _SHEET, size=1)(source, "kind"))
     state = F.when(F.col("clash"), CLASH).otherwise(F.col("sheet.state")).alias("state")
     cells = F.posexplode_outer(F.when(~F.col("clash"), F.col("sheet.values"))).alias("row_idx", "value")
     rows = sheets.select(*files.drop("content", "clash").columns, state, cells)

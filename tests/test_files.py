@@ -10,9 +10,9 @@ from newsrisk.sources.result_workbooks import manifest, numbered_targets, read_e
 from newsrisk.sources.tables import Table
 from newsrisk.sources.uploads import LINKS
 from newsrisk.sources.workbook_source import scan_sheets
-from newsrisk.sources.workbooks import file_states, sheet_rows, unusable_files
+from newsrisk.sources.workbooks import file_states, read_named_sheets, sheet_rows, unusable_files
 from tests.brute_force import sheets
-from tests.helpers import at, frame, tuples
+from tests.helpers import at, frame, plan_of, tuples
 from tests.made_up import package, workbook
 
 
@@ -121,3 +121,15 @@ def test_a_missing_csv_column_is_named(spark, tmp_path):
     (tmp_path / "links.csv").write_text("batch_id,row_idx,link,listed_at\n")
     with pytest.raises(SchemaError, match="url should be string but is missing"):
         read_link_files(spark, str(tmp_path))
+
+
+def test_named_workbooks_are_parsed_by_the_worker_that_opens_them(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook("Links", "x", None, "y"))
+    paths = [(1, f"{tmp_path}/a.xlsx", f"{tmp_path}/absent.xlsx"), (2, "", None)]
+    found = read_named_sheets(frame(spark, "batch_id long, links_path string, truth_path string", paths))
+    assert "content#" not in plan_of(found)
+    assert tuples(found, "batch_id", "kind", "state", "row_idx", "value") == [
+        *((1, "links", "ok", n, value) for n, value in enumerate(["x", None, "y"])),
+        (1, "truth", "missing", None, None),
+        (2, "links", "unreadable", None, None),
+    ]
