@@ -142,15 +142,16 @@ class HostedModel:
         interval_s = senders / self.requests_per_second if self.requests_per_second else 0.0
 
         def send(part: DataFrame) -> DataFrame:
-            requests = self._handler_rows(part).repartition(senders, *PROMPT_KEY)
+            requests = part.repartition(senders, *PROMPT_KEY)
             open_handler = partial(self._open_handler, interval_s)
             return outside.handle_rows(requests, open_handler, MODEL_CALLS, self.threads_per_task)
 
-        calls = outside.call_once(prompts, PROMPT_KEY, send, senders * self.prompts_per_task, journal, self.log_path)
+        size, prepare = senders * self.prompts_per_task, partial(self._handler_rows, tasks=tasks)
+        calls = outside.call_once(prompts, PROMPT_KEY, send, size, journal, self.log_path, prepare=prepare)
         return RecordedModel(calls).answer(prompts)
 
-    def _handler_rows(self, prompts: DataFrame) -> DataFrame:
-        """What the handler gets of each prompt."""
+    def _handler_rows(self, prompts: DataFrame, tasks: Sequence[str] = ()) -> DataFrame:
+        """What the handler gets of each prompt. ``tasks`` are as in ``Model.answer``."""
         return prompts.select(*PROMPT_KEY, "prompt")
 
     def _open_handler(self, interval_s: float) -> Handler:

@@ -77,12 +77,12 @@ class LiveCrawl:
         open_handler = partial(self._open_handler, reader and reader.profile)
 
         def fetch(part: DataFrame) -> DataFrame:
-            part = self._handler_rows(part, reader)
             # Mixing the sites lets a long lane start at once, however many short ones there are.
             mixed = part.repartition(tasks, *lanes.columns).sortWithinPartitions(F.hash("url"))
             return outside.handle_rows(mixed, open_handler, _TRIES, self.threads_per_task, lanes)
 
-        return outside.call_once(requests, ["url"], fetch, tasks * self.urls_per_task, journal, self.log_path, lanes)
+        size, prepare = tasks * self.urls_per_task, partial(self._handler_rows, reader=reader)
+        return outside.call_once(requests, ["url"], fetch, size, journal, self.log_path, lanes, prepare)
 
     def _handler_rows(self, requests: DataFrame, reader: PageReader | None) -> DataFrame:
         """What the handler gets of each request: its URL, host and lane, and any rules of its site."""

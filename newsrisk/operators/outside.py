@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsrisk.operators.groups import lookup
 from newsrisk.sources.folders import Folder, scratch_folder
 from newsrisk.sources.tables import Table, keep_all
 
@@ -30,6 +29,7 @@ REQUESTS_PER_TASK = 25_000
 _RESPONSES_PER_BATCH = 256
 
 Handler = Callable[[tuple], list[tuple]]
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Lanes(NamedTuple):
@@ -126,23 +126,25 @@ def handle_rows(
     return requests.mapInPandas(work, schema)
 
 
-def _slices(requests: DataFrame, key: list[str], size: int, lanes: Lanes | None) -> Iterator[DataFrame]:
+def _slices(requests: DataFrame, key: list[str], size: int, lanes: Lanes | None, prepare: Step) -> Iterator[DataFrame]:
     """All requests, dealt into slices of about ``size``. A lane too long for those goes on in further slices."""
     columns, limit = lanes or Lanes([], size)
     lengths = requests.groupBy(*columns).agg(F.count("*").alias("length"))
     total, longest = lengths.agg(F.sum("length"), F.max("length")).first()
     even_count = math.ceil((total or 0) / size)
     count = max(even_count, math.ceil((longest or 0) / limit))
+    requests = prepare(requests)
     if count <= 1:
         yield requests
         return
-    spread = F.lit(even_count)
+    names, spread = requests.columns, F.lit(even_count)
     if count > even_count:
-        requests = lookup(requests, lengths.where(F.col("length") > even_count * limit), columns, key)
+        # Fewer than size / limit lanes can be this long, however many requests there are.
+        requests = requests.join(F.broadcast(lengths.where(F.col("length") > even_count * limit)), columns, "left")
         spread = F.greatest(spread, F.ceil(F.col("length") / limit))
-    dealt = requests.withColumn("slice", F.pmod(F.xxhash64(F.lit("slice"), *key), spread)).drop("length")
+    dealt = requests.select(*names, F.pmod(F.xxhash64(F.lit("slice"), *key), spread).alias("slice"))
     spark, path = requests.sparkSession, scratch_folder(requests.sparkSession, "requests")
-    dealt.write.partitionBy("slice").parquet(path)
+    dealt.write.partitionBy("slice").parquet(path, compression="zstd")
     stored = spark.read.schema(dealt.schema).parquet(path)
     yield from (stored.where(F.col("slice") == number).drop("slice") for number in range(count))
 
@@ -150,11 +152,12 @@ def _slices(requests: DataFrame, key: list[str], size: int, lanes: Lanes | None)
 def call_once(
     requests: DataFrame,
     key: list[str],
-    call: Callable[[DataFrame], DataFrame],
+    call: Step,
     slice_size: int,
     journal: str | None,
     log_path: str | None = None,
     lanes: Lanes | None = None,
+    prepare: Step = keep_all,
 ) -> DataFrame:
     """Turn requests into log rows with ``call``, now, and return them as written to the table at ``journal``.
 
@@ -162,6 +165,9 @@ def call_once(
     They are written slice by slice, and requests whose ``key`` the journal already holds are skipped, so a stage that
     runs for days loses at most one slice when it is stopped. Each row, whose first column is its id, is also
     appended once to the standing log at ``log_path``.
+
+    ``prepare`` gives each request the columns that ``call`` needs, and keeps its key and lane. It is applied before
+    the slices are cut, so a table that it joins is read once and not once per slice.
     """
     spark = requests.sparkSession
     kept = Table(spark, journal or scratch_folder(spark, "journal"), keep_all)
@@ -169,7 +175,7 @@ def call_once(
         requests = requests.join(kept.read(), key, "left_anti")
         if log_path:
             _catch_up(kept.read(), log_path)
-    for part in _slices(requests, key, slice_size, lanes):
+    for part in _slices(requests, key, slice_size, lanes, prepare):
         added = kept.upsert(call(part))
         if log_path:
             added.write.mode("append").parquet(log_path)
