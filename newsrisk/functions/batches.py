@@ -20,12 +20,24 @@ def values_of(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches, as tuples."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_A_TIME):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_A_TIME).columns))
+
+
 def as_structs(rows: Iterable[tuple], schema: StructType, size: int = ROWS_AT_A_TIME) -> Iterator[pa.StructArray]:
     """The rows, in arrays of at most ``size``."""
     kind = to_arrow_type(schema)
     return (pa.array(block, kind) for block in batched(rows, size))
 
 
+def as_batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """The rows, in small batches."""
+    return map(pa.RecordBatch.from_struct_array, as_structs(rows, schema))
+
+
 def row_udf(read: Callable[..., tuple], schema: StructType, size: int = ROWS_AT_A_TIME) -> Callable[..., Column]:
     """A UDF that calls ``read`` for every row, and holds one row's arguments and ``size`` results at a time."""
 

@@ -11,9 +11,9 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from newsrisk.functions.batches import as_batches, rows_of
 from newsrisk.functions.urls import url_host
 from newsrisk.operators.groups import lookup
 from newsrisk.operators.outside import MAX_TRIES
@@ -83,19 +83,22 @@ def redirected_tries(recorded: DataFrame) -> DataFrame:
 
 def _walks_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A walk per URL and try: ended if the task holds its whole chain, and else with its first response alone."""
-    recorded = dict(row for batch in batches for row in zip(*batch.to_pydict().values()))
+    recorded = list(batches)
     for attempt in range(1, MAX_TRIES + 1):
-        steps, targets = dict.fromkeys(recorded), {}
-        for url, responses in recorded.items():
-            if served := [response.values() for response in responses if response["attempt"] <= attempt]:
-                number, fetch_id, status, elapsed_s, targets[url] = served[-1]
-                steps[url] = _Step(fetch_id, status, targets[url] is not None, elapsed_s or 0.0, number == attempt)
-        chains = _whole_chains(steps, targets)
-        walks = [
-            (url, attempt, steps[url], [chains.get(url, steps[url])], None if url in chains else target)
-            for url, target in targets.items()
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(walks, to_arrow_type(_WALK)))
+        yield from as_batches(_walks_of_try(rows_of(recorded), attempt), _WALK)
+
+
+def _walks_of_try(recorded: Iterator[tuple], attempt: int) -> Iterator[tuple]:
+    """Only the one response that a URL gives in this try is kept as a Python object."""
+    steps, targets = {}, {}
+    for url, responses in recorded:
+        steps[url] = None
+        if served := [response.values() for response in responses if response["attempt"] <= attempt]:
+            number, fetch_id, status, elapsed_s, targets[url] = served[-1]
+            steps[url] = _Step(fetch_id, status, targets[url] is not None, elapsed_s or 0.0, number == attempt)
+    chains = _whole_chains(steps, targets)
+    for url, target in targets.items():
+        yield url, attempt, steps[url], [chains.get(url, steps[url])], None if url in chains else target
 
 
 def _whole_chains(steps: dict[str, _Step | None], targets: dict[str, str | None]) -> dict[str | None, _Step | None]:

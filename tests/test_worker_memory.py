@@ -1,10 +1,13 @@
 """Python workers let go of what they have dealt with. The pages and replies are made up for these tests."""
 
 import sys
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from newsrisk.functions.markup import Page
+from newsrisk.operators.redirects import _walks_within_task
 from newsrisk.queries.catalog import all_queries
 from tests.helpers import at, tuples
 from tests.made_up import calls_for, page, response
@@ -13,6 +16,15 @@ from tests.odd_tables import write_tables
 BODIES = [f"Report number {n}" for n in range(4)]
 
 
+def peak_bytes(work, *arguments) -> tuple:
+    """The result of a call, and the most that Python had allocated for it at once."""
+    tracemalloc.start()
+    try:
+        return work(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def watched(spark, tmp_path, monkeypatch):
     """Gives columns of a query's result, and fails if a worker still held a page when it parsed the next."""
@@ -43,3 +55,18 @@ def watched(spark, tmp_path, monkeypatch):
 
 def test_extraction_holds_one_page_at_a_time(watched):
     assert watched("extract_articles_extended", "fetch_id", "raw_body") == list(enumerate(BODIES))
+
+
+def test_merging_a_run_into_the_event_table_holds_one_page_at_a_time(watched):
+    assert watched("upsert_event_table", "content", "action") == [(f"In short: {body}", "inserted") for body in BODIES]
+
+
+def test_a_long_chain_of_redirects_takes_little_memory_per_hop():
+    def hops(count: int) -> list[pa.RecordBatch]:
+        moved = {"attempt": 1, "fetch_id": 0, "status": 301, "elapsed_s": 1.0}
+        rows = [{"url": f"hop {n}", "responses": [moved | {"target": f"hop {n + 1}"}]} for n in range(count)]
+        return [pa.RecordBatch.from_pylist([*rows, {"url": f"hop {count}", "responses": []}])]
+
+    walks, peak = peak_bytes(lambda batches: sum(map(len, _walks_within_task(iter(batches)))), hops(10_000))
+    assert walks == 30_000
+    assert peak < 800 * 10_000
