@@ -70,3 +70,7 @@ def test_a_long_chain_of_redirects_takes_little_memory_per_hop():
     walks, peak = peak_bytes(lambda batches: sum(map(len, _walks_within_task(iter(batches)))), hops(10_000))
     assert walks == 30_000
     assert peak < 800 * 10_000
+
+
+def test_a_scored_run_without_a_model_holds_one_page_at_a_time(watched):
+    assert watched("evaluated_run_offline", "links", "events") == [(4, 4)]
