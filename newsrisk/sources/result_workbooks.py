@@ -6,24 +6,25 @@
 import shutil
 import string
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsrisk.functions.batches import as_batches, rows_of
 from newsrisk.functions.text import fill
 from newsrisk.operators.groups import over_earlier_rows, task_count
 from newsrisk.schemas import LONG, RESULT_COLUMNS, STRING, SchemaError, struct_of
 from newsrisk.sources import xlsx
-from newsrisk.sources.folders import Folder, locate, new_file, registered, with_contents
+from newsrisk.sources.folders import Folder, file_content, locate, new_file, registered
 from newsrisk.sources.tables import Table
 from newsrisk.sources.uploads import MISSING, NO_COLUMN, OK, UNREADABLE
 from newsrisk.sources.workbook_sink import MANIFEST, SHEET_COLUMNS, WorkbookSink, finished_exports
 
 _ROWS_PER_BLOCK = 10_000
+_MAX_WAITING_BYTES = 4 * 2**20
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 # A bare carriage return would be read back as a line feed.
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -208,33 +209,48 @@ def read_workbooks(files: DataFrame, folder: str, columns: Sequence[str] = RESUL
     header gives one row with that as its ``state`` and no position.
     """
     schema = struct_of(batch_id=LONG, path=STRING, state=STRING, position=LONG, **dict.fromkeys(columns, STRING))
+    uri = Folder(files.sparkSession, folder).uri()
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (
-            (batch_id, path, *row)
-            for batch in batches
-            for batch_id, first, path, content in batch.itertuples(index=False)
-            for row in _rows_by_header(content, columns, first)
-        )
-        for block in batched(rows, _ROWS_PER_BLOCK):
-            yield pd.DataFrame(block, columns=schema.names, dtype=object)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch_id, first, path in rows_of(batches):
+            content = None if path is None else file_content(uri, path) if path else b""
+            rows = ((batch_id, path, OK, *row) for row in _rows_by_header(content, columns, first))
+            try:
+                yield from _all_or_none(as_batches(rows, schema))
+            except _Unusable as failure:
+                yield from as_batches([(batch_id, path, *failure.args, *[None] * (1 + len(columns)))], schema)
 
-    return with_contents(files.select("batch_id", "first", "path"), folder).mapInPandas(read, schema)
+    spread = files.select("batch_id", "first", "path").repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read, schema)
 
 
-def _rows_by_header(content: bytes | None, columns: Sequence[str], first: int) -> list[tuple]:
-    blank = [None] * (1 + len(columns))
+class _Unusable(Exception):
+    """A workbook gives no rows. The argument is its state."""
+
+
+def _rows_by_header(content: bytes | None, columns: Sequence[str], first: int) -> Iterator[tuple]:
     if content is None:
-        return [(MISSING, *blank)]
+        raise _Unusable(MISSING)
     try:
         stored = xlsx.sheet_rows(content)
         number, header = next(stored, (1, {}))
         leftmost = {text: place for place, text in sorted(header.items(), reverse=True)}
-        if number != 1 or not leftmost.keys() >= set(columns):
-            return [(NO_COLUMN, *blank)]
-        return [(OK, first + number - 2, *(cells.get(leftmost[name]) for name in columns)) for number, cells in stored]
-    except Exception:  # Damage can surface as almost any error of the zip, XML or number parsers.
-        return [(UNREADABLE, *blank)]
+        if number == 1 and leftmost.keys() >= set(columns):
+            places = [leftmost[name] for name in columns]
+            yield from ((first + number - 2, *map(cells.get, places)) for number, cells in stored)
+            return
+    except Exception as damage:  # Damage can surface as almost any error of the zip, XML or number parsers.
+        raise _Unusable(UNREADABLE) from damage
+    raise _Unusable(NO_COLUMN)
+
+
+def _all_or_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, once the last has been made, since damage may show only then. Many wait on the task's disk."""
+    with SpooledTemporaryFile(_MAX_WAITING_BYTES) as waiting:
+        written = [(waiting.write(batch.serialize()), batch.schema) for batch in batches]
+        waiting.seek(0)
+        for size, schema in written:
+            yield pa.ipc.read_record_batch(pa.py_buffer(waiting.read(size)), schema)
 
 
 def numbered_targets(batches: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsrisk.functions.batches import rows_of
 from newsrisk.schemas import LONG, STRING, struct_of
 from newsrisk.sources import xlsx
 from newsrisk.sources.folders import Folder, locate, new_file
@@ -73,7 +74,7 @@ class _ExportWriter(DataSourceArrowWriter):
         self._min_rows = min_rows
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        listed = list(self._write_sheets(row for batch in batches for row in zip(*batch.to_pydict().values())))
+        listed = list(self._write_sheets(rows_of(batches)))
         with new_file(self._folder, f"manifest/part-{TaskContext.get().partitionId():05d}.parquet") as stream:
             pq.write_table(pa.Table.from_pylist(listed, to_arrow_schema(MANIFEST)), stream)
         return _Written(sum(entry["rows"] for entry in listed))

@@ -9,8 +9,10 @@ import pytest
 from newsrisk.functions.markup import Page
 from newsrisk.operators.redirects import _walks_within_task
 from newsrisk.queries.catalog import all_queries
-from tests.helpers import at, tuples
-from tests.made_up import calls_for, page, response
+from newsrisk.sources import xlsx
+from newsrisk.sources.result_workbooks import read_workbooks
+from tests.helpers import at, frame, plan_of, tuples
+from tests.made_up import calls_for, page, response, workbook
 from tests.odd_tables import write_tables
 
 BODIES = [f"Report number {n}" for n in range(4)]
@@ -74,3 +76,28 @@ def test_a_long_chain_of_redirects_takes_little_memory_per_hop():
 
 def test_a_scored_run_without_a_model_holds_one_page_at_a_time(watched):
     assert watched("evaluated_run_offline", "links", "events") == [(4, 4)]
+
+
+def test_a_longer_sheet_takes_no_more_memory_to_read():
+    def count(content: bytes) -> int:
+        return sum(1 for _ in xlsx.sheet_rows(content))
+
+    (few, low), (many, high) = (peak_bytes(count, workbook(*["text"] * rows)) for rows in (2_000, 40_000))
+    assert (few, many) == (2_000, 40_000)
+    assert high < 1.5 * low
+
+
+def test_a_long_sheet_is_read_by_one_worker_and_gives_all_its_rows_or_none(spark, tmp_path):
+    texts = [f"{n} " + "x" * 2_000 for n in range(3_000)]
+    content = workbook("title", *texts)
+    (tmp_path / "whole.xlsx").write_bytes(content)
+    (tmp_path / "damaged.xlsx").write_bytes(content.replace(b"<t>2999 ", b"<<<2999 "))
+    names = ["whole.xlsx", "damaged.xlsx", "absent.xlsx"]
+    files = frame(spark, "batch_id long, first long, path string", [(n, 5, name) for n, name in enumerate(names)])
+    rows = read_workbooks(files, str(tmp_path), ["title"])
+    assert "content#" not in plan_of(rows)
+    assert tuples(rows, "batch_id", "state", "position", "title") == [
+        *((0, "ok", 5 + n, text) for n, text in enumerate(texts)),
+        (1, "unreadable", None, None),
+        (2, "missing", None, None),
+    ]
