@@ -30,19 +30,34 @@ def recorded_briefs(brief_calls: DataFrame) -> Model:
     return RecordedModel(brief_calls.withColumns(as_in_call_log))
 
 
+def _described(events: DataFrame) -> DataFrame:
+    return events.where((F.col("category") != "") & (F.col("content") != ""))
+
+
+def _for_join(chains: DataFrame) -> DataFrame:
+    return F.broadcast(chains) if is_small(chains) else chains
+
+
 def chain_prompts(events: DataFrame, chains: DataFrame) -> DataFrame:
     """One row per supply ``chain`` and event that has a category and a summary, with its key and ``prompt``."""
-    described = events.where((F.col("category") != "") & (F.col("content") != ""))
-    pairs = described.crossJoin(F.broadcast(chains) if is_small(chains) else chains)
+    pairs = _described(events).crossJoin(_for_join(chains))
     return pairs.withColumns({**brief_key(), "prompt": fill(TEMPLATES["brief"], input=brief_input())})
 
 
 def with_briefs(events: DataFrame, chains: DataFrame, model: Model, work: WorkFolder) -> DataFrame:
-    """The rows of ``chain_prompts`` with the model's ``brief``, or else its ``error``. Equal events share a request."""
-    pairs = chain_prompts(events, chains)
-    answers = model.answer(pairs.select(*PROMPT_KEY, "prompt").dropDuplicates(PROMPT_KEY), work.journal("brief"))
-    replies = answers.select(*PROMPT_KEY, F.col("reply").alias("brief"), "error")
-    return lookup(pairs.drop("prompt"), replies, PROMPT_KEY, POSITION).drop(*PROMPT_KEY)
+    """The rows of ``chain_prompts`` with the model's ``brief``, or else its ``error``. Equal events share a request.
+
+    An event meets the replies for all chains in one join, so its texts are shuffled once and not once per chain.
+    """
+    key, prompts = brief_key(), chain_prompts(events, chains).select(*PROMPT_KEY, "prompt")
+    answers = model.answer(prompts.dropDuplicates(PROMPT_KEY), work.journal("brief"))
+    replies = (
+        answers.select(*PROMPT_KEY, F.col("reply").alias("brief"), "error")
+        .join(_for_join(chains), F.col("task").eqNullSafe(key["task"]))
+        .select("input_sha256", *chains.columns, "brief", "error")
+    )
+    keyed = _described(events).withColumn("input_sha256", key["input_sha256"])
+    return lookup(keyed, replies, ["input_sha256"], POSITION, "inner").drop("input_sha256")
 
 
 def write_request_files(prompts: DataFrame, path: str) -> DataFrame:

@@ -24,10 +24,13 @@ from newsrisk.sources.uploads import MISSING, NO_COLUMN, OK, UNREADABLE
 from newsrisk.sources.workbook_sink import MANIFEST, SHEET_COLUMNS, WorkbookSink, finished_exports
 
 _ROWS_PER_BLOCK = 10_000
+_TASKS_PER_CORE = 3
 _MAX_WAITING_BYTES = 4 * 2**20
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 # A bare carriage return would be read back as a line feed.
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+# Any character that a cell may not hold as it is. Java looks single ones up in a table, but tries ranges in turn.
+_NEEDS_CARE = "[&<>_" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n") + r"\ufffe-\uffff]"
 
 # Inline strings stay text even if they look like a number or a formula.
 _CELL = '<c r="{letter}{number}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
@@ -48,7 +51,8 @@ def _escaped(value: Column) -> Column:
     text = F.regexp_replace(text, r"_(?=x\p{XDigit}{4}_)", "_x005F_")
     for character, escape in _XML_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    # Most texts need none of these passes, which a single one finds out.
+    return F.when((F.octet_length(value) > xlsx.MAX_CELL_CHARACTERS) | value.rlike(_NEEDS_CARE), text).otherwise(value)
 
 
 def _row_xml(number: Column, values: Sequence[Column | str]) -> Column:
@@ -178,14 +182,14 @@ def write_workbooks(
     with home.staging() as staging:
         staged = _save(rows, numbered_targets(targets), f"{folder}/{staging}", columns, order, rows_per_sheet)
         sources = _listed(spark, staged).withColumnRenamed("path", "source")
-        files = sources.join(targets, "batch_id").select("batch_id", "first", _continued("path"), "source")
+        files = sources.join(targets, "batch_id").select("batch_id", "first", _continued("path"), "rows", "source")
         entries = _copied(files, Folder(spark, staged).uri(), home.uri()).withColumn("current", F.lit(True))
         listed = manifest(spark, folder)
         if listed.exists():
             left_over = listed.read().join(files, "path", "left_anti")
-            entries = entries.unionByName(left_over.withColumn("current", F.lit(False)))
+            entries = entries.unionByName(left_over.withColumn("current", F.lit(False)), allowMissingColumns=True)
         entries = listed.replace(entries)
-    return Export(*(entries.where(F.col("current") == flag).drop("current") for flag in (True, False)))
+    return Export(*(entries.where(F.col("current") == flag).drop("current", "rows") for flag in (True, False)))
 
 
 def _copied(files: DataFrame, source_uri: str, target_uri: str) -> DataFrame:
@@ -220,8 +224,16 @@ def read_workbooks(files: DataFrame, folder: str, columns: Sequence[str] = RESUL
             except _Unusable as failure:
                 yield from as_batches([(batch_id, path, *failure.args, *[None] * (1 + len(columns)))], schema)
 
-    spread = files.select("batch_id", "first", "path").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(read, schema)
+    return _long_ones_first(files).select("batch_id", "first", "path").mapInArrow(read, schema)
+
+
+def _long_ones_first(files: DataFrame) -> DataFrame:
+    """A workbook cannot be split. So those known to have many ``rows`` start first, and the others fill the gaps."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if "rows" not in files.columns:
+        return files.repartition(cores)
+    is_long = F.coalesce(F.col("rows") > _ROWS_PER_BLOCK, F.lit(False))
+    return files.where(is_long).repartition(cores).union(files.where(~is_long).repartition(_TASKS_PER_CORE * cores))
 
 
 class _Unusable(Exception):

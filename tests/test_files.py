@@ -1,6 +1,7 @@
 """Workbooks and CSV files. The damaged files and odd cell texts are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsrisk.plans.publish import ingest_link_files
 from newsrisk.schemas import LINK_ROWS, PAST_EVENTS, RESULT_COLUMNS, SchemaError
@@ -133,3 +134,19 @@ def test_named_workbooks_are_parsed_by_the_worker_that_opens_them(spark, tmp_pat
         (1, "truth", "missing", None, None),
         (2, "links", "unreadable", None, None),
     ]
+
+
+def test_a_long_workbook_is_read_first_and_by_a_task_of_its_own(spark, tmp_path):
+    export(events(spark, *((0, n, "long") for n in range(10_001)), *((n, 0, "short") for n in range(1, 30))), tmp_path)
+    tasks = tuples(read_export(spark, str(tmp_path)).select(F.spark_partition_id(), "title").distinct())
+    (first_task, first_title), *others = tasks
+    assert first_title == "long"
+    assert others and all(task > first_task and title == "short" for task, title in others)
+
+
+def test_each_awkward_character_is_handled_when_it_is_the_only_one_in_its_cell(spark, tmp_path):
+    kept = [*"\t\n\r&<>_é", "]]>", "_x0041_"]
+    dropped = [character for character in map(chr, [*range(32), 0xFFFE, 0xFFFF]) if character not in kept]
+    export(events(spark, *((1, n, f"a{text}b") for n, text in enumerate(kept + dropped))), tmp_path)
+    expected = [f"a{text}b" for text in kept] + ["ab"] * len(dropped)
+    assert tuples(read_export(spark, str(tmp_path)), "position", "title") == list(enumerate(expected))

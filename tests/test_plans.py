@@ -1,18 +1,22 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from newsrisk.operators.completion import RecordedModel
 from newsrisk.operators.extract import PageReader
 from newsrisk.operators.fetch import RecordedCrawl, distinct_urls, link_outcomes
+from newsrisk.plans.briefs import with_briefs
 from newsrisk.plans.enrichers import ModelEnricher
 from newsrisk.plans.work import WorkFolder
 from newsrisk.queries.catalog import all_queries
+from newsrisk.schemas import MODEL_CALLS, PAST_EVENTS
 from newsrisk.sources.folders import materialize
 from newsrisk.sources.tables import read_table, read_tables
-from tests.helpers import frame, plan_of
+from tests.helpers import frame, plan_of, tuples
 
 QUERIES = all_queries()
 
@@ -91,3 +95,17 @@ def test_each_model_stage_reads_only_the_calls_of_its_tasks(spark, data_dir, no_
 @pytest.mark.parametrize("name", ["knock_on_events", "disruption_episodes", "fetch_with_retry", "truth_shift_check"])
 def test_growing_tables_are_neither_broadcast_nor_paired_up(plan, name):
     assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan(name))
+
+
+def test_event_texts_are_not_shuffled_once_per_supply_chain(spark, no_broadcast):
+    rows = [{"batch_id": 1, "row_idx": n, "category": "Trade", "content": text} for n, text in enumerate("aab")]
+    names = [None, "Energy", "Food", "Food"]
+    chains = frame(spark, "chain string", [(name,) for name in names])
+    model = RecordedModel(frame(spark, MODEL_CALLS, []))
+    briefs = with_briefs(frame(spark, PAST_EVENTS, rows), chains, model, WorkFolder(spark))
+    with redirect_stdout(io.StringIO()) as explained:
+        briefs.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", explained.getvalue())
+    assert [columns for columns in shuffled if "content#" in columns]
+    assert not [columns for columns in shuffled if "content#" in columns and "chain#" in columns]
+    assert tuples(briefs, "row_idx", "chain") == [(n, name) for n in range(3) for name in names]
