@@ -105,3 +105,7 @@ def test_a_long_sheet_is_read_by_one_worker_and_gives_all_its_rows_or_none(spark
 
 def test_a_run_from_links_to_events_holds_one_page_at_a_time(watched):
     assert watched("links_to_events", "content") == [(f"In short: {body}",) for body in BODIES]
+
+
+def test_comparing_profiles_holds_one_page_at_a_time(watched):
+    assert watched("compare_rule_profiles", "pages", "complete_extended", "body_differs") == [(4, 4, 0)]
