@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 ROWS_AT_A_TIME = 256
+# Spark's usual batch of 10,000 rows then has at most 2.56 million characters.
+PIECE_CHARS = 256
 
 
 def values_of(column: pa.Array) -> Iterator:
@@ -48,3 +50,37 @@ def row_udf(read: Callable[..., tuple], schema: StructType, size: int = ROWS_AT_
             yield from as_structs(map(read, *map(values_of, columns)), schema, size)
 
     return read_rows
+
+
+def read_texts(rows: DataFrame, text: str, read: Callable[..., tuple], schema: StructType, *others: str) -> DataFrame:
+    """Replace the column ``text`` by the fields of ``read(text, *others)``.
+
+    Spark fills a batch with thousands of rows, and a worker keeps the memory of several batches. So texts travel in
+    short pieces, a row each, and are joined again one at a time: a batch is small however long they are.
+    """
+
+    @F.arrow_udf(schema)
+    def read_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return as_structs(_read_joined(read, batches), schema)
+
+    # A text's last match is empty, and a null text gives one null piece.
+    pieces = F.regexp_extract_all(F.make_valid_utf8(text), F.lit(f"(?s).{{0,{PIECE_CHARS}}}"), 0)
+    is_last = F.col("_piece").isNull() | (F.col("_piece") == "")
+    # Were it marked deterministic, Spark would copy the call into every filter on its result and read texts twice.
+    result = read_pieces.asNondeterministic()("_piece", *(F.when(is_last, F.col(name)) for name in others))
+    results = rows.withColumn("_piece", F.explode_outer(pieces)).withColumn("_result", result)
+    return results.where(F.col("_result").isNotNull()).select(*rows.drop(text).columns, "_result.*")
+
+
+def _read_joined(read: Callable[..., tuple], batches: Iterator[pa.Array]) -> Iterator[tuple | None]:
+    """A text's result at its last piece, and None at the others. Its pieces may span batches."""
+    held = []
+    for batch in batches:
+        pieces, *others = batch if isinstance(batch, tuple) else (batch,)
+        for index, piece in enumerate(values_of(pieces)):
+            if piece:
+                held.append(piece)
+                yield None
+            else:
+                text, held = "".join(held) or piece, []
+                yield read(text, *(column[index].as_py() for column in others))

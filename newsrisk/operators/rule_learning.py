@@ -94,9 +94,9 @@ def try_rules(pages: DataFrame, rules: DataFrame, trusted: DataFrame, known: Pro
     renamed = {name: f"trusted_{name}" for name in RULE_COLUMNS}
     with_trusted = with_site_rules(pages, trusted, ["fetch_id"]).withColumnsRenamed(renamed)
     schema = struct_of(raw_title=STRING, raw_body=STRING, rescued=BOOLEAN, agrees=BOOLEAN)
-    judged = per_page(read, schema, "html", *RULE_COLUMNS, *renamed.values())
-    ruled = with_site_rules(with_trusted, rules, ["fetch_id"]).withColumn("_judged", judged)
-    return ruled.select(*pages.drop("html").columns, "_judged.*")
+    ruled = with_site_rules(with_trusted, rules, ["fetch_id"])
+    judged = per_page(ruled, read, schema, *RULE_COLUMNS, *renamed.values())
+    return judged.select(*pages.drop("html").columns, *schema.names)
 
 
 def rescue_report(tried: DataFrame) -> DataFrame:
@@ -116,8 +116,7 @@ def _unread_outlines(pages: DataFrame, known: Profile) -> DataFrame:
         elements = [] if article.is_complete() else [element._asdict() for element in page.elements(known)]
         return bool(article.raw_title), elements
 
-    outline = per_page(read, struct_of(has_title=BOOLEAN, elements=ArrayType(ELEMENT)), "html")
-    outlines = pages.withColumn("outline", outline).select(*_PAGE, "outline.*")
+    outlines = per_page(pages.select(*_PAGE, "html"), read, struct_of(has_title=BOOLEAN, elements=ArrayType(ELEMENT)))
     return outlines.where(F.size("elements") > 0).dropDuplicates(["fetch_id"])
 
 
@@ -174,7 +173,7 @@ def _harm(pages: DataFrame, proposals: DataFrame, known: Profile) -> DataFrame:
         return (list(filter(changes, offered)) if before.is_complete() else [],)
 
     by_site = proposals.groupBy("host").agg(F.collect_list(F.struct("field", "selector")).alias("offered"))
-    changed = per_page(read, struct_of(changed=by_site.schema["offered"].dataType), "html", "offered")
-    tried = consult(pages, by_site, ["host"], ["fetch_id"]).dropna(subset="offered").withColumn("tried", changed)
-    harmed = tried.select("host", "url", F.inline("tried.changed"))
+    with_offers = consult(pages, by_site, ["host"], ["fetch_id"]).dropna(subset="offered")
+    tried = per_page(with_offers, read, struct_of(changed=by_site.schema["offered"].dataType), "offered")
+    harmed = tried.select("host", "url", F.inline("changed"))
     return harmed.groupBy(*_PROPOSAL).agg(F.count_distinct("url").alias("harm"))

@@ -1,17 +1,19 @@
 """Python workers let go of what they have dealt with. The pages and replies are made up for these tests."""
 
+import gc
 import sys
 import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from newsrisk.functions.markup import Page
+from newsrisk.functions.markup import Page, per_page
 from newsrisk.operators.redirects import _walks_within_task
 from newsrisk.queries.catalog import all_queries
+from newsrisk.schemas import INT, STRING, struct_of
 from newsrisk.sources import xlsx
 from newsrisk.sources.result_workbooks import read_workbooks
-from tests.helpers import at, frame, plan_of, tuples
+from tests.helpers import at, frame, plan_of, settings, tuples
 from tests.made_up import calls_for, page, response, workbook
 from tests.odd_tables import write_tables
 
@@ -109,3 +111,41 @@ def test_a_run_from_links_to_events_holds_one_page_at_a_time(watched):
 
 def test_comparing_profiles_holds_one_page_at_a_time(watched):
     assert watched("compare_rule_profiles", "pages", "complete_extended", "body_differs") == [(4, 4, 0)]
+
+
+@pytest.fixture
+def on_long_pages(spark, tmp_path, monkeypatch, notes):
+    """Gives columns of a query's result on pages of 5 MB, and fails if a worker was sent a batch of 3 MB or more."""
+
+    def parse(html, close_paragraphs):
+        gc.collect()
+        notes.add("batch", max(held.nbytes for held in gc.get_objects() if type(held) is pa.RecordBatch))
+        return Page(html, close_paragraphs)
+
+    def run(name: str, *columns: str) -> list[tuple]:
+        rows = tuples(all_queries()[name](spark, write_tables(tmp_path, tables)), *columns)
+        assert max(size for (size,) in notes.of("batch")) < 3_000_000
+        return rows
+
+    pages = [f"<h1>Title</h1><!--{'x' * 5_000_000}--><p>{body}</p>" for body in BODIES]
+    tables = {
+        "fetch_log": [response(n, f"url {n}", html=html) for n, html in enumerate(pages)],
+        "link_rows": [(1, n, f"url {n}", at()) for n in range(len(BODIES))],
+        "model_calls": [call for n, body in enumerate(BODIES) for call in calls_for(4 * n, body)],
+    }
+    monkeypatch.setattr("newsrisk.operators.extract.Page", parse)
+    return run
+
+
+def test_a_scored_run_without_a_model_gets_long_pages_in_small_batches(on_long_pages):
+    assert on_long_pages("evaluated_run_offline", "links", "events") == [(4, 4)]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "3", "10000"])
+def test_pages_arrive_whole_and_with_their_own_arguments(spark, batch_rows):
+    mixed = "a\r\n\0é\u2028\U0001f6a2" * 300
+    texts = [None, "", None, *(mixed[:length] for length in (1, 255, 256, 257, 512, 2_100)), "", "x" * 256, None]
+    pages = frame(spark, "n int, html string", [*enumerate(texts)] * 2).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = tuples(per_page(pages, lambda html, n: (html, n), struct_of(text=STRING, argument=INT), "n"))
+    assert found == [(n, text, n) for n, text in enumerate(texts) for _ in range(2)]
