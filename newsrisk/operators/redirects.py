@@ -1,10 +1,10 @@
 """Following recorded redirects within the tries of a replayed crawl.
 
-Most chains stay on one site. So a site's redirects are brought together, in partitions of bounded size, and a task sums
-up the chains that it holds whole, in linear time. Only those that leave it take further passes, by pointer doubling.
+Most chains stay on one site. So a site's redirects are brought together, in blocks of bounded size, and a task sums up
+the chains that a block holds whole, in linear time. Only those that leave it take further passes, by pointer doubling.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,6 +21,8 @@ from newsrisk.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct_of
 from newsrisk.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+# A site with more URLs than this is walked in several blocks. A URL takes about 1 KB while its block is walked.
+SITE_BLOCK_URLS = 50_000
 
 _STEP = struct_of(fetch_id=LONG, status=INT, moved=BOOLEAN, elapsed_s=DOUBLE, new=BOOLEAN)
 _WALK = struct_of(url=STRING, attempt=INT, start=_STEP, path=ArrayType(_STEP), target=STRING)
@@ -68,8 +70,9 @@ def redirected_tries(recorded: DataFrame) -> DataFrame:
     says that its first response is new.
     """
     by_url = recorded.where(F.col("moves") | F.col("targeted")).select("url", "responses")
-    by_site = by_url.withColumn("site", F.substring_index(url_host("url"), ".", -2)).hint("rebalance", "site")
-    walks, end = _walk_to_ends(by_site.drop("site").mapInArrow(_walks_within_task, _WALK)), F.element_at("path", -1)
+    site = F.coalesce(F.substring_index(url_host("url"), ".", -2), F.lit(""))
+    by_site = by_url.withColumn("site", site).hint("rebalance", "site").sortWithinPartitions("site", "url")
+    walks, end = _walk_to_ends(by_site.mapInArrow(_walks_by_block, _WALK)), F.element_at("path", -1)
     return walks.where(F.col("start.moved") & F.array_contains("path.new", True)).select(
         "url",
         "attempt",
@@ -81,8 +84,21 @@ def redirected_tries(recorded: DataFrame) -> DataFrame:
     )
 
 
-def _walks_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A walk per URL and try: ended if the task holds its whole chain, and else with its first response alone."""
+def _walks_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk rows that are sorted by ``site``, a batch at a time. Its last site may go on, so that waits for the next."""
+    waiting = []
+    for batch in filter(len, batches):
+        sites, rows = batch.column("site"), batch.select(["url", "responses"])
+        last_site_at = sites.index(sites[-1]).as_py()
+        if last_site_at or sum(map(len, waiting)) >= SITE_BLOCK_URLS:
+            yield from _walks_within_task([*waiting, rows.slice(0, last_site_at)])
+            waiting = []
+        waiting.append(rows.slice(last_site_at))
+    yield from _walks_within_task(waiting)
+
+
+def _walks_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A walk per URL and try: ended if the batches hold its whole chain, and else with its first response alone."""
     recorded = list(batches)
     for attempt in range(1, MAX_TRIES + 1):
         yield from as_batches(_walks_of_try(rows_of(recorded), attempt), _WALK)

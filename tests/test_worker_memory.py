@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 
 from newsrisk.functions.markup import Page, per_page
-from newsrisk.operators.redirects import _walks_within_task
+from newsrisk.operators.redirects import _walks_within_task, _whole_chains
 from newsrisk.queries.catalog import all_queries
+from newsrisk.queries.crawl_sql import FETCH_WITH_RETRY
 from newsrisk.schemas import INT, STRING, struct_of
 from newsrisk.sources import xlsx
 from newsrisk.sources.result_workbooks import read_workbooks
-from tests.helpers import at, frame, plan_of, settings, tuples
+from tests.helpers import assert_same_rows, at, frame, plan_of, run_sql, settings, tuples
 from tests.made_up import calls_for, page, response, workbook
 from tests.odd_tables import write_tables
 
@@ -149,3 +150,25 @@ def test_pages_arrive_whole_and_with_their_own_arguments(spark, batch_rows):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         found = tuples(per_page(pages, lambda html, n: (html, n), struct_of(text=STRING, argument=INT), "n"))
     assert found == [(n, text, n) for n, text in enumerate(texts) for _ in range(2)]
+
+
+def test_a_run_from_links_to_events_gets_long_pages_in_small_batches(on_long_pages):
+    assert on_long_pages("links_to_events", "content") == [(f"In short: {body}",) for body in BODIES]
+
+
+@pytest.mark.parametrize("sites", [1, 50])
+def test_redirects_are_walked_in_small_blocks_and_every_chain_is_followed(spark, tmp_path, monkeypatch, notes, sites):
+    def chains(steps, targets):
+        notes.add("block", len(steps))
+        return _whole_chains(steps, targets)
+
+    # Chains of six URLs, of which every other one loops back to its third.
+    urls = [f"https://site{n // 6 % sites}.example/{n}" for n in range(300)]
+    log = [response(n, url, 301, redirect_to=urls[n + 1 if n % 6 < 5 else n - 3]) for n, url in enumerate(urls)]
+    log[5::12] = [response(n, urls[n], html="found") for n in range(5, 300, 12)]
+    folder = write_tables(tmp_path, {"fetch_log": log, "link_rows": [(1, n, url, at()) for n, url in enumerate(urls)]})
+    monkeypatch.setattr("newsrisk.operators.redirects._whole_chains", chains)
+    monkeypatch.setattr("newsrisk.operators.redirects.SITE_BLOCK_URLS", 40, raising=False)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_same_rows(all_queries()["fetch_with_retry"](spark, folder), run_sql(FETCH_WITH_RETRY, folder))
+    assert max(size for (size,) in notes.of("block")) <= 40
