@@ -172,3 +172,7 @@ def test_redirects_are_walked_in_small_blocks_and_every_chain_is_followed(spark,
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         assert_same_rows(all_queries()["fetch_with_retry"](spark, folder), run_sql(FETCH_WITH_RETRY, folder))
     assert max(size for (size,) in notes.of("block")) <= 40
+
+
+def test_comparing_profiles_gets_long_pages_in_small_batches(on_long_pages):
+    assert on_long_pages("compare_rule_profiles", "pages", "complete_extended", "body_differs") == [(4, 4, 0)]
